@@ -1,0 +1,48 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Whatever a job needs twice is written there instead of being cached, so it outlives any executor.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fare-ledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as a Parquet table and return a scan of it, which cuts their lineage.
+
+    Without a path the table goes into the shared folder. With one it replaces the table there.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(
+    rows: DataFrame, count: Column, path: str | None = None
+) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also giving a counting aggregate taken during the same write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, count.alias("count")), path)
+    return stored, observation.get["count"]
