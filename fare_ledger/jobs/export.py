@@ -14,7 +14,15 @@ from fare_ledger.functions.feed_names import feed_name_at
 from fare_ledger.functions.times import cutoff_of, time_literal
 from fare_ledger.operators.feed_content import client_entries, history_entries, wallet_entries
 from fare_ledger.operators.messages import batch_messages
-from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, TOTAL, WALLET_FEED, FeedLayout
+from fare_ledger.schemas import (
+    CLIENT_FEED,
+    HISTORY_FEED,
+    TABLES,
+    TOTAL,
+    WALLET_FEED,
+    FeedLayout,
+    ddl,
+)
 from fare_ledger.session import concurrently
 from fare_ledger.sources.feeds import FeedFigures, deliver_feed, write_feed
 from fare_ledger.sources.store import Store
@@ -22,7 +30,8 @@ from fare_ledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-JOURNAL = "journal"
+OPENING_JOURNAL = "opening_journal"
+MESSAGES = "messages"
 MANIFEST = "manifest"
 
 _MANIFEST_SCHEMA = (
@@ -33,15 +42,25 @@ _MANIFEST_SCHEMA = (
 def open_journal(tables: Tables, folder: str) -> Store:
     """The store that exports commit to. On first use it starts as a copy of the given journal."""
     store = Store(tables.spark, folder)
-    store.seed(JOURNAL, tables.journal)
+    store.seed(OPENING_JOURNAL, tables.journal)
     return store
 
 
+def committed_messages(store: Store) -> DataFrame:
+    """The messages that have been committed since the store was opened."""
+    return store.read(MESSAGES, ddl(TABLES["message_journal"]))
+
+
+def read_journal(store: Store) -> DataFrame:
+    """The whole stored journal: the rows it was opened with and all committed since."""
+    return store.read(OPENING_JOURNAL).unionByName(committed_messages(store))
+
+
 def append_messages(tables: Tables, store: Store, cutoff: datetime, fare: Decimal) -> DataFrame:
     """Commit the pending messages up to ``cutoff`` without writing feeds, and return them."""
-    messages = batch_messages(tables.ledger, store.read(JOURNAL), tables.wallets, cutoff, fare)
+    messages = batch_messages(tables.ledger, read_journal(store), tables.wallets, cutoff, fare)
     with store.commit() as change:
-        return change.append(JOURNAL, messages)
+        return change.append(MESSAGES, messages)
 
 
 def manifest_of(store: Store, cutoff: datetime) -> DataFrame:
@@ -81,30 +100,24 @@ class Export:
         return [cutoff_of(run_time) for run_time in run_times]
 
     def _export(self, ledger: DataFrame, cutoff: datetime, fare: Decimal) -> bool:
-        if self._is_committed(cutoff):
+        committed = self.store.progress.get("cutoffs", [])
+        if str(cutoff) in committed:
             log.info("cutoff %s is already committed; nothing to do", cutoff)
             return False
         log.info("exporting cutoff %s at a fare of %s", cutoff, fare)
         wallets = self.tables.wallets
-        messages = batch_messages(ledger, self.store.read(JOURNAL), wallets, cutoff, fare)
-        exported = [*self.store.progress.get("cutoffs", []), str(cutoff)]
-        with self.store.commit(cutoffs=exported) as change:
+        messages = batch_messages(ledger, read_journal(self.store), wallets, cutoff, fare)
+        with self.store.commit(cutoffs=[*committed, str(cutoff)]) as change:
             # The feed is made from the messages as written, so the two cannot differ.
             feeds = [
                 (CLIENT_FEED, client_entries(self.tables.holders, cutoff)),
                 (WALLET_FEED, wallet_entries(wallets, cutoff)),
-                (HISTORY_FEED, history_entries(change.append(JOURNAL, messages))),
+                (HISTORY_FEED, history_entries(change.append(MESSAGES, messages))),
             ]
             change.append(MANIFEST, self._publish(feeds, cutoff))
         log.info("committed cutoff %s", cutoff)
         return True
 
-    def _is_committed(self, cutoff: datetime) -> bool:
-        if str(cutoff) in self.store.progress.get("cutoffs", []):
-            return True
-        batch = self.store.read(JOURNAL).where(F.col("batch_cutoff") == time_literal(cutoff))
-        return batch.count() > 0
-
     def _publish(self, feeds: list[tuple[FeedLayout, DataFrame]], cutoff: datetime) -> DataFrame:
         """Write all feeds, deliver them one after the other, and return their manifest."""
         spark = self.tables.spark

@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.functions.times import seconds_between
 from fare_ledger.sources.workspace import materialize
 
 _HASHED_FEATURES = 1 << 12
@@ -20,11 +19,6 @@ def magnitude(value: Column, base: float = 3.0) -> Column:
     return F.when(value < 1, -1).otherwise(F.floor(F.log(base, value)))
 
 
-def loading_delay_band() -> Column:
-    """The magnitude of the seconds that a ledger row took to be loaded."""
-    return magnitude(seconds_between(F.col("date_of"), F.col("loaded_at")))
-
-
 def crossed(*bands: Column) -> Column:
     """One category for each combination of the bands, in which null is a value like any other."""
     return F.struct(*bands).cast("string")
@@ -43,17 +37,22 @@ def count_examples(examples: DataFrame, *columns: str) -> DataFrame:
     return materialize(counts.sortWithinPartitions(*columns))
 
 
-def fit_odds(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
-    """A logistic regression of the 0 or 1 ``label`` on categorical features.
+def fit_odds(
+    examples: DataFrame, features: Sequence[str], penalty: float, path: str
+) -> PipelineModel:
+    """Fit a logistic regression of the 0 or 1 ``label`` on categories, and store it at ``path``.
 
     One featureless example of each label is added, so a model exists even if one label does not.
     """
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS label")
-    counts = count_examples(examples.unionByName(prior, True), *features, "label")
+    examples = examples.unionByName(prior, allowMissingColumns=True)
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[one_hot(features), regression]).fit(counts)
+    pipeline = Pipeline(stages=[one_hot(features), regression])
+    pipeline.fit(count_examples(examples, *features, "label")).write().overwrite().save(path)
+    # A freshly fitted model drags its training summary along, which tasks cannot always receive.
+    return PipelineModel.load(path)
 
 
 def positive_probability() -> Column:

@@ -4,54 +4,52 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fare_ledger.functions.times import seconds_between
-from fare_ledger.functions.wallets import card_side_wallet, is_ride
-from fare_ledger.models.banded import (
-    crossed,
-    fit_odds,
-    loading_delay_band,
-    magnitude,
-    positive_probability,
-)
-from fare_ledger.operators.joins import lookup
-
-FEATURES = ["wallet_kind", "repetition", "loading_delay"]
+from fare_ledger.functions.times import DAY, seconds_between
+from fare_ledger.functions.wallets import FLAT_FARE_SERIES, card_side_wallet
+from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
+from fare_ledger.operators.joins import flag_presence, lookup
+
+FEATURES = ["card_kind", "repetition", "days_late"]
 
 _REPEAT_SECONDS = 90
 
+# A card that averages more rows than this on the days it is used belongs to no single rider.
+_POOLED_ROWS_PER_DAY = 6
+
 
 def risk_features(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
     """The dated ledger rows with their :data:`FEATURES`, none of which looks at any row's ``d``.
 
-    They tell what kind of wallet was used, whether the row repeats a tap of moments before on a
-    card that is not that busy anyway, and how late the row was loaded.
+    They tell whether the wallet is flat-fare or unregistered and the card pooled, whether the row
+    repeats a tap of moments before, and how late it was loaded. Deactivations are rare, so finer
+    distinctions than these would mostly fit noise.
     """
     rows, tap = ledger.where("date_of IS NOT NULL"), ["card_num", "credit_wallet_no", "date_of"]
-    same_day = Window.partitionBy("card_num", "credit_wallet_no", F.expr("date(date_of)"))
-    previous_tap = F.lag("date_of").over(same_day.orderBy("date_of"))
-    repeats = (
-        rows.select(*tap)
-        .distinct()
-        .withColumn("pause", seconds_between(previous_tap, F.col("date_of")))
-        .withColumn("taps_that_day", F.count("*").over(same_day))
-        .where(F.col("pause") <= _REPEAT_SECONDS)
+    day = F.expr("date(date_of)")
+    same_day = Window.partitionBy("card_num", "credit_wallet_no", day).orderBy("date_of")
+    pause = seconds_between(F.lag("date_of").over(same_day), F.col("date_of"))
+    repeats = rows.select(*tap).distinct().withColumn("repeated", pause <= _REPEAT_SECONDS)
+    pooled_cards = (
+        rows.groupBy("card_num")
+        .agg((F.count("*") / F.count_distinct(day)).alias("rows_per_day"))
+        .where(F.col("rows_per_day") > _POOLED_ROWS_PER_DAY)
     )
-    kinds = wallets.selectExpr("wallet_no", "series", "holder_id IS NULL AS anonymous")
+    kinds = wallets.select("wallet_no", F.col("series").eqNullSafe(FLAT_FARE_SERIES).alias("flat"))
     rows = lookup(rows.withColumn("wallet_no", card_side_wallet()), kinds, ["wallet_no"])
-    return lookup(rows, repeats, tap).select(
+    rows = flag_presence(rows, pooled_cards, ["card_num"], "pooled")
+    days_late = seconds_between(F.col("date_of"), F.col("loaded_at")) / DAY
+    return lookup(rows, repeats.where("repeated"), tap).select(
         *ledger.columns,
-        crossed(F.col("series"), F.col("anonymous"), is_ride()).alias("wallet_kind"),
-        crossed(magnitude(F.col("taps_that_day"), base=10.0)).alias("repetition"),
-        crossed(loading_delay_band()).alias("loading_delay"),
+        crossed(F.col("flat"), F.col("pooled")).alias("card_kind"),
+        crossed(F.col("repeated"), F.col("pooled")).alias("repetition"),
+        crossed(magnitude(days_late, base=4.0)).alias("days_late"),
     )
 
 
 def train_risk_model(featured: DataFrame, path: str) -> PipelineModel:
     """Learn from the rows whose ``d`` is 0 or 1, and store the model for ``PipelineModel.load``."""
     examples = featured.where("d IN (0, 1)").withColumnRenamed("d", "label")
-    model = fit_odds(examples, FEATURES, penalty=1e-4)
-    model.save(path)
-    return model
+    return fit_odds(examples, FEATURES, penalty=1e-4, path=path)
 
 
 def score_risk(model: PipelineModel, featured: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from fare_ledger.sources.workspace import materialize
 ROUTES = (
     ("base_id",),
     ("card_num", "counterparty"),
-    ("counterparty", "credit_value", "tran_type"),
+    ("counterparty", "credit_value"),
+    ("counterparty",),
 )
 FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id"]
 
@@ -34,7 +35,9 @@ _COMPARED = [*MATCH_KEYS, "credit_value", "tran_type", "counterparty"]
 _NO_TIME = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def link_unmatched(keyed: DataFrame, ledger: DataFrame, threshold: float = 0.5) -> DataFrame:
+def link_unmatched(
+    keyed: DataFrame, ledger: DataFrame, model_path: str, threshold: float = 0.5
+) -> DataFrame:
     """Each unmatched operation with its likeliest ledger row, if any route leads to one.
 
     ``probability`` is the model's, and ``linked`` tells whether it reaches ``threshold``.
@@ -52,7 +55,8 @@ def link_unmatched(keyed: DataFrame, ledger: DataFrame, threshold: float = 0.5)
     examples = _with_features(pairs.where("matched")).withColumn(
         "label", F.expr("int(truth <=> struct(row.base_id, row.value_date, row.card_num))")
     )
-    best = _best_links(fit_odds(examples, FEATURES, penalty=1e-6), pairs.where("NOT matched"))
+    model = fit_odds(examples, FEATURES, penalty=1e-6, path=model_path)
+    best = _best_links(model, pairs.where("NOT matched"))
     return lookup(lost.select(*RECORD_KEY, "doc_no"), best, RECORD_KEY).withColumns(
         {
             "probability": F.zeroifnull("probability"),
@@ -102,14 +106,17 @@ def _on_routes(rows: DataFrame) -> DataFrame:
 
 def _candidates(probes: DataFrame, rows: DataFrame) -> DataFrame:
     """Each probe with the distinct ledger rows next to it on its routes, as the struct ``row``."""
-    routed = _on_routes(probes)
-    marks = _on_routes(rows).withColumn("mark", F.struct(*_COMPARED))
-    return (
-        lookup(routed, neighbours(routed, marks, ["route"], "at"), ["route", "at"], "inner")
-        .selectExpr(*probes.columns, "explode(array(before.mark, after.mark)) AS row")
-        .where("row IS NOT NULL")
+    rows = materialize(rows.select(*_COMPARED).distinct())
+    # The search carries a hash of each row, which is far cheaper to sort than the row.
+    rows = rows.withColumn("mark", F.xxhash64(F.struct(*_COMPARED).cast("string")))
+    routed = _on_routes(probes).select(*RECORD_KEY, "route", "at")
+    found = (
+        lookup(routed, neighbours(routed, _on_routes(rows), ["route"], "at"), ["route", "at"])
+        .selectExpr(*RECORD_KEY, "explode(array(before.mark, after.mark)) AS mark")
         .distinct()
     )
+    found = lookup(found, rows.select("mark", F.struct(*_COMPARED).alias("row")), ["mark"], "inner")
+    return probes.join(found, RECORD_KEY)
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:

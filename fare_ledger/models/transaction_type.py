@@ -7,13 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.models.banded import (
-    count_examples,
-    crossed,
-    loading_delay_band,
-    magnitude,
-    one_hot,
-)
+from fare_ledger.functions.times import seconds_between
+from fare_ledger.models.banded import count_examples, crossed, magnitude, one_hot
 from fare_ledger.operators.joins import lookup
 
 FEATURES = ["route", "route_and_delay", "paying_merchant", "amount_shape"]
@@ -29,11 +24,12 @@ def type_features(ledger: DataFrame, merchants: DataFrame) -> DataFrame:
         kind = F.expr(f"coalesce({side}_kind, nvl2({side}_wallet_no, 'card', 'none'))")
         rows = lookup(rows, kinds, [f"{side}_wallet_no"]).withColumn(f"{side}_kind", kind)
     route = F.col("debit_kind"), F.col("credit_kind")
+    delay = seconds_between(F.col("date_of"), F.col("loaded_at"))
     evenness = F.expr("int(credit_value % 1 = 0) + int(credit_value % 10 = 0)")
     return rows.select(
         *ledger.columns,
         crossed(*route).alias("route"),
-        crossed(*route, loading_delay_band()).alias("route_and_delay"),
+        crossed(*route, magnitude(delay)).alias("route_and_delay"),
         crossed(F.expr("IF(debit_kind = 'card', NULL, debit_wallet_no)")).alias("paying_merchant"),
         crossed(evenness, magnitude(F.col("credit_value"))).alias("amount_shape"),
     )

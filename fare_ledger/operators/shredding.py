@@ -125,7 +125,8 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
     element stands in for others, so the parser still judges the structure of the whole.
     """
     blank, row = r"[ \t\r\n]*+", layout.row_tag
-    fields = (rf"(?:<{tag}>([^<>&;\t]*+)</{tag}>{blank})?+" for tag in layout.elements.values())
+    # A field must not be optional possessively: Java would keep what a failed match had captured.
+    fields = (rf"(?:<{tag}>([^<>&;\t]*+)</{tag}>{blank})?" for tag in layout.elements.values())
     values = "\t".join(f"${group}" for group in range(1, len(layout.columns) + 1))
     start, end = f"<{row}><{_PACKED}>", f"</{_PACKED}></{row}>"
     plain_record = f"<{row}>{blank}{''.join(fields)}</{row}>{blank}"

@@ -115,8 +115,9 @@ def card_misuse_scores(spark: SparkSession, data_dir: str, *, threshold: float =
 
 
 def learned_ledger_linkage(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.5
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.5, out_dir: str | None = None
 ) -> DataFrame:
     """Link unmatched operations to their likeliest ledger rows, though any key may be wrong."""
+    model_path = f"{out_dir or new_folder(spark, 'linkage')}/model"
     tables = Tables(spark, data_dir)
-    return linkage.link_unmatched(keyed_operations(tables), tables.ledger, threshold)
+    return linkage.link_unmatched(keyed_operations(tables), tables.ledger, model_path, threshold)

@@ -58,8 +58,8 @@ def export_catch_up(
     tables = Tables(spark, data_dir)
     store = export.open_journal(tables, f"{out_dir}/journal")
     job = export.Export(tables, store, f"{out_dir}/report", f"{out_dir}/target")
-    cutoffs = job.catch_up(first_run, last_run, fare)
-    return store.read(export.JOURNAL).where(F.col("batch_cutoff").isin(*map(time_literal, cutoffs)))
+    cutoffs = map(time_literal, job.catch_up(first_run, last_run, fare))
+    return export.committed_messages(store).where(F.col("batch_cutoff").isin(*cutoffs))
 
 
 def create_messages(

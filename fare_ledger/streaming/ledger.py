@@ -75,7 +75,7 @@ def apply_arriving_requests(requests: DataFrame, ledger: DataFrame, folder: str)
         concurrently(
             store.spark,
             lambda: change.upsert(LEDGER, affected.withColumn("d", F.lit(1)), ["id"]),
-            lambda: change.append(INVALID_REQUESTS, invalid_requests(batch)),
+            lambda: change.upsert(INVALID_REQUESTS, invalid_requests(batch), ["request_id"]),
         )
 
     return merge_into_store(requests, folder, apply)
