@@ -31,9 +31,10 @@ def counterparty_wallet(debit_type: str = RIDE_TYPE) -> Column:
 
 def ean_fault(wallet_no: Column) -> Column:
     """Why a number is no EAN-13: ``missing``, ``bad_format`` or ``bad_check_digit``; else null."""
+    number = wallet_no.try_cast("bigint")
+    # Only the last digit of the sum counts, so the digits to the left of each need not be cut off.
     checksum = sum(
-        (F.ascii(wallet_no.substr(place, 1)) - ord("0")) * weight
-        for place, weight in enumerate(_EAN_WEIGHTS, start=1)
+        (number / 10**place).cast("bigint") * weight for place, weight in enumerate(_EAN_WEIGHTS)
     )
     return (
         F.when(wallet_no.isNull(), "missing")

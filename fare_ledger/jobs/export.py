@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.feed_names import feed_name_at
 from fare_ledger.functions.times import cutoff_of, time_literal
 from fare_ledger.operators.feed_content import client_entries, history_entries, wallet_entries
-from fare_ledger.operators.messages import batch_messages
+from fare_ledger.operators.messages import batch_messages, pending_rows
 from fare_ledger.schemas import (
     CLIENT_FEED,
     HISTORY_FEED,
@@ -27,6 +27,7 @@ from fare_ledger.session import concurrently
 from fare_ledger.sources.feeds import FeedFigures, deliver_feed, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,7 @@ class Export:
 
     def run(self, run_time: datetime, fare: Decimal) -> bool:
         """Export up to the end of the day before ``run_time``; false if that is already done."""
-        return self._export(self.tables.ledger, cutoff_of(run_time), fare)
+        return self._export(self.tables.ledger, read_journal(self.store), cutoff_of(run_time), fare)
 
     def catch_up(self, first_run: datetime, last_run: datetime, fare: Decimal) -> list[datetime]:
         """Make up for the daily runs of a period, each with what the ledger held at its time.
@@ -94,19 +95,23 @@ class Export:
         """
         days = range((last_run.date() - first_run.date()).days + 1)
         run_times = [first_run + timedelta(days=day) for day in days]
+        # The whole ledger meets the opening journal once, and each run then works on the rest.
+        backlog = materialize(pending_rows(self.tables.ledger, self.store.read(OPENING_JOURNAL)))
         for run_time in run_times:
-            ledger = self.tables.ledger.where(F.col("loaded_at") <= time_literal(run_time))
-            self._export(ledger, cutoff_of(run_time), fare)
+            known = backlog.where(F.col("loaded_at") <= time_literal(run_time))
+            self._export(known, committed_messages(self.store), cutoff_of(run_time), fare)
         return [cutoff_of(run_time) for run_time in run_times]
 
-    def _export(self, ledger: DataFrame, cutoff: datetime, fare: Decimal) -> bool:
+    def _export(
+        self, ledger: DataFrame, journal: DataFrame, cutoff: datetime, fare: Decimal
+    ) -> bool:
         committed = self.store.progress.get("cutoffs", [])
         if str(cutoff) in committed:
             log.info("cutoff %s is already committed; nothing to do", cutoff)
             return False
         log.info("exporting cutoff %s at a fare of %s", cutoff, fare)
         wallets = self.tables.wallets
-        messages = batch_messages(ledger, read_journal(self.store), wallets, cutoff, fare)
+        messages = batch_messages(ledger, journal, wallets, cutoff, fare)
         with self.store.commit(cutoffs=[*committed, str(cutoff)]) as change:
             # The feed is made from the messages as written, so the two cannot differ.
             feeds = [

@@ -12,7 +12,7 @@ from fare_ledger.operators.feed_content import (
     without_deactivated,
 )
 from fare_ledger.operators.joins import absent_from
-from fare_ledger.operators.shredding import split_records, spread
+from fare_ledger.operators.shredding import split_records
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources.documents import write_documents
 from fare_ledger.sources.feeds import empty_archived_feeds, read_feed_parts, write_archive
@@ -21,7 +21,9 @@ from fare_ledger.sources.workspace import materialize
 
 def archive_history(messages: DataFrame, folder: str) -> None:
     """Write one history feed per ``batch_cutoff`` of the messages, replacing only those feeds."""
-    write_archive(history_entries(with_history_feed_name(messages)), folder, HISTORY_FEED)
+    # Rebalancing gathers each small batch in one file and shares a large one among tasks.
+    batches = messages.hint("rebalance", "batch_cutoff")
+    write_archive(history_entries(with_history_feed_name(batches)), folder, HISTORY_FEED)
 
 
 def reissue_history(
@@ -51,4 +53,4 @@ def deliver_backlog(files: DataFrame, folder: str) -> DataFrame:
     After a stop, running it again writes only the files that are missing or differ.
     """
     without_mark = F.regexp_replace("xml_text", r"\A\x{FEFF}", "")
-    return write_documents(spread(files).withColumn("xml_text", without_mark), folder)
+    return write_documents(files.withColumn("xml_text", without_mark), folder)

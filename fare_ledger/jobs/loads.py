@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import month_start, time_literal
-from fare_ledger.operators.deliveries import latest_versions, merge_versions
-from fare_ledger.operators.joins import present_in
+from fare_ledger.operators.deliveries import as_versions, merge_versions
 from fare_ledger.operators.records import check_records, is_operation, operations_of, rejects_of
 from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
 from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.workspace import materialize, materialize_counting
+from fare_ledger.sources.workspace import materialize
 
 LEDGER = "ledger"
 OPERATIONS = "operations"
@@ -39,7 +38,9 @@ def loaded_until(store: Store) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
-def arrived_between(rows: DataFrame, column: str, after: datetime | None, until: datetime) -> DataFrame:
+def arrived_between(
+    rows: DataFrame, column: str, after: datetime | None, until: datetime
+) -> DataFrame:
     """The rows that arrived later than ``after``, if given, and no later than ``until``."""
     rows = rows.where(F.col(column) <= time_literal(until))
     return rows.where(F.col(column) > time_literal(after)) if after else rows
@@ -55,9 +56,9 @@ def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
     if after and until <= after:
         return False
     arrivals = arrived_between(source, "loaded_at", after, until)
-    by_day = arrivals.withColumn("value_day", F.expr("date(date_of)")).hint("rebalance", "value_day")
+    by_day = arrivals.withColumn("value_day", F.expr("date(date_of)"))
     with store.commit(loaded_until=str(until)) as change:
-        change.append(LEDGER, by_day, partition_by=["value_day"])
+        change.append(LEDGER, by_day.hint("rebalance", "value_day"), partition_by=["value_day"])
     return True
 
 
@@ -66,15 +67,16 @@ def ingest_folder(folder: str, store: Store) -> bool:
 
     Unusable files and bad records go to the quarantine table. A file is known by its path.
     """
-    checked = _check_new_files(read_documents(store.spark, folder), store, "path")
-    if checked is None:
+    files = _not_loaded(read_documents(store.spark, folder), store, "path")
+    if files is None:
         return False
+    checked = materialize(check_records(files))
     with store.commit() as change:
         concurrently(
             store.spark,
             lambda: change.append(OPERATIONS, operations_of(checked).drop("path")),
-            lambda: change.append(QUARANTINE, rejects_of(checked)),
-            lambda: change.append(LOADED_FILES, _files_of(checked).select("path")),
+            lambda: change.append(QUARANTINE, rejects_of(checked).hint("rebalance")),
+            lambda: change.append(LOADED_FILES, _identities(checked, "path")),
         )
     return True
 
@@ -85,22 +87,21 @@ def upsert_documents(files: DataFrame, store: Store) -> bool:
     Files may be offered in any order. Only the documents that they mention are written. Unusable
     files, bad records and operations without a number go to the quarantine table.
     """
-    checked = _check_new_files(files, store, "file_name")
-    if checked is None:
+    files = _not_loaded(files, store, "file_name")
+    if files is None:
         return False
-    operations = operations_of(checked)
-    versions = latest_versions(operations)
+    checked = materialize(check_records(files))
+    versions = as_versions(operations_of(checked))
     if DOCUMENTS in store:
-        known = present_in(store.read(DOCUMENTS), operations, ["doc_no"])
-        versions = merge_versions(versions.unionByName(known))
+        versions = versions.unionByName(store.read(DOCUMENTS, keys_of=versions))
     unnumbered = F.when(is_operation() & F.col("doc_no").isNull(), "no_doc_no")
     rejects = rejects_of(checked.withColumn("reason", F.coalesce("reason", unnumbered)))
     with store.commit() as change:
         concurrently(
             store.spark,
-            lambda: change.upsert(DOCUMENTS, versions, ["doc_no"]),
-            lambda: change.append(QUARANTINE, rejects),
-            lambda: change.append(LOADED_FILES, _files_of(checked).select("file_name")),
+            lambda: change.upsert(DOCUMENTS, merge_versions(versions), ["doc_no"]),
+            lambda: change.append(QUARANTINE, rejects.hint("rebalance")),
+            lambda: change.append(LOADED_FILES, _identities(checked, "file_name")),
         )
     return True
 
@@ -111,14 +112,20 @@ def read_documents_table(store: Store) -> DataFrame:
     return store.read(DOCUMENTS).select(*columns)
 
 
-def _check_new_files(files: DataFrame, store: Store, identity: str) -> DataFrame | None:
-    """Parse the files that the store has not loaded, once; ``None`` if it has them all."""
+def _not_loaded(files: DataFrame, store: Store, identity: str) -> DataFrame | None:
+    """The files that the store has not loaded; ``None`` if it has them all.
+
+    The names alone are looked at first, so that the usual offer, all new, joins no documents.
+    """
     if LOADED_FILES not in store:
-        return materialize(check_records(files))
-    new_files = files.join(store.read(LOADED_FILES), identity, "left_anti")
-    checked, rows = materialize_counting(check_records(new_files), F.count("*"))
-    return checked if rows else None
+        return files
+    loaded = store.read(LOADED_FILES).withColumn("loaded", F.lit(True))
+    marked = files.join(loaded, identity, "left")
+    offered, known = marked.selectExpr("count(*)", "count(loaded)").first()
+    if known == offered:
+        return None
+    return marked.where("loaded IS NULL").drop("loaded") if known else files
 
 
-def _files_of(checked: DataFrame) -> DataFrame:
-    return checked.where("position IS NULL OR position = 1")
+def _identities(checked: DataFrame, identity: str) -> DataFrame:
+    return checked.select(identity).distinct()

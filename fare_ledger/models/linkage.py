@@ -95,10 +95,12 @@ def _spoil(matched: DataFrame) -> DataFrame:
 
 def _on_routes(rows: DataFrame) -> DataFrame:
     """Each row once for every route whose values it has."""
-    routes = ", ".join(
-        f"IF({' OR '.join(f'{v} IS NULL' for v in values)}, NULL, xxhash64({n}, {', '.join(values)}))"
-        for n, values in enumerate(ROUTES)
-    )
+
+    def route(number: int, values: tuple[str, ...]) -> str:
+        complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
+        return f"IF({complete}, xxhash64({number}, {', '.join(values)}), NULL)"
+
+    routes = ", ".join(route(number, values) for number, values in enumerate(ROUTES))
     return rows.selectExpr(
         "*", f"explode(array({routes})) AS route", f"coalesce(value_date, {_NO_TIME}) AS at"
     ).where("route IS NOT NULL")

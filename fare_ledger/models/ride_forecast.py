@@ -25,7 +25,9 @@ def forecast_rides(
     share of that forecast.
     """
     carriers = carrier_wallets(merchants)
-    rides = active_rides(ledger).selectExpr("credit_wallet_no AS wallet_no", "date(date_of) AS ride_day")
+    rides = active_rides(ledger).selectExpr(
+        "credit_wallet_no AS wallet_no", "date(date_of) AS ride_day"
+    )
     counts = rides.groupBy("wallet_no", "ride_day").agg(F.count("*").alias("actual_rides"))
     daily = materialize(lookup(counts, carriers, ["wallet_no"], "left_semi"))
     history = (
@@ -34,15 +36,13 @@ def forecast_rides(
         .withColumn("recent", F.expr(f"actual_rides * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})"))
     )
     days = F.sequence(F.lit(last_day + timedelta(1)), F.lit(last_day + timedelta(days_ahead)))
+    ahead = F.datediff("ride_day", F.lit(last_day))
+    damped_steps = _TREND_DAMPING * (1 - F.pow(_TREND_DAMPING, ahead)) / (1 - _TREND_DAMPING)
     network = (
         _network_model(history, first_day, last_day)
         .withColumn("ride_day", F.explode(days))
-        .withColumn("ahead", F.datediff("ride_day", F.lit(last_day)))
-        .selectExpr(
-            "ride_day",
-            f"{_TREND_DAMPING} * (1 - pow({_TREND_DAMPING}, ahead)) / (1 - {_TREND_DAMPING}) AS steps",
-            "try_divide((level + slope * steps) * pattern[weekday(ride_day)], recent) AS per_recent",
-        )
+        .withColumn("level", F.col("level") + F.col("slope") * damped_steps)
+        .selectExpr("ride_day", "level * pattern[weekday(ride_day)] / recent AS per_recent")
     )
     sizes = history.groupBy("wallet_no").agg(F.sum("recent").alias("recent"))
     grid = lookup(carriers, sizes, ["wallet_no"]).withColumn("ride_day", F.explode(days))

@@ -18,14 +18,17 @@ def latest_versions(operations: DataFrame) -> DataFrame:
 
     ``deliveries`` counts all its operations, and ``first_received_at`` is the earliest arrival.
     """
+    return merge_versions(as_versions(operations))
+
+
+def as_versions(operations: DataFrame) -> DataFrame:
+    """Each numbered operation as if it were its document's only delivery."""
     numbered = operations.where("doc_no IS NOT NULL")
-    return merge_versions(
-        numbered.selectExpr("*", "1L AS deliveries", "received_at AS first_received_at")
-    )
+    return numbered.selectExpr("*", "1L AS deliveries", "received_at AS first_received_at")
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
-    """Combine :func:`latest_versions` of separate sets of files, in whatever order they came."""
+    """Combine versions from separate deliveries, in whatever order they came, into the latest."""
     return (
         versions.groupBy("doc_no")
         .agg(

@@ -60,7 +60,8 @@ def value_differences(journal: DataFrame, operations: DataFrame) -> DataFrame:
 
 def export_calendar(runs: DataFrame, journal: DataFrame, files: DataFrame) -> DataFrame:
     """For each day from the first run's cutoff to the last: what ran, was journaled and arrived."""
-    per_run = runs.groupBy(business_cutoff(F.col("started_at")).cast("date").alias("cutoff_day")).agg(
+    cutoff_day = business_cutoff(F.col("started_at")).cast("date")
+    started = runs.groupBy(cutoff_day.alias("cutoff_day")).agg(
         F.count("*").alias("runs"), F.expr("count_if(exit_code = 0) AS committed_runs")
     )
     journaled = journal.groupBy(F.expr("date(batch_cutoff) AS cutoff_day")).agg(
@@ -77,8 +78,8 @@ def export_calendar(runs: DataFrame, journal: DataFrame, files: DataFrame) -> Da
             F.count_if(is_operation()).alias("operations"),
         )
     )
-    days = per_run.selectExpr("explode(sequence(min(cutoff_day), max(cutoff_day))) AS cutoff_day")
-    for figures in (per_run, journaled, arrived):
+    days = started.selectExpr("explode(sequence(min(cutoff_day), max(cutoff_day))) AS cutoff_day")
+    for figures in (started, journaled, arrived):
         days = days.join(figures, "cutoff_day", "left")
     return days.fillna(0)
 

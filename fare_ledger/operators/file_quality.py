@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.amounts import total
 from fare_ledger.operators.records import check_records, fail_on_first, is_operation
-from fare_ledger.operators.shredding import FILE_FAULTS, spread
+from fare_ledger.operators.shredding import FILE_FAULTS
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.workspace import materialize
 
@@ -58,8 +58,7 @@ def element_census(files: DataFrame) -> DataFrame:
     """
     per_file = "path string, occurrences bigint, empty bigint, received_at timestamp_ntz"
     return (
-        spread(files)
-        .select("xml_text", "received_at")
+        files.select("xml_text", "received_at")
         .mapInArrow(_count_paths, per_file)
         .groupBy("path")
         .agg(

@@ -15,12 +15,19 @@ _COPIES_PER_BLOCK = 1_000_000
 _COPIES_PER_CHUNK = 100
 
 
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how the rows are partitioned, without moving any of them.
+
+    Spark reuses a partitioning wherever it can. But it does not split a skewed join whose
+    partitioning comes from an aggregate or is reused by one, and a finer grouping that reuses a
+    coarser partitioning inherits its skew.
+    """
+    return rows.coalesce(_NO_PARTITION_LIMIT)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``facts``, which hold at most one row per key. Null keys never join."""
-    # Spark splits a skewed partition only if both sides come straight from a shuffle, and not if
-    # the join reuses the partitioning of an aggregate. This coalesce moves no data but prevents
-    # that reuse.
-    joined = rows.join(facts.coalesce(_NO_PARTITION_LIMIT), list(keys), how)
+    joined = unpartitioned(unpartitioned(rows).join(unpartitioned(facts), list(keys), how))
     return joined.selectExpr(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 

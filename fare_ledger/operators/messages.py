@@ -38,6 +38,12 @@ def exported_amount(fare: Decimal) -> Column:
     return F.when(F.col("flat_fare"), amount_literal(fare)).otherwise(F.col("credit_value"))
 
 
+def pending_rows(ledger: DataFrame, journal: DataFrame) -> DataFrame:
+    """The active, dated ledger rows whose id is not journaled."""
+    active = ledger.where("d = 0 AND date_of IS NOT NULL")
+    return absent_from(active, journaled_ids(journal), ["id"])
+
+
 def pending_messages(
     ledger: DataFrame,
     journal: DataFrame,
@@ -45,10 +51,8 @@ def pending_messages(
     fare: Decimal,
     debit_type: str = RIDE_TYPE,
 ) -> DataFrame:
-    """The six values to export for each active, dated ledger row whose id is not journaled."""
-    active = ledger.where("d = 0 AND date_of IS NOT NULL")
-    pending = absent_from(active, journaled_ids(journal), ["id"])
-    return flag_flat_fare_rides(pending, wallets, debit_type).select(
+    """The six values to export for each of the :func:`pending_rows`."""
+    return flag_flat_fare_rides(pending_rows(ledger, journal), wallets, debit_type).select(
         F.col("id").cast("string").alias("doc_no"),
         F.col("date_of").alias("value_date"),
         exported_amount(fare).alias("credit_value"),

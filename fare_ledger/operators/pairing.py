@@ -29,6 +29,7 @@ LEFT, RIGHT = 0, 1
 _STACK = ["key", "side", "at"]
 _OUTCOME = ["key", "side", "at", "id", "right_at", "right_id"]
 _REACHES_PER_BLOCK = 12
+_MAX_STACK_DEPTH = 500_000
 
 Stack = tuple[int, int]
 
@@ -56,6 +57,9 @@ def pair_closest(items: DataFrame, reach_seconds: int, stack_depth: int = 1000)
             break
         tops = outcome.where("right_id IS NULL").selectExpr(*_STACK, "id AS top_id")
         pending = lookup(items, tops, _STACK, "inner").where("id >= top_id")
+        if len(pairs) > 1:
+            # What still waits after both alignments is mostly deep stacks, and few of them.
+            stack_depth = max(stack_depth, min(8 * stack_depth, _MAX_STACK_DEPTH))
     return reduce(DataFrame.unionByName, pairs).select(
         "key",
         F.col("id").alias("left_id"),

@@ -13,6 +13,8 @@ from fare_ledger.operators.messages import exported_amount, flag_flat_fare_rides
 from fare_ledger.schemas import TOTAL
 from fare_ledger.sources.workspace import materialize
 
+_TAP_PLACE = ["card_num", "credit_wallet_no"]
+
 
 def active_rides(ledger: DataFrame, debit_type: str = RIDE_TYPE) -> DataFrame:
     """The ledger's active rides that have a time."""
@@ -33,17 +35,17 @@ def carrier_wallets(merchants: DataFrame) -> DataFrame:
 def tap_bursts(ledger: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     """The runs of two or more taps of a card at a carrier, each within the gap of the last.
 
-    ``excess_total`` is what all taps but the first cost. Taps within one gap-long cell of time
-    always belong together, so they are merged before anything is ordered: the window then sees at
-    most a row per cell of the calendar, however often the card is tapped.
+    ``excess_total`` is what all taps but the first cost. Bursts are built up in three steps, so
+    that no task orders all taps of a busy card: taps within one gap-long cell of time need no order
+    at all, cells are merged day by day, and only what lies near midnight is merged across days.
     """
-    place, gap = ["card_num", "credit_wallet_no"], gap_seconds * MICROS
+    cell = floor_to(epoch_micros(F.col("date_of")), gap_seconds * MICROS)
     cells = (
         active_rides(ledger)
-        .dropna(subset=place)
-        .groupBy(*place, "date_of", "id")
+        .dropna(subset=_TAP_PLACE)
+        .groupBy(*_TAP_PLACE, "date_of", "id")
         .agg(F.max("credit_value").alias("amount"))
-        .groupBy(*place, floor_to(epoch_micros(F.col("date_of")), gap).alias("cell"))
+        .groupBy(*_TAP_PLACE, cell)
         .agg(
             F.min(F.struct("date_of", "id", "amount")).alias("opening"),
             F.max("date_of").alias("ended_at"),
@@ -51,21 +53,16 @@ def tap_bursts(ledger: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
             F.sum("amount").alias("amount"),
         )
     )
-    in_order = Window.partitionBy(*place).orderBy("cell")
-    pause = F.col("opening.date_of") - F.lag("ended_at").over(in_order)
+    gap = f"INTERVAL {gap_seconds} SECONDS"
+    within_days = _merge_close_runs(cells.withColumn("day", F.expr("date(ended_at)")), gap)
+    first_day, last_day = f"date(opening.date_of - {gap})", f"date(ended_at + {gap})"
+    inner_day = F.expr(f"IF({first_day} = {last_day}, {first_day}, NULL)")
+    candidates = within_days.withColumn("day", inner_day).where("taps > 1 OR day IS NULL")
     return (
-        cells.withColumn("breaks", pause > F.make_dt_interval(secs=F.lit(gap_seconds)))
-        .withColumn("burst", F.count_if("breaks").over(in_order))
-        .groupBy(*place, "burst")
-        .agg(
-            F.min("opening").alias("opening"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("taps").alias("taps"),
-            total("amount").alias("amount"),
-        )
+        _merge_close_runs(candidates, gap)
         .where("taps > 1")
         .selectExpr(
-            *place,
+            *_TAP_PLACE,
             "opening.date_of AS started_at",
             "ended_at",
             "opening.id AS first_id",
@@ -75,6 +72,23 @@ def tap_bursts(ledger: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def _merge_close_runs(runs: DataFrame, gap: str) -> DataFrame:
+    """Join the runs of taps of one place and ``day`` that follow one another within the gap."""
+    in_order = Window.partitionBy(*_TAP_PLACE, "day").orderBy("ended_at")
+    pause = F.col("opening.date_of") - F.lag("ended_at").over(in_order)
+    return (
+        runs.withColumn("breaks", pause > F.expr(gap))
+        .withColumn("burst", F.count_if("breaks").over(in_order))
+        .groupBy(*_TAP_PLACE, "day", "burst")
+        .agg(
+            F.min("opening").alias("opening"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("taps").alias("taps"),
+            total("amount").alias("amount"),
+        )
+    )
+
+
 def peak_use(rides: DataFrame, fare: Decimal, span_seconds: int = WEEK) -> DataFrame:
     """Each card's most rides within any span that ends at a ride, and when that first happened.
 

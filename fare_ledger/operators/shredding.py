@@ -31,23 +31,13 @@ _PARSER_OPTIONS = {
 }
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core documents to work on if the scan alone would not.
-
-    XML compresses so well that much work can fit in one split, and a stream's batch is often a
-    single file. A scan that is wide enough is left alone, so a large archive is never shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    wide_enough = not files.isStreaming and files.rdd.getNumPartitions() >= cores
-    return files if wide_enough else files.repartition(cores, "file_name")
-
-
 def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> DataFrame:
     """Add ``file_status`` and the array ``records`` to each document.
 
     The status is ``absent``, ``zero_length``, ``malformed``, ``wrong_root`` or ``readable``. Only
     a readable document has records: a file that was cut off gives none, not even its intact ones.
-    A record is the array of its fields' texts, followed by the name of a repeated field if any.
+    A record is its fields' texts and the name of a repeated field if any, joined by U+0001, which
+    no XML text can hold.
     """
     tags = list(layout.elements.values())
     record_type = ", ".join([f"{_PACKED}: string", *(f"{tag}: array<string>" for tag in tags)])
@@ -64,19 +54,19 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
              WHEN tree.{ROOT_TAG} IS NULL THEN 'wrong_root'
              ELSE 'readable' END
     """
-    fields = ", ".join(f"CASE WHEN size(r.{tag}) = 1 THEN r.{tag}[0] END" for tag in tags)
+    fields = ", ".join(f"IF(size(r.{tag}) = 1, r.{tag}[0], '')" for tag in tags)
     repeats = " ".join(f"WHEN size(r.{tag}) > 1 THEN '{tag}'" for tag in sorted(tags))
     records = rf"""
         CASE WHEN file_status = 'readable' THEN
             flatten(transform(tree.{ROOT_TAG}[0].{layout.row_tag}, r ->
-                CASE WHEN r.{_PACKED} IS NULL THEN array(array({fields}, CASE {repeats} END))
-                     ELSE transform(split(r.{_PACKED}, ';'), packed -> split(packed, '\t')) END))
+                CASE WHEN r.{_PACKED} IS NULL
+                     THEN array(concat_ws(chr(1), {fields}, CASE {repeats} END))
+                     ELSE split(replace(r.{_PACKED}, '\t', chr(1)), ';') END))
         END
     """
     prepared = _in_envelope(_hide_lower_case_tags(F.col("tree")))
     return (
-        spread(files)
-        .withColumn("tree", _pack_plain_records(F.col("xml_text"), layout))
+        files.withColumn("tree", _pack_plain_records(F.col("xml_text"), layout))
         .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
         .withColumn("file_status", F.expr(status))
         .selectExpr(*files.columns, "file_status", f"{records} AS records")
@@ -100,12 +90,13 @@ def split_records(
     return (
         parse_documents(files, layout)
         .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .selectExpr("*", "split(record, chr(1)) AS texts")
         .selectExpr(
             *(column for column in files.columns if column != "xml_text"),
             "file_status",
             "index + 1L AS position",
-            *(f"nullif(record[{i}], '') AS {column}" for i, column in enumerate(layout.columns)),
-            f"get(record, {len(layout.columns)}) AS repeated_field",
+            *(f"nullif(texts[{i}], '') AS {column}" for i, column in enumerate(layout.columns)),
+            f"get(texts, {len(layout.columns)}) AS repeated_field",
         )
     )
 
@@ -122,7 +113,7 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
 
     A plain record has only known fields, in order, without markup or delimiters in them. Nearly
     all records are plain, so the parser is left a handful of elements per document. One balanced
-    element stands in for others, so the parser still judges the structure of the whole.
+    element stands in for others, so the parser still checks the structure of the whole.
     """
     blank, row = r"[ \t\r\n]*+", layout.row_tag
     # A field must not be optional possessively: Java would keep what a failed match had captured.

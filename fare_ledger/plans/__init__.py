@@ -1,4 +1,4 @@
-"""Ready-made queries: each is a function ``(spark, data_dir) -> DataFrame`` in an area's ``queries``.
+"""Ready-made queries: functions ``(spark, data_dir) -> DataFrame``, in each area's ``queries``.
 
 ``data_dir`` holds the input tables. Further parameters are keywords with the defaults of
 :mod:`fare_ledger.plans.defaults`. A query that writes takes ``out_dir``; without one it uses a new

@@ -33,7 +33,9 @@ def approx_export_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delay_percentiles(parse_operations(Tables(spark, data_dir).files))
 
 
-def approx_busiest_wallets(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
+def approx_busiest_wallets(
+    spark: SparkSession, data_dir: str, *, share: float = 0.005
+) -> DataFrame:
     """Find the wallets that dominate exported traffic, without a count for every wallet."""
     return sketches.busiest_wallets(Tables(spark, data_dir).journal, share)
 
@@ -84,7 +86,8 @@ def missing_type_prediction(
     tables = Tables(spark, data_dir)
     ledger = flag_presence(tables.ledger, tables.tran_types, ["tran_type"], "type_known")
     featured = transaction_type.type_features(ledger, tables.merchants)
-    learned = (F.col("type_known") & (F.col("date_of") < time_literal(training_end))).eqNullSafe(True)
+    earlier = F.col("date_of").isNotNull() & (F.col("date_of") < time_literal(training_end))
+    learned = F.col("type_known") & earlier
     model = transaction_type.train_type_model(featured.where(learned))
     return transaction_type.predict_types(model, featured.where(~learned))
 
@@ -104,7 +107,7 @@ def ride_volume_forecast(
 
 
 def card_usage_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
-    """Group cards by when they ride, as a baseline for judging a card's use."""
+    """Group cards by when they ride, as a baseline for assessing a card's use."""
     return card_usage.usage_segments(Tables(spark, data_dir).ledger, segments)
 
 

@@ -125,7 +125,8 @@ def wallet_lookup(
     """
     batch = Tables(spark, data_dir).journal.where(F.col("batch_cutoff") == time_literal(cutoff))
     path = _write_named_feed(feed_content.history_entries(batch), HISTORY_FEED, cutoff, out_dir)
-    found = read_feed(spark, path, HISTORY_FEED).where(feed_content.credited_to(wallet_no, tran_type))
+    records = read_feed(spark, path, HISTORY_FEED)
+    found = records.where(feed_content.credited_to(wallet_no, tran_type))
     value_date = parse_timestamp(F.col("value_date")).alias("value_date")
     return found.select("credit_wallet_no", "tran_type", value_date, "credit_value")
 
@@ -154,7 +155,8 @@ def resend_missing_operations(
 ) -> DataFrame:
     """Write supplementary feeds with the journaled messages that never arrived intact."""
     tables = Tables(spark, data_dir)
-    missing = materialize(feed_content.never_arrived(tables.journal, parse_operations(tables.files)))
+    operations = parse_operations(tables.files)
+    missing = materialize(feed_content.never_arrived(tables.journal, operations))
     history.archive_history(missing, out_dir or new_folder(spark, "resend"))
     return feed_content.with_history_feed_name(missing).select("feed_name", *OPERATION_COLUMNS)
 

@@ -13,4 +13,5 @@ figures AS (
            count(DISTINCT doc_no) AS group_documents
     FROM members LEFT JOIN operations USING (file_name) GROUP BY group_file
 )
-SELECT file_name, group_file, group_size, group_documents FROM members JOIN figures USING (group_file)
+SELECT file_name, group_file, group_size, group_documents
+FROM members JOIN figures USING (group_file)

@@ -10,7 +10,7 @@ from fare_ledger.operators.feed_content import credited_to
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import Tables, read_feed_files
 from fare_ledger.sources.workspace import materialize, new_folder
 
 
@@ -66,7 +66,7 @@ def operations_upsert(
 
     The last month is offered twice, as after a restart; its files count once.
     """
-    files = Tables(spark, data_dir).files
+    files = read_feed_files(spark, data_dir, splits_per_core=12)
     store = Store(spark, out_dir or new_folder(spark, "documents"))
     months = loads.monthly_increments(files, "received_at")
     for after, until in [*months, months[-1]]:

@@ -1,6 +1,7 @@
 WITH contents AS (
     SELECT file_name, received_at, count(*) AS operations,
-           list_sort(list((doc_no, value_date, credit_value, tran_type, debit_wallet_no, credit_wallet_no)))
+           list_sort(list((doc_no, value_date, credit_value, tran_type, debit_wallet_no,
+                  credit_wallet_no)))
                AS content
     FROM operations GROUP BY ALL
 ),

@@ -18,7 +18,8 @@ from fare_ledger.sources.workspace import new_folder
 CARD_ACTIVITY = """
     SELECT tran_type, count(*) AS row_count, sum(credit_value) AS total
     FROM card_ledger
-    WHERE d = 0 AND card_num = :card AND date_of BETWEEN :start AND :end AND credit_value >= :minimum
+    WHERE d = 0 AND card_num = :card AND date_of BETWEEN :start AND :end
+      AND credit_value >= :minimum
     GROUP BY tran_type
 """
 

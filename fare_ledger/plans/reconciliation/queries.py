@@ -11,7 +11,7 @@ from fare_ledger.operators import accounts, matching, reconciliation
 from fare_ledger.operators.records import check_records, parse_operations, report_rejects
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import Tables, read_feed_files
 from fare_ledger.sources.workspace import new_folder
 
 
@@ -79,8 +79,8 @@ def reconcile_open_items(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep a register, month by month, of discrepancies and of the late rows that cleared them."""
-    tables = Tables(spark, data_dir)
-    files, ledger, wallets = tables.files, tables.ledger, tables.wallets
+    tables, files = Tables(spark, data_dir), read_feed_files(spark, data_dir, splits_per_core=12)
+    ledger, wallets = tables.ledger, tables.wallets
     store = Store(spark, out_dir or new_folder(spark, "open-items"))
     arrivals = files.select("received_at").union(ledger.select("loaded_at"))
     for _, until in loads.monthly_increments(arrivals, "received_at"):

@@ -76,7 +76,8 @@ operations AS (
         SELECT *,
                IF(contains(doc_no, '_'), doc_no[:-3], doc_no) AS base_no,
                try_cast(regexp_extract(base_no, '^-?\d+$') AS BIGINT) AS base_id,
-               IF(tran_type = (FROM ride_type), debit_wallet_no, credit_wallet_no) AS card_wallet_no,
+               IF(tran_type = (FROM ride_type), debit_wallet_no, credit_wallet_no)
+                   AS card_wallet_no,
                row_number() OVER (ORDER BY received_at, file_name, position) AS delivery
         FROM records WHERE fault IS NULL
     ) o

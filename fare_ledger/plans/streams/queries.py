@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fare_ledger.operators.deactivation import card_changes
 from fare_ledger.plans import defaults
 from fare_ledger.schemas import OPERATION_COLUMNS
-from fare_ledger.sources.tables import Tables, read_table_stream
+from fare_ledger.sources.tables import Tables, read_feed_file_stream, read_table_stream
 from fare_ledger.sources.workspace import new_folder
 from fare_ledger.streaming import feeds, ledger, overdue
 from fare_ledger.streaming.sinks import drain
@@ -21,7 +21,7 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Ingest arriving documents and pass each operation on once, however often it is resent."""
     out_dir = out_dir or new_folder(spark, "ingest")
-    drain(feeds.ingest_operations(read_table_stream(spark, data_dir, "feed_files"), out_dir))
+    drain(feeds.ingest_operations(read_feed_file_stream(spark, data_dir), out_dir))
     return feeds.stored_operations(spark, out_dir).select(*OPERATION_COLUMNS)
 
 
@@ -30,7 +30,7 @@ def stream_reconcile(
 ) -> DataFrame:
     """Reconcile each document against the ledger as soon as it arrives."""
     out_dir = out_dir or new_folder(spark, "reconciliation")
-    tables, files = Tables(spark, data_dir), read_table_stream(spark, data_dir, "feed_files")
+    tables, files = Tables(spark, data_dir), read_feed_file_stream(spark, data_dir)
     drain(feeds.reconcile_arrivals(files, tables.ledger, tables.wallets, out_dir))
     return feeds.stored_operations(spark, out_dir)
 
@@ -40,7 +40,7 @@ def stream_wallet_balances(
 ) -> DataFrame:
     """Keep the receiver's balances current, an amended document replacing its earlier booking."""
     out_dir = out_dir or new_folder(spark, "balances")
-    drain(feeds.keep_balances(read_table_stream(spark, data_dir, "feed_files"), out_dir))
+    drain(feeds.keep_balances(read_feed_file_stream(spark, data_dir), out_dir))
     return feeds.stored_balances(spark, out_dir)
 
 

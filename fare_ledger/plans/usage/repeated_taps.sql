@@ -1,6 +1,7 @@
 WITH taps AS (
     SELECT card_num, credit_wallet_no, date_of, id, max(credit_value) AS amount,
-           (date_of - lag(date_of) OVER (PARTITION BY card_num, credit_wallet_no ORDER BY date_of, id)
+           (date_of - lag(date_of)
+               OVER (PARTITION BY card_num, credit_wallet_no ORDER BY date_of, id)
             <= INTERVAL 60 SECOND) IS NOT TRUE AS opens
     FROM ledger
     WHERE d = 0 AND ride AND card_num IS NOT NULL AND credit_wallet_no IS NOT NULL

@@ -6,7 +6,8 @@ wallet_days AS (
     SELECT wallet_no, value_date::DATE AS value_day, count(*) AS entries,
            sum(credit)::DECIMAL(28, 2) AS credited, sum(debit)::DECIMAL(28, 2) AS debited
     FROM (
-        SELECT credit_wallet_no AS wallet_no, value_date, credit_value AS credit, 0 AS debit FROM booked
+        SELECT credit_wallet_no AS wallet_no, value_date, credit_value AS credit, 0 AS debit
+        FROM booked
         UNION ALL SELECT debit_wallet_no, value_date, 0, credit_value FROM booked
     )
     WHERE wallet_no IS NOT NULL GROUP BY ALL

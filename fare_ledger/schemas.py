@@ -65,7 +65,6 @@ TABLES = {
 
 OPERATION_COLUMNS = list(OPERATION_TYPES)
 JOURNAL_COLUMNS = list(TABLES["message_journal"])
-LEDGER_COLUMNS = list(TABLES["card_ledger"])
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -3,15 +3,13 @@
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.filesystem import Folder, scanned_files
 from fare_ledger.sources.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -19,6 +17,9 @@ ship_with_tasks(__name__)
 _RECEIPT = "file_name string, size_bytes bigint, sha256 string, written boolean"
 _DRAFTS = "_incoming"
 
+# Spark would start a task for every 32 files, however small they are.
+_FILES_PER_TASK = 256
+
 
 def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
     """The files at or below the paths, as ``path``, ``file_name`` and ``xml_text``.
@@ -28,16 +29,18 @@ def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
     ``_`` or ``.`` are taken for work in progress and skipped.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    local_path = F.regexp_replace("path", "^file:/+", "/")
+    addresses = scanned_files(scan)
+    tasks = max(spark.sparkContext.defaultParallelism, len(addresses) // _FILES_PER_TASK)
+    path = "regexp_replace(path, '^file:/+', '/') AS path"
+    text = r"coalesce(try_validate_utf8(string(content)), '\U0000FFFD') AS xml_text"
     # The scan lists empty files but gives them no row, and a lost feed must not pass unnoticed.
-    names = pa.array(map(unquote, scan.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"path": names})).withColumn("path", local_path)
-    filled = scan.withColumn("path", local_path).selectExpr(
-        "path", r"coalesce(try_validate_utf8(string(content)), '\U0000FFFD') AS xml_text"
-    )
-    empty = listed.join(filled, "path", "left_anti").withColumn("xml_text", F.lit(""))
-    return filled.unionByName(empty).selectExpr(
-        "path", "substring_index(path, '/', -1) AS file_name", "xml_text"
+    listed = spark.createDataFrame(pa.table({"path": pa.array(addresses, pa.string())}))
+    empty = listed.selectExpr(path).join(scan.selectExpr(path).coalesce(tasks), "path", "left_anti")
+    return (
+        scan.selectExpr(path, text)
+        .coalesce(tasks)
+        .unionByName(empty.selectExpr("path", "'' AS xml_text"))
+        .selectExpr("path", "substring_index(path, '/', -1) AS file_name", "xml_text")
     )
 
 

@@ -45,9 +45,7 @@ def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
 
 def write_archive(entries: DataFrame, folder: str, layout: FeedLayout) -> None:
     """Write one feed per ``feed_name`` of the entries, replacing these feeds and no others."""
-    # Rebalancing gathers each small feed in one file and shares a large one among tasks.
-    by_feed = entries.select("feed_name", *layout.columns).hint("rebalance", "feed_name")
-    _into_archive(_xml_writer(by_feed, layout, "feed_name")).save(folder)
+    _into_archive(_xml_writer(entries, layout, "feed_name")).save(folder)
 
 
 def empty_archived_feeds(names: DataFrame, folder: str) -> None:

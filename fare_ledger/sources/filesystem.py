@@ -1,8 +1,15 @@
-"""Small control files (commit records, run logs) on any file system that Spark can reach."""
+"""Listings and small control files (commit records, run logs) on any file system of Spark's."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The paths of a scan's files. Unlike ``inputFiles``, this takes one call and not one each."""
+    addresses = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [unquote(address) for address in addresses.mkString(" ").split()]
 
 
 class Folder:

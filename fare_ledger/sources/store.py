@@ -14,12 +14,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from fare_ledger.sources.filesystem import Folder
 
-_VERSION = "store_version"
-
 # Reading has to drop the rows that updates superseded, so this many are folded into a snapshot.
 MAX_PENDING_UPDATES = 16
 
@@ -43,11 +41,16 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table's committed rows. Given a schema, a table not yet written reads as empty."""
+    def read(
+        self, name: str, schema: StructType | str | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's committed rows. Given a schema, a table not yet written reads as empty.
+
+        ``keys_of`` narrows a table kept by :meth:`Change.upsert` to the keys that occur there.
+        """
         if name not in self and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
-        return _scan(self.spark, f"{self.root}/{name}", self._state["tables"][name])
+        return _scan(self.spark, f"{self.root}/{name}", self._state["tables"][name], keys_of)
 
     @contextmanager
     def commit(self, **progress: Any) -> Iterator["Change"]:
@@ -108,25 +111,33 @@ class Change:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        folder, version = f"{self._store.root}/{name}", f"{self._number:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{folder}/{_VERSION}={version}")
+        folder, version = f"{self._store.root}/{name}", [self._number, uuid.uuid4().hex]
+        rows.write.partitionBy(*partition_by).parquet(_version_folder(folder, *version))
         written = {"schema": rows.schema.jsonValue(), "keys": list(keys), "versions": [version]}
         self.tables[name] = written | {"versions": [*earlier, version]}
         return _scan(self._store.spark, folder, written)
 
 
-def _scan(spark: SparkSession, folder: str, table: dict) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, table: dict, keys_of: DataFrame | None = None
+) -> DataFrame:
     schema, keys, versions = StructType.fromJson(table["schema"]), table["keys"], table["versions"]
     columns = schema.fieldNames()
     rows = (
-        spark.read.schema(schema.add(_VERSION, StringType()))
+        spark.read.schema(schema.add("commit", "long").add("attempt", "string"))
         .option("basePath", folder)
-        .parquet(*(f"{folder}/{_VERSION}={version}" for version in versions))
+        .parquet(*(_version_folder(folder, *version) for version in versions))
     )
+    if keys_of is not None:
+        rows = rows.join(keys_of.select(*keys).distinct(), keys, "left_semi")
     if keys and len(versions) > 1:
-        updates = rows.where(F.col(_VERSION) > versions[0])
-        latest = updates.groupBy(*keys).agg(F.max(_VERSION).alias("latest"))
+        updates = rows.where(F.col("commit") > versions[0][0])
+        latest = updates.groupBy(*keys).agg(F.max("commit").alias("latest"))
         same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
-        superseded = F.expr(f"{same_keys} AND old.{_VERSION} < new.latest")
+        superseded = F.expr(f"{same_keys} AND old.commit < new.latest")
         rows = rows.alias("old").join(latest.alias("new"), superseded, "left_anti")
-    return rows.select(*columns)
+    return rows.selectExpr(*columns)
+
+
+def _version_folder(folder: str, commit: int, attempt: str) -> str:
+    return f"{folder}/commit={commit}/attempt={attempt}"

@@ -22,6 +22,25 @@ def read_table_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def read_feed_files(spark: SparkSession, folder: str, splits_per_core: int = 1) -> DataFrame:
+    """Read the archived documents so that every core gets some of them to parse.
+
+    XML compresses so well that much work can fit in one split. A scan with enough splits is left
+    alone, so a large archive is never shuffled. A job that goes on to select a part of the files
+    should ask for more splits.
+    """
+    files, cores = read_table(spark, folder, "feed_files"), spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores * splits_per_core:
+        return files
+    return files.repartition(cores, "file_name")
+
+
+def read_feed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the archived documents as a stream, sharing even a small batch among all cores."""
+    files = read_table_stream(spark, folder, "feed_files")
+    return files.repartition(spark.sparkContext.defaultParallelism, "file_name")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables of one folder, each opened when it is asked for."""
@@ -39,7 +58,7 @@ class Tables:
 
     @property
     def files(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "feed_files")
+        return read_feed_files(self.spark, self.folder)
 
     @property
     def wallets(self) -> DataFrame:

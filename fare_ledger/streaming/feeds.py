@@ -6,10 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
 from fare_ledger.operators.accounts import book_entries
-from fare_ledger.operators.deliveries import latest_versions, merge_versions
-from fare_ledger.operators.joins import lookup, present_in
+from fare_ledger.operators.deliveries import as_versions, merge_versions
 from fare_ledger.operators.reconciliation import findings
-from fare_ledger.operators.records import RECORD_KEY, REJECT_COLUMNS, check_records, parse_operations
+from fare_ledger.operators.records import (
+    RECORD_KEY,
+    REJECT_COLUMNS,
+    check_records,
+    parse_operations,
+)
 from fare_ledger.schemas import OPERATION_COLUMNS, OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.sources.store import Change, Store
 from fare_ledger.sources.workspace import materialize
@@ -86,17 +90,16 @@ def _read_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def _rebook(files: DataFrame, store: Store, change: Change) -> None:
-    arrived = materialize(latest_versions(parse_operations(files)))
-    booked = lookup(store.read(BOOKINGS, arrived.schema), arrived, ["doc_no"], "left_semi")
-    latest = merge_versions(arrived.unionByName(booked))
-    latest = change.upsert(BOOKINGS, latest, ["doc_no"])
+    versions = as_versions(parse_operations(files))
+    booked = versions.limit(0)
+    if BOOKINGS in store:
+        versions = materialize(versions)
+        booked = materialize(store.read(BOOKINGS, keys_of=versions))
+    latest = change.upsert(BOOKINGS, merge_versions(versions.unionByName(booked)), ["doc_no"])
     signed = latest.selectExpr("*", "1 AS sign").unionByName(booked.selectExpr("*", "-1 AS sign"))
-    movements = _add_up(
-        book_entries(signed).selectExpr(
-            "wallet_no", "sign AS entries", "sign * credited AS credited", "sign * debited AS debited"
-        )
-    )
-    before = present_in(store.read(BALANCES, movements.schema), movements, ["wallet_no"])
+    amounts = (f"sign * {side} AS {side}" for side in ("credited", "debited"))
+    movements = _add_up(book_entries(signed).selectExpr("wallet_no", "sign AS entries", *amounts))
+    before = store.read(BALANCES, movements.schema, keys_of=movements)
     change.upsert(BALANCES, _add_up(movements.unionByName(before)), ["wallet_no"])
 
 

@@ -15,8 +15,9 @@ from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.streaming.sinks import append_to_table, merge_into_store, read_appended
+from fare_ledger.streaming.sinks import merge_into_store
 
+OUTBOX = "outbox"
 DAILY_TOTALS = "daily_totals"
 
 
@@ -24,12 +25,19 @@ def fill_outbox(
     ledger: DataFrame, journal: DataFrame, wallets: DataFrame, fare: Decimal, folder: str
 ) -> DataStreamWriter:
     """Append a message for each arriving row that is not journaled; equal messages only once."""
-    return append_to_table(pending_messages(ledger, journal, wallets, fare).distinct(), folder)
+
+    def append_new(batch: DataFrame, store: Store, change: Change) -> None:
+        messages = pending_messages(batch, journal, wallets, fare).distinct()
+        if OUTBOX in store:
+            messages = messages.subtract(store.read(OUTBOX))
+        change.append(OUTBOX, messages)
+
+    return merge_into_store(ledger, folder, append_new)
 
 
 def stored_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of :func:`fill_outbox`."""
-    return read_appended(spark, folder, ddl(OPERATION_TYPES))
+    return Store(spark, folder).read(OUTBOX, ddl(OPERATION_TYPES))
 
 
 def keep_daily_totals(ledger: DataFrame, folder: str) -> DataStreamWriter:
@@ -62,7 +70,9 @@ def stored_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(DAILY_TOTALS, schema)
 
 
-def apply_arriving_requests(requests: DataFrame, ledger: DataFrame, folder: str) -> DataStreamWriter:
+def apply_arriving_requests(
+    requests: DataFrame, ledger: DataFrame, folder: str
+) -> DataStreamWriter:
     """Apply requests to the folder's ledger, which starts as a copy of ``ledger``.
 
     A batch writes only the rows of the ids that it hits, and sets its invalid requests aside.

@@ -32,7 +32,8 @@ def watch_exports(ledger: DataFrame, journal: DataFrame, folder: str) -> DataStr
     """
     arrivals = ledger.where("d = 0").select(*_ARRIVAL)
     messages = with_ledger_id(journal).select("id", "batch_cutoff")
-    return merge_into_store(arrivals.unionByName(messages, allowMissingColumns=True), folder, _judge)
+    events = arrivals.unionByName(messages, allowMissingColumns=True)
+    return merge_into_store(events, folder, _update_verdicts)
 
 
 def overdue_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +42,17 @@ def overdue_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.where("status = 'overdue'").selectExpr(*_ARRIVAL, f"{_DEADLINE} AS deadline")
 
 
-def _judge(events: DataFrame, store: Store, change: Change) -> None:
+def _update_verdicts(events: DataFrame, store: Store, change: Change) -> None:
     messages = change.append(EXPORTS, events.where("batch_cutoff IS NOT NULL").drop("loaded_at"))
     previous = F.lit(store.progress.get("latest_cutoff")).cast("timestamp_ntz")
     latest = messages.select(F.greatest(F.max("batch_cutoff"), previous).cast("string")).first()[0]
     change.progress["latest_cutoff"] = latest
 
+    unmet = store.read(UNMET_ARRIVALS, _VERDICTS).where("status != 'met'")
     pending = (
         events.where("loaded_at IS NOT NULL")
         .select(*_ARRIVAL)
-        .unionByName(store.read(UNMET_ARRIVALS, _VERDICTS).where("status != 'met'"), True)
+        .unionByName(unmet, allowMissingColumns=True)
         .groupBy(*_ARRIVAL)
         .agg(F.max("status").alias("stored_status"))
     )
@@ -61,7 +63,8 @@ def _judge(events: DataFrame, store: Store, change: Change) -> None:
         .otherwise("undecided")
     )
     verdicts = flag_presence(pending, _on_time(pending, exports), _ARRIVAL, "met")
-    changed = verdicts.withColumn("status", status).where("status != coalesce(stored_status, 'met')")
+    verdicts = verdicts.withColumn("status", status)
+    changed = verdicts.where("status != coalesce(stored_status, 'met')")
     change.upsert(UNMET_ARRIVALS, changed.select(*_ARRIVAL, "status"), _ARRIVAL)
 
 

@@ -117,7 +117,7 @@ def _ledger(draw, wallets, size):
 
 def _message(draw, row):
     number, moment = str(row["id"]), _or_else(draw, row["date_of"], _moment(draw), chance=0.15)
-    spellings = [f"{number}_1", f"{number}_2", f"{number}_10", f"00{number}", f"{number}0", "_", None]
+    spellings = [*(number + end for end in ("_1", "_2", "_10", "0")), f"00{number}", "_", None]
     day = row["loaded_at"].date() + timedelta(days=draw.choice([-1, 0, 0, 1, 2, 3]))
     return {
         "doc_no": _or_else(draw, number, *spellings, chance=0.4),
@@ -154,7 +154,7 @@ def _files(draw, messages):
         received = _moment(draw, ANCHORS[2:-2])
         stamp = f"{received - timedelta(days=1):%d%m%Y}_235959"
         name = f"03_ophist_transport_{_or_else(draw, stamp, '31062017_235959')} [{number}]+.xml"
-        text = _or_else(draw, draw.choice(["", "﻿"]) + text, *damaged, chance=0.15)
+        text = _or_else(draw, draw.choice(["", "\ufeff"]) + text, *damaged, chance=0.15)
         files.append(document(name, text, str(received)))
     return files
 

@@ -72,7 +72,7 @@ def frame(spark, name, rows):
 def table_of(spark, schema, rows):
     """Tuples as a DataFrame."""
     types = dict(field.split() for field in schema.split(", "))
-    columns = (pa.array(values, ARROW_TYPES[kind]) for values, kind in zip(zip(*rows), types.values()))
+    columns = map(pa.array, zip(*rows), (ARROW_TYPES[kind] for kind in types.values()))
     return spark.createDataFrame(pa.table(dict(zip(types, columns))), schema)
 
 

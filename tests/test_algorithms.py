@@ -16,6 +16,7 @@ from tests.support import at, bag, table_of, tuples
 
 START = at("1969-12-31 22:00")
 ITEMS = "key string, side int, id bigint, at timestamp_ntz"
+RANGES = "n int, key string, starts_at timestamp_ntz, ends_at timestamp_ntz"
 
 
 def after(seconds):
@@ -74,7 +75,8 @@ def test_neighbours_are_found_across_any_number_of_days(spark):
     draw = random.Random(2)
 
     def place():
-        return draw.choice("abc"), after(draw.choice([0.5, 3600, 40 * 86400]) * draw.randrange(-9, 9))
+        step = draw.choice([0.5, 3600, 40 * 86400])
+        return draw.choice("abc"), after(step * draw.randrange(-9, 9))
 
     marks = [(*place(), draw.randrange(9)) for _ in range(40)]
     probes = {place() for _ in range(150)} | {("no marks", START)}
@@ -110,10 +112,15 @@ def test_tiled_ranges_hold_exactly_their_times(spark):
         for end in [*ends, moment()]
         for nudge in (-1, -0.5, 0, 0, 0.5, 1)
     ]
-    inside = [(n, p) for n, key, lo, hi in ranges for p in points if p[0] == key and lo <= p[1] <= hi]
+    inside = [
+        (n, point)
+        for n, key, start, end in ranges
+        for point in points
+        if point[0] == key and start <= point[1] <= end
+    ]
     arguments = (
         table_of(spark, "key string, t timestamp_ntz, one int", [*points, ("a", None, 1)]),
-        table_of(spark, "n int, key string, starts_at timestamp_ntz, ends_at timestamp_ntz", ranges),
+        table_of(spark, RANGES, ranges),
         "key",
         "t",
         "n",
@@ -141,7 +148,8 @@ def test_components_of_long_chains_and_hubs_across_partitions(spark, as_if_large
 def test_arrivals_respect_the_order_of_time_across_partitions(spark, as_if_large):
     draw = random.Random(5)
     moves = [(f"c{n}", f"c{n + 1}", after(n // 3)) for n in range(200)]
-    moves += [(f"r{draw.randrange(80)}", f"r{draw.randrange(80)}", after(n % 70)) for n in range(300)]
+    tangle = [f"r{n}" for n in range(80)]
+    moves += [(draw.choice(tangle), draw.choice(tangle), after(n % 70)) for n in range(300)]
     sources = {"c0": after(0), "c150": after(500), "r1": after(9), "alone": after(1)}
     reached = dict(sources)
     for origin, target, moment in moves * 80:
@@ -157,4 +165,5 @@ def test_arrivals_respect_the_order_of_time_across_partitions(spark, as_if_large
 def test_rows_are_repeated_exactly_across_chunk_boundaries(spark):
     counts = [1, 2, 99, 100, 101, 1_000_000, 1_000_101]
     rows = table_of(spark, "n bigint, copies bigint", zip(counts, counts))
-    assert dict(tuples(repeat_rows(rows, "copies").groupBy("n").count())) == dict(zip(counts, counts))
+    repeated = repeat_rows(rows, "copies")
+    assert dict(tuples(repeated.groupBy("n").count())) == dict(zip(counts, counts))

@@ -13,7 +13,8 @@ def test_a_query_runs_with_its_parameters_and_saves_its_result(spark, tmp_path):
     )
     options = ["--cutoff", "2020-01-02", "--fare", "2.5", "--save", f"{tmp_path}/result"]
     main(["create_messages", data_dir, *options])
-    assert tuples(spark.read.parquet(f"{tmp_path}/result"), "doc_no", "credit_value") == [("1", 2.5)]
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert tuples(saved, "doc_no", "credit_value") == [("1", 2.5)]
 
 
 def test_the_help_lists_every_query(capsys):

@@ -51,7 +51,8 @@ def failing_at(feed_name):
 
 
 def delivered(folder, feed_name):
-    roots = [ElementTree.fromstring(text) for text, _ in data_files(Path(folder, feed_name)).values()]
+    parts = data_files(Path(folder, feed_name))
+    roots = [ElementTree.fromstring(text) for text, _ in parts.values()]
     assert roots and all(root.tag == "LIST" for root in roots)
     return [{field.tag: field.text for field in entry} for root in roots for entry in root]
 
@@ -61,7 +62,8 @@ def test_feeds_are_delivered_in_order_before_the_commit(spark, settings):
 
     def deliver(spark, source, target, layout):
         written = sorted(path.name for path in Path(settings.report_dir).iterdir())
-        seen.append((Path(target).name, written, export.MESSAGES in Store(spark, settings.journal_dir)))
+        committed = export.MESSAGES in Store(spark, settings.journal_dir)
+        seen.append((Path(target).name, written, committed))
         return deliver_feed(spark, source, target, layout)
 
     assert export_command.run(spark, settings, ["19"], deliver) == SUCCEEDED

@@ -13,7 +13,10 @@ from fare_ledger.sources import feeds
 from fare_ledger.sources.documents import read_documents
 from tests.support import at, bag, data_files, document, frame, ledger_row, tuples, write_tables
 
-JULY, EARLY, LATE = (f"03_ophist_transport_{day}2017_235959.xml" for day in ("3107", "0108", "3108"))
+JULY, EARLY, LATE = (
+    f"03_ophist_transport_{day}2017_235959.xml" for day in ("3107", "0108", "3108")
+)
+AUGUST = date(2017, 8, 1), date(2017, 8, 31)
 
 
 def journal(spark, numbers_by_day):
@@ -57,7 +60,7 @@ def test_reissuing_touches_only_the_period(spark, tmp_path):
     history.archive_history(messages, str(tmp_path))
     july = data_files(tmp_path / f"feed_name={JULY}")
     for _ in range(2):
-        history.reissue_history(messages, ledger, str(tmp_path), date(2017, 8, 1), date(2017, 8, 31))
+        history.reissue_history(messages, ledger, str(tmp_path), *AUGUST)
         figures = tuples(history.archive_figures(spark, str(tmp_path)), "feed_name", "records")
         assert dict(figures) == {JULY: 2, EARLY: 2, LATE: 0}
         assert records_per_file(tmp_path) == [0, 2, 2]
@@ -82,8 +85,8 @@ def test_a_lookup_hands_out_the_whole_feed(spark, tmp_path):
 
 
 def test_a_delivery_resumes_and_repairs(spark, tmp_path):
-    texts = {"a [1]+%20.xml": "﻿<Ж>\r\n", "_b:c.gz": "﻿﻿x", "empty": "", "none": None}
-    contents = {"a [1]+%20.xml": "<Ж>\r\n".encode(), "_b:c.gz": "﻿x".encode(), "empty": b""}
+    texts = {"a [1]+%20.xml": "\ufeff<Ж>\r\n", "_b:c.gz": "\ufeff\ufeffx", "empty": "", "no": None}
+    contents = {"a [1]+%20.xml": "<Ж>\r\n".encode(), "_b:c.gz": "\ufeffx".encode(), "empty": b""}
     files = frame(spark, "feed_files", [document(*entry) for entry in texts.items()])
     history.deliver_backlog(files.where("file_name LIKE 'a%'"), str(tmp_path))
     (tmp_path / "_b:c.gz").write_bytes(b"an older version")
@@ -105,7 +108,7 @@ def test_a_name_cannot_lead_out_of_the_delivery_folder(spark, tmp_path):
 
 def test_a_folder_scan_keeps_names_and_notices_empty_files(spark, tmp_path):
     contents = {
-        "a+b c.xml": "﻿<Ж/>\r\n".encode(),
+        "a+b c.xml": "\ufeff<Ж/>\r\n".encode(),
         "x [1] %20 #Ж.xml": b"",
         "again/a+b c.xml": b"",
         "not utf-8.xml": "<Ж/>".encode("cp1251"),
@@ -115,9 +118,9 @@ def test_a_folder_scan_keeps_names_and_notices_empty_files(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     assert bag(tuples(read_documents(spark, str(tmp_path)), "file_name", "xml_text")) == bag(
         [
-            ("a+b c.xml", "﻿<Ж/>\r\n"),
+            ("a+b c.xml", "\ufeff<Ж/>\r\n"),
             ("x [1] %20 #Ж.xml", ""),
             ("a+b c.xml", ""),
-            ("not utf-8.xml", "�"),
+            ("not utf-8.xml", "\ufffd"),
         ]
     )

@@ -106,7 +106,8 @@ def test_the_cutoff_in_a_name_follows_the_first_prefix(spark):
 
 def test_base_ids(spark):
     expected = {"12": 12, "12_1": 12, "0012": 12, "-3_x": -3, "12x_": 12, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys(["12_10", "1_2_3", "12 ", "+12", "1.0", "_1", "_", "", str(2**63), None])
+    expected |= dict.fromkeys(["12_10", "1_2_3", "12 ", "+12", "1.0", str(2**63)])
+    expected |= dict.fromkeys(["_1", "_", "", None])
     assert evaluate(spark, documents.base_id, list(expected)) == expected
 
 
@@ -124,6 +125,6 @@ def test_only_a_valid_wallet_number_decodes(spark):
 
 
 def test_only_characters_that_xml_forbids_are_removed(spark):
-    expected = {"a\x00\x01\x0b￾￿ b": "a b", "\t\r\n\x7f😀�": "\t\r\n\x7f😀�"}
+    expected = {"a\x00\x01\x0b\ufffe\uffff b": "a b", "\t\r\n\x7f😀\ufffd": "\t\r\n\x7f😀\ufffd"}
     expected |= dict.fromkeys(["\x01", "", None])
     assert evaluate(spark, xml.xml_safe, list(expected)) == expected

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they did not learn from."""
+"""The models are measured on rows that they did not learn from."""
 
 import random
 from datetime import timedelta
@@ -39,7 +39,8 @@ def test_risk_separates_later_deactivations_without_seeing_them(spark, sample_di
 
     tables = Tables(spark, sample_dir)
     later = tables.ledger.where("date_of >= '2017-08-01'").withColumn("d", F.lit(0))
-    again = score_risk(PipelineModel.load(f"{tmp_path}/model"), risk_features(later, tables.wallets))
+    stored_model = PipelineModel.load(f"{tmp_path}/model")
+    again = score_risk(stored_model, risk_features(later, tables.wallets))
     assert bag(tuples(again.drop("d"))) == bag(tuples(scored.drop("d")))
 
 
@@ -62,7 +63,8 @@ def test_every_row_not_learned_from_gets_a_listed_type(spark, awkward_dir):
     predicted = tuples(queries.missing_type_prediction(spark, awkward_dir))
     others = database(awkward_dir).sql("""
         SELECT id, date_of, tran_type FROM card_ledger
-        WHERE (date_of < '2017-08-01' AND tran_type IN (SELECT tran_type FROM tran_types)) IS NOT TRUE
+        WHERE (date_of < '2017-08-01' AND tran_type IN (SELECT tran_type FROM tran_types))
+              IS NOT TRUE
     """)
     assert bag(row[:3] for row in predicted) == bag(others.fetchall())
     assert {row[3] for row in predicted} <= {RIDE_TYPE, "top_up", "transfer"}
@@ -77,7 +79,8 @@ def carrier_days(data_dir):
             WHERE d = 0 AND tran_type = '{RIDE_TYPE}'
         )
         SELECT wallet_no, ride_day,
-               (SELECT count(*) FROM rides WHERE credit_wallet_no = wallet_no AND ridden = ride_day),
+               (SELECT count(*) FROM rides
+                WHERE credit_wallet_no = wallet_no AND ridden = ride_day),
                (SELECT count(*) / 28 FROM rides
                 WHERE credit_wallet_no = wallet_no AND ridden BETWEEN '2017-07-17' AND '2017-08-13')
         FROM (SELECT wallet_no, DATE '2017-08-14' + unnest(range(14))::INT AS ride_day
@@ -155,7 +158,7 @@ def test_linkage_recovers_ledger_rows_whose_keys_were_changed(spark, sample_dir,
         .withColumns(
             {
                 "id": F.expr("IF(damage IN (1, 3, 5, 7), id + 500000, id)"),
-                "date_of": F.expr("date_of + IF(damage IN (2, 3, 6, 7), 20, 0) * INTERVAL 1 SECOND"),
+                "date_of": F.expr("date_of + int(damage IN (2, 3, 6, 7)) * INTERVAL 20 SECONDS"),
                 "card_num": F.expr("IF(damage IN (4, 5, 6, 7), substr(card_num, 2), card_num)"),
             }
         )

@@ -6,7 +6,6 @@ from fare_ledger.operators import deactivation, sketches
 from fare_ledger.operators.joins import absent_from, count_matches, flag_presence, present_in
 from fare_ledger.operators.reconciliation import findings
 from fare_ledger.operators.records import check_records, parse_operations
-from fare_ledger.operators.shredding import spread
 from fare_ledger.plans import defaults
 from fare_ledger.sources.tables import Tables
 from tests.support import final_plan
@@ -17,7 +16,9 @@ def tables(spark, sample_dir):
     return Tables(spark, sample_dir)
 
 
-def test_reconciliation_parses_once_in_the_jvm_and_reads_three_ledger_columns(tables, as_if_large, configure):
+def test_reconciliation_parses_once_in_the_jvm_and_reads_three_ledger_columns(
+    tables, as_if_large, configure
+):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(findings(check_records(tables.files), tables.ledger, tables.wallets))
     assert plan.count("from_xml(") == 1 and "LeftAnti" in plan
@@ -44,7 +45,8 @@ def test_a_key_with_a_third_of_both_sides_is_split(spark, as_if_large, configure
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    numbers = spark.range(0, 60_000, 1, 8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
     assert "skew=true" in final_plan(join(rows, rows.where("x > 0"), ["key"]))
 
 
@@ -56,9 +58,10 @@ def test_a_single_deactivation_filters_in_the_scan(tables, configure):
         assert condition in pushed
 
 
-def test_a_wide_scan_of_documents_is_not_shuffled(spark, tables):
-    wide = tables.files.repartition(spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
+def test_only_a_narrow_scan_of_documents_is_shuffled(tables, configure):
+    assert "Exchange" in final_plan(tables.files)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    assert "Exchange" not in final_plan(tables.files)
 
 
 def test_the_audit_sample_is_narrowed_before_its_shuffle(tables, as_if_large):

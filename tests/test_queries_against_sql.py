@@ -7,7 +7,9 @@ from fare_ledger.plans.sql import sql_file
 from tests.support import assert_matches_sql
 
 STATED = [
-    pytest.param(query, id=name) for name, query in all_queries().items() if sql_file(query).exists()
+    pytest.param(query, id=name)
+    for name, query in all_queries().items()
+    if sql_file(query).exists()
 ]
 
 

@@ -10,7 +10,17 @@ from fare_ledger.operators.records import FeedError, parse_operations, rejects_o
 from fare_ledger.plans.building_blocks.queries import report_sort
 from fare_ledger.plans.feeds.queries import feed_file_validation, wallet_lookup_archive
 from fare_ledger.plans.reconciliation.queries import reconcile, unmatched_summary
-from tests.support import at, bag, document, feed_file, frame, ledger_row, record, tuples, write_tables
+from tests.support import (
+    at,
+    bag,
+    document,
+    feed_file,
+    frame,
+    ledger_row,
+    record,
+    tuples,
+    write_tables,
+)
 
 # Each case: number, clock, type, debit wallet, credit wallet, and how often it is reported.
 CASES = {
@@ -57,7 +67,8 @@ def test_what_matches_and_what_is_reported(spark, tmp_path):
             ledger_row(4, None),
         ],
         message_journal=[
-            {"doc_no": number, "batch_cutoff": at("2024-01-01")} for number in ("1", "9", "9", None, None)
+            {"doc_no": number, "batch_cutoff": at("2024-01-01")}
+            for number in ("1", "9", "9", None, None)
         ],
         wallets=[{"wallet_no": "W1", "card_num": "C1"}, {"wallet_no": "W2", "card_num": "C2"}],
     )
@@ -106,8 +117,8 @@ def test_rejects_are_stored_and_logged(spark, tmp_path, caplog, query):
 
 def test_a_decoding_rule_can_stand_in_for_the_wallet_table(spark):
     rides = [
-        record(doc_no="1", value_date="30.08.2017 8:0:0", tran_type=RIDE_TYPE, debit_wallet_no=number)
-        for number in ("2055000001708", "2055000001701")
+        record(doc_no="1", value_date="30.08.2017 8:0:0", tran_type=RIDE_TYPE, debit_wallet_no=n)
+        for n in ("2055000001708", "2055000001701")
     ]
     operations = parse_operations(frame(spark, "feed_files", [feed_file("f", *rides)]))
     ledger = frame(spark, "card_ledger", [ledger_row(1, card_num="0550000017")])

@@ -19,13 +19,14 @@ from tests.support import bag, document, feed_file, frame, record, tuples
 
 TAGS = list(HISTORY_FEED.elements.values())
 TEXTS = [
-    *["1", "007", "a b", "", " ", " x ", "a;b", "a\tb", "a\r\nb", "Ж😀", "a>b", "]]", "null", "$1\\"],
-    *["&amp;", "&#13;", "&#x1F600;", "a<!-- c -->b", "a<?p i?>b", "<![CDATA[]]>"],
+    *["1", "007", "a b", "", " ", " x ", "a;b", "a\tb", "a\r\nb", "Ж😀", "a>b", "]]"],
+    *["null", "$1\\", "&amp;", "&#13;", "&#x1F600;", "a<!-- c -->b", "a<?p i?>b", "<![CDATA[]]>"],
     *["<![CDATA[<docno>&]]>", "x<![CDATA[<OPER><DOCNO>1</DOCNO></OPER>]]>"],
 ]
-PROLOGUES = ["", "", "﻿", "\n", '﻿<?xml version="1.0" encoding="windows-1251"?>\r\n', "<!--a-->"]
+DECLARATION = '<?xml version="1.0" encoding="windows-1251"?>'
+PROLOGUES = ["", "", "\ufeff", "\n", f"\ufeff{DECLARATION}\r\n", "<!--a-->"]
 EPILOGUES = ["", "", "", "", "\n", "<!-- z -->", "<?z?>"]
-DAMAGE = ["&", "<", "\x01", "\x0c", "]]>", "--", "</OPER>", "<OPER>", "&nbsp;", "&#1;", "x", "<LIST/>"]
+DAMAGE = [*"&<\x01\x0c", "]]>", "--", "</OPER>", "<OPER>", "&nbsp;", "&#1;", "x", "<LIST/>"]
 
 
 def random_record(draw):

@@ -89,7 +89,8 @@ def test_a_late_row_joins_its_day_and_days_can_be_read_alone(spark, tmp_path, re
     source = frame(spark, "card_ledger", rows)
     loads.load_ledger(source, reopen(), at("2017-07-01"))
     earlier = data_files(tmp_path)
-    assert [loads.load_ledger(source, reopen(), at("2017-09-01")) for _ in range(2)] == [True, False]
+    assert loads.load_ledger(source, reopen(), at("2017-09-01"))
+    assert not loads.load_ledger(source, reopen(), at("2017-09-01"))
     assert earlier.items() < data_files(tmp_path).items()
     day = reopen().read(loads.LEDGER).where("value_day = DATE '2017-07-01'")
     assert sorted(tuples(day, "id")) == [(1,), (2,)]
@@ -146,4 +147,4 @@ def test_a_repair_loses_no_row_and_needs_no_second_one(tables, reopen):
 def test_quarantined_ledger_rows_carry_the_rules_they_fail(spark, awkward_dir, tmp_path):
     figures = export_precheck(spark, awkward_dir, out_dir=str(tmp_path))
     rules = spark.read.parquet(f"{tmp_path}/quarantine").selectExpr("explode(failed_rules)")
-    assert bag(tuples(rules)) == {(r,): count for r, count in tuples(figures, "rule", "failing_rows")}
+    assert bag(tuples(rules.groupBy("col").count())) == bag(tuples(figures, "rule", "failing_rows"))
