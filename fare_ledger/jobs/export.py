@@ -27,7 +27,7 @@ from fare_ledger.session import concurrently
 from fare_ledger.sources.feeds import FeedFigures, deliver_feed, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 

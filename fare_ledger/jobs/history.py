@@ -11,12 +11,11 @@ from fare_ledger.operators.feed_content import (
     with_history_feed_name,
     without_deactivated,
 )
-from fare_ledger.operators.joins import absent_from
 from fare_ledger.operators.shredding import split_records
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources.documents import write_documents
 from fare_ledger.sources.feeds import empty_archived_feeds, read_feed_parts, write_archive
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 
 def archive_history(messages: DataFrame, folder: str) -> None:
@@ -33,8 +32,7 @@ def reissue_history(
     period = journal.where(F.col("batch_cutoff").cast("date").between(first_day, last_day))
     kept = materialize(without_deactivated(period, ledger))
     archive_history(kept, folder)
-    emptied = absent_from(period.select("batch_cutoff").distinct(), kept, ["batch_cutoff"])
-    empty_archived_feeds(with_history_feed_name(emptied), folder)
+    empty_archived_feeds(_feed_names(period).subtract(_feed_names(kept)), folder)
 
 
 def archive_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +52,7 @@ def deliver_backlog(files: DataFrame, folder: str) -> DataFrame:
     """
     without_mark = F.regexp_replace("xml_text", r"\A\x{FEFF}", "")
     return write_documents(files.withColumn("xml_text", without_mark), folder)
+
+
+def _feed_names(messages: DataFrame) -> DataFrame:
+    return with_history_feed_name(messages.select("batch_cutoff").distinct()).select("feed_name")

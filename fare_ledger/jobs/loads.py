@@ -13,7 +13,7 @@ from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
 from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 LEDGER = "ledger"
 OPERATIONS = "operations"

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 _HASHED_FEATURES = 1 << 12
 

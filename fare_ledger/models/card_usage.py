@@ -9,7 +9,7 @@ from fare_ledger.functions.times import format_timestamp
 from fare_ledger.models.banded import count_examples
 from fare_ledger.operators.joins import lookup
 from fare_ledger.operators.rides import active_rides
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 # Each share's name and the rides that count toward it.
 SHARES = {

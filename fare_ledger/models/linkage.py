@@ -19,7 +19,7 @@ from fare_ledger.operators.joins import flag_presence, lookup
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 ROUTES = (
     ("base_id",),

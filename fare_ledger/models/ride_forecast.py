@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fare_ledger.operators.joins import lookup
 from fare_ledger.operators.rides import active_rides, carrier_wallets
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 _TREND_DAYS = 14
 _TREND_DAMPING = 0.95

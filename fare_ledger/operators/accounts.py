@@ -8,7 +8,7 @@ from fare_ledger.functions.wallets import card_side_wallet, ean_fault, is_ride
 from fare_ledger.operators.graphs import connected_components, earliest_arrivals, link_members
 from fare_ledger.operators.joins import count_matches, flag_presence, lookup
 from fare_ledger.schemas import OPERATION_COLUMNS, TOTAL
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 
 def book_entries(transactions: DataFrame) -> DataFrame:

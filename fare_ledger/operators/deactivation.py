@@ -15,7 +15,7 @@ from fare_ledger.operators.joins import absent_from, flag_presence, lookup
 from fare_ledger.operators.messages import journaled_ids
 from fare_ledger.operators.ranges import sums_per_range, within_ranges
 from fare_ledger.schemas import TOTAL
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 
 def in_period(ledger: DataFrame, start: datetime, end: datetime) -> DataFrame:

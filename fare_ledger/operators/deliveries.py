@@ -8,7 +8,7 @@ from fare_ledger.operators.joins import lookup, with_repeated_key
 from fare_ledger.operators.records import DELIVERY_ORDER, RECORD_KEY, parse_operations
 from fare_ledger.operators.timeline import neighbours
 from fare_ledger.schemas import OPERATION_COLUMNS, TOTAL
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 _VALUES = OPERATION_COLUMNS[1:]
 

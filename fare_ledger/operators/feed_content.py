@@ -49,9 +49,7 @@ def reversals(journal: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An id is withdrawn once it has a deactivated ledger row and no active one.
     """
-    withdrawn = (
-        ledger.where("d IN (0, 1)").groupBy("id").agg(F.min("d").alias("d")).where("d = 1")
-    )
+    withdrawn = ledger.where("d IN (0, 1)").groupBy("id").agg(F.min("d").alias("d")).where("d = 1")
     return (
         lookup(with_ledger_id(journal), withdrawn, ["id"], "left_semi")
         .drop("id")
@@ -63,4 +61,6 @@ def reversals(journal: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def never_arrived(journal: DataFrame, operations: DataFrame) -> DataFrame:
     """The distinct numbered messages whose document is among no delivered operations."""
-    return absent_from(journal.where("doc_no IS NOT NULL"), operations, ["doc_no"]).distinct()
+    # Spark sizes operations by their compressed files, and would broadcast far too many of them.
+    delivered = operations.hint("merge")
+    return absent_from(journal.where("doc_no IS NOT NULL"), delivered, ["doc_no"]).distinct()

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.operators.graphs import connected_components, link_members
-from fare_ledger.operators.joins import lookup
+from fare_ledger.operators.joins import count_matches, lookup
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.schemas import OPERATION_COLUMNS
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
+
+_FILES_PER_BUNDLE = 500
 
 
 def fingerprint(value: Column | str) -> Column:
@@ -83,12 +85,11 @@ def similar_files(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     blocks = documents.groupBy("doc_no").agg(
         F.count("*").alias("holders"), fingerprint("file_name").alias("block")
     )
-    file_blocks = (
+    file_blocks = materialize(
         lookup(documents, blocks, ["doc_no"], "inner")
         .groupBy("file_name", "holders", "block")
         .agg(F.count("*").alias("weight"))
     )
-    file_blocks = materialize(file_blocks)
     contents = materialize(
         file_blocks.groupBy("file_name").agg(
             fingerprint("block").alias("content"), F.sum("weight").alias("size")
@@ -98,14 +99,8 @@ def similar_files(files: DataFrame, threshold: float = 0.8) -> DataFrame:
         file_blocks.where("holders > 1").join(contents, "file_name").drop("file_name").distinct()
     )
     equal = contents.selectExpr("content AS a", "content AS b", "1D AS similarity").distinct()
-    return (
-        _similar_contents(shared, Fraction(threshold).limit_denominator())
-        .unionByName(equal)
-        .join(contents.selectExpr("content AS a", "file_name AS one"), "a")
-        .join(contents.selectExpr("content AS b", "file_name AS other"), "b")
-        .where("a != b OR one < other")
-        .selectExpr("least(one, other) AS file_a", "greatest(one, other) AS file_b", "similarity")
-    )
+    similar = _similar_contents(shared, Fraction(threshold).limit_denominator())
+    return _pairs_of_files(similar.unionByName(equal), contents)
 
 
 def _documents(files: DataFrame) -> DataFrame:
@@ -137,3 +132,26 @@ def _similar_contents(shared: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"common * {whole} >= (sizes - common) * {part}")
         .selectExpr("a", "b", "common / (sizes - common) AS similarity")
     )
+
+
+def _pairs_of_files(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Spell out pairs of contents as the pairs of their files, every one of which is a result.
+
+    A content's files are paired in bundles, and the bundles are opened only after a last shuffle,
+    so that a file with very many copies is not left to one task.
+    """
+    bundle = F.expr(f"pmod(xxhash64(file_name), copies div {_FILES_PER_BUNDLE} + 1)")
+    bundles = (
+        count_matches(contents, contents, ["content"], "copies")
+        .groupBy("content", bundle)
+        .agg(F.collect_list("file_name").alias("names"))
+    )
+    return (
+        pairs.join(bundles.selectExpr("content AS a", "names AS ones"), "a")
+        .join(bundles.selectExpr("content AS b", "names AS others"), "b")
+        .repartition(pairs.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS file_a", "greatest(one, other) AS file_b", "similarity")
+    )

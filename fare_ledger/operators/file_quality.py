@@ -12,7 +12,7 @@ from fare_ledger.functions.amounts import total
 from fare_ledger.operators.records import check_records, fail_on_first, is_operation
 from fare_ledger.operators.shredding import FILE_FAULTS
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -105,10 +105,13 @@ def _paths_of(document: str) -> list[tuple[str, int, int]]:
             empty[path] += 1
         content_seen = True
 
+    def refuse(*_declaration: object) -> None:
+        raise expat.ExpatError("a feed has no document type declaration")
+
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = start, end
-    parser.CharacterDataHandler = text
+    parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = text, refuse
     try:
         parser.Parse(document, True)
     except expat.ExpatError:

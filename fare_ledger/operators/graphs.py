@@ -6,7 +6,8 @@ size and never by node, so a node with very many edges overloads no task. Every
 the shared folder, which keeps plans short and survives the loss of executors.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from fare_ledger.operators.joins import lookup
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.sources.workspace import materialize, materialize_counting
+from fare_ledger.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
+# Two million edges, at the default size of an Arrow batch.
+_BATCHES_PER_SLICE = 200
+
 
 def link_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Edges that tie the members of each group together: one from each to the group's smallest."""
@@ -40,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest chain.
     """
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract_partition, edges.schema))
+        edges = materialize(edges.distinct().mapInArrow(_in_slices(_contract), edges.schema))
         if _is_forest_of_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
@@ -62,7 +66,8 @@ def earliest_arrivals(sources: DataFrame, moves: DataFrame) -> DataFrame:
         improvements = (
             known.where("target_reached_at IS NULL OR at < target_reached_at")
             .repartitionByRange("at", "origin", "target")
-            .mapInArrow(_follow_moves, reached.schema)
+            .sortWithinPartitions("at")
+            .mapInArrow(_in_slices(_follow_moves), reached.schema)
         )
         merged, improved = materialize_counting(
             improvements.withColumn("improved", F.lit(True))
@@ -107,10 +112,19 @@ def _number_nodes(*ends: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     return nodes, [pc.index_in(end, nodes).to_numpy() for end in ends]
 
 
-def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    edges = pa.Table.from_batches(batches)
+def _in_slices(step: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
+    """Apply a step to a bounded number of a partition's edges at a time."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = iter(batches)
+        while some := list(islice(remaining, _BATCHES_PER_SLICE)):
+            yield step(pa.Table.from_batches(some))
+
+    return apply
+
+
+def _contract(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges by one from each node to the smallest node that they connect it to."""
     nodes, (one, other) = _number_nodes(edges["node"], edges["root"])
     root = np.arange(len(nodes))
     while (root[one] != root[other]).any():
@@ -118,13 +132,11 @@ def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         while (root[root] != root).any():
             root = root[root]
     moved = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(moved), "root": nodes.take(root[moved])})
+    return pa.record_batch({"node": nodes.take(moved), "root": nodes.take(root[moved])})
 
 
-def _follow_moves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    moves = pa.Table.from_batches(batches)
+def _follow_moves(moves: pa.Table) -> pa.RecordBatch:
+    """The nodes that these moves reach earlier than was known."""
     nodes, (origin, target) = _number_nodes(moves["origin"], moves["target"])
     never = np.iinfo(np.int64).max
     at, origin_reached_at, target_reached_at = (
@@ -138,4 +150,4 @@ def _follow_moves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         np.minimum.at(reached, target[useful], at[useful])
     improved = np.flatnonzero(reached < before)
     reached_at = pa.array(reached[improved]).cast(moves["at"].type)
-    yield pa.record_batch({"node": nodes.take(improved), "reached_at": reached_at})
+    return pa.record_batch({"node": nodes.take(improved), "reached_at": reached_at})

@@ -1,8 +1,8 @@
 """Joins that hold up when one key owns a large share of either side.
 
 The right side is always reduced to one row per key first, which partial aggregation does before
-any shuffle. A hot key on the left side is then split across tasks by adaptive execution. Nothing
-is broadcast by force: Spark does so only where it finds a side small enough.
+any shuffle. A hot key on the left side is then split across tasks by adaptive execution. A side
+is broadcast only where Spark finds it small enough, or after it has been counted.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_IDS = 1_000_000
+
 _NO_PARTITION_LIMIT = 2**31 - 1
 _COPIES_PER_BLOCK = 1_000_000
 _COPIES_PER_CHUNK = 100
@@ -53,6 +55,18 @@ def count_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
     return lookup(rows, counts, keys).fillna(0, name)
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """Drop the rows of a large table whose 64-bit id a small batch lacks, without a shuffle.
+
+    This only saves work for a join that follows. The batch is counted first, and if it has too
+    many ids to broadcast the table is returned whole.
+    """
+    ids = batch.select(id_column)
+    if ids.count() > MAX_BROADCAST_IDS:
+        return table
+    return table.join(F.broadcast(ids), id_column, "left_semi")
+
+
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null keys occur more than once."""
     repeated = rows.groupBy(*keys).count().where("count > 1").drop("count")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.times import MICROS, epoch_micros, floor_to, from_epoch_micros
 from fare_ledger.operators.joins import lookup, present_in
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.sources.workspace import materialize, materialize_counting
+from fare_ledger.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 

@@ -28,7 +28,7 @@ from fare_ledger.operators.pairing import LEFT, RIGHT, pair_closest
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
 from fare_ledger.schemas import TOTAL
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 REPORT_COLUMNS = [
     "file_name",
@@ -193,7 +193,7 @@ def amount_differences(
         .agg(F.max("credit_value").alias("ledger_value"), F.bool_or("flat_fare").alias("flat_fare"))
     )
     return (
-        delivered.join(recorded, MATCH_KEYS)
+        delivered.join(recorded.hint("merge"), MATCH_KEYS)
         .where("NOT flat_fare AND delivered_total IS DISTINCT FROM ledger_value")
         .withColumnsRenamed({"base_id": "id", "value_date": "date_of"})
         .drop("flat_fare")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.amounts import parse_amount
 from fare_ledger.functions.times import parse_timestamp
 from fare_ledger.operators.shredding import FILE_FAULTS, split_records
-from fare_ledger.sources.workspace import materialize_counting, new_folder
+from fare_ledger.workspace import materialize_counting, new_folder
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from fare_ledger.functions.wallets import RIDE_TYPE
 from fare_ledger.operators.joins import lookup
 from fare_ledger.operators.messages import exported_amount, flag_flat_fare_rides
 from fare_ledger.schemas import TOTAL
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 _TAP_PLACE = ["card_num", "credit_wallet_no"]
 

@@ -8,7 +8,7 @@ from fare_ledger.operators.accounts import book_entries
 from fare_ledger.operators.joins import lookup
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8% in a sketch of at most 16 KB.
 _HLL_LOG_REGISTERS = 14

@@ -9,7 +9,7 @@ from fare_ledger.operators.messages import journaled_ids
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import materialize, new_folder
+from fare_ledger.workspace import materialize, new_folder
 
 
 def export_precheck(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

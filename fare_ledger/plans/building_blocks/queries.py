@@ -17,7 +17,7 @@ from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, OPERATION_COLUMNS, WA
 from fare_ledger.sources.feeds import scan_feed, write_feed
 from fare_ledger.sources.statements import run_statement
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import materialize, new_folder
+from fare_ledger.workspace import materialize, new_folder
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

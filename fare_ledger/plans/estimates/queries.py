@@ -16,7 +16,7 @@ from fare_ledger.plans import defaults
 from fare_ledger.plans.reconciliation.queries import keyed_operations
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import materialize, new_folder
+from fare_ledger.workspace import materialize, new_folder
 
 
 def approx_active_cards(

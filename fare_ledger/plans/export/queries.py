@@ -25,7 +25,7 @@ from fare_ledger.schemas import (
 from fare_ledger.sources.feeds import read_feed, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import materialize, new_folder
+from fare_ledger.workspace import materialize, new_folder
 
 
 def daily_export(

@@ -11,7 +11,7 @@ from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables, read_feed_files
-from fare_ledger.sources.workspace import materialize, new_folder
+from fare_ledger.workspace import materialize, new_folder
 
 
 def xml_shred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fare_ledger.plans import defaults
 from fare_ledger.sources.statements import run_statement
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.sources.workspace import new_folder
+from fare_ledger.workspace import new_folder
 
 CARD_ACTIVITY = """
     SELECT tran_type, count(*) AS row_count, sum(credit_value) AS total

@@ -12,7 +12,7 @@ from fare_ledger.operators.records import check_records, parse_operations, repor
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables, read_feed_files
-from fare_ledger.sources.workspace import new_folder
+from fare_ledger.workspace import new_folder
 
 
 def reconcile(

@@ -11,9 +11,9 @@ from fare_ledger.operators.deactivation import card_changes
 from fare_ledger.plans import defaults
 from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.sources.tables import Tables, read_feed_file_stream, read_table_stream
-from fare_ledger.sources.workspace import new_folder
 from fare_ledger.streaming import feeds, ledger, overdue
 from fare_ledger.streaming.sinks import drain
+from fare_ledger.workspace import new_folder
 
 
 def stream_feed_ingest(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder, scanned_files
-from fare_ledger.sources.workspace import materialize
+from fare_ledger.workspace import materialize
 
 ship_with_tasks(__name__)
 

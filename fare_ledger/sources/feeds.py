@@ -24,6 +24,11 @@ from fare_ledger.sources.documents import read_documents
 # About 7 MB of history, which a reader can hold and check as a whole.
 RECORDS_PER_FILE = 25_000
 
+_TASKS_PER_CORE = 4
+
+# A receiver takes every file in a feed for a document, so there is no empty `_SUCCESS` marker.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FeedFigures(NamedTuple):
     """The number of a feed's records and the sum of their amounts."""
@@ -36,8 +41,9 @@ def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     """Write the entries as the feed at ``path``, replacing an earlier one. Returns their number."""
     records = entries.count()
     if records:
-        parts = entries.select(*layout.columns).repartition(ceil(records / RECORDS_PER_FILE))
-        _xml_writer(parts, layout).save(path)
+        files = ceil(records / RECORDS_PER_FILE)
+        tasks = min(files, _TASKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism)
+        _xml_writer(entries.repartition(tasks), layout).save(path)
     else:
         _empty_list_writer(entries.sparkSession.range(0, 1, 1, 1)).save(path)
     return records
@@ -99,7 +105,7 @@ def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrame
         entries.select(*kept, *elements)
         .write.format("xml")
         .mode("overwrite")
-        .options(rootTag=ROOT_TAG, rowTag=layout.row_tag, indent="")
+        .options(rootTag=ROOT_TAG, rowTag=layout.row_tag, indent="", **_NO_MARKER)
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
     )
 
@@ -107,7 +113,7 @@ def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrame
 def _empty_list_writer(rows: DataFrame, *kept: str) -> DataFrameWriter:
     # The XML writer has no way to write an empty list, and only CSV files can be called `.xml`.
     lists = rows.select(*kept, F.lit(f"<{ROOT_TAG}/>").alias("document"))
-    return lists.write.format("csv").mode("overwrite").option("extension", "xml")
+    return lists.write.format("csv").mode("overwrite").options(extension="xml", **_NO_MARKER)
 
 
 def _into_archive(writer: DataFrameWriter) -> DataFrameWriter:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fare_ledger.operators.joins import present_in, unpartitioned
+
 from fare_ledger.sources.filesystem import Folder
 
 # Reading has to drop the rows that updates superseded, so this many are folded into a snapshot.
@@ -129,13 +131,14 @@ def _scan(
         .parquet(*(_version_folder(folder, *version) for version in versions))
     )
     if keys_of is not None:
-        rows = rows.join(keys_of.select(*keys).distinct(), keys, "left_semi")
+        rows = present_in(rows, keys_of, keys)
     if keys and len(versions) > 1:
         updates = rows.where(F.col("commit") > versions[0][0])
         latest = updates.groupBy(*keys).agg(F.max("commit").alias("latest"))
         same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
         superseded = F.expr(f"{same_keys} AND old.commit < new.latest")
-        rows = rows.alias("old").join(latest.alias("new"), superseded, "left_anti")
+        old, new = unpartitioned(rows).alias("old"), unpartitioned(latest).alias("new")
+        rows = old.join(new, superseded, "left_anti")
     return rows.selectExpr(*columns)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fare_ledger.functions.amounts import total
 from fare_ledger.operators.accounts import book_entries
 from fare_ledger.operators.deliveries import as_versions, merge_versions
+from fare_ledger.operators.joins import narrow_to_batch
+from fare_ledger.operators.messages import with_ledger_id
 from fare_ledger.operators.reconciliation import findings
 from fare_ledger.operators.records import (
     RECORD_KEY,
@@ -16,9 +18,10 @@ from fare_ledger.operators.records import (
 )
 from fare_ledger.schemas import OPERATION_COLUMNS, OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.workspace import materialize
-from fare_ledger.streaming.sinks import append_to_table, merge_into_store, read_appended
+from fare_ledger.streaming.sinks import merge_into_store
+from fare_ledger.workspace import materialize
 
+RECORDS = "records"
 BOOKINGS = "bookings"
 BALANCES = "balances"
 
@@ -34,23 +37,35 @@ _RECORD_TYPES = {
 def ingest_operations(files: DataFrame, folder: str) -> DataStreamWriter:
     """Store each distinct operation once, however long after the original it is sent again.
 
-    Rejects keep their file and position, so each of them is stored.
+    The stream's state holds a 128-bit hash of every operation seen, so a batch never rereads the
+    table. Rejects keep their file and position, and each of them is stored.
     """
     place_of_reject = {c: F.expr(f"IF(reason IS NULL, NULL, {c})") for c in RECORD_KEY}
+    content = F.to_json(F.struct(*OPERATION_COLUMNS, *RECORD_KEY))
     records = (
         check_records(files)
         .where("position IS NOT NULL OR reason IS NOT NULL")
         .withColumns(place_of_reject)
-        .dropDuplicates([*OPERATION_COLUMNS, *RECORD_KEY])
+        .withColumn("digest", F.unhex(F.sha2(content, 256)).substr(1, 16))
+        .dropDuplicates(["digest"])
     )
-    return _append_records(records, folder)
+    return merge_into_store(records, folder, _append_records)
 
 
 def reconcile_arrivals(
     files: DataFrame, ledger: DataFrame, wallets: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Store the unmatched operations and the rejects of each document as it arrives."""
-    return _append_records(findings(check_records(files), ledger, wallets), folder)
+    """Store the unmatched operations and the rejects of each document as it arrives.
+
+    A batch of the usual size scans the ledger's keys but shuffles only those with its own ids.
+    """
+
+    def reconcile(records: DataFrame, store: Store, change: Change) -> None:
+        records = materialize(records)
+        relevant = narrow_to_batch(ledger, with_ledger_id(records), "id")
+        _append_records(findings(records, relevant, wallets), store, change)
+
+    return merge_into_store(check_records(files), folder, reconcile)
 
 
 def stored_operations(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +94,13 @@ def stored_balances(spark: SparkSession, folder: str) -> DataFrame:
     return booked.withColumn("balance", F.expr("credited - debited").cast(TOTAL))
 
 
-def _append_records(records: DataFrame, folder: str) -> DataStreamWriter:
+def _append_records(records: DataFrame, _store: Store, change: Change) -> None:
     kind = "IF(reason IS NULL, 'operation', 'quarantine') AS kind"
-    return append_to_table(records.selectExpr(*_RECORD_TYPES, kind), folder, "kind")
+    change.append(RECORDS, records.selectExpr(*_RECORD_TYPES, kind), partition_by=["kind"])
 
 
 def _read_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    records = read_appended(spark, folder, ddl({**_RECORD_TYPES, "kind": "string"}))
+    records = Store(spark, folder).read(RECORDS, ddl({**_RECORD_TYPES, "kind": "string"}))
     return records.where(F.col("kind") == kind)
 
 

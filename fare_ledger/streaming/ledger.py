@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fare_ledger.functions.amounts import total
 from fare_ledger.jobs.corrections import INVALID_REQUESTS, LEDGER
 from fare_ledger.operators.deactivation import invalid_requests, request_hits
-from fare_ledger.operators.joins import present_in
-from fare_ledger.operators.messages import pending_messages
+from fare_ledger.operators.joins import narrow_to_batch, present_in
+from fare_ledger.operators.messages import pending_messages, with_ledger_id
 from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.session import concurrently
@@ -27,9 +27,12 @@ def fill_outbox(
     """Append a message for each arriving row that is not journaled; equal messages only once."""
 
     def append_new(batch: DataFrame, store: Store, change: Change) -> None:
-        messages = pending_messages(batch, journal, wallets, fare).distinct()
+        def with_same_ids(earlier: DataFrame) -> DataFrame:
+            return narrow_to_batch(with_ledger_id(earlier), batch, "id").drop("id")
+
+        messages = pending_messages(batch, with_same_ids(journal), wallets, fare).distinct()
         if OUTBOX in store:
-            messages = messages.subtract(store.read(OUTBOX))
+            messages = messages.subtract(with_same_ids(store.read(OUTBOX)))
         change.append(OUTBOX, messages)
 
     return merge_into_store(ledger, folder, append_new)

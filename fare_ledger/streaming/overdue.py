@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fare_ledger.operators.joins import flag_presence, lookup
+from fare_ledger.operators.joins import flag_presence, lookup, narrow_to_batch
 from fare_ledger.operators.messages import with_ledger_id
 from fare_ledger.sources.store import Change, Store
 from fare_ledger.streaming.sinks import merge_into_store
@@ -56,7 +56,9 @@ def _update_verdicts(events: DataFrame, store: Store, change: Change) -> None:
         .groupBy(*_ARRIVAL)
         .agg(F.max("status").alias("stored_status"))
     )
-    exports = store.read(EXPORTS, messages.schema).unionByName(messages)
+    exports = messages
+    if EXPORTS in store:
+        exports = messages.unionByName(narrow_to_batch(store.read(EXPORTS), pending, "id"))
     status = (
         F.when(F.col("met"), "met")
         .when(F.expr(_DEADLINE) < F.lit(latest).cast("timestamp_ntz"), "overdue")

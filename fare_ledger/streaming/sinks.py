@@ -1,29 +1,13 @@
-"""Exactly-once endings for streams."""
+"""The exactly-once ending that all streams share."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.store import Change, Store
 
 
-def append_to_table(rows: DataFrame, folder: str, *partition_by: str) -> DataStreamWriter:
-    """Append the rows to a Parquet table, whose readers see committed batches only."""
-    Folder(rows.sparkSession, f"{folder}/table").create()
-    return (
-        rows.writeStream.format("parquet")
-        .partitionBy(*partition_by)
-        .options(path=f"{folder}/table", checkpointLocation=f"{folder}/_checkpoint")
-    )
-
-
-def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """What :func:`append_to_table` has committed so far."""
-    return spark.read.schema(schema).parquet(f"{folder}/table")
-
-
 def merge_into_store(
     rows: DataFrame, folder: str, merge: Callable[[DataFrame, Store, Change], None]
 ) -> DataStreamWriter:

@@ -131,5 +131,5 @@ def data_files(folder):
     return {
         str(path.relative_to(folder)): (path.read_bytes(), path.stat().st_mtime_ns)
         for path in Path(folder).rglob("*")
-        if path.is_file() and path.name[0] not in "._"
+        if path.is_file() and not path.name.startswith(".")
     }

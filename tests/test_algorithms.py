@@ -2,9 +2,11 @@
 
 import random
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 
+from fare_ledger.operators import file_overlap
 from fare_ledger.operators.graphs import connected_components, earliest_arrivals
 from fare_ledger.operators.joins import repeat_rows
 from fare_ledger.operators.pairing import LEFT, RIGHT, pair_closest
@@ -12,7 +14,7 @@ from fare_ledger.operators.ranges import sums_per_range, within_ranges
 from fare_ledger.operators.timeline import neighbours
 from fare_ledger.plans.reconciliation.queries import keyed_operations, unmatched_pairing
 from fare_ledger.sources.tables import Tables
-from tests.support import at, bag, table_of, tuples
+from tests.support import at, bag, feed_file, frame, record, table_of, tuples
 
 START = at("1969-12-31 22:00")
 ITEMS = "key string, side int, id bigint, at timestamp_ntz"
@@ -162,6 +164,22 @@ def test_arrivals_respect_the_order_of_time_across_partitions(spark, as_if_large
     assert bag(tuples(found)) == bag(reached.items())
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_similar_files_equal_comparing_all_pairs(spark, monkeypatch, threshold):
+    monkeypatch.setattr(file_overlap, "_FILES_PER_BUNDLE", 4)
+    draw = random.Random(6)
+    runs = [range(start := draw.randrange(30), start + draw.randrange(16)) for _ in range(90)]
+    contents = [{"everywhere", *(str(n) for n in run if draw.random() < 0.95)} for run in runs]
+    sets = {f"f{number}": content for number, content in enumerate(contents + contents[:2] * 9)}
+    files = [feed_file(name, *(record(doc_no=n) for n in sets[name])) for name in sets]
+    all_pairs = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+    )
+    found = file_overlap.similar_files(frame(spark, "feed_files", files), threshold)
+    assert bag(tuples(found)) == bag(pair for pair in all_pairs if pair[2] >= threshold)
+
+
 def test_rows_are_repeated_exactly_across_chunk_boundaries(spark):
     counts = [1, 2, 99, 100, 101, 1_000_000, 1_000_101]
     rows = table_of(spark, "n bigint, copies bigint", zip(counts, counts))

@@ -9,8 +9,12 @@ import pytest
 from fare_ledger import export_command
 from fare_ledger.export_command import FAILED, SUCCEEDED, Settings
 from fare_ledger.jobs import export
+from fare_ledger.operators.ledger_checks import failing_rows
+from fare_ledger.operators.matching import unmatched, with_ledger_keys
+from fare_ledger.operators.records import parse_operations
 from fare_ledger.plans import defaults
-from fare_ledger.plans.export.queries import create_messages, export_catch_up
+from fare_ledger.plans.export.queries import create_messages, daily_export, export_catch_up
+from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.feeds import deliver_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
@@ -100,6 +104,17 @@ def test_a_failed_run_is_replaced_and_a_committed_one_is_not(spark, settings):
     assert [note in text for note, text in zip(notes, logs, strict=True)] == [True] * 3
 
 
+def test_the_delivered_history_reconciles_with_its_ledger(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    manifest = daily_export(spark, sample_dir, out_dir=str(tmp_path))
+    operations = parse_operations(read_documents(spark, f"{tmp_path}/target/{HISTORY}"))
+    assert operations.count() == dict(tuples(manifest, "feed_name", "records"))[HISTORY] > 0
+    lost = unmatched(with_ledger_keys(operations, tables.wallets), tables.ledger)
+    failing = failing_rows(tables.ledger, tables.wallets, tables.tran_types)
+    foreseen = failing.where("array_contains(failed_rules, 'card_conflict')")
+    assert set(tuples(lost, "base_id")) <= set(tuples(foreseen, "id"))
+
+
 def test_a_feed_that_lost_records_on_the_way_fails_the_run(spark, settings):
     def lossy(spark, source, target, layout):
         return deliver_feed(spark, source, target, layout)._replace(records=0)

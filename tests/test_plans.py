@@ -2,7 +2,7 @@
 
 import pytest
 
-from fare_ledger.operators import deactivation, sketches
+from fare_ledger.operators import deactivation, joins, sketches
 from fare_ledger.operators.joins import absent_from, count_matches, flag_presence, present_in
 from fare_ledger.operators.reconciliation import findings
 from fare_ledger.operators.records import check_records, parse_operations
@@ -50,6 +50,14 @@ def test_a_key_with_a_third_of_both_sides_is_split(spark, as_if_large, configure
     assert "skew=true" in final_plan(join(rows, rows.where("x > 0"), ["key"]))
 
 
+def test_a_batch_is_broadcast_only_up_to_a_counted_size(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 3)
+    table = spark.range(100)
+    narrowed = joins.narrow_to_batch(table, spark.range(3), "id")
+    assert narrowed.count() == 3 and "hashpartitioning" not in final_plan(narrowed)
+    assert joins.narrow_to_batch(table, spark.range(4), "id") is table
+
+
 def test_a_single_deactivation_filters_in_the_scan(tables, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     hits = deactivation.card_hits(tables.ledger, "C1", defaults.PERIOD_START, defaults.PERIOD_END)

@@ -139,6 +139,13 @@ def test_a_single_value_agrees_with_a_standard_parser(spark, sample_dir):
     assert dict(tuples(xml_value(spark, sample_dir))) == {n: last_number(t) for n, t in texts}
 
 
+def test_declared_entities_are_never_resolved(spark):
+    text = '<!DOCTYPE LIST [<!ENTITY e SYSTEM "file:///nowhere">]><LIST><OPER>&e;</OPER></LIST>'
+    files = frame(spark, "feed_files", [document("f", text)])
+    assert tuples(split_records(files), "file_status") == [("malformed",)]
+    assert element_census(files).count() == 0
+
+
 def test_a_missing_field_does_not_inherit_from_the_record_before(spark):
     rows = [feed_file("f", record(credit_value="5", tran_type="a&b"), record(doc_no="2"))]
     shredded = shred_xml(frame(spark, "feed_files", rows))

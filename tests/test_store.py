@@ -4,7 +4,7 @@ import pytest
 
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.workspace import materialize, shared_folder
+from fare_ledger.workspace import materialize, shared_folder
 from tests.support import bag, table_of, tuples
 
 
