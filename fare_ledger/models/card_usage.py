@@ -1,5 +1,7 @@
 """Usual and unusual riding, per card."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,9 @@ SHARES = {
     "evening_share": "hour(date_of) >= 19",
 }
 
+# The ten-minute slots of a week with sixteen hours of service a day.
+_SERVICE_SLOTS = 7 * 16 * 6
+
 
 def usage_segments(
     ledger: DataFrame, segments: int = 4, min_rides: int = 5, seed: int = 0
@@ -45,7 +50,9 @@ def usage_segments(
     return model.transform(cards.withColumn("features", point)).drop("features")
 
 
-def misuse_scores(rides: DataFrame, threshold: float = 6.0) -> DataFrame:
+def misuse_scores(
+    rides: DataFrame, threshold: float = 6.0, pooled_cards: Sequence[str] = ()
+) -> DataFrame:
     """Each card's calendar weeks, the most unusual first, as drafts of deactivation requests.
 
     Three signs add up to the ``score``, each in standard deviations above what is expected:
@@ -55,7 +62,8 @@ def misuse_scores(rides: DataFrame, threshold: float = 6.0) -> DataFrame:
     - ``crowding``: rides that fall into the same ten minutes, as when a card is passed around,
       beyond what that many rides would cause by chance.
 
-    Weeks that reach ``threshold`` are ``proposed``. ``date_from`` and ``date_to`` are spelled as a
+    ``pooled_cards`` are meant to be shared, so they are held only against their own habit. Weeks
+    that reach ``threshold`` are ``proposed``, with ``date_from`` and ``date_to`` spelled as a
     request needs them.
     """
     slot = F.expr("unix_date(date(date_of)) * 144 + hour(date_of) * 6 + minute(date_of) div 10")
@@ -71,12 +79,12 @@ def misuse_scores(rides: DataFrame, threshold: float = 6.0) -> DataFrame:
     count, quartiles = F.col("rides"), F.col("quartiles")
     peer_spread = F.greatest(_deviations(quartiles[2], quartiles[0]) / 1.349, F.lit(1.0))
     habit = F.median("rides").over(Window.partitionBy("card_num"))
-    service_slots = 7 * 16 * 6
-    shared_by_chance = count - service_slots * (1 - F.pow(1 - 1 / service_slots, count))
+    shared_by_chance = count - _SERVICE_SLOTS * (1 - F.pow(1 - 1 / _SERVICE_SLOTS, count))
+    personal = ~F.col("card_num").isin(*pooled_cards)
     signs = {
-        "above_peers": _deviations(count, quartiles[1]) / peer_spread,
+        "above_peers": F.when(personal, _deviations(count, quartiles[1]) / peer_spread),
         "above_own_habit": _deviations(count, habit),
-        "crowding": _deviations(count - F.col("slots"), shared_by_chance),
+        "crowding": F.when(personal, _deviations(count - F.col("slots"), shared_by_chance)),
     }
     start = F.col("week_start").cast("timestamp_ntz")
     end = start + F.expr("INTERVAL '6 23:59:59' DAY TO SECOND")

@@ -28,11 +28,19 @@ def card_hits(ledger: DataFrame, card_num: str, start: datetime, end: datetime)
     return in_period(ledger, start, end).where((F.col("d") == 0) & (F.col("card_num") == card_num))
 
 
+def hit_ids(hits: DataFrame) -> DataFrame:
+    """The distinct ids of the hits, stored so that Spark knows their size before it plans a join.
+
+    They are usually few enough to broadcast, and the ledger is then updated without a shuffle.
+    """
+    return materialize(hits.select("id").distinct())
+
+
 def deactivate(ledger: DataFrame, hits: DataFrame) -> DataFrame:
     """The whole ledger with ``d = 1`` on the ids of ``hits``; ``changed`` marks what differs."""
     return (
-        flag_presence(ledger, hits, ["id"], "hit")
-        .withColumn("changed", F.expr("hit AND d IS DISTINCT FROM 1"))
+        lookup(ledger, hit_ids(hits).withColumn("hit", F.lit(True)), ["id"])
+        .withColumn("changed", F.expr("hit IS TRUE AND d IS DISTINCT FROM 1"))
         .withColumn("d", F.expr("IF(hit, 1, d)"))
         .drop("hit")
     )

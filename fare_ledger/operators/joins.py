@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 _COPIES_PER_BLOCK = 1_000_000
@@ -55,16 +55,16 @@ def count_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
     return lookup(rows, counts, keys).fillna(0, name)
 
 
-def narrow_to_batch(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """Drop the rows of a large table whose 64-bit id a small batch lacks, without a shuffle.
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a large table whose key a small batch lacks, without a shuffle.
 
-    This only saves work for a join that follows. The batch is counted first, and if it has too
-    many ids to broadcast the table is returned whole.
+    This only saves work for a join that follows. What is broadcast is an 8-byte hash per row of
+    the batch, which is counted first; if it has too many, the table is returned whole.
     """
-    ids = batch.select(id_column)
-    if ids.count() > MAX_BROADCAST_IDS:
+    if batch.count() > MAX_BROADCAST_KEYS:
         return table
-    return table.join(F.broadcast(ids), id_column, "left_semi")
+    hashes = batch.select(F.xxhash64(key).alias("key_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from fare_ledger.operators.joins import (
     count_matches,
     flag_presence,
     lookup,
+    narrow_to_batch,
     present_in,
     repeat_rows,
 )
@@ -23,7 +24,7 @@ from fare_ledger.operators.matching import (
     unmatched,
     with_ledger_keys,
 )
-from fare_ledger.operators.messages import flag_flat_fare_rides, journaled_ids
+from fare_ledger.operators.messages import flag_flat_fare_rides, journaled_ids, with_ledger_id
 from fare_ledger.operators.pairing import LEFT, RIGHT, pair_closest
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
@@ -51,6 +52,15 @@ def findings(
     return unmatched(rejects_unkeyed, ledger).select(*checked.columns)
 
 
+def batch_findings(
+    checked: DataFrame, ledger: DataFrame, mapping: CardMapping, debit_type: str = RIDE_TYPE
+) -> DataFrame:
+    """:func:`findings` for a few files against a large ledger, most of which is only scanned."""
+    checked = materialize(checked)
+    relevant = narrow_to_batch(ledger, with_ledger_id(checked), "id")
+    return findings(checked, relevant, mapping, debit_type)
+
+
 def with_report_copies(operations: DataFrame, journal: DataFrame | None) -> DataFrame:
     """Add ``copies``: an operation is reported once per journal row with its number, at least once.
 

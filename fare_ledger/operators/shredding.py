@@ -8,6 +8,8 @@ stops reading where the root ends, and matches element names in any case. Its ti
 the square of a list's length. The private helpers below prepare the text to make up for each.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ FILE_FAULTS = ("zero_length", "malformed")
 # The statuses of documents that are well-formed as a whole.
 WELL_FORMED = ("readable", "wrong_root")
 
-_ENVELOPE = "_ENVELOPE_"
-_PACKED = "_PACKED_"
+# The elements that are added to the text have random names, which no document can imitate.
+_ENVELOPE = f"_{secrets.token_hex(4).upper()}"
+_PACKED = f"_{secrets.token_hex(4).upper()}"
+
 _PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
@@ -130,9 +134,9 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
 def _hide_lower_case_tags(text: Column) -> Column:
     """Spell ``<docno>`` as ``<docnodocno>``, so that it cannot pass for an upper-case element."""
     not_a_tag = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
-    pattern = rf"(?s)({not_a_tag})|(</?)([A-Z_]*+[a-z][A-Za-z_]*+)"
+    pattern = rf"(?s)({not_a_tag})|(</?)([A-Z]*+[a-z][A-Za-z]*+)"
     renamed = F.regexp_replace(text, pattern, "$1$2$3$3")
-    return F.when(text.rlike("<[A-Z_]*+[a-z]"), renamed).otherwise(text)
+    return F.when(text.rlike("<[A-Z]*+[a-z]"), renamed).otherwise(text)
 
 
 def _in_envelope(text: Column) -> Column:

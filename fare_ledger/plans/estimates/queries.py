@@ -111,10 +111,17 @@ def card_usage_segments(spark: SparkSession, data_dir: str, *, segments: int = 4
     return card_usage.usage_segments(Tables(spark, data_dir).ledger, segments)
 
 
-def card_misuse_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6.0) -> DataFrame:
+def card_misuse_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 6.0,
+    pooled_card: str = defaults.POOLED_CARD,
+) -> DataFrame:
     """Rank the weeks of SL cards by how unusual their riding is, to propose deactivations."""
     tables = Tables(spark, data_dir)
-    return card_usage.misuse_scores(flat_fare_rides(tables.ledger, tables.wallets), threshold)
+    rides = flat_fare_rides(tables.ledger, tables.wallets)
+    return card_usage.misuse_scores(rides, threshold, [pooled_card])
 
 
 def learned_ledger_linkage(

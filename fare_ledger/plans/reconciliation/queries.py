@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.wallets import RIDE_TYPE, decode_card, ean_fault
 from fare_ledger.jobs import loads, open_items
 from fare_ledger.operators import accounts, matching, reconciliation
+from fare_ledger.operators.joins import narrow_to_batch
 from fare_ledger.operators.records import check_records, parse_operations, report_rejects
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
@@ -19,32 +20,33 @@ def reconcile(
     spark: SparkSession,
     data_dir: str,
     *,
+    files_like: str | None = None,
     debit_type: str = RIDE_TYPE,
     strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """List, in order, the delivered operations that have no matching ledger row.
 
+    The whole archive is reconciled, or the files whose names match the SQL pattern ``files_like``.
     Unusable files and bad records are logged and stored under ``out_dir``; with ``strict`` they
     fail the query. ``debit_type`` is the transaction type whose card is on the debit side.
     """
-    tables = Tables(spark, data_dir)
-    unmatched = _unmatched_operations(tables, debit_type, strict, out_dir)
-    return reconciliation.sorted_report(unmatched, tables.journal)
+    found = _discrepancies(Tables(spark, data_dir), files_like, debit_type, strict, out_dir)
+    return reconciliation.sorted_report(*found)
 
 
 def unmatched_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    files_like: str | None = None,
     debit_type: str = RIDE_TYPE,
     strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Count and total the report of :func:`reconcile` per file and transaction type."""
-    tables = Tables(spark, data_dir)
-    unmatched = _unmatched_operations(tables, debit_type, strict, out_dir)
-    return reconciliation.summarize_report(unmatched, tables.journal)
+    found = _discrepancies(Tables(spark, data_dir), files_like, debit_type, strict, out_dir)
+    return reconciliation.summarize_report(*found)
 
 
 def operation_ledger_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +131,16 @@ def keyed_operations(tables: Tables) -> DataFrame:
     return matching.with_ledger_keys(parse_operations(tables.files), tables.wallets)
 
 
-def _unmatched_operations(
-    tables: Tables, debit_type: str, strict: bool, out_dir: str | None
-) -> DataFrame:
-    out_dir = out_dir or new_folder(tables.spark, "reconciliation")
-    checked = check_records(tables.files)
-    findings = reconciliation.findings(checked, tables.ledger, tables.wallets, debit_type)
-    return report_rejects(findings, f"{out_dir}/findings", strict)
+def _discrepancies(
+    tables: Tables, files_like: str | None, debit_type: str, strict: bool, out_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The unmatched operations, and the journal rows that can bear on them."""
+    path = f"{out_dir or new_folder(tables.spark, 'reconciliation')}/findings"
+    if files_like is None:
+        checked = check_records(tables.files)
+        found = reconciliation.findings(checked, tables.ledger, tables.wallets, debit_type)
+        return report_rejects(found, path, strict), tables.journal
+    checked = check_records(tables.files.where(F.col("file_name").like(files_like)))
+    found = reconciliation.batch_findings(checked, tables.ledger, tables.wallets, debit_type)
+    unmatched = report_rejects(found, path, strict)
+    return unmatched, narrow_to_batch(tables.journal, unmatched, "doc_no")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fare_ledger.operators.joins import present_in, unpartitioned
-
 from fare_ledger.sources.filesystem import Folder
 
-# Reading has to drop the rows that updates superseded, so this many are folded into a snapshot.
-MAX_PENDING_UPDATES = 16
+# So many changes are merged into one, and so many merged ones again. A table that changes often
+# thus stays in few folders, and its first version, which may be huge, is never rewritten.
+CHANGES_PER_MERGE = 16
 
 
 class Store:
@@ -52,7 +52,7 @@ class Store:
         """
         if name not in self and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
-        return _scan(self.spark, f"{self.root}/{name}", self._state["tables"][name], keys_of)
+        return _scan(self, name, self._state["tables"][name], keys_of)
 
     @contextmanager
     def commit(self, **progress: Any) -> Iterator["Change"]:
@@ -60,7 +60,7 @@ class Store:
         number = self._state["number"] + 1
         change = Change(self, number, dict(self._state["tables"]), self.progress | progress)
         yield change
-        change.fold_updates()
+        change.merge_small_changes()
         state = {"number": number, "progress": change.progress, "tables": change.tables}
         self._commits.publish(f"{number:010d}.json", json.dumps(state))
         self._state = state
@@ -83,57 +83,61 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, earlier=[])
+        self.tables.pop(name, None)
+        return self._add(name, rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, self._versions(name), partition_by=partition_by)
+        return self._add(name, rows, partition_by=partition_by)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let ``rows`` supersede all stored rows with the same keys, null being a key too.
 
         Only these rows are written, so the cost follows the change and not the table.
         """
-        return self._write(name, rows, self._versions(name), keys=keys)
+        return self._add(name, rows, keys=keys)
 
-    def fold_updates(self) -> None:
-        """Rewrite as a snapshot each table that has gathered too many updates."""
+    def merge_small_changes(self) -> None:
+        """Rewrite as one the latest changes of each table that has gathered enough of a kind."""
         for name, table in list(self.tables.items()):
-            if table["keys"] and len(table["versions"]) > MAX_PENDING_UPDATES:
-                self.replace(name, _scan(self._store.spark, f"{self._store.root}/{name}", table))
-
-    def _versions(self, name: str) -> list[str]:
-        return self.tables[name]["versions"] if name in self.tables else []
-
-    def _write(
+            while older := table["versions"][:-CHANGES_PER_MERGE]:
+                latest = table["versions"][-CHANGES_PER_MERGE:]
+                merges = latest[0]["merges"]
+                if merges != latest[-1]["merges"]:
+                    break
+                rows = _scan(self._store, name, table | {"versions": latest})
+                self.tables[name] = table | {"versions": older}
+                self._add(name, rows, table["keys"], table["partition_by"], merges + 1)
+                table = self.tables[name]
+
+    def _add(
         self,
         name: str,
         rows: DataFrame,
-        earlier: list[str],
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        merges: int = 0,
     ) -> DataFrame:
-        folder, version = f"{self._store.root}/{name}", [self._number, uuid.uuid4().hex]
-        rows.write.partitionBy(*partition_by).parquet(_version_folder(folder, *version))
-        written = {"schema": rows.schema.jsonValue(), "keys": list(keys), "versions": [version]}
-        self.tables[name] = written | {"versions": [*earlier, version]}
-        return _scan(self._store.spark, folder, written)
+        version = {"commit": self._number, "attempt": uuid.uuid4().hex, "merges": merges}
+        rows.write.partitionBy(*partition_by).parquet(_version_folder(self._store, name, version))
+        table = {"schema": rows.schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+        earlier = self.tables[name]["versions"] if name in self.tables else []
+        self.tables[name] = table | {"versions": [*earlier, version]}
+        return _scan(self._store, name, table | {"versions": [version]})
 
 
-def _scan(
-    spark: SparkSession, folder: str, table: dict, keys_of: DataFrame | None = None
-) -> DataFrame:
+def _scan(store: Store, name: str, table: dict, keys_of: DataFrame | None = None) -> DataFrame:
     schema, keys, versions = StructType.fromJson(table["schema"]), table["keys"], table["versions"]
     columns = schema.fieldNames()
     rows = (
-        spark.read.schema(schema.add("commit", "long").add("attempt", "string"))
-        .option("basePath", folder)
-        .parquet(*(_version_folder(folder, *version) for version in versions))
+        store.spark.read.schema(schema.add("commit", "long").add("attempt", "string"))
+        .option("basePath", f"{store.root}/{name}")
+        .parquet(*(_version_folder(store, name, version) for version in versions))
     )
     if keys_of is not None:
         rows = present_in(rows, keys_of, keys)
     if keys and len(versions) > 1:
-        updates = rows.where(F.col("commit") > versions[0][0])
+        updates = rows.where(F.col("commit") > versions[0]["commit"])
         latest = updates.groupBy(*keys).agg(F.max("commit").alias("latest"))
         same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
         superseded = F.expr(f"{same_keys} AND old.commit < new.latest")
@@ -142,5 +146,5 @@ def _scan(
     return rows.selectExpr(*columns)
 
 
-def _version_folder(folder: str, commit: int, attempt: str) -> str:
-    return f"{folder}/commit={commit}/attempt={attempt}"
+def _version_folder(store: Store, name: str, version: dict) -> str:
+    return f"{store.root}/{name}/commit={version['commit']}/attempt={version['attempt']}"

@@ -7,9 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fare_ledger.functions.amounts import total
 from fare_ledger.operators.accounts import book_entries
 from fare_ledger.operators.deliveries import as_versions, merge_versions
-from fare_ledger.operators.joins import narrow_to_batch
-from fare_ledger.operators.messages import with_ledger_id
-from fare_ledger.operators.reconciliation import findings
+from fare_ledger.operators.reconciliation import batch_findings
 from fare_ledger.operators.records import (
     RECORD_KEY,
     REJECT_COLUMNS,
@@ -55,15 +53,10 @@ def ingest_operations(files: DataFrame, folder: str) -> DataStreamWriter:
 def reconcile_arrivals(
     files: DataFrame, ledger: DataFrame, wallets: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Store the unmatched operations and the rejects of each document as it arrives.
-
-    A batch of the usual size scans the ledger's keys but shuffles only those with its own ids.
-    """
+    """Store the unmatched operations and the rejects of each document as it arrives."""
 
     def reconcile(records: DataFrame, store: Store, change: Change) -> None:
-        records = materialize(records)
-        relevant = narrow_to_batch(ledger, with_ledger_id(records), "id")
-        _append_records(findings(records, relevant, wallets), store, change)
+        _append_records(batch_findings(records, ledger, wallets), store, change)
 
     return merge_into_store(check_records(files), folder, reconcile)
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
 from fare_ledger.jobs.corrections import INVALID_REQUESTS, LEDGER
-from fare_ledger.operators.deactivation import invalid_requests, request_hits
-from fare_ledger.operators.joins import narrow_to_batch, present_in
+from fare_ledger.operators.deactivation import hit_ids, invalid_requests, request_hits
+from fare_ledger.operators.joins import lookup, narrow_to_batch
 from fare_ledger.operators.messages import pending_messages, with_ledger_id
 from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
@@ -27,12 +27,11 @@ def fill_outbox(
     """Append a message for each arriving row that is not journaled; equal messages only once."""
 
     def append_new(batch: DataFrame, store: Store, change: Change) -> None:
-        def with_same_ids(earlier: DataFrame) -> DataFrame:
-            return narrow_to_batch(with_ledger_id(earlier), batch, "id").drop("id")
-
-        messages = pending_messages(batch, with_same_ids(journal), wallets, fare).distinct()
+        sent = narrow_to_batch(with_ledger_id(journal), batch, "id")
+        messages = pending_messages(batch, sent, wallets, fare).distinct()
         if OUTBOX in store:
-            messages = messages.subtract(with_same_ids(store.read(OUTBOX)))
+            stored = narrow_to_batch(with_ledger_id(store.read(OUTBOX)), batch, "id")
+            messages = messages.subtract(stored.drop("id"))
         change.append(OUTBOX, messages)
 
     return merge_into_store(ledger, folder, append_new)
@@ -84,7 +83,7 @@ def apply_arriving_requests(
 
     def apply(batch: DataFrame, store: Store, change: Change) -> None:
         current = store.read(LEDGER)
-        affected = present_in(current, request_hits(current, batch), ["id"])
+        affected = lookup(current, hit_ids(request_hits(current, batch)), ["id"], "left_semi")
         concurrently(
             store.spark,
             lambda: change.upsert(LEDGER, affected.withColumn("d", F.lit(1)), ["id"]),

@@ -48,17 +48,18 @@ def _update_verdicts(events: DataFrame, store: Store, change: Change) -> None:
     latest = messages.select(F.greatest(F.max("batch_cutoff"), previous).cast("string")).first()[0]
     change.progress["latest_cutoff"] = latest
 
-    unmet = store.read(UNMET_ARRIVALS, _VERDICTS).where("status != 'met'")
+    arrivals = events.where("loaded_at IS NOT NULL").select(*_ARRIVAL)
+    earlier, exports = store.read(UNMET_ARRIVALS, _VERDICTS), messages
+    if EXPORTS in store:
+        # Only new arrivals need the earlier messages, and only a new message can lift a verdict.
+        exports = messages.unionByName(narrow_to_batch(store.read(EXPORTS), arrivals, "id"))
+        overdue = narrow_to_batch(earlier.where("status = 'overdue'"), messages, "id")
+        earlier = earlier.where("status = 'undecided'").unionByName(overdue)
     pending = (
-        events.where("loaded_at IS NOT NULL")
-        .select(*_ARRIVAL)
-        .unionByName(unmet, allowMissingColumns=True)
+        arrivals.unionByName(earlier, allowMissingColumns=True)
         .groupBy(*_ARRIVAL)
         .agg(F.max("status").alias("stored_status"))
     )
-    exports = messages
-    if EXPORTS in store:
-        exports = messages.unionByName(narrow_to_batch(store.read(EXPORTS), pending, "id"))
     status = (
         F.when(F.col("met"), "met")
         .when(F.expr(_DEADLINE) < F.lit(latest).cast("timestamp_ntz"), "overdue")

@@ -12,9 +12,9 @@ def merge_into_store(
     rows: DataFrame, folder: str, merge: Callable[[DataFrame, Store, Change], None]
 ) -> DataStreamWriter:
     """Let ``merge`` apply each batch to the folder's store, in one commit with the batch's id."""
+    store = Store(rows.sparkSession, folder)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, folder)
         if batch_id <= store.progress.get("batch_id", -1):
             # A replayed batch is stored already, but still has to run for its state to advance.
             batch.write.format("noop").mode("append").save()

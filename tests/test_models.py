@@ -132,8 +132,9 @@ def test_a_card_that_is_passed_around_ranks_first_and_becomes_a_valid_request(sp
         for _ in range(draw.randrange(20, 100))
     ]
     moments += [("C7", monday + timedelta(days=21 + n // 8, minutes=n)) for n in range(40)]
+    moments += [("pool", monday + timedelta(days=n // 30, minutes=n % 30)) for n in range(56 * 30)]
     rows = [ledger_row(n, str(moment), card_num=card) for n, (card, moment) in enumerate(moments)]
-    scores = misuse_scores(frame(spark, "card_ledger", rows + rows[:50]))
+    scores = misuse_scores(frame(spark, "card_ledger", rows + rows[:50]), pooled_cards=["pool"])
     assert scores.agg(F.sum("rides")).first()[0] == len(rows)
     assert scores.first().proposed
     requests = check_requests(scores.where("proposed"))

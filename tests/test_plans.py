@@ -51,7 +51,7 @@ def test_a_key_with_a_third_of_both_sides_is_split(spark, as_if_large, configure
 
 
 def test_a_batch_is_broadcast_only_up_to_a_counted_size(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
     table = spark.range(100)
     narrowed = joins.narrow_to_batch(table, spark.range(3), "id")
     assert narrowed.count() == 3 and "hashpartitioning" not in final_plan(narrowed)
@@ -66,6 +66,13 @@ def test_a_single_deactivation_filters_in_the_scan(tables, configure):
         assert condition in pushed
 
 
+def test_few_hits_update_a_large_ledger_without_a_shuffle(tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    period = defaults.PERIOD_START, defaults.PERIOD_END
+    hits = deactivation.card_hits(tables.ledger, defaults.POOLED_CARD, *period)
+    assert "hashpartitioning" not in final_plan(deactivation.deactivate(tables.ledger, hits))
+
+
 def test_only_a_narrow_scan_of_documents_is_shuffled(tables, configure):
     assert "Exchange" in final_plan(tables.files)
     configure({"spark.sql.files.maxPartitionBytes": "1k"})

@@ -1,23 +1,31 @@
 """Every query whose result SQL can state is held against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fare_ledger.plans.catalog import all_queries
 from fare_ledger.plans.sql import sql_file
 from tests.support import assert_matches_sql
 
-STATED = [
-    pytest.param(query, id=name)
-    for name, query in all_queries().items()
-    if sql_file(query).exists()
-]
+STATED = [query for query in all_queries().values() if sql_file(query).exists()]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), query, folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_gives_the_rows_of_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -83,6 +83,12 @@ def test_the_report_is_sorted_with_nulls_last(spark, awkward_dir, as_if_large, q
     assert rows == sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def test_some_files_get_the_same_report_alone_as_among_all(spark, awkward_dir):
+    among_all = reconcile(spark, awkward_dir).where("file_name LIKE '%2_082017%'")
+    alone = tuples(reconcile(spark, awkward_dir, files_like="%2_082017%"))
+    assert alone and alone == tuples(among_all)
+
+
 @pytest.mark.parametrize("fault", DAMAGED)
 @pytest.mark.parametrize("query", [reconcile, feed_file_validation])
 def test_strict_mode_names_the_damaged_file(spark, tmp_path, query, fault):

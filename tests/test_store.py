@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -29,7 +30,7 @@ def test_a_failed_commit_shows_nothing(spark, root):
 
 
 def test_an_update_supersedes_all_rows_of_its_keys(spark, root, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPDATES", 3)
+    monkeypatch.setattr(store_module, "CHANGES_PER_MERGE", 2)
     expected = [("x", 0), ("x", 0), (None, 0), ("kept", 0), ("kept", 0)]
     Store(spark, root).seed("a", pairs(spark, *expected))
     for step, key in enumerate(["x", None, "x", "y", None, "x"], start=1):
@@ -41,6 +42,18 @@ def test_an_update_supersedes_all_rows_of_its_keys(spark, root, monkeypatch):
         assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) <= 3
 
 
+def test_merging_appended_rows_keeps_their_partitions_and_the_first_files(spark, root, monkeypatch):
+    monkeypatch.setattr(store_module, "CHANGES_PER_MERGE", 2)
+    store, rows = Store(spark, root), [("x", 1), ("x", 1), (None, 2), ("y", 3), ("x", 1)]
+    for row in rows:
+        with store.commit() as change:
+            change.append("a", pairs(spark, row), partition_by=["key"])
+    stored = Store(spark, root).read("a")
+    assert bag(tuples(stored)) == bag(rows)
+    places = [re.search(r"commit=(\d+)/[^/]+/key=", path) for path in stored.inputFiles()]
+    assert {place[1] for place in places} == {"1", "5"}
+
+
 def test_the_second_of_two_writers_fails(spark, root):
     first, second = Store(spark, root), Store(spark, root)
     first.seed("a", pairs(spark, ("x", 1)))
