@@ -33,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for parameter, default in (query.__kwdefaults__ or {}).items():
             option = f"--{parameter.replace('_', '-')}"
             if isinstance(default, bool):
@@ -45,8 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     query, path = options.pop("query"), options.pop("save")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = query(build_session(f"fare_ledger {query.__name__}"), **options)
+    result = query(build_session(f"fare_ledger {query.__name__}", settings), **options)
     if path:
         result.write.parquet(path)
     else:

@@ -1,5 +1,6 @@
 """Feed names: ``<feed>_transport_<cutoff as ddMMyyyy_HHmmss>.xml``."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def feed_name_at(layout: FeedLayout, cutoff: datetime) -> str:
     return f"{_prefix(layout)}{cutoff:%d%m%Y_%H%M%S}.xml"
 
 
+def is_feed_name(layout: FeedLayout, name: str) -> bool:
+    """Whether the text is the name of some feed of this kind."""
+    return re.fullmatch(_prefix(layout) + r"\d{8}_\d{6}\.xml", name) is not None
+
+
 def named_cutoff(file_name: Column, layout: FeedLayout = HISTORY_FEED) -> Column:
     """The cutoff right after the first feed prefix in a file name; null if it is no real time."""
     stamp = F.regexp_extract(file_name, _prefix(layout) + r"(\d{8}_\d{6})?", 1)

@@ -6,6 +6,7 @@ and interval arithmetic instead and gives the same result in any session zone.
 """
 
 import re
+from contextlib import suppress
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -32,10 +33,11 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_time_argument(text: str) -> datetime:
     """:func:`parse_timestamp` for a job's parameter; invalid text raises ``ValueError``."""
-    if not re.fullmatch(_TIME_TEXT, text, re.ASCII):
-        raise ValueError(f"expected day.month.year[ hour:minute:second], got {text!r}")
-    day, month, year, *clock = map(int, re.findall(r"\d+", text))
-    return datetime(year, month, day, *clock)
+    if re.fullmatch(_TIME_TEXT, text, re.ASCII):
+        day, month, year, *clock = map(int, re.findall(r"\d+", text))
+        with suppress(ValueError):
+            return datetime(year, month, day, *clock)
+    raise ValueError(f"expected a real day.month.year[ hour:minute:second], got {text!r}")
 
 
 def format_timestamp(moment: Column) -> Column:

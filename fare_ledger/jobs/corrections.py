@@ -23,8 +23,7 @@ def apply_deactivation(
     very first instant is inside. An invalid date raises ``ValueError`` before anything is written.
     """
     hits = card_hits(ledger, card_num, parse_time_argument(date_from), parse_time_argument(date_to))
-    with store.commit() as change:
-        return change.replace(LEDGER, deactivate(ledger, hits).drop("changed"))
+    return store.snapshot(LEDGER, deactivate(ledger, hits).drop("changed"))
 
 
 def apply_requests(ledger: DataFrame, requests: DataFrame, store: Store) -> DataFrame:

@@ -50,7 +50,7 @@ def fit_odds(
         weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
     pipeline = Pipeline(stages=[one_hot(features), regression])
-    pipeline.fit(count_examples(examples, *features, "label")).write().overwrite().save(path)
+    pipeline.fit(count_examples(examples, *features, "label")).save(path)
     # A freshly fitted model drags its training summary along, which tasks cannot always receive.
     return PipelineModel.load(path)
 

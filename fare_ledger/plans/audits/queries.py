@@ -9,16 +9,16 @@ from fare_ledger.operators.messages import journaled_ids
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.workspace import materialize, new_folder
+from fare_ledger.workspace import new_folder
 
 
 def export_precheck(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Quarantine the ledger rows that are unfit for export, and count the failures per rule."""
-    out_dir = out_dir or new_folder(spark, "precheck")
+    store = Store(spark, out_dir or new_folder(spark, "precheck"))
     tables = Tables(spark, data_dir)
     failing = ledger_checks.failing_rows(tables.ledger, tables.wallets, tables.tran_types)
     failing = flag_presence(failing, journaled_ids(tables.journal), ["id"], "journaled")
-    quarantined = materialize(failing, f"{out_dir}/quarantine")
+    quarantined = store.snapshot("quarantine", failing)
     return ledger_checks.failures_per_rule(tables.ledger, quarantined)
 
 

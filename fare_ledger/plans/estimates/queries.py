@@ -16,16 +16,16 @@ from fare_ledger.plans import defaults
 from fare_ledger.plans.reconciliation.queries import keyed_operations
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
-from fare_ledger.workspace import materialize, new_folder
+from fare_ledger.workspace import new_folder
 
 
 def approx_active_cards(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each day's active cards; estimate them per day, per month and overall."""
-    out_dir = out_dir or new_folder(spark, "active-cards")
+    store = Store(spark, out_dir or new_folder(spark, "active-cards"))
     daily = sketches.daily_card_sketches(Tables(spark, data_dir).ledger)
-    return sketches.active_cards(materialize(daily, f"{out_dir}/daily_sketches"))
+    return sketches.active_cards(store.snapshot("daily_sketches", daily))
 
 
 def approx_export_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,9 @@ def approx_unmatched_screen(
     """
     tables = Tables(spark, data_dir)
     words = sketches.filter_words(tables.ledger.count())
-    with Store(spark, out_dir or new_folder(spark, "screen")).commit(words=words) as change:
-        bloom = change.replace("ledger_filter", sketches.ledger_filter(tables.ledger, words))
+    store = Store(spark, out_dir or new_folder(spark, "screen"))
+    bloom = sketches.ledger_filter(tables.ledger, words)
+    bloom = store.snapshot("ledger_filter", bloom, words=words)
     screened = sketches.certainly_unmatched(keyed_operations(tables), bloom, words)
     return screened.select("file_name", "position", "doc_no", "value_date", "credit_value")
 

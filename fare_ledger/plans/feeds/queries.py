@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.wallets import RIDE_TYPE
 from fare_ledger.jobs import loads
+from fare_ledger.jobs.findings import store_findings
 from fare_ledger.operators import deliveries, file_overlap, file_quality, records
 from fare_ledger.operators.feed_content import credited_to
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables, read_feed_files
-from fare_ledger.workspace import materialize, new_folder
+from fare_ledger.workspace import new_folder
 
 
 def xml_shred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,9 @@ def feed_record_quarantine(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store and list the records that cannot be typed, with the reason and the offending text."""
-    out_dir = out_dir or new_folder(spark, "bad-records")
+    store = Store(spark, out_dir or new_folder(spark, "bad-records"))
     rejects = records.rejects_of(records.check_records(Tables(spark, data_dir).files))
-    return materialize(rejects.where("position IS NOT NULL"), f"{out_dir}/quarantine")
+    return store.snapshot(loads.QUARANTINE, rejects.where("position IS NOT NULL"))
 
 
 def feed_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def wallet_lookup_archive(
 
     Unusable files and bad records may hide results, so they are logged and stored as well.
     """
-    out_dir = out_dir or new_folder(spark, "archive-search")
+    store = Store(spark, out_dir or new_folder(spark, "archive-search"))
     checked = records.check_records(Tables(spark, data_dir).files, type_amounts=False)
     findings = checked.where(credited_to(wallet_no, tran_type) | F.col("reason").isNotNull())
-    return records.report_rejects(findings, f"{out_dir}/findings").select(
+    return store_findings(findings, store).select(
         "file_name", "position", "credit_wallet_no", "tran_type", "value_date", "credit_value"
     )
 

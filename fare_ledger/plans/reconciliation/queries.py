@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.wallets import RIDE_TYPE, decode_card, ean_fault
 from fare_ledger.jobs import loads, open_items
+from fare_ledger.jobs.findings import store_findings
 from fare_ledger.operators import accounts, matching, reconciliation
 from fare_ledger.operators.joins import narrow_to_batch
-from fare_ledger.operators.records import check_records, parse_operations, report_rejects
+from fare_ledger.operators.records import check_records, parse_operations
 from fare_ledger.plans import defaults
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables, read_feed_files
@@ -135,12 +136,15 @@ def _discrepancies(
     tables: Tables, files_like: str | None, debit_type: str, strict: bool, out_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The unmatched operations, and the journal rows that can bear on them."""
-    path = f"{out_dir or new_folder(tables.spark, 'reconciliation')}/findings"
+    store = Store(tables.spark, out_dir or new_folder(tables.spark, "reconciliation"))
     if files_like is None:
         checked = check_records(tables.files)
         found = reconciliation.findings(checked, tables.ledger, tables.wallets, debit_type)
-        return report_rejects(found, path, strict), tables.journal
-    checked = check_records(tables.files.where(F.col("file_name").like(files_like)))
+        return store_findings(found, store, strict), tables.journal
+    files = tables.files.where(F.col("file_name").like(files_like))
+    if files.isEmpty():
+        raise ValueError(f"no file is named like {files_like!r}, so nothing was reconciled")
+    checked = check_records(files)
     found = reconciliation.batch_findings(checked, tables.ledger, tables.wallets, debit_type)
-    unmatched = report_rejects(found, path, strict)
+    unmatched = store_findings(found, store, strict)
     return unmatched, narrow_to_batch(tables.journal, unmatched, "doc_no")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder, scanned_files
-from fare_ledger.workspace import materialize
+from fare_ledger.workspace import materialize, verbatim
 
 ship_with_tasks(__name__)
 
@@ -28,7 +28,8 @@ def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
     replacement character, which no parser accepts. As in all Spark scans, names that start with
     ``_`` or ``.`` are taken for work in progress and skipped.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan = reader.load([verbatim(path) for path in paths])
     addresses = scanned_files(scan)
     tasks = max(spark.sparkContext.defaultParallelism, len(addresses) // _FILES_PER_TASK)
     path = "regexp_replace(path, '^file:/+', '/') AS path"

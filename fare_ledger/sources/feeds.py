@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.amounts import parse_amount, total
+from fare_ledger.functions.feed_names import is_feed_name
 from fare_ledger.functions.xml import xml_safe
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.schemas import ROOT_TAG, FeedLayout
 from fare_ledger.sources.documents import read_documents
+from fare_ledger.workspace import verbatim
 
 # About 7 MB of history, which a reader can hold and check as a whole.
 RECORDS_PER_FILE = 25_000
@@ -39,6 +41,7 @@ class FeedFigures(NamedTuple):
 
 def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     """Write the entries as the feed at ``path``, replacing an earlier one. Returns their number."""
+    _require_feed_path(path, layout)
     records = entries.count()
     if records:
         files = ceil(records / RECORDS_PER_FILE)
@@ -61,6 +64,7 @@ def empty_archived_feeds(names: DataFrame, folder: str) -> None:
 
 def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> FeedFigures:
     """Copy a feed record by record, replacing an earlier copy. Returns what was delivered."""
+    _require_feed_path(target, layout)
     amount = F.col("credit_value") if "credit_value" in layout.columns else F.lit("0")
     figures = Observation()
     records = scan_feed(spark, source, layout).observe(
@@ -92,11 +96,17 @@ def scan_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     """
     schema = ", ".join(f"{tag} string" for tag in layout.elements.values())
     reader = spark.read.schema(schema).options(ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.xml(path, rowTag=layout.row_tag).selectExpr(
+    return reader.xml(verbatim(path), rowTag=layout.row_tag).selectExpr(
         *(f"nullif({tag}, '') AS {column}" for column, tag in layout.elements.items())
     )
 
 
+def _require_feed_path(path: str, layout: FeedLayout) -> None:
+    """Writing replaces what is at the path, so that must never be anything but a feed."""
+    if not is_feed_name(layout, path.rpartition("/")[2]):
+        raise ValueError(f"{path} does not end in the name of a {layout.feed} feed")
+
+
 def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrameWriter:
     elements = (
         xml_safe(F.expr(f"string({column})")).alias(tag) for column, tag in layout.elements.items()

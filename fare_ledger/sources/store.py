@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from fare_ledger.operators.joins import present_in, unpartitioned
 from fare_ledger.sources.filesystem import Folder
+from fare_ledger.workspace import verbatim
 
 # So many changes are merged into one, and so many merged ones again. A table that changes often
 # thus stays in few folders, and its first version, which may be huge, is never rewritten.
@@ -65,11 +66,15 @@ class Store:
         self._commits.publish(f"{number:010d}.json", json.dumps(state))
         self._state = state
 
+    def snapshot(self, name: str, rows: DataFrame, **progress: Any) -> DataFrame:
+        """Commit ``rows`` as the whole of one table, and return them as stored."""
+        with self.commit(**progress) as change:
+            return change.replace(name, rows)
+
     def seed(self, name: str, rows: DataFrame) -> None:
         """Start a table as a copy of ``rows``, unless the store already has it."""
         if name not in self:
-            with self.commit() as change:
-                change.replace(name, rows)
+            self.snapshot(name, rows)
 
 
 class Change:
@@ -132,7 +137,7 @@ def _scan(store: Store, name: str, table: dict, keys_of: DataFrame | None = None
     rows = (
         store.spark.read.schema(schema.add("commit", "long").add("attempt", "string"))
         .option("basePath", f"{store.root}/{name}")
-        .parquet(*(_version_folder(store, name, version) for version in versions))
+        .parquet(*(verbatim(_version_folder(store, name, version)) for version in versions))
     )
     if keys_of is not None:
         rows = present_in(rows, keys_of, keys)

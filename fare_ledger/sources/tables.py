@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.schemas import TABLES, ddl
+from fare_ledger.workspace import verbatim
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(f"{verbatim(folder)}/{name}.parquet")
 
 
 def read_table_stream(
@@ -17,7 +18,7 @@ def read_table_stream(
 ) -> DataFrame:
     """Follow an input table as a stream: files added to it arrive as further batches."""
     # As a glob, the path may name a single file as well as a folder of files.
-    path = f"{folder}/{{{name}.parquet}}"
+    path = f"{verbatim(folder)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(ddl(TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

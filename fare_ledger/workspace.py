@@ -3,6 +3,7 @@
 Whatever a job needs twice is written there instead of being cached, so it outlives any executor.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -28,21 +29,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def verbatim(path: str) -> str:
+    """The path for a Spark reader, which would take brackets and the like in it for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows as a Parquet table and return a scan of it, which cuts their lineage.
+    """Write the rows as a new Parquet table and return a scan of it, which cuts their lineage.
 
-    Without a path the table goes into the shared folder. With one it replaces the table there.
+    The table goes into the shared folder unless a path is given, where nothing may be yet.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(verbatim(path))
 
 
-def materialize_counting(
-    rows: DataFrame, count: Column, path: str | None = None
-) -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
     """:func:`materialize`, also giving a counting aggregate taken during the same write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, count.alias("count")), path)
+    stored = materialize(rows.observe(observation, count.alias("count")))
     return stored, observation.get["count"]

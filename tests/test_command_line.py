@@ -2,7 +2,7 @@ import pytest
 
 from fare_ledger.__main__ import main
 from fare_ledger.plans.catalog import all_queries
-from tests.support import ledger_row, tuples, write_tables
+from tests.support import at, ledger_row, tuples, write_tables
 
 
 def test_a_query_runs_with_its_parameters_and_saves_its_result(spark, tmp_path):
@@ -17,6 +17,18 @@ def test_a_query_runs_with_its_parameters_and_saves_its_result(spark, tmp_path):
     assert tuples(saved, "doc_no", "credit_value") == [("1", 2.5)]
 
 
+@pytest.mark.parametrize("query", ["daily_export", "history_feed", "stream_daily_totals"])
+def test_folder_names_are_not_taken_for_patterns(spark, tmp_path, query):
+    folder = tmp_path / "a [1] {b}"
+    data_dir = write_tables(
+        folder / "tables",
+        card_ledger=[ledger_row(1)],
+        message_journal=[{"doc_no": "2", "batch_cutoff": at("2017-08-01")}],
+    )
+    main([query, data_dir, "--out-dir", f"{folder}/out", "--save", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() > 0
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

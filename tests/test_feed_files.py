@@ -46,6 +46,16 @@ def test_a_feed_replaces_its_earlier_parts_and_is_never_an_empty_file(spark, tmp
         assert bag(read_back) == bag((JULY, number) for number in numbers)
 
 
+def test_nothing_but_a_feed_can_be_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="does not end in the name"):
+        feeds.write_feed(journal(spark, {}), str(tmp_path), HISTORY_FEED)
+    with pytest.raises(ValueError, match="does not end in the name"):
+        feeds.deliver_feed(spark, f"{tmp_path}/{JULY}", str(tmp_path), HISTORY_FEED)
+    history.archive_history(journal(spark, {"07-31": ["1"]}), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_feed_leaves_other_names_alone(spark, awkward_dir, tmp_path):
     wallet_feed(spark, awkward_dir, cutoff=at("2017-06-30 23:59:59"), out_dir=str(tmp_path))
     earlier = data_files(tmp_path)

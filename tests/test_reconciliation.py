@@ -10,6 +10,7 @@ from fare_ledger.operators.records import FeedError, parse_operations, rejects_o
 from fare_ledger.plans.building_blocks.queries import report_sort
 from fare_ledger.plans.feeds.queries import feed_file_validation, wallet_lookup_archive
 from fare_ledger.plans.reconciliation.queries import reconcile, unmatched_summary
+from fare_ledger.sources.store import Store
 from tests.support import (
     at,
     bag,
@@ -87,6 +88,8 @@ def test_some_files_get_the_same_report_alone_as_among_all(spark, awkward_dir):
     among_all = reconcile(spark, awkward_dir).where("file_name LIKE '%2_082017%'")
     alone = tuples(reconcile(spark, awkward_dir, files_like="%2_082017%"))
     assert alone and alone == tuples(among_all)
+    with pytest.raises(ValueError, match="no file is named like"):
+        reconcile(spark, awkward_dir, files_like="%mistyped%")
 
 
 @pytest.mark.parametrize("fault", DAMAGED)
@@ -114,11 +117,11 @@ def test_rejects_are_stored_and_logged(spark, tmp_path, caplog, query):
         wallets=[{"wallet_no": "W1", "card_num": "C1"}],
     )
     assert query(spark, data_dir, out_dir=f"{tmp_path}/out").count() == 0
-    rejects = rejects_of(spark.read.parquet(f"{tmp_path}/out/findings"))
+    rejects = rejects_of(Store(spark, f"{tmp_path}/out").read("findings"))
     assert bag(tuples(rejects)) == bag(
         [("a", 2, "repeated_field", "CREDITVALUE"), ("b", None, "malformed", None)]
     )
-    assert "2 unusable files and bad records" in caplog.text
+    assert "unusable files: 1, bad records: 1" in caplog.text
 
 
 def test_a_decoding_rule_can_stand_in_for_the_wallet_table(spark):

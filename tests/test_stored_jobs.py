@@ -146,5 +146,5 @@ def test_a_repair_loses_no_row_and_needs_no_second_one(tables, reopen):
 
 def test_quarantined_ledger_rows_carry_the_rules_they_fail(spark, awkward_dir, tmp_path):
     figures = export_precheck(spark, awkward_dir, out_dir=str(tmp_path))
-    rules = spark.read.parquet(f"{tmp_path}/quarantine").selectExpr("explode(failed_rules)")
+    rules = Store(spark, str(tmp_path)).read("quarantine").selectExpr("explode(failed_rules)")
     assert bag(tuples(rules.groupBy("col").count())) == bag(tuples(figures, "rule", "failing_rows"))
