@@ -3,9 +3,9 @@
 Nobody labels such links, but every matched operation is one. The model learns from these, after
 spoiling their keys in every combination, how far each pattern of agreement can be trusted.
 
-The ledger is searched along several *routes*, each a set of values that may have survived. Within
-a route all rows agree with the operation equally, so only the closest in time on either side can
-be the best, and an as-of lookup finds these without comparing the others.
+The ledger is searched along several *routes*, each a set of values that may have survived. Among
+all rows that share a route's values with the operation, however far away, the candidates are the
+closest in time on either side. An as-of lookup finds these without comparing the others.
 """
 
 from pyspark.ml import PipelineModel

@@ -1,6 +1,6 @@
 """Joins that hold up when one key owns a large share of either side.
 
-The right side is always reduced to one row per key first, which partial aggregation does before
+The right side is first reduced to one row per key, which partial aggregation largely does before
 any shuffle. A hot key on the left side is then split across tasks by adaptive execution. A side
 is broadcast only where Spark finds it small enough, or after it has been counted.
 """
@@ -76,7 +76,8 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_all(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join to ``others`` that may repeat their keys. Equal rows travel as one."""
     counted = others.groupBy(*others.columns).agg(F.count("*").alias("copies"))
-    return repeat_rows(lookup(rows, counted, keys).fillna(1, "copies"), "copies")
+    joined = rows.join(unpartitioned(counted), list(keys), "left").fillna(1, "copies")
+    return repeat_rows(joined, "copies").select(*rows.columns, *others.drop(*keys).columns)
 
 
 def repeat_rows(rows: DataFrame, copies: str, order_by: Sequence[Column] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ The items of one side at one instant form a *stack*, smallest id on top. A task
 of a deep stack in one pass, so its input is bounded however busy a key or an instant is.
 """
 
+import itertools
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -29,37 +30,42 @@ LEFT, RIGHT = 0, 1
 _STACK = ["key", "side", "at"]
 _OUTCOME = ["key", "side", "at", "id", "right_at", "right_id"]
 _REACHES_PER_BLOCK = 12
-_MAX_STACK_DEPTH = 500_000
+_MIN_DEPTH = 4
 
 Stack = tuple[int, int]
 
 
-def pair_closest(items: DataFrame, reach_seconds: int, stack_depth: int = 1000) -> DataFrame:
+def pair_closest(items: DataFrame, reach_seconds: int, block_budget: int = 200_000) -> DataFrame:
     """Pair left and right items of the same key that are at most ``reach_seconds`` apart.
 
     ``items`` are distinct rows of ``key`` (text), ``side``, ``id`` and ``at``, without nulls.
     Candidates rank by distance, then left id and time, then right id and time, and each is
-    accepted unless one of its items is taken. ``stack_depth`` bounds the work of a task and does
-    not affect the result. Returns ``key``, ``left_id``, ``left_at``, ``right_id``, ``right_at``.
+    accepted unless one of its items is taken. A task takes on about ``block_budget`` items of a
+    block in one pass, which does not affect the result. Returns ``key``, ``left_id``, ``left_at``,
+    ``right_id`` and ``right_at``.
     """
-    if reach_seconds < 1 or stack_depth < 2:
-        raise ValueError("the reach must be at least 1 second and the stack depth at least 2")
+    if reach_seconds < 1:
+        raise ValueError("the reach must be at least one second")
     reach = reach_seconds * MICROS
-    items = materialize(items.withColumn("at", epoch_micros(F.col("at"))))
+    length = _REACHES_PER_BLOCK * reach
+    items = items.withColumn("at", epoch_micros(F.col("at")))
+    items, count = materialize_counting(items, F.count("*"))
     pending, pairs = _near_the_other_side(items, reach), []
-    while True:
+    for pass_no in itertools.count():
+        shift = pass_no % 2 * length // 2
+        blocks = pending.withColumn("start", floor_to(F.col("at") - shift, length) + shift)
+        if count > block_budget:
+            blocks = _cut_deep_stacks(materialize(blocks), block_budget, seed=pass_no)
+        else:
+            blocks = blocks.withColumn("cut_here", F.lit(False))
         outcome, waiting = materialize_counting(
-            _settle_blocks(pending, reach, stack_depth, shifted=len(pairs) % 2 == 1),
-            F.expr("count_if(right_id IS NULL)"),
+            _settle_blocks(blocks, length, reach), F.expr("count_if(right_id IS NULL)")
         )
         pairs.append(outcome.where("right_id IS NOT NULL"))
         if not waiting:
             break
         tops = outcome.where("right_id IS NULL").selectExpr(*_STACK, "id AS top_id")
         pending = lookup(items, tops, _STACK, "inner").where("id >= top_id")
-        if len(pairs) > 1:
-            # What still waits after both alignments is mostly deep stacks, and few of them.
-            stack_depth = max(stack_depth, min(8 * stack_depth, _MAX_STACK_DEPTH))
     return reduce(DataFrame.unionByName, pairs).select(
         "key",
         F.col("id").alias("left_id"),
@@ -78,10 +84,28 @@ def _near_the_other_side(items: DataFrame, reach: int) -> DataFrame:
     return present_in(celled, wanted, ["key", "side", "cell"])
 
 
-def _settle_blocks(items: DataFrame, reach: int, depth: int, shifted: bool) -> DataFrame:
+def _cut_deep_stacks(items: DataFrame, budget: int, seed: int) -> DataFrame:
+    """Keep only the top of each stack that exceeds its share of its block's budget.
+
+    The cut is at the first item that wins a draw with odds of one in that share. This leaves about
+    the share above it without sorting the stack.
+    """
+    stacks_in_block = F.count("*").over(Window.partitionBy("key", "start"))
+    deep = (
+        items.groupBy(*_STACK, "start")
+        .agg(F.count("*").alias("size"))
+        .withColumn("share", F.greatest(F.floor(budget / stacks_in_block), F.lit(_MIN_DEPTH)))
+        .where("size > share")
+        .select(*_STACK, "share")
+    )
+    winners = lookup(items, deep, _STACK, "inner").where(f"pmod(xxhash64({seed}, id), share) = 0")
+    cuts = winners.groupBy(*_STACK).agg(F.min("id").alias("cut_id"))
+    tops = lookup(items, cuts, _STACK).where("cut_id IS NULL OR id <= cut_id")
+    return tops.withColumn("cut_here", F.expr("id <=> cut_id"))
+
+
+def _settle_blocks(items: DataFrame, length: int, reach: int) -> DataFrame:
     """One pass: a row per pair, and a row without partner for the top of each waiting stack."""
-    length = _REACHES_PER_BLOCK * reach
-    shift = length // 2 if shifted else 0
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string()] + [pa.int64()] * 5
@@ -89,16 +113,14 @@ def _settle_blocks(items: DataFrame, reach: int, depth: int, shifted: bool) -> D
             rows = [
                 (key.as_py(), *outcome)
                 for key, start, members in zip(*batch.columns)
-                for outcome in _Block(members.as_py(), start.as_py(), length, reach, depth).settle()
+                for outcome in _Block(members.as_py(), start.as_py(), length, reach).settle()
             ]
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=_OUTCOME)
 
     return (
-        items.withColumn("place", F.row_number().over(Window.partitionBy(*_STACK).orderBy("id")))
-        .where(F.col("place") <= depth)
-        .groupBy("key", (floor_to(F.col("at") - shift, length) + shift).alias("start"))
-        .agg(F.collect_list(F.array("side", "at", "id")).alias("members"))
+        items.groupBy("key", "start")
+        .agg(F.expr("collect_list(array(side, at, id, int(cut_here))) AS members"))
         .mapInArrow(settle, "key string, " + ", ".join(f"{name} bigint" for name in _OUTCOME[1:]))
     )
 
@@ -106,13 +128,13 @@ def _settle_blocks(items: DataFrame, reach: int, depth: int, shifted: bool) -> D
 class _Block:
     """The stacks of one key within one block of time."""
 
-    def __init__(self, members: list[list[int]], start: int, length: int, reach: int, depth: int):
+    def __init__(self, members: list[list[int]], start: int, length: int, reach: int):
         self.first, self.last, self.reach = start, start + length - 1, reach
         self.ids: dict[Stack, list[int]] = {}
-        for side, at, item_id in sorted(members, reverse=True):
+        for side, at, item_id, _ in sorted(members, reverse=True):
             self.ids.setdefault((side, at), []).append(item_id)
         self.instants = [sorted(at for s, at in self.ids if s == side) for side in (LEFT, RIGHT)]
-        self.cut_short = {stack for stack, ids in self.ids.items() if len(ids) == depth}
+        self.cut_short = {(side, at) for side, at, _, cut_here in members if cut_here}
 
     def settle(self) -> Iterator[tuple]:
         """Follow best candidates until two choose each other, or until the choice is in doubt."""

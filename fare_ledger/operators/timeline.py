@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,12 +22,15 @@ def neighbours(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
         probes.select(*place, F.lit(True).alias("probed"))
         .unionByName(marks.select(*place, "mark"), allowMissingColumns=True)
         .where(" AND ".join(f"{column} IS NOT NULL" for column in place))
+        # A day that is never null spares the join a filter, so both uses share one shuffle.
         .withColumn("day", F.expr(f"coalesce(unix_date(date({time})), 0)"))
         .groupBy(*day, time)
         .agg(F.min("mark").alias("mark"), F.bool_or("probed").alias("probed"))
         .withColumn("mark", F.expr(f"IF(mark IS NULL, NULL, struct({time} AS at, mark))"))
     )
-    across_days, within_day = Window.partitionBy(*keys), Window.partitionBy(*day)
+    by_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    across_days = f"IGNORE NULLS OVER ({by_key} ORDER BY day)"
+    within_day = f"IGNORE NULLS OVER (PARTITION BY {', '.join(day)} ORDER BY {time})"
     beyond_day = (
         instants.groupBy(*day)
         .agg(
@@ -35,14 +38,14 @@ def neighbours(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
             F.max("mark").alias("last_mark"),
             F.bool_or("probed").alias("probed"),
         )
-        .withColumn("earlier", _last_before("last_mark", across_days.orderBy("day")))
-        .withColumn("later", _last_before("first_mark", across_days.orderBy(F.desc("day"))))
+        .withColumn("earlier", F.expr(f"lag(last_mark) {across_days}"))
+        .withColumn("later", F.expr(f"lead(first_mark) {across_days}"))
         .where("probed")
         .select(*day, "earlier", "later")
     )
     return (
-        instants.withColumn("before", _last_before("mark", within_day.orderBy(time)))
-        .withColumn("after", _last_before("mark", within_day.orderBy(F.desc(time))))
+        instants.withColumn("before", F.expr(f"lag(mark) {within_day}"))
+        .withColumn("after", F.expr(f"lead(mark) {within_day}"))
         .where("probed")
         .join(beyond_day, day)
         .selectExpr(
@@ -51,7 +54,3 @@ def neighbours(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
             "coalesce(mark, after, later) AS after",
         )
     )
-
-
-def _last_before(column: str, window: WindowSpec) -> Column:
-    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

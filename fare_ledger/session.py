@@ -12,6 +12,7 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Whether a table may be broadcast depends on its size in memory, not its size on disk.
     "spark.sql.sources.fileCompressionFactor": "5",

@@ -35,19 +35,21 @@ _RECORD_TYPES = {
 def ingest_operations(files: DataFrame, folder: str) -> DataStreamWriter:
     """Store each distinct operation once, however long after the original it is sent again.
 
-    The stream's state holds a 128-bit hash of every operation seen, so a batch never rereads the
-    table. Rejects keep their file and position, and each of them is stored.
+    The stream's state holds every operation seen, so a batch never rereads the table. Rejects keep
+    their file and position, and each of them is stored.
     """
     place_of_reject = {c: F.expr(f"IF(reason IS NULL, NULL, {c})") for c in RECORD_KEY}
-    content = F.to_json(F.struct(*OPERATION_COLUMNS, *RECORD_KEY))
-    records = (
+    # Unlike dropDuplicates, an aggregate merges a record's copies before they are shuffled. The
+    # current time is that of the batch, also when the batch is replayed.
+    first_sightings = (
         check_records(files)
         .where("position IS NOT NULL OR reason IS NOT NULL")
-        .withColumns(place_of_reject)
-        .withColumn("digest", F.unhex(F.sha2(content, 256)).substr(1, 16))
-        .dropDuplicates(["digest"])
+        .withColumns({**place_of_reject, "seen_at": F.current_timestamp()})
+        .groupBy(*_RECORD_TYPES)
+        .agg(F.min("seen_at").alias("first_seen_at"), F.max("seen_at").alias("last_seen_at"))
+        .where("first_seen_at = last_seen_at")
     )
-    return merge_into_store(records, folder, _append_records)
+    return merge_into_store(first_sightings, folder, _append_records)
 
 
 def reconcile_arrivals(

@@ -43,8 +43,8 @@ def greedy_pairs(items, reach_seconds):
             yield key, *left, *right
 
 
-@pytest.mark.parametrize("stack_depth", [4, 1000])
-def test_pairing_equals_going_down_the_ranking(spark, stack_depth):
+@pytest.mark.parametrize("budget", [100, 1_000_000])
+def test_pairing_equals_going_down_the_ranking(spark, budget):
     draw = random.Random(1)
     spacings = {"dense": (1, 60), "tied": (10, 100), "sparse": (0.5, 5000), "far": (11, 100)}
     items = {
@@ -53,7 +53,8 @@ def test_pairing_equals_going_down_the_ranking(spark, stack_depth):
         for _ in range(300)
     }
     items |= {("chain", n % 2, n, after(10 * n)) for n in range(30)}
-    pairs = pair_closest(table_of(spark, ITEMS, items), reach_seconds=10, stack_depth=stack_depth)
+    items |= {("deep", n % 3 % 2, draw.randrange(999), after(30 + n % 3)) for n in range(150)}
+    pairs = pair_closest(table_of(spark, ITEMS, items), reach_seconds=10, block_budget=budget)
     assert bag(tuples(pairs)) == bag(greedy_pairs(items, 10))
 
 
