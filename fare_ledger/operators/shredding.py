@@ -25,6 +25,11 @@ WELL_FORMED = ("readable", "wrong_root")
 _ENVELOPE = f"_{secrets.token_hex(4).upper()}"
 _PACKED = f"_{secrets.token_hex(4).upper()}"
 
+_DECLARATION = (
+    r"""<\?xml\s+version\s*=\s*(["'])[\w.-]+\1"""
+    r"""(?:\s+encoding\s*=\s*(["'])[A-Za-z][\w.-]*\2)?"""
+    r"""(?:\s+standalone\s*=\s*(["'])(?:yes|no)\3)?\s*\?>"""
+)
 _PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
@@ -49,10 +54,11 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
         {ROOT_TAG} array<struct<{layout.row_tag}: array<struct<{record_type}>>>>,
         _other_roots array<string>, _stray_text array<string>, _unparsed string
     """
-    status = f"""
+    status = rf"""
         CASE WHEN xml_text IS NULL THEN 'absent'
              WHEN xml_text = '' THEN 'zero_length'
              WHEN tree._unparsed IS NOT NULL OR tree._stray_text IS NOT NULL
+               OR contains(packed_text, '\U0000FFFE') OR contains(packed_text, '\U0000FFFF')
                OR zeroifnull(array_size(tree.{ROOT_TAG}))
                 + zeroifnull(array_size(tree._other_roots)) != 1 THEN 'malformed'
              WHEN tree.{ROOT_TAG} IS NULL THEN 'wrong_root'
@@ -68,9 +74,9 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
                      ELSE split(replace(r.{_PACKED}, '\t', chr(1)), ';') END))
         END
     """
-    prepared = _in_envelope(_hide_lower_case_tags(F.col("tree")))
+    prepared = _in_envelope(_hide_lower_case_tags(F.col("packed_text")))
     return (
-        files.withColumn("tree", _pack_plain_records(F.col("xml_text"), layout))
+        files.withColumn("packed_text", _pack_plain_records(F.col("xml_text"), layout))
         .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
         .withColumn("file_status", F.expr(status))
         .selectExpr(*files.columns, "file_status", f"{records} AS records")
@@ -142,7 +148,7 @@ def _hide_lower_case_tags(text: Column) -> Column:
 def _in_envelope(text: Column) -> Column:
     """Wrap the document, so that its root and anything stray beside it become visible children.
 
-    A byte-order mark is dropped and the XML declaration stays in front.
+    A byte-order mark and a valid XML declaration are dropped, so all is read as XML 1.0.
     """
-    opened = F.regexp_replace(text, r"\A\x{FEFF}?(<\?xml\s[^>]*>)?", f"$1<{_ENVELOPE}>")
+    opened = F.regexp_replace(text, rf"\A\x{{FEFF}}?(?:{_DECLARATION})?", f"<{_ENVELOPE}>")
     return F.concat(opened, F.lit(f"</{_ENVELOPE}>"))

@@ -25,8 +25,9 @@ TEXTS = [
 ]
 DECLARATION = '<?xml version="1.0" encoding="windows-1251"?>'
 PROLOGUES = ["", "", "\ufeff", "\n", f"\ufeff{DECLARATION}\r\n", "<!--a-->"]
+PROLOGUES += ["<?xml version='1.1' standalone = 'no' ?>", "<?xml encoding='UTF-8'?>"]
 EPILOGUES = ["", "", "", "", "\n", "<!-- z -->", "<?z?>"]
-DAMAGE = [*"&<\x01\x0c", "]]>", "--", "</OPER>", "<OPER>", "&nbsp;", "&#1;", "x", "<LIST/>"]
+DAMAGE = [*"&<\x01\x0c\ufffe", "]]>", "--", "</OPER>", "<OPER>", "&nbsp;", "&#1;", "x", "<LIST/>"]
 
 
 def random_record(draw):
