@@ -13,7 +13,7 @@ from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
 from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.store import Store
-from fare_ledger.workspace import materialize
+from fare_ledger.workspace import materialize, materialize_counting
 
 LEDGER = "ledger"
 OPERATIONS = "operations"
@@ -65,18 +65,20 @@ def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
 def ingest_folder(folder: str, store: Store) -> bool:
     """Add the operations of a folder's new files to the store; false if there are none.
 
-    Unusable files and bad records go to the quarantine table. A file is known by its path.
+    Unusable files and bad records go to the quarantine table. A file is known by its path, and
+    one that is loaded is not opened again.
     """
-    files = _not_loaded(read_documents(store.spark, folder), store, "path")
-    if files is None:
+    known = store.read(LOADED_FILES) if LOADED_FILES in store else None
+    files = read_documents(store.spark, folder, known)
+    checked, rows = materialize_counting(check_records(files), F.count("*"))
+    if known is not None and not rows:
         return False
-    checked = materialize(check_records(files))
     with store.commit() as change:
         concurrently(
             store.spark,
             lambda: change.append(OPERATIONS, operations_of(checked).drop("path")),
             lambda: change.append(QUARANTINE, rejects_of(checked).hint("rebalance")),
-            lambda: change.append(LOADED_FILES, _identities(checked, "path")),
+            lambda: change.append(LOADED_FILES, checked.select("path").distinct()),
         )
     return True
 
@@ -87,7 +89,7 @@ def upsert_documents(files: DataFrame, store: Store) -> bool:
     Files may be offered in any order. Only the documents that they mention are written. Unusable
     files, bad records and operations without a number go to the quarantine table.
     """
-    files = _not_loaded(files, store, "file_name")
+    files = _not_loaded(files, store)
     if files is None:
         return False
     checked = materialize(check_records(files))
@@ -101,18 +103,18 @@ def upsert_documents(files: DataFrame, store: Store) -> bool:
             store.spark,
             lambda: change.upsert(DOCUMENTS, merge_versions(versions), ["doc_no"]),
             lambda: change.append(QUARANTINE, rejects.hint("rebalance")),
-            lambda: change.append(LOADED_FILES, _identities(checked, "file_name")),
+            lambda: change.append(LOADED_FILES, checked.select("file_name").distinct()),
         )
     return True
 
 
-def read_documents_table(store: Store) -> DataFrame:
+def current_documents(store: Store) -> DataFrame:
     """The latest version of each document, with its file and its history of deliveries."""
     columns = [*OPERATION_COLUMNS, "file_name", "deliveries", "first_received_at"]
     return store.read(DOCUMENTS).select(*columns)
 
 
-def _not_loaded(files: DataFrame, store: Store, identity: str) -> DataFrame | None:
+def _not_loaded(files: DataFrame, store: Store) -> DataFrame | None:
     """The files that the store has not loaded; ``None`` if it has them all.
 
     The names alone are looked at first, so that the usual offer, all new, joins no documents.
@@ -120,12 +122,8 @@ def _not_loaded(files: DataFrame, store: Store, identity: str) -> DataFrame | No
     if LOADED_FILES not in store:
         return files
     loaded = store.read(LOADED_FILES).withColumn("loaded", F.lit(True))
-    marked = files.join(loaded, identity, "left")
+    marked = files.join(loaded, "file_name", "left")
     offered, known = marked.selectExpr("count(*)", "count(loaded)").first()
     if known == offered:
         return None
     return marked.where("loaded IS NULL").drop("loaded") if known else files
-
-
-def _identities(checked: DataFrame, identity: str) -> DataFrame:
-    return checked.select(identity).distinct()

@@ -48,7 +48,7 @@ def exact_resends(files: DataFrame) -> DataFrame:
 
 def overlap_groups(files: DataFrame) -> DataFrame:
     """Each file with the group of files that shared documents tie it to, however indirectly."""
-    documents = _documents(files)
+    documents = materialize(_documents(files))
     roots = connected_components(link_members(documents, "file_name", "doc_no"))
     first_holdings = (
         documents.groupBy("doc_no")
@@ -81,7 +81,7 @@ def similar_files(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    documents = _documents(files)
+    documents = materialize(_documents(files).distinct())
     blocks = documents.groupBy("doc_no").agg(
         F.count("*").alias("holders"), fingerprint("file_name").alias("block")
     )
@@ -104,8 +104,7 @@ def similar_files(files: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _documents(files: DataFrame) -> DataFrame:
-    numbered = parse_operations(files).where("doc_no IS NOT NULL")
-    return materialize(numbered.select("file_name", "doc_no").distinct())
+    return parse_operations(files).where("doc_no IS NOT NULL").select("file_name", "doc_no")
 
 
 def _similar_contents(shared: DataFrame, threshold: Fraction) -> DataFrame:

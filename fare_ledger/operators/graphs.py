@@ -29,8 +29,8 @@ def link_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Edges that tie the members of each group together: one from each to the group's smallest."""
     hubs = (
         memberships.groupBy(group)
-        .agg(F.min(member).alias("root"), F.count("*").alias("size"))
-        .where("size > 1")
+        .agg(F.min(member).alias("root"), F.max(member).alias("largest"))
+        .where("root != largest")
     )
     edges = lookup(memberships, hubs, [group], "inner").selectExpr(f"{member} AS node", "root")
     return edges.where("node != root")

@@ -152,9 +152,8 @@ def settlement(
     """What carriers are owed per month, per carrier and in all. A reloaded ride is paid once."""
     rides = active_rides(ledger).withColumnRenamed("credit_wallet_no", "wallet_no")
     rides = lookup(rides, carrier_wallets(merchants), ["wallet_no"], "left_semi")
-    rides = rides.drop("loaded_at", "d", "tran_type").distinct()
     months = materialize(
-        flag_flat_fare_rides(rides.withColumn("tran_type", F.lit(RIDE_TYPE)), wallets)
+        flag_flat_fare_rides(rides.drop("loaded_at").distinct(), wallets)
         .groupBy("wallet_no", month_start(F.col("date_of")).alias("ride_month"))
         .agg(
             F.count("*").alias("rides"),

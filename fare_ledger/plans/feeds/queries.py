@@ -72,7 +72,7 @@ def operations_upsert(
     months = loads.monthly_increments(files, "received_at")
     for after, until in [*months, months[-1]]:
         loads.upsert_documents(loads.arrived_between(files, "received_at", after, until), store)
-    return loads.read_documents_table(store)
+    return loads.current_documents(store)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

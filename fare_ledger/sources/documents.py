@@ -1,6 +1,12 @@
-"""Folders of loose documents, one row per file."""
+"""Folders of loose documents, one row per file, read and written by the executors.
+
+These go through PyArrow's file systems, because Spark's own file sources do not fit files that
+others name. Its writers cannot choose a name. Its readers pass over empty files and some names in
+silence, and cannot leave out the files in a table without reading them first.
+"""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -9,38 +15,43 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.sources.filesystem import Folder, scanned_files
-from fare_ledger.workspace import materialize, verbatim
+from fare_ledger.sources.filesystem import Folder
+from fare_ledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
 _RECEIPT = "file_name string, size_bytes bigint, sha256 string, written boolean"
-_DRAFTS = "_incoming"
+_DRAFTS_SUFFIX = ".incoming"
+_BYTES_PER_TASK = 128 * 2**20
 
-# Spark would start a task for every 32 files, however small they are.
-_FILES_PER_TASK = 256
+# What writers leave beside the documents: folders of unfinished files, checksums and markers.
+_BOOKKEEPING = re.compile(r"/_temporary/|/\.[^/]+\.crc\Z|/_SUCCESS\Z")
 
 
-def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
-    """The files at or below the paths, as ``path``, ``file_name`` and ``xml_text``.
+def read_documents(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The files in and below a folder, as ``path``, ``file_name`` and ``xml_text``.
 
-    Content is read as UTF-8 whatever it declares. A file that is not UTF-8 reads as a single
-    replacement character, which no parser accepts. As in all Spark scans, names that start with
-    ``_`` or ``.`` are taken for work in progress and skipped.
+    Files whose ``path`` within the folder is in ``known`` are left out, unread. Content is read as
+    UTF-8 whatever it declares. A file that is not UTF-8 reads as a single replacement character,
+    which no parser accepts.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.load([verbatim(path) for path in paths])
-    addresses = scanned_files(scan)
-    tasks = max(spark.sparkContext.defaultParallelism, len(addresses) // _FILES_PER_TASK)
-    path = "regexp_replace(path, '^file:/+', '/') AS path"
-    text = r"coalesce(try_validate_utf8(string(content)), '\U0000FFFD') AS xml_text"
-    # The scan lists empty files but gives them no row, and a lost feed must not pass unnoticed.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(addresses, pa.string())}))
-    empty = listed.selectExpr(path).join(scan.selectExpr(path).coalesce(tasks), "path", "left_anti")
+    uri = Folder(spark, folder).uri
+    sizes = _list_files(*_open_folder(uri))
+    paths = spark.createDataFrame(pa.table({"path": pa.array(list(sizes), pa.string())}))
+    if known is not None:
+        paths = paths.join(known, "path", "left_anti")
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _open_folder(uri)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                text = _decode(_read_file(system, f"{root}/{path}"))
+                yield pa.record_batch({"path": [path], "xml_text": [text]})
+
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
     return (
-        scan.selectExpr(path, text)
-        .coalesce(tasks)
-        .unionByName(empty.selectExpr("path", "'' AS xml_text"))
+        paths.repartition(tasks, "path")
+        .mapInArrow(read, "path string, xml_text string")
         .selectExpr("path", "substring_index(path, '/', -1) AS file_name", "xml_text")
     )
 
@@ -48,14 +59,14 @@ def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
 def write_documents(files: DataFrame, folder: str) -> DataFrame:
     """Write each non-null ``xml_text`` to the folder as a UTF-8 file called ``file_name``.
 
-    Executors write each file under a draft name and then rename it, so it appears whole or not at
-    all. A file that already has the right bytes is left alone, which makes both a retried task and
-    a resumed run safe. Returns a stored receipt, read from the files in place: ``file_name``,
-    ``size_bytes``, ``sha256`` and whether the file had to be ``written``.
+    Executors write each file to the neighbouring ``<folder>.incoming`` and then move it in, so the
+    folder never holds a half-written one. A file that already has the right bytes is left alone,
+    which makes both a retried task and a resumed run safe. Returns a stored receipt, read from the
+    files in place: ``file_name``, ``size_bytes``, ``sha256`` and whether it had to be ``written``.
     """
-    target = Folder(files.sparkSession, folder)
-    Folder(files.sparkSession, f"{folder}/{_DRAFTS}").create()
-    uri = target.uri
+    uri = Folder(files.sparkSession, folder).uri
+    for needed in (uri, uri + _DRAFTS_SUFFIX):
+        Folder(files.sparkSession, needed).create()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(uri)
@@ -78,13 +89,34 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def _list_files(system: fs.FileSystem, root: str) -> dict[str, int]:
+    """The size of each document, by its path within the folder."""
+    return {
+        entry.path.removeprefix(f"{root}/"): entry.size
+        for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
+        if entry.is_file and not _BOOKKEEPING.search(entry.path.removeprefix(root))
+    }
+
+
+def _read_file(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _decode(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return "\N{REPLACEMENT CHARACTER}"
+
+
 def _write_file(system: fs.FileSystem, root: str, name: str, content: bytes) -> dict:
-    if "/" in name or name in ("", ".", "..", _DRAFTS):
+    if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"{name!r} cannot name a file inside the folder")
     path = f"{root}/{name}"
-    in_place = _read_file(system, path)
+    in_place = _read_file(system, path) if system.get_file_info(path).is_file else None
     if written := in_place != content:
-        draft = f"{root}/{_DRAFTS}/{uuid.uuid4().hex}"
+        draft = f"{root}{_DRAFTS_SUFFIX}/{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         system.move(draft, path)
@@ -95,11 +127,3 @@ def _write_file(system: fs.FileSystem, root: str, name: str, content: bytes) ->
         "sha256": hashlib.sha256(in_place).hexdigest(),
         "written": written,
     }
-
-
-def _read_file(system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except FileNotFoundError:
-        return None

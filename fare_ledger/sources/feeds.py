@@ -20,7 +20,6 @@ from fare_ledger.functions.feed_names import is_feed_name
 from fare_ledger.functions.xml import xml_safe
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.schemas import ROOT_TAG, FeedLayout
-from fare_ledger.sources.documents import read_documents
 from fare_ledger.workspace import verbatim
 
 # About 7 MB of history, which a reader can hold and check as a whole.
@@ -78,12 +77,15 @@ def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayo
 
 def read_feed_parts(spark: SparkSession, path: str) -> DataFrame:
     """The files of a feed, or of a folder of feeds, each with its ``feed_name``."""
-    parent = F.regexp_extract("path", r"/(?:feed_name=)?([^/]+)/[^/]+\z", 1)
-    return read_documents(spark, path).select(parent.alias("feed_name"), "file_name", "xml_text")
+    parts = spark.read.text(verbatim(path), wholetext=True, recursiveFileLookup=True)
+    parent = F.regexp_extract("_metadata.file_path", r"/(?:feed_name=)?([^/]+)/[^/]+\z", 1)
+    return parts.select(
+        parent.alias("feed_name"), "_metadata.file_name", F.col("value").alias("xml_text")
+    )
 
 
 def read_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
-    """The records of :func:`read_feed_parts` as text. Any damaged file fails the query."""
+    """The records of :func:`read_feed_parts` as text. A malformed file fails the query."""
     records = shred_xml(read_feed_parts(spark, path), layout, strict=True)
     return records.select("feed_name", *layout.columns)
 

@@ -115,6 +115,13 @@ def test_the_delivered_history_reconciles_with_its_ledger(spark, sample_dir, tmp
     assert set(tuples(lost, "base_id")) <= set(tuples(foreseen, "id"))
 
 
+def test_delivery_changes_no_value(spark, awkward_dir, tmp_path):
+    daily_export(spark, awkward_dir, out_dir=str(tmp_path))
+    for name in FEEDS:
+        written, sent = (delivered(tmp_path / folder, name) for folder in ("report", "target"))
+        assert sent and bag(map(dict.items, sent)) == bag(map(dict.items, written))
+
+
 def test_a_feed_that_lost_records_on_the_way_fails_the_run(spark, settings):
     def lossy(spark, source, target, layout):
         return deliver_feed(spark, source, target, layout)._replace(records=0)

@@ -11,7 +11,17 @@ from fare_ledger.plans.export.queries import wallet_feed, wallet_lookup
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources import feeds
 from fare_ledger.sources.documents import read_documents
-from tests.support import at, bag, data_files, document, frame, ledger_row, tuples, write_tables
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    document,
+    frame,
+    ledger_row,
+    table_of,
+    tuples,
+    write_tables,
+)
 
 JULY, EARLY, LATE = (
     f"03_ophist_transport_{day}2017_235959.xml" for day in ("3107", "0108", "3108")
@@ -116,21 +126,27 @@ def test_a_name_cannot_lead_out_of_the_delivery_folder(spark, tmp_path):
     assert data_files(tmp_path) == {}
 
 
-def test_a_folder_scan_keeps_names_and_notices_empty_files(spark, tmp_path):
-    contents = {
-        "a+b c.xml": "\ufeff<Ж/>\r\n".encode(),
-        "x [1] %20 #Ж.xml": b"",
-        "again/a+b c.xml": b"",
-        "not utf-8.xml": "<Ж/>".encode("cp1251"),
+def test_a_folder_scan_keeps_any_name_and_notices_empty_files(spark, tmp_path):
+    texts = {
+        "a+b c.xml": "\N{BOM}<Ж/>\r\n",
+        "x [1] %20 #Ж.xml": "",
+        "again/a+b c.xml": "",
+        "_10:23.xml.gz": "<LIST/>",
+        ".xml": "<LIST/>",
     }
-    (tmp_path / "again").mkdir()
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    assert bag(tuples(read_documents(spark, str(tmp_path)), "file_name", "xml_text")) == bag(
-        [
-            ("a+b c.xml", "\ufeff<Ж/>\r\n"),
-            ("x [1] %20 #Ж.xml", ""),
-            ("a+b c.xml", ""),
-            ("not utf-8.xml", "\ufffd"),
-        ]
+    for path, text in (texts | {"_SUCCESS": "", ".a.crc": "", "_temporary/part": "<LI"}).items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    (tmp_path / "not utf-8.xml").write_bytes("<Ж/>".encode("cp1251"))
+    texts["not utf-8.xml"] = "\N{REPLACEMENT CHARACTER}"
+    assert bag(tuples(read_documents(spark, str(tmp_path)))) == bag(
+        (path, path.rpartition("/")[2], text) for path, text in texts.items()
     )
+
+
+def test_a_known_file_is_not_opened(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    files = read_documents(spark, str(tmp_path), table_of(spark, "path string", [("old",)]))
+    (tmp_path / "old").unlink()
+    assert tuples(files, "xml_text") == [("new",)]

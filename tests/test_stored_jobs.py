@@ -66,7 +66,7 @@ def test_documents_can_be_merged_in_any_order_and_after_a_crash(tables, reopen,
         patch.setattr(Folder, "publish", crash)
         loads.upsert_documents(tables.files, reopen())
     assert [loads.upsert_documents(tables.files, reopen()) for _ in range(2)] == [True, False]
-    assert_matches_sql(loads.read_documents_table(reopen()), operations_upsert, tables.folder)
+    assert_matches_sql(loads.current_documents(reopen()), operations_upsert, tables.folder)
 
 
 def test_merging_sets_aside_what_has_no_document_number(spark, reopen):
