@@ -16,6 +16,15 @@ from fare_ledger.operators.shredding import WELL_FORMED
 from fare_ledger.schemas import OPERATION_COLUMNS, TOTAL
 
 
+def batch_figures(journal: DataFrame) -> DataFrame:
+    """Each batch's numbers of messages and of distinct documents, and its total."""
+    return journal.groupBy("batch_cutoff").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("doc_no").alias("documents"),
+        total("credit_value").alias("total"),
+    )
+
+
 def control_totals(ledger: DataFrame, journal: DataFrame, operations: DataFrame) -> DataFrame:
     """The counts and totals of active ledger rows, messages and operations per day and type."""
     sources = {

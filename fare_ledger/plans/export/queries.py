@@ -12,6 +12,7 @@ from fare_ledger.functions.times import cutoff_of, parse_timestamp, time_literal
 from fare_ledger.functions.wallets import RIDE_TYPE
 from fare_ledger.jobs import export, history
 from fare_ledger.operators import feed_content
+from fare_ledger.operators.export_checks import batch_figures
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.plans import defaults
 from fare_ledger.schemas import (
@@ -22,7 +23,7 @@ from fare_ledger.schemas import (
     WALLET_FEED,
     FeedLayout,
 )
-from fare_ledger.sources.feeds import read_feed, write_feed
+from fare_ledger.sources.feeds import FeedFigures, deliver_feed, read_feed, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
 from fare_ledger.workspace import materialize, new_folder
@@ -44,6 +45,28 @@ def daily_export(
     return export.manifest_of(Store(spark, settings.journal_dir), cutoff_of(run_time))
 
 
+def daily_export_restart(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Rehearse the recovery of a failed export, and sum up the journal that it leaves.
+
+    In a folder of its own, the export is started three times: with a mistyped fare and a receiver
+    that goes away after the wallet feed, then properly, then once too often. Only the second start
+    may leave a trace.
+    """
+    settings = export_command.Settings.under(new_folder(spark, "rehearsal"), data_dir, run_time)
+    starts = [
+        ("91.00", _deliver_all_but_history, export_command.FAILED),
+        ("19.00", deliver_feed, export_command.SUCCEEDED),
+        ("25.00", deliver_feed, export_command.SUCCEEDED),
+    ]
+    for fare, deliver, expected in starts:
+        status = export_command.run(spark, settings, [fare], deliver)
+        if status != expected:
+            raise RuntimeError(f"the start at fare {fare} ended with {status}, not {expected}")
+    return batch_figures(export.read_journal(Store(spark, settings.journal_dir)))
+
+
 def export_catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -175,6 +198,25 @@ def reversal_feed(
     return reversals
 
 
+def feed_delivery(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Publish the archived documents as files, and return a receipt taken from these files.
+
+    The delivery stops after the older half and is then resumed, which writes only what is missing.
+    """
+    files, folder = Tables(spark, data_dir).files, out_dir or new_folder(spark, "delivery")
+    if midway := files.select(F.percentile_approx("received_at", 0.5)).first()[0]:
+        history.deliver_backlog(files.where(F.col("received_at") <= time_literal(midway)), folder)
+    return history.deliver_backlog(files, folder).drop("written")
+
+
+def _deliver_all_but_history(
+    spark: SparkSession, source: str, target: str, layout: FeedLayout
+) -> FeedFigures:
+    if layout is HISTORY_FEED:
+        raise ConnectionError("rehearsed failure: the receiver went away after the wallet feed")
+    return deliver_feed(spark, source, target, layout)
+
+
 def _write_named_feed(
     entries: DataFrame, layout: FeedLayout, cutoff: datetime, out_dir: str | None
 ) -> str:
