@@ -112,8 +112,10 @@ def _candidates(probes: DataFrame, rows: DataFrame) -> DataFrame:
     # The search carries a hash of each row, which is far cheaper to sort than the row.
     rows = rows.withColumn("mark", F.xxhash64(F.struct(*_COMPARED).cast("string")))
     routed = _on_routes(probes).select(*RECORD_KEY, "route", "at")
+    # Spark's size estimate misses that every row is on several routes, so a broadcast is ruled out.
+    around = neighbours(routed, _on_routes(rows), ["route"], "at").hint("merge")
     found = (
-        lookup(routed, neighbours(routed, _on_routes(rows), ["route"], "at"), ["route", "at"])
+        lookup(routed, around, ["route", "at"])
         .selectExpr(*RECORD_KEY, "explode(array(before.mark, after.mark)) AS mark")
         .distinct()
     )

@@ -85,7 +85,7 @@ def collateral_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
 def preview_requests(requests: DataFrame, ledger: DataFrame, journal: DataFrame) -> DataFrame:
     """What each request, taken alone, would hit, and how many of those rows are exported."""
-    checked = materialize(check_requests(requests))
+    checked = check_requests(requests)
     active = flag_presence(ledger.where("d = 0"), journaled_ids(journal), ["id"], "journaled")
     figures = active.selectExpr(
         "card_num",

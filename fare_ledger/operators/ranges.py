@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import DAY, HOUR, MINUTE, epoch_seconds, floor_to
 from fare_ledger.operators.joins import lookup
+from fare_ledger.workspace import materialize
 
 # Time is counted in ticks: one for each whole second, and one for all that lies between two.
 _CELL_TICKS = (1, *(2 * s for s in (MINUTE, HOUR, DAY, 32 * DAY, 32**2 * DAY, 32**3 * DAY)))
@@ -25,9 +26,10 @@ def within_ranges(
 ) -> DataFrame:
     """The distinct rows inside some range of their key, with the smallest such ``range_id``."""
     cell = [key, "width", "cell"]
-    tiles = _tiles(ranges, key, range_id).groupBy(*cell).agg(F.min(range_id).alias(range_id))
+    tiles = _tiles(ranges, key, range_id)
+    first_per_cell = tiles.groupBy(*cell).agg(F.min(range_id).alias(range_id))
     return (
-        lookup(_in_cells(rows, tiles, key, time), tiles, cell, "inner")
+        lookup(_in_cells(rows, tiles, key, time), first_per_cell, cell, "inner")
         .groupBy(*rows.columns)
         .agg(F.min(range_id).alias(range_id))
     )
@@ -56,7 +58,8 @@ def _tiles(ranges: DataFrame, key: str, range_id: str) -> DataFrame:
     def cells(start: str, stop: str) -> str:
         return f"IF({start} < {stop}, sequence({start}, {stop} - width, width), array())"
 
-    return (
+    # Stored, so that a broadcast depends on the size of the tiles and not on that of the ranges.
+    return materialize(
         ranges.withColumns({"low": _tick("starts_at"), "high": _tick("ends_at") + 1})
         .selectExpr(key, range_id, "low", "high", f"inline(array({levels})) AS (width, wider)")
         .selectExpr(
