@@ -6,6 +6,7 @@ size and never by node, so a node with very many edges overloads no task. Every
 the shared folder, which keeps plans short and survives the loss of executors.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -23,6 +24,7 @@ ship_with_tasks(__name__)
 
 # Two million edges, at the default size of an Arrow batch.
 _BATCHES_PER_SLICE = 200
+_EDGES_PER_TASK = 500_000
 
 
 def link_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -36,7 +38,7 @@ def link_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     return edges.where("node != root")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """Turn edges between ``node`` and ``root`` into one from each node to its component's smallest.
 
     The smallest node of a component has no row. This is the alternating algorithm of Kiveris et
@@ -44,10 +46,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest chain.
     """
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_in_slices(_contract), edges.schema))
-        if _is_forest_of_stars(edges):
+        edges, count = materialize_counting(edges, F.count("*"))
+        if not count:
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        tasks = math.ceil(count / edges_per_task)
+        edges = materialize(edges.repartition(tasks).mapInArrow(_contract_all, edges.schema))
+        if tasks == 1 or _is_forest_of_stars(edges):
+            return edges
+        edges = _small_star(materialize(_large_star(edges))).distinct()
 
 
 def earliest_arrivals(sources: DataFrame, moves: DataFrame) -> DataFrame:
@@ -123,6 +129,11 @@ def _in_slices(step: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
     return apply
 
 
+def _contract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        yield _contract(pa.Table.from_batches(edges))
+
+
 def _contract(edges: pa.Table) -> pa.RecordBatch:
     """Replace edges by one from each node to the smallest node that they connect it to."""
     nodes, (one, other) = _number_nodes(edges["node"], edges["root"])

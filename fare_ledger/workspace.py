@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -50,3 +52,31 @@ def materialize_counting(rows: DataFrame, count: Column) -> tuple[DataFrame, int
     observation = Observation()
     stored = materialize(rows.observe(observation, count.alias("count")))
     return stored, observation.get["count"]
+
+
+class Scratch:
+    """Tables that are needed only inside a ``with`` block, in a new folder that goes at its end.
+
+    Whatever is to outlive the block must be written elsewhere, as by :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize`, letting Spark release at once the shuffles that led to the table."""
+        settings = self._spark.conf
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
