@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.task_files import address_for_tasks, open_folder
 from fare_ledger.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -35,14 +36,14 @@ def read_documents(spark: SparkSession, folder: str, known: DataFrame | None = N
     UTF-8 whatever it declares. A file that is not UTF-8 reads as a single replacement character,
     which no parser accepts.
     """
-    uri = Folder(spark, folder).uri
-    sizes = _list_files(*_open_folder(uri))
+    uri = address_for_tasks(spark, folder)
+    sizes = _list_files(*open_folder(uri))
     paths = spark.createDataFrame(pa.table({"path": pa.array(list(sizes), pa.string())}))
     if known is not None:
         paths = paths.join(known, "path", "left_anti")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(uri)
+        system, root = open_folder(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
                 text = _decode(_read_file(system, f"{root}/{path}"))
@@ -64,12 +65,12 @@ def write_documents(files: DataFrame, folder: str) -> DataFrame:
     which makes both a retried task and a resumed run safe. Returns a stored receipt, read from the
     files in place: ``file_name``, ``size_bytes``, ``sha256`` and whether it had to be ``written``.
     """
-    uri = Folder(files.sparkSession, folder).uri
+    uri = address_for_tasks(files.sparkSession, folder)
     for needed in (uri, uri + _DRAFTS_SUFFIX):
         Folder(files.sparkSession, needed).create()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(uri)
+        system, root = open_folder(uri)
         for batch in batches:
             yield pa.RecordBatch.from_pylist(
                 [
@@ -82,13 +83,6 @@ def write_documents(files: DataFrame, folder: str) -> DataFrame:
     return materialize(contents.mapInArrow(write, _RECEIPT))
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
 def _list_files(system: fs.FileSystem, root: str) -> dict[str, int]:
     """The size of each document, by its path within the folder."""
     return {
