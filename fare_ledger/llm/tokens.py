@@ -148,9 +148,15 @@ _PUNCTUATION = _byte_set(string.punctuation.encode())
 _ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _BEFORE_END_OF_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
-# The first bytes of two-byte Latin and Cyrillic letters, and the second bytes of × and ÷.
-_LETTER_LEAD = _byte_set(b"\xc3\xc4\xc5\xc6\xc7\xc8\xd0\xd1")
-_END_OF_SIGN = _byte_set(b"\x97\xb7")
+# Latin and Cyrillic letters by their two bytes. İ is left out: in lower case it ends in a mark.
+_WIDE_LETTER = np.isin(
+    np.arange(2**16),
+    [
+        int.from_bytes(letter.encode())
+        for letter in map(chr, [*range(0xC0, 0x250), *range(0x400, 0x480)])
+        if letter.lower().isalpha()
+    ],
+)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -158,7 +164,7 @@ def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     here = np.flatnonzero((_BLANK | _PUNCTUATION)[data[2:]]) + 2
     last, last_but_one = data[here - 1], data[here - 2]
     after_space = (last <= 0x20) | ((last >= 0x80) & _BEFORE_END_OF_WIDE_SPACE[last_but_one])
-    after_letter = _ALPHANUMERIC[last] | (_LETTER_LEAD[last_but_one] & ~_END_OF_SIGN[last])
+    after_letter = _ALPHANUMERIC[last] | _WIDE_LETTER[last_but_one.astype(np.uint16) << 8 | last]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[here] = after_letter | (_BLANK[data[here]] & ~after_space)
     is_cut[text_bounds] = True
