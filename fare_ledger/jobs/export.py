@@ -24,7 +24,7 @@ from fare_ledger.schemas import (
     ddl,
 )
 from fare_ledger.session import concurrently
-from fare_ledger.sources.feeds import FeedFigures, deliver_feed, write_feed
+from fare_ledger.sources.feeds import deliver_feed, feed_figures, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
 from fare_ledger.workspace import materialize
@@ -82,7 +82,7 @@ class Export:
     store: Store
     report_dir: str
     target_dir: str
-    deliver: Callable[[SparkSession, str, str, FeedLayout], FeedFigures] = deliver_feed
+    deliver: Callable[[SparkSession, str, str, FeedLayout], None] = deliver_feed
 
     def run(self, run_time: datetime, fare: Decimal) -> bool:
         """Export up to the end of the day before ``run_time``; false if that is already done."""
@@ -124,20 +124,22 @@ class Export:
         return True
 
     def _publish(self, feeds: list[tuple[FeedLayout, DataFrame]], cutoff: datetime) -> DataFrame:
-        """Write all feeds, deliver them one after the other, and return their manifest."""
+        """Write all feeds, deliver them in turn, and return a manifest of the delivered files."""
         spark = self.tables.spark
+        named = [(feed_name_at(layout, cutoff), layout) for layout, _ in feeds]
         writes = (
-            partial(write_feed, rows, f"{self.report_dir}/{feed_name_at(layout, cutoff)}", layout)
-            for layout, rows in feeds
+            partial(write_feed, rows, f"{self.report_dir}/{name}", layout)
+            for (name, layout), (_, rows) in zip(named, feeds)
         )
+        counts = concurrently(spark, *writes)
+        for name, layout in named:
+            self.deliver(spark, f"{self.report_dir}/{name}", f"{self.target_dir}/{name}", layout)
+        reads = (partial(feed_figures, spark, f"{self.target_dir}/{n}", kind) for n, kind in named)
         manifest = []
-        for (layout, _), written in zip(feeds, concurrently(spark, *writes)):
-            name = feed_name_at(layout, cutoff)
-            source, target = f"{self.report_dir}/{name}", f"{self.target_dir}/{name}"
-            delivered = self.deliver(spark, source, target, layout)
+        for (name, layout), written, delivered in zip(named, counts, concurrently(spark, *reads)):
             if delivered.records != written:
                 raise OSError(f"{name}: {delivered.records} of {written} records were delivered")
-            log.info("delivered %s with %d records", target, written)
+            log.info("delivered %s/%s with %d records", self.target_dir, name, written)
             manifest.append(
                 F.struct(
                     F.lit(layout.feed).alias("feed"),

@@ -14,15 +14,32 @@ from fare_ledger.operators.feed_content import (
 from fare_ledger.operators.shredding import split_records
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources.documents import write_documents
-from fare_ledger.sources.feeds import empty_archived_feeds, read_feed_parts, write_archive
+from fare_ledger.sources.feeds import (
+    archived_feeds,
+    empty_archived_feeds,
+    read_feed_parts,
+    write_archive,
+)
 from fare_ledger.workspace import materialize
 
 
-def archive_history(messages: DataFrame, folder: str) -> None:
-    """Write one history feed per ``batch_cutoff`` of the messages, replacing only those feeds."""
+def archive_history(messages: DataFrame, folder: str) -> list[str]:
+    """Write one history feed per ``batch_cutoff``, replacing only those. Returns their names."""
     # Rebalancing gathers each small batch in one file and shares a large one among tasks.
     batches = messages.hint("rebalance", "batch_cutoff")
-    write_archive(history_entries(with_history_feed_name(batches)), folder, HISTORY_FEED)
+    return write_archive(history_entries(with_history_feed_name(batches)), folder, HISTORY_FEED)
+
+
+def offer_resends(missing: DataFrame, folder: str) -> None:
+    """Make the folder's history feeds hold exactly the missing messages.
+
+    A feed whose messages have all arrived since is emptied, or they would be booked twice.
+    """
+    spark = missing.sparkSession
+    earlier = set(archived_feeds(spark, folder, HISTORY_FEED))
+    if settled := sorted(earlier.difference(archive_history(missing, folder))):
+        names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(settled)).alias("feed_name"))
+        empty_archived_feeds(names, folder)
 
 
 def reissue_history(

@@ -23,7 +23,7 @@ from fare_ledger.schemas import (
     WALLET_FEED,
     FeedLayout,
 )
-from fare_ledger.sources.feeds import FeedFigures, deliver_feed, read_feed, write_feed
+from fare_ledger.sources.feeds import deliver_feed, read_feed, write_feed
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
 from fare_ledger.workspace import materialize, new_folder
@@ -180,7 +180,7 @@ def resend_missing_operations(
     tables = Tables(spark, data_dir)
     operations = parse_operations(tables.files)
     missing = materialize(feed_content.never_arrived(tables.journal, operations))
-    history.archive_history(missing, out_dir or new_folder(spark, "resend"))
+    history.offer_resends(missing, out_dir or new_folder(spark, "resend"))
     return feed_content.with_history_feed_name(missing).select("feed_name", *OPERATION_COLUMNS)
 
 
@@ -211,10 +211,10 @@ def feed_delivery(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 def _deliver_all_but_history(
     spark: SparkSession, source: str, target: str, layout: FeedLayout
-) -> FeedFigures:
+) -> None:
     if layout is HISTORY_FEED:
         raise ConnectionError("rehearsed failure: the receiver went away after the wallet feed")
-    return deliver_feed(spark, source, target, layout)
+    deliver_feed(spark, source, target, layout)
 
 
 def _write_named_feed(

@@ -1,13 +1,14 @@
 """XML feeds on disk.
 
 A *feed* is a folder, called by the feed's name, of well-formed UTF-8 files that each hold a part of
-its records, so that any number of executors can write and read it. An *archive* holds many feeds
-as the partitions ``feed_name=<name>`` of one folder, which one job can write or replace together.
+its records, so that any number of executors can write and read it. An *archive* is a folder of
+feeds, of which one job can write or replace many together.
 
 Values are written as their text. Characters that XML cannot carry are removed, and null and empty
 values are omitted. A feed without records is an empty list, never an empty file.
 """
 
+import uuid
 from decimal import Decimal
 from math import ceil
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from fare_ledger.functions.feed_names import is_feed_name
 from fare_ledger.functions.xml import xml_safe
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.schemas import ROOT_TAG, FeedLayout
+from fare_ledger.sources.filesystem import Folder
 from fare_ledger.workspace import verbatim
 
 # About 7 MB of history, which a reader can hold and check as a whole.
@@ -51,34 +53,42 @@ def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     return records
 
 
-def write_archive(entries: DataFrame, folder: str, layout: FeedLayout) -> None:
-    """Write one feed per ``feed_name`` of the entries, replacing these feeds and no others."""
-    _into_archive(_xml_writer(entries, layout, "feed_name")).save(folder)
+def write_archive(entries: DataFrame, folder: str, layout: FeedLayout) -> list[str]:
+    """Write one feed per ``feed_name``, replacing these feeds and no others. Returns the names."""
+    return _into_archive(entries.sparkSession, _xml_writer(entries, layout, "feed_name"), folder)
 
 
 def empty_archived_feeds(names: DataFrame, folder: str) -> None:
     """Replace the archive's feeds with these distinct ``feed_name`` values by empty lists."""
-    _into_archive(_empty_list_writer(names, "feed_name")).save(folder)
+    _into_archive(names.sparkSession, _empty_list_writer(names, "feed_name"), folder)
 
 
-def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> FeedFigures:
-    """Copy a feed record by record, replacing an earlier copy. Returns what was delivered."""
+def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list[str]:
+    """The names of the archive's feeds of one kind."""
+    return [name for name in Folder(spark, folder).names() if is_feed_name(layout, name)]
+
+
+def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> None:
+    """Copy a feed record by record, replacing an earlier copy."""
     _require_feed_path(target, layout)
-    amount = F.col("credit_value") if "credit_value" in layout.columns else F.lit("0")
-    figures = Observation()
-    records = scan_feed(spark, source, layout).observe(
-        figures, F.count("*").alias("records"), total(parse_amount(amount)).alias("total")
-    )
+    copied = Observation()
+    records = scan_feed(spark, source, layout).observe(copied, F.count("*").alias("records"))
     _xml_writer(records, layout).save(target)
-    if not figures.get["records"]:
+    if not copied.get["records"]:
         _empty_list_writer(spark.range(0, 1, 1, 1)).save(target)
-    return FeedFigures(**figures.get)
+
+
+def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
+    """What the files of a feed hold. One that is not well-formed fails the job."""
+    amount = F.col("credit_value") if "credit_value" in layout.columns else F.lit("0")
+    figures = read_feed(spark, path, layout).agg(F.count("*"), total(parse_amount(amount)))
+    return FeedFigures(*figures.collect()[0])
 
 
 def read_feed_parts(spark: SparkSession, path: str) -> DataFrame:
     """The files of a feed, or of a folder of feeds, each with its ``feed_name``."""
     parts = spark.read.text(verbatim(path), wholetext=True, recursiveFileLookup=True)
-    parent = F.regexp_extract("_metadata.file_path", r"/(?:feed_name=)?([^/]+)/[^/]+\z", 1)
+    parent = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+\z", 1)
     return parts.select(
         parent.alias("feed_name"), "_metadata.file_name", F.col("value").alias("xml_text")
     )
@@ -128,5 +138,21 @@ def _empty_list_writer(rows: DataFrame, *kept: str) -> DataFrameWriter:
     return lists.write.format("csv").mode("overwrite").options(extension="xml", **_NO_MARKER)
 
 
-def _into_archive(writer: DataFrameWriter) -> DataFrameWriter:
-    return writer.partitionBy("feed_name").option("partitionOverwriteMode", "dynamic")
+def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
+    """Write all feeds in one job to ``<folder>.incoming``, then move each in under its name.
+
+    A feed that is replaced is not removed but kept in ``<folder>.superseded``.
+    """
+    archive, run = Folder(spark, folder), uuid.uuid4().hex
+    drafts = Folder(spark, f"{archive.uri}.incoming/{run}")
+    superseded = Folder(spark, f"{archive.uri}.superseded/{run}")
+    writer.mode("errorifexists").partitionBy("feed_name").save(drafts.uri)
+    earlier = set(archive.names())
+    names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
+    archive.create()
+    for name in names:
+        if name in earlier:
+            superseded.create()
+            archive.move(name, superseded, name)
+        drafts.move(f"feed_name={name}", archive, name)
+    return names

@@ -37,6 +37,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move a file or folder into another folder, where its name must be new."""
+        source = self._path_class(self._path, name)
+        if not self._files.rename(source, self._path_class(target._path, new_name)):
+            raise OSError(f"cannot move {source} to {target._path}")
+
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. The name must be new."""
         target = self._path_class(self._path, name)

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -133,3 +134,15 @@ def data_files(folder):
         for path in Path(folder).rglob("*")
         if path.is_file() and not path.name.startswith(".")
     }
+
+
+def fields_per_feed(folder, tag):
+    """The sorted texts of one field in each feed of a folder, as a standard parser reads them."""
+    return {
+        feed.name: sorted(
+            field.text
+            for content, _ in data_files(feed).values()
+            for field in ElementTree.fromstring(content).iter(tag)
+        )
+        for feed in Path(folder).iterdir()
+    }

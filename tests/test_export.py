@@ -1,5 +1,6 @@
 """The daily export commits everything or nothing. The failures are staged by the tests."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
@@ -49,7 +50,7 @@ def failing_at(feed_name):
     def deliver(spark, source, target, layout):
         if target.endswith(feed_name):
             raise ConnectionError("the receiver went away")
-        return deliver_feed(spark, source, target, layout)
+        deliver_feed(spark, source, target, layout)
 
     return deliver
 
@@ -68,7 +69,7 @@ def test_feeds_are_delivered_in_order_before_the_commit(spark, settings):
         written = sorted(path.name for path in Path(settings.report_dir).iterdir())
         committed = export.MESSAGES in Store(spark, settings.journal_dir)
         seen.append((Path(target).name, written, committed))
-        return deliver_feed(spark, source, target, layout)
+        deliver_feed(spark, source, target, layout)
 
     assert export_command.run(spark, settings, ["19"], deliver) == SUCCEEDED
     assert seen == [(name, FEEDS, False) for name in FEEDS]
@@ -122,12 +123,16 @@ def test_delivery_changes_no_value(spark, awkward_dir, tmp_path):
         assert sent and bag(map(dict.items, sent)) == bag(map(dict.items, written))
 
 
-def test_a_feed_that_lost_records_on_the_way_fails_the_run(spark, settings):
+@pytest.mark.parametrize("lost", [r"(?s)<OPER>.*?</OPER>", r"</LIST>"])
+def test_a_feed_that_was_damaged_on_the_way_fails_the_run(spark, settings, lost):
     def lossy(spark, source, target, layout):
-        return deliver_feed(spark, source, target, layout)._replace(records=0)
+        Path(target).mkdir(parents=True)
+        for name, (text, _) in data_files(source).items():
+            Path(target, name).write_text(re.sub(lost, "", text.decode(), count=1))
 
     assert export_command.run(spark, settings, ["19"], lossy) == FAILED
     assert export.MESSAGES not in Store(spark, settings.journal_dir)
+    assert len(data_files(settings.target_dir)) == len(FEEDS)
 
 
 @pytest.mark.parametrize("arguments", [[], ["19", "19"], ["18,00"], ["l9"], ["NaN"], [""]])

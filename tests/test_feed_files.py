@@ -2,22 +2,33 @@
 
 import hashlib
 from datetime import date
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
 
 from fare_ledger.jobs import history
-from fare_ledger.plans.export.queries import wallet_feed, wallet_lookup
+from fare_ledger.plans.export.queries import (
+    history_feed,
+    resend_missing_operations,
+    reversal_feed,
+    wallet_feed,
+    wallet_lookup,
+)
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources import feeds
 from fare_ledger.sources.documents import read_documents
 from tests.support import (
+    add_part,
     at,
     bag,
     data_files,
     document,
+    feed_file,
+    fields_per_feed,
     frame,
     ledger_row,
+    record,
     table_of,
     tuples,
     write_tables,
@@ -78,13 +89,45 @@ def test_reissuing_touches_only_the_period(spark, tmp_path):
     messages = journal(spark, {"07-31": ["1", "2"], "08-01": ["1_1", "2", None], "08-31": ["1"]})
     ledger = frame(spark, "card_ledger", [ledger_row(1, d=1), ledger_row(2)])
     history.archive_history(messages, str(tmp_path))
-    july = data_files(tmp_path / f"feed_name={JULY}")
+    july = data_files(tmp_path / JULY)
     for _ in range(2):
         history.reissue_history(messages, ledger, str(tmp_path), *AUGUST)
         figures = tuples(history.archive_figures(spark, str(tmp_path)), "feed_name", "records")
         assert dict(figures) == {JULY: 2, EARLY: 2, LATE: 0}
         assert records_per_file(tmp_path) == [0, 2, 2]
-        assert data_files(tmp_path / f"feed_name={JULY}") == july
+        assert data_files(tmp_path / JULY) == july
+
+
+def test_all_writers_put_a_feed_in_the_same_place(spark, tmp_path):
+    cutoff, out_dir = at("2017-07-31 23:59:59"), f"{tmp_path}/out"
+    messages = [{"doc_no": number, "batch_cutoff": cutoff} for number in "12"]
+    data_dir = write_tables(tmp_path / "tables", message_journal=messages)
+    wallet_lookup(spark, data_dir, cutoff=cutoff, out_dir=out_dir)
+    assert history_feed(spark, data_dir, out_dir=out_dir).count() == 2
+    assert fields_per_feed(out_dir, "DOCNO") == {JULY: ["1", "2"]}
+
+
+def test_a_message_that_has_arrived_is_no_longer_offered_for_resending(spark, tmp_path):
+    days = {"1": "07-31", "2": "08-01", "3": "08-01"}
+    messages = [{"doc_no": n, "batch_cutoff": at(f"2017-{d} 23:59:59")} for n, d in days.items()]
+    data_dir, out_dir = write_tables(tmp_path, message_journal=messages), f"{tmp_path}/out"
+    resend_missing_operations(spark, data_dir, out_dir=out_dir)
+    assert fields_per_feed(out_dir, "DOCNO") == {JULY: ["1"], EARLY: ["2", "3"]}
+    add_part(data_dir, "feed_files", [feed_file("f", record(doc_no="1"), record(doc_no="2"))])
+    resend_missing_operations(spark, data_dir, out_dir=out_dir)
+    assert fields_per_feed(out_dir, "DOCNO") == {JULY: [], EARLY: ["3"]}
+
+
+def test_the_reversal_feed_holds_the_negated_messages(spark, tmp_path):
+    message = {"credit_value": Decimal("19.00"), "batch_cutoff": at("2017-07-31 23:59:59")}
+    data_dir = write_tables(
+        tmp_path,
+        message_journal=[message | {"doc_no": number} for number in "12"],
+        card_ledger=[ledger_row(1, d=1), ledger_row(2)],
+    )
+    reversal_feed(spark, data_dir, out_dir=f"{tmp_path}/out")
+    assert fields_per_feed(f"{tmp_path}/out", "DOCNO") == {LATE: ["1"]}
+    assert fields_per_feed(f"{tmp_path}/out", "CREDITVALUE") == {LATE: ["-19.00"]}
 
 
 def test_a_lookup_hands_out_the_whole_feed(spark, tmp_path):
