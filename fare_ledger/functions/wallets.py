@@ -1,5 +1,7 @@
 """Wallet numbers, and which side of a transaction holds the card."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ RIDE_TYPE = "7c1d5e02-3b6a-4f48-9a10-52e8c4d7b903"
 # The wallet series whose rides are exported at a flat fare.
 FLAT_FARE_SERIES = "SL"
 
+# For each prefix of the wallet numbers that embed a card: the card's first and last digit in them.
+CardLayouts = Mapping[str, tuple[int, int]]
+CARD_LAYOUTS: CardLayouts = {"20": (2, 11), "21": (3, 12)}
+
 _EAN_WEIGHTS = (1, 3) * 6 + (1,)
 
 
@@ -43,10 +49,15 @@ def ean_fault(wallet_no: Column) -> Column:
     )
 
 
-def decode_card(wallet_no: Column, first_digit: int = 2, digits: int = 10) -> Column:
+def decode_card(wallet_no: Column, layouts: CardLayouts = CARD_LAYOUTS) -> Column:
     """The card number embedded in a valid EAN-13 wallet number, leading zeros kept.
 
-    By default the number is read as a prefix digit, ten card digits, an issue digit and the check
-    digit. A misread number gives null and not a wrong card.
+    The longest fitting prefix decides where the card stands. A misread number, or one whose prefix
+    has no layout, gives null and not a wrong card.
     """
-    return F.when(ean_fault(wallet_no).isNull(), wallet_no.substr(first_digit, digits))
+    card = F.lit(None).cast("string")
+    for prefix in sorted(layouts, key=len):
+        first, last = layouts[prefix]
+        digits = wallet_no.substr(first, last - first + 1)
+        card = F.when(wallet_no.startswith(prefix), digits).otherwise(card)
+    return F.when(ean_fault(wallet_no).isNull(), card)

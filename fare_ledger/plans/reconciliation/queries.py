@@ -1,11 +1,18 @@
 """Queries that hold the delivered feeds against the ledger."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fare_ledger.functions.wallets import RIDE_TYPE, decode_card, ean_fault
+from fare_ledger.functions.wallets import (
+    CARD_LAYOUTS,
+    RIDE_TYPE,
+    CardLayouts,
+    decode_card,
+    ean_fault,
+)
 from fare_ledger.jobs import loads, open_items
 from fare_ledger.jobs.findings import store_findings
 from fare_ledger.operators import accounts, matching, reconciliation
@@ -114,15 +121,18 @@ def unresolved_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.wallets_without_card(operations, tables.wallets, tables.merchants)
 
 
-def wallet_number_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_number_decode(
+    spark: SparkSession, data_dir: str, *, layouts: CardLayouts = CARD_LAYOUTS
+) -> DataFrame:
     """Read each operation's card out of its EAN-13 wallet number, without a mapping table.
 
-    ``status`` is ``decoded`` or the fault of the number. This suits issuers whose wallet numbers
-    embed the card; the same rule can stand in for the ``wallets`` table in any matching operator.
+    ``status`` is ``decoded``, the fault of the number, or ``unknown_layout`` for a valid number
+    that is not known to embed a card, such as a serial one.
     """
     operations = parse_operations(Tables(spark, data_dir).files)
-    status = F.coalesce(ean_fault(F.col("card_wallet_no")), F.lit("decoded"))
-    return matching.with_ledger_keys(operations, decode_card).select(
+    outcome = F.when(F.isnull("card_num"), "unknown_layout").otherwise("decoded")
+    status = F.coalesce(ean_fault(F.col("card_wallet_no")), outcome)
+    return matching.with_ledger_keys(operations, partial(decode_card, layouts=layouts)).select(
         "file_name", "position", "doc_no", "card_wallet_no", "card_num", status.alias("status")
     )
 

@@ -1,11 +1,2 @@
-SELECT file_name, position, doc_no, card_wallet_no,
-       IF(status = 'decoded', card_wallet_no[2:11], NULL) AS card_num, status
-FROM (
-    SELECT *, card_wallet_no AS ean,
-           CASE WHEN ean IS NULL THEN 'missing'
-                WHEN NOT regexp_full_match(ean, '\d{13}') THEN 'bad_format'
-                WHEN list_sum([ean[i]::INT * IF(i % 2 = 0, 3, 1) FOR i IN range(1, 14)]) % 10 <> 0
-                THEN 'bad_check_digit'
-                ELSE 'decoded' END AS status
-    FROM operations
-)
+SELECT file_name, position, doc_no, card_wallet_no, computed_card AS card_num, status
+FROM decoded_operations

@@ -83,6 +83,17 @@ operations AS (
     ) o
     LEFT JOIN wallets w ON w.wallet_no = o.card_wallet_no
 ),
+decoded_operations AS (
+    SELECT *, card_wallet_no AS ean,
+           CASE WHEN ean IS NULL THEN 'missing'
+                WHEN NOT regexp_full_match(ean, '\d{13}') THEN 'bad_format'
+                WHEN list_sum([ean[i]::INT * IF(i % 2 = 0, 3, 1) FOR i IN range(1, 14)]) % 10 <> 0
+                THEN 'bad_check_digit'
+                WHEN ean[:2] NOT IN ('20', '21') THEN 'unknown_layout'
+                ELSE 'decoded' END AS status,
+           IF(status = 'decoded', IF(ean[:2] = '20', ean[2:11], ean[3:12]), NULL) AS computed_card
+    FROM operations
+),
 messages AS (
     SELECT *,
            IF(contains(doc_no, '_'), doc_no[:-3], doc_no) AS base_no,

@@ -124,6 +124,12 @@ def test_only_a_valid_wallet_number_decodes(spark):
     assert evaluate(spark, wallets.decode_card, list(faults)) == cards
 
 
+def test_a_wallet_number_decodes_by_the_layout_of_its_prefix(spark):
+    cards = {"2055000001708": "0550000017", "2107000006549": "0700000654", "2900000131330": None}
+    assert evaluate(spark, wallets.ean_fault, list(cards)) == dict.fromkeys(cards)
+    assert evaluate(spark, wallets.decode_card, list(cards)) == cards
+
+
 def test_only_characters_that_xml_forbids_are_removed(spark):
     expected = {"a\x00\x01\x0b\ufffe\uffff b": "a b", "\t\r\n\x7f😀\ufffd": "\t\r\n\x7f😀\ufffd"}
     expected |= dict.fromkeys(["\x01", "", None])

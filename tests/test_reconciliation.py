@@ -9,8 +9,13 @@ from fare_ledger.operators.matching import unmatched, with_ledger_keys
 from fare_ledger.operators.records import FeedError, parse_operations, rejects_of
 from fare_ledger.plans.building_blocks.queries import report_sort
 from fare_ledger.plans.feeds.queries import feed_file_validation, wallet_lookup_archive
-from fare_ledger.plans.reconciliation.queries import reconcile, unmatched_summary
+from fare_ledger.plans.reconciliation.queries import (
+    reconcile,
+    unmatched_summary,
+    wallet_number_decode,
+)
 from fare_ledger.sources.store import Store
+from fare_ledger.sources.tables import Tables
 from tests.support import (
     at,
     bag,
@@ -133,3 +138,10 @@ def test_a_decoding_rule_can_stand_in_for_the_wallet_table(spark):
     ledger = frame(spark, "card_ledger", [ledger_row(1, card_num="0550000017")])
     lost = unmatched(with_ledger_keys(operations, decode_card), ledger)
     assert tuples(lost, "position") == [(2,)]
+
+
+def test_no_decoded_card_contradicts_the_wallet_register(spark, sample_dir):
+    registered = dict(tuples(Tables(spark, sample_dir).wallets, "wallet_no", "card_num"))
+    decoded = wallet_number_decode(spark, sample_dir).where("status = 'decoded'")
+    cards = dict(tuples(decoded, "card_wallet_no", "card_num"))
+    assert cards and all(registered.get(wallet, card) == card for wallet, card in cards.items())
