@@ -1,17 +1,27 @@
 """Joins that hold up when one key owns a large share of either side.
 
 The right side is first reduced to one row per key, which partial aggregation largely does before
-any shuffle. A hot key on the left side is then split across tasks by adaptive execution. A side
-is broadcast only where Spark finds it small enough, or after it has been counted.
+any shuffle. Where it is a stored table with nearly unique keys, that would reduce nothing and cost
+a shuffle, so only the keys that a sample shows to be hot are reduced. A hot key on the left side is
+split across tasks by adaptive execution. A side is broadcast only where Spark finds it small
+enough, or where its number of rows is bounded.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_KEYS = 1_000_000
+BYTES_PER_TASK = 32 * 2**20
 
+_MAX_HOT_KEYS = 10_000
+_SAMPLED_SHARE = 0.001
+_SIGHTINGS_OF_HOT_KEY = 5
+_MAX_RANGES = 32
 _NO_PARTITION_LIMIT = 2**31 - 1
 _COPIES_PER_BLOCK = 1_000_000
 _COPIES_PER_CHUNK = 100
@@ -33,14 +43,35 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return joined.selectExpr(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
-def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+def present_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nearly_unique: bool = False
+) -> DataFrame:
+    """The rows whose keys occur in ``others``.
+
+    If ``others`` is cheap to read and its keys are ``nearly_unique``, saying so saves a shuffle.
+    """
+    return lookup(rows, _thinned_keys(others, keys, nearly_unique), keys, "left_semi")
 
 
-def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``, those with a null key included."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+def absent_from(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nearly_unique: bool = False
+) -> DataFrame:
+    """The opposite of :func:`present_in`, so rows with a null key are included."""
+    return lookup(rows, _thinned_keys(others, keys, nearly_unique), keys, "left_anti")
+
+
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A bounded local table of the keys that thousands of rows have; ``None`` if there are none.
+
+    They are found in a sample, and only choose a plan. A table that one task can hold has none.
+    """
+    table = table.select(*keys)
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BYTES_PER_TASK:
+        return None
+    sightings = table.sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*keys).count()
+    hottest = sightings.where(F.col("count") >= _SIGHTINGS_OF_HOT_KEY).orderBy(F.desc("count"))
+    found = hottest.limit(_MAX_HOT_KEYS).drop("count").toArrow()
+    return table.sparkSession.createDataFrame(found, table.schema) if found.num_rows else None
 
 
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -58,15 +89,47 @@ def count_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop the rows of a large table whose key a small batch lacks, without a shuffle.
 
-    This only saves work for a join that follows. What is broadcast is an 8-byte hash per row of
-    the batch, which is counted first; if it has too many, the table is returned whole.
+    This only saves work for a join that follows. The ranges of an integer key are pushed into the
+    scan, so that of a table stored in key order little is read. What is broadcast is an 8-byte hash
+    per row of the batch, which is counted first; if it has too many, the table is returned whole.
     """
     if batch.count() > MAX_BROADCAST_KEYS:
         return table
+    if isinstance(batch.schema[key].dataType, IntegralType):
+        table = table.where(covering(F.col(key), batch.select(key, key).toDF("low", "high")))
     hashes = batch.select(F.xxhash64(key).alias("key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
 
+def covering(value: Column, spans: DataFrame) -> Column:
+    """A condition that a scan can use, true wherever the value lies in a ``low`` to ``high`` span.
+
+    It is a bounded number of ranges, which leave out the widest gaps between the spans. The spans
+    pass through one task, so the caller must have checked their number.
+    """
+    earlier = Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (
+        spans.dropna()
+        .distinct()
+        .select(
+            "low",
+            F.max("high").over(earlier).alias("high_before"),
+            F.max("high").over(Window.partitionBy()).alias("highest"),
+        )
+        .where("high_before IS NULL OR high_before < low")
+        .orderBy(F.isnotnull("high_before"), F.try_subtract("high_before", "low"))
+        .limit(_MAX_RANGES)
+    )
+    kind = spans.schema["low"].dataType
+    found = sorted(gaps.collect())
+    highs = [gap.high_before for gap in found[1:]] + [gap.highest for gap in found[:1]]
+    ranges = (
+        value.between(F.lit(str(gap.low)).cast(kind), F.lit(str(high)).cast(kind))
+        for gap, high in zip(found, highs)
+    )
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null keys occur more than once."""
     repeated = rows.groupBy(*keys).count().where("count > 1").drop("count")
@@ -74,10 +137,22 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def join_all(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join to ``others`` that may repeat their keys. Equal rows travel as one."""
-    counted = others.groupBy(*others.columns).agg(F.count("*").alias("copies"))
-    joined = rows.join(unpartitioned(counted), list(keys), "left").fillna(1, "copies")
-    return repeat_rows(joined, "copies").select(*rows.columns, *others.drop(*keys).columns)
+    """A left join to a stored table that repeats keys. A hot key's equal rows travel as one."""
+    columns = [*rows.columns, *others.drop(*keys).columns]
+    hot = hot_keys(others, keys)
+    if hot is None:
+        return rows.join(others, list(keys), "left").select(*columns)
+    crowded, rest = (others.join(F.broadcast(hot), list(keys), how) for how in ("semi", "anti"))
+    counted = crowded.groupBy(*others.columns).agg(F.count("*").alias("copies"))
+    joined = rows.join(rest.unionByName(counted, allowMissingColumns=True), list(keys), "left")
+    return repeat_rows(joined.fillna(1, "copies"), "copies").select(*columns)
+
+
+def subtract_all(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``exceptAll``, but without spelling out all copies of a much repeated row in one task."""
+    signed = rows.withColumn("sign", F.lit(1)).unionByName(others.withColumn("sign", F.lit(-1)))
+    surplus = signed.groupBy(*rows.columns).agg(F.sum("sign").alias("copies")).where("copies > 0")
+    return repeat_rows(surplus, "copies")
 
 
 def repeat_rows(rows: DataFrame, copies: str, order_by: Sequence[Column] = ()) -> DataFrame:
@@ -95,3 +170,12 @@ def repeat_rows(rows: DataFrame, copies: str, order_by: Sequence[Column] = ()) -
     chunks = subdivide(chunks, _COPIES_PER_BLOCK, _COPIES_PER_CHUNK)
     chunks = chunks.orderBy(*order_by, "copy_no") if order_by else chunks.hint("rebalance")
     return subdivide(chunks, _COPIES_PER_CHUNK, 1).drop(copies, "copy_no")
+
+
+def _thinned_keys(table: DataFrame, keys: Sequence[str], nearly_unique: bool) -> DataFrame:
+    """Each of the table's keys at least once, and none so often that it could overload a task."""
+    table = table.select(*keys)
+    if not nearly_unique:
+        return table.distinct()
+    hot = hot_keys(table, keys)
+    return table if hot is None else table.join(F.broadcast(hot), list(keys), "anti").union(hot)

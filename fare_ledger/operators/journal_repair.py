@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.feed_names import named_cutoff
-from fare_ledger.operators.joins import absent_from, lookup
+from fare_ledger.operators.joins import absent_from, lookup, subtract_all
 from fare_ledger.operators.records import DELIVERY_ORDER, parse_operations
 from fare_ledger.schemas import JOURNAL_COLUMNS, OPERATION_COLUMNS
 
@@ -40,5 +40,5 @@ def repaired_journal(journal: DataFrame, files: DataFrame) -> DataFrame:
 def dropped_rows(journal: DataFrame, repaired: DataFrame) -> DataFrame:
     """The journal rows that the repair left out: surplus repeats and rows without a number."""
     survivors = repaired.where("dropped_rows > 0").select(*JOURNAL_COLUMNS)
-    surplus = lookup(journal, survivors, ["doc_no"], "left_semi").exceptAll(survivors)
+    surplus = subtract_all(lookup(journal, survivors, ["doc_no"], "left_semi"), survivors)
     return surplus.unionByName(journal.where("doc_no IS NULL"))

@@ -43,7 +43,7 @@ def keyed_ledger(ledger: DataFrame) -> DataFrame:
 
 def unmatched(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The keyed operations that match no ledger row."""
-    return absent_from(keyed, keyed_ledger(ledger), MATCH_KEYS)
+    return absent_from(keyed, keyed_ledger(ledger), MATCH_KEYS, nearly_unique=True)
 
 
 def join_ledger(keyed: DataFrame, ledger: DataFrame) -> DataFrame:

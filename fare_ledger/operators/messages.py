@@ -41,7 +41,7 @@ def exported_amount(fare: Decimal) -> Column:
 def pending_rows(ledger: DataFrame, journal: DataFrame) -> DataFrame:
     """The active, dated ledger rows whose id is not journaled."""
     active = ledger.where("d = 0 AND date_of IS NOT NULL")
-    return absent_from(active, journaled_ids(journal), ["id"])
+    return absent_from(active, journaled_ids(journal), ["id"], nearly_unique=True)
 
 
 def pending_messages(

@@ -69,7 +69,8 @@ def with_report_copies(operations: DataFrame, journal: DataFrame | None) -> Data
     """
     if journal is None:
         return operations.withColumn("copies", F.expr("1L"))
-    counted = count_matches(operations, journal, ["doc_no"], "copies")
+    numbers = present_in(journal.select("doc_no"), operations, ["doc_no"], nearly_unique=True)
+    counted = count_matches(operations, numbers, ["doc_no"], "copies")
     return counted.withColumn("copies", F.expr("greatest(copies, 1)"))
 
 

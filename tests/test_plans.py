@@ -1,14 +1,18 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
+import re
+
 import pytest
 
-from fare_ledger.operators import deactivation, joins, sketches
+from fare_ledger.operators import deactivation, joins, matching, sketches
 from fare_ledger.operators.joins import absent_from, count_matches, flag_presence, present_in
-from fare_ledger.operators.reconciliation import findings
+from fare_ledger.operators.messages import pending_rows
+from fare_ledger.operators.reconciliation import findings, with_report_copies
 from fare_ledger.operators.records import check_records, parse_operations
 from fare_ledger.plans import defaults
+from fare_ledger.plans.reconciliation.queries import keyed_operations
 from fare_ledger.sources.tables import Tables
-from tests.support import final_plan
+from tests.support import bag, final_plan, tuples
 
 
 @pytest.fixture
@@ -50,6 +54,35 @@ def test_a_key_with_a_third_of_both_sides_is_split(spark, as_if_large, configure
     assert "skew=true" in final_plan(join(rows, rows.where("x > 0"), ["key"]))
 
 
+@pytest.mark.parametrize("bytes_per_task", [joins.BYTES_PER_TASK, 0])
+def test_ledger_and_journal_are_shuffled_once(tables, as_if_large, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", bytes_per_task)
+    keyed = keyed_operations(tables)
+    for key, joined in [
+        ("base_id", matching.unmatched(keyed, tables.ledger)),
+        ("base_id", matching.join_ledger(keyed, tables.ledger)),
+        ("doc_no", matching.join_journal(keyed, tables.journal)),
+        ("id", pending_rows(tables.ledger, tables.journal)),
+    ]:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(f"Exchange hashpartitioning({key}#") == 2 and "REBALANCE" not in plan
+
+
+def test_only_the_reported_documents_are_counted_in_the_journal(tables):
+    plan = final_plan(with_report_copies(tables.journal.limit(9), tables.journal))
+    assert re.search(r"(?s)partial_count.*LeftSemi", plan)
+
+
+def test_only_the_hot_keys_of_a_nearly_unique_table_are_reduced(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
+    table = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id % 2 AS x")
+    rows = spark.range(4).toDF("key")
+    assert tuples(joins.hot_keys(table, ["key"])) == [(0,)]
+    assert tuples(absent_from(rows, table, ["key"], nearly_unique=True)) == [(3,)]
+    joined = joins.join_all(rows, table, ["key"])
+    assert bag(tuples(joined)) == bag(tuples(rows.join(table, "key", "left")))
+
+
 def test_a_batch_is_broadcast_only_up_to_a_counted_size(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
     table = spark.range(100)
