@@ -7,7 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import format_stamp, parse_timestamp
-from fare_ledger.schemas import HISTORY_FEED, FeedLayout
+from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, WALLET_FEED, FeedLayout
+
+_ENDING = r"\d{8}_\d{6}\.xml"
+_KINDS = "|".join(layout.feed for layout in (CLIENT_FEED, WALLET_FEED, HISTORY_FEED))
+ANY_FEED_NAME = f"(?:{_KINDS})_transport_{_ENDING}"
 
 
 def _prefix(layout: FeedLayout) -> str:
@@ -26,7 +30,7 @@ def feed_name_at(layout: FeedLayout, cutoff: datetime) -> str:
 
 def is_feed_name(layout: FeedLayout, name: str) -> bool:
     """Whether the text is the name of some feed of this kind."""
-    return re.fullmatch(_prefix(layout) + r"\d{8}_\d{6}\.xml", name) is not None
+    return re.fullmatch(_prefix(layout) + _ENDING, name) is not None
 
 
 def named_cutoff(file_name: Column, layout: FeedLayout = HISTORY_FEED) -> Column:

@@ -3,15 +3,22 @@
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import month_start, time_literal
 from fare_ledger.operators.deliveries import as_versions, merge_versions
-from fare_ledger.operators.records import check_records, is_operation, operations_of, rejects_of
+from fare_ledger.operators.joins import absent_from, lookup, subtract_all
+from fare_ledger.operators.records import (
+    REJECT_COLUMNS,
+    check_records,
+    is_operation,
+    operations_of,
+    rejects_of,
+)
 from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
-from fare_ledger.sources.documents import read_documents
+from fare_ledger.sources.documents import list_documents, read_documents
 from fare_ledger.sources.store import Store
 from fare_ledger.workspace import materialize, materialize_counting
 
@@ -46,16 +53,31 @@ def arrived_between(
     return rows.where(F.col(column) > time_literal(after)) if after else rows
 
 
+def arrived_since(
+    rows: DataFrame, column: str, mark: datetime | None, until: datetime
+) -> DataFrame:
+    """:func:`arrived_between` with the mark's own instant, at which more may have come since."""
+    rows = arrived_between(rows, column, None, until)
+    return rows.where(F.col(column) >= time_literal(mark)) if mark else rows
+
+
 def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
-    """Add the rows that reached the ledger since the last load; false if that went as far already.
+    """Add the rows that reached the ledger since the last load; false if that left nothing to do.
 
     Rows are stored by ``value_day``, so a range of days can be read alone. A late row becomes a
-    further file of its day, and nothing stored earlier is rewritten.
+    further file of its day, and nothing stored earlier is rewritten. The instant at which the last
+    load ended is read again, less as many copies of each row as are stored for it.
     """
-    after = loaded_until(store)
-    if after and until <= after:
+    mark = loaded_until(store)
+    if mark and until < mark:
+        return False
+    arrivals = arrived_between(source, "loaded_at", mark, until)
+    if mark:
+        at_mark = F.col("loaded_at") == time_literal(mark)
+        stored = store.read(LEDGER).where(at_mark).select(*source.columns)
+        arrivals = arrivals.unionByName(subtract_all(source.where(at_mark), stored))
+    if until == mark and arrivals.isEmpty():
         return False
-    arrivals = arrived_between(source, "loaded_at", after, until)
     by_day = arrivals.withColumn("value_day", F.expr("date(date_of)"))
     with store.commit(loaded_until=str(until)) as change:
         change.append(LEDGER, by_day.hint("rebalance", "value_day"), partition_by=["value_day"])
@@ -63,22 +85,29 @@ def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
 
 
 def ingest_folder(folder: str, store: Store) -> bool:
-    """Add the operations of a folder's new files to the store; false if there are none.
+    """Store the operations of a folder's new and changed documents; false if there are none.
 
-    Unusable files and bad records go to the quarantine table. A file is known by its path, and
-    one that is loaded is not opened again.
+    A *document* is a file, or a feed with all its parts. It is not opened again while its files
+    keep their paths, sizes and times. Once they change, as when a file that was caught half-written
+    is completed, its new rows supersede the old. Unusable files and bad records are quarantined.
     """
-    known = store.read(LOADED_FILES) if LOADED_FILES in store else None
-    files = read_documents(store.spark, folder, known)
-    checked, rows = materialize_counting(check_records(files), F.count("*"))
-    if known is not None and not rows:
+    listed = list_documents(store.spark, folder)
+    version = F.bit_xor(F.xxhash64("path", "size", "modified")).alias("version")
+    due = listed.groupBy("document").agg(version)
+    if LOADED_FILES in store:
+        due = absent_from(due, store.read(LOADED_FILES), due.columns)
+    due, documents = materialize_counting(due, F.count("*"))
+    if LOADED_FILES in store and not documents:
         return False
+    files = read_documents(store.spark, folder, listed.join(due, "document", "left_semi"))
+    checked, key = _count_through_parts(materialize(check_records(files))), ["document"]
+    rejects = checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS, *key)
     with store.commit() as change:
         concurrently(
             store.spark,
-            lambda: change.append(OPERATIONS, operations_of(checked).drop("path")),
-            lambda: change.append(QUARANTINE, rejects_of(checked).hint("rebalance")),
-            lambda: change.append(LOADED_FILES, checked.select("path").distinct()),
+            lambda: change.upsert(OPERATIONS, operations_of(checked), key, cleared=due),
+            lambda: change.upsert(QUARANTINE, rejects.hint("rebalance"), key, cleared=due),
+            lambda: change.upsert(LOADED_FILES, due, key),
         )
     return True
 
@@ -114,6 +143,20 @@ def current_documents(store: Store) -> DataFrame:
     return store.read(DOCUMENTS).select(*columns)
 
 
+def _count_through_parts(checked: DataFrame) -> DataFrame:
+    """Let positions run on from one part of a feed to the next, so that each occurs once."""
+    so_far = F.sum("records").over(Window.partitionBy("document").orderBy("path"))
+    starts = (
+        checked.where("path != document")
+        .groupBy("document", "path")
+        .agg(F.count("position").alias("records"))
+        .select("path", (so_far - F.col("records")).alias("before"))
+    )
+    placed = lookup(checked, materialize(starts), ["path"])
+    position = F.col("position") + F.zeroifnull("before")
+    return placed.withColumn("position", position).drop("path", "before")
+
+
 def _not_loaded(files: DataFrame, store: Store) -> DataFrame | None:
     """The files that the store has not loaded; ``None`` if it has them all.
 

@@ -5,43 +5,51 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.jobs.loads import arrived_between, loaded_until
-from fare_ledger.operators.joins import lookup
+from fare_ledger.functions.times import time_literal
+from fare_ledger.jobs.loads import arrived_since, loaded_until
+from fare_ledger.operators.joins import lookup, narrow_to_batch
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger, with_ledger_keys
 from fare_ledger.operators.records import RECORD_KEY, parse_operations
 from fare_ledger.sources.store import Store
+from fare_ledger.workspace import materialize
 
 REGISTER = "register"
 
+# A row can land after a run but within its last instant, and then voids an item already stored.
+_IS_ITEM = "cleared_at IS NULL OR cleared_at > opened_at"
+
 
 def update_register(
     files: DataFrame, ledger: DataFrame, wallets: DataFrame, store: Store, until: datetime
 ) -> bool:
-    """Bring the register up to what had arrived by ``until``; false if it is that far already.
+    """Bring the register up to what had arrived by ``until``; false if that leaves nothing to do.
 
     An operation opens an item unless a matching ledger row was loaded by the time its file came.
-    Only the files since the last run are parsed, and only new and newly cleared items are written.
+    Only the files since the last run are parsed, and they meet only the ledger rows with their ids.
+    Open items meet only the rows loaded since then. Only new and newly cleared items are written.
     """
-    after = loaded_until(store)
-    if after and until <= after:
+    mark = loaded_until(store)
+    if mark and until < mark:
         return False
-    operations = parse_operations(arrived_between(files, "received_at", after, until))
-    candidates = with_ledger_keys(operations, wallets).selectExpr(
-        *RECORD_KEY, "doc_no", *MATCH_KEYS, "received_at AS opened_at", "true AS is_new"
-    )
-    if REGISTER in store:
-        still_open = store.read(REGISTER).where("cleared_at IS NULL").drop("cleared_at")
-        candidates = candidates.unionByName(still_open.withColumn("is_new", F.lit(False)))
-    first_loads = (
-        keyed_ledger(arrived_between(ledger, "loaded_at", None, until))
-        .groupBy(*MATCH_KEYS)
-        .agg(F.min("loaded_at").alias("cleared_at"))
-    )
-    changes = lookup(candidates, first_loads, MATCH_KEYS).where(
-        "coalesce(cleared_at > opened_at, is_new)"
+    operations = parse_operations(arrived_since(files, "received_at", mark, until))
+    arrivals = materialize(
+        with_ledger_keys(operations, wallets).selectExpr(
+            *RECORD_KEY, "doc_no", *MATCH_KEYS, "received_at AS opened_at"
+        )
     )
+    known = keyed_ledger(arrived_since(ledger, "loaded_at", None, until))
+    changes = _with_clearing(arrivals, narrow_to_batch(known, arrivals, "base_id")).where(_IS_ITEM)
+    if mark:
+        register = store.read(REGISTER)
+        entered = register.where(F.col("opened_at") == time_literal(mark))
+        still_open = register.where("cleared_at IS NULL").drop("cleared_at")
+        cleared = _with_clearing(still_open, arrived_since(known, "loaded_at", mark, until))
+        changes = absent_from(changes, entered, RECORD_KEY)
+        changes = changes.unionByName(cleared.where("cleared_at IS NOT NULL"))
+    if until == mark and changes.isEmpty():
+        return False
     with store.commit(loaded_until=str(until)) as change:
-        change.upsert(REGISTER, changes.drop("is_new"), RECORD_KEY)
+        change.upsert(REGISTER, changes, RECORD_KEY)
     return True
 
 
@@ -49,6 +57,12 @@ def read_register(store: Store, today: date) -> DataFrame:
     """Every item with the calendar days that it was open, or has been by ``today``."""
     closing_day = F.coalesce(F.col("cleared_at").cast("date"), F.lit(today))
     days_open = F.datediff(closing_day, F.col("opened_at").cast("date"))
-    return store.read(REGISTER).select(
+    items = store.read(REGISTER).where(_IS_ITEM)
+    return items.select(
         *RECORD_KEY, "doc_no", "opened_at", "cleared_at", days_open.alias("days_open")
     )
+
+
+def _with_clearing(items: DataFrame, rows: DataFrame) -> DataFrame:
+    first_loads = rows.groupBy(*MATCH_KEYS).agg(F.min("loaded_at").alias("cleared_at"))
+    return lookup(items, first_loads, MATCH_KEYS)

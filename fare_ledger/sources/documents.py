@@ -9,51 +9,87 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from fare_ledger.functions.feed_names import ANY_FEED_NAME
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.task_files import address_for_tasks, open_folder
-from fare_ledger.workspace import materialize
+from fare_ledger.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
 _RECEIPT = "file_name string, size_bytes bigint, sha256 string, written boolean"
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()}
+)
 _DRAFTS_SUFFIX = ".incoming"
+_LISTING_TASKS_PER_CORE = 4
 _BYTES_PER_TASK = 128 * 2**20
 
 # What writers leave beside the documents: folders of unfinished files, checksums and markers.
-_BOOKKEEPING = re.compile(r"/_temporary/|/\.[^/]+\.crc\Z|/_SUCCESS\Z")
+_BOOKKEEPING = re.compile(r"_temporary|\..+\.crc|_SUCCESS")
 
 
-def read_documents(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
-    """The files in and below a folder, as ``path``, ``file_name`` and ``xml_text``.
+def list_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table of the files in and below a folder, which tasks list one level at a time.
 
-    Files whose ``path`` within the folder is in ``known`` are left out, unread. Content is read as
-    UTF-8 whatever it declares. A file that is not UTF-8 reads as a single replacement character,
-    which no parser accepts.
+    It has each file's ``path`` within the folder, its ``size`` and ``modified`` time, and its
+    ``document``: the path of the feed that it is a part of, or else its own.
     """
     uri = address_for_tasks(spark, folder)
-    sizes = _list_files(*open_folder(uri))
-    paths = spark.createDataFrame(pa.table({"path": pa.array(list(sizes), pa.string())}))
-    if known is not None:
-        paths = paths.join(known, "path", "left_anti")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
+                yield _list_folder(system, root, path)
+
+    folders, levels = spark.range(0, 1, 1, 1).selectExpr("'' AS path"), []
+    while True:
+        entries = folders.mapInArrow(list_level, from_arrow_schema(_ENTRIES))
+        entries, subfolders = materialize_counting(entries, F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        if not subfolders:
+            break
+        tasks = min(subfolders, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        folders = entries.where("is_folder").select("path").repartition(tasks)
+    document = F.regexp_replace("path", rf"((?:\A|/){ANY_FEED_NAME})/[^/]+\z", "$1")
+    return reduce(DataFrame.unionByName, levels).withColumn("document", document)
+
+
+def read_documents(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> DataFrame:
+    """The files in and below a folder, as ``path``, ``document``, ``file_name`` and ``xml_text``.
+
+    Given some rows of :func:`list_documents`, only those files are opened. The parts of a feed all
+    have the feed's name. Content is read as UTF-8 whatever it declares. A file that is not UTF-8
+    reads as a single replacement character, which no parser accepts.
+    """
+    uri = address_for_tasks(spark, folder)
+    if listed is None:
+        listed = list_documents(spark, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(uri)
+        for batch in batches:
+            for number, path in enumerate(batch["path"].to_pylist()):
                 text = _decode(_read_file(system, f"{root}/{path}"))
-                yield pa.record_batch({"path": [path], "xml_text": [text]})
+                yield batch.slice(number, 1).append_column("xml_text", [text])
 
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
+    size = listed.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    file_name = F.substring_index("document", "/", -1).alias("file_name")
     return (
-        paths.repartition(tasks, "path")
-        .mapInArrow(read, "path string, xml_text string")
-        .selectExpr("path", "substring_index(path, '/', -1) AS file_name", "xml_text")
+        listed.select("path", "document")
+        .repartition(tasks, "path")
+        .mapInArrow(read, "path string, document string, xml_text string")
+        .select("path", "document", file_name, "xml_text")
     )
 
 
@@ -83,13 +119,18 @@ def write_documents(files: DataFrame, folder: str) -> DataFrame:
     return materialize(contents.mapInArrow(write, _RECEIPT))
 
 
-def _list_files(system: fs.FileSystem, root: str) -> dict[str, int]:
-    """The size of each document, by its path within the folder."""
-    return {
-        entry.path.removeprefix(f"{root}/"): entry.size
-        for entry in system.get_file_info(fs.FileSelector(root, recursive=True))
-        if entry.is_file and not _BOOKKEEPING.search(entry.path.removeprefix(root))
-    }
+def _list_folder(system: fs.FileSystem, root: str, path: str) -> pa.RecordBatch:
+    entries = [
+        {
+            "path": entry.path.removeprefix(f"{root}/"),
+            "is_folder": entry.type == fs.FileType.Directory,
+            "size": entry.size,
+            "modified": entry.mtime_ns,
+        }
+        for entry in system.get_file_info(fs.FileSelector(f"{root}/{path}" if path else root))
+        if not _BOOKKEEPING.fullmatch(entry.base_name)
+    ]
+    return pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
 def _read_file(system: fs.FileSystem, path: str) -> bytes:

@@ -14,9 +14,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from fare_ledger.operators.joins import present_in, unpartitioned
+from fare_ledger.operators.joins import narrow_to_batch, present_in, unpartitioned
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.workspace import verbatim
 
@@ -24,6 +24,9 @@ from fare_ledger.workspace import verbatim
 # thus stays in few folders, and its first version, which may be huge, is never rewritten.
 CHANGES_PER_MERGE = 16
 
+# Set in rows that only supersede others, and that readers never see.
+_MARKER = "only_clears_key"
+
 
 class Store:
     """The tables of one folder, and the job's ``progress``, as of the latest commit."""
@@ -49,7 +52,8 @@ class Store:
     ) -> DataFrame:
         """A table's committed rows. Given a schema, a table not yet written reads as empty.
 
-        ``keys_of`` narrows a table kept by :meth:`Change.upsert` to the keys that occur there.
+        ``keys_of`` narrows a table kept by :meth:`Change.upsert` to the keys that occur there. If
+        the first key is an integer by which the rows were written in order, little else is read.
         """
         if name not in self and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -95,11 +99,17 @@ class Change:
         """Add ``rows`` to the table."""
         return self._add(name, rows, partition_by=partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
+    ) -> DataFrame:
         """Let ``rows`` supersede all stored rows with the same keys, null being a key too.
 
-        Only these rows are written, so the cost follows the change and not the table.
+        The keys in ``cleared`` lose their stored rows even if they get no new ones. Only these rows
+        and keys are written, so the cost follows the change and not the table.
         """
+        if cleared is not None:
+            markers = cleared.select(*keys, F.lit(True).alias(_MARKER))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
         return self._add(name, rows, keys=keys)
 
     def merge_small_changes(self) -> None:
@@ -110,7 +120,7 @@ class Change:
                 merges = latest[0]["merges"]
                 if merges != latest[-1]["merges"]:
                     break
-                rows = _scan(self._store, name, table | {"versions": latest})
+                rows = _scan(self._store, name, table | {"versions": latest}, with_markers=True)
                 self.tables[name] = table | {"versions": older}
                 self._add(name, rows, table["keys"], table["partition_by"], merges + 1)
                 table = self.tables[name]
@@ -125,21 +135,31 @@ class Change:
     ) -> DataFrame:
         version = {"commit": self._number, "attempt": uuid.uuid4().hex, "merges": merges}
         rows.write.partitionBy(*partition_by).parquet(_version_folder(self._store, name, version))
-        table = {"schema": rows.schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+        schema = rows.drop(_MARKER).schema.jsonValue()
+        table = {"schema": schema, "keys": keys, "partition_by": partition_by}
         earlier = self.tables[name]["versions"] if name in self.tables else []
         self.tables[name] = table | {"versions": [*earlier, version]}
         return _scan(self._store, name, table | {"versions": [version]})
 
 
-def _scan(store: Store, name: str, table: dict, keys_of: DataFrame | None = None) -> DataFrame:
+def _scan(
+    store: Store,
+    name: str,
+    table: dict,
+    keys_of: DataFrame | None = None,
+    with_markers: bool = False,
+) -> DataFrame:
     schema, keys, versions = StructType.fromJson(table["schema"]), table["keys"], table["versions"]
     columns = schema.fieldNames()
+    schema.add(_MARKER, "boolean").add("commit", "long").add("attempt", "string")
     rows = (
-        store.spark.read.schema(schema.add("commit", "long").add("attempt", "string"))
+        store.spark.read.schema(schema)
         .option("basePath", f"{store.root}/{name}")
         .parquet(*(verbatim(_version_folder(store, name, version)) for version in versions))
     )
     if keys_of is not None:
+        if isinstance(schema[keys[0]].dataType, IntegralType):
+            rows = narrow_to_batch(rows, keys_of, keys[0])
         rows = present_in(rows, keys_of, keys)
     if keys and len(versions) > 1:
         updates = rows.where(F.col("commit") > versions[0]["commit"])
@@ -148,7 +168,9 @@ def _scan(store: Store, name: str, table: dict, keys_of: DataFrame | None = None
         superseded = F.expr(f"{same_keys} AND old.commit < new.latest")
         old, new = unpartitioned(rows).alias("old"), unpartitioned(latest).alias("new")
         rows = old.join(new, superseded, "left_anti")
-    return rows.selectExpr(*columns)
+    if with_markers:
+        return rows.selectExpr(*columns, _MARKER)
+    return (rows.where(F.isnull(_MARKER)) if keys else rows).selectExpr(*columns)
 
 
 def _version_folder(store: Store, name: str, version: dict) -> str:

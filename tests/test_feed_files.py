@@ -17,7 +17,8 @@ from fare_ledger.plans.export.queries import (
 )
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources import feeds
-from fare_ledger.sources.documents import read_documents
+from fare_ledger.sources.documents import list_documents, read_documents
+from fare_ledger.sources.task_files import SHARED_MOUNTS
 from tests.support import (
     add_part,
     at,
@@ -29,7 +30,6 @@ from tests.support import (
     frame,
     ledger_row,
     record,
-    table_of,
     tuples,
     write_tables,
 )
@@ -173,23 +173,36 @@ def test_a_folder_scan_keeps_any_name_and_notices_empty_files(spark, tmp_path):
     texts = {
         "a+b c.xml": "\N{BOM}<Ж/>\r\n",
         "x [1] %20 #Ж.xml": "",
-        "again/a+b c.xml": "",
+        "again/and again/a+b c.xml": "",
         "_10:23.xml.gz": "<LIST/>",
         ".xml": "<LIST/>",
     }
     for path, text in (texts | {"_SUCCESS": "", ".a.crc": "", "_temporary/part": "<LI"}).items():
-        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(text.encode())
     (tmp_path / "not utf-8.xml").write_bytes("<Ж/>".encode("cp1251"))
     texts["not utf-8.xml"] = "\N{REPLACEMENT CHARACTER}"
     assert bag(tuples(read_documents(spark, str(tmp_path)))) == bag(
-        (path, path.rpartition("/")[2], text) for path, text in texts.items()
+        (path, path, path.rpartition("/")[2], text) for path, text in texts.items()
     )
 
 
 def test_a_known_file_is_not_opened(spark, tmp_path):
     for name in ("old", "new"):
         (tmp_path / name).write_text(name)
-    files = read_documents(spark, str(tmp_path), table_of(spark, "path string", [("old",)]))
+    listed = list_documents(spark, str(tmp_path))
+    files = read_documents(spark, str(tmp_path), listed.where("path != 'old'"))
     (tmp_path / "old").unlink()
     assert tuples(files, "xml_text") == [("new",)]
+
+
+def test_a_cluster_does_not_deliver_to_each_machines_own_disk(
+    spark, tmp_path, monkeypatch, configure
+):
+    files = frame(spark, "feed_files", [document("a.xml", "<LIST/>")])
+    history.deliver_backlog(files, f"{tmp_path}/local")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    configure({SHARED_MOUNTS: f"{tmp_path}/mount"})
+    assert history.deliver_backlog(files, f"{tmp_path}/mount/inbox").count() == 1
+    with pytest.raises(ValueError, match="local to each machine"):
+        history.deliver_backlog(files, f"{tmp_path}/mounted not")

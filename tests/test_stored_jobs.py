@@ -8,7 +8,9 @@ from fare_ledger.plans import defaults
 from fare_ledger.plans.audits.queries import export_precheck
 from fare_ledger.plans.feeds.queries import operations_upsert
 from fare_ledger.plans.reconciliation.queries import reconcile_open_items
-from fare_ledger.schemas import JOURNAL_COLUMNS
+from fare_ledger.schemas import HISTORY_FEED, JOURNAL_COLUMNS
+from fare_ledger.sources import feeds
+from fare_ledger.sources import store as store_module
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables
@@ -26,6 +28,8 @@ from tests.support import (
     tuples,
 )
 
+LATER = at("2017-09-01")
+
 
 @pytest.fixture
 def tables(spark, awkward_dir):
@@ -50,13 +54,60 @@ def test_a_folder_is_ingested_once_and_its_damage_set_aside(tmp_path, reopen):
 
     operations = tuples(reopen().read(loads.OPERATIONS), "file_name", "position", "doc_no")
     assert sorted(operations) == [("a [1].xml", 2, "1"), ("b.xml", 1, "1")]
-    assert sorted(tuples(reopen().read(loads.QUARANTINE))) == [
+    assert sorted(tuples(reopen().read(loads.QUARANTINE).drop("document"))) == [
         ("a [1].xml", 1, "bad_time", "x"),
         ("cut.xml", None, "malformed", None),
         ("zero.xml", None, "zero_length", None),
     ]
 
 
+def test_a_file_that_was_caught_half_written_is_read_again(tmp_path, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "CHANGES_PER_MERGE", 2)
+    (tmp_path / "inbox").mkdir()
+    whole = f"<LIST>{record(doc_no='1')}{record(doc_no='2')}</LIST>"
+    for text, operations, rejects in [(whole[:30], 0, 1), (whole, 2, 0), ("<LIST/>", 0, 0)]:
+        (tmp_path / "inbox" / "a.xml").write_text(text)
+        assert loads.ingest_folder(f"{tmp_path}/inbox", reopen())
+        assert reopen().read(loads.OPERATIONS).count() == operations
+        assert reopen().read(loads.QUARANTINE).count() == rejects
+
+
+def test_a_rewritten_feed_supersedes_its_earlier_parts(spark, tmp_path, reopen, monkeypatch):
+    monkeypatch.setattr(feeds, "RECORDS_PER_FILE", 2)
+    name = "03_ophist_transport_31072017_235959.xml"
+    for numbers in ("12345", "678"):
+        messages = frame(spark, "message_journal", [{"doc_no": number} for number in numbers])
+        feeds.write_feed(messages, f"{tmp_path}/inbox/{name}", HISTORY_FEED)
+        loads.ingest_folder(f"{tmp_path}/inbox", reopen())
+    stored = tuples(reopen().read(loads.OPERATIONS), "file_name", "position", "doc_no")
+    assert list(map(sorted, zip(*stored))) == [[name] * 3, [1, 2, 3], ["6", "7", "8"]]
+
+
+def test_rows_that_land_in_the_last_loaded_second_are_not_lost(spark, reopen):
+    first, second, mark = ledger_row(1), ledger_row(2), at("2017-08-30 09:00")
+    for rows, until in [([first], mark), ([first] * 2, mark), ([first, first, second], LATER)]:
+        assert loads.load_ledger(frame(spark, "card_ledger", rows), reopen(), until)
+        stored = reopen().read(loads.LEDGER).drop("value_day")
+        assert bag(tuples(stored)) == bag(row.values() for row in rows)
+
+
+def test_the_register_sees_what_lands_in_its_last_second(spark, reopen):
+    def file(number):
+        ride = record(doc_no=number, value_date="30.08.2017 08:00:00", credit_wallet_no="W1")
+        return feed_file(number, ride, received_at="2017-08-30 09:00")
+
+    def update(files, rows, until):
+        sources = frame(spark, "feed_files", files), frame(spark, "card_ledger", rows)
+        wallets = frame(spark, "wallets", [{"wallet_no": "W1", "card_num": "C1"}])
+        changed = open_items.update_register(*sources, wallets, reopen(), until)
+        return changed, sorted(tuples(open_items.read_register(reopen(), LATER.date()), "doc_no"))
+
+    mark = at("2017-08-30 09:00")
+    assert update(map(file, "12"), [], mark) == (True, [("1",), ("2",)])
+    assert update(map(file, "12"), [], mark) == (False, [("1",), ("2",)])
+    assert update(map(file, "123"), [ledger_row(1)], LATER) == (True, [("2",), ("3",)])
+
+
 def test_documents_can_be_merged_in_any_order_and_after_a_crash(tables, reopen, monkeypatch):
     def crash(*_arguments):
         raise OSError("staged failure just before the commit")
