@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import parse_timestamp, time_literal
-from fare_ledger.operators.joins import absent_from, flag_presence, lookup
+from fare_ledger.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    absent_from,
+    covering,
+    flag_presence,
+    lookup,
+)
 from fare_ledger.operators.messages import journaled_ids
 from fare_ledger.operators.ranges import sums_per_range, within_ranges
 from fare_ledger.schemas import TOTAL
@@ -66,6 +72,17 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where("reason IS NOT NULL").drop("starts_at", "ends_at")
 
 
+def in_requested_periods(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Let the ledger's scan skip the times that a batch of requests does not ask for.
+
+    This only saves work for :func:`request_hits`, and a very large batch gets the whole ledger.
+    """
+    if requests.count() > MAX_BROADCAST_KEYS:
+        return ledger
+    periods = check_requests(requests).where("reason IS NULL").select("starts_at", "ends_at")
+    return ledger.where(covering(F.col("date_of"), periods.toDF("low", "high")))
+
+
 def request_hits(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct id, card, time and flag of the rows hit, with the smallest ``request_id``."""
     active = ledger.where("d = 0").select("id", "card_num", "date_of", "d")

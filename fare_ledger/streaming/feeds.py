@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
+from fare_ledger.functions.documents import base_id
 from fare_ledger.operators.accounts import book_entries
 from fare_ledger.operators.deliveries import as_versions, merge_versions
 from fare_ledger.operators.reconciliation import batch_findings
@@ -23,6 +24,7 @@ RECORDS = "records"
 BOOKINGS = "bookings"
 BALANCES = "balances"
 
+_BOOKING_KEY = ["place", "doc_no"]
 _RECORD_TYPES = {
     "file_name": "string",
     "position": "bigint",
@@ -100,12 +102,13 @@ def _read_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def _rebook(files: DataFrame, store: Store, change: Change) -> None:
-    versions = as_versions(parse_operations(files))
+    versions = _with_place(as_versions(parse_operations(files)))
     booked = versions.limit(0)
     if BOOKINGS in store:
         versions = materialize(versions)
         booked = materialize(store.read(BOOKINGS, keys_of=versions))
-    latest = change.upsert(BOOKINGS, merge_versions(versions.unionByName(booked)), ["doc_no"])
+    latest = _with_place(merge_versions(versions.unionByName(booked))).orderBy(*_BOOKING_KEY)
+    latest = change.upsert(BOOKINGS, latest, _BOOKING_KEY)
     signed = latest.selectExpr("*", "1 AS sign").unionByName(booked.selectExpr("*", "-1 AS sign"))
     amounts = (f"sign * {side} AS {side}" for side in ("credited", "debited"))
     movements = _add_up(book_entries(signed).selectExpr("wallet_no", "sign AS entries", *amounts))
@@ -113,6 +116,11 @@ def _rebook(files: DataFrame, store: Store, change: Change) -> None:
     change.upsert(BALANCES, _add_up(movements.unionByName(before)), ["wallet_no"])
 
 
+def _with_place(documents: DataFrame) -> DataFrame:
+    """Add the number by which bookings are ordered, so that those of a batch lie close together."""
+    return documents.withColumn("place", F.coalesce(base_id(F.col("doc_no")), F.lit(-1)))
+
+
 def _add_up(movements: DataFrame) -> DataFrame:
     return movements.groupBy("wallet_no").agg(
         F.sum("entries").alias("entries"),

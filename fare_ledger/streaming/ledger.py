@@ -8,9 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
 from fare_ledger.jobs.corrections import INVALID_REQUESTS, LEDGER
-from fare_ledger.operators.deactivation import hit_ids, invalid_requests, request_hits
+from fare_ledger.operators.deactivation import (
+    hit_ids,
+    in_requested_periods,
+    invalid_requests,
+    request_hits,
+)
 from fare_ledger.operators.joins import lookup, narrow_to_batch
-from fare_ledger.operators.messages import pending_messages, with_ledger_id
+from fare_ledger.operators.messages import journaled_ids, pending_messages, with_ledger_id
 from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.session import concurrently
@@ -18,28 +23,37 @@ from fare_ledger.sources.store import Change, Store
 from fare_ledger.streaming.sinks import merge_into_store
 
 OUTBOX = "outbox"
+JOURNALED_IDS = "journaled_ids"
 DAILY_TOTALS = "daily_totals"
 
 
 def fill_outbox(
     ledger: DataFrame, journal: DataFrame, wallets: DataFrame, fare: Decimal, folder: str
 ) -> DataStreamWriter:
-    """Append a message for each arriving row that is not journaled; equal messages only once."""
+    """Append a message for each arriving row that is not journaled; equal messages only once.
+
+    The journal's ids and the outbox are stored in id order, so a batch reads only the ranges that
+    its own ids lie in. The ids are stored anew only if the journal has grown since the last start.
+    """
+    store, journal_rows = Store(ledger.sparkSession, folder), journal.count()
+    if store.progress.get("journal_rows") != journal_rows:
+        ids = journaled_ids(journal).distinct().orderBy("id")
+        store.snapshot(JOURNALED_IDS, ids, journal_rows=journal_rows)
 
     def append_new(batch: DataFrame, store: Store, change: Change) -> None:
-        sent = narrow_to_batch(with_ledger_id(journal), batch, "id")
-        messages = pending_messages(batch, sent, wallets, fare).distinct()
+        sent = narrow_to_batch(store.read(JOURNALED_IDS), batch, "id")
+        messages = pending_messages(batch, sent.selectExpr("string(id) AS doc_no"), wallets, fare)
+        messages = with_ledger_id(messages).distinct()
         if OUTBOX in store:
-            stored = narrow_to_batch(with_ledger_id(store.read(OUTBOX)), batch, "id")
-            messages = messages.subtract(stored.drop("id"))
-        change.append(OUTBOX, messages)
+            messages = messages.subtract(narrow_to_batch(store.read(OUTBOX), batch, "id"))
+        change.append(OUTBOX, messages.orderBy("id", "value_date"))
 
     return merge_into_store(ledger, folder, append_new)
 
 
 def stored_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of :func:`fill_outbox`."""
-    return Store(spark, folder).read(OUTBOX, ddl(OPERATION_TYPES))
+    return Store(spark, folder).read(OUTBOX, ddl(OPERATION_TYPES)).drop("id")
 
 
 def keep_daily_totals(ledger: DataFrame, folder: str) -> DataStreamWriter:
@@ -77,13 +91,15 @@ def apply_arriving_requests(
 ) -> DataStreamWriter:
     """Apply requests to the folder's ledger, which starts as a copy of ``ledger``.
 
-    A batch writes only the rows of the ids that it hits, and sets its invalid requests aside.
+    The copy is in order of time, which is roughly that of id. A batch reads the periods that it
+    asks for and the ids that it hits, writes only those rows, and sets invalid requests aside.
     """
-    Store(ledger.sparkSession, folder).seed(LEDGER, ledger)
+    Store(ledger.sparkSession, folder).seed(LEDGER, ledger.orderBy("date_of", "id"))
 
     def apply(batch: DataFrame, store: Store, change: Change) -> None:
-        current = store.read(LEDGER)
-        affected = lookup(current, hit_ids(request_hits(current, batch)), ["id"], "left_semi")
+        hits = request_hits(in_requested_periods(store.read(LEDGER), batch), batch)
+        ids = hit_ids(hits)
+        affected = lookup(narrow_to_batch(store.read(LEDGER), ids, "id"), ids, ["id"], "left_semi")
         concurrently(
             store.spark,
             lambda: change.upsert(LEDGER, affected.withColumn("d", F.lit(1)), ["id"]),

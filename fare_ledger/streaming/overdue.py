@@ -43,7 +43,8 @@ def overdue_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _update_verdicts(events: DataFrame, store: Store, change: Change) -> None:
-    messages = change.append(EXPORTS, events.where("batch_cutoff IS NOT NULL").drop("loaded_at"))
+    messages = events.where("batch_cutoff IS NOT NULL").drop("loaded_at")
+    messages = change.append(EXPORTS, messages.distinct().orderBy("id", "batch_cutoff"))
     previous = F.lit(store.progress.get("latest_cutoff")).cast("timestamp_ntz")
     latest = messages.select(F.greatest(F.max("batch_cutoff"), previous).cast("string")).first()[0]
     change.progress["latest_cutoff"] = latest
