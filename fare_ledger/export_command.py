@@ -43,6 +43,7 @@ class Settings:
     target_dir: str
     log_dir: str
     run_time: datetime = field(default_factory=datetime.now)
+    ledger_dir: str | None = None
 
     @classmethod
     def load(cls, path: str) -> "Settings":
@@ -50,10 +51,12 @@ class Settings:
             return cls(**tomllib.load(file))
 
     @classmethod
-    def under(cls, folder: str, data_dir: str, run_time: datetime) -> "Settings":
+    def under(
+        cls, folder: str, data_dir: str, run_time: datetime, ledger_dir: str | None = None
+    ) -> "Settings":
         """Settings that keep all output side by side in one folder."""
         outputs = (f"{folder}/{name}" for name in ("journal", "report", "target", "log"))
-        return cls(data_dir, *outputs, run_time)
+        return cls(data_dir, *outputs, run_time, ledger_dir)
 
 
 def run(
@@ -69,7 +72,7 @@ def run(
             if len(arguments) != 1:
                 raise ValueError("expected exactly one argument, the fare of an SL ride")
             fare = parse_amount_argument(arguments[0])
-            tables = Tables(spark, settings.data_dir)
+            tables = Tables(spark, settings.data_dir, settings.ledger_dir)
             store = open_journal(tables, settings.journal_dir)
             export = Export(tables, store, settings.report_dir, settings.target_dir, deliver)
             export.run(settings.run_time, fare)

@@ -7,13 +7,18 @@ from fare_ledger.operators.deactivation import card_hits, deactivate, invalid_re
 from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Store
+from fare_ledger.sources.tables import LEDGER, Tables, read_ledger
 
-LEDGER = "ledger"
 INVALID_REQUESTS = "invalid_requests"
 JOURNAL = "journal"
 DROPPED_MESSAGES = "dropped_messages"
 
 
+def current_ledger(tables: Tables, store: Store) -> DataFrame:
+    """What the next correction starts from: the store's ledger, or at first the input table."""
+    return read_ledger(store) if LEDGER in store else tables.ledger
+
+
 def apply_deactivation(
     ledger: DataFrame, store: Store, card_num: str, date_from: str, date_to: str
 ) -> DataFrame:

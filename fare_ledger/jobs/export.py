@@ -14,25 +14,21 @@ from fare_ledger.functions.feed_names import feed_name_at
 from fare_ledger.functions.times import cutoff_of, time_literal
 from fare_ledger.operators.feed_content import client_entries, history_entries, wallet_entries
 from fare_ledger.operators.messages import batch_messages, pending_rows
-from fare_ledger.schemas import (
-    CLIENT_FEED,
-    HISTORY_FEED,
-    TABLES,
-    TOTAL,
-    WALLET_FEED,
-    FeedLayout,
-    ddl,
-)
+from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, TOTAL, WALLET_FEED, FeedLayout
 from fare_ledger.session import concurrently
 from fare_ledger.sources.feeds import deliver_feed, feed_figures, write_feed
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import (
+    MESSAGES,
+    OPENING_JOURNAL,
+    Tables,
+    committed_messages,
+    read_journal,
+)
 from fare_ledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-OPENING_JOURNAL = "opening_journal"
-MESSAGES = "messages"
 MANIFEST = "manifest"
 
 _MANIFEST_SCHEMA = (
@@ -47,21 +43,19 @@ def open_journal(tables: Tables, folder: str) -> Store:
     return store
 
 
-def committed_messages(store: Store) -> DataFrame:
-    """The messages that have been committed since the store was opened."""
-    return store.read(MESSAGES, ddl(TABLES["message_journal"]))
-
-
-def read_journal(store: Store) -> DataFrame:
-    """The whole stored journal: the rows it was opened with and all committed since."""
-    return store.read(OPENING_JOURNAL).unionByName(committed_messages(store))
-
-
 def append_messages(tables: Tables, store: Store, cutoff: datetime, fare: Decimal) -> DataFrame:
-    """Commit the pending messages up to ``cutoff`` without writing feeds, and return them."""
+    """Commit the pending messages up to ``cutoff`` for its export to deliver, and return them.
+
+    Raises ``ValueError`` if there are any although that export has been made.
+    """
     messages = batch_messages(tables.ledger, read_journal(store), tables.wallets, cutoff, fare)
     with store.commit() as change:
-        return change.append(MESSAGES, messages)
+        messages = change.append(MESSAGES, messages)
+        if str(cutoff) not in store.progress.get("cutoffs", []):
+            change.progress["undelivered"] = sorted(_undelivered(store) | {str(cutoff)})
+        elif not messages.isEmpty():
+            raise ValueError(f"cutoff {cutoff} is exported already; use a later one")
+    return messages
 
 
 def manifest_of(store: Store, cutoff: datetime) -> DataFrame:
@@ -109,15 +103,23 @@ class Export:
         if str(cutoff) in committed:
             log.info("cutoff %s is already committed; nothing to do", cutoff)
             return False
+        undelivered = _undelivered(self.store)
+        if (oldest := min(undelivered, default=str(cutoff))) < str(cutoff):
+            raise ValueError(f"the messages created for cutoff {oldest} must be exported first")
         log.info("exporting cutoff %s at a fare of %s", cutoff, fare)
         wallets = self.tables.wallets
         messages = batch_messages(ledger, journal, wallets, cutoff, fare)
         with self.store.commit(cutoffs=[*committed, str(cutoff)]) as change:
             # The feed is made from the messages as written, so the two cannot differ.
+            messages = change.append(MESSAGES, messages)
+            if str(cutoff) in undelivered:
+                of_batch = F.col("batch_cutoff") == time_literal(cutoff)
+                messages = messages.unionByName(committed_messages(self.store).where(of_batch))
+                change.progress["undelivered"] = sorted(undelivered - {str(cutoff)})
             feeds = [
                 (CLIENT_FEED, client_entries(self.tables.holders, cutoff)),
                 (WALLET_FEED, wallet_entries(wallets, cutoff)),
-                (HISTORY_FEED, history_entries(change.append(MESSAGES, messages))),
+                (HISTORY_FEED, history_entries(messages)),
             ]
             change.append(MANIFEST, self._publish(feeds, cutoff))
         log.info("committed cutoff %s", cutoff)
@@ -150,3 +152,8 @@ class Export:
                 )
             )
         return spark.range(0, 1, 1, 1).select(F.inline(F.array(*manifest)))
+
+
+def _undelivered(store: Store) -> set[str]:
+    """The cutoffs for which messages have been created ahead of their export."""
+    return set(store.progress.get("undelivered", []))

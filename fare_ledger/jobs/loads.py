@@ -20,9 +20,9 @@ from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
 from fare_ledger.sources.documents import list_documents, read_documents
 from fare_ledger.sources.store import Store
+from fare_ledger.sources.tables import LEDGER
 from fare_ledger.workspace import materialize, materialize_counting
 
-LEDGER = "ledger"
 OPERATIONS = "operations"
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"

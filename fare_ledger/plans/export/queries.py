@@ -1,4 +1,8 @@
-"""Queries that make messages and feeds and get them to the receiver."""
+"""Queries that make messages and feeds and get them to the receiver.
+
+``ledger_dir`` and ``journal_dir`` name stores whose corrected ledger and extended journal take the
+place of the input tables.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -25,7 +29,7 @@ from fare_ledger.schemas import (
 )
 from fare_ledger.sources.feeds import deliver_feed, read_feed, write_feed
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import Tables, committed_messages, read_journal
 from fare_ledger.workspace import materialize, new_folder
 
 
@@ -35,11 +39,12 @@ def daily_export(
     *,
     run_time: datetime = defaults.RUN_TIME,
     fare: str = "19",
+    ledger_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole daily export as the scheduler would, and return its manifest."""
     out_dir = out_dir or new_folder(spark, "export")
-    settings = export_command.Settings.under(out_dir, data_dir, run_time)
+    settings = export_command.Settings.under(out_dir, data_dir, run_time, ledger_dir)
     if export_command.run(spark, settings, [fare]) != export_command.SUCCEEDED:
         raise RuntimeError(f"the export failed; its log is in {settings.log_dir}")
     return export.manifest_of(Store(spark, settings.journal_dir), cutoff_of(run_time))
@@ -64,7 +69,7 @@ def daily_export_restart(
         status = export_command.run(spark, settings, [fare], deliver)
         if status != expected:
             raise RuntimeError(f"the start at fare {fare} ended with {status}, not {expected}")
-    return batch_figures(export.read_journal(Store(spark, settings.journal_dir)))
+    return batch_figures(read_journal(Store(spark, settings.journal_dir)))
 
 
 def export_catch_up(
@@ -74,15 +79,16 @@ def export_catch_up(
     first_run: datetime = defaults.FIRST_MISSED_RUN,
     last_run: datetime = defaults.RUN_TIME,
     fare: Decimal = defaults.FARE,
+    ledger_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Make up for missed days with one export per day, and return the messages of those days."""
     out_dir = out_dir or new_folder(spark, "export")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir)
     store = export.open_journal(tables, f"{out_dir}/journal")
     job = export.Export(tables, store, f"{out_dir}/report", f"{out_dir}/target")
     cutoffs = map(time_literal, job.catch_up(first_run, last_run, fare))
-    return export.committed_messages(store).where(F.col("batch_cutoff").isin(*cutoffs))
+    return committed_messages(store).where(F.col("batch_cutoff").isin(*cutoffs))
 
 
 def create_messages(
@@ -91,11 +97,12 @@ def create_messages(
     *,
     cutoff: datetime = defaults.CUTOFF,
     fare: Decimal = defaults.FARE,
+    ledger_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Append a message for each ledger row not yet exported to a stored journal; return them."""
     out_dir = out_dir or new_folder(spark, "messages")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir)
     store = export.open_journal(tables, f"{out_dir}/journal")
     return export.append_messages(tables, store, cutoff, fare)
 
@@ -126,10 +133,16 @@ def wallet_feed(
     return _typed_like(read_feed(spark, path, WALLET_FEED), "wallets")
 
 
-def history_feed(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def history_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    journal_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Write the history feed of every batch in the journal, and return their text as read back."""
     out_dir = out_dir or new_folder(spark, "history")
-    history.archive_history(Tables(spark, data_dir).journal, out_dir)
+    history.archive_history(Tables(spark, data_dir, journal_dir=journal_dir).journal, out_dir)
     return read_feed(spark, out_dir, HISTORY_FEED)
 
 
@@ -160,6 +173,8 @@ def feed_rewrite(
     *,
     first_day: date = date(2017, 8, 1),
     last_day: date = date(2017, 8, 31),
+    ledger_dir: str | None = None,
+    journal_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Archive the history feeds, then reissue a period's without deactivated transactions.
@@ -167,17 +182,21 @@ def feed_rewrite(
     Returns the records and total of every feed that the folder finally holds.
     """
     out_dir = out_dir or new_folder(spark, "history")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir, journal_dir)
     history.archive_history(tables.journal, out_dir)
     history.reissue_history(tables.journal, tables.ledger, out_dir, first_day, last_day)
     return history.archive_figures(spark, out_dir)
 
 
 def resend_missing_operations(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    journal_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write supplementary feeds with the journaled messages that never arrived intact."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, journal_dir=journal_dir)
     operations = parse_operations(tables.files)
     missing = materialize(feed_content.never_arrived(tables.journal, operations))
     history.offer_resends(missing, out_dir or new_folder(spark, "resend"))
@@ -189,10 +208,12 @@ def reversal_feed(
     data_dir: str,
     *,
     cutoff: datetime = defaults.CUTOFF,
+    ledger_dir: str | None = None,
+    journal_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write a feed that cancels the exported messages of transactions since deactivated."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir, journal_dir)
     reversals = materialize(feed_content.reversals(tables.journal, tables.ledger))
     _write_named_feed(feed_content.history_entries(reversals), HISTORY_FEED, cutoff, out_dir)
     return reversals

@@ -12,7 +12,7 @@ from fare_ledger.operators import deactivation, ledger_checks
 from fare_ledger.plans import defaults
 from fare_ledger.sources.statements import run_statement
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import LEDGER, Tables
 from fare_ledger.workspace import new_folder
 
 CARD_ACTIVITY = """
@@ -46,9 +46,12 @@ def deactivate_card(
     date_to: str = "01.06.2017",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Soft-delete one card's rows of a period, and return the ledger as newly stored."""
+    """Soft-delete one card's rows of a period, and return the ledger as newly stored.
+
+    Corrections that were committed to ``out_dir`` earlier stay in force.
+    """
     store = Store(spark, out_dir or new_folder(spark, "ledger"))
-    ledger = Tables(spark, data_dir).ledger
+    ledger = corrections.current_ledger(Tables(spark, data_dir), store)
     return corrections.apply_deactivation(ledger, store, card_num, date_from, date_to)
 
 
@@ -58,7 +61,8 @@ def deactivate_cards_bulk(
     """Apply all deactivation requests in one update, and return the ledger as newly stored."""
     tables = Tables(spark, data_dir)
     store = Store(spark, out_dir or new_folder(spark, "ledger"))
-    return corrections.apply_requests(tables.ledger, tables.requests, store)
+    ledger = corrections.current_ledger(tables, store)
+    return corrections.apply_requests(ledger, tables.requests, store)
 
 
 def deactivation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,7 @@ def ledger_incremental_load(
     months = loads.monthly_increments(ledger, "loaded_at")
     for _, until in [*months, months[-1]]:
         loads.load_ledger(ledger, store, until)
-    return ledger_checks.day_figures(store.read(loads.LEDGER))
+    return ledger_checks.day_figures(store.read(LEDGER))
 
 
 def parameterized_ledger_query(

@@ -19,6 +19,7 @@ from fare_ledger.operators import accounts, matching, reconciliation
 from fare_ledger.operators.joins import narrow_to_batch
 from fare_ledger.operators.records import check_records, parse_operations
 from fare_ledger.plans import defaults
+from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import Tables, read_feed_files
 from fare_ledger.workspace import new_folder
@@ -28,18 +29,26 @@ def reconcile(
     spark: SparkSession,
     data_dir: str,
     *,
+    feeds_dir: str | None = None,
     files_like: str | None = None,
     debit_type: str = RIDE_TYPE,
+    card_rule: str | CardLayouts = "register",
     strict: bool = False,
+    ledger_dir: str | None = None,
+    journal_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """List, in order, the delivered operations that have no matching ledger row.
 
-    The whole archive is reconciled, or the files whose names match the SQL pattern ``files_like``.
-    Unusable files and bad records are logged and stored under ``out_dir``; with ``strict`` they
-    fail the query. ``debit_type`` is the transaction type whose card is on the debit side.
+    The files are those of the archive or of the folder ``feeds_dir``: all, or those whose names
+    match the SQL pattern ``files_like``. Unusable files and bad records are logged and stored under
+    ``out_dir``; with ``strict`` they fail the query. ``debit_type`` is the transaction type whose
+    card is on the debit side. ``card_rule`` is ``register`` to look cards up in the wallets table,
+    and ``layouts``, or a mapping of own layouts, to compute them from the wallet numbers.
+    ``ledger_dir`` and ``journal_dir`` name stores to use in place of those input tables.
     """
-    found = _discrepancies(Tables(spark, data_dir), files_like, debit_type, strict, out_dir)
+    tables = Tables(spark, data_dir, ledger_dir, journal_dir)
+    found = _discrepancies(tables, feeds_dir, files_like, debit_type, card_rule, strict, out_dir)
     return reconciliation.sorted_report(*found)
 
 
@@ -47,13 +56,18 @@ def unmatched_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    feeds_dir: str | None = None,
     files_like: str | None = None,
     debit_type: str = RIDE_TYPE,
+    card_rule: str | CardLayouts = "register",
     strict: bool = False,
+    ledger_dir: str | None = None,
+    journal_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Count and total the report of :func:`reconcile` per file and transaction type."""
-    found = _discrepancies(Tables(spark, data_dir), files_like, debit_type, strict, out_dir)
+    tables = Tables(spark, data_dir, ledger_dir, journal_dir)
+    found = _discrepancies(tables, feeds_dir, files_like, debit_type, card_rule, strict, out_dir)
     return reconciliation.summarize_report(*found)
 
 
@@ -142,19 +156,35 @@ def keyed_operations(tables: Tables) -> DataFrame:
     return matching.with_ledger_keys(parse_operations(tables.files), tables.wallets)
 
 
+def _card_mapping(tables: Tables, card_rule: str | CardLayouts) -> matching.CardMapping:
+    if card_rule == "register":
+        return tables.wallets
+    if card_rule == "layouts":
+        return decode_card
+    if isinstance(card_rule, str):
+        raise ValueError(f"expected the card rule 'register' or 'layouts', got {card_rule!r}")
+    return partial(decode_card, layouts=card_rule)
+
+
 def _discrepancies(
-    tables: Tables, files_like: str | None, debit_type: str, strict: bool, out_dir: str | None
+    tables: Tables,
+    feeds_dir: str | None,
+    files_like: str | None,
+    debit_type: str,
+    card_rule: str | CardLayouts,
+    strict: bool,
+    out_dir: str | None,
 ) -> tuple[DataFrame, DataFrame]:
     """The unmatched operations, and the journal rows that can bear on them."""
     store = Store(tables.spark, out_dir or new_folder(tables.spark, "reconciliation"))
+    cards = _card_mapping(tables, card_rule)
+    files = read_documents(tables.spark, feeds_dir) if feeds_dir else tables.files
     if files_like is None:
-        checked = check_records(tables.files)
-        found = reconciliation.findings(checked, tables.ledger, tables.wallets, debit_type)
+        found = reconciliation.findings(check_records(files), tables.ledger, cards, debit_type)
         return store_findings(found, store, strict), tables.journal
-    files = tables.files.where(F.col("file_name").like(files_like))
+    files = files.where(F.col("file_name").like(files_like))
     if files.isEmpty():
         raise ValueError(f"no file is named like {files_like!r}, so nothing was reconciled")
-    checked = check_records(files)
-    found = reconciliation.batch_findings(checked, tables.ledger, tables.wallets, debit_type)
+    found = reconciliation.batch_findings(check_records(files), tables.ledger, cards, debit_type)
     unmatched = store_findings(found, store, strict)
     return unmatched, narrow_to_batch(tables.journal, unmatched, "doc_no")

@@ -1,6 +1,7 @@
 """The results of the queries, stated a second time in plain SQL for DuckDB."""
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,6 +12,12 @@ def sql_file(query: Callable) -> Path:
 
 
 def stated_in_sql(query: Callable) -> str:
-    """A statement over the input tables that gives the query's rows for its default parameters."""
+    """A statement over the input tables that gives the query's rows for its default parameters.
+
+    The documents are those of ``feed_files``, unless the SQL starts with ``-- archive: <table>``.
+    """
     terms = Path(__file__).with_name("shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{sql_file(query).read_text(encoding='utf-8')})"
+    statement = sql_file(query).read_text(encoding="utf-8")
+    if archive := re.match(r"-- archive: (\w+)", statement):
+        terms = terms.replace("FROM feed_files", f"FROM {archive[1]}")
+    return f"{terms}SELECT * FROM (\n{statement})"

@@ -15,6 +15,8 @@ OPERATION_TYPES = {
     "credit_wallet_no": "string",
 }
 
+_ARCHIVE_TYPES = {"file_name": "string", "received_at": "timestamp_ntz", "xml_text": "string"}
+
 TABLES = {
     "card_ledger": {
         "id": "bigint",
@@ -28,7 +30,8 @@ TABLES = {
         "loaded_at": "timestamp_ntz",
     },
     "message_journal": {**OPERATION_TYPES, "batch_cutoff": "timestamp_ntz"},
-    "feed_files": {"file_name": "string", "received_at": "timestamp_ntz", "xml_text": "string"},
+    "feed_files": _ARCHIVE_TYPES,
+    "partner_files": _ARCHIVE_TYPES,
     "wallets": {
         "wallet_no": "string",
         "card_num": "string",

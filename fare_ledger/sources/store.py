@@ -55,9 +55,11 @@ class Store:
         ``keys_of`` narrows a table kept by :meth:`Change.upsert` to the keys that occur there. If
         the first key is an integer by which the rows were written in order, little else is read.
         """
-        if name not in self and schema is not None:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return _scan(self, name, self._state["tables"][name], keys_of)
+        if name in self:
+            return _scan(self, name, self._state["tables"][name], keys_of)
+        if schema is None:
+            raise FileNotFoundError(f"no table {name!r} has been committed in {self.root}")
+        return self.spark.createDataFrame([], schema).limit(0)
 
     @contextmanager
     def commit(self, **progress: Any) -> Iterator["Change"]:

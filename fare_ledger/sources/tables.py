@@ -1,12 +1,17 @@
-"""The input tables, stored as ``<folder>/<name>.parquet``."""
+"""The input tables, stored as ``<folder>/<name>.parquet``, and the versions that jobs keep."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.schemas import TABLES, ddl
+from fare_ledger.sources.store import Store
 from fare_ledger.workspace import verbatim
 
+LEDGER = "ledger"
+OPENING_JOURNAL = "opening_journal"
+MESSAGES = "messages"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -23,14 +28,16 @@ def read_table_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def read_feed_files(spark: SparkSession, folder: str, splits_per_core: int = 1) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, folder: str, splits_per_core: int = 1, table: str = "feed_files"
+) -> DataFrame:
     """Read the archived documents so that every core gets some of them to parse.
 
     XML compresses so well that much work can fit in one split. A scan with enough splits is left
     alone, so a large archive is never shuffled. A job that goes on to select a part of the files
     should ask for more splits.
     """
-    files, cores = read_table(spark, folder, "feed_files"), spark.sparkContext.defaultParallelism
+    files, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= cores * splits_per_core:
         return files
     return files.repartition(cores, "file_name")
@@ -42,19 +49,44 @@ def read_feed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(spark.sparkContext.defaultParallelism, "file_name")
 
 
+def read_ledger(store: Store) -> DataFrame:
+    """A stored ledger, without the columns that the job which keeps it has added."""
+    return store.read(LEDGER).select(*TABLES["card_ledger"])
+
+
+def committed_messages(store: Store) -> DataFrame:
+    """The messages that have been committed since a journal's store was opened."""
+    return store.read(MESSAGES, ddl(TABLES["message_journal"]))
+
+
+def read_journal(store: Store) -> DataFrame:
+    """The whole stored journal: the rows it was opened with and all committed since."""
+    return store.read(OPENING_JOURNAL).unionByName(committed_messages(store))
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one folder, each opened when it is asked for."""
+    """The input tables of one folder, each opened when it is asked for.
+
+    ``ledger_dir`` and ``journal_dir`` name the stores that corrections and exports commit to. If
+    given, their latest commit takes the place of the input table, and it must exist.
+    """
 
     spark: SparkSession
     folder: str
+    ledger_dir: str | None = None
+    journal_dir: str | None = None
 
     @property
     def ledger(self) -> DataFrame:
+        if self.ledger_dir:
+            return read_ledger(Store(self.spark, self.ledger_dir))
         return read_table(self.spark, self.folder, "card_ledger")
 
     @property
     def journal(self) -> DataFrame:
+        if self.journal_dir:
+            return read_journal(Store(self.spark, self.journal_dir))
         return read_table(self.spark, self.folder, "message_journal")
 
     @property

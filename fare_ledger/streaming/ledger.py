@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
-from fare_ledger.jobs.corrections import INVALID_REQUESTS, LEDGER
+from fare_ledger.jobs.corrections import INVALID_REQUESTS
 from fare_ledger.operators.deactivation import (
     hit_ids,
     in_requested_periods,
@@ -20,6 +20,7 @@ from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
+from fare_ledger.sources.tables import LEDGER
 from fare_ledger.streaming.sinks import merge_into_store
 
 OUTBOX = "outbox"

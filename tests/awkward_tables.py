@@ -57,6 +57,7 @@ def awkward_tables(seed, size=400):
             {"wallet_no": "AG1", "merchant_name": "A & B", "merchant_kind": None},
         ],
         "tran_types": [{"tran_type": name} for name in (RIDE_TYPE, "top_up", "transfer")],
+        "partner_files": _files(draw, journal),
     }
 
 

@@ -14,12 +14,28 @@ from fare_ledger.operators.ledger_checks import failing_rows
 from fare_ledger.operators.matching import unmatched, with_ledger_keys
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.plans import defaults
-from fare_ledger.plans.export.queries import create_messages, daily_export, export_catch_up
+from fare_ledger.plans.export.queries import (
+    create_messages,
+    daily_export,
+    export_catch_up,
+    history_feed,
+)
+from fare_ledger.plans.ledger.queries import deactivate_card
+from fare_ledger.plans.reconciliation.queries import reconcile
 from fare_ledger.sources.documents import read_documents
 from fare_ledger.sources.feeds import deliver_feed
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
-from tests.support import at, bag, data_files, ledger_row, tuples, write_tables
+from fare_ledger.sources.tables import MESSAGES, Tables, committed_messages, read_journal
+from tests.support import (
+    add_part,
+    at,
+    bag,
+    data_files,
+    fields_per_feed,
+    ledger_row,
+    tuples,
+    write_tables,
+)
 
 CLIENTS, WALLETS, HISTORY = FEEDS = [
     f"{feed}_transport_31082017_235959.xml" for feed in ("01_client", "02_wallet", "03_ophist")
@@ -67,7 +83,7 @@ def test_feeds_are_delivered_in_order_before_the_commit(spark, settings):
 
     def deliver(spark, source, target, layout):
         written = sorted(path.name for path in Path(settings.report_dir).iterdir())
-        committed = export.MESSAGES in Store(spark, settings.journal_dir)
+        committed = MESSAGES in Store(spark, settings.journal_dir)
         seen.append((Path(target).name, written, committed))
         deliver_feed(spark, source, target, layout)
 
@@ -85,11 +101,11 @@ def test_feeds_are_delivered_in_order_before_the_commit(spark, settings):
 def test_a_failed_run_is_replaced_and_a_committed_one_is_not(spark, settings):
     assert export_command.run(spark, settings, ["91.00"], failing_at(HISTORY)) == FAILED
     store = Store(spark, settings.journal_dir)
-    assert tuples(export.read_journal(store), "doc_no") == [("1_1",)]
+    assert tuples(read_journal(store), "doc_no") == [("1_1",)]
     assert export.manifest_of(store, defaults.CUTOFF).count() == 0
 
     assert export_command.run(spark, settings, ["19.00"]) == SUCCEEDED
-    messages = export.committed_messages(Store(spark, settings.journal_dir))
+    messages = committed_messages(Store(spark, settings.journal_dir))
     assert sorted(tuples(messages, "doc_no", "credit_value")) == [("2", 19), ("3", 10)]
     for folder in (settings.report_dir, settings.target_dir):
         sent = [(entry["DOCNO"], entry["CREDITVALUE"]) for entry in delivered(folder, HISTORY)]
@@ -131,7 +147,7 @@ def test_a_feed_that_was_damaged_on_the_way_fails_the_run(spark, settings, lost)
             Path(target, name).write_text(re.sub(lost, "", text.decode(), count=1))
 
     assert export_command.run(spark, settings, ["19"], lossy) == FAILED
-    assert export.MESSAGES not in Store(spark, settings.journal_dir)
+    assert MESSAGES not in Store(spark, settings.journal_dir)
     assert len(data_files(settings.target_dir)) == len(FEEDS)
 
 
@@ -153,7 +169,40 @@ def test_the_command_takes_its_folders_from_a_settings_file(spark, settings, tmp
 def test_creating_messages_again_adds_nothing(spark, data_dir, tmp_path):
     counts = [create_messages(spark, data_dir, out_dir=f"{tmp_path}/out").count() for _ in range(2)]
     assert counts == [2, 0]
-    assert export.read_journal(Store(spark, f"{tmp_path}/out/journal")).count() == 3
+    assert read_journal(Store(spark, f"{tmp_path}/out/journal")).count() == 3
+
+
+def test_messages_created_ahead_are_delivered_by_their_export(spark, data_dir, tmp_path):
+    out_dir = f"{tmp_path}/out"
+    create_messages(spark, data_dir, out_dir=out_dir)
+    with pytest.raises(RuntimeError):
+        daily_export(spark, data_dir, run_time=at("2017-09-02 10:00"), out_dir=out_dir)
+    daily_export(spark, data_dir, out_dir=out_dir)
+    assert fields_per_feed(f"{out_dir}/target", "DOCNO")[HISTORY] == ["2", "3"]
+    add_part(data_dir, "card_ledger", [ledger_row(5)])
+    with pytest.raises(ValueError, match="exported already"):
+        create_messages(spark, data_dir, out_dir=out_dir)
+
+
+def test_corrections_export_and_reconciliation_build_on_one_another(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        card_ledger=[ledger_row(n, card_num=f"C{n}", debit_wallet_no=f"W{n}") for n in range(4)],
+        wallets=[{"wallet_no": f"W{n}", "card_num": f"C{n}"} for n in range(3)],
+    )
+    stores = {"ledger_dir": f"{tmp_path}/ledger", "journal_dir": f"{tmp_path}/export/journal"}
+    period = {"date_from": "30.08.2017", "date_to": "31.08.2017"}
+    for card in ("C0", "C1"):
+        deactivate_card(spark, data_dir, card_num=card, **period, out_dir=stores["ledger_dir"])
+    daily_export(spark, data_dir, ledger_dir=stores["ledger_dir"], out_dir=f"{tmp_path}/export")
+
+    target = f"{tmp_path}/export/target"
+    assert fields_per_feed(target, "DOCNO")[HISTORY] == ["2", "3"]
+    assert history_feed(spark, data_dir, journal_dir=stores["journal_dir"]).count() == 2
+    report = reconcile(spark, data_dir, feeds_dir=target, strict=True, **stores)
+    assert tuples(report, "file_name", "doc_no") == [(HISTORY, "3")]
+    with pytest.raises(FileNotFoundError):
+        reconcile(spark, data_dir, ledger_dir=f"{tmp_path}/mistyped")
 
 
 def test_catching_up_resumes_after_the_last_committed_day(spark, data_dir, tmp_path):

@@ -13,7 +13,7 @@ from fare_ledger.sources import feeds
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import Tables
+from fare_ledger.sources.tables import LEDGER, Tables
 from tests.support import (
     assert_matches_sql,
     at,
@@ -87,7 +87,7 @@ def test_rows_that_land_in_the_last_loaded_second_are_not_lost(spark, reopen):
     first, second, mark = ledger_row(1), ledger_row(2), at("2017-08-30 09:00")
     for rows, until in [([first], mark), ([first] * 2, mark), ([first, first, second], LATER)]:
         assert loads.load_ledger(frame(spark, "card_ledger", rows), reopen(), until)
-        stored = reopen().read(loads.LEDGER).drop("value_day")
+        stored = reopen().read(LEDGER).drop("value_day")
         assert bag(tuples(stored)) == bag(row.values() for row in rows)
 
 
@@ -143,7 +143,7 @@ def test_a_late_row_joins_its_day_and_days_can_be_read_alone(spark, tmp_path, re
     assert loads.load_ledger(source, reopen(), at("2017-09-01"))
     assert not loads.load_ledger(source, reopen(), at("2017-09-01"))
     assert earlier.items() < data_files(tmp_path).items()
-    day = reopen().read(loads.LEDGER).where("value_day = DATE '2017-07-01'")
+    day = reopen().read(LEDGER).where("value_day = DATE '2017-07-01'")
     assert sorted(tuples(day, "id")) == [(1,), (2,)]
     assert "PartitionFilters: [isnotnull(value_day" in final_plan(day)
 
@@ -174,7 +174,7 @@ def test_deactivation_goes_by_id_and_ends_at_midnight(spark, reopen):
 def test_an_impossible_date_deactivates_nothing(tables, reopen):
     with pytest.raises(ValueError):
         corrections.apply_deactivation(tables.ledger, reopen(), "C1", "01.06.2017", "31.06.2017")
-    assert corrections.LEDGER not in reopen()
+    assert LEDGER not in reopen()
 
 
 def test_requests_apply_once_and_invalid_ones_are_set_aside(tables, reopen):
