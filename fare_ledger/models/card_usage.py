@@ -29,7 +29,7 @@ def usage_segments(
 ) -> DataFrame:
     """Each card with enough rides, its :data:`SHARES`, and its k-means ``segment``.
 
-    The centres are learned from the number of cards at each whole-percent point of the shares.
+    The centres are learned from all cards' exact shares; equal ones count as one heavier point.
     """
     cards = materialize(
         active_rides(ledger)
@@ -41,12 +41,12 @@ def usage_segments(
         )
         .where(F.col("rides") >= min_rides)
     )
-    grid = count_examples(cards.withColumns({name: F.round(name, 2) for name in SHARES}), *SHARES)
-    if grid.isEmpty():
+    points = count_examples(cards, *SHARES)
+    if points.isEmpty():
         return cards.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*SHARES))
     k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", tol=1e-3, seed=seed)
-    model = k_means.fit(grid.withColumn("features", point))
+    model = k_means.fit(points.withColumn("features", point))
     return model.transform(cards.withColumn("features", point)).drop("features")
 
 

@@ -1,11 +1,14 @@
 """Link unmatched operations to their ledger rows when the id, the time and the card may be wrong.
 
-Nobody labels such links, but every matched operation is one. The model learns from these, after
-spoiling their keys in every combination, how far each pattern of agreement can be trusted.
-
-The ledger is searched along several *routes*, each a set of values that may have survived. Among
-all rows that share a route's values with the operation, however far away, the candidates are the
-closest in time on either side. An as-of lookup finds these without comparing the others.
+Nobody labels such links, but every matched operation is one. The model learns from a sample of
+these, after spoiling their keys in every combination, how far each pattern of agreement can be
+trusted.
+
+The ledger is searched along several *routes*, each a set of values that may have survived. Of the
+rows that share a route's values with the operation, however far away, the candidates are all those
+at the closest instant on either side. An as-of lookup finds these without comparing the others.
+Routes by id, card or wallet stay short however busy a carrier is. The looser routes lead only to
+rows that no operation accounts for.
 """
 
 from pyspark.ml import PipelineModel
@@ -13,45 +16,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import seconds_between
-from fare_ledger.functions.wallets import counterparty_wallet
+from fare_ledger.functions.wallets import card_side_wallet, counterparty_wallet
 from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
-from fare_ledger.operators.joins import flag_presence, lookup
+from fare_ledger.operators.joins import flag_presence, lookup, narrow_to_batch
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
 from fare_ledger.workspace import materialize
 
-ROUTES = (
-    ("base_id",),
-    ("card_num", "counterparty"),
+FIRM_ROUTES = (("base_id",), ("card_digits", "counterparty"), ("wallet", "counterparty"))
+LOOSE_ROUTES = (
+    ("card_digits",),
+    ("shiftright(base_id, 5)", "counterparty"),
+    ("shiftright(shiftright(base_id, 4) + 1, 1)", "counterparty"),
     ("counterparty", "credit_value"),
     ("counterparty",),
 )
-FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id"]
+FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id", "by_card"]
 
-_COMPARED = [*MATCH_KEYS, "credit_value", "tran_type", "counterparty"]
+_COMPARED = [*MATCH_KEYS, "card_digits", "credit_value", "tran_type", "wallet", "counterparty"]
 
 # Rows without a time are filed under this one, so that the other values can still find them.
 _NO_TIME = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def link_unmatched(
-    keyed: DataFrame, ledger: DataFrame, model_path: str, threshold: float = 0.5
+    keyed: DataFrame,
+    ledger: DataFrame,
+    model_path: str,
+    threshold: float = 0.5,
+    labelled_operations: int = 10_000,
+    listed_ties: int = 128,
 ) -> DataFrame:
     """Each unmatched operation with its likeliest ledger row, if any route leads to one.
 
-    ``probability`` is the model's, and ``linked`` tells whether it reaches ``threshold``.
-    ``differs_in`` lists the keys in which the two disagree.
+    ``probability`` is that row's among all rivals, so it is below a half where two are equally
+    likely, and ``linked`` tells whether it reaches ``threshold``. ``differs_in`` lists the keys in
+    which the two disagree. The model is fitted on at most ``labelled_operations`` matched ones.
+
+    More than ``listed_ties`` rows at one instant of a route weigh in as that many rivals without
+    being listed. Whatever could single out one of them has a route of its own.
     """
-    rows = keyed_ledger(ledger).withColumn("counterparty", counterparty_wallet())
+    rows, keyed = _comparable(keyed_ledger(ledger)), _comparable(keyed)
     operations = materialize(
-        flag_presence(keyed, rows, MATCH_KEYS, "matched")
-        .withColumn("counterparty", counterparty_wallet())
-        .select(*RECORD_KEY, "doc_no", *_COMPARED, "matched")
+        flag_presence(keyed.select(*RECORD_KEY, "doc_no", *_COMPARED), rows, MATCH_KEYS, "matched")
     )
     lost = operations.where("NOT matched")
-    probes = _spoil(operations.where("matched")).unionByName(lost, allowMissingColumns=True)
-    pairs = materialize(_candidates(probes, rows))
+    labelled = materialize(
+        operations.where("matched").orderBy(F.xxhash64(*RECORD_KEY)).limit(labelled_operations)
+    )
+    rows = flag_presence(rows.select(*_COMPARED).distinct(), operations, MATCH_KEYS, "accounted")
+    rows = materialize(flag_presence(rows, labelled, MATCH_KEYS, "labelled"))
+    probes = materialize(
+        _comparable_card(_spoil(labelled)).unionByName(lost, allowMissingColumns=True)
+    )
+    pairs = materialize(_candidates(probes, rows, listed_ties))
     examples = _with_features(pairs.where("matched")).withColumn(
         "label", F.expr("int(truth <=> struct(row.base_id, row.value_date, row.card_num))")
     )
@@ -65,59 +84,103 @@ def link_unmatched(
     )
 
 
+def _comparable(rows: DataFrame) -> DataFrame:
+    sides = {"wallet": card_side_wallet(), "counterparty": counterparty_wallet()}
+    return _comparable_card(rows.withColumns(sides))
+
+
+def _comparable_card(rows: DataFrame) -> DataFrame:
+    """Add ``card_digits``: the card as a number, which padding and lost zeros do not change."""
+    number = F.regexp_replace("card_num", r"\D", "").try_cast("bigint")
+    return rows.withColumn("card_digits", number.cast("string"))
+
+
 def _spoil(matched: DataFrame) -> DataFrame:
-    """Note each operation's true keys, then damage each key of about every third operation."""
+    """Note each operation's true keys, then damage one, two or all three of them."""
 
     def draw(purpose: str, outcomes: int) -> str:
-        return f"pmod(xxhash64('{purpose}', file_name, position), {outcomes})"
+        return f"int(pmod(xxhash64('{purpose}', file_name, position), {outcomes}))"
 
     def offset(purpose: str, digits: int) -> str:
         size = f"bigint(pow(10, {draw(f'{purpose} size', 100 * digits)} / 100))"
         return f"({size} * (2 * {draw(f'{purpose} sign', 2)} - 1))"
 
-    def damaged(key: str, wrong_value: str) -> Column:
+    def damaged(key: str, column: str, wrong_value: str) -> Column:
         return F.expr(f"""
-            CASE WHEN {draw(key, 12)} = 0 THEN NULL
-                 WHEN {draw(key, 12)} < 4 THEN {wrong_value}
-                 ELSE {key} END
+            CASE WHEN getbit({draw("keys", 7)} + 1, {MATCH_KEYS.index(key)}) = 0 THEN {column}
+                 WHEN {draw(column, 6)} > 0 THEN {wrong_value} END
         """)
 
+    place = f"greatest(length(card_num) - {draw('digit', 9)}, 1)"
+    misread = f"translate(substr(card_num, {place}, 1), '0123456789', '8798165130')"
+    wrong_card = f"""
+        CASE {draw("card fault", 3)} WHEN 0 THEN '0' || card_num
+             WHEN 1 THEN overlay(card_num, {misread}, {place})
+             ELSE string({draw("other card", 10**9)}) END
+    """
+    later = f"value_date + {offset('time', 5)} * INTERVAL 1 SECOND"
     return matched.withColumn("truth", F.struct(*MATCH_KEYS)).withColumns(
         {
-            "base_id": damaged("base_id", f"try_add(base_id, {offset('id', 6)})"),
-            "value_date": damaged(
-                "value_date", f"value_date + {offset('time', 5)} * INTERVAL 1 SECOND"
-            ),
-            "card_num": damaged("card_num", "concat(card_num, '?')"),
+            "base_id": damaged("base_id", "base_id", f"try_add(base_id, {offset('id', 9)})"),
+            "value_date": damaged("value_date", "value_date", later),
+            "card_num": damaged("card_num", "card_num", wrong_card),
+            "wallet": damaged("card_num", "wallet", f"wallet || repeat('?', {draw('side', 2)})"),
         }
     )
 
 
-def _on_routes(rows: DataFrame) -> DataFrame:
-    """Each row once for every route whose values it has."""
+def _on_routes(rows: DataFrame, when_learning: str, when_linking: str) -> DataFrame:
+    """Each row once for every route whose values it has.
+
+    Learning and linking have loose routes of their own, which a row takes under these conditions.
+    Cards that are one edit apart meet on a route for the card with some digit left out.
+    """
 
-    def route(number: int, values: tuple[str, ...]) -> str:
+    def route(name: str, values: tuple[str, ...]) -> str:
         complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        return f"IF({complete}, xxhash64({number}, {', '.join(values)}), NULL)"
+        return f"IF({complete}, xxhash64('{name}', {', '.join(values)}), NULL)"
+
+    def routes(purpose: str, kinds: tuple[tuple[str, ...], ...]) -> str:
+        return f"array({', '.join(route(f'{purpose} {n}', kind) for n, kind in enumerate(kinds))})"
 
-    routes = ", ".join(route(number, values) for number, values in enumerate(ROUTES))
+    def loose(purpose: str, condition: str) -> str:
+        edited = route(purpose, ("overlay(card_digits, '', gap, 1)", "counterparty"))
+        edits = f"transform(sequence(1, length(nvl(card_digits, '')) + 1), gap -> {edited})"
+        return f"IF({condition}, {routes(purpose, LOOSE_ROUTES)} || {edits}, array())"
+
+    taken = routes("firm", FIRM_ROUTES), loose("learn", when_learning), loose("link", when_linking)
     return rows.selectExpr(
-        "*", f"explode(array({routes})) AS route", f"coalesce(value_date, {_NO_TIME}) AS at"
+        "*",
+        f"explode(array_distinct({' || '.join(taken)})) AS route",
+        f"coalesce(value_date, {_NO_TIME}) AS at",
     ).where("route IS NOT NULL")
 
 
-def _candidates(probes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each probe with the distinct ledger rows next to it on its routes, as the struct ``row``."""
-    rows = materialize(rows.select(*_COMPARED).distinct())
+def _candidates(probes: DataFrame, rows: DataFrame, listed_ties: int) -> DataFrame:
+    """Each probe with every ledger ``row`` next to it, which stands for so many ``rivals``."""
     # The search carries a hash of each row, which is far cheaper to sort than the row.
     rows = rows.withColumn("mark", F.xxhash64(F.struct(*_COMPARED).cast("string")))
-    routed = _on_routes(probes).select(*RECORD_KEY, "route", "at")
-    # Spark's size estimate misses that every row is on several routes, so a broadcast is ruled out.
-    around = neighbours(routed, _on_routes(rows), ["route"], "at").hint("merge")
+    place = ["route", "at"]
+    routed = _on_routes(probes, "matched", "NOT matched").select(*RECORD_KEY, *place)
+    routed = materialize(routed.hint("rebalance"))
+    stops = _on_routes(rows, "labelled OR NOT accounted", "NOT accounted").select(*place, "mark")
+    stops = materialize(narrow_to_batch(stops, routed, "route"))
+
+    crowd = F.expr("struct(count(*) AS ties, min(mark) AS one) AS mark")
+    around = neighbours(routed, stops.groupBy(*place).agg(crowd), ["route"], "at")
+    nearest = materialize(
+        lookup(routed, around, place, "inner")
+        .selectExpr(*RECORD_KEY, "route", "inline(array_distinct(array(before, after)))")
+        .where("mark IS NOT NULL")
+    )
+    is_listed = F.col("mark.ties").between(2, listed_ties)
+    ties = nearest.where(is_listed).drop("mark").join(stops, place)
     found = (
-        lookup(routed, around, ["route", "at"])
-        .selectExpr(*RECORD_KEY, "explode(array(before.mark, after.mark)) AS mark")
-        .distinct()
+        nearest.where(~is_listed)
+        .selectExpr(*RECORD_KEY, "mark.one AS mark", "mark.ties AS rivals")
+        .unionByName(ties.selectExpr(*RECORD_KEY, "mark", "1L AS rivals"))
+        .groupBy(*RECORD_KEY, "mark")
+        .agg(F.min("rivals").alias("rivals"))
     )
     found = lookup(found, rows.select("mark", F.struct(*_COMPARED).alias("row")), ["mark"], "inner")
     return probes.join(found, RECORD_KEY)
@@ -125,28 +188,40 @@ def _candidates(probes: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     same = {column: F.col(column) == F.col(f"row.{column}") for column in _COMPARED}
-    keys = [same[key].eqNullSafe(True) for key in MATCH_KEYS]
+    same_id, same_time = (same[key].eqNullSafe(True) for key in ("base_id", "value_date"))
+    keys = [same_id, same_time, (same["card_digits"] | same["wallet"]).eqNullSafe(True)]
     time_gap = F.abs(seconds_between(F.col("value_date"), F.col("row.value_date")))
     id_gap = F.expr("abs(double(base_id) - row.base_id)")
+    card_edits = F.levenshtein("card_digits", "row.card_digits", 2)
     return pairs.withColumns(
         {
             "keys_agreeing": crossed(*keys, same["counterparty"], same["tran_type"]),
             "by_time": crossed(*keys, magnitude(time_gap)),
             "by_amount": crossed(*keys, same["credit_value"], F.expr("credit_value % 0.5 = 0")),
-            "by_id": crossed(*keys, magnitude(id_gap, base=10.0)),
+            "by_id": crossed(*keys, magnitude(F.least(id_gap, F.lit(1e6)), base=10.0)),
+            "by_card": crossed(*keys, card_edits, same["wallet"]),
         }
     )
 
 
 def _best_links(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+    """At most one candidate is the true row, so their odds share what certainty there is."""
     names = {"base_id": "id", "value_date": "time", "card_num": "card"}
     differing = (F.expr(f"IF({key} = row.{key}, NULL, '{name}')") for key, name in names.items())
+    odds = positive_probability() / F.greatest(1 - positive_probability(), F.lit(1e-9))
     link = F.struct(
-        positive_probability().alias("probability"),
+        "odds",
         F.col("row.base_id").alias("ledger_id"),
         F.col("row.value_date").alias("ledger_date_of"),
         F.col("row.card_num").alias("ledger_card_num"),
         F.concat_ws(",", *differing).alias("differs_in"),
     )
-    scored = model.transform(_with_features(pairs))
-    return scored.groupBy(*RECORD_KEY).agg(F.max(link).alias("link")).select(*RECORD_KEY, "link.*")
+    share = F.expr("max(odds) / (1 + sum(odds * rivals))")
+    return (
+        model.transform(_with_features(pairs))
+        .withColumn("odds", odds)
+        .groupBy(*RECORD_KEY)
+        .agg(F.max(link).alias("link"), share.alias("probability"))
+        .select(*RECORD_KEY, "probability", "link.*")
+        .drop("odds")
+    )

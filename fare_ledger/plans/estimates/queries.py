@@ -126,9 +126,18 @@ def card_misuse_scores(
 
 
 def learned_ledger_linkage(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.5, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.5,
+    labelled_operations: int = 10_000,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Link unmatched operations to their likeliest ledger rows, though any key may be wrong."""
+    """Link unmatched operations to their likeliest ledger rows, though any key may be wrong.
+
+    The model learns from at most ``labelled_operations`` matched ones and scores all unmatched.
+    """
     model_path = f"{out_dir or new_folder(spark, 'linkage')}/model"
     tables = Tables(spark, data_dir)
-    return linkage.link_unmatched(keyed_operations(tables), tables.ledger, model_path, threshold)
+    keyed = keyed_operations(tables)
+    return linkage.link_unmatched(keyed, tables.ledger, model_path, threshold, labelled_operations)

@@ -179,6 +179,34 @@ def test_linkage_recovers_ledger_rows_whose_keys_were_changed(spark, sample_dir,
     assert links[links.damage == 8].linked.mean() <= 0.1
 
 
+def test_linkage_does_as_well_on_busy_carriers_and_leaves_ties_open(spark, tmp_path):
+    draw, rows, operations, start = random.Random(0), [], [], at("2017-08-30 08:00")
+    for number in range(9000):
+        rate, card = (1, 20, 100)[number % 3], f"07{draw.randrange(10**8):08}"
+        moment = start + timedelta(seconds=number // 3 // rate)
+        sides = {"debit_wallet_no": f"W{number}", "credit_wallet_no": f"K{rate}"}
+        rows.append(ledger_row(number, str(moment), card_num=card, **sides))
+        # Made-up damage, beside a wrong id and wallet: a misread or lost card, or a later time.
+        wrong = {"id": number + 500_000, "debit_wallet_no": "unknown"}
+        damage = {
+            0: wrong | {"card_num": card[:-1] + str((int(card[-1]) + 1) % 10)},
+            1: wrong | {"card_num": card[1:], "date_of": moment + timedelta(seconds=7)},
+            2: wrong | {"card_num": None},
+        }
+        operations.append(rows[-1] | damage.get(number % 50, {}) | {"d": number})
+    keyed = keyed_ledger(frame(spark, "card_ledger", operations))
+    keyed = keyed.selectExpr("*", "'f' AS file_name", "d AS position", "'' AS doc_no")
+    links = link_unmatched(
+        keyed, frame(spark, "card_ledger", rows), f"{tmp_path}/model", labelled_operations=3000
+    )
+    links = as_pandas(links)
+    correct = links.linked & (links.ledger_id == links.position)
+    carrier, damage = links.position % 3, links.position % 50
+    recall = correct[damage < 2].groupby([carrier, damage]).mean()
+    assert len(recall) == 6 and recall.min() >= 0.95
+    assert not links.linked[(damage == 2) & (carrier == 2)].any()
+
+
 def test_every_unmatched_operation_gets_one_verdict(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     links = queries.learned_ledger_linkage(spark, awkward_dir)
