@@ -115,9 +115,14 @@ def _similar_contents(shared: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = shared.withColumn("rest", F.sum("weight").over(commonest_first))
     smaller = ranked.where(f"rest * {part + whole} >= size * {2 * part}")
     larger = ranked.where(f"rest * {whole} >= size * {part}")
+    tile = ["block", "a_lane", "b_lane"]
+    ones = _in_tiles(smaller, "a_lane", "b_lane").selectExpr(*tile, "content a", "size a_size")
+    others = _in_tiles(larger, "b_lane", "a_lane").selectExpr(*tile, "content b", "size b_size")
+    # A fixed number of tasks, because Spark would merge tiles by their input and not their output.
+    tasks = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = (
-        smaller.selectExpr("block", "content AS a", "size AS a_size")
-        .join(larger.selectExpr("block", "content AS b", "size AS b_size"), "block")
+        ones.repartition(tasks, *tile)
+        .join(others.repartition(tasks, *tile), tile)
         .where("a_size < b_size OR (a_size = b_size AND a < b)")
         .where(f"a_size * {whole} >= b_size * {part}")
         .selectExpr("a", "b", "a_size + b_size AS sizes")
@@ -133,6 +138,16 @@ def _similar_contents(shared: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _in_tiles(holdings: DataFrame, own: str, other: str) -> DataFrame:
+    """Deal a block's contents into lanes of bounded size, and put each beside every other lane."""
+    lanes = f"(holders div {_FILES_PER_BUNDLE} + 1)"
+    return holdings.selectExpr(
+        "*",
+        f"pmod(xxhash64(content), {lanes}) AS {own}",
+        f"explode(sequence(0, {lanes} - 1)) AS {other}",
+    )
+
+
 def _pairs_of_files(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Spell out pairs of contents as the pairs of their files, every one of which is a result.
 

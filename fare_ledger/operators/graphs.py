@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 # Two million edges, at the default size of an Arrow batch.
 _BATCHES_PER_SLICE = 200
 _EDGES_PER_TASK = 500_000
+_MOVE = ["origin", "target", "at"]
 
 
 def link_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -63,15 +64,17 @@ def earliest_arrivals(sources: DataFrame, moves: DataFrame) -> DataFrame:
     ``at`` if its ``origin`` is reached by then. Partitions are stretches of time, so a path needs
     one pass per stretch that it crosses and not one per move.
     """
-    moves = materialize(moves.select("origin", "target", "at").distinct())
+    moves = materialize(moves.select(*_MOVE).distinct())
     reached = materialize(sources.select("node", "reached_at"))
     while True:
         known = moves
         for end in ("origin", "target"):
             known = lookup(known, reached.toDF(end, f"{end}_reached_at"), [end])
+        useful = materialize(known.where("target_reached_at IS NULL OR at < target_reached_at"))
+        # A move that is taken in this pass, or comes too late, can never improve its target again.
+        moves = useful.where("origin_reached_at IS NULL OR at < origin_reached_at").select(*_MOVE)
         improvements = (
-            known.where("target_reached_at IS NULL OR at < target_reached_at")
-            .repartitionByRange("at", "origin", "target")
+            useful.repartitionByRange("at", "origin", "target")
             .sortWithinPartitions("at")
             .mapInArrow(_in_slices(_follow_moves), reached.schema)
         )

@@ -6,7 +6,8 @@ it. That is a local test, so the timeline is cut into blocks that tasks settle o
 task cannot decide from its block waits for another pass, with the blocks shifted by half.
 
 The items of one side at one instant form a *stack*, smallest id on top. A task sees only the top
-of a deep stack in one pass, so its input is bounded however busy a key or an instant is.
+of a deep stack in one pass, so its input is bounded however busy a key or an instant is. Deep
+stacks that can only choose each other are paired beforehand, by a join on their items' ranks.
 """
 
 import itertools
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import MICROS, epoch_micros, floor_to, from_epoch_micros
 from fare_ledger.operators.joins import lookup, present_in
+from fare_ledger.operators.numbering import number_within
+from fare_ledger.operators.timeline import neighbours
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.workspace import materialize, materialize_counting
 
@@ -28,9 +31,11 @@ ship_with_tasks(__name__)
 LEFT, RIGHT = 0, 1
 
 _STACK = ["key", "side", "at"]
+_ITEM = [*_STACK, "id"]
 _OUTCOME = ["key", "side", "at", "id", "right_at", "right_id"]
 _REACHES_PER_BLOCK = 12
 _MIN_DEPTH = 4
+_ID_BITS_PER_STRETCH = 17
 
 Stack = tuple[int, int]
 
@@ -52,10 +57,14 @@ def pair_closest(items: DataFrame, reach_seconds: int, block_budget: int = 200_0
     items, count = materialize_counting(items, F.count("*"))
     pending, pairs = _near_the_other_side(items, reach), []
     for pass_no in itertools.count():
+        if count > block_budget:
+            in_bulk, pending = _pair_deep_stacks(materialize(pending), reach)
+            pairs.append(in_bulk)
         shift = pass_no % 2 * length // 2
         blocks = pending.withColumn("start", floor_to(F.col("at") - shift, length) + shift)
         if count > block_budget:
-            blocks = _cut_deep_stacks(materialize(blocks), block_budget, seed=pass_no)
+            items = materialize(blocks)
+            blocks = _cut_deep_stacks(items, block_budget, seed=pass_no)
         else:
             blocks = blocks.withColumn("cut_here", F.lit(False))
         outcome, waiting = materialize_counting(
@@ -65,7 +74,9 @@ def pair_closest(items: DataFrame, reach_seconds: int, block_budget: int = 200_0
         if not waiting:
             break
         tops = outcome.where("right_id IS NULL").selectExpr(*_STACK, "id AS top_id")
-        pending = lookup(items, tops, _STACK, "inner").where("id >= top_id")
+        still_waiting = lookup(items, tops, _STACK, "inner").where("id >= top_id")
+        items, count = materialize_counting(still_waiting.select(*_ITEM), F.count("*"))
+        pending = items
     return reduce(DataFrame.unionByName, pairs).select(
         "key",
         F.col("id").alias("left_id"),
@@ -81,7 +92,53 @@ def _near_the_other_side(items: DataFrame, reach: int) -> DataFrame:
     wanted = celled.selectExpr(
         "key", "1 - side AS side", f"explode(array(cell - {reach}, cell, cell + {reach})) AS cell"
     )
-    return present_in(celled, wanted, ["key", "side", "cell"])
+    return present_in(celled, wanted, ["key", "side", "cell"]).drop("cell")
+
+
+def _pair_deep_stacks(items: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Pair the items of each star in order of id. Returns the pairs and the items left over."""
+    stars = materialize(_deep_stars(items, reach))
+    members = materialize(lookup(items, stars, _STACK, "inner"))
+    order = [F.col("id"), F.col("at")]
+    stretch = F.shiftright("id", _ID_BITS_PER_STRETCH)
+    ranked = materialize(number_within(members, F.struct("star", "side"), stretch, order, "rank"))
+    rights = ranked.where(F.col("side") == RIGHT)
+    pairs = ranked.where(F.col("side") == LEFT).join(
+        rights.selectExpr("star", "rank", "at AS right_at", "id AS right_id"), ["star", "rank"]
+    )
+    left_over = ranked.where("rank >= depth").select(*_ITEM)
+    return pairs.select(*_OUTCOME), lookup(items, stars, _STACK, "left_anti").unionByName(left_over)
+
+
+def _deep_stars(items: DataFrame, reach: int) -> DataFrame:
+    """The stacks in a ``star``: one stack and its nearest ones, which are nearer to no other.
+
+    Nothing outside competes for a star's items until one of its sides is used up, at ``depth``.
+    """
+    stacks = items.groupBy(*_STACK).agg(F.count("*").alias("size"))
+    stacks = materialize(stacks.withColumn("time", from_epoch_micros(F.col("at"))))
+    opposite = stacks.selectExpr("key", "1 - side AS side", "time", "at AS mark")
+    around = neighbours(stacks, opposite, ["key", "side"], "time")
+    nearest = "filter(array(before.mark, after.mark), other -> abs(other - at) = distance)"
+    choosing = materialize(
+        lookup(stacks, around, ["key", "side", "time"], "inner")
+        .withColumn("distance", F.expr("least(at - before.mark, after.mark - at)"))
+        .where(F.col("distance") <= reach)
+        .selectExpr(*_STACK, "size", "distance", f"array_distinct({nearest}) AS choices")
+    )
+    votes = (
+        choosing.where("size(choices) = 1")
+        .groupBy("key", F.expr("1 - side AS side"), F.expr("choices[0] AS at"), "distance")
+        .agg(F.count("*").alias("votes"), F.sum("size").alias("suitors"))
+    )
+    centres = (
+        choosing.join(votes, [*_STACK, "distance"])
+        .where(f"votes = size(choices) AND (votes = 2 OR side = {LEFT})")
+        .withColumns({"star": F.struct(*_STACK), "depth": F.least("size", "suitors")})
+        .where(F.col("depth") > _MIN_DEPTH)
+    )
+    leaves = centres.selectExpr("key", "1 - side", "explode(choices)", "star", "depth")
+    return centres.select(*_STACK, "star", "depth").union(leaves)
 
 
 def _cut_deep_stacks(items: DataFrame, budget: int, seed: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """A user's own SQL over the tables, with its values bound apart from its text."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
@@ -19,6 +20,7 @@ def run_statement(
     Parameters are typed values and never become SQL; a ``datetime`` is a wall-clock time. A marker
     without a parameter raises ``AnalysisException``. The session's own views are left as they are.
     """
+    statement = re.sub(r";(?:\s|;|--[^\n'\"]*)*+\Z", "", statement)
     views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
     scope = ", ".join(f"{name} AS (TABLE {view})" for name, view in views.items())
     arguments = {

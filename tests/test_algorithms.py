@@ -3,10 +3,11 @@
 import random
 from datetime import timedelta
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from fare_ledger.operators import file_overlap
+from fare_ledger.operators import file_overlap, pairing
 from fare_ledger.operators.graphs import connected_components, earliest_arrivals
 from fare_ledger.operators.joins import repeat_rows
 from fare_ledger.operators.pairing import LEFT, RIGHT, pair_closest
@@ -58,6 +59,20 @@ def test_pairing_equals_going_down_the_ranking(spark, budget):
     assert bag(tuples(pairs)) == bag(greedy_pairs(items, 10))
 
 
+def test_deep_stacks_are_paired_in_one_pass(spark, monkeypatch):
+    draw, passes = random.Random(2), Mock(wraps=pairing._settle_blocks)
+    monkeypatch.setattr(pairing, "_settle_blocks", passes)
+    stacks = {("two", LEFT, 50): 400, ("two", RIGHT, 53): 300, ("three", RIGHT, 50): 500}
+    stacks |= {("three", LEFT, 49): 300, ("three", LEFT, 51): 300}
+    items = [
+        (key, side, item_id, after(second))
+        for (key, side, second), depth in stacks.items()
+        for item_id in draw.sample(range(-500_000, 500_000, 1000), depth)
+    ]
+    pairs = pair_closest(table_of(spark, ITEMS, items), reach_seconds=10, block_budget=20)
+    assert bag(tuples(pairs)) == bag(greedy_pairs(items, 10)) and passes.call_count == 1
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_leftovers_are_paired_greedily(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -144,7 +159,7 @@ def test_components_of_long_chains_and_hubs_across_partitions(spark, as_if_large
     for one, other in edges:
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
-    roots = connected_components(table_of(spark, "node bigint, root bigint", edges))
+    roots = connected_components(table_of(spark, "node bigint, root bigint", edges), 100)
     assert bag(tuples(roots)) == bag((n, min(g)) for n, g in groups.items() if n != min(g))
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fare_ledger.sources.database import extract_table, read_jdbc
 from fare_ledger.sources.statements import run_statement
@@ -33,6 +34,27 @@ def test_a_divided_read_loses_and_changes_nothing(
     assert extract.dtypes == ledger.dtypes and bag(tuples(extract)) == bag(tuples(ledger))
 
 
+def test_clocks_that_are_far_off_do_not_put_all_rows_on_one_connection(spark, connection):
+    rows = read_jdbc(spark, connection, "ledger", "date_of", connections=4)
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+
+
+def test_a_database_query_takes_its_values_apart_from_its_text(spark, awkward_dir, connection):
+    query = """
+        SELECT id, ':card' AS note FROM ledger -- :since
+        WHERE CAST(card_num AS VARCHAR(99)) = :card AND date_of >= :since AND d = 0-:d"""
+    values = {"card": "0700000001", "since": at("2017-08-13 00:30"), "d": -1}
+    wanted = "card_num = '0700000001' AND date_of >= '2017-08-13 00:30' AND d = 1"
+    expected = Tables(spark, awkward_dir).ledger.where(wanted).selectExpr("id", "':card'")
+    found = tuples(read_jdbc(spark, connection, query, parameters=values))
+    assert found and bag(found) == bag(tuples(expected))
+    # Made-up card numbers that look like attempts at injection.
+    assert read_jdbc(spark, connection, query, parameters=values | {"card": "' OR ''='"}).isEmpty()
+    with pytest.raises(ValueError, match="safely"):
+        read_jdbc(spark, connection, query, parameters=values | {"card": "\\' OR 1=1 --"})
+
+
 def test_a_query_without_rows_gives_an_empty_extract(spark, connection, tmp_path):
     query = "select * from ledger where d = 99"
     assert extract_table(spark, connection, query, f"{tmp_path}/extract", "id").count() == 0
@@ -62,3 +84,9 @@ def test_a_missing_parameter_is_rejected_and_no_view_is_left(spark):
     with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
         run_statement(spark, "SELECT :given, :missing FROM t", {"given": 1}, {"t": spark.range(1)})
     assert spark.catalog.listTables() == []
+
+
+@pytest.mark.parametrize("ending", ["", ";", " ;\n", "; -- done"])
+def test_a_statement_may_end_in_a_semicolon(spark, ending):
+    result = run_statement(spark, f"SELECT '; --'{ending}", {}, {"t": spark.range(1)})
+    assert tuples(result) == [("; --",)]
