@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fare_ledger.schemas import HISTORY_FEED, ROOT_TAG, FeedLayout
 
 # The statuses that a strict job fails on.
-FILE_FAULTS = ("zero_length", "malformed")
+FILE_FAULTS = ("zero_length", "malformed", "too_deep")
 
 # The statuses of documents that are well-formed as a whole.
 WELL_FORMED = ("readable", "wrong_root")
@@ -24,7 +24,14 @@ WELL_FORMED = ("readable", "wrong_root")
 # The elements that are added to the text have random names, which no document can imitate.
 _ENVELOPE = f"_{secrets.token_hex(4).upper()}"
 _PACKED = f"_{secrets.token_hex(4).upper()}"
+_BUNDLE = f"_{secrets.token_hex(4).upper()}"
 
+# Spark's parser gives up at 1,000 levels, a few of which the added elements take.
+_MAX_DEPTH = 995
+_RECORDS_PER_BUNDLE = 500
+
+_COMMENT_OR_INSTRUCTION = r"(?><!--.*?-->|<\?.*?\?>)"
+_NOT_A_TAG = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
 _DECLARATION = (
     r"""<\?xml\s+version\s*=\s*(["'])[\w.-]+\1"""
     r"""(?:\s+encoding\s*=\s*(["'])[A-Za-z][\w.-]*\2)?"""
@@ -43,42 +50,56 @@ _PARSER_OPTIONS = {
 def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> DataFrame:
     """Add ``file_status`` and the array ``records`` to each document.
 
-    The status is ``absent``, ``zero_length``, ``malformed``, ``wrong_root`` or ``readable``. Only
-    a readable document has records: a file that was cut off gives none, not even its intact ones.
-    A record is its fields' texts and the name of a repeated field if any, joined by U+0001, which
-    no XML text can hold.
+    The status is ``absent``, ``zero_length``, ``malformed``, ``too_deep`` (nested beyond what the
+    parser can check), ``wrong_root`` or ``readable``. Only a readable document has records: a file
+    that was cut off gives none, not even its intact ones. A record is its fields' texts and the
+    name of a repeated field if any, joined by U+0001, which no XML text can hold.
     """
-    tags = list(layout.elements.values())
+    tags, row = list(layout.elements.values()), layout.row_tag
     record_type = ", ".join([f"{_PACKED}: string", *(f"{tag}: array<string>" for tag in tags)])
+    bundle_type = f"{_BUNDLE}: struct<{row}: array<struct<{record_type}>>>"
     schema = f"""
-        {ROOT_TAG} array<struct<{layout.row_tag}: array<struct<{record_type}>>>>,
+        {ROOT_TAG} array<struct<{row}: array<struct<{record_type}, {bundle_type}>>>>,
         _other_roots array<string>, _stray_text array<string>, _unparsed string
     """
-    status = rf"""
-        CASE WHEN xml_text IS NULL THEN 'absent'
-             WHEN xml_text = '' THEN 'zero_length'
-             WHEN tree._unparsed IS NOT NULL OR tree._stray_text IS NOT NULL
-               OR contains(packed_text, '\U0000FFFE') OR contains(packed_text, '\U0000FFFF')
-               OR zeroifnull(array_size(tree.{ROOT_TAG}))
-                + zeroifnull(array_size(tree._other_roots)) != 1 THEN 'malformed'
-             WHEN tree.{ROOT_TAG} IS NULL THEN 'wrong_root'
-             ELSE 'readable' END
+    is_not_one_root = rf"""
+        tree._stray_text IS NOT NULL
+        OR contains(packed_text, '\U0000FFFE') OR contains(packed_text, '\U0000FFFF')
+        OR zeroifnull(array_size(tree.{ROOT_TAG})) + zeroifnull(array_size(tree._other_roots)) != 1
     """
-    fields = ", ".join(f"IF(size(r.{tag}) = 1, r.{tag}[0], '')" for tag in tags)
-    repeats = " ".join(f"WHEN size(r.{tag}) > 1 THEN '{tag}'" for tag in sorted(tags))
-    records = rf"""
+    text = F.col("packed_text")
+    unparsed = F.when(_is_too_deep(text), "too_deep").otherwise("malformed")
+    status = (
+        F.when(F.isnull("xml_text"), "absent")
+        .when(F.col("xml_text") == "", "zero_length")
+        .when(F.isnotnull("tree._unparsed"), unparsed)
+        .when(F.expr(is_not_one_root) | _has_spelled_blank_beside_root(text), "malformed")
+        .when(F.isnull(f"tree.{ROOT_TAG}"), "wrong_root")
+        .otherwise("readable")
+    )
+
+    def records_in(element: str) -> str:
+        fields = ", ".join(f"IF(size({element}.{t}) = 1, {element}.{t}[0], '')" for t in tags)
+        repeats = " ".join(f"WHEN size({element}.{t}) > 1 THEN '{t}'" for t in sorted(tags))
+        return rf"""
+            CASE WHEN {element}.{_PACKED} IS NULL
+                 THEN array(concat_ws(chr(1), {fields}, CASE {repeats} END))
+                 ELSE split(replace({element}.{_PACKED}, '\t', chr(1)), ';') END
+        """
+
+    records = f"""
         CASE WHEN file_status = 'readable' THEN
-            flatten(transform(tree.{ROOT_TAG}[0].{layout.row_tag}, r ->
-                CASE WHEN r.{_PACKED} IS NULL
-                     THEN array(concat_ws(chr(1), {fields}, CASE {repeats} END))
-                     ELSE split(replace(r.{_PACKED}, '\t', chr(1)), ';') END))
+            flatten(transform(tree.{ROOT_TAG}[0].{row}, r ->
+                CASE WHEN r.{_BUNDLE} IS NULL THEN {records_in("r")}
+                     ELSE flatten(transform(r.{_BUNDLE}.{row}, b -> {records_in("b")})) END))
         END
     """
-    prepared = _in_envelope(_hide_lower_case_tags(F.col("packed_text")))
+    prepared = _in_envelope(_hide_lower_case_tags(F.col("bundled_text")))
     return (
         files.withColumn("packed_text", _pack_plain_records(F.col("xml_text"), layout))
+        .withColumn("bundled_text", _bundle_records(text, layout))
         .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
-        .withColumn("file_status", F.expr(status))
+        .withColumn("file_status", status)
         .selectExpr(*files.columns, "file_status", f"{records} AS records")
     )
 
@@ -132,15 +153,61 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
     start, end = f"<{row}><{_PACKED}>", f"</{_PACKED}></{row}>"
     plain_record = f"<{row}>{blank}{''.join(fields)}</{row}>{blank}"
     one_by_one = F.regexp_replace(text, plain_record, start + values + end)
+    packed = F.regexp_replace(one_by_one, end + start, ";")
+    return F.when(_can_be_rewritten(text), packed).otherwise(text)
+
+
+def _bundle_records(text: Column, layout: FeedLayout) -> Column:
+    """Wrap the records that are left of a long list, some hundreds at a time, in one more element.
+
+    The parser then never builds a long list. A run holds nothing that could end a comment or an
+    instruction around it, so both ends of a wrapper are markup or neither is.
+    """
+    row = layout.row_tag
+    attributes = r"""(?:\s++[\w:.-]++\s*+=\s*+(?:"[^"<>]*+"|'[^'<>]*+'))*+\s*+"""
+    filler = r"[^<>]++|<!--[^<>]*?-->|<!\[CDATA\[[^<>]*?\]\]>"
+    inner_tag = rf"</?(?!{row}\b|{ROOT_TAG}\b)\w[\w:.-]*+{attributes}/?(?<!--)>"
+    record = rf"<{row}{attributes}(?:/>|>(?:{filler}|{inner_tag})*+</{row}>)(?:{filler})*+"
+    run = f"(?:{record}){{4,{_RECORDS_PER_BUNDLE}}}+"
+    bundled = F.regexp_replace(text, run, f"<{row}><{_BUNDLE}>$0</{_BUNDLE}></{row}>")
+    is_long = F.substring_index(text, f"<{row}", _RECORDS_PER_BUNDLE) != text
+    return F.when(is_long & _can_be_rewritten(text), bundled).otherwise(text)
+
+
+def _can_be_rewritten(text: Column) -> Column:
+    """Whether what looks like a record is sure to be neither the root nor a field's text."""
     markup_in_cdata = text.contains("<![CDATA[") & text.rlike(r"<!\[CDATA\[(?![^<]*?\]\]>)")
-    safe = text.contains(f"<{ROOT_TAG}") & ~markup_in_cdata
-    return F.when(safe, F.regexp_replace(one_by_one, end + start, ";")).otherwise(text)
+    return text.contains(f"<{ROOT_TAG}") & ~markup_in_cdata
+
+
+def _has_spelled_blank_beside_root(text: Column) -> Column:
+    """Whether a reference or CDATA stands outside the root, where the envelope would excuse it."""
+    ignored = rf"(?:[\s\x{{FEFF}}]|{_COMMENT_OR_INSTRUCTION})*+"
+    before = text.rlike(rf"(?s)\A{ignored}(?:&|<!\[CDATA\[)")
+    ends_with_root = F.btrim(text, F.lit(" \t\r\n")).endswith(f"</{ROOT_TAG}>")
+    return before | (~ends_with_root & text.rlike(rf"(?s)(?:&#\w++;|\]\]>){ignored}\z"))
+
+
+def _is_too_deep(text: Column) -> Column:
+    """Whether as many elements end as start, but too many are open at some point."""
+    tags = F.regexp_replace(text, rf"(?s){_NOT_A_TAG}|<[^<>]*/>|(</?)[^<]*+|[^<]++", "$1")
+    # After each run of start tags comes one end tag, and the last run has none.
+    runs = F.transform(F.split(tags, "</"), lambda run: F.length(run))
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("deepest"))
+
+    def follow(state: Column, run: Column) -> Column:
+        depth = state["depth"] - 1 + run
+        return F.struct(depth.alias("depth"), F.greatest(state["deepest"], depth).alias("deepest"))
+
+    def verdict(state: Column) -> Column:
+        return (state["depth"] == 0) & (state["deepest"] > _MAX_DEPTH)
+
+    return F.aggregate(runs, start, follow, verdict)
 
 
 def _hide_lower_case_tags(text: Column) -> Column:
     """Spell ``<docno>`` as ``<docnodocno>``, so that it cannot pass for an upper-case element."""
-    not_a_tag = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
-    pattern = rf"(?s)({not_a_tag})|(</?)([A-Z]*+[a-z][A-Za-z]*+)"
+    pattern = rf"(?s)({_NOT_A_TAG})|(</?)([A-Z]*+[a-z][A-Za-z]*+)"
     renamed = F.regexp_replace(text, pattern, "$1$2$3$3")
     return F.when(text.rlike("<[A-Z]*+[a-z]"), renamed).otherwise(text)
 

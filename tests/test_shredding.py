@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.errors import PySparkException
 
+from fare_ledger.operators import shredding
 from fare_ledger.operators.file_quality import element_census
 from fare_ledger.operators.shredding import shred_xml, split_records
 from fare_ledger.plans.building_blocks.queries import xml_value
@@ -26,7 +27,9 @@ TEXTS = [
 DECLARATION = '<?xml version="1.0" encoding="windows-1251"?>'
 PROLOGUES = ["", "", "\ufeff", "\n", f"\ufeff{DECLARATION}\r\n", "<!--a-->"]
 PROLOGUES += ["<?xml version='1.1' standalone = 'no' ?>", "<?xml encoding='UTF-8'?>"]
-EPILOGUES = ["", "", "", "", "\n", "<!-- z -->", "<?z?>"]
+PROLOGUES += [*PROLOGUES, "<!--a-->&#32;", "<![CDATA[]]>"]
+EPILOGUES = ["", "", "", "", "\n", "<!-- z -->", "<?z?>"] * 3
+EPILOGUES += ["&#32;", "<![CDATA[ ]]>\n", "&#xA;<!-- z -->", "<!-- &#32; -->", "<?z ]]>?>"]
 DAMAGE = [*"&<\x01\x0c\ufffe", "]]>", "--", "</OPER>", "<OPER>", "&nbsp;", "&#1;", "x", "<LIST/>"]
 
 
@@ -52,7 +55,7 @@ def random_record(draw):
 
 
 def random_document(draw):
-    records = "".join(random_record(draw) for _ in range(draw.randrange(5)))
+    records = "".join(random_record(draw) for _ in range(draw.randrange(9)))
     root = draw.choice(["LIST"] * 12 + ["BATCH", "list", None])
     text = f"<{root}>{records}</{root}>" if root else records
     text += draw.choice(EPILOGUES)
@@ -104,7 +107,9 @@ def files(request, spark, sample_dir):
     return frame(spark, "feed_files", rows)
 
 
-def test_records_agree_with_a_standard_parser(files):
+@pytest.mark.parametrize("records_per_bundle", [4, 500])
+def test_records_agree_with_a_standard_parser(files, monkeypatch, records_per_bundle):
+    monkeypatch.setattr(shredding, "_RECORDS_PER_BUNDLE", records_per_bundle)
     texts = dict(tuples(files, "file_name", "xml_text"))
     wanted = bag(row for name, text in texts.items() for row in expected_rows(name, text))
     got = bag(tuples(split_records(files.drop("received_at"))))
@@ -160,6 +165,26 @@ def test_a_long_list_is_read_whole_and_in_order(spark):
     assert sorted(tuples(shredded, "position", "doc_no")) == list(enumerate(numbers, start=1))
 
 
+def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark):
+    layout = "<OPER n='1'><Note/><!-- c --><DOCNO><![CDATA[{}]]></DOCNO></OPER>\n"
+    files = frame(spark, "feed_files", [feed_file("f", *map(layout.format, range(1, 50_001)))])
+    bundled = files.select(shredding._bundle_records(files.xml_text, HISTORY_FEED)).first()[0]
+    assert max(len(element) for element in parsed(bundled).iter()) <= 500
+    assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
+
+
+def test_nesting_beyond_the_parsers_limit_is_not_called_malformed(spark):
+    def nested(starts, ends):
+        return feed_file(f"{starts} {ends}", "<A>" * starts, "<B/>", "</A>" * ends, record())
+
+    files = frame(spark, "feed_files", [nested(990, 990), nested(1200, 1200), nested(1200, 1199)])
+    assert dict(tuples(split_records(files), "file_name", "file_status")) == {
+        "990 990": "readable",
+        "1200 1200": "too_deep",
+        "1200 1199": "malformed",
+    }
+
+
 @pytest.mark.parametrize(
     ("text", "fault"), [("", "zero_length"), ("<LIST><OPER></OPER>", "malformed")]
 )
