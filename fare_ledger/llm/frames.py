@@ -5,10 +5,11 @@ They leave the caller's columns alone, whatever these are called.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.operators.joins import unpartitioned
+from fare_ledger.operators.numbering import number_within, unused_name
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,14 +28,6 @@ def unit_hash(*values: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, lengthened until no column of the rows has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def attach(rows: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:
     """Add the new column ``name`` from ``facts``, which are (key, value) rows with unique keys.
 
@@ -50,31 +43,10 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return _join(rows, key, unwanted.toDF(unwanted_key).distinct(), unwanted_key, "left_anti")
 
 
-def number_within(
-    rows: DataFrame, group: Column, stretch: Column, order: Sequence[Column], name: str
-) -> DataFrame:
-    """Set the column ``name`` to each row's place in its group, gapless from 0.
-
-    ``stretch`` cuts a group into consecutive parts, within which rows follow ``order``. Each part
-    is numbered by itself and shifted by the sizes of the earlier ones, so no task sees a whole
-    group. Nulls form a group, and a last stretch. The rows are read twice.
-    """
-    cell, before = unused_name(rows, "cell"), unused_name(rows, "rows_before")
-    placed = rows.withColumn(cell, F.struct(group.alias("group"), stretch.alias("stretch")))
-    so_far = Window.partitionBy(f"{cell}.group").orderBy(F.asc_nulls_last(f"{cell}.stretch"))
-    shifts = (
-        placed.groupBy(cell)
-        .count()
-        .select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(before))
-    )
-    place = F.row_number().over(Window.partitionBy(cell).orderBy(*order)) - 1
-    return placed.join(shifts, cell).withColumn(name, F.col(before) + place).drop(cell, before)
-
-
 def number_shuffled(
     rows: DataFrame, group: Column, identity: Sequence[Column], name: str
 ) -> DataFrame:
-    """:func:`number_within`, in a pseudo-random order that depends only on ``identity``."""
+    """Number each group's rows from 0, in a pseudo-random order that ``identity`` decides."""
     stretches = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = unit_hash(*identity)
     return number_within(rows, group, F.floor(draw * stretches), [draw, *identity], name)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.llm.batches import binary_array, bounds_of, enumerate_parts, in_slices
-from fare_ledger.llm.frames import number_shuffled, unused_name
+from fare_ledger.llm.frames import number_shuffled
 from fare_ledger.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
+from fare_ledger.operators.numbering import unused_name
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.workspace import materialize
 

@@ -33,9 +33,10 @@ from fare_ledger.llm.batches import (
     in_whole_groups,
     run_bounds,
 )
-from fare_ledger.llm.frames import attach, unused_name
+from fare_ledger.llm.frames import attach
 from fare_ledger.llm.words import hash_phrases, hash_words, mix, split_words
 from fare_ledger.operators.joins import lookup
+from fare_ledger.operators.numbering import unused_name
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.workspace import Scratch, materialize
 

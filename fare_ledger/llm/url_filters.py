@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fare_ledger.llm.frames import attach, unused_name
+from fare_ledger.llm.frames import attach
 from fare_ledger.llm.urls import ascii_lower, host_of, path_of, reversed_host
+from fare_ledger.operators.numbering import unused_name
 from fare_ledger.workspace import Scratch, materialize
 
 # No UTF-8 text holds this byte, so it sorts after every continuation of a prefix.
