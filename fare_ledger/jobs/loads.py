@@ -27,6 +27,7 @@ OPERATIONS = "operations"
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
+LAST_INSTANT = "last_instant"
 
 
 def monthly_increments(arrivals: DataFrame, column: str) -> list[tuple[datetime | None, datetime]]:
@@ -71,16 +72,18 @@ def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
     mark = loaded_until(store)
     if mark and until < mark:
         return False
+    stored = store.read(LAST_INSTANT, source.schema)
     arrivals = arrived_between(source, "loaded_at", mark, until)
     if mark:
-        at_mark = F.col("loaded_at") == time_literal(mark)
-        stored = store.read(LEDGER).where(at_mark).select(*source.columns)
-        arrivals = arrivals.unionByName(subtract_all(source.where(at_mark), stored))
+        at_mark = arrived_since(source, "loaded_at", mark, mark)
+        arrivals = arrivals.unionByName(subtract_all(at_mark, stored))
     if until == mark and arrivals.isEmpty():
         return False
     by_day = arrivals.withColumn("value_day", F.expr("date(date_of)"))
     with store.commit(loaded_until=str(until)) as change:
-        change.append(LEDGER, by_day.hint("rebalance", "value_day"), partition_by=["value_day"])
+        added = change.append(LEDGER, by_day.hint("rebalance", "value_day"), ["value_day"])
+        latest = stored.unionByName(added.drop("value_day"))
+        change.replace(LAST_INSTANT, arrived_since(latest, "loaded_at", until, until))
     return True
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import time_literal
 from fare_ledger.jobs.loads import arrived_since, loaded_until
-from fare_ledger.operators.joins import lookup, narrow_to_batch
+from fare_ledger.operators.joins import absent_from, lookup, narrow_to_batch
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger, with_ledger_keys
 from fare_ledger.operators.records import RECORD_KEY, parse_operations
 from fare_ledger.sources.store import Store

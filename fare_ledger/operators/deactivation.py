@@ -72,15 +72,17 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where("reason IS NOT NULL").drop("starts_at", "ends_at")
 
 
-def in_requested_periods(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """Let the ledger's scan skip the times that a batch of requests does not ask for.
+def on_requested_days(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Let the scan of a ledger with ``value_day`` skip the days that no request asks for.
 
-    This only saves work for :func:`request_hits`, and a very large batch gets the whole ledger.
+    This only saves work for :func:`request_hits`, and a very large batch gets the whole ledger. It
+    goes by a stored date because Spark does not skip Parquet data by wall-clock times.
     """
-    if requests.count() > MAX_BROADCAST_KEYS:
+    if "value_day" not in ledger.columns or requests.count() > MAX_BROADCAST_KEYS:
         return ledger
-    periods = check_requests(requests).where("reason IS NULL").select("starts_at", "ends_at")
-    return ledger.where(covering(F.col("date_of"), periods.toDF("low", "high")))
+    valid = check_requests(requests).where("reason IS NULL")
+    days = valid.selectExpr("date(starts_at) AS low", "date(ends_at) AS high")
+    return ledger.where(covering(F.col("value_day"), days))
 
 
 def request_hits(ledger: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from fare_ledger.functions.amounts import total
 from fare_ledger.jobs.corrections import INVALID_REQUESTS
 from fare_ledger.operators.deactivation import (
     hit_ids,
-    in_requested_periods,
     invalid_requests,
+    on_requested_days,
     request_hits,
 )
 from fare_ledger.operators.joins import lookup, narrow_to_batch
@@ -20,7 +20,7 @@ from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.tables import LEDGER
+from fare_ledger.sources.tables import LEDGER, read_ledger
 from fare_ledger.streaming.sinks import merge_into_store
 
 OUTBOX = "outbox"
@@ -92,15 +92,16 @@ def apply_arriving_requests(
 ) -> DataStreamWriter:
     """Apply requests to the folder's ledger, which starts as a copy of ``ledger``.
 
-    The copy is in order of time, which is roughly that of id. A batch reads the periods that it
-    asks for and the ids that it hits, writes only those rows, and sets invalid requests aside.
+    The copy is in order of day and id. A batch reads the days that it asks for and the ids that it
+    hits, writes only those rows, and sets its invalid requests aside.
     """
-    Store(ledger.sparkSession, folder).seed(LEDGER, ledger.orderBy("date_of", "id"))
+    in_order = ledger.withColumn("value_day", F.expr("date(date_of)")).orderBy("value_day", "id")
+    Store(ledger.sparkSession, folder).seed(LEDGER, in_order)
 
     def apply(batch: DataFrame, store: Store, change: Change) -> None:
-        hits = request_hits(in_requested_periods(store.read(LEDGER), batch), batch)
-        ids = hit_ids(hits)
-        affected = lookup(narrow_to_batch(store.read(LEDGER), ids, "id"), ids, ["id"], "left_semi")
+        current = store.read(LEDGER)
+        ids = hit_ids(request_hits(on_requested_days(current, batch), batch))
+        affected = lookup(narrow_to_batch(current, ids, "id"), ids, ["id"], "left_semi")
         concurrently(
             store.spark,
             lambda: change.upsert(LEDGER, affected.withColumn("d", F.lit(1)), ["id"]),
@@ -112,4 +113,4 @@ def apply_arriving_requests(
 
 def stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of :func:`apply_arriving_requests`."""
-    return Store(spark, folder).read(LEDGER)
+    return read_ledger(Store(spark, folder))
