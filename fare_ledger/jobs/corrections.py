@@ -1,15 +1,23 @@
 """Corrections that leave their input alone and commit the result as a new snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fare_ledger.functions.times import parse_time_argument
-from fare_ledger.operators.deactivation import card_hits, deactivate, invalid_requests, request_hits
+from fare_ledger.operators.deactivation import (
+    card_hits,
+    cover,
+    deactivate,
+    invalid_requests,
+    request_hits,
+    uncover,
+)
 from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import LEDGER, Tables, read_ledger
 
 INVALID_REQUESTS = "invalid_requests"
+REQUESTS_IN_FORCE = "requests_in_force"
 JOURNAL = "journal"
 DROPPED_MESSAGES = "dropped_messages"
 
@@ -43,6 +51,28 @@ def apply_requests(ledger: DataFrame, requests: DataFrame, store: Store) -> Data
     return store.read(LEDGER)
 
 
+def apply_revocably(ledger: DataFrame, requests: DataFrame, store: Store) -> None:
+    """Store the ledger with the requests applied, and all that :func:`revoke_requests` needs."""
+    with store.commit() as change:
+        requests = change.replace(REQUESTS_IN_FORCE, requests.distinct())
+        change.replace(LEDGER, cover(ledger, requests))
+
+
+def revoke_requests(store: Store, revoked: Column) -> DataFrame:
+    """Take back the stored requests that meet a condition, and return the ledger as newly stored.
+
+    Raises ``ValueError`` if another correction has replaced the ledger since they were applied,
+    because it could no longer be told which deactivations must stay.
+    """
+    covered = store.read(LEDGER)
+    if "earlier_d" not in covered.columns:
+        raise ValueError(f"the ledger in {store.root} has no record of its earlier flags")
+    remaining = store.read(REQUESTS_IN_FORCE).where(~revoked.eqNullSafe(True))
+    with store.commit() as change:
+        remaining = change.replace(REQUESTS_IN_FORCE, remaining)
+        return change.replace(LEDGER, uncover(covered, remaining))
+
+
 def repair_journal(journal: DataFrame, files: DataFrame, store: Store) -> DataFrame:
     """Store and return the repaired journal, keeping the rows it drops in a side table."""
     with store.commit() as change:

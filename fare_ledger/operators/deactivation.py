@@ -92,10 +92,33 @@ def request_hits(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return within_ranges(active, valid, "card_num", "date_of", "request_id")
 
 
+def cover(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ledger with the requests applied, in a form from which they can be taken back.
+
+    Each row has its ``earlier_d``, and the smallest ``request_id`` that hits its id, if any does.
+    """
+    causes = materialize(_first_request_per_id(request_hits(ledger, requests)))
+    covered = lookup(ledger.withColumn("earlier_d", F.col("d")), causes, ["id"])
+    return covered.withColumn("d", F.expr("IF(request_id IS NULL, d, 1)"))
+
+
+def uncover(covered: DataFrame, remaining: DataFrame) -> DataFrame:
+    """A ledger from :func:`cover` as if only the ``remaining`` requests had been applied.
+
+    Only the covered rows are looked at again. ``restored`` marks those that have lost their cover
+    and so changed their flag, now or in an earlier call.
+    """
+    reverted = covered.where("request_id IS NOT NULL").withColumn("d", F.col("earlier_d"))
+    again = cover(reverted.drop("request_id"), remaining)
+    again = again.withColumn("restored", F.expr("d IS DISTINCT FROM 1"))
+    untouched = covered.where("request_id IS NULL")
+    return again.unionByName(untouched, allowMissingColumns=True).fillna(False, "restored")
+
+
 def collateral_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows that the requests would switch off only for sharing an id with a hit."""
     hits = materialize(request_hits(ledger, requests))
-    causes = hits.groupBy("id").agg(F.min("request_id").alias("request_id"))
+    causes = _first_request_per_id(hits)
     changing = lookup(ledger.where("d IS DISTINCT FROM 1"), causes, ["id"], "inner")
     return absent_from(changing, hits, ["id", "card_num", "date_of", "d"]).select(
         "id", "date_of", "card_num", "d", "credit_value", "request_id"
@@ -150,3 +173,7 @@ def card_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             F.expr("count_if(current AND d = 1) - count_if(NOT current) AS changed_rows"),
         )
     )
+
+
+def _first_request_per_id(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("id").agg(F.min("request_id").alias("request_id"))

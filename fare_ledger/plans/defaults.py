@@ -8,6 +8,7 @@ from fare_ledger.functions.times import cutoff_of
 RUN_TIME = datetime(2017, 9, 1, 10)
 CUTOFF = cutoff_of(RUN_TIME)
 FARE = Decimal("19.00")
+TARIFF = {datetime.min: Decimal("18.00"), datetime(2017, 6, 1): FARE}
 
 # The journal ends four days earlier, so the runs from this one on are still to be made.
 LAST_EXPORTED_CUTOFF = datetime(2017, 8, 27, 23, 59, 59)

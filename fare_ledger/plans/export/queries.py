@@ -17,6 +17,7 @@ from fare_ledger.functions.wallets import RIDE_TYPE
 from fare_ledger.jobs import export, history
 from fare_ledger.operators import feed_content
 from fare_ledger.operators.export_checks import batch_figures
+from fare_ledger.operators.fares import Tariff, fare_adjustments
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.plans import defaults
 from fare_ledger.schemas import (
@@ -219,6 +220,22 @@ def reversal_feed(
     return reversals
 
 
+def sl_fare_adjustment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tariff: Tariff = defaults.TARIFF,
+    cutoff: datetime = defaults.CUTOFF,
+    journal_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write a feed that books the difference for SL rides exported at a fare off the tariff."""
+    tables = Tables(spark, data_dir, journal_dir=journal_dir)
+    adjustments = materialize(fare_adjustments(tables.journal, tables.wallets, tariff))
+    _write_named_feed(feed_content.history_entries(adjustments), HISTORY_FEED, cutoff, out_dir)
+    return adjustments
+
+
 def feed_delivery(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish the archived documents as files, and return a receipt taken from these files.
 

@@ -1,6 +1,7 @@
 """Queries that read, load and correct the ledger."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fare_ledger.jobs import corrections, loads
 from fare_ledger.operators import deactivation, ledger_checks
 from fare_ledger.plans import defaults
+from fare_ledger.schemas import TABLES
 from fare_ledger.sources.statements import run_statement
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import LEDGER, Tables
@@ -65,6 +67,29 @@ def deactivate_cards_bulk(
     return corrections.apply_requests(ledger, tables.requests, store)
 
 
+def deactivation_undo(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2017, 8, 14),
+    last_day: date = date(2017, 8, 20),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Take back the requests that were made in a period, while all others stay in force.
+
+    The requests are first applied to a stored ledger, unless ``out_dir`` has that already. Returns
+    the final ledger, in which ``restored`` marks the rows that got their earlier flag back.
+    """
+    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "ledger")
+    store = Store(spark, out_dir)
+    if corrections.REQUESTS_IN_FORCE not in store:
+        ledger = corrections.current_ledger(tables, store)
+        corrections.apply_revocably(ledger, tables.requests, store)
+    mistaken = F.col("requested_at").cast("date").between(first_day, last_day)
+    restored = corrections.revoke_requests(Store(spark, out_dir), mistaken)
+    return restored.select(*TABLES["card_ledger"], "restored")
+
+
 def deactivation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each request would hit, and how much of it is exported, without changing it."""
     tables = Tables(spark, data_dir)

@@ -187,7 +187,7 @@ def _requests(draw):
                 "card_num": draw.choice([*CARDS, "unknown"]),
                 "date_from": _time_text(draw, start),
                 "date_to": _or_else(draw, _time_text(draw, end), "31.12.9999", chance=0.05),
-                "requested_at": at("2017-08-31"),
+                "requested_at": at("2017-08-08") + timedelta(hours=16 * request_id),
             }
         )
     impossible = {"request_id": 25, "card_num": POOLED_CARD, "date_to": "31.06.2017"}

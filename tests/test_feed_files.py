@@ -12,6 +12,7 @@ from fare_ledger.plans.export.queries import (
     history_feed,
     resend_missing_operations,
     reversal_feed,
+    sl_fare_adjustment,
     wallet_feed,
     wallet_lookup,
 )
@@ -130,6 +131,20 @@ def test_the_reversal_feed_holds_the_negated_messages(spark, tmp_path):
     assert fields_per_feed(f"{tmp_path}/out", "CREDITVALUE") == {LATE: ["-19.00"]}
 
 
+def test_fare_adjustments_replace_their_feed_even_when_none_are_left(spark, tmp_path):
+    piece = ledger_row(0, value_date=at("2017-06-01"), batch_cutoff=at("2017-06-01 23:59:59"))
+    data_dir = write_tables(
+        tmp_path,
+        message_journal=[piece | {"doc_no": number} for number in ("7_1", "7_2", "7_2")],
+        wallets=[{"wallet_no": "W1", "series": "SL"}],
+    )
+    out_dir = f"{tmp_path}/out"
+    sl_fare_adjustment(spark, data_dir, out_dir=out_dir)
+    assert fields_per_feed(out_dir, "CREDITVALUE") == {LATE: ["-1.00"]}
+    sl_fare_adjustment(spark, data_dir, tariff={at("2017-01-01"): Decimal(20)}, out_dir=out_dir)
+    assert fields_per_feed(out_dir, "CREDITVALUE") == {LATE: []}
+
+
 def test_a_lookup_hands_out_the_whole_feed(spark, tmp_path):
     messages = [
         {"credit_wallet_no": wallet_no, "tran_type": "t", "batch_cutoff": at("2017-07-31 23:59:59")}

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables can be repeated and restarted. The damaged documents are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fare_ledger.jobs import corrections, loads, open_items
 from fare_ledger.operators.journal_repair import repaired_journal
@@ -186,6 +187,25 @@ def test_requests_apply_once_and_invalid_ones_are_set_aside(tables, reopen):
     assert set(reasons) == {("no_card",), ("bad_date",), ("reversed",)}
 
 
+def test_revoking_needs_only_the_store_and_spares_other_deactivations(spark, reopen):
+    rows = [ledger_row(1, "2017-07-01"), ledger_row(1, d=None), ledger_row(1, d=1)]
+    rows += [ledger_row(2, "2017-07-02"), ledger_row(3)]
+    requests = [
+        {"request_id": day, "card_num": "C1", "date_from": f"{day}.7.2017", "date_to": "2.7.2017"}
+        for day in (1, 2)
+    ]
+    ledger = frame(spark, "card_ledger", rows)
+    corrections.apply_revocably(ledger, frame(spark, "deactivation_requests", requests), reopen())
+    for _ in range(2):
+        restored = corrections.revoke_requests(reopen(), F.col("request_id") == 1)
+        assert bag(tuples(restored, "id", "d", "restored")) == bag(
+            [(1, 0, True), (1, None, True), (1, 1, False), (2, 1, False), (3, 0, False)]
+        )
+    corrections.apply_deactivation(ledger, reopen(), "C1", "01.07.2017", "02.07.2017")
+    with pytest.raises(ValueError, match="no record"):
+        corrections.revoke_requests(reopen(), F.lit(True))
+
+
 def test_a_repair_loses_no_row_and_needs_no_second_one(tables, reopen):
     repaired = corrections.repair_journal(tables.journal, tables.files, reopen())
     kept = tuples(repaired.where("origin = 'journal'"), *JOURNAL_COLUMNS)
