@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.times import seconds_between
 from fare_ledger.functions.wallets import card_side_wallet, counterparty_wallet
 from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
-from fare_ledger.operators.joins import flag_presence, lookup, narrow_to_batch
+from fare_ledger.operators.joins import count_matches, flag_presence, lookup, narrow_to_batch
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
@@ -32,7 +32,7 @@ LOOSE_ROUTES = (
     ("counterparty", "credit_value"),
     ("counterparty",),
 )
-FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id", "by_card"]
+FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id", "by_card", "by_rival_operations"]
 
 _COMPARED = [*MATCH_KEYS, "card_digits", "credit_value", "tran_type", "wallet", "counterparty"]
 
@@ -65,8 +65,8 @@ def link_unmatched(
     labelled = materialize(
         operations.where("matched").orderBy(F.xxhash64(*RECORD_KEY)).limit(labelled_operations)
     )
-    rows = flag_presence(rows.select(*_COMPARED).distinct(), operations, MATCH_KEYS, "accounted")
-    rows = materialize(flag_presence(rows, labelled, MATCH_KEYS, "labelled"))
+    rows = count_matches(rows.select(*_COMPARED).distinct(), operations, MATCH_KEYS, "matches")
+    rows = materialize(count_matches(rows, labelled, MATCH_KEYS, "spoiled_matches"))
     probes = materialize(
         _comparable_card(_spoil(labelled)).unionByName(lost, allowMissingColumns=True)
     )
@@ -163,7 +163,7 @@ def _candidates(probes: DataFrame, rows: DataFrame, listed_ties: int) -> DataFra
     place = ["route", "at"]
     routed = _on_routes(probes, "matched", "NOT matched").select(*RECORD_KEY, *place)
     routed = materialize(routed.hint("rebalance"))
-    stops = _on_routes(rows, "labelled OR NOT accounted", "NOT accounted").select(*place, "mark")
+    stops = _on_routes(rows, "matches = spoiled_matches", "matches = 0").select(*place, "mark")
     stops = materialize(narrow_to_batch(stops, routed, "route"))
 
     crowd = F.expr("struct(count(*) AS ties, min(mark) AS one) AS mark")
@@ -182,8 +182,8 @@ def _candidates(probes: DataFrame, rows: DataFrame, listed_ties: int) -> DataFra
         .groupBy(*RECORD_KEY, "mark")
         .agg(F.min("rivals").alias("rivals"))
     )
-    found = lookup(found, rows.select("mark", F.struct(*_COMPARED).alias("row")), ["mark"], "inner")
-    return probes.join(found, RECORD_KEY)
+    row = F.struct(*_COMPARED, "matches", "spoiled_matches").alias("row")
+    return probes.join(lookup(found, rows.select("mark", row), ["mark"], "inner"), RECORD_KEY)
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
@@ -193,6 +193,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     time_gap = F.abs(seconds_between(F.col("value_date"), F.col("row.value_date")))
     id_gap = F.expr("abs(double(base_id) - row.base_id)")
     card_edits = F.levenshtein("card_digits", "row.card_digits", 2)
+    is_taken = F.expr("row.matches > IF(matched, row.spoiled_matches, 0)")
     return pairs.withColumns(
         {
             "keys_agreeing": crossed(*keys, same["counterparty"], same["tran_type"]),
@@ -200,6 +201,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
             "by_amount": crossed(*keys, same["credit_value"], F.expr("credit_value % 0.5 = 0")),
             "by_id": crossed(*keys, magnitude(F.least(id_gap, F.lit(1e6)), base=10.0)),
             "by_card": crossed(*keys, card_edits, same["wallet"]),
+            "by_rival_operations": crossed(*keys, is_taken),
         }
     )
 

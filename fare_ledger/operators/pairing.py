@@ -224,7 +224,7 @@ class _Block:
         """Whether an item outside the block, or below the visible stack, could still matter."""
         at = stack[1]
         distance = abs(choice[1] - at) if choice else self.reach
-        used_up = stack in self.cut_short and len(self.ids[stack]) == 1
+        used_up = choice is not None and stack in self.cut_short and len(self.ids[stack]) == 1
         return used_up or at - distance < self.first or at + distance > self.last
 
     def _take(self, stack: Stack) -> int:

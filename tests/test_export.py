@@ -160,7 +160,8 @@ def test_anything_but_one_fare_is_rejected(spark, settings, arguments):
 def test_the_command_takes_its_folders_from_a_settings_file(spark, settings, tmp_path, monkeypatch):
     monkeypatch.setenv("FARE_LEDGER_SETTINGS", f"{tmp_path}/settings.toml")
     assert export_command.main(["19"]) == FAILED
-    lines = [f'{name} = "{value}"' for name, value in vars(settings).items() if name != "run_time"]
+    folders = {name: value for name, value in vars(settings).items() if isinstance(value, str)}
+    lines = [f'{name} = "{value}"' for name, value in folders.items()]
     (tmp_path / "settings.toml").write_text("\n".join([*lines, "run_time = 2017-09-01 10:00:00"]))
     assert export_command.main(["19"]) == SUCCEEDED
     assert sorted(path.name for path in Path(settings.target_dir).iterdir()) == FEEDS
