@@ -25,8 +25,8 @@ def update_register(
     """Bring the register up to what had arrived by ``until``; false if that leaves nothing to do.
 
     An operation opens an item unless a matching ledger row was loaded by the time its file came.
-    Only the files since the last run are parsed, and they meet only the ledger rows with their ids.
-    Open items meet only the rows loaded since then. Only new and newly cleared items are written.
+    Only the files since the last run are parsed. Items meet only the ledger rows with their ids,
+    and open ones only those loaded since then. Only new and newly cleared items are written.
     """
     mark = loaded_until(store)
     if mark and until < mark:
@@ -38,11 +38,11 @@ def update_register(
         )
     )
     known = keyed_ledger(arrived_since(ledger, "loaded_at", None, until))
-    changes = _with_clearing(arrivals, narrow_to_batch(known, arrivals, "base_id")).where(_IS_ITEM)
+    changes = _with_clearing(arrivals, known).where(_IS_ITEM)
     if mark:
         register = store.read(REGISTER)
         entered = register.where(F.col("opened_at") == time_literal(mark))
-        still_open = register.where("cleared_at IS NULL").drop("cleared_at")
+        still_open = materialize(register.where("cleared_at IS NULL").drop("cleared_at"))
         cleared = _with_clearing(still_open, arrived_since(known, "loaded_at", mark, until))
         changes = absent_from(changes, entered, RECORD_KEY)
         changes = changes.unionByName(cleared.where("cleared_at IS NOT NULL"))
@@ -64,5 +64,6 @@ def read_register(store: Store, today: date) -> DataFrame:
 
 
 def _with_clearing(items: DataFrame, rows: DataFrame) -> DataFrame:
+    rows = narrow_to_batch(rows, items, "base_id")
     first_loads = rows.groupBy(*MATCH_KEYS).agg(F.min("loaded_at").alias("cleared_at"))
     return lookup(items, first_loads, MATCH_KEYS)

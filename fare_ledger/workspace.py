@@ -74,9 +74,10 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize`, letting Spark release at once the shuffles that led to the table."""
         settings = self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
+        was_off = settings.get(_RELEASE_SHUFFLES) != "true"
         settings.set(_RELEASE_SHUFFLES, "true")
         try:
             return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
         finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+            if was_off:
+                settings.set(_RELEASE_SHUFFLES, "false")

@@ -1,11 +1,13 @@
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.store import Store
-from fare_ledger.workspace import materialize, shared_folder
+from fare_ledger.workspace import Scratch, materialize, shared_folder
 from tests.support import bag, table_of, tuples
 
 
@@ -68,6 +70,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_at_the_end_of_their_block_and_others_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(Path(urlparse(path).path).exists() for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
