@@ -56,7 +56,7 @@ class Rules:
     min_documents: int = 30
     signals: tuple[Signal, ...] = (
         Signal("symbol_share", "n_symbols", "word_chars", 0.02),
-        Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.1),
+        Signal("repeated_line_share", "dup_line_bytes", "line_bytes", 0.07),
         Signal("word_length", "word_chars", "n_words", 0.5, may_be_too_low=True),
     )
 
@@ -78,13 +78,16 @@ def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def text_counts(text: Column) -> Column:
-    """A struct of the :data:`COUNTS` and ``n_lines``, over the whole text.
+    """A struct of the :data:`COUNTS`, ``line_bytes`` and ``dup_line_bytes`` of the whole text.
 
     Words are separated by ASCII white space. Only lines with a word count. A word is repeated if
     it lies in a phrase of five words that the text holds more than once.
     """
     text = F.coalesce(text, F.lit(""))
 
+    def bytes_in(lines: Column) -> Column:
+        return F.octet_length(F.concat_ws("", lines))
+
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
@@ -92,7 +95,8 @@ def text_counts(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _count_repeated_words(words),
-            "n_lines": F.size(lines),
+            "line_bytes": bytes_in(lines),
+            "dup_line_bytes": bytes_in(lines) - bytes_in(F.array_distinct(lines)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

@@ -40,7 +40,8 @@ def test_what_is_abnormal_depends_on_language_and_source(spark):
         (text("|"), "en", "code"): None,
         (text("ungskeit"), "en", "news"): "word_length",
         (text(), "de", "news"): "word_length",
-        (text() + "\nhome" * 9, "en", None): "repeated_line_share",
+        (text("\nhome\n"), "en", None): "repeated_line_share",
+        (text() + "\nYes.\nYes.", "en", None): None,
         (text("|"), "en", "too rare for its own sketch"): "symbol_share",
         (text("|"), "too rare for any sketch", "news"): None,
         ("too short", "en", "news"): "short",
