@@ -1,3 +1,3 @@
 """Export, reconciliation and correction jobs for a transport-card ledger and its XML feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
