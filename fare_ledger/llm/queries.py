@@ -12,7 +12,7 @@ from fare_ledger.llm.packing import cut_into_pieces, place_pieces
 from fare_ledger.llm.quality import judge_quality
 from fare_ledger.llm.sharding import assign_shards, even_layout, shard_of
 from fare_ledger.llm.suffix_dedup import remove_repeated_passages
-from fare_ledger.llm.token_files import ids_checksum, read_token_files, write_token_files
+from fare_ledger.llm.token_files import read_token_files, with_checksums, write_token_files
 from fare_ledger.llm.tokens import Encoder, tokenizer_file
 from fare_ledger.llm.url_filters import judge_urls, rule_table
 from fare_ledger.llm.warc import fetch_captures, write_archive
@@ -86,8 +86,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = out_dir or new_folder(spark, "tokens")
     encoder = Encoder(spark, tokenizer_file(WORD_TOKENIZER))
     write_token_files(corpus_table(spark, data_dir, "documents"), folder, encoder, END_ID)
-    checksum = ids_checksum(F.col("token_ids")).alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    return with_checksums(read_token_files(spark, folder))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from itertools import pairwise
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fare_ledger.llm.batches import bounds_of, in_slices
 from fare_ledger.llm.tokens import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder
@@ -140,15 +141,18 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     )
 
 
-def ids_checksum(token_ids: Column) -> Column:
-    """The CRC-32 of a list of ids, each as a little-endian unsigned 32-bit integer."""
-    return F.arrow_udf(_checksums, "long")(token_ids)
+def with_checksums(tokens: DataFrame) -> DataFrame:
+    """Replace ``token_ids`` by ``ids_crc32``, over them as little-endian 32-bit integers."""
 
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["token_ids"].flatten().to_numpy().view(ID_TYPE)
+            bounds = bounds_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())
+            sums = pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)], pa.int64())
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", sums)
 
-def _checksums(token_ids: pa.Array) -> pa.Array:
-    ids = token_ids.flatten().to_numpy().view(ID_TYPE)
-    bounds = bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())
-    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
+    columns = [*tokens.drop("token_ids").schema, StructField("ids_crc32", LongType())]
+    return tokens.mapInArrow(digest, StructType(columns))
 
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ from fare_ledger.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_CALL = 4 * 2**20
+TEXT_BYTES_PER_CALL = 2 * 2**20
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _FRAGMENTS_PER_CALL = 2000
 _WORDS_PER_LINE = 100
 _PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+$"
@@ -55,6 +55,7 @@ class Encoder:
         if "lexicon" not in state:
             state["lexicon"] = Lexicon(state["definition"])
         ids, bounds = state["lexicon"].encode(texts)
+        pa.default_memory_pool().release_unused()
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
