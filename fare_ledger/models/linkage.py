@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.times import seconds_between
 from fare_ledger.functions.wallets import card_side_wallet, counterparty_wallet
 from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
-from fare_ledger.operators.joins import count_matches, flag_presence, lookup, narrow_to_batch
+from fare_ledger.operators.joins import count_matches, flag_presence, lookup, present_in
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.operators.timeline import neighbours
@@ -164,7 +164,7 @@ def _candidates(probes: DataFrame, rows: DataFrame, listed_ties: int) -> DataFra
     routed = _on_routes(probes, "matched", "NOT matched").select(*RECORD_KEY, *place)
     routed = materialize(routed.hint("rebalance"))
     stops = _on_routes(rows, "matches = spoiled_matches", "matches = 0").select(*place, "mark")
-    stops = materialize(narrow_to_batch(stops, routed, "route"))
+    stops = materialize(present_in(stops, routed, ["route"]))
 
     crowd = F.expr("struct(count(*) AS ties, min(mark) AS one) AS mark")
     around = neighbours(routed, stops.groupBy(*place).agg(crowd), ["route"], "at")

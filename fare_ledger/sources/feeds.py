@@ -6,6 +6,8 @@ feeds, of which one job can write or replace many together.
 
 Values are written as their text. Characters that XML cannot carry are removed, and null and empty
 values are omitted. A feed without records is an empty list, never an empty file.
+
+A feed that is replaced is never removed. It is kept in the neighbouring ``<folder>.superseded``.
 """
 
 import uuid
@@ -13,7 +15,7 @@ from decimal import Decimal
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.amounts import parse_amount, total
@@ -44,6 +46,7 @@ def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     """Write the entries as the feed at ``path``, replacing an earlier one. Returns their number."""
     _require_feed_path(path, layout)
     records = entries.count()
+    _set_aside(entries.sparkSession, path)
     if records:
         files = ceil(records / RECORDS_PER_FILE)
         tasks = min(files, _TASKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism)
@@ -71,11 +74,13 @@ def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list
 def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> None:
     """Copy a feed record by record, replacing an earlier copy."""
     _require_feed_path(target, layout)
-    copied = Observation()
-    records = scan_feed(spark, source, layout).observe(copied, F.count("*").alias("records"))
-    _xml_writer(records, layout).save(target)
-    if not copied.get["records"]:
+    records = scan_feed(spark, source, layout)
+    is_empty = records.isEmpty()
+    _set_aside(spark, target)
+    if is_empty:
         _empty_list_writer(spark.range(0, 1, 1, 1)).save(target)
+    else:
+        _xml_writer(records, layout).save(target)
 
 
 def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
@@ -126,7 +131,6 @@ def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrame
     return (
         entries.select(*kept, *elements)
         .write.format("xml")
-        .mode("overwrite")
         .options(rootTag=ROOT_TAG, rowTag=layout.row_tag, indent="", **_NO_MARKER)
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
     )
@@ -135,24 +139,28 @@ def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrame
 def _empty_list_writer(rows: DataFrame, *kept: str) -> DataFrameWriter:
     # The XML writer has no way to write an empty list, and only CSV files can be called `.xml`.
     lists = rows.select(*kept, F.lit(f"<{ROOT_TAG}/>").alias("document"))
-    return lists.write.format("csv").mode("overwrite").options(extension="xml", **_NO_MARKER)
+    return lists.write.format("csv").options(extension="xml", **_NO_MARKER)
 
 
 def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
-    """Write all feeds in one job to ``<folder>.incoming``, then move each in under its name.
-
-    A feed that is replaced is not removed but kept in ``<folder>.superseded``.
-    """
-    archive, run = Folder(spark, folder), uuid.uuid4().hex
-    drafts = Folder(spark, f"{archive.uri}.incoming/{run}")
-    superseded = Folder(spark, f"{archive.uri}.superseded/{run}")
-    writer.mode("errorifexists").partitionBy("feed_name").save(drafts.uri)
+    """Write all feeds in one job to ``<folder>.incoming``, then move each in under its name."""
+    archive = Folder(spark, folder)
+    drafts = Folder(spark, f"{archive.uri}.incoming/{uuid.uuid4().hex}")
+    writer.partitionBy("feed_name").save(drafts.uri)
     earlier = set(archive.names())
     names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
     archive.create()
     for name in names:
         if name in earlier:
-            superseded.create()
-            archive.move(name, superseded, name)
+            _set_aside(spark, f"{folder}/{name}")
         drafts.move(f"feed_name={name}", archive, name)
     return names
+
+
+def _set_aside(spark: SparkSession, path: str) -> None:
+    parent, _, name = path.rpartition("/")
+    folder = Folder(spark, parent or ".")
+    if name in folder:
+        superseded = Folder(spark, f"{folder.uri}.superseded/{uuid.uuid4().hex}")
+        superseded.create()
+        folder.move(name, superseded, name)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, accessed with the session's Hadoop configuration."""
+    """A folder of small text files or feeds, accessed with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -18,6 +18,9 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self._path, name))
+
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
         if not self._files.mkdirs(self._path):

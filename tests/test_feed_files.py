@@ -66,6 +66,7 @@ def test_a_feed_replaces_its_earlier_parts_and_is_never_an_empty_file(spark, tmp
         assert sum(sizes) == count and max(sizes) <= 4
         read_back = tuples(feeds.read_feed(spark, path, HISTORY_FEED), "feed_name", "doc_no")
         assert bag(read_back) == bag((JULY, number) for number in numbers)
+    assert sum(records_per_file(f"{tmp_path}.superseded")) == 10 + 2 + 0
 
 
 def test_nothing_but_a_feed_can_be_replaced(spark, tmp_path):
