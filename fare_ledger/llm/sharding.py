@@ -4,11 +4,16 @@ A key descends the tree. At each level every child draws an exponential waiting
 the key and its own name, divided by its weight, and the earliest wins (weighted rendezvous hashing,
 as in Weil et al., "CRUSH", 2006). Children win in proportion to their weights, and a draw depends
 on no sibling. So when weights change, a key moves only out of a subtree that lost weight or into
-one that gained some. Everything here is built-in Spark functions.
+one that gained some.
+
+A shard can also be out of service, while its place in the tree is kept. A key that reaches it waits
+for its region's next draw, so putting a shard in or out of service moves no keys but its own.
+Everything here is built-in Spark functions.
 """
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -18,8 +23,9 @@ from pyspark.sql import functions as F
 
 from fare_ledger.llm.frames import let, number_shuffled, unit_hash
 
-_NODES = "array<struct<name: string, weight: double, {}>>"
+_NODES = "array<struct<name: string, weight: double, attempts: int, {}>>"
 _TREE = _NODES.format(f"children: {_NODES.format('children: ' + _NODES.format('number: int'))}")
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True, order=True)
@@ -30,33 +36,59 @@ class Shard:
     rack: str
     number: int
     weight: float = 1.0
+    in_service: bool = True
 
 
 def even_layout(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
     """Equally heavy shards from 0 on, filling rack after rack and region after region.
 
-    When all regions are full, one more shard is a region by itself and takes rows only into itself.
+    The rest of the last region is out of service, so one more shard takes rows only into itself.
     """
-    racks = ((number, number // shards_per_rack) for number in range(shards))
-    return [Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", n) for n, rack in racks]
+    per_region = shards_per_rack * racks_per_region
+    return [
+        Shard(f"region-{n // per_region}", f"rack-{n // shards_per_rack}", n, in_service=n < shards)
+        for n in range(math.ceil(shards / per_region) * per_region)
+    ]
 
 
 def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     """The number of the shard that a key belongs to. Null is a key like any other."""
     if len({shard.number for shard in layout}) < len(layout):
         raise ValueError("shard numbers must be distinct")
-    in_use = sorted(shard for shard in layout if shard.weight > 0)
-    if not in_use:
-        raise ValueError("some shard must have a positive weight")
+    shards = sorted(shard for shard in layout if shard.weight > 0)
+    serving = [shard.number for shard in shards if shard.in_service]
+    if not serving:
+        raise ValueError("some shard must be in service and have a positive weight")
+    regions = F.from_json(F.lit(json.dumps(list(_regions(shards)))), _TREE)
+
+    def wait(node: Column, attempt: Column) -> Column:
+        return -F.ln(unit_hash(key, node["name"], attempt)) / node["weight"]
+
+    def draw(nodes: Column, attempt: Column) -> Column:
+        waits = F.transform(nodes, lambda node, i: F.struct(wait(node, attempt), i.alias("index")))
+        return nodes[F.array_min(waits)["index"]]
+
+    def descend(region: Column, attempt: Column) -> Column:
+        rack = draw(region["children"], attempt)
+        return let(rack["children"], lambda leaves: draw(leaves, attempt))["number"]
+
+    def bid(region: Column, index: Column) -> Column:
+        """When, and at which attempt, the region's draws first lead to a shard in service."""
+
+        def state(time: Column, attempt: Column) -> Column:
+            return F.struct(time.alias("time"), attempt.alias("attempt"), index.alias("index"))
 
-    def draw(nodes: Column) -> Column:
-        waits = F.transform(nodes, lambda n: -F.ln(unit_hash(key, n["name"])) / n["weight"])
-        earliest = let(waits, lambda times: F.array_position(times, F.array_min(times)))
-        return F.element_at(nodes, earliest.cast("int"))
+        def retry(last: Column, attempt: Column) -> Column:
+            succeeds = (region["attempts"] == 1) | descend(region, attempt).isNotNull()
+            tried = state(last["time"] + wait(region, attempt), F.when(succeeds, attempt))
+            return F.when(last["attempt"].isNull(), tried).otherwise(last)
 
-    region = draw(F.from_json(F.lit(json.dumps(_subtrees(in_use, ["region", "rack"]))), _TREE))
-    rack = let(region["children"], draw)
-    return let(rack["children"], draw)["number"]
+        untried = state(F.lit(0.0), F.lit(None).cast("int"))
+        return F.aggregate(F.sequence(F.lit(1), region["attempts"]), untried, retry)
+
+    winner = F.array_min(F.transform(regions, bid))
+    number = let(winner, lambda won: descend(regions[won["index"]], won["attempt"]))
+    return F.coalesce(number, F.lit(serving[0]))
 
 
 def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
@@ -82,15 +114,25 @@ def _content_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.struct(*quoted).cast("string"))
 
 
-def _subtrees(shards: Sequence[Shard], levels: Sequence[str], above: str = "") -> list[dict]:
-    if not levels:
-        return [
-            {"name": f"{above}{shard.number}", "weight": shard.weight, "number": shard.number}
-            for shard in shards
+def _regions(shards: Sequence[Shard]) -> Iterator[dict]:
+    """The regions with a shard in service, each with enough ``attempts`` to be sure of one."""
+    for region, members in groupby(shards, attrgetter("region")):
+        members = list(members)
+        racks = [
+            _subtree(f"{region}/{rack}", [_leaf(shard) for shard in leaves])
+            for rack, leaves in groupby(members, attrgetter("rack"))
         ]
-    nodes = []
-    for name, members in groupby(shards, attrgetter(levels[0])):
-        children = _subtrees(list(members), levels[1:], f"{above}{name}/")
-        weight = sum(child["weight"] for child in children)
-        nodes.append({"name": above + name, "weight": weight, "children": children})
-    return nodes
+        node = _subtree(region, racks)
+        idle = sum(shard.weight for shard in members if not shard.in_service) / node["weight"]
+        if any(shard.in_service for shard in members):
+            yield node | {"attempts": math.ceil(math.log(_NEGLIGIBLE, idle)) if idle else 1}
+
+
+def _subtree(name: str, children: list[dict]) -> dict:
+    return {"name": name, "weight": sum(node["weight"] for node in children), "children": children}
+
+
+def _leaf(shard: Shard) -> dict:
+    number = shard.number if shard.in_service else None
+    name = f"{shard.region}/{shard.rack}/{shard.number}"
+    return {"name": name, "weight": shard.weight, "number": number}

@@ -24,11 +24,12 @@ def assert_gapless(places):
     assert bag(places) == bag((shard, slot) for shard in sizes for slot in range(sizes[shard]))
 
 
-def test_a_ninth_shard_takes_its_share_and_nothing_else_moves(spark):
-    moved = moves(spark, even_layout(8), even_layout(9))
-    assert set(moved) == {(old, new) for old in range(8) for new in (old, 8)}
-    for old in range(8):
-        assert moved[old, old] == pytest.approx(KEYS / 9, rel=0.06)
+@pytest.mark.parametrize("shards", [1, 2, 5, 8, 9, 11])
+def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, shards):
+    moved = moves(spark, even_layout(shards), even_layout(shards + 1))
+    assert set(moved) == {(old, new) for old in range(shards) for new in (old, shards)}
+    for old in range(shards):
+        assert moved[old, old] == pytest.approx(KEYS / (shards + 1), rel=0.06)
 
 
 def test_shares_follow_weights_and_movement_stays_where_weights_change(spark):

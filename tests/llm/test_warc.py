@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fare_ledger.llm.capture_index import look_up, write_index
+from fare_ledger.llm.member_files import MemberWriter
 from fare_ledger.llm.queries import archived_pages
 from fare_ledger.llm.warc import fetch_captures, write_archive
 from tests.llm.corpus import ODD_TEXTS, rows_of, stored_rows, with_clashes
@@ -85,6 +86,14 @@ def test_the_index_finds_keys_across_blocks_and_files(spark, tmp_path, as_if_lar
     assert bag(tuples(found)) == bag(entry for entry in entries if entry[0] in wanted)
 
 
+def test_a_lost_task_leaves_nothing_visible_and_a_repeated_one_no_second_file(tmp_path):
+    lost, first, second = writers = [MemberWriter(f"file:{tmp_path}") for _ in range(3)]
+    for writer in writers:
+        writer.add(b"a record")
+    assert lost.size > 0 and first.publish(".gz") == second.publish(".gz")
+    assert len([path for path in tmp_path.iterdir() if not path.name.startswith(".")]) == 1
+
+
 def test_no_rows_give_an_empty_archive(spark, tmp_path):
     write_archive(rows_of(spark, PAGES, []), str(tmp_path), NOON)
     assert fetch_captures(rows_of(spark, "url string", [("x://a",)]), str(tmp_path)).count() == 0
