@@ -1,9 +1,11 @@
 """Components of a relation that holds only within groups, without listing a group's pairs.
 
 Most members of a large group of near copies can be connected with a few comparisons each. So groups
-are first cut into small blocks, and a task finds a spanning forest of each. What then lies outside
-its group's largest component is compared with the whole group, tile by tile. Every pair in a group
-thus ends up either compared or connected by others, and no task holds more than one tile.
+are first cut into small blocks, and a task finds a spanning forest of each. *Outsiders* are what
+then lies outside its group's largest component. If they are many, they are first tried against one
+tile's worth of that component, which settles copies that resemble only their common original. The
+rest are compared with the whole group, tile by tile. Every pair in a group thus ends up either
+compared or connected by others, and no task holds more than one tile at a time.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -66,31 +68,25 @@ class Linker:
         )
         return connected_components(self._links(seats.withColumn("probes", F.lit(True))))
 
-    def link_outsiders(self, members: DataFrame, components: DataFrame) -> DataFrame:
+    def link_outsiders(
+        self, members: DataFrame, components: DataFrame, after_trial: bool = False
+    ) -> DataFrame:
         """Complete the components, by comparing all pairs of a group that they leave apart."""
-        members = lookup(members, components, ["node"])
-        members = members.withColumn("root", F.coalesce("root", "node"))
-        divided = self.scratch.store(self._divided_groups(members))
-        if divided.isEmpty():
+        placed = lookup(members, components, ["node"]).withColumn("root", F.nvl("root", "node"))
+        divided = self.scratch.store(self._divided_groups(placed))
+        most_rows = divided.agg(F.max("rows")).first()[0]
+        if not most_rows:
             return components
-
-        def seats_along(parts: str, tile: Callable[[Column], list[Column]], probes: bool) -> Column:
-            return F.transform(
-                F.sequence(F.lit(0), F.col(parts) - 1),
-                lambda part: F.struct(
-                    F.xxhash64("group", *tile(part)).alias("tile"), F.lit(probes).alias("probes")
-                ),
-            )
-
-        as_member = seats_along("rows", lambda row: [row, _part("columns")], probes=False)
-        as_outsider = seats_along("columns", lambda column: [_part("rows"), column], probes=True)
-        all_seats = F.when(F.col("root") == F.col("main_root"), as_member).otherwise(
-            F.concat(as_member, as_outsider)
-        )
-        seats = lookup(members, divided, ["group"], "inner").select(
-            "node", "root", F.inline(all_seats)
-        )
-        return connected_components(components.unionByName(self._links(seats)))
+        placed = lookup(placed, divided, ["group"], "inner")
+        is_trial = most_rows > 1 and not after_trial
+        if is_trial:
+            placed = placed.where("rows > 1").withColumn("columns", F.lit(1).cast("long"))
+            is_target = (F.col("root") == F.col("main_root")) & (_part("main_parts") == 0)
+        else:
+            is_target = F.lit(True)
+        links = self._links(_seats_in_tiles(placed, is_target))
+        components = connected_components(components.unionByName(links))
+        return self.link_outsiders(members, components, True) if is_trial else components
 
     def _divided_groups(self, members: DataFrame) -> DataFrame:
         """Groups with several components, as tiles: ``rows`` of outsiders, ``columns`` of all."""
@@ -103,6 +99,7 @@ class Linker:
             sizes.groupBy("group")
             .agg(
                 main["root"].alias("main_root"),
+                self._parts(main["count"], main["weight"], most).alias("main_parts"),
                 self._parts(count - main["count"], weight - main["weight"], most).alias("rows"),
                 self._parts(count, weight, most).alias("columns"),
             )
@@ -125,6 +122,23 @@ def _part(parts: str, cut: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(cut)), parts)
 
 
+def _seats_in_tiles(members: DataFrame, is_target: Column) -> DataFrame:
+    """An outsider probes in every tile of its row, and a target sits in every one of its column."""
+
+    def along(parts: str, tile: Callable[[Column], list[Column]], probes: bool) -> Column:
+        def seat(part: Column) -> Column:
+            number = F.xxhash64("group", *tile(part))
+            return F.struct(number.alias("tile"), F.lit(probes).alias("probes"))
+
+        takes_part = F.col("root") != F.col("main_root") if probes else is_target
+        seats = F.transform(F.sequence(F.lit(0), F.col(parts) - 1), seat)
+        return F.when(takes_part, seats).otherwise(F.array())
+
+    as_target = along("rows", lambda row: [row, _part("columns")], probes=False)
+    as_outsider = along("columns", lambda column: [_part("rows"), column], probes=True)
+    return members.select("node", "root", F.inline(F.concat(as_target, as_outsider)))
+
+
 def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation) -> Iterator[pa.RecordBatch]:
     for rows in in_whole_groups(batches, "tile"):
         bounds = run_bounds(rows["tile"].to_numpy())
@@ -139,8 +153,11 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation) -> Iterat
 
 
 def _spanning_links(roots: np.ndarray, probes: np.ndarray, test: Test) -> Iterator[tuple[int, int]]:
-    """Test each probing row against the rows not yet in its component, merging as links turn up."""
-    untried = np.ones(len(roots), bool)
+    """Test each probing row against the targets outside its component, merging as links turn up.
+
+    In a block, where all rows probe, they are one another's targets.
+    """
+    untried = ~probes | probes.all()
     for row in np.flatnonzero(probes):
         untried[row] = False
         others = np.flatnonzero(untried & (roots != roots[row]))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from fare_ledger.llm.linking import Limits
+from fare_ledger.llm.linking import Limits, Linker
 from fare_ledger.llm.near_duplicates import Similarity, find_near_duplicates, remove_near_duplicates
 from fare_ledger.llm.queries import near_duplicate_groups
 from tests.llm.brute_force import near_duplicates
@@ -39,6 +39,24 @@ def test_components_equal_comparing_all_pairs(spark, rows, limits):
     assert bag(tuples(found)) == bag(near_duplicates(rows))
 
 
+def test_copies_that_resemble_only_their_original_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, seats, plain_links = random.Random(1), [], Linker._links
+    original = prose(draw, 120)
+    texts = [original] + [list(original) for _ in range(1500)]
+    for number, words in enumerate(texts[1:]):
+        for third in range(3):
+            words[40 * third + draw.randrange(5, 35)] = f"edit{number}"
+
+    def counting_links(linker, taken):
+        seats.append(taken.count())
+        return plain_links(linker, taken)
+
+    monkeypatch.setattr(Linker, "_links", counting_links)
+    docs = docs_of(spark, enumerate(map(" ".join, texts)))
+    found = find_near_duplicates(docs, limits=Limits(block_members=16, tile_members=50))
+    assert set(tuples(found, "component_id")) == {(0,)} and max(seats) < 10 * len(texts)
+
+
 def test_removal_keeps_one_of_each_group_with_all_its_columns(spark):
     rows = [(2, "a b"), (1, "A B"), (2, "other"), (3, None), (4, None), (None, "a b")]
     docs = with_clashes(docs_of(spark, rows), "kept", "node", "component_id")
