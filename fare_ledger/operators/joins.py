@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_KEYS = 1_000_000
-BYTES_PER_TASK = 32 * 2**20
 
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.001
@@ -63,11 +62,9 @@ def absent_from(
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """A bounded local table of the keys that thousands of rows have; ``None`` if there are none.
 
-    They are found in a sample, and only choose a plan. A table that one task can hold has none.
+    They are found in a sample, so they may choose a plan but never decide a result.
     """
     table = table.select(*keys)
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BYTES_PER_TASK:
-        return None
     sightings = table.sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*keys).count()
     hottest = sightings.where(F.col("count") >= _SIGHTINGS_OF_HOT_KEY).orderBy(F.desc("count"))
     found = hottest.limit(_MAX_HOT_KEYS).drop("count").toArrow()
@@ -177,5 +174,12 @@ def _thinned_keys(table: DataFrame, keys: Sequence[str], nearly_unique: bool) ->
     table = table.select(*keys)
     if not nearly_unique:
         return table.distinct()
-    hot = hot_keys(table, keys)
+    hot = None if _fits_in_one_task(table) else hot_keys(table, keys)
     return table if hot is None else table.join(F.broadcast(hot), list(keys), "anti").union(hot)
+
+
+def _fits_in_one_task(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= task_bytes

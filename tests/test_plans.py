@@ -54,9 +54,9 @@ def test_a_key_with_a_third_of_both_sides_is_split(spark, as_if_large, configure
     assert "skew=true" in final_plan(join(rows, rows.where("x > 0"), ["key"]))
 
 
-@pytest.mark.parametrize("bytes_per_task", [joins.BYTES_PER_TASK, 0])
-def test_ledger_and_journal_are_shuffled_once(tables, as_if_large, monkeypatch, bytes_per_task):
-    monkeypatch.setattr(joins, "BYTES_PER_TASK", bytes_per_task)
+@pytest.mark.parametrize("task_size", ["64m", "1k"])
+def test_ledger_and_journal_are_shuffled_once(tables, as_if_large, configure, task_size):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size})
     keyed = keyed_operations(tables)
     for key, joined in [
         ("base_id", matching.unmatched(keyed, tables.ledger)),
@@ -73,8 +73,8 @@ def test_only_the_reported_documents_are_counted_in_the_journal(tables):
     assert re.search(r"(?s)partial_count.*LeftSemi", plan)
 
 
-def test_only_the_hot_keys_of_a_nearly_unique_table_are_reduced(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
+def test_only_the_hot_keys_of_a_nearly_unique_table_are_reduced(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     table = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id % 2 AS x")
     rows = spark.range(4).toDF("key")
     assert tuples(joins.hot_keys(table, ["key"])) == [(0,)]
