@@ -20,6 +20,8 @@ SHARES = {
     "evening_share": "hour(date_of) >= 19",
 }
 
+_WEEK = ["card_num", "week_start"]
+
 # The ten-minute slots of a week with sixteen hours of service a day.
 _SERVICE_SLOTS = 7 * 16 * 6
 
@@ -55,23 +57,30 @@ def misuse_scores(
 ) -> DataFrame:
     """Each card's calendar weeks, the most unusual first, as drafts of deactivation requests.
 
-    Three signs add up to the ``score``, each in standard deviations above what is expected:
+    Five signs add up to the ``score``, each roughly in standard deviations above what is expected:
 
     - ``above_peers``: more rides than other cards took that week, by median and quartiles;
     - ``above_own_habit``: more rides than in the card's own median week;
     - ``crowding``: rides that fall into the same ten minutes, as when a card is passed around,
-      beyond what that many rides would cause by chance.
+      beyond what that many rides would cause by chance;
+    - ``odd_hours`` and ``odd_carriers``: rides at hours, and with carriers, that the card's other
+      weeks make unlikely, as when it is lent or sold.
 
     ``pooled_cards`` are meant to be shared, so they are held only against their own habit. Weeks
     that reach ``threshold`` are ``proposed``, with ``date_from`` and ``date_to`` spelled as a
     request needs them.
     """
     slot = F.expr("unix_date(date(date_of)) * 144 + hour(date_of) * 6 + minute(date_of) div 10")
-    weeks = materialize(
-        rides.select("id", "card_num", "date_of")
+    rides = materialize(
+        rides.select("id", "card_num", "date_of", "credit_wallet_no")
         .distinct()
-        .groupBy("card_num", F.expr("trunc(date(date_of), 'week') AS week_start"))
+        .withColumn("week_start", F.expr("trunc(date(date_of), 'week')"))
+    )
+    weeks = materialize(
+        rides.groupBy(*_WEEK)
         .agg(F.count("*").alias("rides"), F.count_distinct(slot).alias("slots"))
+        .join(_oddity(rides, F.hour("date_of"), "odd_hours"), _WEEK)
+        .join(_oddity(rides, F.col("credit_wallet_no"), "odd_carriers"), _WEEK)
     )
     peers = weeks.groupBy("week_start").agg(
         F.percentile("rides", [0.25, 0.5, 0.75]).alias("quartiles")
@@ -85,6 +94,8 @@ def misuse_scores(
         "above_peers": F.when(personal, _deviations(count, quartiles[1]) / peer_spread),
         "above_own_habit": _deviations(count, habit),
         "crowding": F.when(personal, _deviations(count - F.col("slots"), shared_by_chance)),
+        "odd_hours": F.when(personal, F.col("odd_hours")),
+        "odd_carriers": F.when(personal, F.col("odd_carriers")),
     }
     start = F.col("week_start").cast("timestamp_ntz")
     end = start + F.expr("INTERVAL '6 23:59:59' DAY TO SECOND")
@@ -106,6 +117,28 @@ def misuse_scores(
     )
 
 
+def _oddity(rides: DataFrame, trait: Column, name: str) -> DataFrame:
+    """Per card and week, how much more the rides' traits surprise than in the card's median week.
+
+    A trait's chance is its share in the card's other weeks, with half a ride added to each of 24.
+    """
+
+    def rides_per(*columns: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("card_num", *columns))
+
+    in_other_weeks = rides_per() - rides_per("week_start")
+    chance = (rides_per("trait") - F.col("count") + 0.5) / (in_other_weeks + 12)
+    excess = F.col("surprise") - F.median("surprise").over(Window.partitionBy("card_num"))
+    return (
+        rides.groupBy(*_WEEK, trait.alias("trait"))
+        .count()
+        .withColumn("surprise", -F.ln(chance))
+        .groupBy(*_WEEK)
+        .agg(F.expr("sum(count * surprise) / sum(count) AS surprise"), F.expr("sum(count) AS n"))
+        .select(*_WEEK, (excess * F.sqrt("n")).alias(name))
+    )
+
+
 def _deviations(count: Column, expected: Column) -> Column:
     """How many standard deviations a Poisson count lies above its expectation (Anscombe, 1948)."""
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))

@@ -118,10 +118,17 @@ def card_misuse_scores(
     *,
     threshold: float = 6.0,
     pooled_card: str = defaults.POOLED_CARD,
+    with_taps: bool = False,
 ) -> DataFrame:
-    """Rank the weeks of SL cards by how unusual their riding is, to propose deactivations."""
+    """Rank the weeks of SL cards by how unusual their riding is, to propose deactivations.
+
+    ``with_taps`` also counts the rides in ``sl_taps``, which validators log but nobody books.
+    """
     tables = Tables(spark, data_dir)
     rides = flat_fare_rides(tables.ledger, tables.wallets)
+    if with_taps:
+        taps = tables.taps.dropna(subset=["card_num", "date_of"]).withColumnRenamed("tap_id", "id")
+        rides = rides.unionByName(taps, allowMissingColumns=True)
     return card_usage.misuse_scores(rides, threshold, [pooled_card])
 
 

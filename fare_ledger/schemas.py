@@ -62,6 +62,12 @@ TABLES = {
         "fare_arg": "string",
         "exit_code": "int",
     },
+    "sl_taps": {
+        "tap_id": "bigint",
+        "date_of": "timestamp_ntz",
+        "card_num": "string",
+        "credit_wallet_no": "string",
+    },
     "merchants": {"wallet_no": "string", "merchant_name": "string", "merchant_kind": "string"},
     "tran_types": {"tran_type": "string", "type_name": "string"},
 }

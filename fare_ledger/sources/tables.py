@@ -109,6 +109,10 @@ class Tables:
     def runs(self) -> DataFrame:
         return read_table(self.spark, self.folder, "export_runs")
 
+    @property
+    def taps(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "sl_taps")
+
     @property
     def merchants(self) -> DataFrame:
         return read_table(self.spark, self.folder, "merchants")

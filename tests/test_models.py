@@ -143,6 +143,15 @@ def test_a_card_that_is_passed_around_ranks_first_and_becomes_a_valid_request(sp
     ]
 
 
+def test_misuse_scores_agree_with_inspectors_whom_they_never_saw(spark, large_sample_dir):
+    inspected = spark.read.parquet(f"{large_sample_dir}/card_inspections.parquet").selectExpr(
+        "card_num", "trunc(inspected_on, 'week') AS week_start", "misuse"
+    )
+    scores = queries.card_misuse_scores(spark, large_sample_dir, with_taps=True)
+    labelled = as_pandas(scores.join(inspected.dropna(), ["card_num", "week_start"]))
+    assert area_under_curve(labelled.score, labelled.misuse) >= 0.8
+
+
 def test_misuse_scores_are_finite_and_ranked(spark, awkward_dir):
     scores = [score for (score,) in tuples(queries.card_misuse_scores(spark, awkward_dir), "score")]
     assert scores and np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
