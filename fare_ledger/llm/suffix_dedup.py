@@ -43,6 +43,7 @@ from fare_ledger.workspace import Scratch, materialize
 ship_with_tasks(__name__)
 
 _LAST = 2**63 - 1
+_SUFFIXES_AT_A_TIME = 20_000
 _SUFFIXES = (
     "doc long, version long, position int, anchor long, blocks int, "
     "left int, right int, context binary"
@@ -193,30 +194,33 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator
 def _describe_suffixes(
     batches: Iterable[pa.RecordBatch], min_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """A context is the words leftwards from the anchor, then those rightwards, 0 where unneeded."""
+    for batch in in_slices(batches):
+        sample, wanted = _sample_suffixes(batch["text"], min_words), batch["wanted"].flatten()
+        blocks = wanted.field("blocks").take(pc.index_in(sample.anchor, wanted.field("anchor")))
+        repeated = np.flatnonzero(blocks.is_valid())
+        for kept in np.array_split(repeated, len(repeated) // _SUFFIXES_AT_A_TIME + 1):
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"].take(sample.text[kept]),
+                    "version": batch["version"].take(sample.text[kept]),
+                    "position": sample.position[kept],
+                    "anchor": sample.anchor[kept],
+                    "blocks": blocks.take(kept),
+                    "left": sample.left[kept],
+                    "right": sample.right[kept],
+                    "context": _contexts(sample, kept, min_words),
+                }
+            )
+
+
+def _contexts(sample: _Sample, kept: np.ndarray, min_words: int) -> pa.Array:
+    """The words leftwards from each anchor and then those rightwards, 0 where no window goes."""
     flank = _flank(min_words)
     steps = np.arange(flank)
-    for batch in in_slices(batches):
-        sample = _sample_suffixes(batch["text"], min_words)
-        wanted = batch["wanted"].flatten()
-        entry = pc.index_in(sample.anchor, wanted.field("anchor"))
-        kept = np.flatnonzero(entry.is_valid())
-        left, right = sample.left[kept], sample.right[kept]
-        places = sample.word[kept, None] + np.concatenate([-1 - steps, min_words - flank + steps])
-        is_needed = np.hstack([steps < left[:, None], steps < right[:, None]])
-        context = sample.word_hashes.take(places, mode="clip").astype(np.uint32) * is_needed
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"].take(sample.text[kept]),
-                "version": batch["version"].take(sample.text[kept]),
-                "position": sample.position[kept],
-                "anchor": sample.anchor[kept],
-                "blocks": wanted.field("blocks").take(entry.drop_null()),
-                "left": left,
-                "right": right,
-                "context": binary_array(context.ravel(), np.arange(len(kept) + 1) * 2 * flank),
-            }
-        )
+    places = sample.word[kept, None] + np.concatenate([-1 - steps, min_words - flank + steps])
+    is_needed = np.hstack([steps < sample.left[kept, None], steps < sample.right[kept, None]])
+    words = sample.word_hashes.take(places, mode="clip").astype(np.uint32) * is_needed
+    return binary_array(words.ravel(), np.arange(len(kept) + 1) * 2 * flank)
 
 
 def _compare_blocks(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
