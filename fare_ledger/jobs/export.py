@@ -51,10 +51,10 @@ def append_messages(tables: Tables, store: Store, cutoff: datetime, fare: Decima
     messages = batch_messages(tables.ledger, read_journal(store), tables.wallets, cutoff, fare)
     with store.commit() as change:
         messages = change.append(MESSAGES, messages)
-        if str(cutoff) not in store.progress.get("cutoffs", []):
+        if not messages.isEmpty():
+            if str(cutoff) in store.progress.get("cutoffs", []):
+                raise ValueError(f"cutoff {cutoff} is exported already; use a later one")
             change.progress["undelivered"] = sorted(_undelivered(store) | {str(cutoff)})
-        elif not messages.isEmpty():
-            raise ValueError(f"cutoff {cutoff} is exported already; use a later one")
     return messages
 
 

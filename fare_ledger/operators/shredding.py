@@ -181,7 +181,7 @@ def _can_be_rewritten(text: Column) -> Column:
 
 
 def _has_spelled_blank_beside_root(text: Column) -> Column:
-    """Whether a reference or CDATA stands outside the root, where the envelope would excuse it."""
+    """Whether ``&#32;`` or CDATA stands outside the root, where the envelope would excuse it."""
     ignored = rf"(?:[\s\x{{FEFF}}]|{_COMMENT_OR_INSTRUCTION})*+"
     before = text.rlike(rf"(?s)\A{ignored}(?:&|<!\[CDATA\[)")
     ends_with_root = F.btrim(text, F.lit(" \t\r\n")).endswith(f"</{ROOT_TAG}>")
