@@ -115,9 +115,11 @@ def fetch_captures(urls: DataFrame, folder: str) -> DataFrame:
     """
     uri = f"{address_for_tasks(urls.sparkSession, folder)}/records"
     entries = look_up(urls.select(capture_key(F.col("url")).alias("key")), f"{folder}/index")
+    # A fixed number of tasks, because Spark would size them by the ranges and not by the records.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         entries.select(F.inline(F.array(F.from_json("value", spark_schema(_RANGES)))))
-        .repartition("record.file", F.floor(F.col("record.offset") / _BYTES_READ_TOGETHER))
+        .repartition(tasks, "record.file", F.floor(F.col("record.offset") / _BYTES_READ_TOGETHER))
         .sortWithinPartitions("record")
         .mapInArrow(partial(_read_captures, uri), spark_schema(_CAPTURES))
     )
