@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         winners = materialize(_winning_rules(places, rules, scratch))
     winner = F.col(name)
     outcome = {"rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))}
-    return attach(located, place, winners, name).withColumns(outcome).drop(name)
+    # URLs compress so well that Spark would broadcast far too many of them.
+    return attach(located, place, winners.hint("merge"), name).withColumns(outcome).drop(name)
 
 
 def _winning_rules(places: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
