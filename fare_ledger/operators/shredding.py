@@ -68,7 +68,7 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
         OR zeroifnull(array_size(tree.{ROOT_TAG})) + zeroifnull(array_size(tree._other_roots)) != 1
     """
     text = F.col("packed_text")
-    unparsed = F.when(_is_too_deep(text), "too_deep").otherwise("malformed")
+    unparsed = F.when(_is_too_deep("packed_text"), "too_deep").otherwise("malformed")
     status = (
         F.when(F.isnull("xml_text"), "absent")
         .when(F.col("xml_text") == "", "zero_length")
@@ -188,21 +188,17 @@ def _has_spelled_blank_beside_root(text: Column) -> Column:
     return before | (~ends_with_root & text.rlike(rf"(?s)(?:&#\w++;|\]\]>){ignored}\z"))
 
 
-def _is_too_deep(text: Column) -> Column:
+def _is_too_deep(column: str) -> Column:
     """Whether as many elements end as start, but too many are open at some point."""
-    tags = F.regexp_replace(text, rf"(?s){_NOT_A_TAG}|<[^<>]*/>|(</?)[^<]*+|[^<]++", "$1")
-    # After each run of start tags comes one end tag, and the last run has none.
-    runs = F.transform(F.split(tags, "</"), lambda run: F.length(run))
-    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("deepest"))
-
-    def follow(state: Column, run: Column) -> Column:
-        depth = state["depth"] - 1 + run
-        return F.struct(depth.alias("depth"), F.greatest(state["deepest"], depth).alias("deepest"))
-
-    def verdict(state: Column) -> Column:
-        return (state["depth"] == 0) & (state["deepest"] > _MAX_DEPTH)
-
-    return F.aggregate(runs, start, follow, verdict)
+    markup = rf"(?s){_NOT_A_TAG}|<[^<>]*/>|(</?)[^<]*+|[^<]++"
+    # Each tag is reduced to `<` or `</`. After every run of start tags but the last comes an end.
+    return F.expr(f"""
+        aggregate(split(regexp_replace({column}, r'{markup}', '$1'), '</'),
+                  struct(1 AS depth, 0 AS deepest),
+                  (s, run) -> struct(s.depth - 1 + length(run) AS depth,
+                                     greatest(s.deepest, s.depth - 1 + length(run)) AS deepest),
+                  s -> s.depth = 0 AND s.deepest > {_MAX_DEPTH})
+    """)
 
 
 def _hide_lower_case_tags(text: Column) -> Column:

@@ -72,15 +72,18 @@ def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list
 
 
 def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> None:
-    """Copy a feed record by record, replacing an earlier copy."""
+    """Copy the text of a feed's files, and move the finished copy in place of an earlier one."""
     _require_feed_path(target, layout)
-    records = scan_feed(spark, source, layout)
-    is_empty = records.isEmpty()
+    inbox, name = _folder_and_name(spark, target)
+    drafts = _new_neighbour(spark, inbox, "incoming")
+    copy = Folder(spark, f"{drafts.uri}/{name}")
+    parts = spark.read.text(verbatim(source), wholetext=True)
+    parts.write.options(maxRecordsPerFile=1, **_NO_MARKER).text(copy.uri)
+    for part in copy.names():
+        copy.move(part, copy, part.removesuffix(".txt") + ".xml")
+    inbox.create()
     _set_aside(spark, target)
-    if is_empty:
-        _empty_list_writer(spark.range(0, 1, 1, 1)).save(target)
-    else:
-        _xml_writer(records, layout).save(target)
+    drafts.move(name, inbox, name)
 
 
 def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
@@ -145,7 +148,7 @@ def _empty_list_writer(rows: DataFrame, *kept: str) -> DataFrameWriter:
 def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
     """Write all feeds in one job to ``<folder>.incoming``, then move each in under its name."""
     archive = Folder(spark, folder)
-    drafts = Folder(spark, f"{archive.uri}.incoming/{uuid.uuid4().hex}")
+    drafts = _new_neighbour(spark, archive, "incoming")
     writer.partitionBy("feed_name").save(drafts.uri)
     earlier = set(archive.names())
     names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
@@ -158,9 +161,17 @@ def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) ->
 
 
 def _set_aside(spark: SparkSession, path: str) -> None:
-    parent, _, name = path.rpartition("/")
-    folder = Folder(spark, parent or ".")
+    folder, name = _folder_and_name(spark, path)
     if name in folder:
-        superseded = Folder(spark, f"{folder.uri}.superseded/{uuid.uuid4().hex}")
+        superseded = _new_neighbour(spark, folder, "superseded")
         superseded.create()
         folder.move(name, superseded, name)
+
+
+def _folder_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, _, name = path.rpartition("/")
+    return Folder(spark, parent or "."), name
+
+
+def _new_neighbour(spark: SparkSession, folder: Folder, purpose: str) -> Folder:
+    return Folder(spark, f"{folder.uri}.{purpose}/{uuid.uuid4().hex}")
