@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.llm.batches import bounds_of, enumerate_parts
+from fare_ledger.llm.frames import attach
 from fare_ledger.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
 from fare_ledger.operators.numbering import number_within
 from fare_ledger.session import ship_with_tasks
+from fare_ledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -47,12 +49,11 @@ def rotate_perspectives(turns: DataFrame, encoder: Encoder, max_turns: int = 512
     columns are ignored.
     """
     turns = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "role", "nvl(text, '') AS text")
-    stretch = F.floor(F.col("turn") / _TURNS_PER_STRETCH)
-    order = [F.col("turn"), F.col("role"), F.col("text")]
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
     segments = (
-        number_within(turns, F.col("conv_id"), stretch, order, "place")
-        .groupBy("conv_id", F.floor(F.col("place") / max_turns).alias("segment"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        _in_segments(turns, max_turns)
+        .groupBy("conv_id", "segment")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +70,18 @@ def rotate_perspectives(turns: DataFrame, encoder: Encoder, max_turns: int = 512
     return segments.mapInArrow(render, _EXAMPLES)
 
 
+def _in_segments(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``segment``. Only the turns of long dialogues have to be numbered for that."""
+    dialogue = F.struct("conv_id")
+    sizes = materialize(turns.groupBy(dialogue.alias("key")).count().where(f"count > {max_turns}"))
+    turns = attach(turns, dialogue, sizes, "size")
+    stretch = F.floor(F.col("turn") / _TURNS_PER_STRETCH)
+    order = [F.col("turn"), F.col("role"), F.col("text")]
+    long = number_within(turns.where("size IS NOT NULL"), dialogue, stretch, order, "place")
+    placed = long.unionByName(turns.where("size IS NULL"), allowMissingColumns=True)
+    return placed.withColumn("segment", F.floor(F.zeroifnull("place") / max_turns))
+
+
 def _perspectives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in batch.to_struct_array():
