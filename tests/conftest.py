@@ -15,8 +15,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
