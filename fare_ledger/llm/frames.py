@@ -44,12 +44,20 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 
 
 def number_shuffled(
-    rows: DataFrame, group: Column, identity: Sequence[Column], name: str
+    rows: DataFrame,
+    group: Column,
+    identity: Sequence[Column],
+    name: str,
+    stretches_per_task: Column | int = 1,
 ) -> DataFrame:
-    """Number each group's rows from 0, in a pseudo-random order that ``identity`` decides."""
-    stretches = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Number each group's rows from 0, in a pseudo-random order that ``identity`` decides.
+
+    How finely a group is cut affects only how evenly the work is spread.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = unit_hash(*identity)
-    return number_within(rows, group, F.floor(draw * stretches), [draw, *identity], name)
+    stretch = F.floor(draw * (stretches_per_task * tasks))
+    return number_within(rows, group, stretch, [draw, *identity], name)
 
 
 def _join(rows: DataFrame, key: Column, others: DataFrame, other_key: str, how: str) -> DataFrame:

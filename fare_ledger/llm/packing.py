@@ -7,6 +7,7 @@ sequence length alone. Each piece finds its place by joining its number among it
 plan. The result is that of one best-fit run over the whole corpus, however it is partitioned.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from fare_ledger.workspace import materialize
 ship_with_tasks(__name__)
 
 _PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
+_STRETCHES_PER_TASK = 16
 
 
 def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
@@ -75,7 +77,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     steps = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Step._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(steps.T), Step._fields))
     plan = plan.select(F.struct("*").alias(step_name))
-    ranked = number_shuffled(pieces, F.col("length"), [F.col("doc_id"), F.col("piece")], rank_name)
+    ranked = _rank_by_length(pieces, histogram, rank_name)
 
     step = F.col(step_name)
     turn = F.col(rank_name) - step["first_rank"]
@@ -87,6 +89,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return ranked.join(F.broadcast(plan), applies).withColumns(place).drop(rank_name, step_name)
 
 
+def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int], name: str) -> DataFrame:
+    """Cut each length's pieces into stretches by its share of all, so that tasks fill evenly."""
+    total, lengths = sum(histogram.values()), range(1, max(histogram, default=0) + 1)
+    shares = json.dumps([histogram.get(length, 0) / total for length in lengths])
+    share = F.element_at(F.from_json(F.lit(shares), "array<double>"), F.col("length").cast("int"))
+    identity = [F.col("doc_id"), F.col("piece")]
+    return number_shuffled(pieces, F.col("length"), identity, name, share * _STRETCHES_PER_TASK)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join placed pieces into one row per ``sequence_id``: its ``token_bytes`` and ``segments``."""
     segment = F.struct("offset", "length", "doc_id", "piece")
