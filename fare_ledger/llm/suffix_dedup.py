@@ -84,9 +84,10 @@ def remove_repeated_passages(
     name = unused_name(docs, "repeats")
     has_repeats = F.col(name).isNotNull()
     cut = F.arrow_udf(_cut_texts, _CUT)(F.when(has_repeats, F.col("text")), name)
+    # Filters are not pushed below a generator, so none that follows cuts the texts a second time.
     return (
         attach(docs, _key(), repeats, name)
-        .withColumn(name, cut)
+        .withColumn(name, F.explode(F.array(cut)))
         .withColumns(
             {
                 "text": F.coalesce(f"{name}.text", "text"),
