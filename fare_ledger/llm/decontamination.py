@@ -49,47 +49,55 @@ def find_contamination(
     strings), ``contaminated`` and ``hit_spans`` (word ranges from 0, ``stop`` excluded).
 
     Null and empty texts have no words, hit nothing and are hit by nothing. An item with a null id
-    hits but is not listed. Rows equal in id and text give one result; a null id is an id like any
-    other. Other columns are ignored. Without items all documents are clean.
+    hits but is not listed. Every row has a result by its own text, also if its id is null or the
+    row repeated. Other columns are ignored. No rows give no rows, and without items all are clean.
     """
-    findings = _findings(docs, benchmark, criteria)
-    return findings.select("key.doc_id", *findings.drop("key").columns)
+    documents, hits = _documents_and_hits(docs, benchmark, criteria)
+    return (
+        lookup(documents, hits, ["key", "n_words"])
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("covered", "item_ids")})
+        .select(
+            "key.doc_id",
+            F.col("n_words").cast("long"),
+            F.size("covered").cast("long").alias("n_hit"),
+            "item_ids",
+            _is_contaminated(criteria).alias("contaminated"),
+            let(F.col("covered"), _as_spans).alias("hit_spans"),
+        )
+    )
 
 
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` finds clean."""
-    contaminated = _findings(docs, benchmark, criteria).where("contaminated").select("key")
+    _, hits = _documents_and_hits(docs, benchmark, criteria)
+    contaminated = hits.where(_is_contaminated(criteria)).select("key")
     return without(docs, row_key("text"), materialize(contaminated))
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+def _documents_and_hits(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and ``n_words``; and for each key that is hit, where and by what."""
     windows = materialize(_windows(benchmark, criteria))
     shingles = _shingles(windows, criteria)
     sightings = _sightings(docs, shingles, criteria)
     seen = sightings.where("shingle IS NOT NULL")
-    hits = _verified_hits(seen, materialize(_prefixes(shingles, seen)), criteria)
-
-    per_document = (
-        sightings.where("position = 0")
-        .select("key", "n_words")
-        .unionByName(hits, allowMissingColumns=True)
+    hits = (
+        _verified_hits(seen, materialize(_prefixes(shingles, seen)), criteria)
         .groupBy("key", "n_words")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
+    return sightings.where("is_first").select("key", "n_words"), hits
+
+
+def _is_contaminated(criteria: Criteria) -> Column:
     n_words, n_hit = F.col("n_words").cast("long"), F.size("covered").cast("long")
-    return per_document.select(
-        "key",
-        n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        "item_ids",
-        ((n_hit > 0) & (100 * n_hit >= criteria.min_hit_percent * n_words)).alias("contaminated"),
-        let(F.col("covered"), _as_spans).alias("hit_spans"),
-    )
+    return (n_hit > 0) & (100 * n_hit >= criteria.min_hit_percent * n_words)
 
 
 def _words(text: str) -> Column:
@@ -124,12 +132,13 @@ def _each_offset(words: str, width: int) -> Column:
 def _sightings(docs: DataFrame, shingles: DataFrame, criteria: Criteria) -> DataFrame:
     """A row for each place where a benchmark shingle stands, with the words around it.
 
-    Position 0 of every document has a row in any case, with a null ``shingle`` if none is there.
+    Every document has exactly one row that ``is_first``, with a null ``shingle`` if none is there.
     """
     count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
+    widths = widths or [criteria.shingle_words]
     places = (
         docs.select(row_key("text").alias("key"), _words("text").alias("words"))
-        .withColumn("width", F.explode(F.lit(widths or [criteria.shingle_words])))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", _each_offset("words", 1))
     )
     position, reach = F.col("position"), criteria.window_words - 1
@@ -146,11 +155,12 @@ def _sightings(docs: DataFrame, shingles: DataFrame, criteria: Criteria) -> Data
 
     def one_pass(number: int) -> DataFrame:
         wanted = shingles.select("shingle").where(F.pmod("shingle", F.lit(passes)) == number)
+        is_first = (position == 0) & (F.col("width") == widths[0]) & F.lit(number == 0)
         return materialize(
             places.join(F.broadcast(wanted.distinct()), shingle_here == F.col("shingle"), "left")
-            .where(is_seen | (position == 0))
+            .where(is_seen | is_first)
             .withColumns({"n_words": F.size("words"), "around": F.when(is_seen, around)})
-            .select("key", "n_words", "position", "shingle", "around")
+            .select("key", "n_words", "position", "shingle", "around", is_first.alias("is_first"))
         )
 
     return reduce(DataFrame.unionByName, map(one_pass, range(passes)))

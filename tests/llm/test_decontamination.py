@@ -34,7 +34,7 @@ def test_findings_equal_sliding_every_window_over_every_text(spark, corpus, crit
     assert bag(
         (doc_id, n_words, places_in(spans), tuple(item_ids), verdict, n_hit)
         for doc_id, n_words, n_hit, item_ids, verdict, spans in tuples(found)
-    ) == bag((*row, len(row[2])) for row in contamination(set(rows), items))
+    ) == bag((*row, len(row[2])) for row in contamination(rows, items))
 
 
 def test_removal_goes_row_by_row_and_keeps_all_columns(spark, corpus):
