@@ -8,6 +8,7 @@ stops reading where the root ends, and matches element names in any case. Its ti
 the square of a list's length. The private helpers below prepare the text to make up for each.
 """
 
+import re
 import secrets
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +22,17 @@ FILE_FAULTS = ("zero_length", "malformed", "too_deep")
 # The statuses of documents that are well-formed as a whole.
 WELL_FORMED = ("readable", "wrong_root")
 
-# The elements that are added to the text have random names, which no document can imitate.
+# What is added to the text has a random name, which no document can imitate.
 _ENVELOPE = f"_{secrets.token_hex(4).upper()}"
 _PACKED = f"_{secrets.token_hex(4).upper()}"
 _BUNDLE = f"_{secrets.token_hex(4).upper()}"
+_LESS_THAN = f"({secrets.token_hex(16)})"
 
 # Spark's parser gives up at 1,000 levels, a few of which the added elements take.
 _MAX_DEPTH = 995
 _RECORDS_PER_BUNDLE = 500
 
+_COMMENT, _INSTRUCTION, _CDATA = ("<!--", "-->"), ("<?", "?>"), ("<![CDATA[", "]]>")
 _COMMENT_OR_INSTRUCTION = r"(?><!--.*?-->|<\?.*?\?>)"
 _NOT_A_TAG = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
 _DECLARATION = (
@@ -81,9 +84,9 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
     def records_in(element: str) -> str:
         fields = ", ".join(f"IF(size({element}.{t}) = 1, {element}.{t}[0], '')" for t in tags)
         repeats = " ".join(f"WHEN size({element}.{t}) > 1 THEN '{t}'" for t in sorted(tags))
+        joined = f"concat_ws(chr(1), {fields}, CASE {repeats} END)"
         return rf"""
-            CASE WHEN {element}.{_PACKED} IS NULL
-                 THEN array(concat_ws(chr(1), {fields}, CASE {repeats} END))
+            CASE WHEN {element}.{_PACKED} IS NULL THEN array(replace({joined}, '{_LESS_THAN}', '<'))
                  ELSE split(replace({element}.{_PACKED}, '\t', chr(1)), ';') END
         """
 
@@ -96,7 +99,8 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
     """
     prepared = _in_envelope(_hide_lower_case_tags(F.col("bundled_text")))
     return (
-        files.withColumn("packed_text", _pack_plain_records(F.col("xml_text"), layout))
+        files.withColumn("plain_text", _with_plain_cdata(F.col("xml_text")))
+        .withColumn("packed_text", _pack_plain_records(F.col("plain_text"), layout))
         .withColumn("bundled_text", _bundle_records(text, layout))
         .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
         .withColumn("file_status", status)
@@ -160,24 +164,43 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
 def _bundle_records(text: Column, layout: FeedLayout) -> Column:
     """Wrap the records that are left of a long list, some hundreds at a time, in one more element.
 
-    The parser then never builds a long list. A run holds nothing that could end a comment or an
-    instruction around it, so both ends of a wrapper are markup or neither is.
+    The parser then never builds a long list. Records that only stand in a comment or an instruction
+    are hidden first, so both ends of a wrapper are markup.
     """
-    row = layout.row_tag
-    attributes = r"""(?:\s++[\w:.-]++\s*+=\s*+(?:"[^"<>]*+"|'[^'<>]*+'))*+\s*+"""
-    filler = r"[^<>]++|<!--[^<>]*?-->|<!\[CDATA\[[^<>]*?\]\]>"
-    inner_tag = rf"</?(?!{row}\b|{ROOT_TAG}\b)\w[\w:.-]*+{attributes}/?(?<!--)>"
-    record = rf"<{row}{attributes}(?:/>|>(?:{filler}|{inner_tag})*+</{row}>)(?:{filler})*+"
-    run = f"(?:{record}){{4,{_RECORDS_PER_BUNDLE}}}+"
-    bundled = F.regexp_replace(text, run, f"<{row}><{_BUNDLE}>$0</{_BUNDLE}></{row}>")
+    row, name = layout.row_tag, r"""[^\s<>/!?="']++"""
+    attributes = rf"""(?:\s++{name}\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+"""
+    filler = rf"[^<]++|{_COMMENT_OR_INSTRUCTION}|<!\[CDATA\[[^<]*?\]\]>"
+    inner_tag = rf"</?(?!(?:{row}|{ROOT_TAG})[\s/>]){name}{attributes}/?>"
+    record = rf"<{row}{attributes}(?:/>|>(?:{filler}|{inner_tag})*+</{row}\s*+>)(?:{filler})*+"
+    run = f"(?s)(?:{record}){{4,{_RECORDS_PER_BUNDLE}}}+"
+    only_markup = _hide_tags_in(_INSTRUCTION, _hide_tags_in(_COMMENT, text))
+    bundled = F.regexp_replace(only_markup, run, f"<{row}><{_BUNDLE}>$0</{_BUNDLE}></{row}>")
     is_long = F.substring_index(text, f"<{row}", _RECORDS_PER_BUNDLE) != text
     return F.when(is_long & _can_be_rewritten(text), bundled).otherwise(text)
 
 
 def _can_be_rewritten(text: Column) -> Column:
-    """Whether what looks like a record is sure to be neither the root nor a field's text."""
-    markup_in_cdata = text.contains("<![CDATA[") & text.rlike(r"<!\[CDATA\[(?![^<]*?\]\]>)")
-    return text.contains(f"<{ROOT_TAG}") & ~markup_in_cdata
+    """Whether there is a root around the records, so that merging them cannot make one."""
+    return text.contains(f"<{ROOT_TAG}")
+
+
+def _with_plain_cdata(text: Column) -> Column:
+    """The document with nothing in a field's text that could be taken for a record."""
+    return F.when(text.contains(_CDATA[0]), _hide_tags_in(_CDATA, text)).otherwise(text)
+
+
+def _hide_tags_in(section: tuple[str, str], text: Column) -> Column:
+    """Put a stand-in for every ``<`` inside the sections that have these delimiters.
+
+    Each match goes on where the last one ended, within a section, so the text is read only once.
+    """
+    start, end = map(re.escape, section)
+    plain_rest = f"[^<]*?{end}"
+    passed_over = f"(?:[^<]++|(?!{start}(?!{plain_rest}))(?>{_NOT_A_TAG}|<))*+"
+    into_next_section = rf"(?>\A|{plain_rest}){passed_over}{start}"
+    in_same_section = rf"(?!\A|{plain_rest})"
+    pattern = rf"(?s)\G((?:{into_next_section}|{in_same_section})[^<]*+)<"
+    return F.regexp_replace(text, pattern, f"$1{_LESS_THAN}")
 
 
 def _has_spelled_blank_beside_root(text: Column) -> Column:

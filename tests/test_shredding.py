@@ -23,6 +23,7 @@ TEXTS = [
     *["1", "007", "a b", "", " ", " x ", "a;b", "a\tb", "a\r\nb", "Ж😀", "a>b", "]]"],
     *["null", "$1\\", "&amp;", "&#13;", "&#x1F600;", "a<!-- c -->b", "a<?p i?>b", "<![CDATA[]]>"],
     *["<![CDATA[<docno>&]]>", "x<![CDATA[<OPER><DOCNO>1</DOCNO></OPER>]]>"],
+    *["<![CDATA[<!--<]]<<?]]>", "a<!--<![CDATA[<?-->b", "<?p <!--<![CDATA[<?>c", "-->?>"],
 ]
 DECLARATION = '<?xml version="1.0" encoding="windows-1251"?>'
 PROLOGUES = ["", "", "\ufeff", "\n", f"\ufeff{DECLARATION}\r\n", "<!--a-->"]
@@ -49,6 +50,7 @@ def random_record(draw):
         f"<LIST>{markup}</LIST>",
         markup.replace("OPER", "oper"),
         "<!-- <OPER><DOCNO>0</DOCNO></OPER> -->",
+        "<!--<OPER/><OPER/><OPER/>--><?p <OPER/><OPER/><OPER/>?>",
         "<OPER/>text",
     ]
     return draw.choice(disguises) if draw.random() < 0.2 else markup
@@ -165,14 +167,30 @@ def test_a_long_list_is_read_whole_and_in_order(spark):
     assert sorted(tuples(shredded, "position", "doc_no")) == list(enumerate(numbers, start=1))
 
 
-def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark):
-    layout = "<OPER n='1'><Note/><!-- c --><DOCNO><![CDATA[{}]]></DOCNO></OPER>\n"
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<OPER n='1'><Note/><!-- c --><DOCNO><![CDATA[{}]]></DOCNO></OPER>\n",
+        "<OPER><NOTE><![CDATA[<b>paid</b></OPER>]]></NOTE><DOCNO>{}</DOCNO></OPER>",
+        "<OPER><?check done?><DOCNO>{}</DOCNO></OPER><!-- <OPER/> -->",
+        "<OPER путь='a>b'><Итог>1 > 0</Итог><DOCNO>{}</DOCNO></OPER >",
+    ],
+)
+def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark, layout):
     files = frame(spark, "feed_files", [feed_file("f", *map(layout.format, range(1, 50_001)))])
-    bundled = files.select(shredding._bundle_records(files.xml_text, HISTORY_FEED)).first()[0]
+    text = shredding._with_plain_cdata(files.xml_text)
+    bundled = files.select(shredding._bundle_records(text, HISTORY_FEED)).first()[0]
     assert max(len(element) for element in parsed(bundled).iter()) <= 500
     assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
 
 
+@pytest.mark.parametrize("damage", ["]]>", "<?<p?>", "<!-- <a> -- -->", "<![CDATA[<a>"])
+def test_damage_within_a_long_list_is_noticed(spark, damage):
+    records = ["<OPER n='1'/>"] * 600
+    files = frame(spark, "feed_files", [feed_file("f", *records, damage, *records)])
+    assert tuples(split_records(files), "file_status") == [("malformed",)]
+
+
 def test_nesting_beyond_the_parsers_limit_is_not_called_malformed(spark):
     def nested(starts, ends):
         return feed_file(f"{starts} {ends}", "<A>" * starts, "<B/>", "</A>" * ends, record())
