@@ -59,6 +59,11 @@ class Linker:
         blocks = self._parts(F.count("*"), F.sum("weight"), self.limits.block_members)
         return members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1")
 
+    def crowded_groups(self, members: DataFrame) -> DataFrame:
+        """The groups that do not fit in one tile."""
+        tiles = self._parts(F.count("*"), F.sum("weight"), self.limits.tile_members)
+        return members.groupBy("group").agg(tiles.alias("tiles")).where("tiles > 1").drop("tiles")
+
     def link_blocks(self, members: DataFrame) -> DataFrame:
         """Components within blocks. A large group is cut in two ways, so that blocks overlap."""
         cuts = (F.xxhash64("group", F.lit(cut), _part("blocks", cut)) for cut in range(2))
@@ -72,7 +77,7 @@ class Linker:
         self, members: DataFrame, components: DataFrame, after_trial: bool = False
     ) -> DataFrame:
         """Complete the components, by comparing all pairs of a group that they leave apart."""
-        placed = lookup(members, components, ["node"]).withColumn("root", F.nvl("root", "node"))
+        placed = _with_roots(members, components)
         divided = self.scratch.store(self._divided_groups(placed))
         most_rows = divided.agg(F.max("rows")).first()[0]
         if not most_rows:
@@ -88,6 +93,20 @@ class Linker:
         components = connected_components(components.unionByName(links))
         return self.link_outsiders(members, components, True) if is_trial else components
 
+    def link_or_tie_outsiders(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """:meth:`link_outsiders`, but a crowded group is connected as a whole, without comparisons.
+
+        The work is then linear, and the components can only be too large.
+        """
+        placed = _with_roots(members, components)
+        divided = self.scratch.store(self._divided_groups(placed))
+        if divided.isEmpty():
+            return components
+        placed = lookup(placed, divided, ["group"], "inner")
+        links = self._links(_seats_in_tiles(placed.where("columns = 1"), F.lit(True)))
+        ties = placed.where("columns > 1 AND root != main_root").select("root", "main_root")
+        return connected_components(components.unionByName(links).union(ties))
+
     def _divided_groups(self, members: DataFrame) -> DataFrame:
         """Groups with several components, as tiles: ``rows`` of outsiders, ``columns`` of all."""
         sizes = members.groupBy("group", "root").agg(
@@ -118,6 +137,10 @@ class Linker:
         )
 
 
+def _with_roots(members: DataFrame, components: DataFrame) -> DataFrame:
+    return lookup(members, components, ["node"]).withColumn("root", F.nvl("root", "node"))
+
+
 def _part(parts: str, cut: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(cut)), parts)
 

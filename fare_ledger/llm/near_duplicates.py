@@ -9,6 +9,9 @@ One hash function is applied to a document's shingles, and its k least values ar
    a sample of their union, hold enough that are in both. Candidates form families.
 4. Within a family, the exact Jaccard similarity of the full sets decides.
 
+A list that is too long for one task becomes a family as a whole. Such crowded families, which a
+sketch is too coarse to take apart, are split by an exact prefix filter on the full sets.
+
 No link is false, up to collisions of 64-bit hashes. A true link is lost with a probability below
 ``Similarity.miss_rate``, from which the filter of step 3 is derived.
 """
@@ -29,7 +32,9 @@ from pyspark.sql import functions as F
 from fare_ledger.llm.batches import bounds_of, enumerate_parts, in_slices, run_bounds
 from fare_ledger.llm.frames import row_key, without
 from fare_ledger.llm.linking import Limits, Linker, Test
+from fare_ledger.llm.prefix_filter import least_overlap, prefixes, tie_possible_partners
 from fare_ledger.llm.words import hash_phrases, hash_words, split_words
+from fare_ledger.operators.graphs import connected_components
 from fare_ledger.operators.joins import lookup
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.workspace import Scratch, materialize
@@ -40,6 +45,7 @@ _SKETCHES = (
     "key struct<doc_id: long, content_hash: long>, "
     "n_shingles long, set_digest binary, sketch array<long>"
 )
+_FULL_SETS = "node long, group long, size long, shingles array<long>"
 _FIRST_LISTS = 3
 _NO_VALUE = np.iinfo(np.int64).max
 
@@ -104,10 +110,9 @@ def _components(docs: DataFrame, similarity: Similarity, limits: Limits) -> Data
         )
         candidates = scratch.store(_with_texts(families, sets, texts))
         exact = partial(_exact_similarity, similarity)
-        components = _confirmed_components(
-            candidates.selectExpr("node", "family AS group", "n_shingles AS weight"),
-            Linker(candidates.select("node", "text"), exact, limits, scratch),
-        )
+        verifier = Linker(candidates.select("node", "text"), exact, limits, scratch)
+        members = _split_crowded_families(candidates, similarity, verifier)
+        components = _confirmed_components(members, verifier)
         return materialize(_label_documents(sketches, sets, candidates, components))
 
 
@@ -118,17 +123,8 @@ def _lists_to_join(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Fewer values than usual need be shared only where the sketches are the whole sets.
     """
     postings = sets.selectExpr("node", "size(sketch) AS size", "explode(sketch) AS value")
-    frequencies = postings.groupBy("value").count().where("count > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    of_whole_set = F.ceil(F.col("size") * similarity.min_percent / 100)
-    to_join = F.size("shared") - F.least(of_whole_set, F.lit(similarity.values_to_share())) + 1
-    return (
-        lookup(postings, frequencies, ["value"], "inner")
-        .groupBy("node", "size")
-        .agg(rarest_first.alias("shared"))
-        .where(to_join > 0)
-        .select("node", F.sort_array(F.slice("shared", 1, to_join.cast("int"))).alias("lists"))
-    )
+    overlap = F.least(least_overlap(similarity.min_percent), F.lit(similarity.values_to_share()))
+    return prefixes(postings, overlap).select("node", F.sort_array("prefix").alias("lists"))
 
 
 def _candidate_families(listed: DataFrame, linker: Linker) -> DataFrame:
@@ -138,12 +134,35 @@ def _candidate_families(listed: DataFrame, linker: Linker) -> DataFrame:
         return listed.select("node", F.explode(lists).alias("group"), F.lit(1).alias("weight"))
 
     most = linker.link_blocks(members(F.slice("lists", 1, _FIRST_LISTS)))
-    return linker.link_outsiders(members(F.col("lists")), most)
+    return linker.link_or_tie_outsiders(members(F.col("lists")), most)
+
+
+def _as_groups(components: DataFrame) -> DataFrame:
+    return components.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
 
 
 def _with_texts(families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    members = families.selectExpr("explode(array(node, root)) AS node", "root AS family").distinct()
-    return lookup(texts, sets.drop("sketch").join(members, "node"), ["key"], "inner")
+    sets = sets.selectExpr("node", "set_digest", "key", "n_shingles AS weight")
+    return lookup(texts, sets.join(_as_groups(families), "node"), ["key"], "inner")
+
+
+def _split_crowded_families(
+    candidates: DataFrame, similarity: Similarity, linker: Linker
+) -> DataFrame:
+    """The candidates as members of groups that no link crosses."""
+    members, scratch = candidates.select("node", "group", "weight"), linker.scratch
+    crowded = scratch.store(linker.crowded_groups(members))
+    if crowded.isEmpty():
+        return members
+    texts = lookup(candidates.select(*members.columns, "text"), crowded, ["group"], "left_semi")
+    postings = (
+        scratch.store(texts.mapInArrow(partial(_full_sets, similarity), _FULL_SETS))
+        .withColumn("shingle", F.explode("shingles"))
+        .select("node", "size", F.xxhash64("group", "shingle").alias("value"))
+    )
+    parts = connected_components(tie_possible_partners(postings, similarity.min_percent, scratch))
+    regrouped = members.drop("group").join(_as_groups(parts), "node")
+    return scratch.store(lookup(members, crowded, ["group"], "left_anti").unionByName(regrouped))
 
 
 def _confirmed_components(members: DataFrame, linker: Linker) -> DataFrame:
@@ -201,6 +220,21 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
+def _full_sets(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        sets = list(_shingle_sets(batch, similarity.shingle_words))
+        yield pa.record_batch(
+            {
+                "node": batch["node"],
+                "group": batch["group"],
+                "size": [len(values) for values in sets],
+                "shingles": pa.array(sets, pa.list_(pa.int64())),
+            }
+        )
+
+
 def _estimated_similarity(
     similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[Test]:

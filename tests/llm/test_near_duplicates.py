@@ -39,24 +39,43 @@ def test_components_equal_comparing_all_pairs(spark, rows, limits):
     assert bag(tuples(found)) == bag(near_duplicates(rows))
 
 
-def test_copies_that_resemble_only_their_original_are_not_compared_pair_by_pair(spark, monkeypatch):
-    draw, seats, plain_links = random.Random(1), [], Linker._links
-    original = prose(draw, 120)
-    texts = [original] + [list(original) for _ in range(1500)]
-    for number, words in enumerate(texts[1:]):
-        for third in range(3):
-            words[40 * third + draw.randrange(5, 35)] = f"edit{number}"
+@pytest.fixture
+def seats(monkeypatch):
+    """How many rows each pass of comparisons hands to its tasks."""
+    counts, plain_links = [], Linker._links
 
     def counting_links(linker, taken):
-        seats.append(taken.count())
+        counts.append(taken.count())
         return plain_links(linker, taken)
 
     monkeypatch.setattr(Linker, "_links", counting_links)
+    return counts
+
+
+def test_copies_that_resemble_only_their_original_are_not_compared_pair_by_pair(spark, seats):
+    draw = random.Random(1)
+    original = prose(draw, 120)
+    texts = [original] + [list(original) for _ in range(1500)]
+    for number, words in enumerate(texts[1:]):
+        for third in range(3):
+            words[40 * third + draw.randrange(5, 35)] = f"edit{number}"
     docs = docs_of(spark, enumerate(map(" ".join, texts)))
     found = find_near_duplicates(docs, limits=Limits(block_members=16, tile_members=50))
     assert set(tuples(found, "component_id")) == {(0,)} and max(seats) < 10 * len(texts)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, seats):
+    draw = random.Random(2)
+    templates = {own_words: prose(draw, 104) for own_words in (19, 50, 110)}
+    pages = [words + prose(draw, own) for own, words in templates.items() for _ in range(700)]
+    copies = {len(pages) + n: n for n in range(0, len(pages), 7)}
+    texts = dict(enumerate(pages)) | {copy: [*pages[n], "again"] for copy, n in copies.items()}
+    docs = docs_of(spark, ((doc_id, " ".join(words)) for doc_id, words in texts.items()))
+    found = find_near_duplicates(docs, limits=Limits(block_members=16, tile_members=30))
+    assert dict(tuples(found.where("NOT kept"), "doc_id", "component_id")) == copies
+    assert max(seats) < 10 * len(texts)
+
+
 def test_removal_keeps_one_of_each_group_with_all_its_columns(spark):
     rows = [(2, "a b"), (1, "A B"), (2, "other"), (3, None), (4, None), (None, "a b")]
     docs = with_clashes(docs_of(spark, rows), "kept", "node", "component_id")
