@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder of the input tables. All but the last return the columns of ``docs``.
+``sf_dir`` is the folder of the input tables. All but the last return the columns of ``docs``,
+whatever further ones it has. In every stage texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,28 @@ from fare_ledger.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or abnormal for their language and source."""
+    """Drop documents that are too short, repetitive, or abnormal for their language and source.
+
+    Null and empty texts are too short. A null language or source is one like any other, and
+    repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of near copies, the document with the smallest id."""
+    """Keep, of each group of near copies, the document with the smallest id.
+
+    Rows that tie for it all stay, and a null id is the largest. Texts without words always stay.
+    """
     return remove_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document holds, and drop documents left empty."""
+    """Cut long passages that an earlier document holds, and drop documents left empty.
+
+    A cut text gets a new ``n_chars``; others stay as they are, also if null or empty. A null id is
+    the latest, and rows with the same id do not cut one another.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     was_cut = F.col("n_removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -41,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Each row goes by its own text, whatever its id. Null and empty texts are clean.
+    """
     return remove_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its tokens, a place in a training sequence."""
+    """Give each piece of each document, with its tokens, a place in a training sequence.
+
+    A null or empty text is the end id alone. Rows with null or repeated ids are each packed.
+    """
     placed = place_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
     return placed.select(*placed.drop("token_bytes").columns, "token_bytes")
 
