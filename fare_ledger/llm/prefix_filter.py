@@ -25,7 +25,7 @@ def prefixes(postings: DataFrame, overlap: Column) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     length = (F.col("n_shared") - overlap + 1).cast("int")
     return (
-        lookup(postings, frequencies, ["value"], "inner")
+        _with_facts(postings, frequencies)
         .groupBy("node", "size")
         .agg(F.count("*").alias("n_shared"), rarest_first.alias("shared"))
         .where(length > 0)
@@ -57,5 +57,10 @@ def tie_possible_partners(postings: DataFrame, min_percent: int, scratch: Scratc
         .groupBy("value")
         .agg(F.min("size").alias("least_size"), F.min("node").alias("root"))
     )
-    tied = lookup(entries, hubs, ["value"], "inner").where(has_enough_left("least_size"))
+    tied = _with_facts(entries, hubs).where(has_enough_left("least_size"))
     return tied.select("node", "root").where("node != root").distinct()
+
+
+def _with_facts(postings: DataFrame, facts: DataFrame) -> DataFrame:
+    # Spark would size the postings by the compressed arrays they come from, and broadcast them.
+    return lookup(postings, facts.hint("merge"), ["value"], "inner")

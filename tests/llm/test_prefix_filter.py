@@ -7,7 +7,7 @@ from fare_ledger.llm.prefix_filter import tie_possible_partners
 from fare_ledger.operators.graphs import connected_components
 from fare_ledger.workspace import Scratch
 from tests.llm.corpus import rows_of
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 @pytest.mark.parametrize("percent", [50, 75, 100])
@@ -26,3 +26,9 @@ def test_similar_sets_are_never_parted(spark, percent):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     assert similar and all(roots.get(a, a) == roots.get(b, b) for a, b in similar)
+
+
+def test_postings_are_not_broadcast_however_small_their_files(spark):
+    postings = spark.range(40).selectExpr("id % 10 AS node", "4L AS size", "id DIV 10 AS value")
+    with Scratch(spark) as scratch:
+        assert "Broadcast" not in final_plan(tie_possible_partners(postings, 75, scratch))
