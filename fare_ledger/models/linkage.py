@@ -4,13 +4,16 @@ Nobody labels such links, but every matched operation is one. The model learns f
 these, after spoiling their keys in every combination, how far each pattern of agreement can be
 trusted.
 
-The ledger is searched along several *routes*, each a set of values that may have survived. Of the
-rows that share a route's values with the operation, however far away, the candidates are all those
-at the closest instant on either side. An as-of lookup finds these without comparing the others.
-Routes by id, card or wallet stay short however busy a carrier is. The looser routes lead only to
-rows that no operation accounts for.
+The ledger is searched along several *routes*, each a set of values that may have survived. Every
+row that shares a route's values with the operation is compared with it, however far away in time.
+The looser routes lead only to rows that no operation accounts for. Rows that agree with an
+operation in just the same way form a *class*, which is counted and scored once.
+
+A route costs its operations times its rows, so a busy one is spread over tasks in blocks of rows.
 """
 
+from collections.abc import Iterator
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +21,18 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.times import seconds_between
 from fare_ledger.functions.wallets import card_side_wallet, counterparty_wallet
 from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
-from fare_ledger.operators.joins import count_matches, flag_presence, lookup, present_in
+from fare_ledger.operators.joins import count_matches, flag_presence, lookup
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
-from fare_ledger.operators.timeline import neighbours
 from fare_ledger.workspace import materialize
 
 FIRM_ROUTES = (("base_id",), ("card_digits", "counterparty"), ("wallet", "counterparty"))
-LOOSE_ROUTES = (
-    ("card_digits",),
-    ("shiftright(base_id, 5)", "counterparty"),
-    ("shiftright(shiftright(base_id, 4) + 1, 1)", "counterparty"),
-    ("counterparty", "credit_value"),
-    ("counterparty",),
-)
+LOOSE_ROUTES = (("card_digits",), ("wallet",), ("counterparty",))
 FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id", "by_card", "by_rival_operations"]
 
+_ROUTES = FIRM_ROUTES + LOOSE_ROUTES
 _COMPARED = [*MATCH_KEYS, "card_digits", "credit_value", "tran_type", "wallet", "counterparty"]
-
-# Rows without a time are filed under this one, so that the other values can still find them.
-_NO_TIME = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_ROWS_PER_BLOCK = 256
 
 
 def link_unmatched(
@@ -46,16 +41,13 @@ def link_unmatched(
     model_path: str,
     threshold: float = 0.5,
     labelled_operations: int = 10_000,
-    listed_ties: int = 128,
 ) -> DataFrame:
     """Each unmatched operation with its likeliest ledger row, if any route leads to one.
 
     ``probability`` is that row's among all rivals, so it is below a half where two are equally
     likely, and ``linked`` tells whether it reaches ``threshold``. ``differs_in`` lists the keys in
     which the two disagree. The model is fitted on at most ``labelled_operations`` matched ones.
-
-    More than ``listed_ties`` rows at one instant of a route weigh in as that many rivals without
-    being listed. Whatever could single out one of them has a route of its own.
+    Of equally likely rows, the one with the greatest id, time and card is shown.
     """
     rows, keyed = _comparable(keyed_ledger(ledger)), _comparable(keyed)
     operations = materialize(
@@ -66,16 +58,15 @@ def link_unmatched(
         operations.where("matched").orderBy(F.xxhash64(*RECORD_KEY)).limit(labelled_operations)
     )
     rows = count_matches(rows.select(*_COMPARED).distinct(), operations, MATCH_KEYS, "matches")
-    rows = materialize(count_matches(rows, labelled, MATCH_KEYS, "spoiled_matches"))
+    rows = count_matches(rows, labelled, MATCH_KEYS, "spoiled_matches").orderBy(*MATCH_KEYS)
+    # A number that rises with the keys is far cheaper to aggregate than the keys.
+    rows = materialize(rows.withColumn("mark", F.monotonically_increasing_id()))
     probes = materialize(
         _comparable_card(_spoil(labelled)).unionByName(lost, allowMissingColumns=True)
     )
-    pairs = materialize(_candidates(probes, rows, listed_ties))
-    examples = _with_features(pairs.where("matched")).withColumn(
-        "label", F.expr("int(truth <=> struct(row.base_id, row.value_date, row.card_num))")
-    )
-    model = fit_odds(examples, FEATURES, penalty=1e-6, path=model_path)
-    best = _best_links(model, pairs.where("NOT matched"))
+    classes = _with_features(materialize(_classes(_pairs(probes, rows))))
+    model = fit_odds(classes.where("matched"), FEATURES, penalty=1e-6, path=model_path)
+    best = _best_links(model, classes.where("NOT matched"), rows)
     return lookup(lost.select(*RECORD_KEY, "doc_no"), best, RECORD_KEY).withColumns(
         {
             "probability": F.zeroifnull("probability"),
@@ -130,100 +121,117 @@ def _spoil(matched: DataFrame) -> DataFrame:
 
 
 def _on_routes(rows: DataFrame, when_learning: str, when_linking: str) -> DataFrame:
-    """Each row once for every route whose values it has.
+    """Each row once for every route whose values it has, with that route's number as ``way``.
 
     Learning and linking have loose routes of their own, which a row takes under these conditions.
-    Cards that are one edit apart meet on a route for the card with some digit left out.
     """
 
-    def route(name: str, values: tuple[str, ...]) -> str:
-        complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        return f"IF({complete}, xxhash64('{name}', {', '.join(values)}), NULL)"
-
-    def routes(purpose: str, kinds: tuple[tuple[str, ...], ...]) -> str:
-        return f"array({', '.join(route(f'{purpose} {n}', kind) for n, kind in enumerate(kinds))})"
-
-    def loose(purpose: str, condition: str) -> str:
-        edited = route(purpose, ("overlay(card_digits, '', gap, 1)", "counterparty"))
-        edits = f"transform(sequence(1, length(nvl(card_digits, '')) + 1), gap -> {edited})"
-        return f"IF({condition}, {routes(purpose, LOOSE_ROUTES)} || {edits}, array())"
-
-    taken = routes("firm", FIRM_ROUTES), loose("learn", when_learning), loose("link", when_linking)
-    return rows.selectExpr(
-        "*",
-        f"explode(array_distinct({' || '.join(taken)})) AS route",
-        f"coalesce(value_date, {_NO_TIME}) AS at",
-    ).where("route IS NOT NULL")
-
-
-def _candidates(probes: DataFrame, rows: DataFrame, listed_ties: int) -> DataFrame:
-    """Each probe with every ledger ``row`` next to it, which stands for so many ``rivals``."""
-    # The search carries a hash of each row, which is far cheaper to sort than the row.
-    rows = rows.withColumn("mark", F.xxhash64(F.struct(*_COMPARED).cast("string")))
-    place = ["route", "at"]
-    routed = _on_routes(probes, "matched", "NOT matched").select(*RECORD_KEY, *place)
-    routed = materialize(routed.hint("rebalance"))
-    stops = _on_routes(rows, "matches = spoiled_matches", "matches = 0").select(*place, "mark")
-    stops = materialize(present_in(stops, routed, ["route"]))
-
-    crowd = F.expr("struct(count(*) AS ties, min(mark) AS one) AS mark")
-    around = neighbours(routed, stops.groupBy(*place).agg(crowd), ["route"], "at")
-    nearest = materialize(
-        lookup(routed, around, place, "inner")
-        .selectExpr(*RECORD_KEY, "route", "inline(array_distinct(array(before, after)))")
-        .where("mark IS NOT NULL")
+    def routes(purpose: str, condition: str, kinds: tuple[tuple[str, ...], ...]) -> Iterator[str]:
+        for values in kinds:
+            way = _ROUTES.index(values)
+            is_open = " AND ".join([condition, *(f"{value} IS NOT NULL" for value in values)])
+            route = f"IF({is_open}, xxhash64('{purpose}', {way}, {', '.join(values)}), NULL)"
+            yield f"struct({way} AS way, {route} AS route)"
+
+    taken = [
+        *routes("firm", "true", FIRM_ROUTES),
+        *routes("learn", when_learning, LOOSE_ROUTES),
+        *routes("link", when_linking, LOOSE_ROUTES),
+    ]
+    return rows.selectExpr("*", f"inline(array({', '.join(taken)}))").where("route IS NOT NULL")
+
+
+def _pairs(probes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each probe with every ledger ``row`` on its routes, once however many of them they share."""
+    row = F.struct(*_COMPARED, "matches", "spoiled_matches", "mark").alias("row")
+    stops = _on_routes(rows, "matches = spoiled_matches", "matches = 0").select("route", row)
+    sizes = stops.groupBy("route").agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"))
+    routed = materialize(
+        lookup(_on_routes(probes, "matched", "NOT matched"), sizes, ["route"], "inner")
     )
-    is_listed = F.col("mark.ties").between(2, listed_ties)
-    ties = nearest.where(is_listed).drop("mark").join(stops, place)
-    found = (
-        nearest.where(~is_listed)
-        .selectExpr(*RECORD_KEY, "mark.one AS mark", "mark.ties AS rivals")
-        .unionByName(ties.selectExpr(*RECORD_KEY, "mark", "1L AS rivals"))
-        .groupBy(*RECORD_KEY, "mark")
-        .agg(F.min("rivals").alias("rivals"))
+    stops = lookup(stops, routed.select("route", "blocks").distinct(), ["route"], "inner")
+    stops = stops.selectExpr("route", "pmod(xxhash64(row.mark), blocks) AS block", "row")
+    routed = routed.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+
+    # Small inputs make many pairs, so the tasks must not be merged by the size of their input.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ["route", "block"]
+    routed, stops = (side.repartition(tasks, *place) for side in (routed, stops))
+    first_shared = " ".join(
+        f"WHEN {' AND '.join(f'{value} = row.{value}' for value in values)} THEN {way}"
+        for way, values in enumerate(_ROUTES)
     )
-    row = F.struct(*_COMPARED, "matches", "spoiled_matches").alias("row")
-    return probes.join(lookup(found, rows.select("mark", row), ["mark"], "inner"), RECORD_KEY)
+    return routed.join(stops.hint("merge"), place).where(f"way = CASE {first_shared} END")
 
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    same = {column: F.col(column) == F.col(f"row.{column}") for column in _COMPARED}
-    same_id, same_time = (same[key].eqNullSafe(True) for key in ("base_id", "value_date"))
-    keys = [same_id, same_time, (same["card_digits"] | same["wallet"]).eqNullSafe(True)]
+def _classes(pairs: DataFrame) -> DataFrame:
+    """For each probe and way of agreeing with it: the number of such ``rivals`` and the last one.
+
+    ``label`` tells whether a spoiled probe's true row is among them.
+    """
+    same = {f"same_{column}": F.col(column) == F.col(f"row.{column}") for column in _COMPARED}
     time_gap = F.abs(seconds_between(F.col("value_date"), F.col("row.value_date")))
     id_gap = F.expr("abs(double(base_id) - row.base_id)")
-    card_edits = F.levenshtein("card_digits", "row.card_digits", 2)
-    is_taken = F.expr("row.matches > IF(matched, row.spoiled_matches, 0)")
-    return pairs.withColumns(
+    agreement = same | {
+        "time_band": magnitude(time_gap),
+        "id_band": magnitude(F.least(id_gap, F.lit(1e6)), base=10.0),
+        "card_edits": F.levenshtein("card_digits", "row.card_digits", 2),
+        "is_taken": F.expr("row.matches > IF(matched, row.spoiled_matches, 0)"),
+    }
+    is_true = " AND ".join(f"truth.{key} <=> row.{key}" for key in MATCH_KEYS)
+    return (
+        pairs.withColumns(agreement)
+        .groupBy(*RECORD_KEY, *MATCH_KEYS, "credit_value", "matched", *agreement)
+        .agg(
+            F.count("*").alias("rivals"),
+            F.max("row.mark").alias("mark"),
+            F.expr(f"max(int({is_true})) AS label"),
+        )
+    )
+
+
+def _with_features(classes: DataFrame) -> DataFrame:
+    keys = ["same_base_id", "same_value_date", "same_card_digits OR same_wallet"]
+
+    def by(*bands: str) -> Column:
+        return crossed(*(F.expr(key).eqNullSafe(True) for key in keys), *map(F.expr, bands))
+
+    return classes.withColumns(
         {
-            "keys_agreeing": crossed(*keys, same["counterparty"], same["tran_type"]),
-            "by_time": crossed(*keys, magnitude(time_gap)),
-            "by_amount": crossed(*keys, same["credit_value"], F.expr("credit_value % 0.5 = 0")),
-            "by_id": crossed(*keys, magnitude(F.least(id_gap, F.lit(1e6)), base=10.0)),
-            "by_card": crossed(*keys, card_edits, same["wallet"]),
-            "by_rival_operations": crossed(*keys, is_taken),
+            "keys_agreeing": by("same_counterparty", "same_tran_type"),
+            "by_time": by("time_band"),
+            "by_amount": by("same_credit_value", "credit_value % 0.5 = 0"),
+            "by_id": by("id_band"),
+            "by_card": by("card_edits", "same_wallet"),
+            "by_rival_operations": by("is_taken"),
         }
     )
 
 
-def _best_links(model: PipelineModel, pairs: DataFrame) -> DataFrame:
-    """At most one candidate is the true row, so their odds share what certainty there is."""
+def _best_links(model: PipelineModel, classes: DataFrame, rows: DataFrame) -> DataFrame:
+    """At most one class holds the true row, so their odds share what certainty there is.
+
+    The rows of a class in turn share its odds equally.
+    """
     names = {"base_id": "id", "value_date": "time", "card_num": "card"}
-    differing = (F.expr(f"IF({key} = row.{key}, NULL, '{name}')") for key, name in names.items())
+    differing = (F.expr(f"IF(same_{key}, NULL, '{name}')") for key, name in names.items())
     odds = positive_probability() / F.greatest(1 - positive_probability(), F.lit(1e-9))
     link = F.struct(
-        "odds",
-        F.col("row.base_id").alias("ledger_id"),
-        F.col("row.value_date").alias("ledger_date_of"),
-        F.col("row.card_num").alias("ledger_card_num"),
-        F.concat_ws(",", *differing).alias("differs_in"),
+        F.expr("odds / rivals"), "mark", F.concat_ws(",", *differing).alias("differs_in")
     )
-    share = F.expr("max(odds) / (1 + sum(odds * rivals))")
-    return (
-        model.transform(_with_features(pairs))
+    share = F.expr("max(odds / rivals) / (1 + sum(odds))")
+    best = (
+        model.transform(classes)
         .withColumn("odds", odds)
         .groupBy(*RECORD_KEY)
         .agg(F.max(link).alias("link"), share.alias("probability"))
-        .select(*RECORD_KEY, "probability", "link.*")
-        .drop("odds")
+        .select(*RECORD_KEY, "probability", "link.mark", "link.differs_in")
+    )
+    return lookup(best, rows.select("mark", *MATCH_KEYS), ["mark"], "inner").selectExpr(
+        *RECORD_KEY,
+        "probability",
+        "base_id AS ledger_id",
+        "value_date AS ledger_date_of",
+        "card_num AS ledger_card_num",
+        "differs_in",
     )

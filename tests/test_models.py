@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -216,6 +217,33 @@ def test_linkage_does_as_well_on_busy_carriers_and_leaves_ties_open(spark, tmp_p
     assert not links.linked[(damage == 2) & (carrier == 2)].any()
 
 
+def links_of(spark, operations, rows, tmp_path):
+    """The links of operations given as ledger rows, whose ``d`` is the id of the true row."""
+    keyed = keyed_ledger(frame(spark, "card_ledger", operations))
+    keyed = keyed.selectExpr("*", "'f' AS file_name", "d AS position", "'' AS doc_no")
+    return as_pandas(link_unmatched(keyed, frame(spark, "card_ledger", rows), f"{tmp_path}/model"))
+
+
+def test_nearer_rows_of_a_pooled_card_do_not_hide_the_true_one(spark, tmp_path):
+    draw, rows, operations, start = random.Random(0), [], [], at("2017-08-30 08:00")
+    for number in range(3000):
+        holder = 0 if number % 3 == 0 else draw.randrange(10**8)
+        moment = start + timedelta(seconds=20 * number)
+        card = {"card_num": f"07{holder:08}", "debit_wallet_no": f"W{holder}"}
+        rows.append(ledger_row(number, str(moment), credit_value=Decimal(number % 1000), **card))
+        operations.append(rows[-1] | {"d": number})
+        if number % 60 == 0:
+            # Made-up damage to id and time, and undelivered rides that lie nearer than the true
+            # one: the same card with another amount, and another card with the same amount.
+            operations[-1] |= {"id": number + 500_000, "date_of": moment + timedelta(hours=1)}
+            nearer = rows[-1] | {"date_of": moment + timedelta(minutes=59)}
+            other = {"card_num": f"09{draw.randrange(10**8):08}", "debit_wallet_no": f"X{number}"}
+            rows.append(nearer | {"id": 10_000 + number, "credit_value": Decimal(5000)})
+            rows.append(nearer | {"id": 20_000 + number} | other)
+    links = links_of(spark, operations, rows, tmp_path)
+    assert len(links) == (links.linked & (links.ledger_id == links.position)).sum() == 50
+
+
 def test_every_unmatched_operation_gets_one_verdict(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     links = queries.learned_ledger_linkage(spark, awkward_dir)
