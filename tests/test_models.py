@@ -244,6 +244,24 @@ def test_nearer_rows_of_a_pooled_card_do_not_hide_the_true_one(spark, tmp_path):
     assert len(links) == (links.linked & (links.ledger_id == links.position)).sum() == 50
 
 
+def test_every_row_of_a_crowded_instant_is_scored(spark, tmp_path):
+    draw, rows, operations, start = random.Random(0), [], [], at("2017-08-30 08:00")
+    for number in range(3000):
+        card, moment = f"07{draw.randrange(10**8):08}", start + timedelta(seconds=20 * number)
+        sides = {"card_num": card, "debit_wallet_no": f"W{number}"}
+        rows.append(ledger_row(1000 * number, str(moment if number >= 300 else start), **sides))
+        operation = rows[-1] | {"d": 1000 * number}
+        if number >= 300:
+            operations.append(operation)
+        elif number < 20:
+            # Made-up damage: among 300 rides of one second, an id 70 off and two misread digits.
+            misread = "".join(str((int(d) + (n in (3, 8))) % 10) for n, d in enumerate(card))
+            wrong = {"id": 1000 * number + 70, "card_num": misread, "debit_wallet_no": "unknown"}
+            operations.append(operation | wrong)
+    links = links_of(spark, operations, rows, tmp_path)
+    assert len(links) == (links.ledger_id == links.position).sum() == 20
+
+
 def test_every_unmatched_operation_gets_one_verdict(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     links = queries.learned_ledger_linkage(spark, awkward_dir)
