@@ -34,13 +34,18 @@ _EXAMPLES = (
 _TURNS_PER_STRETCH = 1024
 
 
-def rotate_perspectives(turns: DataFrame, encoder: Encoder, max_turns: int = 512) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, encoder: Encoder, max_turns: int | None = None, context_turns: int = 8
+) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` (the speaker) and ``text`` for each speaker.
 
     Returns ``conv_id``, ``segment``, ``participant``, the ``text``, the ``mask_spans`` to learn
     (code points from 0, ``stop`` excluded), and the same as ``token_ids`` and ``loss_mask``. No
-    token straddles the edge of a span. A dialogue of more than ``max_turns`` turns is cut into
-    consecutive segments, each rendered for those who speak in it.
+    token straddles the edge of a span. A dialogue is rendered whole, as segment 0, however long.
+
+    Only if ``max_turns`` is given is a longer one cut into consecutive segments, each rendered for
+    those who speak in it. A segment then opens with all earlier system turns and the
+    ``context_turns`` turns before it, none of which is learned again.
 
     ``system`` turns and those with a null role are shown in every perspective and have none of
     their own, so a segment with no others gives no example. A null text is empty, and ``<|`` in a
@@ -49,9 +54,10 @@ def rotate_perspectives(turns: DataFrame, encoder: Encoder, max_turns: int = 512
     columns are ignored.
     """
     turns = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "role", "nvl(text, '') AS text")
-    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
+    is_unnumbered = F.isnull("turn").alias("is_unnumbered")
+    turn = F.struct("is_own", is_unnumbered, "turn", "role", "text")
     segments = (
-        _in_segments(turns, max_turns)
+        _in_segments(turns, max_turns, context_turns)
         .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
@@ -70,8 +76,13 @@ def rotate_perspectives(turns: DataFrame, encoder: Encoder, max_turns: int = 512
     return segments.mapInArrow(render, _EXAMPLES)
 
 
-def _in_segments(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``segment``. Only the turns of long dialogues have to be numbered for that."""
+def _in_segments(turns: DataFrame, max_turns: int | None, context_turns: int) -> DataFrame:
+    """Each turn once per ``segment`` that shows it, of which one ``is_own``.
+
+    Only the turns of dialogues that are cut have to be numbered for that.
+    """
+    if max_turns is None:
+        return turns.selectExpr("*", "0L AS segment", "true AS is_own")
     dialogue = F.struct("conv_id")
     sizes = materialize(turns.groupBy(dialogue.alias("key")).count().where(f"count > {max_turns}"))
     turns = attach(turns, dialogue, sizes, "size")
@@ -79,7 +90,11 @@ def _in_segments(turns: DataFrame, max_turns: int) -> DataFrame:
     order = [F.col("turn"), F.col("role"), F.col("text")]
     long = number_within(turns.where("size IS NOT NULL"), dialogue, stretch, order, "place")
     placed = long.unionByName(turns.where("size IS NULL"), allowMissingColumns=True)
-    return placed.withColumn("segment", F.floor(F.zeroifnull("place") / max_turns))
+    place, end = F.zeroifnull("place"), F.zeroifnull(F.col("size") - 1)
+    reach = F.when(F.col("role") == SYSTEM, end).otherwise(F.least(place + context_turns, end))
+    own, last = F.floor(place / max_turns), F.floor(reach / max_turns)
+    shown = placed.withColumn("segment", F.explode(F.sequence(own, last, F.lit(1))))
+    return shown.withColumn("is_own", F.col("segment") == own)
 
 
 def _perspectives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -87,7 +102,8 @@ def _perspectives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for row in batch.to_struct_array():
             segment = row.as_py()
             turns = segment.pop("turns")
-            for participant in sorted({turn["role"] for turn in turns} - {None, SYSTEM}):
+            speakers = {turn["role"] for turn in turns if turn["is_own"]}
+            for participant in sorted(speakers - {None, SYSTEM}):
                 yield segment | {"participant": participant, "parts": _render(turns, participant)}
 
 
@@ -96,11 +112,12 @@ def _render(turns: list[dict], participant: str) -> list[str]:
     parts, context = [], []
     for turn in turns:
         speaker, content = turn["role"], _defuse(turn["text"]) + TURN_END
-        if speaker == participant:
+        if speaker == participant and turn["is_own"]:
             parts += ["".join([*context, f"{TURN_START}assistant\n"]), content]
             context = ["\n"]
         else:
-            context.append(f"{TURN_START}{_heading(speaker)}\n{content}\n")
+            heading = "assistant" if speaker == participant else _heading(speaker)
+            context.append(f"{TURN_START}{heading}\n{content}\n")
     return [*parts, "".join(context)]
 
 

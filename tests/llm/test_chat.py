@@ -1,5 +1,6 @@
 """The dialogues here are made up for the tests."""
 
+import re
 from itertools import compress
 
 from tokenizers import Tokenizer
@@ -64,6 +65,30 @@ def test_a_long_dialogue_is_cut_into_consecutive_segments(spark, encoder, as_if_
     ]
 
 
+def test_a_long_dialogue_is_rendered_whole(spark, encoder):
+    roles = ["system", *["al", "bo"] * 400, *[None] * 300]
+    turns = [(1, n, role, f"[{n}]") for n, role in enumerate(roles)]
+    examples = rotate_perspectives(rows_of(spark, TURNS, turns[::-1]), encoder)
+    assert [re.findall(r"\[\d+\]", text) for (text,) in tuples(examples, "text")] == [
+        [text for *_, text in turns]
+    ] * 2
+    assert_every_turn_is_learned_once(examples, turns)
+
+
+def test_later_segments_open_with_the_system_turn_and_the_turns_before(spark, encoder):
+    turns = [(1, n, role, str(n)) for n, role in enumerate(["system", *["al", "bo"] * 3])]
+    rows = rows_of(spark, TURNS, turns)
+    examples = rotate_perspectives(rows, encoder, max_turns=3, context_turns=2)
+    [(text,)] = tuples(examples.where("segment >= 2"), "text")
+    assert text == (
+        "<|im_start|>system\n0<|im_end|>\n"
+        "<|im_start|>assistant\n4<|im_end|>\n"
+        '<|im_start|>user name="al"\n5<|im_end|>\n'
+        "<|im_start|>assistant\n6<|im_end|>\n"
+    )
+    assert_every_turn_is_learned_once(examples, turns)
+
+
 def test_odd_rows(spark, encoder):
     turns = [(conv_id, 0, role, t) for conv_id in (None, 1) for role in "ab" for t in ODD_TEXTS * 2]
     rows = with_clashes(rows_of(spark, TURNS, turns), "place", "segment", "participant")
