@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document holds, and drop documents left empty.
+    """Cut long passages seen before, in the same or an earlier document, and drop emptied ones.
 
     A cut text gets a new ``n_chars``; others stay as they are, also if null or empty. A null id is
     the latest, and rows with the same id do not cut one another.

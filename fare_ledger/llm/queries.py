@@ -64,7 +64,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that an earlier one holds."""
+    """Each document without the passages of 50 words or more seen before, in it or another."""
     cleaned = remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed_words", "removed_spans", "text")
 

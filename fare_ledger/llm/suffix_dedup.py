@@ -1,4 +1,4 @@
-"""Cutting passages that an earlier document already holds, with a sparse suffix array.
+"""Cutting passages that came earlier in the corpus, with a sparse suffix array.
 
 Of each window of ``min_words`` words, only the suffix at its minimiser is retained: the start of
 the half-window phrase, its *anchor*, with the least hash (Grabowski and Raniszewski, "Sampling the
@@ -8,7 +8,7 @@ although only about four in ``min_words`` suffixes remain. The steps are:
 1. Count anchors. A suffix whose anchor is unique has no equal neighbour, and most end here.
 2. Sort the others by anchor and by the words after it, and again by the words before it.
 3. Compare neighbours in both orders. That extends each anchor's match to the right and the left,
-   and shows which of the windows that chose the suffix occur in an earlier document.
+   and shows which of the windows that chose the suffix occurred earlier.
 
 A frequent anchor is spread over blocks of bounded size. The windows that are new to their block
 are then settled between blocks by an aggregate, so the result is the same without the split.
@@ -55,13 +55,16 @@ _CUT = "text string, n_removed_words long, removed_spans array<struct<start: int
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, suffixes_per_block: int = 512
 ) -> DataFrame:
-    """Cut from each ``text`` every run of ``min_words`` words that a smaller ``doc_id`` also has.
+    """Cut from each ``text`` every run of ``min_words`` words that came before.
 
-    Words are separated by ASCII white space and compared exactly. The first document with a
-    passage keeps it, and a text with nothing to cut stays as it is, also if null or empty. Returns
-    all rows and columns, plus ``n_removed_words`` and ``removed_spans`` (word ranges of the
-    original, from 0, ``stop`` excluded), which replace columns of those names. A null id counts as
-    the largest. Rows with the same id never cut one another. No rows give no rows.
+    It did if a smaller ``doc_id`` has it, or if the same text has it in full before the run begins.
+    So the first copy of a run is never cut for a later one that overlaps it.
+
+    Words are separated by ASCII white space and compared exactly. A text with nothing to cut stays
+    as it is, also if null or empty. Returns all rows and columns, plus ``n_removed_words`` and
+    ``removed_spans`` (word ranges of the original, from 0, ``stop`` excluded), which replace
+    columns of those names. A null id counts as the largest. Rows with the same id never cut one
+    another. No rows give no rows.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
@@ -76,7 +79,7 @@ def remove_repeated_passages(
             .mapInArrow(partial(_compare_blocks, min_words=min_words), _WINDOWS)
         )
         repeats = materialize(
-            _settle(windows)
+            _settle(windows, min_words)
             .groupBy(F.struct("doc", "version").alias("key"))
             .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("repeats"))
         )
@@ -127,16 +130,27 @@ def _repeated_suffixes(
     )
 
 
-def _settle(windows: DataFrame) -> DataFrame:
+def _settle(windows: DataFrame, min_words: int) -> DataFrame:
     """The ranges found repeated in their block, and the windows that another block had earlier."""
-    unsettled = windows.where("unsettled IS NOT NULL")
+    unsettled = windows.where("unsettled IS NOT NULL").drop("stop")
+    reach = (F.max("start") - F.min("start")).alias("reach")
     firsts = (
         unsettled.groupBy("unsettled")
-        .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-        .where("first_doc < last_doc")
+        .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), reach)
+        .where(f"first_doc < last_doc OR reach >= {min_words}")
+    )
+    copies = lookup(unsettled, firsts, ["unsettled"], "inner")
+    in_later_doc = copies.where("doc > first_doc").select("doc", "version", "start")
+    in_first_doc = (
+        copies.where("doc <= first_doc")
+        .groupBy("unsettled", "doc", "version")
+        .agg(F.min("start").alias("first_start"), F.collect_set("start").alias("starts"))
+        .withColumn("start", F.explode("starts"))
+        .where(f"start >= first_start + {min_words}")
+        .select("doc", "version", "start")
     )
-    later = lookup(unsettled, firsts, ["unsettled"], "inner").where("doc > first_doc")
-    return windows.where("unsettled IS NULL").unionByName(later.select(*windows.columns))
+    later = in_later_doc.union(in_first_doc).withColumn("stop", F.col("start") + min_words)
+    return windows.where("unsettled IS NULL").drop("unsettled").unionByName(later)
 
 
 class _Sample(NamedTuple):
@@ -228,11 +242,12 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterat
     """Word ranges that are repeats, and with its hash each window that other blocks may hold."""
     flank = _flank(min_words)
     for suffixes in in_whole_groups(batches, "block"):
-        suffixes = suffixes.sort_by("doc")
-        doc, position, anchor, blocks, left, right = (
-            suffixes[name].to_numpy()
-            for name in ("doc", "position", "anchor", "blocks", "left", "right")
+        order = ("doc", "version", "position")
+        suffixes = suffixes.sort_by([(name, "ascending") for name in order])
+        doc, version, position, anchor, blocks, left, right = (
+            suffixes[name].to_numpy() for name in (*order, "anchor", "blocks", "left", "right")
         )
+        text = np.cumsum(np.r_[False, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])])
         context = flat_bytes(suffixes["context"])[0].view(np.uint32).reshape(len(doc), 2, flank)
         leftwards, rightwards = _Order(anchor, context[:, 0]), _Order(anchor, context[:, 1])
 
@@ -243,7 +258,10 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterat
             rows = np.flatnonzero((left >= before) & (right >= after))
             window = leftwards.classes(before)[rows] * len(doc) + rightwards.classes(after)[rows]
             _, earliest, kind = np.unique(window, return_index=True, return_inverse=True)
-            is_repeat = doc[rows] > doc[rows[earliest[kind]]]
+            in_text = kind * len(doc) + text[rows]
+            _, own_earliest, own_kind = np.unique(in_text, return_index=True, return_inverse=True)
+            distance = position[rows] - position[rows[own_earliest[own_kind]]]
+            is_repeat = (doc[rows] > doc[rows[earliest[kind]]]) | (distance >= min_words)
             repeats, fresh = rows[is_repeat], rows[~is_repeat & (blocks[rows] > 1)]
             first[repeats] = position[repeats] - before
             last[repeats] = np.maximum(last[repeats], first[repeats])

@@ -40,14 +40,20 @@ def near_duplicates(rows):
 
 
 def repeated_words(rows, width):
-    """For (doc_id, text) rows: the places of the words in windows that a smaller id also has."""
+    """For (doc_id, text) rows: the places of the words in windows that came before.
+
+    A window did if a smaller id has it, or the same text has it in full before it begins.
+    """
     ranked = [(float("inf") if doc_id is None else doc_id, text) for doc_id, text in rows]
     first = {}
     for rank, text in ranked:
         for window in windows(words_of(text), width):
             first[window] = min(rank, first.get(window, rank))
     for rank, text in ranked:
-        starts = (at for at, w in enumerate(windows(words_of(text), width)) if first[w] < rank)
+        own_first, starts = {}, []
+        for at, window in enumerate(windows(words_of(text), width)):
+            if own_first.setdefault(window, at) + width <= at or first[window] < rank:
+                starts.append(at)
         yield {start + step for start in starts for step in range(width)}
 
 

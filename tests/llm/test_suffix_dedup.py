@@ -46,9 +46,20 @@ def test_cuts_equal_looking_up_every_window(spark, as_if_large, width, block):
     )
 
 
+@pytest.mark.parametrize("block", [512, 1])
+def test_later_copies_within_a_document_go_and_the_first_stays(spark, block):
+    draw = random.Random(0)
+    passage, middle, end = (" ".join(prose(draw, count)) for count in (60, 900, 30))
+    repeating = (1, f"{passage} {middle} {passage} {end} {passage}")
+    docs = docs_of(spark, [repeating, repeating, (2, " ".join(["a"] * 200))])
+    cleaned = remove_repeated_passages(docs, suffixes_per_block=block)
+    kept = (1, f"{passage} {middle} {end}")
+    assert sorted(tuples(cleaned, "doc_id", "text")) == [kept, kept, (2, " ".join(["a"] * 50))]
+
+
 def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     texts = {
-        "a b c a b c": "a b c a b c",
+        "a b c a b c": "a b c",
         " É\ta b c\n\nx  y ": " É\tx  y ",
         "z\n a b c ": "z",
         "a  b\nc": "",
