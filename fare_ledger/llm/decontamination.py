@@ -10,19 +10,16 @@ around each sighting of a benchmark shingle leave the scan.
 """
 
 import math
-import string
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.llm.frames import let, row_key, without
+from fare_ledger.llm.frames import bare_words, let, row_key, without
 from fare_ledger.operators.joins import lookup, unpartitioned
 from fare_ledger.workspace import materialize
 
-_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
-
 
 @dataclass(frozen=True)
 class Criteria:
@@ -100,14 +97,8 @@ def _is_contaminated(criteria: Criteria) -> Column:
     return (n_hit > 0) & (100 * n_hit >= criteria.min_hit_percent * n_words)
 
 
-def _words(text: str) -> Column:
-    before = string.ascii_uppercase + _SEPARATORS
-    after = string.ascii_lowercase + " " * len(_SEPARATORS)
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")
-
-
 def _windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string"), bare_words("text").alias("words"))
     window = F.slice("words", F.col("offset") + 1, criteria.window_words)
     return (
         items.where(F.size("words") > 0)
@@ -137,7 +128,7 @@ def _sightings(docs: DataFrame, shingles: DataFrame, criteria: Criteria) -> Data
     count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
     widths = widths or [criteria.shingle_words]
     places = (
-        docs.select(row_key("text").alias("key"), _words("text").alias("words"))
+        docs.select(row_key("text").alias("key"), bare_words("text").alias("words"))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", _each_offset("words", 1))
     )

@@ -3,6 +3,7 @@
 They leave the caller's columns alone, whatever these are called.
 """
 
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,21 @@ from pyspark.sql import functions as F
 from fare_ledger.operators.joins import unpartitioned
 from fare_ledger.operators.numbering import number_within, unused_name
 
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bare_words(text: str) -> Column:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
+    before = string.ascii_uppercase + _SEPARATORS
+    after = string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")
+
+
 def row_key(*content: str) -> Column:
     """A never-null key that tells documents apart even if their ids are null or repeated."""
     parts = (F.xxhash64(name) for name in content)

@@ -2,11 +2,15 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fare_ledger.llm.chat import rotate_perspectives
 from fare_ledger.llm.decontamination import find_contamination
+from fare_ledger.llm.fill_in_middle import fill_in_middle, restore_text
+from fare_ledger.llm.filter_audit import audit_orders, count_masks
+from fare_ledger.llm.license_templates import known_templates
+from fare_ledger.llm.licenses import scan_licenses
 from fare_ledger.llm.near_duplicates import find_near_duplicates
 from fare_ledger.llm.packing import cut_into_pieces, place_pieces
 from fare_ledger.llm.quality import judge_quality
@@ -30,6 +34,7 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
+BASE_LICENSE_NAMES = ("MIT License", "Apache License", "General Public License")
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,3 +128,56 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "record_type",
         "refers_to",
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its licences, and where it names one of the three commonest."""
+    scanned = scan_licenses(corpus_table(spark, data_dir, "documents"), known_templates(spark))
+    base = F.filter("spans", lambda span: span["template"].isin(*BASE_LICENSE_NAMES))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "labels")).alias("labels"),
+        "score",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes in each order of applying them.
+
+    A rejects short texts, B repetitive ones, C shouting, D markup symbols and E later copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    n_words = F.size(words).cast("long")
+    failures = {
+        "A": n_words < 50,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 65 * n_words,
+        "C": 20 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = count_masks(docs, list(failures.values()), F.coalesce("source", F.lit("")), labels)
+    return audit_orders(counts, [*failures, "E"])
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how it is rearranged for infilling, with digests of that and of its undoing."""
+    examples = fill_in_middle(corpus_table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

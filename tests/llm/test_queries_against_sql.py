@@ -11,6 +11,8 @@ from tests.support import assert_matches_sql
 STATED = [
     queries.archived_pages,
     queries.benchmark_contamination,
+    queries.filter_interactions,
+    queries.infilling_examples,
     queries.near_duplicate_groups,
     queries.url_verdicts,
 ]
@@ -25,8 +27,10 @@ def odd_corpus_dir(spark, tmp_path_factory):
     rows = [*enumerate(texts * 2), (0, texts[0]), (0, texts[-2]), (None, texts[-2]), (None, "own")]
     pages = [(page_id, urls[n % len(urls)], html) for n, (page_id, html) in enumerate(rows)]
     items = [(10, "One"), (9, " ".join(words[30:50])), (10, words[0]), (None, "two"), (1, None)]
+    labels = [(0, 1, 0), (0, 1, 1), (10, 1, None), (21, 1, 1), (None, 1, 1), (99, 1, 1)]
     tables = {
-        "documents": docs_of(spark, rows),
+        "documents": docs_of(spark, rows).selectExpr("*", "string(doc_id % 3) AS source"),
+        "labels": rows_of(spark, "doc_id bigint, quality int, toxic int", labels),
         "pages": rows_of(spark, "page_id bigint, url string, html string", pages),
         "benchmark": rows_of(spark, "item_id bigint, text string", items),
     }
