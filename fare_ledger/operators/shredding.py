@@ -4,8 +4,9 @@ Every function takes ``files``: one row per document, with ``file_name``, ``xml_
 other columns, which are carried along. They work alike on batches and on streams.
 
 ``from_xml`` alone is too forgiving for files that carry money: it ignores the name of the root,
-stops reading where the root ends, and matches element names in any case. Its time also grows with
-the square of a list's length. The private helpers below prepare the text to make up for each.
+stops reading where the root ends, and matches element names in any case. The private helpers below
+prepare the text to make up for each. A document that could be too deep, too long or too rich in
+attributes for it is first rearranged by :mod:`~fare_ledger.functions.xml_levels`.
 """
 
 import re
@@ -14,10 +15,11 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fare_ledger.functions.xml_levels import levelled, may_exceed_parser
 from fare_ledger.schemas import HISTORY_FEED, ROOT_TAG, FeedLayout
 
 # The statuses that a strict job fails on.
-FILE_FAULTS = ("zero_length", "malformed", "too_deep")
+FILE_FAULTS = ("zero_length", "malformed")
 
 # The statuses of documents that are well-formed as a whole.
 WELL_FORMED = ("readable", "wrong_root")
@@ -26,12 +28,9 @@ WELL_FORMED = ("readable", "wrong_root")
 _ENVELOPE = f"_{secrets.token_hex(4).upper()}"
 _PACKED = f"_{secrets.token_hex(4).upper()}"
 _BUNDLE = f"_{secrets.token_hex(4).upper()}"
+_ANNEX = f"_{secrets.token_hex(4).upper()}"
 _LESS_THAN = f"({secrets.token_hex(16)})"
 
-# Spark's parser gives up at 1,000 levels, a few of which the added elements take.
-_MAX_DEPTH = 995
-_RECORDS_PER_BUNDLE = 500
-
 _COMMENT, _INSTRUCTION, _CDATA = ("<!--", "-->"), ("<?", "?>"), ("<![CDATA[", "]]>")
 _COMMENT_OR_INSTRUCTION = r"(?><!--.*?-->|<\?.*?\?>)"
 _NOT_A_TAG = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
@@ -53,16 +52,17 @@ _PARSER_OPTIONS = {
 def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> DataFrame:
     """Add ``file_status`` and the array ``records`` to each document.
 
-    The status is ``absent``, ``zero_length``, ``malformed``, ``too_deep`` (nested beyond what the
-    parser can check), ``wrong_root`` or ``readable``. Only a readable document has records: a file
-    that was cut off gives none, not even its intact ones. A record is its fields' texts and the
-    name of a repeated field if any, joined by U+0001, which no XML text can hold.
+    The status is ``absent``, ``zero_length``, ``malformed``, ``wrong_root`` or ``readable``. Only a
+    readable document has records: a file that was cut off gives none, not even its intact ones. A
+    record is its fields' texts and the name of a repeated field if any, joined by U+0001, which no
+    XML text can hold.
     """
     tags, row = list(layout.elements.values()), layout.row_tag
     record_type = ", ".join([f"{_PACKED}: string", *(f"{tag}: array<string>" for tag in tags)])
     bundle_type = f"{_BUNDLE}: struct<{row}: array<struct<{record_type}>>>"
     schema = f"""
         {ROOT_TAG} array<struct<{row}: array<struct<{record_type}, {bundle_type}>>>>,
+        {_ANNEX} struct<{_ANNEX}: string>,
         _other_roots array<string>, _stray_text array<string>, _unparsed string
     """
     is_not_one_root = rf"""
@@ -71,11 +71,10 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
         OR zeroifnull(array_size(tree.{ROOT_TAG})) + zeroifnull(array_size(tree._other_roots)) != 1
     """
     text = F.col("packed_text")
-    unparsed = F.when(_is_too_deep("packed_text"), "too_deep").otherwise("malformed")
     status = (
         F.when(F.isnull("xml_text"), "absent")
         .when(F.col("xml_text") == "", "zero_length")
-        .when(F.isnotnull("tree._unparsed"), unparsed)
+        .when(F.isnotnull("tree._unparsed"), "malformed")
         .when(F.expr(is_not_one_root) | _has_spelled_blank_beside_root(text), "malformed")
         .when(F.isnull(f"tree.{ROOT_TAG}"), "wrong_root")
         .otherwise("readable")
@@ -94,14 +93,18 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
         CASE WHEN file_status = 'readable' THEN
             flatten(transform(tree.{ROOT_TAG}[0].{row}, r ->
                 CASE WHEN r.{_BUNDLE} IS NULL THEN {records_in("r")}
+                     WHEN r.{_BUNDLE}.{row} IS NULL THEN array()
                      ELSE flatten(transform(r.{_BUNDLE}.{row}, b -> {records_in("b")})) END))
         END
     """
-    prepared = _in_envelope(_hide_lower_case_tags(F.col("bundled_text")))
+    only_markup = _hide_tags_in(_INSTRUCTION, _hide_tags_in(_COMMENT, text))
+    bundle = f"<{row}><{_BUNDLE}>", f"</{_BUNDLE}></{row}>"
+    prepared = _in_envelope(_hide_lower_case_tags(F.col("fitted_text")))
     return (
         files.withColumn("plain_text", _with_plain_cdata(F.col("xml_text")))
         .withColumn("packed_text", _pack_plain_records(F.col("plain_text"), layout))
-        .withColumn("bundled_text", _bundle_records(text, layout))
+        .withColumn("unwieldy_text", F.when(may_exceed_parser(text), only_markup))
+        .withColumn("fitted_text", F.coalesce(levelled("unwieldy_text", bundle, _ANNEX), text))
         .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
         .withColumn("file_status", status)
         .selectExpr(*files.columns, "file_status", f"{records} AS records")
@@ -161,24 +164,6 @@ def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
     return F.when(_can_be_rewritten(text), packed).otherwise(text)
 
 
-def _bundle_records(text: Column, layout: FeedLayout) -> Column:
-    """Wrap the records that are left of a long list, some hundreds at a time, in one more element.
-
-    The parser then never builds a long list. Records that only stand in a comment or an instruction
-    are hidden first, so both ends of a wrapper are markup.
-    """
-    row, name = layout.row_tag, r"""[^\s<>/!?="']++"""
-    attributes = rf"""(?:\s++{name}\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+"""
-    filler = rf"[^<]++|{_COMMENT_OR_INSTRUCTION}|<!\[CDATA\[[^<]*?\]\]>"
-    inner_tag = rf"</?(?!(?:{row}|{ROOT_TAG})[\s/>]){name}{attributes}/?>"
-    record = rf"<{row}{attributes}(?:/>|>(?:{filler}|{inner_tag})*+</{row}\s*+>)(?:{filler})*+"
-    run = f"(?s)(?:{record}){{4,{_RECORDS_PER_BUNDLE}}}+"
-    only_markup = _hide_tags_in(_INSTRUCTION, _hide_tags_in(_COMMENT, text))
-    bundled = F.regexp_replace(only_markup, run, f"<{row}><{_BUNDLE}>$0</{_BUNDLE}></{row}>")
-    is_long = F.substring_index(text, f"<{row}", _RECORDS_PER_BUNDLE) != text
-    return F.when(is_long & _can_be_rewritten(text), bundled).otherwise(text)
-
-
 def _can_be_rewritten(text: Column) -> Column:
     """Whether there is a root around the records, so that merging them cannot make one."""
     return text.contains(f"<{ROOT_TAG}")
@@ -211,19 +196,6 @@ def _has_spelled_blank_beside_root(text: Column) -> Column:
     return before | (~ends_with_root & text.rlike(rf"(?s)(?:&#\w++;|\]\]>){ignored}\z"))
 
 
-def _is_too_deep(column: str) -> Column:
-    """Whether as many elements end as start, but too many are open at some point."""
-    markup = rf"(?s){_NOT_A_TAG}|<[^<>]*/>|(</?)[^<]*+|[^<]++"
-    # Each tag is reduced to `<` or `</`. After every run of start tags but the last comes an end.
-    return F.expr(f"""
-        aggregate(split(regexp_replace({column}, r'{markup}', '$1'), '</'),
-                  struct(1 AS depth, 0 AS deepest),
-                  (s, run) -> struct(s.depth - 1 + length(run) AS depth,
-                                     greatest(s.deepest, s.depth - 1 + length(run)) AS deepest),
-                  s -> s.depth = 0 AND s.deepest > {_MAX_DEPTH})
-    """)
-
-
 def _hide_lower_case_tags(text: Column) -> Column:
     """Spell ``<docno>`` as ``<docnodocno>``, so that it cannot pass for an upper-case element."""
     pattern = rf"(?s)({_NOT_A_TAG})|(</?)([A-Z]*+[a-z][A-Za-z]*+)"

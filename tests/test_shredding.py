@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.errors import PySparkException
 
+from fare_ledger.functions import xml_levels
 from fare_ledger.operators import shredding
 from fare_ledger.operators.file_quality import element_census
 from fare_ledger.operators.shredding import shred_xml, split_records
@@ -109,13 +110,20 @@ def files(request, spark, sample_dir):
     return frame(spark, "feed_files", rows)
 
 
-@pytest.mark.parametrize("records_per_bundle", [4, 500])
-def test_records_agree_with_a_standard_parser(files, monkeypatch, records_per_bundle):
-    monkeypatch.setattr(shredding, "_RECORDS_PER_BUNDLE", records_per_bundle)
+@pytest.mark.parametrize(
+    "limits", [{}, {"DEEPEST_LEVEL": 3, "LONGEST_TAG": 1, "CHILDREN_PER_BUNDLE": 2}]
+)
+def test_records_agree_with_a_standard_parser(files, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(xml_levels, name, value)
+    assert_read_like_a_standard_parser(files)
+
+
+def assert_read_like_a_standard_parser(files):
     texts = dict(tuples(files, "file_name", "xml_text"))
     wanted = bag(row for name, text in texts.items() for row in expected_rows(name, text))
     got = bag(tuples(split_records(files.drop("received_at"))))
-    assert [(texts[row[0]], row) for row in (got - wanted) + (wanted - got)][:3] == []
+    assert [(str(texts[row[0]])[:999], row) for row in (got - wanted) + (wanted - got)][:3] == []
 
 
 def test_census_agrees_with_a_walk_of_the_trees(files):
@@ -174,13 +182,16 @@ def test_a_long_list_is_read_whole_and_in_order(spark):
         "<OPER><NOTE><![CDATA[<b>paid</b></OPER>]]></NOTE><DOCNO>{}</DOCNO></OPER>",
         "<OPER><?check done?><DOCNO>{}</DOCNO></OPER><!-- <OPER/> -->",
         "<OPER путь='a>b'><Итог>1 > 0</Итог><DOCNO>{}</DOCNO></OPER >",
+        "<OPER><OPER><DOCNO>0</DOCNO></OPER><DOCNO>{}</DOCNO></OPER>",
+        "<OPER><DOCNO>{}</DOCNO><LIST><OPER n='1'/></LIST></OPER><NOTE/>",
     ],
 )
 def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark, layout):
     files = frame(spark, "feed_files", [feed_file("f", *map(layout.format, range(1, 50_001)))])
     text = shredding._with_plain_cdata(files.xml_text)
-    bundled = files.select(shredding._bundle_records(text, HISTORY_FEED)).first()[0]
-    assert max(len(element) for element in parsed(bundled).iter()) <= 500
+    markup = files.select(shredding._hide_tags_in(shredding._COMMENT, text).alias("text"))
+    bundled = markup.select(xml_levels.levelled("text", ("<B>", "</B>"), "ANNEX")).first()[0]
+    assert max(len(element) for element in parsed(f"<A>{bundled}</A>").iter()) <= 500
     assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
 
 
@@ -191,16 +202,44 @@ def test_damage_within_a_long_list_is_noticed(spark, damage):
     assert tuples(split_records(files), "file_status") == [("malformed",)]
 
 
-def test_nesting_beyond_the_parsers_limit_is_not_called_malformed(spark):
-    def nested(starts, ends):
-        return feed_file(f"{starts} {ends}", "<A>" * starts, "<B/>", "</A>" * ends, record())
-
-    files = frame(spark, "feed_files", [nested(990, 990), nested(1200, 1200), nested(1200, 1199)])
-    assert dict(tuples(split_records(files), "file_name", "file_status")) == {
-        "990 990": "readable",
-        "1200 1200": "too_deep",
-        "1200 1199": "malformed",
-    }
+def test_documents_of_any_depth_are_read_and_checked_to_the_bottom(spark):
+    one, two = record(doc_no="1"), record(doc_no="2")
+    cores = ["<B/>", f"x{one}<!--<A>--><![CDATA[</A>]]>", "<B></C>", "<B><C></B></C>", "&", "<A>"]
+    cores += ["</A>", "<B n='1' n='2'/>"]
+    places = [
+        f"<LIST>{one}{{}}{two}</LIST>",
+        "<LIST><OPER>{}<DOCNO>3</DOCNO></OPER></LIST>",
+        "<BATCH>{}</BATCH>",
+        f"<LIST>{one}{{}}",
+    ]
+    texts = [
+        place.format("<A><oper>" * pairs + core + "</oper>text</A>" * pairs)
+        for place in places
+        for core in cores
+        for pairs in (224, 449, 450, 600, 10_000)
+    ]
+    files = frame(spark, "feed_files", [document(str(n), text) for n, text in enumerate(texts)])
+    assert_read_like_a_standard_parser(files)
+    assert shred_xml(files).count() == 2 * 5 * 3
+
+
+def test_any_number_and_size_of_attributes_is_read_and_checked(spark):
+    many, long = " ".join(f"a{n}='{n}'" for n in range(3000)), f' scan = "{"x]]>" * 200_000}" '
+    endings = ["", " DOCNO='&amp;\"'", " a7='again' scan=''", " b='&'", " b='<'", " 1='1'", " b"]
+    endings += [" b='1'c='2'", " b='\x01'", " b='1'x", "/"]
+    texts = [
+        text
+        for attributes in (many, long)
+        for ending in endings
+        for text in (
+            f"<LIST><OPER {attributes}{ending}><DOCNO {attributes}>1</DOCNO></OPER></LIST>",
+            f"<LIST {attributes}{ending}/>",
+            f"<LIST></LIST {attributes}{ending}>",
+        )
+    ]
+    files = frame(spark, "feed_files", [document(str(n), text) for n, text in enumerate(texts)])
+    assert_read_like_a_standard_parser(files)
+    assert shred_xml(files).count() == 4
 
 
 @pytest.mark.parametrize(
