@@ -6,11 +6,17 @@ Whatever a job needs twice is written there instead of being cached, so it outli
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -28,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_root.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def verbatim(path: str) -> str:
@@ -71,13 +77,41 @@ class Scratch:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def new_path(self) -> str:
+        """A path in this scratch space that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize`, letting Spark release at once the shuffles that led to the table."""
-        settings = self._spark.conf
-        was_off = settings.get(_RELEASE_SHUFFLES) != "true"
-        settings.set(_RELEASE_SHUFFLES, "true")
+        path, view = self.new_path(), f"scratch_{uuid.uuid4().hex}"
+        views = self._spark.conf.get("spark.sql.globalTempDatabase")
+        rows.createGlobalTempView(view)
+        try:
+            self._releasing_session.table(f"{views}.{view}").write.parquet(path)
+        finally:
+            self._spark.catalog.dropGlobalTempView(view)
+        return self._spark.read.schema(rows.schema).parquet(verbatim(path))
+
+    @cached_property
+    def _releasing_session(self) -> SparkSession:
+        """A twin of the session, since the setting would affect every query that runs in it."""
+        twin = self._spark.newSession()
+        for name, value in self._spark.conf.getAll.items():
+            if twin.conf.isModifiable(name) or not name.startswith("spark."):
+                twin.conf.set(name, value)
+        twin.conf.set(_RELEASE_SHUFFLES, "true")
+        return twin
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that this thread has made in it.
+
+    A result that is to outlive the block must be written to a path that was chosen before it.
+    """
+    with Scratch(spark) as scratch:
+        token = _temporary_root.set(scratch.new_path())
         try:
-            return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
+            yield
         finally:
-            if was_off:
-                settings.set(_RELEASE_SHUFFLES, "false")
+            _temporary_root.reset(token)

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.store import Store
-from fare_ledger.workspace import Scratch, materialize, shared_folder
+from fare_ledger.workspace import Scratch, materialize, new_folder, shared_folder, temporary_tables
 from tests.support import bag, table_of, tuples
 
 
@@ -78,6 +79,23 @@ def test_scratch_tables_go_at_the_end_of_their_block_and_others_stay(spark):
     assert lasting.count() == 3
 
 
+def test_scratch_tables_follow_the_sessions_settings_and_change_none(spark, configure, monkeypatch):
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    with monkeypatch.context() as patch, Scratch(spark) as scratch:
+        patch.setattr(spark.conf, "set", None)
+        assert len(scratch.store(spark.range(0, 6, 1, 1)).inputFiles()) == 3
+    assert SparkSession.getActiveSession() is spark
+
+
+def test_temporary_tables_go_and_a_result_stays(spark):
+    path = new_folder(spark, "result")
+    with temporary_tables(spark):
+        passing = materialize(spark.range(3))
+        result = materialize(passing, path)
+    assert not any(Path(urlparse(path).path).exists() for path in passing.inputFiles())
+    assert result.count() == materialize(result).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
