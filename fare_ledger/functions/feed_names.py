@@ -28,9 +28,14 @@ def feed_name_at(layout: FeedLayout, cutoff: datetime) -> str:
     return f"{_prefix(layout)}{cutoff:%d%m%Y_%H%M%S}.xml"
 
 
+def feed_name_pattern(layout: FeedLayout) -> str:
+    """A regular expression for the names of the feeds of one kind."""
+    return _prefix(layout) + _ENDING
+
+
 def is_feed_name(layout: FeedLayout, name: str) -> bool:
     """Whether the text is the name of some feed of this kind."""
-    return re.fullmatch(_prefix(layout) + _ENDING, name) is not None
+    return re.fullmatch(feed_name_pattern(layout), name) is not None
 
 
 def named_cutoff(file_name: Column, layout: FeedLayout = HISTORY_FEED) -> Column:

@@ -56,7 +56,7 @@ def archive_figures(spark: SparkSession, folder: str) -> DataFrame:
     """The ``records`` and ``total`` of each history feed in a folder, as its files have them."""
     amount = parse_amount(F.col("credit_value"))
     return (
-        split_records(read_feed_parts(spark, folder), strict=True)
+        split_records(read_feed_parts(spark, folder, HISTORY_FEED), strict=True)
         .groupBy("feed_name")
         .agg(F.count("position").alias("records"), total(amount).alias("total"))
     )

@@ -51,7 +51,7 @@ def correct_export_reconcile(
     )
 
     history = f"{out_dir}/target/{feed_name_at(HISTORY_FEED, cutoff_of(run_time))}"
-    delivered = parse_operations(read_feed_parts(spark, history))
+    delivered = parse_operations(read_feed_parts(spark, history, HISTORY_FEED))
     keyed = materialize(with_ledger_keys(delivered, stored.wallets))
     rows = narrow_to_batch(keyed_ledger(stored.ledger), keyed, "base_id")
     messages = narrow_to_batch(stored.journal, keyed, "doc_no")

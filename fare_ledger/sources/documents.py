@@ -7,6 +7,7 @@ silence, and cannot leave out the files in a table without reading them first.
 
 import hashlib
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -20,11 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fare_ledger.functions.feed_names import ANY_FEED_NAME
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder
-from fare_ledger.sources.task_files import address_for_tasks, open_folder
+from fare_ledger.sources.task_files import address_for_tasks, list_in_pages, open_folder
 from fare_ledger.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
+ENTRIES_PER_PAGE = 5000
+
 _RECEIPT = "file_name string, size_bytes bigint, sha256 string, written boolean"
 _ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()}
@@ -32,6 +35,9 @@ _ENTRIES = pa.schema(
 _DRAFTS_SUFFIX = ".incoming"
 _LISTING_TASKS_PER_CORE = 4
 _BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 4 * 2**20
+# What opening a file costs, in bytes that could be read meanwhile.
+_BYTES_PER_OPENING = 16 * 2**10
 
 # What writers leave beside the documents: folders of unfinished files, checksums and markers.
 _BOOKKEEPING = re.compile(r"_temporary|\..+\.crc|_SUCCESS")
@@ -40,7 +46,8 @@ _BOOKKEEPING = re.compile(r"_temporary|\..+\.crc|_SUCCESS")
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table of the files in and below a folder, which tasks list one level at a time.
 
-    It has each file's ``path`` within the folder, its ``size`` and ``modified`` time, and its
+    Each page of a listing is stored before the next is read, however many files a folder has. The
+    table has each file's ``path`` within the folder, its ``size`` and ``modified`` time, and its
     ``document``: the path of the feed that it is a part of, or else its own.
     """
     uri = address_for_tasks(spark, folder)
@@ -49,7 +56,7 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
         system, root = open_folder(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
-                yield _list_folder(system, root, path)
+                yield from _list_folder(system, root, path)
 
     folders, levels = spark.range(0, 1, 1, 1).selectExpr("'' AS path"), []
     while True:
@@ -78,11 +85,15 @@ def read_documents(spark: SparkSession, folder: str, listed: DataFrame | None =
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
         for batch in batches:
-            for number, path in enumerate(batch["path"].to_pylist()):
-                text = _decode(_read_file(system, f"{root}/{path}"))
-                yield batch.slice(number, 1).append_column("xml_text", [text])
-
-    size = listed.agg(F.zeroifnull(F.sum("size"))).first()[0]
+            texts, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                texts.append(_decode(_read_file(system, f"{root}/{path}")))
+                held += len(texts[-1])
+                if held >= _BYTES_PER_BATCH or done == batch.num_rows:
+                    yield batch[done - len(texts) : done].append_column("xml_text", texts)
+                    texts, held = [], 0
+
+    size = listed.agg(F.zeroifnull(F.sum(F.col("size") + _BYTES_PER_OPENING))).first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     file_name = F.substring_index("document", "/", -1).alias("file_name")
     return (
@@ -119,18 +130,49 @@ def write_documents(files: DataFrame, folder: str) -> DataFrame:
     return materialize(contents.mapInArrow(write, _RECEIPT))
 
 
-def _list_folder(system: fs.FileSystem, root: str, path: str) -> pa.RecordBatch:
-    entries = [
-        {
-            "path": entry.path.removeprefix(f"{root}/"),
-            "is_folder": entry.type == fs.FileType.Directory,
-            "size": entry.size,
-            "modified": entry.mtime_ns,
-        }
-        for entry in system.get_file_info(fs.FileSelector(f"{root}/{path}" if path else root))
-        if not _BOOKKEEPING.fullmatch(entry.base_name)
-    ]
-    return pa.RecordBatch.from_pylist(entries, _ENTRIES)
+def copy_documents(spark: SparkSession, source: str, target: str) -> int:
+    """Copy the files directly in one folder to another, byte for byte. Returns their number.
+
+    Tasks list the files and copy them under their own names. Each copy passes through the
+    neighbouring ``<target>.incoming``, so a task that is lost or runs twice does no harm.
+    """
+    source_uri, target_uri = (address_for_tasks(spark, folder) for folder in (source, target))
+    for needed in (target_uri, target_uri + _DRAFTS_SUFFIX):
+        Folder(spark, needed).create()
+
+    def list_source(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield from _list_folder(*open_folder(source_uri), "")
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, origin_root), (system, root) = open_folder(source_uri), open_folder(target_uri)
+        copied = 0
+        for batch in batches:
+            for name in batch["path"].to_pylist():
+                with origin.open_input_stream(f"{origin_root}/{name}", compression=None) as content:
+                    _put_file(system, root, name, content)
+            copied += batch.num_rows
+        yield pa.record_batch({"copied": [copied]})
+
+    entries = spark.range(0, 1, 1, 1).mapInArrow(list_source, from_arrow_schema(_ENTRIES))
+    files = entries.where("NOT is_folder").select("path")
+    shared_out = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return sum(task.copied for task in shared_out.mapInArrow(copy, "copied long").collect())
+
+
+def _list_folder(system: fs.FileSystem, root: str, path: str) -> Iterator[pa.RecordBatch]:
+    for page in list_in_pages(system, f"{root}/{path}" if path else root, ENTRIES_PER_PAGE):
+        entries = [
+            {
+                "path": entry.path.removeprefix(f"{root}/"),
+                "is_folder": entry.type == fs.FileType.Directory,
+                "size": entry.size,
+                "modified": entry.mtime_ns,
+            }
+            for entry in page
+            if not _BOOKKEEPING.fullmatch(entry.base_name)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
 def _read_file(system: fs.FileSystem, path: str) -> bytes:
@@ -145,16 +187,20 @@ def _decode(content: bytes) -> str:
         return "\N{REPLACEMENT CHARACTER}"
 
 
+def _put_file(system: fs.FileSystem, root: str, name: str, content: pa.NativeFile) -> None:
+    draft = f"{root}{_DRAFTS_SUFFIX}/{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as stream:
+        shutil.copyfileobj(content, stream, _BYTES_PER_BATCH)
+    system.move(draft, f"{root}/{name}")
+
+
 def _write_file(system: fs.FileSystem, root: str, name: str, content: bytes) -> dict:
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"{name!r} cannot name a file inside the folder")
     path = f"{root}/{name}"
     in_place = _read_file(system, path) if system.get_file_info(path).is_file else None
     if written := in_place != content:
-        draft = f"{root}{_DRAFTS_SUFFIX}/{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        system.move(draft, path)
+        _put_file(system, root, name, pa.BufferReader(content))
         in_place = _read_file(system, path)
     return {
         "file_name": name,

@@ -7,30 +7,29 @@ feeds, of which one job can write or replace many together.
 Values are written as their text. Characters that XML cannot carry are removed, and null and empty
 values are omitted. A feed without records is an empty list, never an empty file.
 
-A feed that is replaced is never removed. It is kept in the neighbouring ``<folder>.superseded``.
+Every feed is first written whole to the neighbouring ``<folder>.incoming`` and then swapped in, so
+a job that fails leaves the earlier one in place. One that is replaced is kept in
+``<folder>.superseded``.
 """
 
-import uuid
 from decimal import Decimal
-from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.amounts import parse_amount, total
-from fare_ledger.functions.feed_names import is_feed_name
+from fare_ledger.functions.feed_names import feed_name_pattern, is_feed_name
 from fare_ledger.functions.xml import xml_safe
 from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.schemas import ROOT_TAG, FeedLayout
+from fare_ledger.sources.documents import copy_documents
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.workspace import verbatim
 
 # About 7 MB of history, which a reader can hold and check as a whole.
 RECORDS_PER_FILE = 25_000
 
-_TASKS_PER_CORE = 4
-
 # A receiver takes every file in a feed for a document, so there is no empty `_SUCCESS` marker.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -44,26 +43,23 @@ class FeedFigures(NamedTuple):
 
 def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     """Write the entries as the feed at ``path``, replacing an earlier one. Returns their number."""
-    _require_feed_path(path, layout)
-    records = entries.count()
-    _set_aside(entries.sparkSession, path)
-    if records:
-        files = ceil(records / RECORDS_PER_FILE)
-        tasks = min(files, _TASKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism)
-        _xml_writer(entries.repartition(tasks), layout).save(path)
-    else:
-        _empty_list_writer(entries.sparkSession.range(0, 1, 1, 1)).save(path)
-    return records
+    spark, written = entries.sparkSession, Observation()
+    folder, name = _folder_and_name(path, layout)
+    counted = entries.hint("rebalance").observe(written, F.count("*").alias("records"))
+    if write_archive(counted.withColumn("feed_name", F.lit(name)), folder, layout):
+        return written.get["records"]
+    empty_archived_feeds(spark.range(0, 1, 1, 1).select(F.lit(name).alias("feed_name")), folder)
+    return 0
 
 
 def write_archive(entries: DataFrame, folder: str, layout: FeedLayout) -> list[str]:
     """Write one feed per ``feed_name``, replacing these feeds and no others. Returns the names."""
-    return _into_archive(entries.sparkSession, _xml_writer(entries, layout, "feed_name"), folder)
+    return _into_archive(entries.sparkSession, _xml_writer(entries, layout), folder)
 
 
 def empty_archived_feeds(names: DataFrame, folder: str) -> None:
     """Replace the archive's feeds with these distinct ``feed_name`` values by empty lists."""
-    _into_archive(names.sparkSession, _empty_list_writer(names, "feed_name"), folder)
+    _into_archive(names.sparkSession, _empty_list_writer(names), folder)
 
 
 def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list[str]:
@@ -72,18 +68,13 @@ def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list
 
 
 def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> None:
-    """Copy the text of a feed's files, and move the finished copy in place of an earlier one."""
-    _require_feed_path(target, layout)
-    inbox, name = _folder_and_name(spark, target)
-    drafts = _new_neighbour(spark, inbox, "incoming")
-    copy = Folder(spark, f"{drafts.uri}/{name}")
-    parts = spark.read.text(verbatim(source), wholetext=True)
-    parts.write.options(maxRecordsPerFile=1, **_NO_MARKER).text(copy.uri)
-    for part in copy.names():
-        copy.move(part, copy, part.removesuffix(".txt") + ".xml")
-    inbox.create()
-    _set_aside(spark, target)
-    drafts.move(name, inbox, name)
+    """Have tasks copy a feed's files, and swap the finished copy in for an earlier one."""
+    folder, name = _folder_and_name(target, layout)
+    inbox = Folder(spark, folder)
+    drafts = inbox.new_drafts()
+    if not copy_documents(spark, source, f"{drafts.uri}/{name}"):
+        raise FileNotFoundError(f"there is no feed in {source}")
+    inbox.swap_in(name, drafts, name)
 
 
 def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
@@ -93,18 +84,18 @@ def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigu
     return FeedFigures(*figures.collect()[0])
 
 
-def read_feed_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a feed, or of a folder of feeds, each with its ``feed_name``."""
+def read_feed_parts(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
+    """The files of a feed, or of a folder's feeds of one kind, each with its ``feed_name``."""
     parts = spark.read.text(verbatim(path), wholetext=True, recursiveFileLookup=True)
-    parent = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+\z", 1)
-    return parts.select(
+    parent = F.regexp_extract("_metadata.file_path", rf"/({feed_name_pattern(layout)})/[^/]+\z", 1)
+    return parts.where(parent != "").select(
         parent.alias("feed_name"), "_metadata.file_name", F.col("value").alias("xml_text")
     )
 
 
 def read_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     """The records of :func:`read_feed_parts` as text. A malformed file fails the query."""
-    records = shred_xml(read_feed_parts(spark, path), layout, strict=True)
+    records = shred_xml(read_feed_parts(spark, path, layout), layout, strict=True)
     return records.select("feed_name", *layout.columns)
 
 
@@ -121,57 +112,39 @@ def scan_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     )
 
 
-def _require_feed_path(path: str, layout: FeedLayout) -> None:
-    """Writing replaces what is at the path, so that must never be anything but a feed."""
-    if not is_feed_name(layout, path.rpartition("/")[2]):
-        raise ValueError(f"{path} does not end in the name of a {layout.feed} feed")
-
-
-def _xml_writer(entries: DataFrame, layout: FeedLayout, *kept: str) -> DataFrameWriter:
+def _xml_writer(entries: DataFrame, layout: FeedLayout) -> DataFrameWriter:
     elements = (
         xml_safe(F.expr(f"string({column})")).alias(tag) for column, tag in layout.elements.items()
     )
     return (
-        entries.select(*kept, *elements)
+        entries.select("feed_name", *elements)
         .write.format("xml")
         .options(rootTag=ROOT_TAG, rowTag=layout.row_tag, indent="", **_NO_MARKER)
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
     )
 
 
-def _empty_list_writer(rows: DataFrame, *kept: str) -> DataFrameWriter:
+def _empty_list_writer(rows: DataFrame) -> DataFrameWriter:
     # The XML writer has no way to write an empty list, and only CSV files can be called `.xml`.
-    lists = rows.select(*kept, F.lit(f"<{ROOT_TAG}/>").alias("document"))
+    lists = rows.select("feed_name", F.lit(f"<{ROOT_TAG}/>").alias("document"))
     return lists.write.format("csv").options(extension="xml", **_NO_MARKER)
 
 
 def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
-    """Write all feeds in one job to ``<folder>.incoming``, then move each in under its name."""
+    """Write all feeds as drafts in one job, then swap each in under its name."""
     archive = Folder(spark, folder)
-    drafts = _new_neighbour(spark, archive, "incoming")
+    drafts = archive.new_drafts()
     writer.partitionBy("feed_name").save(drafts.uri)
-    earlier = set(archive.names())
     names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
     archive.create()
     for name in names:
-        if name in earlier:
-            _set_aside(spark, f"{folder}/{name}")
-        drafts.move(f"feed_name={name}", archive, name)
+        archive.swap_in(name, drafts, f"feed_name={name}")
     return names
 
 
-def _set_aside(spark: SparkSession, path: str) -> None:
-    folder, name = _folder_and_name(spark, path)
-    if name in folder:
-        superseded = _new_neighbour(spark, folder, "superseded")
-        superseded.create()
-        folder.move(name, superseded, name)
-
-
-def _folder_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
-    parent, _, name = path.rpartition("/")
-    return Folder(spark, parent or "."), name
-
-
-def _new_neighbour(spark: SparkSession, folder: Folder, purpose: str) -> Folder:
-    return Folder(spark, f"{folder.uri}.{purpose}/{uuid.uuid4().hex}")
+def _folder_and_name(path: str, layout: FeedLayout) -> tuple[str, str]:
+    """Writing replaces what is at the path, so that must never be anything but a feed."""
+    folder, _, name = path.rpartition("/")
+    if not is_feed_name(layout, name):
+        raise ValueError(f"{path} does not end in the name of a {layout.feed} feed")
+    return folder or ".", name

@@ -1,4 +1,4 @@
-"""Small control files (commit records, run logs) on any file system that Spark can reach."""
+"""Small control files, and moves of whole folders, on any file system that Spark can reach."""
 
 import uuid
 
@@ -9,6 +9,7 @@ class Folder:
     """A folder of small text files or feeds, accessed with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -46,6 +47,28 @@ class Folder:
         if not self._files.rename(source, self._path_class(target._path, new_name)):
             raise OSError(f"cannot move {source} to {target._path}")
 
+    def new_drafts(self) -> "Folder":
+        """An unused place in the neighbouring ``<folder>.incoming``, to prepare entries in."""
+        return self._new_neighbour("incoming")
+
+    def swap_in(self, name: str, drafts: "Folder", draft_name: str) -> None:
+        """Move a finished draft in. What had its name is kept in ``<folder>.superseded``.
+
+        If the draft cannot be moved, the earlier entry is put back.
+        """
+        self.create()
+        if name not in self:
+            drafts.move(draft_name, self, name)
+            return
+        superseded = self._new_neighbour("superseded")
+        superseded.create()
+        self.move(name, superseded, name)
+        try:
+            drafts.move(draft_name, self, name)
+        except BaseException:
+            superseded.move(name, self, name)
+            raise
+
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. The name must be new."""
         target = self._path_class(self._path, name)
@@ -57,3 +80,6 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target} was published by another writer")
+
+    def _new_neighbour(self, purpose: str) -> "Folder":
+        return Folder(self._spark, f"{self.uri}.{purpose}/{uuid.uuid4().hex}")

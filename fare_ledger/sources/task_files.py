@@ -1,5 +1,9 @@
 """Folders that tasks read and write themselves, through PyArrow's file systems."""
 
+import os
+from collections.abc import Iterator
+from itertools import batched
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -33,3 +37,18 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
+def list_in_pages(system: fs.FileSystem, folder: str, size: int) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries, at most so many at a time, less any that vanish meanwhile.
+
+    A mounted folder is read as the pages are asked for. For other file systems PyArrow has only a
+    call that gives all the entries, so there the pages bound no more than what is made of them.
+    """
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from map(list, batched(system.get_file_info(fs.FileSelector(folder)), size))
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, size):
+            found = system.get_file_info([entry.path for entry in page])
+            yield [entry for entry in found if entry.type != fs.FileType.NotFound]

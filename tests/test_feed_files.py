@@ -1,11 +1,15 @@
 """Writing, replacing, delivering and scanning files. The damaged documents are made up."""
 
 import hashlib
+import os
 from datetime import date
 from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
+from pyarrow import fs
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fare_ledger.jobs import history
 from fare_ledger.plans.export.queries import (
@@ -17,9 +21,10 @@ from fare_ledger.plans.export.queries import (
     wallet_lookup,
 )
 from fare_ledger.schemas import HISTORY_FEED
-from fare_ledger.sources import feeds
+from fare_ledger.sources import documents, feeds
 from fare_ledger.sources.documents import list_documents, read_documents
-from fare_ledger.sources.task_files import SHARED_MOUNTS
+from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.task_files import SHARED_MOUNTS, list_in_pages
 from tests.support import (
     add_part,
     at,
@@ -69,6 +74,71 @@ def test_a_feed_replaces_its_earlier_parts_and_is_never_an_empty_file(spark, tmp
     assert sum(records_per_file(f"{tmp_path}.superseded")) == 10 + 2 + 0
 
 
+def test_a_failed_write_leaves_the_earlier_feed_in_place(spark, tmp_path):
+    path, messages = f"{tmp_path}/{JULY}", journal(spark, {"07-31": "123"})
+    feeds.write_feed(messages, path, HISTORY_FEED)
+    earlier = data_files(tmp_path)
+    failing = F.when(F.col("doc_no") == "3", F.raise_error("staged")).otherwise(F.col("doc_no"))
+    with pytest.raises(PySparkException, match="staged"):
+        feeds.write_feed(messages.withColumn("doc_no", failing), path, HISTORY_FEED)
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        feeds.deliver_feed(spark, f"{tmp_path}/missing", path, HISTORY_FEED)
+    assert data_files(tmp_path) == earlier
+
+
+def test_a_failed_swap_puts_the_earlier_feed_back(spark, tmp_path, monkeypatch):
+    path, move = f"{tmp_path}/{JULY}", Folder.move
+    feeds.write_feed(journal(spark, {"07-31": "12"}), path, HISTORY_FEED)
+    earlier = data_files(tmp_path)
+
+    def move_all_but_drafts(folder, *arguments):
+        if ".incoming/" in folder.uri:
+            raise OSError("staged failure of the last move")
+        move(folder, *arguments)
+
+    monkeypatch.setattr(Folder, "move", move_all_but_drafts)
+    with pytest.raises(OSError, match="staged"):
+        feeds.write_feed(journal(spark, {"07-31": "3"}), path, HISTORY_FEED)
+    assert data_files(tmp_path) == earlier
+
+
+def test_a_feeds_entries_are_computed_once(spark, tmp_path, as_if_large):
+    calls = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda _number: calls.add(1) is None, "boolean", useArrow=False)
+    messages = journal(spark, {"07-31": "123"}).where(counting("doc_no"))
+    assert feeds.write_feed(messages, f"{tmp_path}/{JULY}", HISTORY_FEED) == calls.value == 3
+    assert 0 not in records_per_file(tmp_path)
+
+
+def test_tasks_deliver_any_number_of_parts_unchanged(spark, tmp_path, monkeypatch):
+    calls = []
+    for name in ("__contains__", "create", "move", "names"):
+        plain = getattr(Folder, name)
+        monkeypatch.setattr(Folder, name, lambda *args, call=plain: calls.append(1) or call(*args))
+
+    def contents(folder):
+        return {path.name: path.read_bytes() for path in folder.iterdir()}
+
+    def file_calls(parts):
+        source, inbox = tmp_path / f"report [{parts}]" / JULY, tmp_path / f"inbox {parts} %20"
+        source.mkdir(parents=True)
+        for number in range(parts):
+            (source / f"part {number}.xml").write_bytes(f"<LIST>\r\nЖ{number}</LIST>".encode())
+        calls.clear()
+        feeds.deliver_feed(spark, str(source), f"{inbox}/{JULY}", HISTORY_FEED)
+        assert contents(inbox / JULY) == contents(source)
+        return len(calls)
+
+    assert file_calls(1) == file_calls(300)
+
+
+def test_feeds_of_other_kinds_are_not_taken_for_history(spark, awkward_dir, tmp_path):
+    wallet_feed(spark, awkward_dir, out_dir=str(tmp_path))
+    (tmp_path / "notes.txt").write_text("no XML")
+    history.archive_history(journal(spark, {"07-31": "1"}), str(tmp_path))
+    assert tuples(history.archive_figures(spark, str(tmp_path))) == [(JULY, 1, 0)]
+
+
 def test_nothing_but_a_feed_can_be_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="does not end in the name"):
@@ -203,6 +273,38 @@ def test_a_folder_scan_keeps_any_name_and_notices_empty_files(spark, tmp_path):
     )
 
 
+def test_a_large_flat_folder_is_listed_page_by_page(spark, tmp_path):
+    names = {f"{number}.xml" for number in range(100_000)}
+    for name in names:
+        os.mknod(tmp_path / name)
+    pages = documents._list_folder(fs.LocalFileSystem(), str(tmp_path), "")
+    assert {page.num_rows for page in pages} == {documents.ENTRIES_PER_PAGE}
+    assert bag(tuples(list_documents(spark, str(tmp_path)), "path")) == bag(zip(names))
+
+
+def test_a_page_is_read_only_when_it_is_asked_for(tmp_path):
+    for name in "abcde":
+        (tmp_path / name).write_text("")
+    remote = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    assert list(map(len, list_in_pages(remote, tmp_path.name, 2))) == [2, 2, 1]
+
+    pages = list_in_pages(fs.LocalFileSystem(), str(tmp_path), 2)
+    vanished, *grown = set("abcde") - {entry.base_name for entry in next(pages)}
+    (tmp_path / vanished).unlink()
+    for name in grown:
+        (tmp_path / name).write_text("1")
+    assert [entry.size for page in pages for entry in page] == [1, 1]
+
+
+def test_small_and_large_files_keep_their_own_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "_BYTES_PER_BATCH", 100)
+    texts = {str(number): str(number) * (number % 70) for number in range(300)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    files = read_documents(spark, str(tmp_path))
+    assert bag(tuples(files, "path", "xml_text")) == bag(texts.items())
+
+
 def test_a_known_file_is_not_opened(spark, tmp_path):
     for name in ("old", "new"):
         (tmp_path / name).write_text(name)
