@@ -6,6 +6,10 @@ So three signals are summarised in quantile sketches per language and source, th
 Tukey fences, and the fences are joined back. Unlike a percentile cutoff, a fence rejects nothing
 from a source whose documents are all alike.
 
+A few documents cannot tell what is normal for them. So each language's sketch is blended with some
+stand-ins drawn evenly from the corpus's, and each source's with stand-ins from its language's. They
+decide the fences of a rare origin and fade as it grows.
+
 A sketch counts values in logarithmic buckets (Masson et al., "DDSketch", 2019). Sketches merge by
 adding counts, so they cover all documents and do not depend on how these are partitioned.
 Everything here is built-in Spark functions, and texts are read once.
@@ -13,6 +17,7 @@ Everything here is built-in Spark functions, and texts are read once.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +50,14 @@ class Signal:
 class Rules:
     """The base rules, and how the fences are drawn.
 
-    A fence stands ``reach`` interquartile ranges beyond its quartile. A source with fewer than
-    ``min_documents`` in a language uses the merged sketch of that language, and a language with
-    fewer has the base rules alone.
+    A fence stands ``reach`` interquartile ranges beyond its quartile. The wider sketch with
+    which a narrower one is blended weighs as much as ``stand_ins`` documents.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     reach: float = 3.0
-    min_documents: int = 30
+    stand_ins: int = 30
     signals: tuple[Signal, ...] = (
         Signal("symbol_share", "n_symbols", "word_chars", 0.02),
         Signal("repeated_line_share", "dup_line_bytes", "line_bytes", 0.07),
@@ -67,7 +71,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Returns ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``kept`` and the ``reason``: the first
     rule or signal that rejects the row, else null. A null or empty text has no words and fails the
     base rules. A null language or source is a value like any other. Rows with a null or repeated
-    id are judged and counted each by itself. Other columns are ignored, and no rows give no rows.
+    id are judged and counted each by itself. A text must fit in one task. Other columns are
+    ignored, and no rows give no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "reason")
 
@@ -124,10 +129,26 @@ def sketch_signals(counted: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def quartiles_by_origin(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``origin`` (language and source), a map from signal to the ``quartiles`` that apply."""
-    own = _quartiles(sketches, ["lang", "source"], rules)
-    merged = _quartiles(sketches, ["lang"], rules)
-    both = attach(own, F.struct("origin.lang"), merged, "merged")
-    return both.select("origin", F.coalesce("quartiles", "merged").alias("quartiles"))
+    sketches = materialize(sketches)
+    blended = _ranked(sketches, [])
+    for wider, origin in pairwise([[], ["lang"], ["lang", "source"]]):
+        known = sketches.select(*origin, "signal").distinct()
+        drawn = _stand_ins(blended, rules.stand_ins)
+        borrowed = attach(known, F.struct(*wider, "signal"), drawn, "buckets").select(
+            *origin, "signal", F.explode("buckets").alias("bucket"), F.lit(1).alias("count")
+        )
+        blended = _ranked(sketches.select(*borrowed.columns).union(borrowed), origin)
+    named = (
+        F.pow(_BUCKET_RATIO, F.expr(f"min(IF(4 * up_to >= {n} * total, bucket, NULL))")).alias(name)
+        for n, name in enumerate(("lower", "median", "upper"), start=1)
+    )
+    by_signal = F.map_from_entries(F.collect_list(F.struct("sketch.signal", "values")))
+    return (
+        blended.groupBy("sketch")
+        .agg(F.struct(*named).alias("values"))
+        .groupBy(F.struct("sketch.lang", "sketch.source").alias("origin"))
+        .agg(by_signal.alias("quartiles"))
+    )
 
 
 def _key() -> Column:
@@ -151,29 +172,27 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _quartiles(sketches: DataFrame, origin: list[str], rules: Rules) -> DataFrame:
-    """Merge the sketches of each origin and read them; null where too few documents went in."""
-    cells = sketches.groupBy(F.struct(*origin).alias("origin"), "signal", "bucket").agg(
-        F.sum("count").alias("count")
-    )
-    sketch = Window.partitionBy("origin", "signal")
-    total = F.sum("count").over(sketch)
-    ranked = cells.withColumns(
-        {"total": total, "rank": F.sum("count").over(sketch.orderBy("bucket")) / total}
-    )
-    values = (
-        F.pow(_BUCKET_RATIO, F.min(F.when(F.col("rank") >= rank, F.col("bucket")))).alias(name)
-        for name, rank in (("lower", 0.25), ("median", 0.5), ("upper", 0.75))
-    )
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "values")))
+def _ranked(cells: DataFrame, origin: list[str]) -> DataFrame:
+    """A ``sketch`` per origin and signal, with its ``total`` and its count ``up_to`` a bucket."""
+    whole = Window.partitionBy("sketch")
     return (
-        ranked.groupBy("origin", "signal", "total")
-        .agg(F.struct(*values).alias("values"))
-        .groupBy("origin")
-        .agg(F.when(F.min("total") >= rules.min_documents, by_signal).alias("quartiles"))
+        cells.groupBy(F.struct(*origin, "signal").alias("sketch"), "bucket")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total", F.sum("count").over(whole))
+        .withColumn("up_to", F.sum("count").over(whole.orderBy("bucket")))
     )
 
 
+def _stand_ins(ranked: DataFrame, number: int) -> DataFrame:
+    """Per sketch, the ``buckets`` that hold the middles of so many equal shares of it."""
+
+    def middles_within(count: str) -> Column:
+        return F.expr(f"int((2 * {number} * ({count}) + total) DIV (2 * total))")
+
+    repeated = F.array_repeat("bucket", middles_within("up_to") - middles_within("up_to - count"))
+    return ranked.groupBy("sketch").agg(F.flatten(F.collect_list(repeated)).alias("buckets"))
+
+
 def _is_beyond_fences(signal: Signal, reach: float) -> Column:
     """Fences widen for texts shorter than is usual, whose ratios vary more by chance."""
     usual, usual_words = F.col("quartiles")[signal.name], F.col("quartiles")["n_words"]["median"]

@@ -1,7 +1,9 @@
 """What the text operators must return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 from tests.llm.corpus import ascii_lower, windows, words_of
@@ -23,6 +25,50 @@ def quality_counts(text):
     )
 
 
+def quality_reasons(rows):
+    """For (text, lang, source) rows: why each is rejected, or None."""
+    least_spreads = {"symbol_share": 0.02, "repeated_line_share": 0.07, "word_length": 0.5}
+
+    def signals(text):
+        n_words, word_chars, n_symbols, _, _, base_failed = quality_counts(text)
+        if base_failed:
+            return None
+        lines = [line.encode() for line in text.split("\n") if words_of(line)]
+        line_bytes = sum(map(len, lines))
+        repeated_share = (line_bytes - sum(map(len, set(lines)))) / line_bytes
+        ratios = n_symbols / word_chars, repeated_share, word_chars / n_words
+        return dict(zip(least_spreads, ratios), n_words=n_words)
+
+    measured = [(signals(text), tuple(origin)) for text, *origin in rows]
+
+    @cache
+    def blended(signal, origin):
+        """The origin's own values, rounded up by at most 2%, and 30 from the next wider origin."""
+        own = [values[signal] for values, at in measured if values and at[: len(origin)] == origin]
+        rounded = [1.02 ** math.ceil(math.log(max(value, 1e-4), 1.02)) for value in own]
+        if origin:
+            wider = blended(signal, origin[:-1])
+            rounded += [wider[math.ceil(len(wider) * n / 60) - 1] for n in range(1, 60, 2)]
+        return sorted(rounded)
+
+    def quartile(number, signal, origin):
+        values = blended(signal, origin)
+        return values[math.ceil(len(values) * number / 4) - 1]
+
+    def abnormal(values, origin):
+        widening = max(quartile(2, "n_words", origin) / values["n_words"], 1) ** 0.5
+        for signal, least_spread in least_spreads.items():
+            lower, upper = quartile(1, signal, origin), quartile(3, signal, origin)
+            margin = 3 * max(upper - lower, least_spread) * widening
+            too_low = signal == "word_length" and values[signal] < lower - margin
+            if too_low or values[signal] > upper + margin:
+                yield signal
+
+    for (text, *_), (values, origin) in zip(rows, measured):
+        base_reason = "short" if len(words_of(text)) < 10 else "repetitive"
+        yield next(abnormal(values, origin), None) if values else base_reason
+
+
 def near_duplicates(rows):
     """For (doc_id, text) rows: doc_id, n_shingles, component_id and kept."""
     texts = [words_of(ascii_lower(text)) for _, text in rows]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fare_ledger.llm import quality
 from fare_ledger.llm.queries import quality_verdicts
-from tests.llm.brute_force import quality_counts
+from tests.llm.brute_force import quality_counts, quality_reasons
 from tests.llm.corpus import ODD_TEXTS, prose, rows_of, stored_rows, with_clashes
 from tests.support import bag, tuples
 
@@ -42,8 +42,8 @@ def test_what_is_abnormal_depends_on_language_and_source(spark):
         (text(), "de", "news"): "word_length",
         (text("\nhome\n"), "en", None): "repeated_line_share",
         (text() + "\nYes.\nYes.", "en", None): None,
-        (text("|"), "en", "too rare for its own sketch"): "symbol_share",
-        (text("|"), "too rare for any sketch", "news"): None,
+        (text("|"), "en", "a rare source"): "symbol_share",
+        (text("|"), "a rare language", "news"): "symbol_share",
         ("too short", "en", "news"): "short",
         ("again and " * 50, "en", "news"): "repetitive",
     }
@@ -58,6 +58,35 @@ def test_what_is_abnormal_depends_on_language_and_source(spark):
     assert bag(tuples(kept, "text", "lang", "source")) == bag(r for r in reasons if not reasons[r])
 
 
+def test_junk_is_rejected_in_a_language_of_any_size(spark):
+    draw = random.Random(2)
+    junk = " ".join(f"{word}#$%" for word in prose(draw, 100))
+    rows = [
+        (" ".join(prose(draw, 100)) if number else junk, f"language of {size}", "s")
+        for size in (1, 2, 5, 29, 30, 31, 100)
+        for number in range(size)
+    ]
+    for corpus in (rows, [row for row in rows if row[1].endswith(" 29")]):
+        docs = rows_of(spark, DOCS, [(number, *row) for number, row in enumerate(corpus)])
+        kept = dict(tuples(quality.judge_quality(docs), "doc_id", "kept"))
+        assert kept == {number: text != junk for number, (text, *_) in enumerate(corpus)}
+
+
+def test_verdicts_equal_fences_from_sorted_values(spark, sample_dir):
+    draw, rows = random.Random(3), stored_rows(sample_dir, "documents", "text", "lang", "source")
+    for _ in range(400):
+        ending, share = draw.choice(["|", "ungs", "\nhome\n"]), draw.random() ** 3
+        words = (w + ending * (draw.random() < share) for w in prose(draw, draw.randrange(300)))
+        origin = (draw.choice([None, str(int(draw.expovariate(0.4)))]) for _ in range(2))
+        rows.append((" ".join(words), *origin))
+    docs = rows_of(spark, DOCS, [(number, *row) for number, row in enumerate(rows)])
+    reasons = list(quality_reasons(rows))
+    assert len(set(reasons)) == 6
+    assert sorted(tuples(quality.judge_quality(docs), "doc_id", "kept", "reason")) == [
+        (number, reason is None, reason) for number, reason in enumerate(reasons)
+    ]
+
+
 def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     counted = spark.range(1, 2001).selectExpr("'en' AS lang", "'s' AS source", "id AS n_words")
     rules = quality.Rules(signals=())
