@@ -3,7 +3,8 @@
 Every window of a benchmark item is a set of short shingles. Ordered by how rare they are in the
 corpus, a window's first shingle is its necessary prefix: no text contains the window without it.
 Only that shingle is joined to the corpus. Its offset fixes where the window would have to stand,
-which must lie inside the document, and the words there are then compared exactly.
+which must lie inside the document, and the words there are then compared exactly. A window that
+many items share, such as a preamble, is looked for once.
 
 Everything here is built-in Spark functions. Texts are read once and never shuffled: only the words
 around each sighting of a benchmark shingle leave the scan.
@@ -47,11 +48,15 @@ def find_contamination(
 
     Null and empty texts have no words, hit nothing and are hit by nothing. An item with a null id
     hits but is not listed. Every row has a result by its own text, also if its id is null or the
-    row repeated. Other columns are ignored. No rows give no rows, and without items all are clean.
+    row repeated. A text must fit in one task. Other columns are ignored. No rows give no rows, and
+    without items all are clean.
     """
-    documents, hits = _documents_and_hits(docs, benchmark, criteria)
+    owners = materialize(_windows_by_item(benchmark, criteria))
+    documents, hits = _documents_and_hits(docs, owners, criteria)
+    hits = materialize(hits.withColumn("combination", F.xxhash64("item_sets")))
+    named = lookup(hits.drop("item_sets"), _items_by_combination(hits, owners), ["combination"])
     return (
-        lookup(documents, hits, ["key", "n_words"])
+        lookup(documents, named, ["key", "n_words"])
         .withColumns({name: F.coalesce(name, F.array()) for name in ("covered", "item_ids")})
         .select(
             "key.doc_id",
@@ -68,17 +73,16 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` finds clean."""
-    _, hits = _documents_and_hits(docs, benchmark, criteria)
+    _, hits = _documents_and_hits(docs, _windows_by_item(benchmark, criteria), criteria)
     contaminated = hits.where(_is_contaminated(criteria)).select("key")
     return without(docs, row_key("text"), materialize(contaminated))
 
 
 def _documents_and_hits(
-    docs: DataFrame, benchmark: DataFrame, criteria: Criteria
+    docs: DataFrame, owners: DataFrame, criteria: Criteria
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``n_words``; and for each key that is hit, where and by what."""
-    windows = materialize(_windows(benchmark, criteria))
-    shingles = _shingles(windows, criteria)
+    shingles = _shingles(materialize(_distinct_windows(owners)), criteria)
     sightings = _sightings(docs, shingles, criteria)
     seen = sightings.where("shingle IS NOT NULL")
     hits = (
@@ -86,7 +90,7 @@ def _documents_and_hits(
         .groupBy("key", "n_words")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
         )
     )
     return sightings.where("is_first").select("key", "n_words"), hits
@@ -97,7 +101,7 @@ def _is_contaminated(criteria: Criteria) -> Column:
     return (n_hit > 0) & (100 * n_hit >= criteria.min_hit_percent * n_words)
 
 
-def _windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+def _windows_by_item(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), bare_words("text").alias("words"))
     window = F.slice("words", F.col("offset") + 1, criteria.window_words)
     return (
@@ -108,6 +112,23 @@ def _windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     )
 
 
+def _distinct_windows(owners: DataFrame) -> DataFrame:
+    """Each window with its ``item_set``, a hash that windows of the same items have in common."""
+    return owners.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+
+
+def _items_by_combination(hits: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each combination of item sets, spelled out once for all documents."""
+    members = lookup(owners, _distinct_windows(owners), ["window"]).drop("window").distinct()
+    return materialize(
+        hits.select("combination", F.explode("item_sets").alias("item_set"))
+        .distinct()
+        .join(members, "item_set")
+        .groupBy("combination")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+
+
 def _shingles(windows: DataFrame, criteria: Criteria) -> DataFrame:
     words = F.slice("window", F.col("offset") + 1, criteria.shingle_words)
     return windows.withColumn("offset", _each_offset("window", criteria.shingle_words)).withColumns(
@@ -161,10 +182,10 @@ def _prefixes(shingles: DataFrame, seen: DataFrame) -> DataFrame:
     """Each window's rarest shingle. A window with one that the corpus lacks cannot occur."""
     counted = lookup(shingles, seen.groupBy("shingle").count(), ["shingle"]).fillna(0, "count")
     return (
-        counted.groupBy("item_id", "window")
+        counted.groupBy("item_set", "window")
         .agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
         .where("rarest.count > 0")
-        .select("item_id", "window", "rarest.shingle", "rarest.offset")
+        .select("item_set", "window", "rarest.shingle", "rarest.offset")
     )
 
 
@@ -176,7 +197,8 @@ def _verified_hits(seen: DataFrame, prefixes: DataFrame, criteria: Criteria) ->
     return unpartitioned(
         seen.join(prefixes, "shingle")
         .where(F.when(fits, is_equal))
-        .select("key", "n_words", "item_id", F.sequence(start, start + length - 1).alias("covered"))
+        .withColumn("covered", F.sequence(start, start + length - 1))
+        .select("key", "n_words", "item_set", "covered")
     )
 
 

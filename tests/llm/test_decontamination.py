@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from fare_ledger.llm import decontamination
 from fare_ledger.llm.decontamination import Criteria, find_contamination, remove_contaminated
 from fare_ledger.llm.queries import benchmark_contamination
 from tests.llm.brute_force import contamination, places_in
@@ -45,6 +46,23 @@ def test_removal_goes_row_by_row_and_keeps_all_columns(spark, corpus):
     assert kept.columns == docs.columns and bag(tuples(kept, "doc_id", "text")) == bag(clean)
 
 
+def test_a_preamble_is_verified_once_however_many_items_share_it(spark, monkeypatch):
+    draw, verified, verify = random.Random(1), [], decontamination._verified_hits
+
+    def counting(*arguments):
+        verified.append(verify(*arguments).count())
+        return verify(*arguments)
+
+    monkeypatch.setattr(decontamination, "_verified_hits", counting)
+    preamble = " ".join(prose(draw, 20))
+    docs = docs_of(spark, [(n, f"{preamble} text{n}") for n in range(100)])
+    for count in (2, 400):
+        items = rows_of(spark, ITEMS, [(n, f"{preamble} question{n}") for n in range(count)])
+        found = find_contamination(docs, items).selectExpr("n_hit", "size(item_ids)")
+        assert tuples(found) == [(20, count)] * 100
+    assert verified == [800, 800]
+
+
 def test_either_table_may_be_empty(spark):
     without_items = find_contamination(docs_of(spark, [(1, "a b")]), rows_of(spark, ITEMS, []))
     assert tuples(without_items) == [(1, 2, 0, [], False, [])]
