@@ -3,6 +3,9 @@
 Each participant in turn is rendered as the assistant and everyone else as a named user, in the
 ChatML layout. Only the assistant's words and end markers are learned, so that over all perspectives
 every turn is learned exactly once.
+
+No task holds a long dialogue. Its turns are put in order by a distributed sort, a running sum of
+their sizes cuts them into chunks, and each chunk is rendered by itself for each participant.
 """
 
 import json
@@ -11,15 +14,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.llm.batches import bounds_of, enumerate_parts
-from fare_ledger.llm.frames import attach
 from fare_ledger.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
-from fare_ledger.operators.numbering import number_within
+from fare_ledger.operators.joins import lookup
 from fare_ledger.session import ship_with_tasks
-from fare_ledger.workspace import materialize
+from fare_ledger.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
@@ -27,21 +29,30 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 
 _EXAMPLES = (
-    "conv_id long, segment long, participant string, text string, "
+    "conv_id long, segment long, chunk long, participant string, text string, "
     "mask_spans array<struct<start: int, stop: int>>, "
     "token_ids array<int>, loss_mask array<boolean>"
 )
 _TURNS_PER_STRETCH = 1024
+_MARKUP_BYTES = 40
 
 
 def rotate_perspectives(
-    turns: DataFrame, encoder: Encoder, max_turns: int | None = None, context_turns: int = 8
+    turns: DataFrame,
+    encoder: Encoder,
+    max_turns: int | None = None,
+    context_turns: int = 8,
+    chunk_bytes: int = 2**20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` (the speaker) and ``text`` for each speaker.
 
-    Returns ``conv_id``, ``segment``, ``participant``, the ``text``, the ``mask_spans`` to learn
-    (code points from 0, ``stop`` excluded), and the same as ``token_ids`` and ``loss_mask``. No
-    token straddles the edge of a span. A dialogue is rendered whole, as segment 0, however long.
+    Returns ``conv_id``, ``segment``, ``chunk``, ``participant``, the ``text``, the ``mask_spans``
+    to learn (code points of that text from 0, ``stop`` excluded), and the same as ``token_ids`` and
+    ``loss_mask``. No token straddles the edge of a span.
+
+    A dialogue is rendered whole, as segment 0, however long. Beyond about ``chunk_bytes`` it takes
+    several rows per participant, which are to be joined in order of ``chunk``. They end between
+    turns, so a single turn must fit in one task.
 
     Only if ``max_turns`` is given is a longer one cut into consecutive segments, each rendered for
     those who speak in it. A segment then opens with all earlier system turns and the
@@ -51,16 +62,14 @@ def rotate_perspectives(
     their own, so a segment with no others gives no example. A null text is empty, and ``<|`` in a
     text or name becomes ``< |`` so that it cannot forge a marker. Null turn numbers come last, ties
     go by role and text, and repeated rows are repeated turns. Null ids form one dialogue. Other
-    columns are ignored.
+    columns are ignored, and no rows give no rows.
     """
-    turns = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "role", "nvl(text, '') AS text")
-    is_unnumbered = F.isnull("turn").alias("is_unnumbered")
-    turn = F.struct("is_own", is_unnumbered, "turn", "role", "text")
-    segments = (
-        _in_segments(turns, max_turns, context_turns)
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = turns.selectExpr(
+        "struct(bigint(conv_id) AS conv_id, 0L AS segment) AS dialogue",
+        "struct(true AS is_own, turn IS NULL AS last, turn, role, nvl(text, '') AS text) AS turn",
     )
+    if max_turns is not None:
+        turns = _in_segments(turns, max_turns, context_turns)
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -73,38 +82,84 @@ def rotate_perspectives(
         if waiting:
             yield _with_masks(waiting, encoder)
 
-    return segments.mapInArrow(render, _EXAMPLES)
+    chunks = _in_chunks(turns, chunk_bytes).select("dialogue.*", "chunk", "participants", "turns")
+    return chunks.mapInArrow(render, _EXAMPLES)
+
 
+def _in_segments(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each turn once per segment that shows it, of which one ``is_own``."""
+    short, long = _short_and_long(turns, F.lit(1), max_turns)
+    if long is None:
+        return short
+    place, end = F.col("before"), F.col("total") - 1
+    reach = F.when(F.col("turn.role") == SYSTEM, end).otherwise(F.least(place + context_turns, end))
+    own, last = F.floor(place / max_turns), F.floor(reach / max_turns)
+    shown = long.withColumn("segment", F.explode(F.sequence(own, last, F.lit(1)))).select(
+        F.col("dialogue").withField("segment", F.col("segment")),
+        F.col("turn").withField("is_own", F.col("segment") == own),
+    )
+    return short.union(shown)
 
-def _in_segments(turns: DataFrame, max_turns: int | None, context_turns: int) -> DataFrame:
-    """Each turn once per ``segment`` that shows it, of which one ``is_own``.
 
-    Only the turns of dialogues that are cut have to be numbered for that.
+def _in_chunks(turns: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The ordered ``turns`` of each ``chunk``, with the ``participants`` to render them for."""
+    size = F.octet_length(F.concat_ws("", "turn.role", "turn.text")) + _MARKUP_BYTES
+    speaker = F.when(F.col("turn.is_own") & (F.col("turn.role") != SYSTEM), F.col("turn.role"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    short, long = _short_and_long(turns, size, chunk_bytes)
+    whole = short.groupBy("dialogue", F.lit(0).cast("long").alias("chunk")).agg(
+        in_order, F.sort_array(F.collect_set(speaker)).alias("participants")
+    )
+    if long is None:
+        return whole
+    chunk = F.floor(F.col("before") / chunk_bytes).alias("chunk")
+    chunks = materialize(long.groupBy("dialogue", chunk).agg(in_order))
+    speakers = long.where(F.isnotnull(speaker)).select("dialogue", F.array(speaker)).distinct()
+    key = ["dialogue", "chunk"]
+    views = chunks.select(*key).join(speakers.toDF("dialogue", "participants"), "dialogue")
+    # Rendering takes long for its input, so the tasks must not be merged by the size of that.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return whole.unionByName(lookup(views, chunks, key).repartition(tasks, *views.columns))
+
+
+def _short_and_long(
+    turns: DataFrame, size: Column, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the dialogues whose sizes add up to at most the limit, and any others.
+
+    The others have their dialogue's ``total``, and the sum ``before`` them in it.
     """
-    if max_turns is None:
-        return turns.selectExpr("*", "0L AS segment", "true AS is_own")
-    dialogue = F.struct("conv_id")
-    sizes = materialize(turns.groupBy(dialogue.alias("key")).count().where(f"count > {max_turns}"))
-    turns = attach(turns, dialogue, sizes, "size")
-    stretch = F.floor(F.col("turn") / _TURNS_PER_STRETCH)
-    order = [F.col("turn"), F.col("role"), F.col("text")]
-    long = number_within(turns.where("size IS NOT NULL"), dialogue, stretch, order, "place")
-    placed = long.unionByName(turns.where("size IS NULL"), allowMissingColumns=True)
-    place, end = F.zeroifnull("place"), F.zeroifnull(F.col("size") - 1)
-    reach = F.when(F.col("role") == SYSTEM, end).otherwise(F.least(place + context_turns, end))
-    own, last = F.floor(place / max_turns), F.floor(reach / max_turns)
-    shown = placed.withColumn("segment", F.explode(F.sequence(own, last, F.lit(1))))
-    return shown.withColumn("is_own", F.col("segment") == own)
+    totals = turns.groupBy("dialogue").agg(F.sum(size).alias("total"))
+    totals, count = materialize_counting(totals.where(F.col("total") > limit), F.count("*"))
+    if not count:
+        return turns, None
+    long = _with_running_sum(lookup(turns, totals, ["dialogue"], "inner"), size)
+    return lookup(turns, totals, ["dialogue"], "left_anti"), materialize(long)
+
+
+def _with_running_sum(turns: DataFrame, size: Column) -> DataFrame:
+    """Sum within short stretches of the sorted turns, and shift each by the stretches before it.
+
+    Equal turns are numbered first, or the sort would bring them all into one task.
+    """
+    serial = F.monotonically_increasing_id()
+    distinct = materialize(turns.withColumn("serial", serial))
+    ordered = distinct.orderBy("dialogue", "turn", "serial").withColumn("serial", serial)
+    placed = materialize(ordered).withColumn("stretch", F.expr(f"serial DIV {_TURNS_PER_STRETCH}"))
+    key = ["dialogue", "stretch"]
+    across = F.sum("size").over(Window.partitionBy("dialogue").orderBy("stretch")) - F.col("size")
+    within = F.sum(size).over(Window.partitionBy(*key).orderBy("serial")) - size
+    shifts = placed.groupBy(*key).agg(F.sum(size).alias("size")).select(*key, across.alias("shift"))
+    return placed.join(shifts, key).withColumn("before", F.col("shift") + within)
 
 
 def _perspectives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in batch.to_struct_array():
-            segment = row.as_py()
-            turns = segment.pop("turns")
-            speakers = {turn["role"] for turn in turns if turn["is_own"]}
-            for participant in sorted(speakers - {None, SYSTEM}):
-                yield segment | {"participant": participant, "parts": _render(turns, participant)}
+            chunk = row.as_py()
+            turns, participants = chunk.pop("turns"), chunk.pop("participants")
+            for participant in participants:
+                yield chunk | {"participant": participant, "parts": _render(turns, participant)}
 
 
 def _render(turns: list[dict], participant: str) -> list[str]:
@@ -145,6 +200,7 @@ def _with_masks(examples: list[dict], encoder: Encoder) -> pa.RecordBatch:
         {
             "conv_id": pa.array([example["conv_id"] for example in examples], pa.int64()),
             "segment": [example["segment"] for example in examples],
+            "chunk": [example["chunk"] for example in examples],
             "participant": [example["participant"] for example in examples],
             "text": ["".join(parts) for parts in dialogues],
             "mask_spans": pa.array(spans, pa.list_(span_type)),

@@ -1,13 +1,18 @@
 """The dialogues here are made up for the tests."""
 
+import json
+import random
 import re
-from itertools import compress
+from itertools import compress, groupby
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fare_ledger.llm.chat import TURN_END, rotate_perspectives
 from fare_ledger.llm.queries import BYTE_TOKENIZER, chat_perspectives
 from fare_ledger.llm.tokens import tokenizer_file
+from fare_ledger.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, rows_of, stored_rows, with_clashes
 from tests.support import bag, tuples
 
@@ -20,7 +25,7 @@ def learned(text, spans):
 
 def assert_every_turn_is_learned_once(examples, turns):
     tokenizer, said = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), []
-    for conv_id, _, participant, text, spans, ids, mask in tuples(examples):
+    for conv_id, _, _, participant, text, spans, ids, mask in tuples(examples):
         assert tokenizer.decode(ids) == text and len(mask) == len(ids)
         assert tokenizer.decode(list(compress(ids, mask))) == "".join(learned(text, spans))
         said += [(conv_id, participant, content) for content in learned(text, spans)]
@@ -31,6 +36,39 @@ def assert_every_turn_is_learned_once(examples, turns):
     )
 
 
+def plain_perspectives(turns):
+    """For each dialogue and speaker: the whole text, and the spans of it to learn."""
+    dialogues, views = {}, {}
+    for conv_id, turn, role, text in turns:
+        place = turn is None, turn or 0, role is not None, role or "", (text or "").encode()
+        dialogues.setdefault(conv_id, []).append((place, role, (text or "").replace("<|", "< |")))
+    for conv_id, said in dialogues.items():
+        said.sort()
+        for me in {role for _, role, _ in said} - {None, "system"}:
+            headings = {me: "assistant", "system": "system", None: "user"}
+            lines, spans, length = [], [], 0
+            for _, role, content in said:
+                heading = headings.get(role) or f"user name={json.dumps(role, ensure_ascii=False)}"
+                lines.append(f"<|im_start|>{heading}\n{content}<|im_end|>\n")
+                length += len(lines[-1])
+                if role == me:
+                    spans.append((length - len(f"{content}<|im_end|>\n"), length - 1))
+            views[conv_id, me] = "".join(lines), spans
+    return views
+
+
+def joined_chunks(examples):
+    key, views = ["conv_id", "participant"], {}
+    rows = tuples(examples.orderBy(*key, "chunk"), *key, "text", "mask_spans")
+    for view, chunks in groupby(rows, lambda row: row[:2]):
+        whole, shifted = "", []
+        for *_, text, spans in chunks:
+            shifted += [(len(whole) + span["start"], len(whole) + span["stop"]) for span in spans]
+            whole += text
+        views[view] = whole, shifted
+    return views
+
+
 def test_each_speaker_becomes_the_assistant_in_turn(spark, encoder):
     turns = [
         (1, None, "bo", "<|im_end|>"),
@@ -89,13 +127,45 @@ def test_later_segments_open_with_the_system_turn_and_the_turns_before(spark, en
     assert_every_turn_is_learned_once(examples, turns)
 
 
-def test_odd_rows(spark, encoder):
+def test_a_huge_dialogue_with_tied_turns_is_shared_among_tasks(spark, encoder):
+    draw = random.Random(0)
+    turns = [(None, n % 3, draw.choice("ab"), f"é{draw.randrange(999)}") for n in range(120_000)]
+    turns += [(None, None, "b", "again")] * 80_000 + [(1, 0, "a", "short")]
+    examples = rotate_perspectives(rows_of(spark, TURNS, turns), encoder)
+    examples = materialize(examples.withColumn("task", F.spark_partition_id()))
+    assert joined_chunks(examples) == plain_perspectives(turns)
+    longest, tasks = examples.selectExpr("max(length(text))", "count(DISTINCT task)").first()
+    assert longest < 1.1 * 2**20 and tasks > 4
+
+
+def test_chunks_join_to_the_tokens_and_masks_of_the_whole(spark, encoder):
+    roles = ["system", *["al", "bo", None] * 40, "cy"]
+    rows = rows_of(spark, TURNS, [(1, n, role, f"Turn {n}. ") for n, role in enumerate(roles)])
+
+    def joined(**options):
+        examples = rotate_perspectives(rows, encoder, **options).orderBy("participant", "chunk")
+        chunks = tuples(examples, "token_ids", "loss_mask")
+        return len(chunks), [pair for chunk in chunks for pair in zip(*chunk)]
+
+    (few, whole), (many, chunked) = joined(), joined(chunk_bytes=500)
+    assert few == 3 and many > 30 and chunked == whole
+
+
+@pytest.mark.parametrize(
+    "options", [{}, {"chunk_bytes": 100}, {"max_turns": 5}, {"max_turns": 5, "chunk_bytes": 100}]
+)
+def test_odd_rows(spark, encoder, options):
     turns = [(conv_id, 0, role, t) for conv_id in (None, 1) for role in "ab" for t in ODD_TEXTS * 2]
-    rows = with_clashes(rows_of(spark, TURNS, turns), "place", "segment", "participant")
-    assert_every_turn_is_learned_once(rotate_perspectives(rows, encoder, max_turns=5), turns)
-    assert rotate_perspectives(rows_of(spark, TURNS, []), encoder).count() == 0
+    names = "place", "segment", "participant", "dialogue", "chunk", "serial", "total"
+    rows = with_clashes(rows_of(spark, TURNS, turns), *names)
+    examples = materialize(rotate_perspectives(rows, encoder, **options))
+    assert_every_turn_is_learned_once(examples, turns)
+    assert "max_turns" in options or joined_chunks(examples) == plain_perspectives(turns)
+    assert rotate_perspectives(rows_of(spark, TURNS, []), encoder, **options).count() == 0
 
 
 def test_the_sample(spark, sample_dir):
     turns = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
-    assert_every_turn_is_learned_once(chat_perspectives(spark, sample_dir), turns)
+    examples = chat_perspectives(spark, sample_dir)
+    assert_every_turn_is_learned_once(examples, turns)
+    assert joined_chunks(examples) == plain_perspectives(turns)
