@@ -3,9 +3,10 @@
 Most members of a large group of near copies can be connected with a few comparisons each. So groups
 are first cut into small blocks, and a task finds a spanning forest of each. *Outsiders* are what
 then lies outside its group's largest component. If they are many, they are first tried against one
-tile's worth of that component, which settles copies that resemble only their common original. The
-rest are compared with the whole group, tile by tile. Every pair in a group thus ends up either
-compared or connected by others, and no task holds more than one tile at a time.
+tile's worth of that component, which settles copies that resemble only their common original. A
+group that still has many is refined into smaller, overlapping ones. The remaining outsiders are
+compared with their whole group, tile by tile and each pair once. Every pair that can be related
+thus ends up compared or connected by others, and no task holds more than one tile at a time.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -74,39 +75,47 @@ class Linker:
         return connected_components(self._links(seats.withColumn("probes", F.lit(True))))
 
     def link_outsiders(
-        self, members: DataFrame, components: DataFrame, after_trial: bool = False
+        self, members: DataFrame, components: DataFrame, refine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Complete the components, by comparing all pairs of a group that they leave apart."""
-        placed = _with_roots(members, components)
-        divided = self.scratch.store(self._divided_groups(placed))
-        most_rows = divided.agg(F.max("rows")).first()[0]
+        """Complete the components, by comparing the pairs of a group that they leave apart.
+
+        ``refine`` takes members with their ``root`` and deals them into other groups, without
+        parting any two that are related and have different roots.
+        """
+        placed, most_rows = self._in_divided_groups(members, components)
+        if most_rows > 1:
+            links = self._links(_seats_in_trial(placed.where("rows > 1")))
+            components = connected_components(components.unionByName(links))
+            placed, most_rows = self._in_divided_groups(members, components)
+        if most_rows > 1:
+            finer = refine(placed.where("rows > 1").select(*members.columns, "root"))
+            members = placed.where("rows = 1").select(*members.columns).unionByName(finer)
+            placed, most_rows = self._in_divided_groups(self.scratch.store(members), components)
         if not most_rows:
             return components
-        placed = lookup(placed, divided, ["group"], "inner")
-        is_trial = most_rows > 1 and not after_trial
-        if is_trial:
-            placed = placed.where("rows > 1").withColumn("columns", F.lit(1).cast("long"))
-            is_target = (F.col("root") == F.col("main_root")) & (_part("main_parts") == 0)
-        else:
-            is_target = F.lit(True)
-        links = self._links(_seats_in_tiles(placed, is_target))
-        components = connected_components(components.unionByName(links))
-        return self.link_outsiders(members, components, True) if is_trial else components
+        return connected_components(components.unionByName(self._links(_seats_in_tiles(placed))))
 
     def link_or_tie_outsiders(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """:meth:`link_outsiders`, but a crowded group is connected as a whole, without comparisons.
 
         The work is then linear, and the components can only be too large.
         """
-        placed = _with_roots(members, components)
-        divided = self.scratch.store(self._divided_groups(placed))
-        if divided.isEmpty():
+        placed, most_rows = self._in_divided_groups(members, components)
+        if not most_rows:
             return components
-        placed = lookup(placed, divided, ["group"], "inner")
-        links = self._links(_seats_in_tiles(placed.where("columns = 1"), F.lit(True)))
+        links = self._links(_seats_in_tiles(placed.where("columns = 1")))
         ties = placed.where("columns > 1 AND root != main_root").select("root", "main_root")
         return connected_components(components.unionByName(links).union(ties))
 
+    def _in_divided_groups(
+        self, members: DataFrame, components: DataFrame
+    ) -> tuple[DataFrame, int]:
+        """The members of the :meth:`_divided_groups`, and the most ``rows`` of any."""
+        placed = _with_roots(members, components)
+        divided = self.scratch.store(self._divided_groups(placed))
+        most_rows = divided.agg(F.zeroifnull(F.max("rows"))).first()[0]
+        return lookup(placed, divided, ["group"], "inner"), most_rows
+
     def _divided_groups(self, members: DataFrame) -> DataFrame:
         """Groups with several components, as tiles: ``rows`` of outsiders, ``columns`` of all."""
         sizes = members.groupBy("group", "root").agg(
@@ -145,21 +154,30 @@ def _part(parts: str, cut: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(cut)), parts)
 
 
-def _seats_in_tiles(members: DataFrame, is_target: Column) -> DataFrame:
-    """An outsider probes in every tile of its row, and a target sits in every one of its column."""
+def _seats_in_trial(members: DataFrame) -> DataFrame:
+    """Each row of outsiders probes in a tile of its own, with one part of the main component."""
+    probes = F.col("root") != F.col("main_root")
+    rows = F.when(probes, F.array(_part("rows"))).otherwise(F.expr("sequence(0, rows - 1)"))
+    return (
+        members.where(probes | (_part("main_parts") == 0))
+        .withColumn("row", F.explode(rows))
+        .select("node", "root", F.xxhash64("group", "row").alias("tile"), probes.alias("probes"))
+    )
 
-    def along(parts: str, tile: Callable[[Column], list[Column]], probes: bool) -> Column:
-        def seat(part: Column) -> Column:
-            number = F.xxhash64("group", *tile(part))
-            return F.struct(number.alias("tile"), F.lit(probes).alias("probes"))
 
-        takes_part = F.col("root") != F.col("main_root") if probes else is_target
-        seats = F.transform(F.sequence(F.lit(0), F.col(parts) - 1), seat)
-        return F.when(takes_part, seats).otherwise(F.array())
+def _seats_in_tiles(members: DataFrame) -> DataFrame:
+    """Each part of the outsiders probes itself, the later ones, and those of the main component.
 
-    as_target = along("rows", lambda row: [row, _part("columns")], probes=False)
-    as_outsider = along("columns", lambda column: [_part("rows"), column], probes=True)
-    return members.select("node", "root", F.inline(F.concat(as_target, as_outsider)))
+    A group that fits in one tile is a single part.
+    """
+    is_whole, is_outsider = F.col("columns") == 1, F.col("root") != F.col("main_root")
+    rows = F.col("rows")
+    own = F.when(is_whole, 0).when(is_outsider, _part("rows")).otherwise(rows + _part("main_parts"))
+    met = F.when(is_whole, 1).when(is_outsider, rows + F.col("main_parts")).otherwise(rows)
+    tile = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "node", "root", tile.alias("tile"), (own <= F.col("other")).alias("probes")
+    )
 
 
 def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation) -> Iterator[pa.RecordBatch]:
@@ -178,10 +196,13 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation) -> Iterat
 def _spanning_links(roots: np.ndarray, probes: np.ndarray, test: Test) -> Iterator[tuple[int, int]]:
     """Test each probing row against the targets outside its component, merging as links turn up.
 
-    In a block, where all rows probe, they are one another's targets.
+    In a block, where all rows probe, they are one another's targets. Those of small components go
+    first, which leaves the others little to do.
     """
     untried = ~probes | probes.all()
-    for row in np.flatnonzero(probes):
+    _, component, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    in_turn = np.argsort(sizes[component], kind="stable")
+    for row in in_turn[probes[in_turn]]:
         untried[row] = False
         others = np.flatnonzero(untried & (roots != roots[row]))
         if len(others):

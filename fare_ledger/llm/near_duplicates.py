@@ -7,10 +7,12 @@ One hash function is applied to a document's shingles, and its k least values ar
    each may stay off the lists of its most frequent ones, which disarms boilerplate.
 3. Documents that meet on a list are candidates if the k least values of both sketches together,
    a sample of their union, hold enough that are in both. Candidates form families.
-4. Within a family, the exact Jaccard similarity of the full sets decides.
+4. Within a family, the exact Jaccard similarity of the full sets decides between candidates.
 
-A list that is too long for one task becomes a family as a whole. Such crowded families, which a
-sketch is too coarse to take apart, are split by an exact prefix filter on the full sets.
+A list that is too long for one task joins a family as a whole, and its estimates are put off. Such
+crowded families, which a sketch is too coarse to take apart, are first split and then refined into
+short lists by an exact prefix filter. Whatever its list, a link has passed both tests. A
+candidate's text is hashed once, and only the hashes are brought to its partners.
 
 No link is false, up to collisions of 64-bit hashes. A true link is lost with a probability below
 ``Similarity.miss_rate``, from which the filter of step 3 is derived.
@@ -20,7 +22,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,12 @@ from pyspark.sql import functions as F
 from fare_ledger.llm.batches import bounds_of, enumerate_parts, in_slices, run_bounds
 from fare_ledger.llm.frames import row_key, without
 from fare_ledger.llm.linking import Limits, Linker, Test
-from fare_ledger.llm.prefix_filter import least_overlap, prefixes, tie_possible_partners
+from fare_ledger.llm.prefix_filter import (
+    least_overlap,
+    prefixes,
+    refine_lists,
+    tie_possible_partners,
+)
 from fare_ledger.llm.words import hash_phrases, hash_words, split_words
 from fare_ledger.operators.graphs import connected_components
 from fare_ledger.operators.joins import lookup
@@ -45,7 +52,6 @@ _SKETCHES = (
     "key struct<doc_id: long, content_hash: long>, "
     "n_shingles long, set_digest binary, sketch array<long>"
 )
-_FULL_SETS = "node long, group long, size long, shingles array<long>"
 _FIRST_LISTS = 3
 _NO_VALUE = np.iinfo(np.int64).max
 
@@ -77,7 +83,7 @@ def find_near_duplicates(
     a shingle is one shingle; a null or blank text has none and is linked with nothing. The
     ``component_id`` is the smallest id that links lead to, and a row is ``kept`` if that is its
     own. Every row goes by its own text, also if its id is repeated. A null id counts as the
-    largest. Other columns are ignored, and no rows give no rows.
+    largest. A text must fit in one task. Other columns are ignored, and no rows give no rows.
     """
     found = _components(docs, similarity, limits)
     return found.select("key.doc_id", "n_shingles", "component_id", "kept")
@@ -108,11 +114,11 @@ def _components(docs: DataFrame, similarity: Similarity, limits: Limits) -> Data
             scratch.store(_lists_to_join(sets, similarity)),
             Linker(sets.select("node", "n_shingles", "sketch"), estimated, limits, scratch),
         )
-        candidates = scratch.store(_with_texts(families, sets, texts))
-        exact = partial(_exact_similarity, similarity)
-        verifier = Linker(candidates.select("node", "text"), exact, limits, scratch)
+        candidates = scratch.store(_with_full_sets(families, sets, texts, similarity))
+        confirmed = partial(_confirmed_similarity, similarity)
+        verifier = Linker(candidates.select("node", "shingles"), confirmed, limits, scratch)
         members = _split_crowded_families(candidates, similarity, verifier)
-        components = _confirmed_components(members, verifier)
+        components = _confirmed_components(members, similarity, verifier)
         return materialize(_label_documents(sketches, sets, candidates, components))
 
 
@@ -141,9 +147,23 @@ def _as_groups(components: DataFrame) -> DataFrame:
     return components.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
 
 
-def _with_texts(families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_full_sets(
+    families: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     sets = sets.selectExpr("node", "set_digest", "key", "n_shingles AS weight")
-    return lookup(texts, sets.join(_as_groups(families), "node"), ["key"], "inner")
+    members = lookup(texts, sets.join(_as_groups(families), "node"), ["key"], "inner")
+    members = members.dropDuplicates(["node"])
+    schema = f"{members.drop('text').schema.toDDL()}, shingles array<long>"
+    return members.mapInArrow(partial(_full_sets, similarity), schema)
+
+
+def _postings(members: DataFrame, linker: Linker) -> DataFrame:
+    """The members' shingles, as values that differ from group to group."""
+    return (
+        members.join(linker.payloads, "node")
+        .withColumn("shingle", F.explode("shingles"))
+        .selectExpr("node", "weight AS size", "xxhash64(group, shingle) AS value")
+    )
 
 
 def _split_crowded_families(
@@ -154,20 +174,19 @@ def _split_crowded_families(
     crowded = scratch.store(linker.crowded_groups(members))
     if crowded.isEmpty():
         return members
-    texts = lookup(candidates.select(*members.columns, "text"), crowded, ["group"], "left_semi")
-    postings = (
-        scratch.store(texts.mapInArrow(partial(_full_sets, similarity), _FULL_SETS))
-        .withColumn("shingle", F.explode("shingles"))
-        .select("node", "size", F.xxhash64("group", "shingle").alias("value"))
-    )
+    postings = _postings(lookup(members, crowded, ["group"], "left_semi"), linker)
     parts = connected_components(tie_possible_partners(postings, similarity.min_percent, scratch))
     regrouped = members.drop("group").join(_as_groups(parts), "node")
     return scratch.store(lookup(members, crowded, ["group"], "left_anti").unionByName(regrouped))
 
 
-def _confirmed_components(members: DataFrame, linker: Linker) -> DataFrame:
+def _confirmed_components(members: DataFrame, similarity: Similarity, linker: Linker) -> DataFrame:
+    def refine(crowded: DataFrame) -> DataFrame:
+        postings, short_list = _postings(crowded, linker), linker.limits.block_members
+        return refine_lists(crowded, postings, similarity.min_percent, short_list, linker.scratch)
+
     in_large_families = lookup(members, linker.large_groups(members), ["group"], "left_semi")
-    return linker.link_outsiders(in_large_families, linker.link_blocks(members))
+    return linker.link_outsiders(in_large_families, linker.link_blocks(members), refine)
 
 
 def _label_documents(
@@ -224,15 +243,8 @@ def _full_sets(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        sets = list(_shingle_sets(batch, similarity.shingle_words))
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "group": batch["group"],
-                "size": [len(values) for values in sets],
-                "shingles": pa.array(sets, pa.list_(pa.int64())),
-            }
-        )
+        sets = pa.array(_shingle_sets(batch, similarity.shingle_words), pa.list_(pa.int64()))
+        yield batch.drop_columns("text").append_column("shingles", sets)
 
 
 def _estimated_similarity(
@@ -257,12 +269,24 @@ def _estimated_similarity(
     return (partial(test, first_row) for first_row in tiles[:-1])
 
 
-def _exact_similarity(
+def _confirmed_similarity(
     similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[Test]:
-    sets = _shingle_sets(rows, similarity.shingle_words)
-    for members in np.diff(tiles):
-        yield _jaccard_test(list(islice(sets, members)), similarity.min_percent)
+    """The sets are sorted, so each begins with its sketch."""
+    sizes = rows["shingles"].value_lengths().cast(pa.int64())
+    sketches = pc.list_slice(rows["shingles"], 0, similarity.sketch_size)
+    sketched = pa.record_batch({"n_shingles": sizes, "sketch": sketches})
+    sets = np.split(rows["shingles"].flatten().to_numpy(), np.cumsum(sizes)[:-1])
+
+    def test(may_be_similar: Test, is_similar: Test, one: int, others: np.ndarray) -> np.ndarray:
+        passed = may_be_similar(one, others)
+        if passed.any():
+            passed[passed] = is_similar(one, others[passed])
+        return passed
+
+    estimates = _estimated_similarity(similarity, sketched, tiles)
+    for estimate, (start, stop) in zip(estimates, pairwise(tiles)):
+        yield partial(test, estimate, _jaccard_test(sets[start:stop], similarity.min_percent))
 
 
 def _jaccard_test(sets: list[np.ndarray], percent: int) -> Test:

@@ -5,15 +5,24 @@ what either has left at their first common value, so similar ones must meet earl
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Pages that are
 filled in from one template meet only after their own values, which is too late.
 
+Where a template is filled from few choices, even the rarest values are common. The same bound then
+holds for a pair's second common value, its third and so on, so a long list can be cut into the far
+shorter lists of pairs of values, and these into lists of triples.
+
 *Postings* are distinct rows of ``node``, the ``size`` of its set, and one ``value`` in it.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.operators.joins import lookup
 from fare_ledger.workspace import Scratch
 
+# Bringing a set to a task takes about as long as so many comparisons.
+_COST_OF_ENTRY = 16
+
 
 def prefixes(postings: DataFrame, overlap: Column) -> DataFrame:
     """For each set that can share ``overlap`` values with another, where it is sure to meet it.
@@ -49,8 +58,7 @@ def tie_possible_partners(postings: DataFrame, min_percent: int, scratch: Scratc
     )
 
     def has_enough_left(partner_size: str) -> Column:
-        left = F.col("n_shared") - F.col("place")
-        return 100 * left >= min_percent * (F.col("size") + F.col(partner_size) - left)
+        return _to_spare(F.col("n_shared") - F.col("place"), partner_size, min_percent) >= 0
 
     hubs = (
         entries.where(has_enough_left("size"))
@@ -61,6 +69,114 @@ def tie_possible_partners(postings: DataFrame, min_percent: int, scratch: Scratc
     return tied.select("node", "root").where("node != root").distinct()
 
 
+def refine_lists(
+    members: DataFrame, postings: DataFrame, min_percent: int, short_list: int, scratch: Scratch
+) -> DataFrame:
+    """Replace lists by shorter ones, on which all similar sets of different ``root`` still meet.
+
+    ``members`` are rows of ``node``, ``root``, their list as ``group``, and their set's size as
+    ``weight``; so is the result, less the roots. A list of more than ``short_list`` is cut by its
+    members' next common value, again and again, for as long as that leaves less work.
+    """
+    traits = scratch.store(_traits(postings))
+    entries = members.withColumnRenamed("weight", "size").selectExpr(
+        "*", "0L AS matched", "size AS rest", "0L AS least_size", "0.0D AS spare"
+    )
+    entries = scratch.store(lookup(entries, _work_per_list(entries), ["group"], "inner"))
+    settled = [entries.limit(0)]
+    while not entries.isEmpty():
+        finer = scratch.store(_next_entries(entries, traits, min_percent, scratch))
+        lists = scratch.store(_work_per_list(finer, "parent", "parent_cost"))
+        totals = lists.groupBy("parent", "parent_cost").agg(F.sum("cost").alias("cost"))
+        no_gain = totals.where("cost >= parent_cost").select("parent")
+        settled.append(lookup(entries, no_gain.toDF("group"), ["group"], "left_semi"))
+        goes_on = F.expr(f"members > {short_list} AND pairs > next_entries").alias("goes_on")
+        chosen = lookup(lists, no_gain, ["parent"], "left_anti").select("group", "cost", goes_on)
+        taken = scratch.store(lookup(finer, chosen, ["group"], "inner"))
+        settled.append(taken.where("NOT goes_on OR rest < 0"))
+        entries = taken.where("goes_on AND rest >= 0")
+    listed = (rows.selectExpr("node", "group", "size AS weight") for rows in settled)
+    return reduce(DataFrame.union, listed)
+
+
+def _to_spare(overlap: Column, partner_size: str, min_percent: int) -> Column:
+    """By how many values an overlap exceeds what similarity to a partner of that size needs."""
+    union = F.col("size") + F.col(partner_size) - overlap
+    return (100 * overlap - min_percent * union) / (100 + min_percent)
+
+
+def _traits(postings: DataFrame) -> DataFrame:
+    """Values that just the same sets have, like the shingles over one word, are one ``trait``.
+
+    Each set gets its traits' ``width``, and how many values it has ``left`` from there on. A null
+    trait ends every set, for the pairs that have no further value in common.
+    """
+    holders = postings.groupBy("value").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("trait")
+    )
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("trait"))
+    own, end = "struct(trait, width, left)", "struct(NULL AS trait, 0L AS width, 0L AS left)"
+    return (
+        _with_facts(postings, holders.where("count > 1"))
+        .groupBy("node", "count", "trait")
+        .agg(F.count("*").alias("width"))
+        .withColumn("left", F.sum("width").over(from_the_end))
+        .selectExpr("node", f"inline(IF(left = width, array({own}, {end}), array({own})))")
+    )
+
+
+def _next_entries(
+    entries: DataFrame, traits: DataFrame, min_percent: int, scratch: Scratch
+) -> DataFrame:
+    """Move each entry to the list of every later trait that can be the next it shares.
+
+    An entry has ``matched`` so many values with all on its list, and a ``rest`` of later ones.
+    """
+    overlap = F.col("overlap")
+    steps = scratch.store(
+        entries.join(traits, "node")
+        .withColumn("overlap", F.col("matched") + F.col("left"))
+        .where((F.col("left") <= F.col("rest")) & (overlap >= least_overlap(min_percent)))
+        .where(_to_spare(overlap, "least_size", min_percent) >= 0)
+        .selectExpr(
+            "node",
+            "root",
+            "size",
+            "overlap",
+            "group AS parent",
+            "cost AS parent_cost",
+            "xxhash64(group, trait) AS group",
+            "matched + width AS matched",
+            "IF(trait IS NULL, -1, left - width) AS rest",
+        )
+    )
+    smallest = (
+        steps.where(_to_spare(overlap, "size", min_percent) >= 0)
+        .groupBy("group")
+        .agg(F.min("size").alias("least_size"))
+    )
+    placed = lookup(steps, smallest, ["group"], "inner")
+    spare = _to_spare(overlap, "least_size", min_percent)
+    return placed.withColumn("spare", spare).where("spare >= 0")
+
+
+def _work_per_list(entries: DataFrame, *carried: str) -> DataFrame:
+    """The lists with ``pairs`` to compare, their ``cost``, and a bound on ``next_entries``."""
+    return (
+        entries.groupBy("group", *carried, "root")
+        .agg(F.count("*").cast("double").alias("count"), F.sum("spare").alias("spare"))
+        .groupBy("group", *carried)
+        .agg(
+            F.expr("count(*) AS roots"),
+            F.expr("sum(count) AS members"),
+            F.expr("(sum(count) * sum(count) - sum(count * count)) / 2 AS pairs"),
+            F.expr("sum(spare + count) AS next_entries"),
+        )
+        .where("roots > 1")
+        .withColumn("cost", F.col("pairs") + _COST_OF_ENTRY * F.col("members"))
+    )
+
+
 def _with_facts(postings: DataFrame, facts: DataFrame) -> DataFrame:
     # Spark would size the postings by the compressed arrays they come from, and broadcast them.
     return lookup(postings, facts.hint("merge"), ["value"], "inner")

@@ -1,4 +1,6 @@
 import random
+from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
@@ -30,7 +32,7 @@ def rows():
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "a b", "A\n b ", "b a", "é", "É"]
     draw.shuffle(texts)
     numbered = list(enumerate(texts, start=-5))
-    return [*numbered, numbered[0], (3, "A B"), (None, "a b"), (None, "alone"), (None, None)]
+    return [*numbered, *numbered[:40], (3, "A B"), (None, "a b"), (None, "alone"), (None, None)]
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(2, tile_members=25, weight=9000)])
@@ -76,6 +78,40 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, seats):
     assert max(seats) < 10 * len(texts)
 
 
+def test_pages_filled_from_few_choices_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, tested, plain_links = random.Random(3), spark.sparkContext.accumulator(0), Linker._links
+
+    def counting_links(linker, seats):
+        relation = linker.relation
+
+        def counting(rows, tiles):
+            for test in relation(rows, tiles):
+                yield lambda one, others: tested.add(len(others)) or test(one, others)
+
+        assert "text" not in linker.payloads.columns
+        return plain_links(replace(linker, relation=counting), seats)
+
+    def page(choices):
+        words = [f"word{place}" for place in range(200)]
+        words[8::16] = (f"slot{slot}choice{choice}" for slot, choice in enumerate(choices))
+        return " ".join(words)
+
+    monkeypatch.setattr(Linker, "_links", counting_links)
+    pages = [draw.choices(range(12), k=12) for _ in range(8000)]
+    found = find_near_duplicates(docs_of(spark, enumerate(map(page, pages))))
+    assert 0 < tested.value < len(pages) ** 2 / 10
+
+    # Pages share 136 of their 196 shingles and five more per equal slot, so seven make a link.
+    groups = [{number} for number in range(len(pages))]
+    marks = [sum(1 << 12 * slot + choice for slot, choice in enumerate(own)) for own in pages]
+    for (one, ours), (other, theirs) in combinations(enumerate(marks), 2):
+        if (ours & theirs).bit_count() >= 7:
+            for member in (merged := groups[one] | groups[other]):
+                groups[member] = merged
+    assert dict(tuples(found, "doc_id", "component_id")) == dict(enumerate(map(min, groups)))
+    assert found.where("NOT kept").count() > 300
+
+
 def test_removal_keeps_one_of_each_group_with_all_its_columns(spark):
     rows = [(2, "a b"), (1, "A B"), (2, "other"), (3, None), (4, None), (None, "a b")]
     docs = with_clashes(docs_of(spark, rows), "kept", "node", "component_id")

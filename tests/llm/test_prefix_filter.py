@@ -3,7 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from fare_ledger.llm.prefix_filter import tie_possible_partners
+from fare_ledger.llm import prefix_filter
+from fare_ledger.llm.prefix_filter import refine_lists, tie_possible_partners
 from fare_ledger.operators.graphs import connected_components
 from fare_ledger.workspace import Scratch
 from tests.llm.corpus import rows_of
@@ -28,6 +29,31 @@ def test_similar_sets_are_never_parted(spark, percent):
     assert similar and all(roots.get(a, a) == roots.get(b, b) for a, b in similar)
 
 
+@pytest.mark.parametrize("percent", [60, 75])
+def test_refined_lists_are_short_and_part_no_similar_sets(spark, monkeypatch, percent):
+    monkeypatch.setattr(prefix_filter, "_COST_OF_ENTRY", 0)
+    draw = random.Random(percent)
+
+    def filled():
+        slots = [(slot, draw.randrange(5)) for slot in range(8) if draw.random() < 0.9]
+        return {100 * slot + 10 * choice + n for slot, choice in slots for n in range(1 + slot % 3)}
+
+    sets = [filled() for _ in range(500)] + [{-1, -2, -3} | {1000 + n} for n in range(6)]
+    sets += [{-1, -2, -3}] * 4
+    rows = [(node, len(values), value) for node, values in enumerate(sets) for value in values]
+    postings = rows_of(spark, "node bigint, size bigint, value bigint", rows)
+    members = postings.selectExpr("node", "0L AS group", "size AS weight", "node DIV 2 AS root")
+    with Scratch(spark) as scratch:
+        refined = tuples(refine_lists(members.distinct(), postings, percent, 2, scratch))
+    lists = [{group for own, group, _ in refined if own == node} for node in range(len(sets))]
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a // 2 != b // 2]
+    meeting = {(a, b) for a, b in pairs if lists[a] & lists[b]}
+    similar = {
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert similar and similar <= meeting and len(meeting) < len(pairs) / 10
+
+
 def test_postings_are_not_broadcast_however_small_their_files(spark):
     postings = spark.range(40).selectExpr("id % 10 AS node", "4L AS size", "id DIV 10 AS value")
     with Scratch(spark) as scratch:
