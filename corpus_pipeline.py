@@ -14,7 +14,7 @@ from fare_ledger.llm.packing import place_pieces
 from fare_ledger.llm.quality import keep_good_documents
 from fare_ledger.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, corpus_table
 from fare_ledger.llm.suffix_dedup import remove_repeated_passages
-from fare_ledger.workspace import materialize
+from fare_ledger.workspace import Scratch, materialize, new_folder, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,8 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing what each hands to the next."""
+    """Apply the stages to the ``documents`` table, storing what each hands to the next.
+
+    A stage's own tables go when it ends, and of the hand-overs only the last one stays.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with Scratch(spark) as hand_overs:
+        paths = [*(hand_overs.new_path() for _ in STAGES[1:]), new_folder(spark, "pieces")]
+        for (_, stage), path in zip(STAGES, paths):
+            with temporary_tables(spark):
+                docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
