@@ -17,8 +17,8 @@ _BUFFER_BYTES = 2**20
 class MemberWriter:
     """A file that is hidden until it is complete, and is then named after its content.
 
-    A task that is lost leaves nothing visible. One that runs twice on the same rows writes the same
-    file again; if they come in another order, it leaves a spare file that no index refers to.
+    A task that is lost leaves nothing visible. One that runs twice must add the same members
+    in the same order, and then writes the same file again.
     """
 
     def __init__(self, folder_uri: str):

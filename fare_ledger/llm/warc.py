@@ -72,8 +72,8 @@ def write_archive(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the
     response and the others revisit it. Rows that tie for the largest are all responses, and a null
     id is the smallest. Null HTML is an empty payload, and a null or empty URL is ``about:blank``.
-    What a header cannot hold of a URL is percent-encoded. Other columns are ignored, and no rows
-    give an empty archive.
+    What a header cannot hold of a URL is percent-encoded. A page must fit in one task. Other
+    columns are ignored, and no rows give an empty archive.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).names():
@@ -88,16 +88,22 @@ def write_archive(
         F.length(payload).alias("size"),
         payload.alias("content"),
     )
+
+    def archived(rows: DataFrame) -> DataFrame:
+        """In a fixed order, a task that runs again writes the same files and leaves no spare."""
+        in_order = rows.sortWithinPartitions("page_id", "sha1", "url")
+        return in_order.mapInArrow(write, spark_schema(_WRITTEN))
+
     with Scratch(spark) as scratch:
         repeats = scratch.store(_repeats(scratch.store(pages.drop("content")), min_revisit_bytes))
         version = F.struct("page_id", "sha1")
         originals = without(pages, version, repeats.select(version))
-        responses = scratch.store(originals.mapInArrow(write, spark_schema(_WRITTEN)))
+        responses = scratch.store(archived(originals))
         referred_to = responses.groupBy("sha1").agg(
             F.max(F.struct("record_id", "url", "record")).alias("content")
         )
         repeats = lookup(repeats, referred_to, ["sha1"], "inner")
-        revisits = scratch.store(repeats.mapInArrow(write, spark_schema(_WRITTEN)))
+        revisits = scratch.store(archived(repeats))
         entries = responses.union(revisits).select(
             capture_key(F.col("url")).alias("key"),
             F.to_json(F.struct("record", "response")).alias("value"),

@@ -104,3 +104,14 @@ def test_the_sample(spark, sample_dir):
     assert bag(tuples(archived_pages(spark, sample_dir))) == bag(
         (page_id, len(payload), *rest) for page_id, payload, *rest in plain_captures(rows)
     )
+
+
+def test_a_task_writes_the_same_files_whatever_the_order_of_its_rows(spark, tmp_path):
+    rows = [(number // 2, f"http://a.example/{number}", str(number % 7)) for number in range(40)]
+
+    def files_written(attempt, given):
+        write_archive(rows_of(spark, PAGES, given).coalesce(1), f"{tmp_path}/archive", NOON)
+        kept = (tmp_path / "archive").rename(tmp_path / attempt)
+        return {path.name for path in kept.glob("records/*")}
+
+    assert files_written("first", rows) == files_written("second", rows[::-1])
