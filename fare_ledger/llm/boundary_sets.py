@@ -1,7 +1,7 @@
 """Compressed sets of offsets that can name their member of any rank.
 
-As in Roaring bitmaps (Lemire et al., 2016), offsets are cut into chunks of 65,536, and each chunk is
-held in whichever container is smallest: a sorted array, a bitmap, or a list of runs.
+As in Roaring bitmaps (Lemire et al., 2016), offsets are cut into chunks of 65,536, and each chunk
+is held in whichever container is smallest: a sorted array, a bitmap, or a list of runs.
 """
 
 from bisect import bisect_right

@@ -105,7 +105,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its shard and slot, and its shard once another has been added."""
+    """Per document, its shard and slot, and its shard once another has been added.
+
+    ``size`` is the text's UTF-8 bytes plus one. A null text is empty: size 1 and checksum 0.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     manifest = corpus_table(spark, data_dir, "documents").select(
         "doc_id",

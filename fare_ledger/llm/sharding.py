@@ -97,7 +97,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     Slots are gapless from 0, in a pseudo-random order that depends only on the rows' contents. They
     are counted by many tasks, also where a key or shard holds much of the table. Rows with a null
     or repeated key share a shard, and each has its own slot. Columns named like the new ones are
-    replaced, and no rows give no rows.
+    replaced. A row must fit in one task, and no rows give no rows.
     """
     sharded = rows.withColumn("shard", shard_of(F.col(key), layout))
     return number_shuffled(sharded, F.col("shard"), [_content_hash(rows)], "slot")

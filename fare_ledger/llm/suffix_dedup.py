@@ -64,7 +64,7 @@ def remove_repeated_passages(
     as it is, also if null or empty. Returns all rows and columns, plus ``n_removed_words`` and
     ``removed_spans`` (word ranges of the original, from 0, ``stop`` excluded), which replace
     columns of those names. A null id counts as the largest. Rows with the same id never cut one
-    another. No rows give no rows.
+    another. A text must fit in one task. No rows give no rows.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")

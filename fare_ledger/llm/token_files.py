@@ -62,8 +62,8 @@ def write_token_files(
     """Encode each ``text``, add the end id, and write all to a new folder in order of ``doc_id``.
 
     A null or empty text is the end id alone. Every row is written: null ids come last, and rows
-    with equal ids follow a hash of their texts. Other columns are ignored, and no rows give an
-    empty corpus.
+    with equal ids follow a hash of their texts. A text must fit in one task. Other columns are
+    ignored, and no rows give an empty corpus.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

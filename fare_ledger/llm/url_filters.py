@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A null URL or one without ``://`` has an empty host and path. A rule's null path is empty; a
     rule without a host or verdict is ignored. All rows are returned, repeated ones too, and columns
-    named like the new ones are replaced. Either table may be empty.
+    named like the new ones are replaced. A row must fit in one task. Either table may be empty.
     """
     rules = rules.dropna(subset=["host", "verdict"]).select(
         ascii_lower(F.col("host")).alias("host"),

@@ -1,11 +1,26 @@
 import random
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fare_ledger.llm.queries import BYTE_TOKENIZER
-from fare_ledger.workspace import materialize
-from tests.llm.corpus import ODD_TEXTS, plain_ids, prose, rows_of, with_clashes
+from fare_ledger.llm.tokens import tokenizer_file
+from fare_ledger.workspace import materialize, shared_folder
+from tests.llm import brute_force
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    plain_ids,
+    prose,
+    rows_of,
+    stored_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import bag, tuples
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,3 +64,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 def test_no_documents_give_no_sequences(spark, data_dir):
     rows_of(spark, DOCS, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def plainly_kept_words(data_dir):
+    """The words of each document that get through the first four stages."""
+    rows = stored_rows(data_dir, "documents", "doc_id", "text", "lang", "source")
+    reasons = brute_force.quality_reasons([row[1:] for row in rows])
+    rows = [row[:2] for row, reason in zip(rows, reasons) if not reason]
+    rows = [row for row, found in zip(rows, brute_force.near_duplicates(rows)) if found[-1]]
+    rows = [
+        (doc_id, " ".join(word for at, word in enumerate(words_of(text)) if at not in repeated))
+        for (doc_id, text), repeated in zip(rows, brute_force.repeated_words(rows, 50))
+    ]
+    found = brute_force.contamination(rows, stored_rows(data_dir, "benchmark", "item_id", "text"))
+    return {n: words_of(text) for (n, text), (*_, bad) in zip(rows, found) if text and not bad}
+
+
+def test_the_sample_equals_the_plain_stages_and_leaves_only_its_result(spark, sample_dir):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, sample_dir)
+    result = {Path(urlparse(path).path).parent for path in pieces.inputFiles()}
+    assert set(shared.iterdir()) - earlier == result
+
+    ids, fills, tokenizer = {}, Counter(), Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    rows = tuples(pieces.orderBy("piece"), "doc_id", "sequence_id", "length", "token_bytes")
+    for doc_id, sequence_id, length, token_bytes in rows:
+        ids.setdefault(doc_id, []).extend(np.frombuffer(token_bytes, "<u4").tolist())
+        fills[sequence_id] += length
+    texts = {doc_id: tokenizer.decode(own[:-1], False) for doc_id, own in ids.items()}
+    assert {n: words_of(text) for n, text in texts.items()} == plainly_kept_words(sample_dir)
+    bins = brute_force.best_fit([row[2] for row in rows], 1024)
+    assert sorted(fills.values()) == sorted(map(sum, bins))

@@ -1,9 +1,12 @@
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fare_ledger.llm.queries import document_shards
@@ -19,6 +22,33 @@ def moves(spark, before, after):
     return Counter(tuples(spark.range(KEYS).select(*shards).toDF("before", "after")))
 
 
+def plain_shard(key, layout):
+    """Let every region draw until it reaches a shard in service, and take the earliest."""
+
+    def wait(place, attempt):
+        seed = 42
+        if key is not None:
+            seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed)
+        for part in ("/".join(place).encode(), attempt.to_bytes(4, "little")):
+            seed = xxhash.xxh64_intdigest(part, seed)
+        weight = sum(shard.weight for own, shard in leaves.items() if own[: len(place)] == place)
+        return -math.log(((seed >> 12) + 0.5) / 2**52) / weight
+
+    def bid(region):
+        time = 0
+        for attempt in count(1):
+            place = (region,)
+            time += wait(place, attempt)
+            for depth in (1, 2):
+                children = {own[: depth + 1] for own in leaves if own[:depth] == place}
+                _, place = min((wait(child, attempt), child) for child in children)
+            if leaves[place].in_service:
+                return time, leaves[place].number
+
+    leaves = {(shard.region, shard.rack, str(shard.number)): shard for shard in layout}
+    return min(map(bid, {shard.region for shard in layout if shard.in_service}))[1]
+
+
 def assert_gapless(places):
     sizes = Counter(shard for shard, _ in places)
     assert bag(places) == bag((shard, slot) for shard in sizes for slot in range(sizes[shard]))
@@ -80,3 +110,19 @@ def test_the_sample(spark, sample_dir):
     )
     assert_gapless(tuples(sharded, "shard", "slot"))
     assert sharded.where("shard NOT BETWEEN 0 AND 7 OR grown_shard NOT IN (shard, 8)").isEmpty()
+
+
+def test_shards_equal_a_plain_descent_of_a_weighted_tree(spark):
+    layout = [replace(shard, weight=1 + shard.number % 3) for shard in even_layout(10)]
+    shards = spark.range(-500, 500).select("id", shard_of(F.col("id"), layout))
+    assert dict(tuples(shards)) == {key: plain_shard(key, layout) for key in range(-500, 500)}
+
+
+def test_the_manifest_of_odd_rows(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS * 20), (None, None), (None, "x"), (1, "")]
+    docs_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(tuples(document_shards(spark, str(tmp_path)).drop("law", "slot"))) == bag(
+        (key, len(data) + 1, zlib.crc32(data), *(plain_shard(key, even_layout(n)) for n in (8, 9)))
+        for key, text in rows
+        for data in [(text or "").encode()]
+    )

@@ -52,6 +52,18 @@ def test_files_round_trip_and_can_be_read_in_part(
     assert ids.has_column_index and tokens.has_offset_index
 
 
+def test_texts_with_the_same_id_get_one_order_however_they_come(spark, encoder, tmp_path):
+    rows = [(doc_id, f"text {number}") for doc_id in (7, None) for number in range(20)]
+
+    def written(name, given):
+        write_token_files(docs_of(spark, given), f"{tmp_path}/{name}", encoder, 2)
+        return tuples(read_token_files(spark, f"{tmp_path}/{name}").orderBy("start"))
+
+    forwards = written("forwards", rows)
+    assert forwards == written("backwards", rows[::-1])
+    assert [row[0] for row in forwards] == [doc_id for doc_id, _ in rows]
+
+
 def test_no_rows_give_an_empty_corpus(spark, encoder, tmp_path):
     write_token_files(docs_of(spark, []), str(tmp_path), encoder, 2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
