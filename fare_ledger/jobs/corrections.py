@@ -1,76 +1,126 @@
-"""Corrections that leave their input alone and commit the result as a new snapshot."""
+"""Corrections that leave their input alone and commit the result to a store.
+
+Each deactivation or revocation is a numbered *run* on the store's ledger, which starts as a copy of
+the ``opening`` one. A run commits the ledger together with its record:
+
+- ``requests``: every valid order, with the ``run_no`` that applied it and any that it was
+  ``revoked_by``. An order for a single card is among them, with a null ``request_id``.
+- ``hits``: the rows by which orders in force hold an id switched off.
+- ``history``: every change of a row's flag.
+
+Orders of all kinds share this record, so any of them can be revoked whatever came before or after.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import parse_time_argument
-from fare_ledger.operators.deactivation import (
-    card_hits,
-    cover,
-    deactivate,
-    invalid_requests,
-    request_hits,
-    uncover,
-)
+from fare_ledger.operators import deactivation
+from fare_ledger.operators.joins import MAX_BROADCAST_KEYS, absent_from, narrow_to_batch, present_in
 from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
+from fare_ledger.schemas import TABLES, ddl
 from fare_ledger.session import concurrently
-from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import LEDGER, Tables, read_ledger
+from fare_ledger.sources.store import Change, Store
+from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger
+from fare_ledger.workspace import materialize
 
+REQUESTS = "requests"
+HITS = "hits"
+HISTORY = "history"
 INVALID_REQUESTS = "invalid_requests"
-REQUESTS_IN_FORCE = "requests_in_force"
 JOURNAL = "journal"
 DROPPED_MESSAGES = "dropped_messages"
 
+# A large ledger is written anew once the changed rows that lie beside it reach this share.
+MAX_PATCHED_SHARE = 0.1
+
+_ORDER = TABLES["deactivation_requests"]
+_REQUESTS_SCHEMA = f"{ddl(_ORDER)}, run_no int, revoked_by int"
 
-def current_ledger(tables: Tables, store: Store) -> DataFrame:
-    """What the next correction starts from: the store's ledger, or at first the input table."""
-    return read_ledger(store) if LEDGER in store else tables.ledger
+
+def current_ledger(opening: DataFrame, store: Store) -> DataFrame:
+    """What the next run starts from, with the columns that a stored ledger has."""
+    return store.read(LEDGER) if LEDGER in store else deactivation.in_stored_form(opening)
 
 
 def apply_deactivation(
-    ledger: DataFrame, store: Store, card_num: str, date_from: str, date_to: str
+    opening: DataFrame, store: Store, card_num: str, date_from: str, date_to: str
 ) -> DataFrame:
     """Store and return the ledger with one card's rows of a period deactivated.
 
     The ends are day-first text, and a date alone means its midnight: of the last day, only its
     very first instant is inside. An invalid date raises ``ValueError`` before anything is written.
     """
-    hits = card_hits(ledger, card_num, parse_time_argument(date_from), parse_time_argument(date_to))
-    return store.snapshot(LEDGER, deactivate(ledger, hits).drop("changed"))
+    ledger = current_ledger(opening, store)
+    hits = _hits_of_card(ledger, card_num, date_from, date_to)
+    given = {"card_num": card_num, "date_from": date_from, "date_to": date_to}
+    values = (F.lit(given.get(name)).cast(kind).alias(name) for name, kind in _ORDER.items())
+    with store.commit() as change:
+        _deactivate(ledger, hits, store.spark.range(0, 1, 1, 1).select(*values), store, change)
+    return read_ledger(store)
 
 
-def apply_requests(ledger: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
-    """Store and return the ledger with all valid requests applied; the others are set aside."""
-    updated = deactivate(ledger, request_hits(ledger, requests))
+def apply_requests(opening: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
+    """Store and return the ledger with the requests applied; ``changed`` marks what they did."""
     with store.commit() as change:
-        concurrently(
-            store.spark,
-            lambda: change.replace(LEDGER, updated),
-            lambda: change.replace(INVALID_REQUESTS, invalid_requests(requests)),
-        )
-    return store.read(LEDGER)
+        add_requests(opening, requests, store, change)
+    changed = F.col("changed_by").eqNullSafe(store.progress["run_no"]).alias("changed")
+    return store.read(LEDGER).select(*TABLES["card_ledger"], changed)
 
 
-def apply_revocably(ledger: DataFrame, requests: DataFrame, store: Store) -> None:
-    """Store the ledger with the requests applied, and all that :func:`revoke_requests` needs."""
-    with store.commit() as change:
-        requests = change.replace(REQUESTS_IN_FORCE, requests.distinct())
-        change.replace(LEDGER, cover(ledger, requests))
+def add_requests(opening: DataFrame, requests: DataFrame, store: Store, change: Change) -> None:
+    """Apply requests within a commit. Invalid ones are set aside, and revoked ones ignored."""
+    ledger, valid = current_ledger(opening, store), _applicable(requests, store)
+    invalid = deactivation.invalid_requests(requests)
+    concurrently(
+        store.spark,
+        lambda: _deactivate(ledger, _hits_of_requests(ledger, valid), valid, store, change),
+        lambda: change.upsert(INVALID_REQUESTS, invalid, ["request_id"]),
+    )
+
+
+def has_taken_requests(store: Store) -> bool:
+    """Whether a table or a stream of requests was ever applied, and not only single orders."""
+    return INVALID_REQUESTS in store
+
+
+def preview_deactivation(
+    opening: DataFrame, store: Store, card_num: str, date_from: str, date_to: str
+) -> DataFrame:
+    """What :func:`apply_deactivation` would add to the history. The store stays as it is."""
+    ledger = current_ledger(opening, store)
+    return _preview(ledger, _hits_of_card(ledger, card_num, date_from, date_to), store)
+
+
+def preview_requests(opening: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
+    """What :func:`apply_requests` would add to the history. The store stays as it is."""
+    ledger = current_ledger(opening, store)
+    return _preview(ledger, _hits_of_requests(ledger, _applicable(requests, store)), store)
 
 
 def revoke_requests(store: Store, revoked: Column) -> DataFrame:
     """Take back the stored requests that meet a condition, and return the ledger as newly stored.
 
-    Raises ``ValueError`` if another correction has replaced the ledger since they were applied,
-    because it could no longer be told which deactivations must stay.
+    It is then as if they had never been applied. For that, the rows that are switched off are held
+    against all remaining orders, also those that came too late to change them. ``restored`` marks
+    the rows that have got their earlier flag back, now or before.
     """
-    covered = store.read(LEDGER)
-    if "earlier_d" not in covered.columns:
-        raise ValueError(f"the ledger in {store.root} has no record of its earlier flags")
-    remaining = store.read(REQUESTS_IN_FORCE).where(~revoked.eqNullSafe(True))
-    with store.commit() as change:
-        remaining = change.replace(REQUESTS_IN_FORCE, remaining)
-        return change.replace(LEDGER, uncover(covered, remaining))
+    ledger, run_no = store.read(LEDGER), _next_run(store)
+    revoked_by = F.coalesce("revoked_by", F.when(revoked, run_no))
+    with store.commit(run_no=run_no) as change:
+        orders = change.replace(REQUESTS, _orders(store).withColumn("revoked_by", revoked_by))
+        as_before = materialize(deactivation.before_deactivation(ledger))
+        hits = deactivation.earliest_hits(as_before, orders.where("revoked_by IS NULL"))
+        freed = absent_from(as_before.select("id").distinct(), change.replace(HITS, hits), ["id"])
+        freed = materialize(freed)
+        restore = partial(deactivation.restore, ids=freed, run_no=run_no)
+        written = _write_ledger(ledger, freed, restore, store, change)
+        change.append(HISTORY, deactivation.restored_rows(written, run_no))
+    restored = F.expr("changed_by IS NOT NULL AND d IS DISTINCT FROM 1").alias("restored")
+    return store.read(LEDGER).select(*TABLES["card_ledger"], restored)
 
 
 def repair_journal(journal: DataFrame, files: DataFrame, store: Store) -> DataFrame:
@@ -79,3 +129,79 @@ def repair_journal(journal: DataFrame, files: DataFrame, store: Store) -> DataFr
         repaired = change.replace(JOURNAL, repaired_journal(journal, files))
         change.replace(DROPPED_MESSAGES, dropped_rows(journal, repaired))
     return repaired
+
+
+def _next_run(store: Store) -> int:
+    return store.progress.get("run_no", 0) + 1
+
+
+def _orders(store: Store) -> DataFrame:
+    return store.read(REQUESTS, _REQUESTS_SCHEMA)
+
+
+def _less_stored(orders: DataFrame, store: Store, condition: str) -> DataFrame:
+    if REQUESTS not in store:
+        return orders
+    return orders.subtract(_orders(store).where(condition).select(*_ORDER))
+
+
+def _applicable(requests: DataFrame, store: Store) -> DataFrame:
+    valid = deactivation.check_requests(requests).where("reason IS NULL").select(*_ORDER)
+    return materialize(_less_stored(valid, store, "revoked_by IS NOT NULL"))
+
+
+def _hits_of_card(ledger: DataFrame, card_num: str, date_from: str, date_to: str) -> DataFrame:
+    period = parse_time_argument(date_from), parse_time_argument(date_to)
+    hits = deactivation.card_hits(ledger, card_num, *period)
+    return hits.selectExpr(*deactivation.HIT, "bigint(NULL) AS request_id")
+
+
+def _hits_of_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    return deactivation.request_hits(deactivation.on_requested_days(ledger, requests), requests)
+
+
+def _deactivate(
+    ledger: DataFrame, hits: DataFrame, orders: DataFrame, store: Store, change: Change
+) -> None:
+    run_no = change.progress["run_no"] = _next_run(store)
+    new_orders = _less_stored(orders, store, "revoked_by IS NULL")
+    numbered = new_orders.selectExpr("*", f"{run_no} AS run_no", "int(NULL) AS revoked_by")
+
+    def write_flags() -> None:
+        stored_hits = change.append(HITS, hits.withColumn("run_no", F.lit(run_no)))
+        update = partial(deactivation.deactivate, hits=stored_hits, run_no=run_no)
+        # The history is made from the rows as written, so the two cannot differ.
+        written = _write_ledger(ledger, stored_hits, update, store, change)
+        change.append(HISTORY, deactivation.deactivated_rows(written, stored_hits, run_no))
+
+    concurrently(store.spark, write_flags, lambda: change.append(REQUESTS, numbered))
+
+
+def _preview(ledger: DataFrame, hits: DataFrame, store: Store) -> DataFrame:
+    hits, run_no = materialize(hits), _next_run(store)
+    updated = deactivation.deactivate(_rows_with_ids(ledger, hits), hits, run_no)
+    return deactivation.deactivated_rows(updated, hits, run_no)
+
+
+def _rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    return present_in(narrow_to_batch(ledger, ids, "id"), ids, ["id"])
+
+
+def _write_ledger(
+    ledger: DataFrame,
+    ids: DataFrame,
+    update: Callable[[DataFrame], DataFrame],
+    store: Store,
+    change: Change,
+) -> DataFrame:
+    """Store an update that touches only some ids. Usually just their rows have to be written."""
+    if LEDGER not in store:
+        return add_to_ledger(change, update(ledger), keys_of=ledger)
+    patched = store.progress.get("patched_ids", 0) + ids.count()
+    are_few = patched <= MAX_BROADCAST_KEYS
+    if are_few or patched <= MAX_PATCHED_SHARE * ledger.count():
+        change.progress["patched_ids"] = patched
+        rows = update(_rows_with_ids(ledger, ids)).hint("rebalance", "value_month")
+        return change.upsert(LEDGER, rows, ["id"], are_few=are_few)
+    change.progress["patched_ids"] = 0
+    return change.replace(LEDGER, update(ledger))

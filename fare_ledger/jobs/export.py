@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from fare_ledger.functions.feed_names import feed_name_at
 from fare_ledger.functions.times import cutoff_of, time_literal
 from fare_ledger.operators.feed_content import client_entries, history_entries, wallet_entries
-from fare_ledger.operators.messages import batch_messages, pending_rows
+from fare_ledger.operators.joins import narrow_to_ranges
+from fare_ledger.operators.messages import batch_messages, journaled_ids, unexported_rows
 from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, TOTAL, WALLET_FEED, FeedLayout
 from fare_ledger.session import concurrently
 from fare_ledger.sources.feeds import deliver_feed, feed_figures, write_feed
-from fare_ledger.sources.store import Store
+from fare_ledger.sources.store import Change, Store
 from fare_ledger.sources.tables import (
+    EXPORTED_IDS,
     MESSAGES,
     OPENING_JOURNAL,
     Tables,
     committed_messages,
-    read_journal,
 )
 from fare_ledger.workspace import materialize
 
@@ -37,9 +38,18 @@ _MANIFEST_SCHEMA = (
 
 
 def open_journal(tables: Tables, folder: str) -> Store:
-    """The store that exports commit to. On first use it starts as a copy of the given journal."""
+    """The store that exports commit to. On first use it starts as a copy of the given journal.
+
+    Beside its messages it keeps the set of their ids, and exports read nothing else of it.
+    """
     store = Store(tables.spark, folder)
-    store.seed(OPENING_JOURNAL, tables.journal)
+    if OPENING_JOURNAL not in store:
+        with store.commit() as change:
+            concurrently(
+                tables.spark,
+                lambda: change.replace(OPENING_JOURNAL, tables.journal),
+                lambda: _note_exported(change, tables.journal),
+            )
     return store
 
 
@@ -48,13 +58,14 @@ def append_messages(tables: Tables, store: Store, cutoff: datetime, fare: Decima
 
     Raises ``ValueError`` if there are any although that export has been made.
     """
-    messages = batch_messages(tables.ledger, read_journal(store), tables.wallets, cutoff, fare)
+    messages = batch_messages(tables.ledger, store.read(EXPORTED_IDS), tables.wallets, cutoff, fare)
     with store.commit() as change:
         messages = change.append(MESSAGES, messages)
         if not messages.isEmpty():
             if str(cutoff) in store.progress.get("cutoffs", []):
                 raise ValueError(f"cutoff {cutoff} is exported already; use a later one")
             change.progress["undelivered"] = sorted(_undelivered(store) | {str(cutoff)})
+            _note_exported(change, messages)
     return messages
 
 
@@ -80,7 +91,8 @@ class Export:
 
     def run(self, run_time: datetime, fare: Decimal) -> bool:
         """Export up to the end of the day before ``run_time``; false if that is already done."""
-        return self._export(self.tables.ledger, read_journal(self.store), cutoff_of(run_time), fare)
+        exported_ids = self.store.read(EXPORTED_IDS)
+        return self._export(self.tables.ledger, exported_ids, cutoff_of(run_time), fare)
 
     def catch_up(self, first_run: datetime, last_run: datetime, fare: Decimal) -> list[datetime]:
         """Make up for the daily runs of a period, each with what the ledger held at its time.
@@ -89,15 +101,16 @@ class Export:
         """
         days = range((last_run.date() - first_run.date()).days + 1)
         run_times = [first_run + timedelta(days=day) for day in days]
-        # The whole ledger meets the opening journal once, and each run then works on the rest.
-        backlog = materialize(pending_rows(self.tables.ledger, self.store.read(OPENING_JOURNAL)))
+        # The whole ledger meets the whole journal once, and each run then works on the rest.
+        backlog = materialize(unexported_rows(self.tables.ledger, self.store.read(EXPORTED_IDS)))
         for run_time in run_times:
             known = backlog.where(F.col("loaded_at") <= time_literal(run_time))
-            self._export(known, committed_messages(self.store), cutoff_of(run_time), fare)
+            exported_ids = narrow_to_ranges(self.store.read(EXPORTED_IDS), known, "id")
+            self._export(known, exported_ids, cutoff_of(run_time), fare)
         return [cutoff_of(run_time) for run_time in run_times]
 
     def _export(
-        self, ledger: DataFrame, journal: DataFrame, cutoff: datetime, fare: Decimal
+        self, ledger: DataFrame, exported_ids: DataFrame, cutoff: datetime, fare: Decimal
     ) -> bool:
         committed = self.store.progress.get("cutoffs", [])
         if str(cutoff) in committed:
@@ -108,7 +121,7 @@ class Export:
             raise ValueError(f"the messages created for cutoff {oldest} must be exported first")
         log.info("exporting cutoff %s at a fare of %s", cutoff, fare)
         wallets = self.tables.wallets
-        messages = batch_messages(ledger, journal, wallets, cutoff, fare)
+        messages = batch_messages(ledger, exported_ids, wallets, cutoff, fare)
         with self.store.commit(cutoffs=[*committed, str(cutoff)]) as change:
             # The feed is made from the messages as written, so the two cannot differ.
             messages = change.append(MESSAGES, messages)
@@ -121,7 +134,11 @@ class Export:
                 (WALLET_FEED, wallet_entries(wallets, cutoff)),
                 (HISTORY_FEED, history_entries(messages)),
             ]
-            change.append(MANIFEST, self._publish(feeds, cutoff))
+            concurrently(
+                self.tables.spark,
+                lambda: change.append(MANIFEST, self._publish(feeds, cutoff)),
+                lambda: _note_exported(change, messages),
+            )
         log.info("committed cutoff %s", cutoff)
         return True
 
@@ -154,6 +171,10 @@ class Export:
         return spark.range(0, 1, 1, 1).select(F.inline(F.array(*manifest)))
 
 
+def _note_exported(change: Change, messages: DataFrame) -> None:
+    change.add_keys(EXPORTED_IDS, journaled_ids(messages))
+
+
 def _undelivered(store: Store) -> set[str]:
     """The cutoffs for which messages have been created ahead of their export."""
     return set(store.progress.get("undelivered", []))

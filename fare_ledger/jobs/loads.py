@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import month_start, time_literal
+from fare_ledger.operators.deactivation import in_stored_form
 from fare_ledger.operators.deliveries import as_versions, merge_versions
 from fare_ledger.operators.joins import absent_from, lookup, subtract_all
 from fare_ledger.operators.records import (
@@ -20,7 +21,7 @@ from fare_ledger.schemas import OPERATION_COLUMNS
 from fare_ledger.session import concurrently
 from fare_ledger.sources.documents import list_documents, read_documents
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import LEDGER
+from fare_ledger.sources.tables import add_to_ledger
 from fare_ledger.workspace import materialize, materialize_counting
 
 OPERATIONS = "operations"
@@ -79,10 +80,10 @@ def load_ledger(source: DataFrame, store: Store, until: datetime) -> bool:
         arrivals = arrivals.unionByName(subtract_all(at_mark, stored))
     if until == mark and arrivals.isEmpty():
         return False
-    by_day = arrivals.withColumn("value_day", F.expr("date(date_of)"))
+    by_day = in_stored_form(arrivals).hint("rebalance", "value_day")
     with store.commit(loaded_until=str(until)) as change:
-        added = change.append(LEDGER, by_day.hint("rebalance", "value_day"), ["value_day"])
-        latest = stored.unionByName(added.drop("value_day"))
+        added = add_to_ledger(change, by_day, keys_of=arrivals, period="value_day")
+        latest = stored.unionByName(added.select(*source.columns))
         change.replace(LAST_INSTANT, arrived_since(latest, "loaded_at", until, until))
     return True
 

@@ -5,27 +5,51 @@ update then goes by id: every row that shares an id with a hit gets ``d = 1``, w
 card, time or flag.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import parse_timestamp, time_literal
-from fare_ledger.operators.joins import (
-    MAX_BROADCAST_KEYS,
-    absent_from,
-    covering,
-    flag_presence,
-    lookup,
-)
+from fare_ledger.operators.joins import absent_from, any_of, covering_ranges, flag_presence, lookup
 from fare_ledger.operators.messages import journaled_ids
 from fare_ledger.operators.ranges import sums_per_range, within_ranges
-from fare_ledger.schemas import TOTAL
+from fare_ledger.schemas import TABLES, TOTAL
 from fare_ledger.workspace import materialize
 
+# What tells a row that is hit from the others with its id.
+HIT = ["id", "card_num", "date_of", "d"]
+
+_CHANGE = [
+    "changed_by AS run_no",
+    "id",
+    "date_of",
+    "card_num",
+    "credit_value",
+    "earlier_d AS d_before",
+    "d AS d_after",
+]
+
+
+def in_stored_form(ledger: DataFrame) -> DataFrame:
+    """The ledger with the further columns of a stored one.
+
+    ``changed_by`` is the last run that changed a row's flag, and ``earlier_d`` what that was. Scans
+    skip data by ``value_month`` and ``value_day``, as Spark does not by wall-clock times.
+    """
+    return ledger.selectExpr(
+        *TABLES["card_ledger"],
+        "int(NULL) AS changed_by",
+        "int(NULL) AS earlier_d",
+        "date(date_of) AS value_day",
+        "trunc(date(date_of), 'month') AS value_month",
+    )
+
 
 def in_period(ledger: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows dated from ``start`` to ``end``, both included."""
+    """The rows dated from ``start`` to ``end``, both included. Other stored days are not read."""
+    if "value_day" in ledger.columns:
+        ledger = ledger.where(_is_on_days(start.date(), end.date()))
     return ledger.where(F.col("date_of").between(time_literal(start), time_literal(end)))
 
 
@@ -34,22 +58,40 @@ def card_hits(ledger: DataFrame, card_num: str, start: datetime, end: datetime)
     return in_period(ledger, start, end).where((F.col("d") == 0) & (F.col("card_num") == card_num))
 
 
-def hit_ids(hits: DataFrame) -> DataFrame:
-    """The distinct ids of the hits, stored so that Spark knows their size before it plans a join.
+def deactivate(ledger: DataFrame, hits: DataFrame, run_no: int) -> DataFrame:
+    """A ledger :func:`in_stored_form` with ``d = 1`` on the ids of ``hits``.
 
-    They are usually few enough to broadcast, and the ledger is then updated without a shuffle.
+    Stored hits are usually small enough to broadcast, and the ledger is then not shuffled.
     """
-    return materialize(hits.select("id").distinct())
+    return _change_flags(ledger, hits, "d IS DISTINCT FROM 1", "1", run_no)
 
 
-def deactivate(ledger: DataFrame, hits: DataFrame) -> DataFrame:
-    """The whole ledger with ``d = 1`` on the ids of ``hits``; ``changed`` marks what differs."""
-    return (
-        lookup(ledger, hit_ids(hits).withColumn("hit", F.lit(True)), ["id"])
-        .withColumn("changed", F.expr("hit IS TRUE AND d IS DISTINCT FROM 1"))
-        .withColumn("d", F.expr("IF(hit, 1, d)"))
-        .drop("hit")
-    )
+def restore(ledger: DataFrame, ids: DataFrame, run_no: int) -> DataFrame:
+    """Undo :func:`deactivate` for some ids. Rows that it did not change stay as they are."""
+    return _change_flags(ledger, ids, "changed_by IS NOT NULL AND d = 1", "earlier_d", run_no)
+
+
+def before_deactivation(ledger: DataFrame) -> DataFrame:
+    """The rows that :func:`deactivate` has switched off, with the flags that they had."""
+    switched_off = ledger.where("changed_by IS NOT NULL AND d = 1")
+    return switched_off.withColumn("d", F.col("earlier_d")).select(*HIT)
+
+
+def deactivated_rows(ledger: DataFrame, hits: DataFrame, run_no: int) -> DataFrame:
+    """What a run of :func:`deactivate` changed, and for which smallest ``request_id``.
+
+    The ``kind`` is ``hit``, or ``collateral`` for a row that only shares its id with one.
+    """
+    changed = lookup(ledger.where(f"changed_by = {run_no}"), _first_request_per_id(hits), ["id"])
+    as_they_were = hits.select(*HIT).withColumnRenamed("d", "earlier_d")
+    flagged = flag_presence(changed, as_they_were, as_they_were.columns, "is_hit")
+    return flagged.selectExpr(*_CHANGE, "IF(is_hit, 'hit', 'collateral') AS kind", "request_id")
+
+
+def restored_rows(ledger: DataFrame, run_no: int) -> DataFrame:
+    """What a run of :func:`restore` changed, in the columns of :func:`deactivated_rows`."""
+    changed = ledger.where(f"changed_by = {run_no}")
+    return changed.selectExpr(*_CHANGE, "'restored' AS kind", "bigint(NULL) AS request_id")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -73,46 +115,22 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 
 def on_requested_days(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """Let the scan of a ledger with ``value_day`` skip the days that no request asks for.
-
-    This only saves work for :func:`request_hits`, and a very large batch gets the whole ledger. It
-    goes by a stored date because Spark does not skip Parquet data by wall-clock times.
-    """
-    if "value_day" not in ledger.columns or requests.count() > MAX_BROADCAST_KEYS:
-        return ledger
+    """Let the scan of a ledger :func:`in_stored_form` skip the days that no request asks for."""
     valid = check_requests(requests).where("reason IS NULL")
-    days = valid.selectExpr("date(starts_at) AS low", "date(ends_at) AS high")
-    return ledger.where(covering(F.col("value_day"), days))
+    days = valid.groupBy(F.expr("date(starts_at) AS low")).agg(F.expr("date(max(ends_at)) AS high"))
+    return ledger.where(any_of(_is_on_days(*ends) for ends in covering_ranges(days)))
 
 
-def request_hits(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """The distinct id, card, time and flag of the rows hit, with the smallest ``request_id``."""
-    active = ledger.where("d = 0").select("id", "card_num", "date_of", "d")
+def request_hits(ledger: DataFrame, requests: DataFrame, least: str = "request_id") -> DataFrame:
+    """The distinct :data:`HIT` values of the rows hit, with the ``least`` of a request column."""
     valid = check_requests(requests).where("reason IS NULL")
-    return within_ranges(active, valid, "card_num", "date_of", "request_id")
-
-
-def cover(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ledger with the requests applied, in a form from which they can be taken back.
-
-    Each row has its ``earlier_d``, and the smallest ``request_id`` that hits its id, if any does.
-    """
-    causes = materialize(_first_request_per_id(request_hits(ledger, requests)))
-    covered = lookup(ledger.withColumn("earlier_d", F.col("d")), causes, ["id"])
-    return covered.withColumn("d", F.expr("IF(request_id IS NULL, d, 1)"))
-
+    return within_ranges(ledger.where("d = 0").select(*HIT), valid, "card_num", "date_of", least)
 
-def uncover(covered: DataFrame, remaining: DataFrame) -> DataFrame:
-    """A ledger from :func:`cover` as if only the ``remaining`` requests had been applied.
 
-    Only the covered rows are looked at again. ``restored`` marks those that have lost their cover
-    and so changed their flag, now or in an earlier call.
-    """
-    reverted = covered.where("request_id IS NOT NULL").withColumn("d", F.col("earlier_d"))
-    again = cover(reverted.drop("request_id"), remaining)
-    again = again.withColumn("restored", F.expr("d IS DISTINCT FROM 1"))
-    untouched = covered.where("request_id IS NULL")
-    return again.unionByName(untouched, allowMissingColumns=True).fillna(False, "restored")
+def earliest_hits(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """:func:`request_hits` for requests with a ``run_no``, of which the earliest run counts."""
+    ranked = requests.withColumn("cause", F.struct("run_no", "request_id"))
+    return request_hits(ledger, ranked, "cause").select(*HIT, "cause.request_id", "cause.run_no")
 
 
 def collateral_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
@@ -120,7 +138,7 @@ def collateral_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     hits = materialize(request_hits(ledger, requests))
     causes = _first_request_per_id(hits)
     changing = lookup(ledger.where("d IS DISTINCT FROM 1"), causes, ["id"], "inner")
-    return absent_from(changing, hits, ["id", "card_num", "date_of", "d"]).select(
+    return absent_from(changing, hits, HIT).select(
         "id", "date_of", "card_num", "d", "credit_value", "request_id"
     )
 
@@ -177,3 +195,19 @@ def card_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _first_request_per_id(hits: DataFrame) -> DataFrame:
     return hits.groupBy("id").agg(F.min("request_id").alias("request_id"))
+
+
+def _is_on_days(first: date, last: date) -> Column:
+    in_months = F.col("value_month").between(F.lit(str(first.replace(day=1))), F.lit(str(last)))
+    return in_months & F.col("value_day").between(F.lit(str(first)), F.lit(str(last)))
+
+
+def _change_flags(
+    ledger: DataFrame, ids: DataFrame, can_change: str, new_flag: str, run_no: int
+) -> DataFrame:
+    new_values = {"d": new_flag, "earlier_d": "d", "changed_by": run_no}
+    changes = {
+        column: F.expr(f"IF(is_listed AND {can_change}, {value}, {column})")
+        for column, value in new_values.items()
+    }
+    return flag_presence(ledger, ids, ["id"], "is_listed").withColumns(changes).drop("is_listed")

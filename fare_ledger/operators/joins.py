@@ -8,7 +8,7 @@ enough, or where its number of rows is bounded.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,8 @@ _MAX_HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.001
 _SIGHTINGS_OF_HOT_KEY = 5
 _MAX_RANGES = 32
+_SPANS_PER_DOUBLING = 4096
+_MAX_PROBES_PER_STORED_KEY = 16
 _NO_PARTITION_LIMIT = 2**31 - 1
 _COPIES_PER_BLOCK = 1_000_000
 _COPIES_PER_CHUNK = 100
@@ -49,14 +51,14 @@ def present_in(
 
     If ``others`` is cheap to read and its keys are ``nearly_unique``, saying so saves a shuffle.
     """
-    return lookup(rows, _thinned_keys(others, keys, nearly_unique), keys, "left_semi")
+    return lookup(rows, thinned_keys(others, keys, nearly_unique), keys, "left_semi")
 
 
 def absent_from(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], nearly_unique: bool = False
 ) -> DataFrame:
     """The opposite of :func:`present_in`, so rows with a null key are included."""
-    return lookup(rows, _thinned_keys(others, keys, nearly_unique), keys, "left_anti")
+    return lookup(rows, thinned_keys(others, keys, nearly_unique), keys, "left_anti")
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -87,22 +89,56 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop the rows of a large table whose key a small batch lacks, without a shuffle.
 
     This only saves work for a join that follows. The ranges of an integer key are pushed into the
-    scan, so that of a table stored in key order little is read. What is broadcast is an 8-byte hash
-    per row of the batch, which is counted first; if it has too many, the table is returned whole.
+    scan. What is broadcast is an 8-byte hash per row of the batch, which is counted first; if it
+    has too many, the ranges are all that narrows the table.
     """
+    if isinstance(batch.schema[key].dataType, IntegralType):
+        table = narrow_to_ranges(table, batch, key)
     if batch.count() > MAX_BROADCAST_KEYS:
         return table
-    if isinstance(batch.schema[key].dataType, IntegralType):
-        table = table.where(covering(F.col(key), batch.select(key, key).toDF("low", "high")))
     hashes = batch.select(F.xxhash64(key).alias("key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
 
+def narrow_to_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Let the scan of a table in order of an integer key skip the widest gaps in a batch's keys.
+
+    The batch may be of any size: on a logarithmic grid, all integers make half a million spans.
+    """
+    cell = F.expr(f"floor(asinh({key}) / ln(2) * {_SPANS_PER_DOUBLING})")
+    spans = batch.groupBy(cell).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    return table.where(covering(F.col(key), spans.select("low", "high")))
+
+
+def look_up_in_buckets(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """The rows' non-null keys that a bucketed set has (``semi``) or lacks (``anti``).
+
+    Some may come several times, but no hot one often, since Spark cannot split a bucket. Only the
+    rows' keys are shuffled, unless they so outnumber the set that its buckets are too few for them.
+    """
+    keys = stored.columns
+    probes = unpartitioned(thinned_keys(rows.dropna(subset=keys), keys, nearly_unique=True))
+    if estimated_bytes(rows.select(*keys)) > _MAX_PROBES_PER_STORED_KEY * estimated_bytes(stored):
+        stored = unpartitioned(stored)
+    return probes.join(stored, keys, how)
+
+
 def covering(value: Column, spans: DataFrame) -> Column:
-    """A condition that a scan can use, true wherever the value lies in a ``low`` to ``high`` span.
+    """A condition that a scan can use, true wherever the value lies in :func:`covering_ranges`."""
+    kind = spans.schema["low"].dataType
+    ends = ((F.lit(str(end)).cast(kind) for end in ends) for ends in covering_ranges(spans))
+    return any_of(value.between(low, high) for low, high in ends)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def covering_ranges(spans: DataFrame) -> list[tuple]:
+    """A bounded number of ranges that hold all ``low`` to ``high`` spans but not their widest gaps.
 
-    It is a bounded number of ranges, which leave out the widest gaps between the spans. The spans
-    pass through one task, so the caller must have checked their number.
+    The spans pass through one task, so the caller must have bounded their number.
     """
     earlier = Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     gaps = (
@@ -117,14 +153,9 @@ def covering(value: Column, spans: DataFrame) -> Column:
         .orderBy(F.isnotnull("high_before"), F.try_subtract("high_before", "low"))
         .limit(_MAX_RANGES)
     )
-    kind = spans.schema["low"].dataType
     found = sorted(gaps.collect())
     highs = [gap.high_before for gap in found[1:]] + [gap.highest for gap in found[:1]]
-    ranges = (
-        value.between(F.lit(str(gap.low)).cast(kind), F.lit(str(high)).cast(kind))
-        for gap, high in zip(found, highs)
-    )
-    return reduce(operator.or_, ranges, F.lit(False))
+    return [(gap.low, high) for gap, high in zip(found, highs)]
 
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -169,17 +200,23 @@ def repeat_rows(rows: DataFrame, copies: str, order_by: Sequence[Column] = ()) -
     return subdivide(chunks, _COPIES_PER_CHUNK, 1).drop(copies, "copy_no")
 
 
-def _thinned_keys(table: DataFrame, keys: Sequence[str], nearly_unique: bool) -> DataFrame:
+def thinned_keys(table: DataFrame, keys: Sequence[str], nearly_unique: bool) -> DataFrame:
     """Each of the table's keys at least once, and none so often that it could overload a task."""
     table = table.select(*keys)
     if not nearly_unique:
         return table.distinct()
-    hot = None if _fits_in_one_task(table) else hot_keys(table, keys)
+    hot = None if fits_in_one_task(table) else hot_keys(table, keys)
     return table if hot is None else table.join(F.broadcast(hot), list(keys), "anti").union(hot)
 
 
-def _fits_in_one_task(table: DataFrame) -> bool:
+def fits_in_one_task(table: DataFrame) -> bool:
+    """Whether a table is so small that no key in it can overload a task."""
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= task_bytes
+    return estimated_bytes(table) <= task_bytes
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's guess at a table's size, from the files that it is read from."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,7 +10,17 @@ from fare_ledger.functions.amounts import amount_literal
 from fare_ledger.functions.documents import base_id
 from fare_ledger.functions.times import time_literal
 from fare_ledger.functions.wallets import FLAT_FARE_SERIES, RIDE_TYPE, is_ride
-from fare_ledger.operators.joins import absent_from, flag_presence
+from fare_ledger.operators.joins import (
+    absent_from,
+    fits_in_one_task,
+    flag_presence,
+    look_up_in_buckets,
+    narrow_to_batch,
+    present_in,
+)
+from fare_ledger.workspace import materialize
+
+_EXPORTABLE = "d = 0 AND date_of IS NOT NULL"
 
 
 def with_ledger_id(messages: DataFrame) -> DataFrame:
@@ -40,10 +50,22 @@ def exported_amount(fare: Decimal) -> Column:
 
 def pending_rows(ledger: DataFrame, journal: DataFrame) -> DataFrame:
     """The active, dated ledger rows whose id is not journaled."""
-    active = ledger.where("d = 0 AND date_of IS NOT NULL")
+    active = ledger.where(_EXPORTABLE)
     return absent_from(active, journaled_ids(journal), ["id"], nearly_unique=True)
 
 
+def unexported_rows(ledger: DataFrame, exported_ids: DataFrame) -> DataFrame:
+    """:func:`pending_rows` by a bucketed set of the journal's ids, which is not shuffled.
+
+    Of a large ledger only the ids are. The few rows that are still due are then fetched by them.
+    """
+    active = ledger.where(_EXPORTABLE)
+    if fits_in_one_task(active):
+        return active.join(exported_ids, "id", "left_anti")
+    due = materialize(look_up_in_buckets(active, exported_ids, "anti"))
+    return present_in(narrow_to_batch(active, due, "id"), due, ["id"], nearly_unique=True)
+
+
 def pending_messages(
     ledger: DataFrame,
     journal: DataFrame,
@@ -52,19 +74,12 @@ def pending_messages(
     debit_type: str = RIDE_TYPE,
 ) -> DataFrame:
     """The six values to export for each of the :func:`pending_rows`."""
-    return flag_flat_fare_rides(pending_rows(ledger, journal), wallets, debit_type).select(
-        F.col("id").cast("string").alias("doc_no"),
-        F.col("date_of").alias("value_date"),
-        exported_amount(fare).alias("credit_value"),
-        "tran_type",
-        "debit_wallet_no",
-        "credit_wallet_no",
-    )
+    return _as_messages(pending_rows(ledger, journal), wallets, fare, debit_type)
 
 
 def batch_messages(
     ledger: DataFrame,
-    journal: DataFrame,
+    exported_ids: DataFrame,
     wallets: DataFrame,
     cutoff: datetime,
     fare: Decimal,
@@ -72,5 +87,16 @@ def batch_messages(
 ) -> DataFrame:
     """The journal rows of a new batch: all pending messages up to ``cutoff``, however old."""
     due = ledger.where(F.col("date_of") <= time_literal(cutoff))
-    messages = pending_messages(due, journal, wallets, fare, debit_type)
+    messages = _as_messages(unexported_rows(due, exported_ids), wallets, fare, debit_type)
     return messages.withColumn("batch_cutoff", time_literal(cutoff))
+
+
+def _as_messages(rows: DataFrame, wallets: DataFrame, fare: Decimal, debit_type: str) -> DataFrame:
+    return flag_flat_fare_rides(rows, wallets, debit_type).select(
+        F.col("id").cast("string").alias("doc_no"),
+        F.col("date_of").alias("value_date"),
+        exported_amount(fare).alias("credit_value"),
+        "tran_type",
+        "debit_wallet_no",
+        "credit_wallet_no",
+    )

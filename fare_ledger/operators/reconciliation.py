@@ -12,8 +12,10 @@ from fare_ledger.operators.joins import (
     absent_from,
     count_matches,
     flag_presence,
+    look_up_in_buckets,
     lookup,
     narrow_to_batch,
+    narrow_to_ranges,
     present_in,
     repeat_rows,
 )
@@ -46,10 +48,17 @@ def findings(
     checked: DataFrame, ledger: DataFrame, mapping: CardMapping, debit_type: str = RIDE_TYPE
 ) -> DataFrame:
     """The checked records that need attention: the unmatched operations and every reject."""
-    candidates = checked.where("position IS NOT NULL OR reason IS NOT NULL")
-    keyed = with_ledger_keys(candidates, mapping, debit_type)
-    rejects_unkeyed = keyed.withColumn("base_id", F.expr("IF(reason IS NULL, base_id, NULL)"))
-    return unmatched(rejects_unkeyed, ledger).select(*checked.columns)
+    return unmatched(_keyed_records(checked, mapping, debit_type), ledger).select(*checked.columns)
+
+
+def findings_by_keys(
+    checked: DataFrame, ledger_keys: DataFrame, mapping: CardMapping, debit_type: str = RIDE_TYPE
+) -> DataFrame:
+    """:func:`findings` by a stored ledger's bucketed keys, which no number of files shuffles."""
+    keyed = materialize(_keyed_records(checked, mapping, debit_type))
+    nearby = narrow_to_ranges(keyed_ledger(ledger_keys), keyed, "base_id")
+    matched = look_up_in_buckets(keyed, nearby, "semi")
+    return lookup(keyed, matched, MATCH_KEYS, "left_anti").select(*checked.columns)
 
 
 def batch_findings(
@@ -209,3 +218,10 @@ def amount_differences(
         .withColumnsRenamed({"base_id": "id", "value_date": "date_of"})
         .drop("flat_fare")
     )
+
+
+def _keyed_records(checked: DataFrame, mapping: CardMapping, debit_type: str) -> DataFrame:
+    """The operations with their ledger keys, and the rejects with keys that match nothing."""
+    candidates = checked.where("position IS NOT NULL OR reason IS NOT NULL")
+    keyed = with_ledger_keys(candidates, mapping, debit_type)
+    return keyed.withColumn("base_id", F.expr("IF(reason IS NULL, base_id, NULL)"))

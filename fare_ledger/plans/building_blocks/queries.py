@@ -94,9 +94,10 @@ def time_range_filter(
     *,
     start: datetime = defaults.PERIOD_START,
     end: datetime = defaults.PERIOD_END,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Keep the ledger rows of a period that is closed at both ends."""
-    return deactivation.in_period(Tables(spark, data_dir).ledger, start, end)
+    return Tables(spark, data_dir, ledger_dir).ledger_between(start, end)
 
 
 def like_escape(spark: SparkSession, data_dir: str) -> DataFrame:

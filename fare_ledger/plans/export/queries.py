@@ -154,13 +154,15 @@ def wallet_lookup(
     cutoff: datetime = datetime(2017, 7, 3, 23, 59, 59),
     tran_type: str = RIDE_TYPE,
     wallet_no: str = defaults.BUSIEST_CARRIER,
+    journal_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write one batch's history feed and list its records of one type credited to one wallet.
 
     The whole feed stays in ``out_dir``, and the amounts are returned as it spells them.
     """
-    batch = Tables(spark, data_dir).journal.where(F.col("batch_cutoff") == time_literal(cutoff))
+    journal = Tables(spark, data_dir, journal_dir=journal_dir).journal
+    batch = journal.where(F.col("batch_cutoff") == time_literal(cutoff))
     path = _write_named_feed(feed_content.history_entries(batch), HISTORY_FEED, cutoff, out_dir)
     records = read_feed(spark, path, HISTORY_FEED)
     found = records.where(feed_content.credited_to(wallet_no, tran_type))

@@ -1,17 +1,19 @@
-"""Queries that read, load and correct the ledger."""
+"""Queries that read, load and correct the ledger.
+
+``ledger_dir`` names a store whose corrected ledger takes the place of the input table.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fare_ledger.jobs import corrections, loads
 from fare_ledger.operators import deactivation, ledger_checks
 from fare_ledger.plans import defaults
-from fare_ledger.schemas import TABLES
 from fare_ledger.sources.statements import run_statement
 from fare_ledger.sources.store import Store
 from fare_ledger.sources.tables import LEDGER, Tables
@@ -46,25 +48,29 @@ def deactivate_card(
     card_num: str = defaults.POOLED_CARD,
     date_from: str = "01.05.2017",
     date_to: str = "01.06.2017",
+    dry_run: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Soft-delete one card's rows of a period, and return the ledger as newly stored.
 
-    Corrections that were committed to ``out_dir`` earlier stay in force.
+    Corrections that were committed to ``out_dir`` earlier stay in force. A ``dry_run`` stores
+    nothing, and returns the hit and collateral rows that would change.
     """
+    job = corrections.preview_deactivation if dry_run else corrections.apply_deactivation
     store = Store(spark, out_dir or new_folder(spark, "ledger"))
-    ledger = corrections.current_ledger(Tables(spark, data_dir), store)
-    return corrections.apply_deactivation(ledger, store, card_num, date_from, date_to)
+    return job(Tables(spark, data_dir).ledger, store, card_num, date_from, date_to)
 
 
 def deactivate_cards_bulk(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, dry_run: bool = False, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply all deactivation requests in one update, and return the ledger as newly stored."""
-    tables = Tables(spark, data_dir)
-    store = Store(spark, out_dir or new_folder(spark, "ledger"))
-    ledger = corrections.current_ledger(tables, store)
-    return corrections.apply_requests(ledger, tables.requests, store)
+    """Apply all deactivation requests in one update, and return the ledger as newly stored.
+
+    A ``dry_run`` stores nothing, and returns the hit and collateral rows that would change.
+    """
+    job = corrections.preview_requests if dry_run else corrections.apply_requests
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir or new_folder(spark, "ledger"))
+    return job(tables.ledger, tables.requests, store)
 
 
 def deactivation_undo(
@@ -80,25 +86,49 @@ def deactivation_undo(
     The requests are first applied to a stored ledger, unless ``out_dir`` has that already. Returns
     the final ledger, in which ``restored`` marks the rows that got their earlier flag back.
     """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir or new_folder(spark, "ledger"))
+    if not corrections.has_taken_requests(store):
+        corrections.apply_requests(tables.ledger, tables.requests, store)
+    return corrections.revoke_requests(Store(spark, store.root), _made_on(first_day, last_day))
+
+
+def correction_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2017, 8, 14),
+    last_day: date = date(2017, 8, 20),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Correct one stored ledger in four runs, and return the record of every flag they changed.
+
+    The runs apply the requests made up to ``last_day``, deactivate the pooled card's May, apply the
+    later requests, and revoke those made from ``first_day`` to ``last_day``. Each starts from what
+    the one before has committed, and repeating them adds nothing.
+    """
     tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "ledger")
-    store = Store(spark, out_dir)
-    if corrections.REQUESTS_IN_FORCE not in store:
-        ledger = corrections.current_ledger(tables, store)
-        corrections.apply_revocably(ledger, tables.requests, store)
-    mistaken = F.col("requested_at").cast("date").between(first_day, last_day)
-    restored = corrections.revoke_requests(Store(spark, out_dir), mistaken)
-    return restored.select(*TABLES["card_ledger"], "restored")
+    is_late = F.col("requested_at").cast("date") > last_day
+    early, late = tables.requests.where(~is_late), tables.requests.where(is_late)
+    corrections.apply_requests(tables.ledger, early, Store(spark, out_dir))
+    deactivate_card(spark, data_dir, out_dir=out_dir)
+    corrections.apply_requests(tables.ledger, late, Store(spark, out_dir))
+    corrections.revoke_requests(Store(spark, out_dir), _made_on(first_day, last_day))
+    return Store(spark, out_dir).read(corrections.HISTORY)
 
 
-def deactivation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def deactivation_preview(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None
+) -> DataFrame:
     """Show what each request would hit, and how much of it is exported, without changing it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir)
     return deactivation.preview_requests(tables.requests, tables.ledger, tables.journal)
 
 
-def deactivation_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
+def deactivation_collateral(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None
+) -> DataFrame:
     """Find the rows that the requests would switch off only for sharing an id with a hit."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, ledger_dir)
     return deactivation.collateral_rows(tables.ledger, tables.requests)
 
 
@@ -136,3 +166,7 @@ def parameterized_ledger_query(
         for number, values in enumerate(bindings, start=1)
     )
     return reduce(DataFrame.unionByName, results)
+
+
+def _made_on(first_day: date, last_day: date) -> Column:
+    return F.col("requested_at").cast("date").between(first_day, last_day)

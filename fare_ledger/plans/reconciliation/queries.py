@@ -179,12 +179,16 @@ def _discrepancies(
     store = Store(tables.spark, out_dir or new_folder(tables.spark, "reconciliation"))
     cards = _card_mapping(tables, card_rule)
     files = read_documents(tables.spark, feeds_dir) if feeds_dir else tables.files
-    if files_like is None:
-        found = reconciliation.findings(check_records(files), tables.ledger, cards, debit_type)
-        return store_findings(found, store, strict), tables.journal
-    files = files.where(F.col("file_name").like(files_like))
-    if files.isEmpty():
-        raise ValueError(f"no file is named like {files_like!r}, so nothing was reconciled")
-    found = reconciliation.batch_findings(check_records(files), tables.ledger, cards, debit_type)
-    unmatched = store_findings(found, store, strict)
-    return unmatched, narrow_to_batch(tables.journal, unmatched, "doc_no")
+    if files_like is not None:
+        files = files.where(F.col("file_name").like(files_like))
+        if files.isEmpty():
+            raise ValueError(f"no file is named like {files_like!r}, so nothing was reconciled")
+    checked, is_batch = check_records(files), bool(feeds_dir) or files_like is not None
+    if tables.ledger_dir:
+        found = reconciliation.findings_by_keys(checked, tables.ledger_keys, cards, debit_type)
+    elif is_batch:
+        found = reconciliation.batch_findings(checked, tables.ledger, cards, debit_type)
+    else:
+        found = reconciliation.findings(checked, tables.ledger, cards, debit_type)
+    unmatched, journal = store_findings(found, store, strict), tables.journal
+    return unmatched, narrow_to_batch(journal, unmatched, "doc_no") if is_batch else journal

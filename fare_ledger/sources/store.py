@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from fare_ledger.operators.joins import narrow_to_batch, present_in, unpartitioned
+from fare_ledger.operators.joins import narrow_to_batch, present_in, thinned_keys, unpartitioned
+from fare_ledger.sources.buckets import buckets_for, read_buckets, write_buckets
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.workspace import verbatim
 
@@ -27,6 +28,8 @@ CHANGES_PER_MERGE = 16
 # Set in rows that only supersede others, and that readers never see.
 _MARKER = "only_clears_key"
 
+_NEW_TABLE = {"versions": [], "keys": [], "partition_by": [], "buckets": 0, "few_updates": False}
+
 
 class Store:
     """The tables of one folder, and the job's ``progress``, as of the latest commit."""
@@ -94,54 +97,75 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self.tables.pop(name, None)
-        return self._add(name, rows)
+        return self._add(name, rows, self.tables.get(name, _NEW_TABLE) | {"versions": []})
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._add(name, rows, partition_by=partition_by)
+        """Add ``rows`` to the table, which keeps the partition columns that it began with."""
+        new_table = _NEW_TABLE | {"partition_by": partition_by}
+        return self._add(name, rows, self.tables.get(name, new_table))
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        cleared: DataFrame | None = None,
+        are_few: bool = False,
     ) -> DataFrame:
         """Let ``rows`` supersede all stored rows with the same keys, null being a key too.
 
         The keys in ``cleared`` lose their stored rows even if they get no new ones. Only these rows
-        and keys are written, so the cost follows the change and not the table.
+        and keys are written, so the cost follows the change and not the table. A caller who has
+        counted that the keys of all updates so far ``are_few`` lets readers broadcast them.
         """
         if cleared is not None:
             markers = cleared.select(*keys, F.lit(True).alias(_MARKER))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        return self._add(name, rows, keys=keys)
+        table = self.tables.get(name, _NEW_TABLE) | {"keys": keys, "few_updates": are_few}
+        return self._add(name, rows, table, supersedes=True)
+
+    def add_keys(self, name: str, keys: DataFrame) -> None:
+        """Add the rows without nulls to a set in hash buckets, which joins never have to shuffle.
+
+        A set that has outgrown its buckets twice over is dealt into more of them.
+        """
+        table = self.tables.get(name, _NEW_TABLE)
+        all_keys = keys.union(_scan(self._store, name, table)) if table["versions"] else keys
+        if (needed := buckets_for(all_keys)) > 2 * table["buckets"]:
+            keys, table = all_keys, _NEW_TABLE | {"buckets": needed}
+        self._write(name, thinned_keys(keys.dropna(), keys.columns, nearly_unique=True), table)
 
     def merge_small_changes(self) -> None:
         """Rewrite as one the latest changes of each table that has gathered enough of a kind."""
         for name, table in list(self.tables.items()):
             while older := table["versions"][:-CHANGES_PER_MERGE]:
                 latest = table["versions"][-CHANGES_PER_MERGE:]
-                merges = latest[0]["merges"]
-                if merges != latest[-1]["merges"]:
+                (supersedes, merges), *others = {(v["supersedes"], v["merges"]) for v in latest}
+                if others:
                     break
                 rows = _scan(self._store, name, table | {"versions": latest}, with_markers=True)
-                self.tables[name] = table | {"versions": older}
-                self._add(name, rows, table["keys"], table["partition_by"], merges + 1)
+                self._write(name, rows, table | {"versions": older}, supersedes, merges + 1)
                 table = self.tables[name]
 
-    def _add(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        merges: int = 0,
-    ) -> DataFrame:
-        version = {"commit": self._number, "attempt": uuid.uuid4().hex, "merges": merges}
-        rows.write.partitionBy(*partition_by).parquet(_version_folder(self._store, name, version))
-        schema = rows.drop(_MARKER).schema.jsonValue()
-        table = {"schema": schema, "keys": keys, "partition_by": partition_by}
-        earlier = self.tables[name]["versions"] if name in self.tables else []
-        self.tables[name] = table | {"versions": [*earlier, version]}
-        return _scan(self._store, name, table | {"versions": [version]})
+    def _add(self, name: str, rows: DataFrame, table: dict, supersedes: bool = False) -> DataFrame:
+        self._write(name, rows, table, supersedes)
+        table = self.tables[name]
+        return _scan(self._store, name, table | {"versions": table["versions"][-1:]})
+
+    def _write(
+        self, name: str, rows: DataFrame, table: dict, supersedes: bool = False, merges: int = 0
+    ) -> None:
+        version = {"commit": self._number, "attempt": uuid.uuid4().hex}
+        version |= {"supersedes": supersedes, "merges": merges}
+        folder = f"{self._store.root}/{name}/{_folder_of(version)}"
+        if table["buckets"]:
+            write_buckets(rows, folder, table["buckets"])
+        else:
+            rows.write.partitionBy(*table["partition_by"]).parquet(folder)
+        self.tables[name] = table | {
+            "schema": rows.drop(_MARKER).schema.toNullable().jsonValue(),
+            "versions": [*table["versions"], version],
+        }
 
 
 def _scan(
@@ -152,28 +176,33 @@ def _scan(
     with_markers: bool = False,
 ) -> DataFrame:
     schema, keys, versions = StructType.fromJson(table["schema"]), table["keys"], table["versions"]
+    root = f"{store.root}/{name}"
+    if buckets := table["buckets"]:
+        return read_buckets(store.spark, root, [*map(_folder_of, versions)], schema, buckets)
     columns = schema.fieldNames()
     schema.add(_MARKER, "boolean").add("commit", "long").add("attempt", "string")
-    rows = (
-        store.spark.read.schema(schema)
-        .option("basePath", f"{store.root}/{name}")
-        .parquet(*(verbatim(_version_folder(store, name, version)) for version in versions))
-    )
+
+    def rows_of(some: list[dict]) -> DataFrame:
+        reader = store.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(verbatim(f"{root}/{_folder_of(version)}") for version in some))
+
+    rows = rows_of(versions)
     if keys_of is not None:
         if isinstance(schema[keys[0]].dataType, IntegralType):
             rows = narrow_to_batch(rows, keys_of, keys[0])
         rows = present_in(rows, keys_of, keys)
-    if keys and len(versions) > 1:
-        updates = rows.where(F.col("commit") > versions[0]["commit"])
-        latest = updates.groupBy(*keys).agg(F.max("commit").alias("latest"))
+    if updates := [version for version in versions[1:] if version["supersedes"]]:
+        is_update = F.col("commit").isin([version["commit"] for version in updates])
+        updated = rows_of(updates) if keys_of is None else rows.where(is_update)
+        latest = updated.groupBy(*keys).agg(F.max("commit").alias("latest"))
+        latest = F.broadcast(latest) if table["few_updates"] else unpartitioned(latest)
         same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
         superseded = F.expr(f"{same_keys} AND old.commit < new.latest")
-        old, new = unpartitioned(rows).alias("old"), unpartitioned(latest).alias("new")
-        rows = old.join(new, superseded, "left_anti")
+        rows = unpartitioned(rows).alias("old").join(latest.alias("new"), superseded, "left_anti")
     if with_markers:
         return rows.selectExpr(*columns, _MARKER)
     return (rows.where(F.isnull(_MARKER)) if keys else rows).selectExpr(*columns)
 
 
-def _version_folder(store: Store, name: str, version: dict) -> str:
-    return f"{store.root}/{name}/commit={version['commit']}/attempt={version['attempt']}"
+def _folder_of(version: dict) -> str:
+    return f"commit={version['commit']}/attempt={version['attempt']}"

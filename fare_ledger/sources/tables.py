@@ -1,17 +1,24 @@
 """The input tables, stored as ``<folder>/<name>.parquet``, and the versions that jobs keep."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fare_ledger.operators.deactivation import in_period
 from fare_ledger.schemas import TABLES, ddl
-from fare_ledger.sources.store import Store
+from fare_ledger.session import concurrently
+from fare_ledger.sources.store import Change, Store
 from fare_ledger.workspace import verbatim
 
 LEDGER = "ledger"
 OPENING_JOURNAL = "opening_journal"
 MESSAGES = "messages"
 
+# Bucketed sets: the ledger's ids with their times and cards, and the ids that a journal holds.
+LEDGER_KEYS = "ledger_keys"
+EXPORTED_IDS = "exported_ids"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -49,6 +56,21 @@ def read_feed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(spark.sparkContext.defaultParallelism, "file_name")
 
 
+def add_to_ledger(
+    change: Change, rows: DataFrame, keys_of: DataFrame, period: str = "value_month"
+) -> DataFrame:
+    """Append rows in stored form to a ledger, which is partitioned by ``period`` if it is new.
+
+    ``keys_of`` is whatever gives the same ids, times and cards with the least work.
+    """
+    written, _ = concurrently(
+        rows.sparkSession,
+        lambda: change.append(LEDGER, rows, [period]),
+        lambda: change.add_keys(LEDGER_KEYS, keys_of.select("id", "date_of", "card_num")),
+    )
+    return written
+
+
 def read_ledger(store: Store) -> DataFrame:
     """A stored ledger, without the columns that the job which keeps it has added."""
     return store.read(LEDGER).select(*TABLES["card_ledger"])
@@ -83,6 +105,16 @@ class Tables:
             return read_ledger(Store(self.spark, self.ledger_dir))
         return read_table(self.spark, self.folder, "card_ledger")
 
+    def ledger_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a period, both ends included. Of a stored ledger no other days are read."""
+        rows = Store(self.spark, self.ledger_dir).read(LEDGER) if self.ledger_dir else self.ledger
+        return in_period(rows, start, end).select(*TABLES["card_ledger"])
+
+    @property
+    def ledger_keys(self) -> DataFrame:
+        """The bucketed keys of the ledger in ``ledger_dir``."""
+        return Store(self.spark, self.ledger_dir).read(LEDGER_KEYS)
+
     @property
     def journal(self) -> DataFrame:
         if self.journal_dir:

@@ -1,26 +1,21 @@
 """Streams over arriving ledger rows and deactivation requests."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fare_ledger.functions.amounts import total
-from fare_ledger.jobs.corrections import INVALID_REQUESTS
-from fare_ledger.operators.deactivation import (
-    hit_ids,
-    invalid_requests,
-    on_requested_days,
-    request_hits,
-)
-from fare_ledger.operators.joins import lookup, narrow_to_batch
+from fare_ledger.jobs.corrections import add_requests
+from fare_ledger.operators.deactivation import in_stored_form
+from fare_ledger.operators.joins import narrow_to_batch
 from fare_ledger.operators.messages import journaled_ids, pending_messages, with_ledger_id
 from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
-from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.tables import LEDGER, read_ledger
+from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger
 from fare_ledger.streaming.sinks import merge_into_store
 
 OUTBOX = "outbox"
@@ -93,22 +88,14 @@ def apply_arriving_requests(
     """Apply requests to the folder's ledger, which starts as a copy of ``ledger``.
 
     The copy is in order of day and id. A batch reads the days that it asks for and the ids that it
-    hits, writes only those rows, and sets its invalid requests aside.
+    hits, and is a run of corrections like any other, which can be revoked.
     """
-    in_order = ledger.withColumn("value_day", F.expr("date(date_of)")).orderBy("value_day", "id")
-    Store(ledger.sparkSession, folder).seed(LEDGER, in_order)
-
-    def apply(batch: DataFrame, store: Store, change: Change) -> None:
-        current = store.read(LEDGER)
-        ids = hit_ids(request_hits(on_requested_days(current, batch), batch))
-        affected = lookup(narrow_to_batch(current, ids, "id"), ids, ["id"], "left_semi")
-        concurrently(
-            store.spark,
-            lambda: change.upsert(LEDGER, affected.withColumn("d", F.lit(1)), ["id"]),
-            lambda: change.upsert(INVALID_REQUESTS, invalid_requests(batch), ["request_id"]),
-        )
-
-    return merge_into_store(requests, folder, apply)
+    store = Store(ledger.sparkSession, folder)
+    if LEDGER not in store:
+        in_order = in_stored_form(ledger).orderBy("value_month", "value_day", "id")
+        with store.commit() as change:
+            add_to_ledger(change, in_order, keys_of=ledger)
+    return merge_into_store(requests, folder, partial(add_requests, ledger))
 
 
 def stored_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,6 +126,30 @@ def final_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def shuffled_scans(result):
+    """The paths of the scans whose rows are shuffled or broadcast before they are joined to others.
+
+    A broadcast join leaves its other side's rows where they are, so it does not count as a join.
+    """
+
+    def walk(node, is_moved):
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec" and is_moved:
+            yield node.relation().location().rootPaths().mkString(" ")
+        if name == "AdaptiveSparkPlanExec":
+            children = [node.executedPlan()]
+        elif name.endswith("QueryStageExec"):
+            children = [node.plan()]
+        else:
+            children = map(node.children().apply, range(node.children().size()))
+        is_moved = name.endswith("ExchangeExec") or (is_moved and name != "SortMergeJoinExec")
+        for child in children:
+            yield from walk(child, is_moved)
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan(), False))
+
+
 def data_files(folder):
     """The visible files below a folder, with their bytes and times of change."""
     return {

@@ -12,7 +12,8 @@ from fare_ledger.operators.records import check_records, parse_operations
 from fare_ledger.plans import defaults
 from fare_ledger.plans.reconciliation.queries import keyed_operations
 from fare_ledger.sources.tables import Tables
-from tests.support import bag, final_plan, tuples
+from fare_ledger.workspace import materialize
+from tests.support import bag, final_plan, shuffled_scans, tuples
 
 
 @pytest.fixture
@@ -88,7 +89,8 @@ def test_a_batch_is_broadcast_only_up_to_a_counted_size(spark, as_if_large, monk
     table = spark.range(100)
     narrowed = joins.narrow_to_batch(table, spark.range(3), "id")
     assert narrowed.count() == 3 and "hashpartitioning" not in final_plan(narrowed)
-    assert joins.narrow_to_batch(table, spark.range(4), "id") is table
+    by_ranges = joins.narrow_to_batch(table, spark.range(4), "id")
+    assert by_ranges.count() == 4 and "Exchange" not in final_plan(by_ranges)
 
 
 def test_a_single_deactivation_filters_in_the_scan(tables, configure):
@@ -103,7 +105,9 @@ def test_few_hits_update_a_large_ledger_without_a_shuffle(tables, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     period = defaults.PERIOD_START, defaults.PERIOD_END
     hits = deactivation.card_hits(tables.ledger, defaults.POOLED_CARD, *period)
-    assert "hashpartitioning" not in final_plan(deactivation.deactivate(tables.ledger, hits))
+    ledger = deactivation.in_stored_form(tables.ledger)
+    updated = deactivation.deactivate(ledger, materialize(hits.select(*deactivation.HIT)), 1)
+    assert not any("card_ledger" in scan for scan in shuffled_scans(updated))
 
 
 def test_only_a_narrow_scan_of_documents_is_shuffled(tables, configure):

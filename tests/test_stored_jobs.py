@@ -14,7 +14,7 @@ from fare_ledger.sources import feeds
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.store import Store
-from fare_ledger.sources.tables import LEDGER, Tables
+from fare_ledger.sources.tables import LEDGER, Tables, read_ledger
 from tests.support import (
     assert_matches_sql,
     at,
@@ -88,7 +88,7 @@ def test_rows_that_land_in_the_last_loaded_second_are_not_lost(spark, reopen):
     first, second, mark = ledger_row(1), ledger_row(2), at("2017-08-30 09:00")
     for rows, until in [([first], mark), ([first] * 2, mark), ([first, first, second], LATER)]:
         assert loads.load_ledger(frame(spark, "card_ledger", rows), reopen(), until)
-        stored = reopen().read(LEDGER).drop("value_day")
+        stored = read_ledger(reopen())
         assert bag(tuples(stored)) == bag(row.values() for row in rows)
 
 
@@ -195,15 +195,17 @@ def test_revoking_needs_only_the_store_and_spares_other_deactivations(spark, reo
         for day in (1, 2)
     ]
     ledger = frame(spark, "card_ledger", rows)
-    corrections.apply_revocably(ledger, frame(spark, "deactivation_requests", requests), reopen())
+    corrections.apply_requests(ledger, frame(spark, "deactivation_requests", requests), reopen())
     for _ in range(2):
         restored = corrections.revoke_requests(reopen(), F.col("request_id") == 1)
         assert bag(tuples(restored, "id", "d", "restored")) == bag(
             [(1, 0, True), (1, None, True), (1, 1, False), (2, 1, False), (3, 0, False)]
         )
     corrections.apply_deactivation(ledger, reopen(), "C1", "01.07.2017", "02.07.2017")
-    with pytest.raises(ValueError, match="no record"):
-        corrections.revoke_requests(reopen(), F.lit(True))
+    still_off = corrections.revoke_requests(reopen(), F.col("request_id") == 2)
+    assert set(tuples(still_off, "d")) == {(1,)}
+    undone = corrections.revoke_requests(reopen(), F.lit(True)).drop("restored")
+    assert bag(tuples(undone)) == bag(tuples(ledger))
 
 
 def test_a_repair_loses_no_row_and_needs_no_second_one(tables, reopen):
