@@ -1,12 +1,14 @@
-"""An operator's working day, in which each job builds on what the one before has stored."""
+"""An operator's routines, in which each job builds on what the one before has stored."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fare_ledger.functions.feed_names import feed_name_at
 from fare_ledger.functions.times import cutoff_of
+from fare_ledger.functions.wallets import RIDE_TYPE
+from fare_ledger.jobs.carrier_statements import issue_statements, read_statements, records_of_month
 from fare_ledger.operators.joins import count_matches, flag_presence, narrow_to_batch
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger, with_ledger_keys
 from fare_ledger.operators.records import parse_operations
@@ -59,3 +61,30 @@ def correct_export_reconcile(
     return count_matches(checked, messages, ["doc_no"], "journal_rows").select(
         "feed_name", *OPERATION_COLUMNS, "matched", "journal_rows"
     )
+
+
+def carrier_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: date = defaults.CUTOFF.date(),
+    tran_type: str = RIDE_TYPE,
+    fare: str = "19",
+    journal_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Close a month, and give each carrier a statement of the rides that its feeds credit to it.
+
+    ``month`` is any of its days. Its last export is run first, unless ``journal_dir`` names a store
+    that has it. The feeds of the committed batches go to ``<out_dir>/history`` and the statements
+    to ``<out_dir>/statements``. Returns every listed record as read back.
+    """
+    out_dir = out_dir or new_folder(spark, "month")
+    if journal_dir is None:
+        next_month = (month.replace(day=1) + timedelta(days=31)).replace(day=1)
+        run_time = datetime.combine(next_month, defaults.RUN_TIME.time())
+        export.daily_export(spark, data_dir, run_time=run_time, fare=fare, out_dir=out_dir)
+    tables = Tables(spark, data_dir, journal_dir=journal_dir or f"{out_dir}/journal")
+    records = records_of_month(tables.journal, month, f"{out_dir}/history")
+    issue_statements(records, tables.merchants, month, tran_type, f"{out_dir}/statements")
+    return read_statements(spark, f"{out_dir}/statements", month)
