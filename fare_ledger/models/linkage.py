@@ -4,35 +4,26 @@ Nobody labels such links, but every matched operation is one. The model learns f
 these, after spoiling their keys in every combination, how far each pattern of agreement can be
 trusted.
 
-The ledger is searched along several *routes*, each a set of values that may have survived. Every
-row that shares a route's values with the operation is compared with it, however far away in time.
-The looser routes lead only to rows that no operation accounts for. Rows that agree with an
-operation in just the same way form a *class*, which is counted and scored once.
-
-A route costs its operations times its rows, so a busy one is spread over tasks in blocks of rows.
+Ledger rows that agree with an operation in just the same way form a *class*, which is counted by
+:mod:`~fare_ledger.models.agreement` and scored once. Every candidate is in a class, however far
+away in time.
 """
 
-from collections.abc import Iterator
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fare_ledger.functions.times import seconds_between
 from fare_ledger.functions.wallets import card_side_wallet, counterparty_wallet
-from fare_ledger.models.banded import crossed, fit_odds, magnitude, positive_probability
+from fare_ledger.models import agreement
+from fare_ledger.models.banded import crossed, fit_odds, positive_probability
 from fare_ledger.operators.joins import count_matches, flag_presence, lookup
 from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger
 from fare_ledger.operators.records import RECORD_KEY
 from fare_ledger.workspace import materialize
 
-FIRM_ROUTES = (("base_id",), ("card_digits", "counterparty"), ("wallet", "counterparty"))
-LOOSE_ROUTES = (("card_digits",), ("wallet",), ("counterparty",))
 FEATURES = ["keys_agreeing", "by_time", "by_amount", "by_id", "by_card", "by_rival_operations"]
 
-_ROUTES = FIRM_ROUTES + LOOSE_ROUTES
-_COMPARED = [*MATCH_KEYS, "card_digits", "credit_value", "tran_type", "wallet", "counterparty"]
-_ROWS_PER_BLOCK = 256
+_COMPARED = [*MATCH_KEYS, "credit_value", "tran_type", "wallet", "counterparty"]
 
 
 def link_unmatched(
@@ -42,14 +33,14 @@ def link_unmatched(
     threshold: float = 0.5,
     labelled_operations: int = 10_000,
 ) -> DataFrame:
-    """Each unmatched operation with its likeliest ledger row, if any route leads to one.
+    """Each unmatched operation with its likeliest ledger row, if it has one.
 
     ``probability`` is that row's among all rivals, so it is below a half where two are equally
     likely, and ``linked`` tells whether it reaches ``threshold``. ``differs_in`` lists the keys in
     which the two disagree. The model is fitted on at most ``labelled_operations`` matched ones.
-    Of equally likely rows, the one with the greatest id, time and card is shown.
+    ``candidates`` counts the rows that agree in the likeliest way; of several, none is shown.
     """
-    rows, keyed = _comparable(keyed_ledger(ledger)), _comparable(keyed)
+    rows, keyed = _with_sides(keyed_ledger(ledger)), _with_sides(keyed)
     operations = materialize(
         flag_presence(keyed.select(*RECORD_KEY, "doc_no", *_COMPARED), rows, MATCH_KEYS, "matched")
     )
@@ -58,32 +49,26 @@ def link_unmatched(
         operations.where("matched").orderBy(F.xxhash64(*RECORD_KEY)).limit(labelled_operations)
     )
     rows = count_matches(rows.select(*_COMPARED).distinct(), operations, MATCH_KEYS, "matches")
-    rows = count_matches(rows, labelled, MATCH_KEYS, "spoiled_matches").orderBy(*MATCH_KEYS)
-    # A number that rises with the keys is far cheaper to aggregate than the keys.
+    rows = count_matches(rows, labelled, MATCH_KEYS, "spoiled_matches")
     rows = materialize(rows.withColumn("mark", F.monotonically_increasing_id()))
-    probes = materialize(
-        _comparable_card(_spoil(labelled)).unionByName(lost, allowMissingColumns=True)
-    )
-    classes = _with_features(materialize(_classes(_pairs(probes, rows))))
+    probes = _spoil(labelled).unionByName(lost, allowMissingColumns=True)
+    probes = materialize(probes.withColumn("probe", F.monotonically_increasing_id()))
+    known = probes.select("probe", *RECORD_KEY, *MATCH_KEYS, "credit_value", "matched")
+    classes = lookup(agreement.count_classes(probes, rows), known, ["probe"])
+    classes = _with_features(materialize(classes))
     model = fit_odds(classes.where("matched"), FEATURES, penalty=1e-6, path=model_path)
     best = _best_links(model, classes.where("NOT matched"), rows)
     return lookup(lost.select(*RECORD_KEY, "doc_no"), best, RECORD_KEY).withColumns(
         {
             "probability": F.zeroifnull("probability"),
-            "linked": F.zeroifnull("probability") >= threshold,
+            "candidates": F.zeroifnull("candidates"),
+            "linked": F.col("candidates").eqNullSafe(1) & (F.col("probability") >= threshold),
         }
     )
 
 
-def _comparable(rows: DataFrame) -> DataFrame:
-    sides = {"wallet": card_side_wallet(), "counterparty": counterparty_wallet()}
-    return _comparable_card(rows.withColumns(sides))
-
-
-def _comparable_card(rows: DataFrame) -> DataFrame:
-    """Add ``card_digits``: the card as a number, which padding and lost zeros do not change."""
-    number = F.regexp_replace("card_num", r"\D", "").try_cast("bigint")
-    return rows.withColumn("card_digits", number.cast("string"))
+def _with_sides(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"wallet": card_side_wallet(), "counterparty": counterparty_wallet()})
 
 
 def _spoil(matched: DataFrame) -> DataFrame:
@@ -120,90 +105,21 @@ def _spoil(matched: DataFrame) -> DataFrame:
     )
 
 
-def _on_routes(rows: DataFrame, when_learning: str, when_linking: str) -> DataFrame:
-    """Each row once for every route whose values it has, with that route's number as ``way``.
-
-    Learning and linking have loose routes of their own, which a row takes under these conditions.
-    """
-
-    def routes(purpose: str, condition: str, kinds: tuple[tuple[str, ...], ...]) -> Iterator[str]:
-        for values in kinds:
-            way = _ROUTES.index(values)
-            is_open = " AND ".join([condition, *(f"{value} IS NOT NULL" for value in values)])
-            route = f"IF({is_open}, xxhash64('{purpose}', {way}, {', '.join(values)}), NULL)"
-            yield f"struct({way} AS way, {route} AS route)"
-
-    taken = [
-        *routes("firm", "true", FIRM_ROUTES),
-        *routes("learn", when_learning, LOOSE_ROUTES),
-        *routes("link", when_linking, LOOSE_ROUTES),
-    ]
-    return rows.selectExpr("*", f"inline(array({', '.join(taken)}))").where("route IS NOT NULL")
-
-
-def _pairs(probes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each probe with every ledger ``row`` on its routes, once however many of them they share."""
-    row = F.struct(*_COMPARED, "matches", "spoiled_matches", "mark").alias("row")
-    stops = _on_routes(rows, "matches = spoiled_matches", "matches = 0").select("route", row)
-    sizes = stops.groupBy("route").agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"))
-    routed = materialize(
-        lookup(_on_routes(probes, "matched", "NOT matched"), sizes, ["route"], "inner")
-    )
-    stops = lookup(stops, routed.select("route", "blocks").distinct(), ["route"], "inner")
-    stops = stops.selectExpr("route", "pmod(xxhash64(row.mark), blocks) AS block", "row")
-    routed = routed.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-
-    # Small inputs make many pairs, so the tasks must not be merged by the size of their input.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = ["route", "block"]
-    routed, stops = (side.repartition(tasks, *place) for side in (routed, stops))
-    first_shared = " ".join(
-        f"WHEN {' AND '.join(f'{value} = row.{value}' for value in values)} THEN {way}"
-        for way, values in enumerate(_ROUTES)
-    )
-    return routed.join(stops.hint("merge"), place).where(f"way = CASE {first_shared} END")
-
-
-def _classes(pairs: DataFrame) -> DataFrame:
-    """For each probe and way of agreeing with it: the number of such ``rivals`` and the last one.
-
-    ``label`` tells whether a spoiled probe's true row is among them.
-    """
-    same = {f"same_{column}": F.col(column) == F.col(f"row.{column}") for column in _COMPARED}
-    time_gap = F.abs(seconds_between(F.col("value_date"), F.col("row.value_date")))
-    id_gap = F.expr("abs(double(base_id) - row.base_id)")
-    agreement = same | {
-        "time_band": magnitude(time_gap),
-        "id_band": magnitude(F.least(id_gap, F.lit(1e6)), base=10.0),
-        "card_edits": F.levenshtein("card_digits", "row.card_digits", 2),
-        "is_taken": F.expr("row.matches > IF(matched, row.spoiled_matches, 0)"),
-    }
-    is_true = " AND ".join(f"truth.{key} <=> row.{key}" for key in MATCH_KEYS)
-    return (
-        pairs.withColumns(agreement)
-        .groupBy(*RECORD_KEY, *MATCH_KEYS, "credit_value", "matched", *agreement)
-        .agg(
-            F.count("*").alias("rivals"),
-            F.max("row.mark").alias("mark"),
-            F.expr(f"max(int({is_true})) AS label"),
-        )
-    )
-
-
 def _with_features(classes: DataFrame) -> DataFrame:
-    keys = ["same_base_id", "same_value_date", "same_card_digits OR same_wallet"]
+    holder = agreement.CARD | agreement.WALLET
+    keys = [f"pattern & {agreement.ID} != 0", "time_band = 0", f"pattern & {holder} != 0"]
 
     def by(*bands: str) -> Column:
-        return crossed(*(F.expr(key).eqNullSafe(True) for key in keys), *map(F.expr, bands))
+        return crossed(*map(F.expr, [*keys, *bands]))
 
     return classes.withColumns(
         {
-            "keys_agreeing": by("same_counterparty", "same_tran_type"),
+            "keys_agreeing": by(f"pattern & {agreement.COUNTERPARTY}"),
             "by_time": by("time_band"),
-            "by_amount": by("same_credit_value", "credit_value % 0.5 = 0"),
+            "by_amount": by(f"pattern & {agreement.TERMS}", "credit_value % 0.5 = 0"),
             "by_id": by("id_band"),
-            "by_card": by("card_edits", "same_wallet"),
-            "by_rival_operations": by("is_taken"),
+            "by_card": by(f"pattern & {holder | agreement.LOOKALIKE}"),
+            "by_rival_operations": by(f"pattern & {agreement.TAKEN}"),
         }
     )
 
@@ -213,25 +129,25 @@ def _best_links(model: PipelineModel, classes: DataFrame, rows: DataFrame) -> Da
 
     The rows of a class in turn share its odds equally.
     """
-    names = {"base_id": "id", "value_date": "time", "card_num": "card"}
-    differing = (F.expr(f"IF(same_{key}, NULL, '{name}')") for key, name in names.items())
     odds = positive_probability() / F.greatest(1 - positive_probability(), F.lit(1e-9))
-    link = F.struct(
-        F.expr("odds / rivals"), "mark", F.concat_ws(",", *differing).alias("differs_in")
-    )
-    share = F.expr("max(odds / rivals) / (1 + sum(odds))")
+    link = F.struct(F.expr("odds / count"), "pattern", "time_band", "id_band", "count", "mark")
+    share = F.expr("max(odds / count) / (1 + sum(odds))")
     best = (
         model.transform(classes)
         .withColumn("odds", odds)
-        .groupBy(*RECORD_KEY)
+        .groupBy(*RECORD_KEY, *MATCH_KEYS)
         .agg(F.max(link).alias("link"), share.alias("probability"))
-        .select(*RECORD_KEY, "probability", "link.mark", "link.differs_in")
+        .withColumn("mark", F.expr("IF(link.count = 1, link.mark, NULL)"))
     )
-    return lookup(best, rows.select("mark", *MATCH_KEYS), ["mark"], "inner").selectExpr(
+    names = {"base_id": "id", "value_date": "time", "card_num": "card"}
+    differing = ", ".join(f"IF({key} = row.{key}, NULL, '{name}')" for key, name in names.items())
+    shown = rows.select("mark", F.struct(*MATCH_KEYS).alias("row"))
+    return lookup(best, shown, ["mark"]).selectExpr(
         *RECORD_KEY,
         "probability",
-        "base_id AS ledger_id",
-        "value_date AS ledger_date_of",
-        "card_num AS ledger_card_num",
-        "differs_in",
+        "link.count AS candidates",
+        "row.base_id AS ledger_id",
+        "row.value_date AS ledger_date_of",
+        "row.card_num AS ledger_card_num",
+        f"IF(row IS NULL, NULL, concat_ws(',', {differing})) AS differs_in",
     )
