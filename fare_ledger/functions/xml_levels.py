@@ -88,7 +88,8 @@ def _is_overlong(tag: str) -> str:
     """An end tag, or one that repeats an attribute, is left for the parser to refuse."""
     all_differ = _let("names", _attributes(tag, 2), "size(array_distinct(names)) = size(names)")
     piece = f"pieces[{tag}.at]"
-    return f"octet_length({piece}) > {LONGEST_TAG} AND {piece} RLIKE r'\\A{_NAME}' AND {all_differ}"
+    has_attributes = rf"{piece} RLIKE r'\A{_NAME}\s'"
+    return f"octet_length({piece}) > {LONGEST_TAG} AND {has_attributes} AND {all_differ}"
 
 
 def _without_attributes(tag: str) -> str:

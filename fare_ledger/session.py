@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,5 +40,6 @@ def ship_with_tasks(module_name: str) -> None:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then give results or raise."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

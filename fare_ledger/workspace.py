@@ -105,7 +105,7 @@ class Scratch:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the intermediate tables that this thread has made in it.
+    """At the end of the block, remove the intermediate tables that were made in it.
 
     A result that is to outlive the block must be written to a path that was chosen before it.
     """

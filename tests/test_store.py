@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import SparkSession
 
+from fare_ledger.session import concurrently
 from fare_ledger.sources import store as store_module
 from fare_ledger.sources.store import Store
 from fare_ledger.workspace import Scratch, materialize, new_folder, shared_folder, temporary_tables
@@ -90,7 +91,7 @@ def test_scratch_tables_follow_the_sessions_settings_and_change_none(spark, conf
 def test_temporary_tables_go_and_a_result_stays(spark):
     path = new_folder(spark, "result")
     with temporary_tables(spark):
-        passing = materialize(spark.range(3))
+        [passing] = concurrently(spark, lambda: materialize(spark.range(3)))
         result = materialize(passing, path)
     assert not any(Path(urlparse(path).path).exists() for path in passing.inputFiles())
     assert result.count() == materialize(result).count() == 3

@@ -203,7 +203,7 @@ def test_revoking_needs_only_the_store_and_spares_other_deactivations(spark, reo
         )
     corrections.apply_deactivation(ledger, reopen(), "C1", "01.07.2017", "02.07.2017")
     still_off = corrections.revoke_requests(reopen(), F.col("request_id") == 2)
-    assert set(tuples(still_off, "d")) == {(1,)}
+    assert set(tuples(still_off, "id", "d")) == {(1, 1), (2, 1), (3, 0)}
     undone = corrections.revoke_requests(reopen(), F.lit(True)).drop("restored")
     assert bag(tuples(undone)) == bag(tuples(ledger))
 
