@@ -72,6 +72,7 @@ def issue_statements(
         .write.partitionBy("carrier")
         .json(f"{drafts.uri}/{name}")
     )
+    statements.create()
     statements.swap_in(name, drafts, name)
 
 

@@ -116,9 +116,9 @@ def revoke_requests(store: Store, revoked: Column) -> DataFrame:
         hits = deactivation.earliest_hits(as_before, orders.where("revoked_by IS NULL"))
         freed = absent_from(as_before.select("id").distinct(), change.replace(HITS, hits), ["id"])
         freed = materialize(freed)
-        restore = partial(deactivation.restore, ids=freed, run_no=run_no)
-        written = _write_ledger(ledger, freed, restore, store, change)
-        change.append(HISTORY, deactivation.restored_rows(written, run_no))
+        update = partial(deactivation.restore, ids=freed, run_no=run_no)
+        report = partial(deactivation.restored_rows, run_no=run_no)
+        _write_run(ledger, freed, update, report, store, change)
     restored = F.expr("changed_by IS NOT NULL AND d IS DISTINCT FROM 1").alias("restored")
     return store.read(LEDGER).select(*TABLES["card_ledger"], restored)
 
@@ -170,9 +170,8 @@ def _deactivate(
     def write_flags() -> None:
         stored_hits = change.append(HITS, hits.withColumn("run_no", F.lit(run_no)))
         update = partial(deactivation.deactivate, hits=stored_hits, run_no=run_no)
-        # The history is made from the rows as written, so the two cannot differ.
-        written = _write_ledger(ledger, stored_hits, update, store, change)
-        change.append(HISTORY, deactivation.deactivated_rows(written, stored_hits, run_no))
+        report = partial(deactivation.deactivated_rows, hits=stored_hits, run_no=run_no)
+        _write_run(ledger, stored_hits, update, report, store, change)
 
     concurrently(store.spark, write_flags, lambda: change.append(REQUESTS, numbered))
 
@@ -187,21 +186,29 @@ def _rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
     return present_in(narrow_to_batch(ledger, ids, "id"), ids, ["id"])
 
 
-def _write_ledger(
+def _write_run(
     ledger: DataFrame,
     ids: DataFrame,
     update: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
     store: Store,
     change: Change,
-) -> DataFrame:
-    """Store an update that touches only some ids. Usually just their rows have to be written."""
-    if LEDGER not in store:
-        return add_to_ledger(change, update(ledger), keys_of=ledger)
-    patched = store.progress.get("patched_ids", 0) + ids.count()
-    are_few = patched <= MAX_BROADCAST_KEYS
-    if are_few or patched <= MAX_PATCHED_SHARE * ledger.count():
-        change.progress["patched_ids"] = patched
-        rows = update(_rows_with_ids(ledger, ids)).hint("rebalance", "value_month")
-        return change.upsert(LEDGER, rows, ["id"], are_few=are_few)
+) -> None:
+    """Store an update of some ids and its history. Usually just their rows have to be written."""
+    if LEDGER in store:
+        patched = store.progress.get("patched_ids", 0) + ids.count()
+        are_few = patched <= MAX_BROADCAST_KEYS
+        if are_few or patched <= MAX_PATCHED_SHARE * ledger.count():
+            change.progress["patched_ids"] = patched
+            rows = update(_rows_with_ids(ledger, ids)).hint("rebalance", "value_month")
+            change.append(HISTORY, report(change.upsert(LEDGER, rows, ["id"], are_few=are_few)))
+            return
+        write_all = partial(change.replace, LEDGER, update(ledger))
+    else:
+        write_all = partial(add_to_ledger, change, update(ledger), keys_of=ledger)
     change.progress["patched_ids"] = 0
-    return change.replace(LEDGER, update(ledger))
+    concurrently(
+        store.spark,
+        write_all,
+        lambda: change.append(HISTORY, report(update(_rows_with_ids(ledger, ids)))),
+    )

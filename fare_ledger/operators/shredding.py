@@ -11,6 +11,7 @@ attributes for it is first rearranged by :mod:`~fare_ledger.functions.xml_levels
 
 import re
 import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,50 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
     record is its fields' texts and the name of a repeated field if any, joined by U+0001, which no
     XML text can hold.
     """
-    tags, row = list(layout.elements.values()), layout.row_tag
+    parsed = files
+    for name, value in _parsing_steps(layout.row_tag, tuple(layout.elements.values())).items():
+        parsed = parsed.withColumn(name, value)
+    return parsed.selectExpr(*files.columns, "file_status", "records")
+
+
+def split_records(
+    files: DataFrame, layout: FeedLayout = HISTORY_FEED, strict: bool = False
+) -> DataFrame:
+    """One row per record, its fields as untrimmed text; missing and empty fields are null.
+
+    ``position`` counts a file's records from 1. A file without records keeps one row with a null
+    position, so that its ``file_status`` is not lost. A field that occurs more than once is null,
+    and ``repeated_field`` names the alphabetically first such element. With ``strict``, a
+    zero-length or malformed file fails the query.
+    """
+    records = F.col("records")
+    if strict:
+        failure = F.raise_error(F.concat_ws(": ", "file_name", "file_status"))
+        records = F.when(F.col("file_status").isin(*FILE_FAULTS), failure).otherwise(records)
+    return (
+        parse_documents(files, layout)
+        .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .selectExpr("*", "split(record, chr(1)) AS texts")
+        .selectExpr(
+            *(column for column in files.columns if column != "xml_text"),
+            "file_status",
+            "index + 1L AS position",
+            *(f"nullif(texts[{i}], '') AS {column}" for i, column in enumerate(layout.columns)),
+            f"get(texts, {len(layout.columns)}) AS repeated_field",
+        )
+    )
+
+
+def shred_xml(
+    files: DataFrame, layout: FeedLayout = HISTORY_FEED, strict: bool = False
+) -> DataFrame:
+    """:func:`split_records` without the rows that stand for files."""
+    return split_records(files, layout, strict).where("position IS NOT NULL").drop("file_status")
+
+
+@cache
+def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
+    """The columns that lead from ``xml_text`` to the records, each from those before it."""
     record_type = ", ".join([f"{_PACKED}: string", *(f"{tag}: array<string>" for tag in tags)])
     bundle_type = f"{_BUNDLE}: struct<{row}: array<struct<{record_type}>>>"
     schema = f"""
@@ -100,63 +144,28 @@ def parse_documents(files: DataFrame, layout: FeedLayout = HISTORY_FEED) -> Data
     only_markup = _hide_tags_in(_INSTRUCTION, _hide_tags_in(_COMMENT, text))
     bundle = f"<{row}><{_BUNDLE}>", f"</{_BUNDLE}></{row}>"
     prepared = _in_envelope(_hide_lower_case_tags(F.col("fitted_text")))
-    return (
-        files.withColumn("plain_text", _with_plain_cdata(F.col("xml_text")))
-        .withColumn("packed_text", _pack_plain_records(F.col("plain_text"), layout))
-        .withColumn("unwieldy_text", F.when(may_exceed_parser(text), only_markup))
-        .withColumn("fitted_text", F.coalesce(levelled("unwieldy_text", bundle, _ANNEX), text))
-        .withColumn("tree", F.from_xml(prepared, schema, _PARSER_OPTIONS))
-        .withColumn("file_status", status)
-        .selectExpr(*files.columns, "file_status", f"{records} AS records")
-    )
-
-
-def split_records(
-    files: DataFrame, layout: FeedLayout = HISTORY_FEED, strict: bool = False
-) -> DataFrame:
-    """One row per record, its fields as untrimmed text; missing and empty fields are null.
-
-    ``position`` counts a file's records from 1. A file without records keeps one row with a null
-    position, so that its ``file_status`` is not lost. A field that occurs more than once is null,
-    and ``repeated_field`` names the alphabetically first such element. With ``strict``, a
-    zero-length or malformed file fails the query.
-    """
-    records = F.col("records")
-    if strict:
-        failure = F.raise_error(F.concat_ws(": ", "file_name", "file_status"))
-        records = F.when(F.col("file_status").isin(*FILE_FAULTS), failure).otherwise(records)
-    return (
-        parse_documents(files, layout)
-        .select("*", F.posexplode_outer(records).alias("index", "record"))
-        .selectExpr("*", "split(record, chr(1)) AS texts")
-        .selectExpr(
-            *(column for column in files.columns if column != "xml_text"),
-            "file_status",
-            "index + 1L AS position",
-            *(f"nullif(texts[{i}], '') AS {column}" for i, column in enumerate(layout.columns)),
-            f"get(texts, {len(layout.columns)}) AS repeated_field",
-        )
-    )
-
-
-def shred_xml(
-    files: DataFrame, layout: FeedLayout = HISTORY_FEED, strict: bool = False
-) -> DataFrame:
-    """:func:`split_records` without the rows that stand for files."""
-    return split_records(files, layout, strict).where("position IS NOT NULL").drop("file_status")
-
-
-def _pack_plain_records(text: Column, layout: FeedLayout) -> Column:
+    return {
+        "plain_text": _with_plain_cdata(F.col("xml_text")),
+        "packed_text": _pack_plain_records(F.col("plain_text"), row, tags),
+        "unwieldy_text": F.when(may_exceed_parser(text), only_markup),
+        "fitted_text": F.coalesce(levelled("unwieldy_text", bundle, _ANNEX), text),
+        "tree": F.from_xml(prepared, schema, _PARSER_OPTIONS),
+        "file_status": status,
+        "records": F.expr(records),
+    }
+
+
+def _pack_plain_records(text: Column, row: str, tags: tuple[str, ...]) -> Column:
     """Fold each run of plain records into one element of delimited text.
 
     A plain record has only known fields, in order, without markup or delimiters in them. Nearly
     all records are plain, so the parser is left a handful of elements per document. One balanced
     element stands in for others, so the parser still checks the structure of the whole.
     """
-    blank, row = r"[ \t\r\n]*+", layout.row_tag
+    blank = r"[ \t\r\n]*+"
     # A field must not be optional possessively: Java would keep what a failed match had captured.
-    fields = (rf"(?:<{tag}>([^<>&;\t]*+)</{tag}>{blank})?" for tag in layout.elements.values())
-    values = "\t".join(f"${group}" for group in range(1, len(layout.columns) + 1))
+    fields = (rf"(?:<{tag}>([^<>&;\t]*+)</{tag}>{blank})?" for tag in tags)
+    values = "\t".join(f"${group}" for group in range(1, len(tags) + 1))
     start, end = f"<{row}><{_PACKED}>", f"</{_PACKED}></{row}>"
     plain_record = f"<{row}>{blank}{''.join(fields)}</{row}>{blank}"
     one_by_one = F.regexp_replace(text, plain_record, start + values + end)

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # No result depends on these; they only affect speed and memory.
 TUNING = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Sessions that share a class loader also share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -74,6 +74,7 @@ def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayo
     drafts = inbox.new_drafts()
     if not copy_documents(spark, source, f"{drafts.uri}/{name}"):
         raise FileNotFoundError(f"there is no feed in {source}")
+    inbox.create()
     inbox.swap_in(name, drafts, name)
 
 

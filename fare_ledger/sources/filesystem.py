@@ -54,9 +54,8 @@ class Folder:
     def swap_in(self, name: str, drafts: "Folder", draft_name: str) -> None:
         """Move a finished draft in. What had its name is kept in ``<folder>.superseded``.
 
-        If the draft cannot be moved, the earlier entry is put back.
+        The folder must exist. If the draft cannot be moved, the earlier entry is put back.
         """
-        self.create()
         if name not in self:
             drafts.move(draft_name, self, name)
             return

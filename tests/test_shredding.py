@@ -114,6 +114,7 @@ def files(request, spark, sample_dir):
     "limits", [{}, {"DEEPEST_LEVEL": 3, "LONGEST_TAG": 1, "CHILDREN_PER_BUNDLE": 2}]
 )
 def test_records_agree_with_a_standard_parser(files, monkeypatch, limits):
+    monkeypatch.setattr(shredding, "_parsing_steps", shredding._parsing_steps.__wrapped__)
     for name, value in limits.items():
         monkeypatch.setattr(xml_levels, name, value)
     assert_read_like_a_standard_parser(files)
