@@ -7,7 +7,8 @@ task cannot decide from its block waits for another pass, with the blocks shifte
 
 The items of one side at one instant form a *stack*, smallest id on top. A task sees only the top
 of a deep stack in one pass, so its input is bounded however busy a key or an instant is. Deep
-stacks that can only choose each other are paired beforehand, by a join on their items' ranks.
+stacks that can only choose each other are paired beforehand: two or three by a join on their items'
+ranks, and longer rows of them by :mod:`~fare_ledger.operators.chains`.
 """
 
 import itertools
@@ -16,10 +17,12 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import MICROS, epoch_micros, floor_to, from_epoch_micros
+from fare_ledger.operators.chains import pair_chains
+from fare_ledger.operators.graphs import connected_components
 from fare_ledger.operators.joins import lookup, present_in
 from fare_ledger.operators.numbering import number_within
 from fare_ledger.operators.timeline import neighbours
@@ -35,6 +38,7 @@ _ITEM = [*_STACK, "id"]
 _OUTCOME = ["key", "side", "at", "id", "right_at", "right_id"]
 _REACHES_PER_BLOCK = 12
 _MIN_DEPTH = 4
+_PARTS_PER_BUDGET = 4
 _ID_BITS_PER_STRETCH = 17
 
 Stack = tuple[int, int]
@@ -58,8 +62,11 @@ def pair_closest(items: DataFrame, reach_seconds: int, block_budget: int = 200_0
     pending, pairs = _near_the_other_side(items, reach), []
     for pass_no in itertools.count():
         if count > block_budget:
-            in_bulk, pending = _pair_deep_stacks(materialize(pending), reach)
-            pairs.append(in_bulk)
+            pending = materialize(pending)
+            choosing = _nearest_stacks(pending, reach)
+            in_stars, pending = _pair_stars(pending, choosing)
+            in_chains, pending = _pair_chains(pending, choosing, block_budget)
+            pairs += [in_stars, *in_chains]
         shift = pass_no % 2 * length // 2
         blocks = pending.withColumn("start", floor_to(F.col("at") - shift, length) + shift)
         if count > block_budget:
@@ -95,13 +102,11 @@ def _near_the_other_side(items: DataFrame, reach: int) -> DataFrame:
     return present_in(celled, wanted, ["key", "side", "cell"]).drop("cell")
 
 
-def _pair_deep_stacks(items: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+def _pair_stars(items: DataFrame, choosing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair the items of each star in order of id. Returns the pairs and the items left over."""
-    stars = materialize(_deep_stars(items, reach))
+    stars = materialize(_deep_stars(choosing))
     members = materialize(lookup(items, stars, _STACK, "inner"))
-    order = [F.col("id"), F.col("at")]
-    stretch = F.shiftright("id", _ID_BITS_PER_STRETCH)
-    ranked = materialize(number_within(members, F.struct("star", "side"), stretch, order, "rank"))
+    ranked = _ranked_by_id(members, F.struct("star", "side"))
     rights = ranked.where(F.col("side") == RIGHT)
     pairs = ranked.where(F.col("side") == LEFT).join(
         rights.selectExpr("star", "rank", "at AS right_at", "id AS right_id"), ["star", "rank"]
@@ -110,22 +115,69 @@ def _pair_deep_stacks(items: DataFrame, reach: int) -> tuple[DataFrame, DataFram
     return pairs.select(*_OUTCOME), lookup(items, stars, _STACK, "left_anti").unionByName(left_over)
 
 
-def _deep_stars(items: DataFrame, reach: int) -> DataFrame:
-    """The stacks in a ``star``: one stack and its nearest ones, which are nearer to no other.
+def _pair_chains(
+    items: DataFrame, choosing: DataFrame, budget: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Pair the items of each chain. Returns the pairs, if there are any, and what is left over."""
+    chains, stacks = materialize_counting(_deep_chains(choosing), F.count("*"))
+    if not stacks:
+        return [], items
+    members, is_left = materialize(lookup(items, chains, _STACK, "inner")), F.col("side") == LEFT
+    ranked = _ranked_by_id(members, F.struct("chain", F.when(~is_left, F.col("at"))))
+    part_size = budget // _PARTS_PER_BUDGET + 1
+    pairs = pair_chains(ranked.where(is_left), ranked.where(~is_left), part_size)
+    pairs = materialize(lookup(pairs, chains.select("chain", "key").distinct(), ["chain"]))
+    paired = pairs.selectExpr("key", f"stack(2, {LEFT}, at, id, {RIGHT}, right_at, right_id)")
+    left_over = lookup(items, paired.toDF(*_ITEM), _ITEM, "left_anti")
+    return [pairs.withColumn("side", F.lit(LEFT)).select(*_OUTCOME)], left_over
+
+
+def _ranked_by_id(items: DataFrame, group: Column) -> DataFrame:
+    stretch = F.shiftright("id", _ID_BITS_PER_STRETCH)
+    return materialize(number_within(items, group, stretch, [F.col("id"), F.col("at")], "rank"))
 
-    Nothing outside competes for a star's items until one of its sides is used up, at ``depth``.
-    """
+
+def _nearest_stacks(items: DataFrame, reach: int) -> DataFrame:
+    """Each stack's ``size``, and its one or two ``choices`` at the least ``distance`` in reach."""
     stacks = items.groupBy(*_STACK).agg(F.count("*").alias("size"))
     stacks = materialize(stacks.withColumn("time", from_epoch_micros(F.col("at"))))
     opposite = stacks.selectExpr("key", "1 - side AS side", "time", "at AS mark")
     around = neighbours(stacks, opposite, ["key", "side"], "time")
     nearest = "filter(array(before.mark, after.mark), other -> abs(other - at) = distance)"
-    choosing = materialize(
+    return materialize(
         lookup(stacks, around, ["key", "side", "time"], "inner")
         .withColumn("distance", F.expr("least(at - before.mark, after.mark - at)"))
         .where(F.col("distance") <= reach)
         .selectExpr(*_STACK, "size", "distance", f"array_distinct({nearest}) AS choices")
     )
+
+
+def _deep_chains(choosing: DataFrame) -> DataFrame:
+    """The stacks in a ``chain``: four or more, a ``gap`` apart, all of whose choices are mutual."""
+    nodes = choosing.withColumn("node", F.xxhash64(*_STACK))
+    chosen = nodes.selectExpr("node AS root", "distance AS their_distance", "size AS their_size")
+    choices = materialize(
+        nodes.withColumn("choice", F.explode("choices"))
+        .withColumn("root", F.xxhash64("key", 1 - F.col("side"), "choice"))
+        .join(chosen, "root")
+        .withColumn("is_mutual", F.col("distance") == F.col("their_distance"))
+    )
+    components = connected_components(choices.where("is_mutual").select("node", "root"))
+    placed = lookup(choices.drop("root"), components, ["node"])
+    placed = placed.withColumn("chain", F.coalesce("root", "node"))
+    is_deep = f"max(least(size, their_size)) > {_MIN_DEPTH}"
+    # Three stacks make four choices.
+    qualifies = F.expr(f"every(is_mutual) AND count(*) > 4 AND {is_deep} AS qualifies")
+    deep = placed.groupBy("chain").agg(qualifies).where("qualifies")
+    stacks = lookup(placed, deep, ["chain"], "left_semi")
+    return stacks.selectExpr(*_STACK, "chain", "distance AS gap").distinct()
+
+
+def _deep_stars(choosing: DataFrame) -> DataFrame:
+    """The stacks in a ``star``: one stack and its nearest ones, which are nearer to no other.
+
+    Nothing outside competes for a star's items until one of its sides is used up, at ``depth``.
+    """
     votes = (
         choosing.where("size(choices) = 1")
         .groupBy("key", F.expr("1 - side AS side"), F.expr("choices[0] AS at"), "distance")

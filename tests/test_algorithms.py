@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from fare_ledger.operators import file_overlap, pairing
+from fare_ledger.operators import chains, file_overlap, pairing
 from fare_ledger.operators.graphs import connected_components, earliest_arrivals
 from fare_ledger.operators.joins import repeat_rows
 from fare_ledger.operators.pairing import LEFT, RIGHT, pair_closest
@@ -73,6 +73,47 @@ def test_deep_stacks_are_paired_in_one_pass(spark, monkeypatch):
     assert bag(tuples(pairs)) == bag(greedy_pairs(items, 10)) and passes.call_count == 1
 
 
+def test_chains_of_deep_stacks_are_replayed_in_parts_side_by_side(spark, monkeypatch):
+    draw = random.Random(3)
+    passes, replays = Mock(wraps=pairing._settle_blocks), Mock(wraps=chains._replay)
+    monkeypatch.setattr(pairing, "_settle_blocks", passes)
+    monkeypatch.setattr(chains, "_replay", replays)
+    depths = {"four": [600] * 4, "uneven": [90, 400, 300, 40, 200, 500, 5], "long": [15] * 40}
+    items = [
+        (key, place % 2, item_id, after(7 * place))
+        for key, row in depths.items()
+        for place, depth in enumerate(row)
+        for item_id in draw.sample(range(-500_000, 500_000, 1000), depth)
+    ]
+    pairs = pair_closest(table_of(spark, ITEMS, items), reach_seconds=10, block_budget=500)
+    assert bag(tuples(pairs)) == bag(greedy_pairs(items, 10))
+    assert passes.call_count <= 2 and replays.call_count <= 4
+
+
+def test_a_chain_of_forty_parts_takes_far_fewer_replays(spark, monkeypatch):
+    replays = Mock(wraps=chains._replay)
+    monkeypatch.setattr(chains, "_replay", replays)
+    items = spark.range(400_000).selectExpr(
+        "'hot' AS key",
+        "int(id % 2) AS side",
+        "TIMESTAMP_NTZ '2017-08-30' + id % 4 * INTERVAL 7 SECONDS AS at",
+        "xxhash64(id) AS id",
+    )
+    pairs = pair_closest(items, reach_seconds=10, block_budget=20_000)
+    assert replays.call_count < 10
+
+    ordered = sorted(tuples(items, "id", "at", "side"))
+    stacks, expected = {}, []
+    for item_id, moment, side in reversed(ordered):
+        stacks.setdefault((side, moment.second), []).append((item_id, moment))
+    for item_id, moment, side in ordered:
+        beside = [stacks.get((RIGHT, moment.second + step)) for step in (-7, 7) if side == LEFT]
+        if any(beside):
+            best = min(filter(None, beside), key=lambda stack: stack[-1])
+            expected.append(("hot", item_id, moment, *best.pop()))
+    assert bag(tuples(pairs)) == bag(expected)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_leftovers_are_paired_greedily(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
