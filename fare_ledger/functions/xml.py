@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # Everything outside the Char production of XML 1.0.
 _FORBIDDEN = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 
+# The parser behind XPath fails the whole query on an element with more attributes.
+_MOST_ATTRIBUTES = 10_000
+_ATTRIBUTE = r"""(?:\s++[^\s<>=]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))"""
+
 
 def xml_safe(text: Column) -> Column:
     """The text less the characters that XML cannot carry; null if nothing is left."""
@@ -15,7 +19,10 @@ def xml_safe(text: Column) -> Column:
 def xml_value(document: Column, path: str) -> Column:
     """The text at an XPath in a well-formed document; null if it is missing or empty.
 
-    Each call parses the document again, so this suits a single value, not whole records.
+    Each call parses the document again, so this suits a single value, not whole records. A path
+    cannot reach an element's attributes beyond the ten thousandth.
     """
     without_mark = F.regexp_replace(document, r"\A\x{FEFF}", "")
-    return F.nullif(F.xpath_string(without_mark, F.lit(path)), F.lit(""))
+    crowded_tag = rf"(<[^\s<>]++{_ATTRIBUTE}{{{_MOST_ATTRIBUTES}}}+){_ATTRIBUTE}++"
+    parsable = F.regexp_replace(without_mark, crowded_tag, "$1")
+    return F.nullif(F.xpath_string(parsable, F.lit(path)), F.lit(""))

@@ -17,7 +17,7 @@ from fare_ledger.operators.shredding import shred_xml, split_records
 from fare_ledger.plans.building_blocks.queries import xml_value
 from fare_ledger.schemas import HISTORY_FEED
 from fare_ledger.sources.tables import Tables
-from tests.support import bag, document, feed_file, frame, record, tuples
+from tests.support import bag, document, feed_file, frame, record, tuples, write_tables
 
 TAGS = list(HISTORY_FEED.elements.values())
 TEXTS = [
@@ -156,6 +156,14 @@ def test_a_single_value_agrees_with_a_standard_parser(spark, sample_dir):
     assert dict(tuples(xml_value(spark, sample_dir))) == {n: last_number(t) for n, t in texts}
 
 
+def test_a_single_value_is_found_beside_deep_and_crowded_elements(spark, tmp_path):
+    attributes = " ".join(f"a{number}='1'" for number in range(12_000))
+    oddities = {"deep": "<A>" * 5000 + "</A>" * 5000, "crowded": f"<A {attributes}/>"}
+    files = [feed_file(name, markup, record(doc_no="1")) for name, markup in oddities.items()]
+    found = xml_value(spark, write_tables(tmp_path, feed_files=files))
+    assert dict(tuples(found)) == {"deep": "1", "crowded": "1"}
+
+
 def test_declared_entities_are_never_resolved(spark):
     text = '<!DOCTYPE LIST [<!ENTITY e SYSTEM "file:///nowhere">]><LIST><OPER>&e;</OPER></LIST>'
     files = frame(spark, "feed_files", [document("f", text)])
