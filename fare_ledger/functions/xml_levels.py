@@ -7,7 +7,7 @@ One pass over them tells the level of each: the start tags up to it, less the en
 - The root's children are wrapped some hundreds at a time, so the parser builds no long list.
 - Tags that lie too deep move to an *annex* behind the root, level by level. There every start tag
   is followed by its own end tag, so the parser checks them all at a depth of one.
-- The attributes of a very long tag move to the annex too, each as an element with a text.
+- The attributes of a very long tag move to an annex just before it, as elements with a text.
 
 Nothing is left out, so the result is well-formed exactly if the document was.
 """
@@ -34,7 +34,7 @@ def levelled(column: str, bundle: tuple[str, str], annex: str) -> Column:
     """The rearranged text of a column in which every ``<`` begins markup.
 
     ``bundle`` is what to put before and after each run of the root's children, and ``annex`` the
-    name of the added element. The time is that of sorting the document's tags.
+    name of the added elements. The time is that of sorting the document's tags.
     """
     empty_element = rf"<({_NAME})((?:[^<>/\x22\x27]++|{_VALUE})*+)/>"
     # Piece 0 is the prologue. Every other is a start or end tag, less its `<`, and what follows it.
@@ -52,14 +52,12 @@ def levelled(column: str, bundle: tuple[str, str], annex: str) -> Column:
 
     stratum, size = f"IF(tag.level > {DEEPEST_LEVEL}, tag.level, 0)", CHILDREN_PER_BUNDLE
     ends_bundle = f"(rank + 1) % {size} = 0 OR rank + 1 = size(children)"
-    kept_text = f"'<' || IF({_is_overlong('tag')}, {_without_attributes('tag')}, pieces[tag.at])"
+    kept_text = _with_short_tag("pieces[tag.at]", annex)
     parts = f"""
         concat(transform(starts || ends, tag -> {_part(stratum, "tag.at", 0, kept_text)}),
                {marks("starts", f"rank % {size} = 0", -1, bundle[0])},
                {marks("ends", ends_bundle, 1, bundle[1])},
-               array({_part("1", "0", 0, f"'<{annex}>'")}),
-               transform(filter(starts, tag -> {_is_overlong("tag")}),
-                         tag -> {_part("1", "tag.at", 0, _attributes_as_elements("tag"))}))
+               array({_part("1", "0", 0, f"'<{annex}>'")}))
     """
     # Several roots would be a long list too, and are malformed anyway.
     text = f"""
@@ -80,24 +78,15 @@ def _part(stratum: str, place: str, side: int, text: str) -> str:
     return f"struct({stratum} AS stratum, {place} AS place, {side} AS side, {text} AS text)"
 
 
-def _attributes(tag: str, group: int) -> str:
-    return f"regexp_extract_all(pieces[{tag}.at], r'{_NEXT_ATTRIBUTE}', {group})"
-
-
-def _is_overlong(tag: str) -> str:
-    """An end tag, or one that repeats an attribute, is left for the parser to refuse."""
-    all_differ = _let("names", _attributes(tag, 2), "size(array_distinct(names)) = size(names)")
-    piece = f"pieces[{tag}.at]"
-    has_attributes = rf"{piece} RLIKE r'\A{_NAME}\s'"
-    return f"octet_length({piece}) > {LONGEST_TAG} AND {has_attributes} AND {all_differ}"
-
-
-def _without_attributes(tag: str) -> str:
-    return f"regexp_replace(pieces[{tag}.at], r'{_NEXT_ATTRIBUTE}', '$1')"
-
-
-def _attributes_as_elements(tag: str) -> str:
+def _with_short_tag(piece: str, annex: str) -> str:
+    """An end tag with attributes, or a tag that repeats one, is left for the parser to refuse."""
+    names, values = (f"regexp_extract_all({piece}, r'{_NEXT_ATTRIBUTE}', {n})" for n in (2, 3))
     # A text may hold whatever a value may, except for `]]>`.
     element = "concat('<', name, '>', replace(value, '>', ' '), '</', name, '>')"
-    elements = f"zip_with({_attributes(tag, 2)}, {_attributes(tag, 3)}, (name, value) -> {element})"
-    return f"concat_ws('', {elements})"
+    elements = f"concat_ws('', zip_with({names}, {values}, (name, value) -> {element}))"
+    bare = f"regexp_replace({piece}, r'{_NEXT_ATTRIBUTE}', '$1')"
+    return rf"""
+        IF(octet_length({piece}) > {LONGEST_TAG} AND {piece} RLIKE r'\A{_NAME}\s'
+               AND size(array_distinct({names})) = size({names}),
+           concat('<{annex}>', {elements}, '</{annex}><', {bare}), '<' || {piece})
+    """

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.documents import base_id, has_suffix
 from fare_ledger.functions.wallets import RIDE_TYPE, card_side_wallet
-from fare_ledger.operators.joins import absent_from, count_matches, join_all, lookup
+from fare_ledger.operators.joins import (
+    absent_from,
+    count_matches,
+    join_all,
+    look_up_in_buckets,
+    lookup,
+    narrow_to_ranges,
+)
 from fare_ledger.operators.records import RECORD_KEY
 
 MATCH_KEYS = ["base_id", "value_date", "card_num"]
@@ -46,6 +53,12 @@ def unmatched(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     return absent_from(keyed, keyed_ledger(ledger), MATCH_KEYS, nearly_unique=True)
 
 
+def matched_keys(keyed: DataFrame, ledger_keys: DataFrame) -> DataFrame:
+    """The keys of stored operations that are among a ledger's bucketed ones, which stay put."""
+    nearby = narrow_to_ranges(keyed_ledger(ledger_keys), keyed, "base_id")
+    return look_up_in_buckets(keyed, nearby, "semi")
+
+
 def join_ledger(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each keyed operation once per ledger row it matches, or once with nulls if there is none."""
     rows = keyed_ledger(ledger).selectExpr(

@@ -12,10 +12,8 @@ from fare_ledger.operators.joins import (
     absent_from,
     count_matches,
     flag_presence,
-    look_up_in_buckets,
     lookup,
     narrow_to_batch,
-    narrow_to_ranges,
     present_in,
     repeat_rows,
 )
@@ -23,6 +21,7 @@ from fare_ledger.operators.matching import (
     MATCH_KEYS,
     CardMapping,
     keyed_ledger,
+    matched_keys,
     unmatched,
     with_ledger_keys,
 )
@@ -56,8 +55,7 @@ def findings_by_keys(
 ) -> DataFrame:
     """:func:`findings` by a stored ledger's bucketed keys, which no number of files shuffles."""
     keyed = materialize(_keyed_records(checked, mapping, debit_type))
-    nearby = narrow_to_ranges(keyed_ledger(ledger_keys), keyed, "base_id")
-    matched = look_up_in_buckets(keyed, nearby, "semi")
+    matched = matched_keys(keyed, ledger_keys)
     return lookup(keyed, matched, MATCH_KEYS, "left_anti").select(*checked.columns)
 
 

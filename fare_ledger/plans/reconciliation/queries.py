@@ -184,8 +184,8 @@ def _discrepancies(
         if files.isEmpty():
             raise ValueError(f"no file is named like {files_like!r}, so nothing was reconciled")
     checked, is_batch = check_records(files), bool(feeds_dir) or files_like is not None
-    if tables.ledger_dir:
-        found = reconciliation.findings_by_keys(checked, tables.ledger_keys, cards, debit_type)
+    if (ledger_keys := tables.ledger_keys) is not None:
+        found = reconciliation.findings_by_keys(checked, ledger_keys, cards, debit_type)
     elif is_batch:
         found = reconciliation.batch_findings(checked, tables.ledger, cards, debit_type)
     else:

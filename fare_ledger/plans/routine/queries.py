@@ -10,7 +10,7 @@ from fare_ledger.functions.times import cutoff_of
 from fare_ledger.functions.wallets import RIDE_TYPE
 from fare_ledger.jobs.carrier_statements import issue_statements, read_statements, records_of_month
 from fare_ledger.operators.joins import count_matches, flag_presence, narrow_to_batch
-from fare_ledger.operators.matching import MATCH_KEYS, keyed_ledger, with_ledger_keys
+from fare_ledger.operators.matching import MATCH_KEYS, matched_keys, with_ledger_keys
 from fare_ledger.operators.records import parse_operations
 from fare_ledger.plans import defaults
 from fare_ledger.plans.export import queries as export
@@ -55,9 +55,8 @@ def correct_export_reconcile(
     history = f"{out_dir}/target/{feed_name_at(HISTORY_FEED, cutoff_of(run_time))}"
     delivered = parse_operations(read_feed_parts(spark, history, HISTORY_FEED))
     keyed = materialize(with_ledger_keys(delivered, stored.wallets))
-    rows = narrow_to_batch(keyed_ledger(stored.ledger), keyed, "base_id")
     messages = narrow_to_batch(stored.journal, keyed, "doc_no")
-    checked = flag_presence(keyed, rows, MATCH_KEYS, "matched")
+    checked = flag_presence(keyed, matched_keys(keyed, stored.ledger_keys), MATCH_KEYS, "matched")
     return count_matches(checked, messages, ["doc_no"], "journal_rows").select(
         "feed_name", *OPERATION_COLUMNS, "matched", "journal_rows"
     )

@@ -88,9 +88,10 @@ def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigu
 def read_feed_parts(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     """The files of a feed, or of a folder's feeds of one kind, each with its ``feed_name``."""
     parts = spark.read.text(verbatim(path), wholetext=True, recursiveFileLookup=True)
-    parent = F.regexp_extract("_metadata.file_path", rf"/({feed_name_pattern(layout)})/[^/]+\z", 1)
-    return parts.where(parent != "").select(
-        parent.alias("feed_name"), "_metadata.file_name", F.col("value").alias("xml_text")
+    folder_or_file = rf"/({feed_name_pattern(layout)})(?:/[^/]+)?\z"
+    name = F.regexp_extract("_metadata.file_path", folder_or_file, 1)
+    return parts.where(name != "").select(
+        name.alias("feed_name"), "_metadata.file_name", F.col("value").alias("xml_text")
     )
 
 

@@ -111,9 +111,11 @@ class Tables:
         return in_period(rows, start, end).select(*TABLES["card_ledger"])
 
     @property
-    def ledger_keys(self) -> DataFrame:
-        """The bucketed keys of the ledger in ``ledger_dir``."""
-        return Store(self.spark, self.ledger_dir).read(LEDGER_KEYS)
+    def ledger_keys(self) -> DataFrame | None:
+        """The ledger's bucketed keys, which it has if a correction or a load has stored it."""
+        if self.ledger_dir and LEDGER_KEYS in (store := Store(self.spark, self.ledger_dir)):
+            return store.read(LEDGER_KEYS)
+        return None
 
     @property
     def journal(self) -> DataFrame:

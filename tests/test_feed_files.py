@@ -136,7 +136,9 @@ def test_feeds_of_other_kinds_are_not_taken_for_history(spark, awkward_dir, tmp_
     wallet_feed(spark, awkward_dir, out_dir=str(tmp_path))
     (tmp_path / "notes.txt").write_text("no XML")
     history.archive_history(journal(spark, {"07-31": "1"}), str(tmp_path))
-    assert tuples(history.archive_figures(spark, str(tmp_path))) == [(JULY, 1, 0)]
+    (tmp_path / LATE).write_text("<LIST/>")
+    figures = tuples(history.archive_figures(spark, str(tmp_path)))
+    assert sorted(figures) == [(JULY, 1, 0), (LATE, 0, 0)]
 
 
 def test_nothing_but_a_feed_can_be_replaced(spark, tmp_path):
