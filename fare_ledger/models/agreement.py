@@ -14,8 +14,9 @@ digit, and whether the id is near. Only the rows with a near id are listed one b
 ones to learn from. To these, the rows that spoiled operations alone account for are free as well.
 """
 
+import json
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ NEAR_IDS = [10, 100]
 _CARD_DIGITS = 10
 _PATTERNS = [pattern for pattern in range(2 * TERMS) if pattern & ~TERMS]
 _FIRM = [p for p in _PATTERNS if p & ID or (p & COUNTERPARTY and p & (CARD | WALLET))]
+# A look-up is for a pattern among the free rows, among those of a lookalike, or among all rows.
+_KINDS = TAKEN + LOOKALIKE
 _OWN_CARRIER = CARD | COUNTERPARTY
 _EVER_FREE = "matches = spoiled_matches"
 _CLASS = ["probe", "pattern", "time_band", "id_band"]
@@ -54,7 +57,7 @@ def count_classes(probes: DataFrame, rows: DataFrame) -> DataFrame:
     ``mark`` is that of the row if there is just one. ``label`` is 1 where a probe's ``truth`` is.
     The rows have a distinct ``mark``, and their ``matches`` and ``spoiled_matches``.
     """
-    probes, rows = _comparable(probes, _NEVER), _comparable(rows, -_NEVER)
+    probes, rows = materialize(_comparable(probes, _NEVER)), materialize(_comparable(rows, -_NEVER))
     near = _pairs_with_near_ids(probes, rows)
     true_rows = rows.select(F.struct(*MATCH_KEYS).alias("truth"), F.struct("*").alias("row"))
     parts = [
@@ -65,7 +68,7 @@ def count_classes(probes: DataFrame, rows: DataFrame) -> DataFrame:
         _classified(probes.join(true_rows, "truth")).selectExpr(*_CLASS, "1 AS label"),
     ]
     return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy(*_CLASS)
         .agg(*added_up(), F.zeroifnull(F.max("label")).alias("label"))
         .where("count > 0")
@@ -117,14 +120,15 @@ def _counted_on_routes(probes: DataFrame, rows: DataFrame) -> DataFrame:
     misread = misread.selectExpr("probe", "key", "at", f"pattern + {LOOKALIKE} AS kind")
     look_ups = materialize(own.union(misread))
     stops = present_in(_stops(probes.union(corrected), rows), look_ups, ["key"])
-    tallies = tally_by_distance(look_ups, stops, RADII)
-    shares = (", ".join(map(str, _shares(kind))) for kind in range(2 * TAKEN))
-    table = f"array({', '.join(f'array({of_kind})' for of_kind in shares)})"
+    tallies = materialize(tally_by_distance(look_ups, stops, RADII))
+    signed = [[sign * pattern for pattern, sign in _shares(kind)] for kind in range(_KINDS)]
+    shares = F.from_json(F.lit(json.dumps(signed)), "array<array<int>>")
     return (
         lookup(look_ups, tallies, ["key", "at"], "inner")
         .selectExpr("probe", "kind", "inline(tallies)")
-        .selectExpr("*", f"inline({table}[kind]) AS (pattern, sign)")
-        .selectExpr("probe", "pattern", "band AS time_band", "sign * count AS count", "mark")
+        .withColumn("share", F.explode(shares[F.col("kind")]))
+        .withColumn("count", F.expr("IF(share > 0, count, -count)"))
+        .selectExpr("probe", "abs(share) AS pattern", "band AS time_band", "count", "mark")
     )
 
 
@@ -148,7 +152,8 @@ def _stops(probes: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows on their routes, but only on those whose first value some probe has."""
     firsts = [ID, CARD, WALLET, COUNTERPARTY]
     started = _on_routes(rows, firsts).where(f"pattern < {COUNTERPARTY} OR {_EVER_FREE}")
-    wanted = present_in(started, _on_routes(probes, firsts), ["route"])
+    # Spark would size exploded rows by the table that they come from, and broadcast them.
+    wanted = present_in(started, _on_routes(probes, firsts).hint("merge"), ["route"])
     routed = _on_routes(wanted.withColumnRenamed("pattern", "first"), _PATTERNS)
     routed = routed.where("pattern & -pattern = first")
     return _in_pools(routed, _EVER_FREE, "matches = 0").select("key", "at", "mark")
@@ -167,7 +172,8 @@ def _as_lookalikes(probes: DataFrame, rows: DataFrame) -> DataFrame:
         for side in (probes, rows.where(_EVER_FREE))
     )
     lookalikes = (
-        ours.join(theirs.withColumnRenamed("card_digits", "other"), ["counterparty", "pos", "col"])
+        ours.hint("merge")
+        .join(theirs.withColumnRenamed("card_digits", "other"), ["counterparty", "pos", "col"])
         .where("other != card_digits")
         .groupBy(*card)
         .agg(F.collect_list("other").alias("others"))
@@ -180,7 +186,8 @@ def _pairs_with_near_ids(probes: DataFrame, rows: DataFrame) -> DataFrame:
     free = rows.where(_EVER_FREE)
     placed = free.select("counterparty", cell.alias("cell"), F.struct("*").alias("row"))
     reaching = probes.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-    return reaching.join(placed, ["counterparty", "cell"]).where(F.isnotnull(_id_band()))
+    pairs = reaching.join(placed.hint("merge"), ["counterparty", "cell"])
+    return pairs.where(F.isnotnull(_id_band()))
 
 
 def _is_taken() -> Column:
