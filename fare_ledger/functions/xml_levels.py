@@ -12,6 +12,8 @@ One pass over them tells the level of each: the start tags up to it, less the en
 Nothing is left out, so the result is well-formed exactly if the document was.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,15 +32,18 @@ def may_exceed_parser(text: Column) -> Column:
     return has_many_tags | text.rlike(rf"<{_NAME}\s[^<]{{{LONGEST_TAG}}}")
 
 
-def levelled(column: str, bundle: tuple[str, str], annex: str) -> Column:
+def levelled(column: str, bundle: tuple[str, str], annex: str, fields: Sequence[str]) -> Column:
     """The rearranged text of a column in which every ``<`` begins markup.
 
     ``bundle`` is what to put before and after each run of the root's children, and ``annex`` the
-    name of the added elements. The time is that of sorting the document's tags.
+    name of the added elements. The time is that of sorting the document's tags, less those of
+    ``fields`` that hold nothing but text and so change no other tag's level.
     """
     empty_element = rf"<({_NAME})((?:[^<>/\x22\x27]++|{_VALUE})*+)/>"
     # Piece 0 is the prologue. Every other is a start or end tag, less its `<`, and what follows it.
-    pieces = f"split(regexp_replace({column}, r'{empty_element}', '<$1$2></$1>'), '<(?![!?])')"
+    piece = rf"<((?:[^<]++|<[!?]|<({'|'.join(fields)})>[^<]*+</\2>)*+)"
+    in_pairs = f"regexp_replace({column}, r'{empty_element}', '<$1$2></$1>')"
+    pieces = f"regexp_extract_all('<' || {in_pairs}, r'{piece}', 1)"
 
     def tags(is_end: bool, level: str) -> str:
         places = "sequence(0, size(pieces) - 1)"
@@ -61,7 +66,7 @@ def levelled(column: str, bundle: tuple[str, str], annex: str) -> Column:
     """
     # Several roots would be a long list too, and are malformed anyway.
     text = f"""
-        IF(size(filter(starts, tag -> tag.level = 1)) = 1,
+        IF(size(filter(starts, tag -> tag.level = 1)) <= 1,
            pieces[0] || concat_ws('', sort_array({parts}).text) || '</{annex}>', '<')
     """
     with_ends = _let("ends", tags(True, "at - 1 - 2 * rank"), text)

@@ -148,7 +148,7 @@ def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
         "plain_text": _with_plain_cdata(F.col("xml_text")),
         "packed_text": _pack_plain_records(F.col("plain_text"), row, tags),
         "unwieldy_text": F.when(may_exceed_parser(text), only_markup),
-        "fitted_text": F.coalesce(levelled("unwieldy_text", bundle, _ANNEX), text),
+        "fitted_text": F.coalesce(levelled("unwieldy_text", bundle, _ANNEX, tags), text),
         "tree": F.from_xml(prepared, schema, _PARSER_OPTIONS),
         "file_status": status,
         "records": F.expr(records),

@@ -199,7 +199,7 @@ def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark,
     files = frame(spark, "feed_files", [feed_file("f", *map(layout.format, range(1, 50_001)))])
     text = shredding._with_plain_cdata(files.xml_text)
     markup = files.select(shredding._hide_tags_in(shredding._COMMENT, text).alias("text"))
-    bundled = markup.select(xml_levels.levelled("text", ("<B>", "</B>"), "ANNEX")).first()[0]
+    bundled = markup.select(xml_levels.levelled("text", ("<B>", "</B>"), "ANNEX", TAGS)).first()[0]
     assert max(len(element) for element in parsed(f"<A>{bundled}</A>").iter()) <= 500
     assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
 
