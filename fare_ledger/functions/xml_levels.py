@@ -5,6 +5,7 @@ and its time grows with the square of a list's length. All four depend only on w
 One pass over them tells the level of each: the start tags up to it, less the end tags before it.
 
 - The root's children are wrapped some hundreds at a time, so the parser builds no long list.
+- So are the children of a record that has that many: each such run becomes a *sheaf*.
 - Tags that lie too deep move to an *annex* behind the root, level by level. There every start tag
   is followed by its own end tag, so the parser checks them all at a depth of one.
 - The attributes of a very long tag move to an annex just before it, as elements with a text.
@@ -23,6 +24,7 @@ CHILDREN_PER_BUNDLE = 500
 
 _NAME = r"[^\s<>/!?=\x22\x27]++"
 _VALUE = r"(?:\x22[^<\x22]*+\x22|\x27[^<\x27]*+\x27)"
+_NO_TAGS = "(?:[^<]++|<[!?])*+"
 _NEXT_ATTRIBUTE = rf"\G(\A{_NAME})?+\s++({_NAME})\s*+=\s*+({_VALUE})(?=[\s>])"
 
 
@@ -32,16 +34,19 @@ def may_exceed_parser(text: Column) -> Column:
     return has_many_tags | text.rlike(rf"<{_NAME}\s[^<]{{{LONGEST_TAG}}}")
 
 
-def levelled(column: str, bundle: tuple[str, str], annex: str, fields: Sequence[str]) -> Column:
+def levelled(
+    column: str, bundle: tuple[str, str], sheaf: str, annex: str, fields: Sequence[str]
+) -> Column:
     """The rearranged text of a column in which every ``<`` begins markup.
 
-    ``bundle`` is what to put before and after each run of the root's children, and ``annex`` the
-    name of the added elements. The time is that of sorting the document's tags, less those of
-    ``fields`` that hold nothing but text and so change no other tag's level.
+    ``bundle`` is what to put before and after each run of the root's children; ``sheaf`` and
+    ``annex`` name the other added elements. The time is that of sorting the document's tags, less
+    a record's worth of ``fields`` after each that hold only text and so change no tag's level.
     """
     empty_element = rf"<({_NAME})((?:[^<>/\x22\x27]++|{_VALUE})*+)/>"
     # Piece 0 is the prologue. Every other is a start or end tag, less its `<`, and what follows it.
-    piece = rf"<((?:[^<]++|<[!?]|<({'|'.join(fields)})>[^<]*+</\2>)*+)"
+    plain_field = rf"<({'|'.join(fields)})>[^<]*+</\2>"
+    piece = f"<({_NO_TAGS}(?:{plain_field}{_NO_TAGS}){{0,{len(fields)}}}+)"
     in_pairs = f"regexp_replace({column}, r'{empty_element}', '<$1$2></$1>')"
     pieces = f"regexp_extract_all('<' || {in_pairs}, r'{piece}', 1)"
 
@@ -62,6 +67,7 @@ def levelled(column: str, bundle: tuple[str, str], annex: str, fields: Sequence[
         concat(transform(starts || ends, tag -> {_part(stratum, "tag.at", 0, kept_text)}),
                {marks("starts", f"rank % {size} = 0", -1, bundle[0])},
                {marks("ends", ends_bundle, 1, bundle[1])},
+               {_sheaf_marks(sheaf)},
                array({_part("1", "0", 0, f"'<{annex}>'")}))
     """
     # Several roots would be a long list too, and are malformed anyway.
@@ -83,6 +89,23 @@ def _part(stratum: str, place: str, side: int, text: str) -> str:
     return f"struct({stratum} AS stratum, {place} AS place, {side} AS side, {text} AS text)"
 
 
+def _sheaf_marks(sheaf: str) -> str:
+    """Count off the elements of the top three levels, and wrap each run that is all on the third.
+
+    The root and the record start before such an element and end after it, so its rank among the
+    end tags is two less than among the start tags.
+    """
+    size = CHILDREN_PER_BUNDLE
+    firsts = f"sequence(0, size(opened), {size})"
+    are_siblings = f"size(array_remove(slice(opened, rank + 1, {size}).level, 3)) = 0"
+    runs = f"filter({firsts}, rank -> rank + {size} <= size(opened) AND {are_siblings})"
+    start = _part("0", "opened[rank].at", -1, f"'<{sheaf}>'")
+    end = _part("0", f"get(closed, rank + {size} - 3).at", 1, f"'</{sheaf}>'")
+    marks = f"flatten(transform({runs}, rank -> array({start}, {end})))"
+    with_closed = _let("closed", "filter(ends, tag -> tag.level <= 3)", marks)
+    return _let("opened", "filter(starts, tag -> tag.level <= 3)", with_closed)
+
+
 def _with_short_tag(piece: str, annex: str) -> str:
     """An end tag with attributes, or a tag that repeats one, is left for the parser to refuse."""
     names, values = (f"regexp_extract_all({piece}, r'{_NEXT_ATTRIBUTE}', {n})" for n in (2, 3))

@@ -29,6 +29,7 @@ WELL_FORMED = ("readable", "wrong_root")
 _ENVELOPE = f"_{secrets.token_hex(4).upper()}"
 _PACKED = f"_{secrets.token_hex(4).upper()}"
 _BUNDLE = f"_{secrets.token_hex(4).upper()}"
+_SHEAF = f"_{secrets.token_hex(4).upper()}"
 _ANNEX = f"_{secrets.token_hex(4).upper()}"
 _LESS_THAN = f"({secrets.token_hex(16)})"
 
@@ -102,8 +103,10 @@ def shred_xml(
 @cache
 def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
     """The columns that lead from ``xml_text`` to the records, each from those before it."""
-    record_type = ", ".join([f"{_PACKED}: string", *(f"{tag}: array<string>" for tag in tags)])
-    bundle_type = f"{_BUNDLE}: struct<{row}: array<struct<{record_type}>>>"
+    fields_type = ", ".join(f"{tag}: array<string>" for tag in tags)
+    record_type = f"{_PACKED}: string, {fields_type}"
+    sheaves_type = f"{_SHEAF}: array<struct<{fields_type}>>"
+    bundle_type = f"{_BUNDLE}: struct<{row}: array<struct<{record_type}, {sheaves_type}>>>"
     schema = f"""
         {ROOT_TAG} array<struct<{row}: array<struct<{record_type}, {bundle_type}>>>>,
         {_ANNEX} struct<{_ANNEX}: string>,
@@ -133,12 +136,13 @@ def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
                  ELSE split(replace({element}.{_PACKED}, '\t', chr(1)), ';') END
         """
 
+    bundled = f"transform(r.{_BUNDLE}.{row}, b -> {_with_sheaves_opened('b', tags)})"
     records = f"""
         CASE WHEN file_status = 'readable' THEN
             flatten(transform(tree.{ROOT_TAG}[0].{row}, r ->
                 CASE WHEN r.{_BUNDLE} IS NULL THEN {records_in("r")}
                      WHEN r.{_BUNDLE}.{row} IS NULL THEN array()
-                     ELSE flatten(transform(r.{_BUNDLE}.{row}, b -> {records_in("b")})) END))
+                     ELSE flatten(transform({bundled}, b -> {records_in("b")})) END))
         END
     """
     only_markup = _hide_tags_in(_INSTRUCTION, _hide_tags_in(_COMMENT, text))
@@ -148,13 +152,23 @@ def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
         "plain_text": _with_plain_cdata(F.col("xml_text")),
         "packed_text": _pack_plain_records(F.col("plain_text"), row, tags),
         "unwieldy_text": F.when(may_exceed_parser(text), only_markup),
-        "fitted_text": F.coalesce(levelled("unwieldy_text", bundle, _ANNEX, tags), text),
+        "fitted_text": F.coalesce(levelled("unwieldy_text", bundle, _SHEAF, _ANNEX, tags), text),
         "tree": F.from_xml(prepared, schema, _PARSER_OPTIONS),
         "file_status": status,
         "records": F.expr(records),
     }
 
 
+def _with_sheaves_opened(record: str, tags: tuple[str, ...]) -> str:
+    """The record with the fields in its sheaves added to those that stand beside them."""
+    fields = (
+        f"flatten(array_compact(array_append({record}.{_SHEAF}.{tag}, {record}.{tag}))) AS {tag}"
+        for tag in tags
+    )
+    opened = f"{record}.{_PACKED} AS {_PACKED}, {', '.join(fields)}, {record}.{_SHEAF} AS {_SHEAF}"
+    return f"IF({record}.{_SHEAF} IS NULL, {record}, struct({opened}))"
+
+
 def _pack_plain_records(text: Column, row: str, tags: tuple[str, ...]) -> Column:
     """Fold each run of plain records into one element of delimited text.
 

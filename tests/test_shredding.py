@@ -197,11 +197,44 @@ def test_a_long_list_is_read_whole_and_in_order(spark):
 )
 def test_the_parser_never_meets_a_long_list_of_records_that_are_not_plain(spark, layout):
     files = frame(spark, "feed_files", [feed_file("f", *map(layout.format, range(1, 50_001)))])
+    assert longest_list_for_the_parser(files) <= 500
+    assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
+
+
+def longest_list_for_the_parser(files):
     text = shredding._with_plain_cdata(files.xml_text)
     markup = files.select(shredding._hide_tags_in(shredding._COMMENT, text).alias("text"))
-    bundled = markup.select(xml_levels.levelled("text", ("<B>", "</B>"), "ANNEX", TAGS)).first()[0]
-    assert max(len(element) for element in parsed(f"<A>{bundled}</A>").iter()) <= 500
-    assert tuples(shred_xml(files).selectExpr("count_if(position = doc_no)")) == [(50_000,)]
+    levelled = xml_levels.levelled("text", ("<B>", "</B>"), "SHEAF", "ANNEX", TAGS)
+    return max(map(len, parsed(f"<A>{markup.select(levelled).first()[0]}</A>").iter()))
+
+
+@pytest.mark.parametrize(
+    "child",
+    [
+        "<TRANTYPE>1</TRANTYPE>",
+        "<TRANTYPE n='1'><![CDATA[<]]></TRANTYPE><VALUEDATE/>",
+        "<TRANTYPE/><OPER><DOCNO>0</DOCNO></OPER>",
+        "<NOTE/>text",
+    ],
+)
+def test_the_parser_never_meets_a_long_list_of_fields(spark, child):
+    crowded = f"<OPER>{child * 25_000}<DOCNO>2</DOCNO>{child * 25_000}</OPER>"
+    rows = [feed_file("f", record(doc_no="1"), crowded, record(doc_no="3"))]
+    files = frame(spark, "feed_files", rows)
+    assert longest_list_for_the_parser(files) <= 2 * 500 * (len(TAGS) + 1)
+    assert_read_like_a_standard_parser(files)
+
+
+def test_fields_and_damage_are_found_at_every_place_in_a_crowded_record(spark):
+    places = [0, 1, 497, 498, 499, 750, 997, 998, 999, 1497, 1498, 1499, 1600]
+    insertions = ["<DOCNO>1</DOCNO>", "<DOCNO n='1'/>", "<TRANTYPE/>", "<A>", "</A>", "</OPER><OPER>"]
+    records = [
+        f"<OPER>{'<N/>' * place}{insertion}{'<N/>' * (1600 - place)}<TRANTYPE>t</TRANTYPE></OPER>"
+        for place in places
+        for insertion in insertions
+    ]
+    rows = [feed_file(str(number), markup) for number, markup in enumerate(records)]
+    assert_read_like_a_standard_parser(frame(spark, "feed_files", rows))
 
 
 @pytest.mark.parametrize("damage", ["]]>", "<?<p?>", "<!-- <a> -- -->", "<![CDATA[<a>"])
