@@ -110,7 +110,7 @@ def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
     schema = f"""
         {ROOT_TAG} array<struct<{row}: array<struct<{record_type}, {bundle_type}>>>>,
         {_ANNEX} struct<{_ANNEX}: string>,
-        _other_roots array<string>, _stray_text array<string>, _unparsed string
+        _other_roots array<string>, _stray_text string, _unparsed string
     """
     is_not_one_root = rf"""
         tree._stray_text IS NOT NULL

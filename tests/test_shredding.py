@@ -227,7 +227,8 @@ def test_the_parser_never_meets_a_long_list_of_fields(spark, child):
 
 def test_fields_and_damage_are_found_at_every_place_in_a_crowded_record(spark):
     places = [0, 1, 497, 498, 499, 750, 997, 998, 999, 1497, 1498, 1499, 1600]
-    insertions = ["<DOCNO>1</DOCNO>", "<DOCNO n='1'/>", "<TRANTYPE/>", "<A>", "</A>", "</OPER><OPER>"]
+    insertions = ["<DOCNO>1</DOCNO>", "<DOCNO n='1'/>", "<TRANTYPE/>", "</OPER><OPER>"]
+    insertions += ["<A>", "</A>"]
     records = [
         f"<OPER>{'<N/>' * place}{insertion}{'<N/>' * (1600 - place)}<TRANTYPE>t</TRANTYPE></OPER>"
         for place in places
@@ -244,6 +245,12 @@ def test_damage_within_a_long_list_is_noticed(spark, damage):
     assert tuples(split_records(files), "file_status") == [("malformed",)]
 
 
+@pytest.mark.parametrize("stray", ["a<!--c-->", "<DOCNO>1</DOCNO>"])
+def test_any_amount_of_stray_content_beside_the_root_is_malformed(spark, stray):
+    files = frame(spark, "feed_files", [document("f", f"<LIST/>{stray * 200_000}\n")])
+    assert tuples(split_records(files), "file_status") == [("malformed",)]
+
+
 def test_documents_of_any_depth_are_read_and_checked_to_the_bottom(spark):
     one, two = record(doc_no="1"), record(doc_no="2")
     cores = ["<B/>", f"x{one}<!--<A>--><![CDATA[</A>]]>", "<B></C>", "<B><C></B></C>", "&", "<A>"]
