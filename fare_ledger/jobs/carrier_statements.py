@@ -73,7 +73,7 @@ def issue_statements(
         .json(f"{drafts.uri}/{name}")
     )
     statements.create()
-    statements.swap_in(name, drafts, name)
+    statements.swap_in(drafts, {name: name})
 
 
 def read_statements(spark: SparkSession, folder: str, month: date) -> DataFrame:

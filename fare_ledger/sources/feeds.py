@@ -8,7 +8,7 @@ Values are written as their text. Characters that XML cannot carry are removed,
 values are omitted. A feed without records is an empty list, never an empty file.
 
 Every feed is first written whole to the neighbouring ``<folder>.incoming`` and then swapped in, so
-a job that fails leaves the earlier one in place. One that is replaced is kept in
+a job that fails leaves all the earlier feeds in place. One that is replaced is kept in
 ``<folder>.superseded``.
 """
 
@@ -33,6 +33,9 @@ RECORDS_PER_FILE = 25_000
 # A receiver takes every file in a feed for a document, so there is no empty `_SUCCESS` marker.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Each task moves its own parts into place. Nobody reads drafts, so no job has to commit as a whole.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class FeedFigures(NamedTuple):
     """The number of a feed's records and the sum of their amounts."""
@@ -75,7 +78,7 @@ def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayo
     if not copy_documents(spark, source, f"{drafts.uri}/{name}"):
         raise FileNotFoundError(f"there is no feed in {source}")
     inbox.create()
-    inbox.swap_in(name, drafts, name)
+    inbox.swap_in(drafts, {name: name})
 
 
 def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
@@ -133,14 +136,13 @@ def _empty_list_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
-    """Write all feeds as drafts in one job, then swap each in under its name."""
+    """Write all feeds as drafts in one job, then swap all or none of them in."""
     archive = Folder(spark, folder)
     drafts = archive.new_drafts()
-    writer.partitionBy("feed_name").save(drafts.uri)
+    writer.options(**_COMMIT_IN_TASKS).partitionBy("feed_name").save(drafts.uri)
     names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
     archive.create()
-    for name in names:
-        archive.swap_in(name, drafts, f"feed_name={name}")
+    archive.swap_in(drafts, {name: f"feed_name={name}" for name in names})
     return names
 
 

@@ -1,6 +1,8 @@
 """Small control files, and moves of whole folders, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,9 @@ class Folder:
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Move a file or folder into another folder, where its name must be new."""
         source = self._path_class(self._path, name)
+        # A rename onto an existing folder would put the source inside it.
+        if new_name in target:
+            raise FileExistsError(f"{target._path} already holds {new_name}")
         if not self._files.rename(source, self._path_class(target._path, new_name)):
             raise OSError(f"cannot move {source} to {target._path}")
 
@@ -51,22 +56,21 @@ class Folder:
         """An unused place in the neighbouring ``<folder>.incoming``, to prepare entries in."""
         return self._new_neighbour("incoming")
 
-    def swap_in(self, name: str, drafts: "Folder", draft_name: str) -> None:
-        """Move a finished draft in. What had its name is kept in ``<folder>.superseded``.
+    def swap_in(self, drafts: "Folder", draft_names: Mapping[str, str]) -> None:
+        """Move in the finished draft of each name. What had it is kept in ``<folder>.superseded``.
 
-        The folder must exist. If the draft cannot be moved, the earlier entry is put back.
+        The folder must exist. If any move fails, all moves before it are taken back.
         """
-        if name not in self:
-            drafts.move(draft_name, self, name)
-            return
         superseded = self._new_neighbour("superseded")
-        superseded.create()
-        self.move(name, superseded, name)
-        try:
-            drafts.move(draft_name, self, name)
-        except BaseException:
-            superseded.move(name, self, name)
-            raise
+        with ExitStack() as undo:
+            for name, draft_name in draft_names.items():
+                if name in self:
+                    superseded.create()
+                    self.move(name, superseded, name)
+                    undo.callback(superseded.move, name, self, name)
+                drafts.move(draft_name, self, name)
+                undo.callback(self.move, name, drafts, draft_name)
+            undo.pop_all()
 
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. The name must be new."""

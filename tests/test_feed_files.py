@@ -1,7 +1,10 @@
 """Writing, replacing, delivering and scanning files. The damaged documents are made up."""
 
+import glob
 import hashlib
+import itertools
 import os
+import time
 from datetime import date
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -102,6 +105,49 @@ def test_a_failed_swap_puts_the_earlier_feed_back(spark, tmp_path, monkeypatch):
     assert data_files(tmp_path) == earlier
 
 
+@pytest.mark.parametrize("failing_move", range(5))
+def test_an_archive_gets_all_its_new_feeds_or_none(spark, tmp_path, monkeypatch, failing_move):
+    history.archive_history(journal(spark, {"07-31": "1", "08-31": "2"}), str(tmp_path))
+    earlier, move, moves = data_files(tmp_path), Folder.move, itertools.count()
+
+    def fail_once(folder, *arguments):
+        if next(moves) == failing_move:
+            raise OSError("staged failure of one move")
+        move(folder, *arguments)
+
+    monkeypatch.setattr(Folder, "move", fail_once)
+    later = journal(spark, {"07-31": "3", "08-01": "4", "08-31": "5"})
+    with pytest.raises(OSError, match="staged"):
+        history.archive_history(later, str(tmp_path))
+    assert data_files(tmp_path) == earlier
+    history.archive_history(later, str(tmp_path))
+    assert fields_per_feed(tmp_path, "DOCNO") == {JULY: ["3"], EARLY: ["4"], LATE: ["5"]}
+
+
+def test_a_feed_is_never_moved_into_another_of_its_name(spark, tmp_path):
+    for side in ("from", "to"):
+        (tmp_path / side / JULY / side).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Folder(spark, f"{tmp_path}/from").move(JULY, Folder(spark, f"{tmp_path}/to"), JULY)
+    assert os.listdir(tmp_path / "to" / JULY) == ["to"]
+
+
+def test_a_task_puts_its_own_parts_in_place_while_the_job_runs(spark, tmp_path):
+    finished = f"{tmp_path}/feeds.incoming/*/feed_name=*/*.xml"
+
+    def parts_in_place(number):
+        deadline = time.monotonic() + 30
+        while number and not glob.glob(finished) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return str(len(glob.glob(finished)))
+
+    values = dict.fromkeys(HISTORY_FEED.columns, F.lit(None)) | {"feed_name": F.lit(JULY)}
+    values["doc_no"] = F.udf(parts_in_place, useArrow=False)("id")
+    two_tasks = spark.range(0, 2, 1, 2).withColumns(values)
+    feeds.write_archive(two_tasks, f"{tmp_path}/feeds", HISTORY_FEED)
+    assert fields_per_feed(tmp_path / "feeds", "DOCNO") == {JULY: ["0", "1"]}
+
+
 def test_a_feeds_entries_are_computed_once(spark, tmp_path, as_if_large):
     calls = spark.sparkContext.accumulator(0)
     counting = F.udf(lambda _number: calls.add(1) is None, "boolean", useArrow=False)
