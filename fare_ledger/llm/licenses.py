@@ -6,12 +6,15 @@
 3. An added or dropped word moves the rest of a copy to the next diagonal, so neighbours are merged
    into *bands* that are wide enough for all the edits that a template allows. An edit spoils at
    most k runs, which gives the least number of votes that a band with a copy has.
-4. The span of each such band is verified by its edit distance to the template, word by word.
+4. The span of each such band reaches from its first matching run to its last. An edit near an end
+   spoils the outermost runs, so either end is extended as far as that lowers the number of edits.
+5. The span is verified by its edit distance to the template, word by word.
 
 Everything here is built-in Spark functions. Texts are read once and never shuffled: the votes
 carry the few words from which a span is put together again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +33,10 @@ class Voting:
     """How templates are looked for.
 
     A run has ``gram_words`` words, or all of a shorter template. Where a copy departs from its
-    template, the next ``context_words`` are kept for the verification, and any further words up to
-    the next matching run count as changed. Templates of up to ``max_broadcast_words`` in all are
-    broadcast; larger collections are joined by a shuffle, with the same result.
+    template, the next ``context_words`` are kept for the verification, as are that many before its
+    first matching run; words further out count as changed. Templates of up to
+    ``max_broadcast_words`` in all are broadcast; larger collections are joined by a shuffle, with
+    the same result.
     """
 
     gram_words: int = 3
@@ -117,6 +121,7 @@ def _grams(templates: DataFrame) -> DataFrame:
         "offset",
         "edits",
         (length - width + 1 - width * F.col("edits")).alias("least_votes"),
+        F.get("words", offset - 1).alias("previous_word"),
         F.get("words", offset + width).alias("next_word"),
     )
 
@@ -124,9 +129,11 @@ def _grams(templates: DataFrame) -> DataFrame:
 def _votes(docs: DataFrame, grams: DataFrame, widths: list[int], voting: Voting) -> DataFrame:
     """A row for each match of a run, and for each document one more at ``position`` -1.
 
-    A vote has ``seen`` only its first word if the next run matches too, and so tells the rest.
+    A vote has ``seen`` only its first word if the next run matches too, and so tells the rest. It
+    has the words ``before`` it only if the template has a run before it that does not match.
     """
     position, width = F.col("position"), F.col("width")
+    reach = F.least(F.abs(position), F.lit(voting.context_words))
     # Hashing skips nulls, so this is the hash of the array of the first ``width`` words.
     run = (F.when(width > n, F.get("words", position + n)) for n in range(voting.gram_words))
     runs = (
@@ -141,16 +148,18 @@ def _votes(docs: DataFrame, grams: DataFrame, widths: list[int], voting: Voting)
             "position",
             "width",
             F.xxhash64(F.when(position >= 0, width), *run).alias("gram"),
+            F.slice("words", F.abs(position) + 1 - reach, reach).alias("behind"),
             F.slice("words", F.abs(position) + 1, width + voting.context_words).alias("ahead"),
         )
     )
     goes_on = F.get("ahead", width) == F.col("next_word")
     seen = F.when(goes_on, F.slice("ahead", 1, 1)).when(position >= 0, F.col("ahead"))
+    resumes = F.try_element_at("behind", F.lit(-1)) != F.col("previous_word")
     return (
         runs.join(grams, "gram", "left")
         .where(F.isnotnull("number") | (position < 0))
-        .withColumn("seen", seen)
-        .drop("gram", "width", "ahead", "next_word")
+        .withColumns({"seen": seen, "before": F.when(resumes, F.col("behind"))})
+        .drop("gram", "width", "behind", "ahead", "previous_word", "next_word")
     )
 
 
@@ -159,36 +168,37 @@ def _diagonals(votes: DataFrame) -> DataFrame:
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
     return votes.groupBy("key", "number", "edits", "least_votes", diagonal).agg(
         F.collect_set(F.struct("position", "seen")).alias("votes"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
+        F.min(F.struct("offset", "position", "before")).alias("first"),
+        F.max(F.struct("offset", "position", "seen")).alias("last"),
     )
 
 
 def _bands(diagonals: DataFrame) -> DataFrame:
-    """The bands with enough votes, and the positions of the ``first`` and ``last`` run of a copy.
+    """The bands with enough votes, and the votes of the ``first`` and ``last`` run of a copy.
 
     Bands overlap by half, so that any ``edits + 1`` neighbouring diagonals lie together in one.
     """
     diagonal, strength = F.col("diagonal"), F.size("votes")
     half = F.floor(diagonal / (F.col("edits") + 1))
     bands = F.when(F.col("edits") > 0, F.array(half, half + 1)).otherwise(F.array(half))
-    opening = F.struct("first_offset", -strength, -diagonal)
-    closing = F.struct("last_offset", strength, -diagonal)
+    opening = F.struct("first.offset", -strength, -diagonal)
+    closing = F.struct("last.offset", strength, -diagonal)
     return (
         diagonals.withColumn("band", F.explode(bands))
         .groupBy("key", "number", "least_votes", "band")
         .agg(
             F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
-            F.min_by(diagonal + F.col("first_offset"), opening).alias("first"),
-            F.max_by(diagonal + F.col("last_offset"), closing).alias("last"),
+            F.min_by("first", opening).alias("first"),
+            F.max_by("last", closing).alias("last"),
         )
-        .where((F.size("votes") >= F.col("least_votes")) & (F.col("first") <= F.col("last")))
+        .where("size(votes) >= least_votes AND first.position <= last.position")
     )
 
 
 def _verified(bands: DataFrame) -> DataFrame:
     """The distinct spans of the bands that are within their template's edits of it."""
-    stop = F.col("last") + F.col("width")
+    first, last = F.col("first.position"), F.col("last.position")
+    stop = last + F.col("width")
 
     def words_of(votes: Column) -> Column:
         def up_to_next(vote: Column, place: Column) -> Column:
@@ -197,15 +207,17 @@ def _verified(bands: DataFrame) -> DataFrame:
 
         return F.flatten(F.transform(votes, up_to_next))
 
-    inside = F.filter("votes", lambda vote: vote["position"].between(F.col("first"), F.col("last")))
-    distance = F.levenshtein(_as_symbols(let(inside, words_of)), "symbols")
+    inside = F.filter("votes", lambda vote: vote["position"].between(first, last))
+    span = F.concat("head", _as_symbols(let(inside, words_of)), "tail")
+    distance = F.levenshtein(span, "symbols")
     accepted = F.filter(F.array(distance), lambda edits: edits <= F.col("edits"))
     return (
-        bands.withColumn("distance", F.explode(accepted))
+        _with_ends(bands)
+        .withColumn("distance", F.explode(accepted))
         .select(
             "key",
-            F.col("first").cast("long").alias("start"),
-            stop.cast("long").alias("stop"),
+            (first - F.length("head")).cast("long").alias("start"),
+            (stop + F.length("tail")).cast("long").alias("stop"),
             "template",
             "label",
             (1 - F.col("distance") / F.col("length")).alias("similarity"),
@@ -215,6 +227,30 @@ def _verified(bands: DataFrame) -> DataFrame:
     )
 
 
+def _with_ends(bands: DataFrame) -> DataFrame:
+    """Add, as symbols, the ``head`` and ``tail`` of each copy beyond its matching runs."""
+    before = F.coalesce("first.before", F.array())
+    after = F.slice("last.seen", F.col("width") + 1, F.size("last.seen"))
+    opening = F.left("symbols", "first.offset")
+    closing = F.substr("symbols", F.col("last.offset") + F.col("width") + 1)
+    return bands.withColumns(
+        {"head": _closest(before, F.right, opening), "tail": _closest(after, F.left, closing)}
+    )
+
+
+def _closest(words: Column, cut: Callable[[Column, Column], Column], wanted: Column) -> Column:
+    """The shortest ``cut`` of the words' symbols that is fewest edits from the wanted ones."""
+
+    def best_cut(symbols: Column) -> Column:
+        def rated(count: Column) -> Column:
+            return F.struct(F.levenshtein(cut(symbols, count), wanted), count.alias("count"))
+
+        counts = F.sequence(F.lit(0), F.length(symbols))
+        return cut(symbols, F.array_min(F.transform(counts, rated))["count"])
+
+    return F.when(wanted == "", "").otherwise(let(_as_symbols(words), best_cut))
+
+
 def _as_symbols(words: Column) -> Column:
     """A character per word, by its first place in the template; one and the same for all others."""
 
