@@ -24,7 +24,7 @@ from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
 from fare_ledger.schemas import TABLES, ddl
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger
+from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger, require_changeable_ledger
 from fare_ledger.workspace import materialize
 
 REQUESTS = "requests"
@@ -43,6 +43,7 @@ _REQUESTS_SCHEMA = f"{ddl(_ORDER)}, run_no int, revoked_by int"
 
 def current_ledger(opening: DataFrame, store: Store) -> DataFrame:
     """What the next run starts from, with the columns that a stored ledger has."""
+    require_changeable_ledger(store)
     return store.read(LEDGER) if LEDGER in store else deactivation.in_stored_form(opening)
 
 

@@ -25,6 +25,7 @@ from fare_ledger.sources.tables import (
     OPENING_JOURNAL,
     Tables,
     committed_messages,
+    read_journal,
 )
 from fare_ledger.workspace import materialize
 
@@ -40,7 +41,8 @@ _MANIFEST_SCHEMA = (
 def open_journal(tables: Tables, folder: str) -> Store:
     """The store that exports commit to. On first use it starts as a copy of the given journal.
 
-    Beside its messages it keeps the set of their ids, and exports read nothing else of it.
+    Beside its messages it keeps the set of their ids, and exports read nothing else of it. A
+    journal from a release without that set gets it here, once.
     """
     store = Store(tables.spark, folder)
     if OPENING_JOURNAL not in store:
@@ -50,6 +52,9 @@ def open_journal(tables: Tables, folder: str) -> Store:
                 lambda: change.replace(OPENING_JOURNAL, tables.journal),
                 lambda: _note_exported(change, tables.journal),
             )
+    elif EXPORTED_IDS not in store:
+        with store.commit() as change:
+            _note_exported(change, read_journal(store))
     return store
 
 

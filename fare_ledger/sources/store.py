@@ -40,7 +40,9 @@ class Store:
         self._commits = Folder(spark, f"{root}/_commits")
         self._state = {"number": 0, "progress": {}, "tables": {}}
         if names := self._commits.names():
-            self._state = json.loads(self._commits.read(names[-1]))
+            state = json.loads(self._commits.read(names[-1]))
+            tables = {name: _completed(table) for name, table in state["tables"].items()}
+            self._state = state | {"tables": tables}
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -204,5 +206,11 @@ def _scan(
     return (rows.where(F.isnull(_MARKER)) if keys else rows).selectExpr(*columns)
 
 
+def _completed(table: dict) -> dict:
+    """A table's record with the entries that earlier releases did not write."""
+    versions = [{"supersedes": bool(table["keys"])} | version for version in table["versions"]]
+    return _NEW_TABLE | table | {"versions": versions}
+
+
 def _folder_of(version: dict) -> str:
     return f"commit={version['commit']}/attempt={version['attempt']}"

@@ -1,5 +1,6 @@
 """The input tables, stored as ``<folder>/<name>.parquet``, and the versions that jobs keep."""
 
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -63,6 +64,7 @@ def add_to_ledger(
 
     ``keys_of`` is whatever gives the same ids, times and cards with the least work.
     """
+    require_changeable_ledger(change.tables)
     written, _ = concurrently(
         rows.sparkSession,
         lambda: change.append(LEDGER, rows, [period]),
@@ -71,6 +73,12 @@ def add_to_ledger(
     return written
 
 
+def require_changeable_ledger(stored_tables: Container[str]) -> None:
+    """Refuse a ledger from a release that kept neither its keys nor a record of its corrections."""
+    if LEDGER in stored_tables and LEDGER_KEYS not in stored_tables:
+        raise ValueError("a ledger from an earlier release is read-only; start a new store from it")
+
+
 def read_ledger(store: Store) -> DataFrame:
     """A stored ledger, without the columns that the job which keeps it has added."""
     return store.read(LEDGER).select(*TABLES["card_ledger"])
