@@ -16,7 +16,7 @@ from fare_ledger.jobs.history import archive_history
 from fare_ledger.operators.joins import present_in
 from fare_ledger.schemas import HISTORY_FEED, ddl
 from fare_ledger.sources.feeds import read_feed
-from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.swaps import Swap, require_settled
 from fare_ledger.workspace import verbatim
 
 RECORD_TYPES = {
@@ -61,8 +61,7 @@ def issue_statements(
         }
     )
     listed = present_in(credited.select("line", *RECORD_TYPES), carriers, ["wallet_no"])
-    statements, name = Folder(records.sparkSession, folder), f"{month:%Y-%m}"
-    drafts = statements.new_drafts()
+    swap, name = Swap(records.sparkSession, folder), f"{month:%Y-%m}"
     # Rebalancing gathers each small statement in one file and shares a large one among tasks.
     (
         headings.unionByName(listed, allowMissingColumns=True)
@@ -70,14 +69,14 @@ def issue_statements(
         .hint("rebalance", "carrier")
         .sortWithinPartitions("carrier", "line", "batch_cutoff", "value_date", "doc_no")
         .write.partitionBy("carrier")
-        .json(f"{drafts.uri}/{name}")
+        .json(f"{swap.drafts.uri}/{name}")
     )
-    statements.create()
-    statements.swap_in(drafts, {name: name})
+    swap.commit({name: name})
 
 
 def read_statements(spark: SparkSession, folder: str, month: date) -> DataFrame:
     """The records that the statements of a month list."""
+    require_settled(spark, folder, lambda name: name == f"{month:%Y-%m}")
     reader = spark.read.schema(f"line string, {ddl(RECORD_TYPES)}, carrier string")
     lines = reader.json(f"{verbatim(folder)}/{month:%Y-%m}", mode="FAILFAST")
     return lines.where("line = 'record'").select(*RECORD_TYPES)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from fare_ledger.operators.joins import narrow_to_ranges
 from fare_ledger.operators.messages import batch_messages, journaled_ids, unexported_rows
 from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, TOTAL, WALLET_FEED, FeedLayout
 from fare_ledger.session import concurrently
-from fare_ledger.sources.feeds import deliver_feed, feed_figures, write_feed
+from fare_ledger.sources.feeds import deliver_feed, feed_figures, recover_feeds, write_feed
 from fare_ledger.sources.store import Change, Store
 from fare_ledger.sources.tables import (
     EXPORTED_IDS,
@@ -85,6 +86,7 @@ class Export:
 
     Messages and manifest enter the store in one commit after the last delivery. A run that fails
     earlier leaves the journal as it was, and the next run replaces whatever it had delivered.
+    That run first takes back any swap in which an earlier one was killed, whatever its cutoff.
     ``deliver`` takes a feed from one path to the other, and can be swapped for another transport.
     """
 
@@ -150,6 +152,8 @@ class Export:
     def _publish(self, feeds: list[tuple[FeedLayout, DataFrame]], cutoff: datetime) -> DataFrame:
         """Write all feeds, deliver them in turn, and return a manifest of the delivered files."""
         spark = self.tables.spark
+        for folder, (layout, _) in product((self.report_dir, self.target_dir), feeds):
+            recover_feeds(spark, folder, layout)
         named = [(feed_name_at(layout, cutoff), layout) for layout, _ in feeds]
         writes = (
             partial(write_feed, rows, f"{self.report_dir}/{name}", layout)

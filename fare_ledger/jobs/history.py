@@ -18,6 +18,7 @@ from fare_ledger.sources.feeds import (
     archived_feeds,
     empty_archived_feeds,
     read_feed_parts,
+    recover_feeds,
     write_archive,
 )
 from fare_ledger.workspace import materialize
@@ -36,6 +37,7 @@ def offer_resends(missing: DataFrame, folder: str) -> None:
     A feed whose messages have all arrived since is emptied, or they would be booked twice.
     """
     spark = missing.sparkSession
+    recover_feeds(spark, folder, HISTORY_FEED)
     earlier = set(archived_feeds(spark, folder, HISTORY_FEED))
     if settled := sorted(earlier.difference(archive_history(missing, folder))):
         names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(settled)).alias("feed_name"))

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fare_ledger.functions.feed_names import ANY_FEED_NAME
 from fare_ledger.session import ship_with_tasks
 from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.swaps import require_settled
 from fare_ledger.sources.task_files import address_for_tasks, list_in_pages, open_folder
 from fare_ledger.workspace import materialize, materialize_counting
 
@@ -48,9 +49,11 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Each page of a listing is stored before the next is read, however many files a folder has. The
     table has each file's ``path`` within the folder, its ``size`` and ``modified`` time, and its
-    ``document``: the path of the feed that it is a part of, or else its own.
+    ``document``: the path of the feed that it is a part of, or else its own. A folder whose own
+    entries are half swapped is refused, since a feed could be missing from it.
     """
     uri = address_for_tasks(spark, folder)
+    require_settled(spark, folder)
 
     def list_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)

@@ -7,12 +7,13 @@ feeds, of which one job can write or replace many together.
 Values are written as their text. Characters that XML cannot carry are removed, and null and empty
 values are omitted. A feed without records is an empty list, never an empty file.
 
-Every feed is first written whole to the neighbouring ``<folder>.incoming`` and then swapped in, so
-a job that fails leaves all the earlier feeds in place. One that is replaced is kept in
-``<folder>.superseded``.
+Every feed is first written whole and then put in place by :mod:`~fare_ledger.sources.swaps`, so a
+job that fails leaves all the earlier feeds in place. After a job that was killed while it swapped,
+the readers here refuse its feeds until that swap has been taken back.
 """
 
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -25,6 +26,7 @@ from fare_ledger.operators.shredding import shred_xml
 from fare_ledger.schemas import ROOT_TAG, FeedLayout
 from fare_ledger.sources.documents import copy_documents
 from fare_ledger.sources.filesystem import Folder
+from fare_ledger.sources.swaps import Swap, recover, require_settled
 from fare_ledger.workspace import verbatim
 
 # About 7 MB of history, which a reader can hold and check as a whole.
@@ -67,18 +69,22 @@ def empty_archived_feeds(names: DataFrame, folder: str) -> None:
 
 def archived_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list[str]:
     """The names of the archive's feeds of one kind."""
+    _require_settled(spark, folder, layout)
     return [name for name in Folder(spark, folder).names() if is_feed_name(layout, name)]
 
 
+def recover_feeds(spark: SparkSession, folder: str, layout: FeedLayout) -> list[str]:
+    """Put the feeds of one kind back as they were before a killed job; returns their names."""
+    return recover(spark, folder, partial(is_feed_name, layout))
+
+
 def deliver_feed(spark: SparkSession, source: str, target: str, layout: FeedLayout) -> None:
     """Have tasks copy a feed's files, and swap the finished copy in for an earlier one."""
     folder, name = _folder_and_name(target, layout)
-    inbox = Folder(spark, folder)
-    drafts = inbox.new_drafts()
-    if not copy_documents(spark, source, f"{drafts.uri}/{name}"):
+    swap = Swap(spark, folder)
+    if not copy_documents(spark, source, f"{swap.drafts.uri}/{name}"):
         raise FileNotFoundError(f"there is no feed in {source}")
-    inbox.create()
-    inbox.swap_in(drafts, {name: name})
+    swap.commit({name: name})
 
 
 def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigures:
@@ -90,6 +96,7 @@ def feed_figures(spark: SparkSession, path: str, layout: FeedLayout) -> FeedFigu
 
 def read_feed_parts(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     """The files of a feed, or of a folder's feeds of one kind, each with its ``feed_name``."""
+    _require_settled(spark, path, layout)
     parts = spark.read.text(verbatim(path), wholetext=True, recursiveFileLookup=True)
     folder_or_file = rf"/({feed_name_pattern(layout)})(?:/[^/]+)?\z"
     name = F.regexp_extract("_metadata.file_path", folder_or_file, 1)
@@ -110,6 +117,7 @@ def scan_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     This is for files that can be trusted or counted. It finds records at any depth, believes the
     declared encoding, and does not notice a file that was cut off between two records.
     """
+    _require_settled(spark, path, layout)
     schema = ", ".join(f"{tag} string" for tag in layout.elements.values())
     reader = spark.read.schema(schema).options(ignoreSurroundingSpaces=False, mode="FAILFAST")
     return reader.xml(verbatim(path), rowTag=layout.row_tag).selectExpr(
@@ -137,15 +145,22 @@ def _empty_list_writer(rows: DataFrame) -> DataFrameWriter:
 
 def _into_archive(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
     """Write all feeds as drafts in one job, then swap all or none of them in."""
-    archive = Folder(spark, folder)
-    drafts = archive.new_drafts()
-    writer.options(**_COMMIT_IN_TASKS).partitionBy("feed_name").save(drafts.uri)
-    names = [draft.removeprefix("feed_name=") for draft in drafts.names() if "=" in draft]
-    archive.create()
-    archive.swap_in(drafts, {name: f"feed_name={name}" for name in names})
+    swap = Swap(spark, folder)
+    writer.options(**_COMMIT_IN_TASKS).partitionBy("feed_name").save(swap.drafts.uri)
+    names = [draft.removeprefix("feed_name=") for draft in swap.drafts.names() if "=" in draft]
+    swap.commit({name: f"feed_name={name}" for name in names})
     return names
 
 
+def _require_settled(spark: SparkSession, path: str, layout: FeedLayout) -> None:
+    """Refuse a feed, or a folder's feeds of one kind, of which a swap has left only some."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if is_feed_name(layout, name):
+        require_settled(spark, folder or ".", lambda swapped: swapped == name)
+    else:
+        require_settled(spark, path, partial(is_feed_name, layout))
+
+
 def _folder_and_name(path: str, layout: FeedLayout) -> tuple[str, str]:
     """Writing replaces what is at the path, so that must never be anything but a feed."""
     folder, _, name = path.rpartition("/")

@@ -1,8 +1,6 @@
 """Small control files, and moves of whole folders, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +9,6 @@ class Folder:
     """A folder of small text files or feeds, accessed with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -52,26 +49,6 @@ class Folder:
         if not self._files.rename(source, self._path_class(target._path, new_name)):
             raise OSError(f"cannot move {source} to {target._path}")
 
-    def new_drafts(self) -> "Folder":
-        """An unused place in the neighbouring ``<folder>.incoming``, to prepare entries in."""
-        return self._new_neighbour("incoming")
-
-    def swap_in(self, drafts: "Folder", draft_names: Mapping[str, str]) -> None:
-        """Move in the finished draft of each name. What had it is kept in ``<folder>.superseded``.
-
-        The folder must exist. If any move fails, all moves before it are taken back.
-        """
-        superseded = self._new_neighbour("superseded")
-        with ExitStack() as undo:
-            for name, draft_name in draft_names.items():
-                if name in self:
-                    superseded.create()
-                    self.move(name, superseded, name)
-                    undo.callback(superseded.move, name, self, name)
-                drafts.move(draft_name, self, name)
-                undo.callback(self.move, name, drafts, draft_name)
-            undo.pop_all()
-
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. The name must be new."""
         target = self._path_class(self._path, name)
@@ -83,6 +60,3 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target} was published by another writer")
-
-    def _new_neighbour(self, purpose: str) -> "Folder":
-        return Folder(self._spark, f"{self.uri}.{purpose}/{uuid.uuid4().hex}")
