@@ -81,9 +81,12 @@ class Scratch:
         """A path in this scratch space that nothing has used yet."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """:func:`materialize`, letting Spark release at once the shuffles that led to the table."""
-        path, view = self.new_path(), f"scratch_{uuid.uuid4().hex}"
+    def store(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """:func:`materialize`, letting Spark release at once the shuffles that led to the table.
+
+        Tables that are to be read as one can be given paths below the same :meth:`new_path`.
+        """
+        path, view = path or self.new_path(), f"scratch_{uuid.uuid4().hex}"
         views = self._spark.conf.get("spark.sql.globalTempDatabase")
         rows.createGlobalTempView(view)
         try:
