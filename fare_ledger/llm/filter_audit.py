@@ -11,8 +11,8 @@ each by its full text, so neither the filter's errors nor equal hashes can make
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import permutations
+from functools import partial
+from itertools import batched, permutations
 from math import ceil, factorial
 
 from pyspark.errors import AnalysisException
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from fare_ledger.llm.counting_bloom import CountingBloom
 from fare_ledger.llm.frames import attach
 from fare_ledger.operators.joins import lookup
-from fare_ledger.workspace import Scratch, materialize
+from fare_ledger.session import concurrently
+from fare_ledger.workspace import Scratch, materialize, verbatim
 
 # Seven filters have 5,040 orders, and so 35,280 rows per part.
 MAX_FILTERS = 7
@@ -32,14 +33,16 @@ _STEPS = "array<struct<filter_order: string, step: int, filter: string, bit: int
 
 @dataclass(frozen=True)
 class Prepass:
-    """What the search for copies may cost. Neither setting changes a result.
+    """What the search for copies may cost. No setting changes a result.
 
     The filter has ``counters_per_text``. The 8-byte hashes that it does not clear are broadcast to
-    the files they came from, in as many passes as keep them to about ``hashes_per_pass``.
+    the files they came from, in as many passes as keep them to about ``hashes_per_pass``. Up to
+    ``passes_at_once`` of these run side by side, each with a broadcast of its own.
     """
 
     counters_per_text: float = 16
     hashes_per_pass: int = 4_000_000
+    passes_at_once: int = 2
 
 
 def count_masks(
@@ -57,19 +60,20 @@ def count_masks(
 
     A null text is empty, and a text must fit in one task. A null id is the largest and has no
     labels. Repeated rows are each counted, and rows that tie for a text's smallest id are no
-    copies. Columns that the expressions do not name are ignored, and no rows give no rows.
+    copies. Columns that the expressions do not name are ignored, and no rows give no rows. Rows
+    that Spark cannot trace to files are stored first, so that they are computed only once.
     """
     bits = (F.when(failure, 1 << bit).otherwise(0) for bit, failure in enumerate(failures))
     text = F.coalesce("text", F.lit(""))
-    judged = docs.select(
-        "doc_id",
+    columns = [
+        F.col("doc_id"),
         part.alias("part"),
         sum(bits, F.lit(0)).alias("mask"),
-        _file_of(docs).alias("file"),
         F.xxhash64(text).alias("hash"),
         text.alias("text"),
-    )
+    ]
     with Scratch(docs.sparkSession) as scratch:
+        judged = _with_files(docs, columns, scratch)
         flagged = _with_labels(_flag_copies(judged, prepass, scratch), labels)
         mask = F.col("mask") + F.when(F.col("is_copy"), 1 << len(failures)).otherwise(0)
         return materialize(
@@ -141,10 +145,9 @@ def _flag_copies(judged: DataFrame, prepass: Prepass, scratch: Scratch) -> DataF
     sketch = scratch.store(bloom.sketch(rows, text_hash))
     probed = scratch.store(bloom.flag_possible_repeats(rows, text_hash, sketch, "is_copy"))
     cleared, suspects = probed.where("NOT is_copy"), probed.where("is_copy")
-    passes = [scratch.store(_first_ids(texts)) for texts in _texts_of(suspects, judged, prepass)]
-    if not passes:
+    passes = _texts_of(suspects, judged, prepass, scratch.new_path())
+    if (firsts := _first_ids_of_all(passes, prepass, scratch)) is None:
         return cleared
-    firsts = _first_ids(reduce(DataFrame.unionByName, passes)) if passes[1:] else passes[0]
     identity = F.struct("hash", "doc_id")
     originals = firsts.select(identity, F.lit(False)).distinct()
     settled = attach(suspects.drop("is_copy"), identity, originals, "is_copy")
@@ -155,29 +158,58 @@ def _first_ids(texts: DataFrame) -> DataFrame:
     return texts.groupBy("hash", "text").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _texts_of(suspects: DataFrame, judged: DataFrame, prepass: Prepass) -> Iterator[DataFrame]:
+def _first_ids_of_all(
+    passes: Iterator[DataFrame], prepass: Prepass, scratch: Scratch
+) -> DataFrame | None:
+    """Reduce each pass into one folder, so that no plan grows with their number; none if none."""
+    folder, done = scratch.new_path(), 0
+    for some in batched(map(_first_ids, passes), prepass.passes_at_once):
+        spark, numbered = some[0].sparkSession, enumerate(some, start=done)
+        concurrently(spark, *(partial(scratch.store, ids, f"{folder}/{n}") for n, ids in numbered))
+        done += len(some)
+    if not done:
+        return None
+    firsts = spark.read.parquet(verbatim(folder), recursiveFileLookup=True)
+    return _first_ids(firsts) if done > 1 else firsts
+
+
+def _texts_of(
+    suspects: DataFrame, judged: DataFrame, prepass: Prepass, folder: str
+) -> Iterator[DataFrame]:
     """Pick the suspects out of the scan, so that no other text is shuffled.
 
-    Files are dealt into lots, and a pass opens only those of its own. A lot that still has too many
-    suspects, as does a table that is not read from files, takes several passes.
+    Files are dealt into lots, and their suspects' hashes are filed by lot in the new ``folder``. A
+    pass opens only its own lot's texts and hashes, so all passes together read each once. Only a
+    lot that still has too many suspects, as a single huge file can, is read in several shares.
     """
     wanted = suspects.select("file", "hash").distinct()
     lots = 2 * wanted.count() // prepass.hashes_per_pass + 1
     lot = F.pmod("file", F.lit(lots))
-    for number, size in wanted.groupBy(lot).count().collect():
+    filed = wanted.select("hash", lot.alias("lot"))
+    filed.hint("rebalance", "lot").write.partitionBy("lot").parquet(folder)
+    spark, folder = judged.sparkSession, verbatim(folder)
+    sizes = spark.read.schema(filed.schema).parquet(folder).groupBy("lot").count()
+    for number, size in sizes.collect():
+        own = spark.read.schema("hash long").parquet(f"{folder}/lot={number}")
         shares = ceil(size / prepass.hashes_per_pass)
         for share in range(shares):
-            in_pass = (lot == number) & (F.pmod("hash", F.lit(shares)) == share)
-            hashes = F.broadcast(wanted.where(in_pass).select("hash"))
+            hashes = F.broadcast(own.where(F.pmod("hash", F.lit(shares)) == share))
             yield judged.where(lot == number).join(hashes, "hash", "left_semi")
 
 
-def _file_of(docs: DataFrame) -> Column:
-    """A number for each row's file, by which a scan can skip files; 0 if there are none."""
+def _with_files(docs: DataFrame, columns: Sequence[Column], scratch: Scratch) -> DataFrame:
+    """The columns and each row's ``file``, which is a new one where the rows have none."""
     try:
-        return F.xxhash64(docs.metadataColumn("_metadata")["file_path"])
+        file = _file_of(docs)
     except AnalysisException:
-        return F.lit(0)
+        stored = scratch.store(docs.select(*columns))
+        return stored.withColumn("file", _file_of(stored))
+    return docs.select(*columns, file.alias("file"))
+
+
+def _file_of(docs: DataFrame) -> Column:
+    """A number for each row's file, by which a scan can skip files."""
+    return F.xxhash64(docs.metadataColumn("_metadata")["file_path"])
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame | None) -> DataFrame:

@@ -72,6 +72,25 @@ def test_the_audit_equals_applying_the_filters_in_every_order(spark, tmp_path, p
     assert bag(tuples(audit_orders(counts, "SXC"))) == bag(applied_one_by_one(rows, labels))
 
 
+def test_a_derived_table_is_computed_once_however_many_passes_it_takes(spark):
+    calls = spark.sparkContext.accumulator(0)
+    text_of = F.udf(lambda number: calls.add(1) or f"copy {number % 40}", useArrow=False)
+    docs = spark.range(0, 120, 1, 4).select(
+        F.col("id").alias("doc_id"), text_of("id").alias("text"), F.lit("s").alias("source")
+    )
+    counts = masks_of(docs, prepass=Prepass(hashes_per_pass=70))
+    assert dict(tuples(counts, "mask", "documents")) == {0: 40, 4: 80}
+    assert calls.value == 120
+
+
+def test_one_file_with_too_many_suspects_is_read_in_shares(spark, tmp_path):
+    columns = "id AS doc_id", "'copy ' || id % 40 AS text", "'s' AS source"
+    spark.range(0, 120, 1, 1).selectExpr(*columns).write.parquet(f"{tmp_path}/docs")
+    prepass = Prepass(hashes_per_pass=9, passes_at_once=2)
+    counts = masks_of(spark.read.parquet(f"{tmp_path}/docs"), prepass=prepass)
+    assert dict(tuples(counts, "mask", "documents")) == {0: 40, 4: 80}
+
+
 def test_texts_with_equal_hashes_are_no_copies(spark):
     rows = docs_of(spark, [(1, "one"), (2, "two"), (3, "two")])
     judged = rows.withColumns({"file": F.lit(0), "hash": F.lit(7).cast("long")})
@@ -98,8 +117,11 @@ def test_each_pass_opens_only_its_own_files_and_shuffles_no_text(spark, tmp_path
     docs = spark.read.parquet(f"{tmp_path}/docs")
     judged = docs.select("hash", filter_audit._file_of(docs).alias("file"))
     suspects = filter_audit.materialize(judged)
-    first, *others = filter_audit._texts_of(suspects, judged, Prepass(hashes_per_pass=500))
+    prepass, folder = Prepass(hashes_per_pass=500), f"{tmp_path}/lots"
+    first, *others = filter_audit._texts_of(suspects, judged, prepass, folder)
     assert sum(texts.count() for texts in [first, *others]) == 800 and len(others) >= 2
+    readers = Counter(path for texts in [first, *others] for path in texts.inputFiles())
+    assert {readers[path] for path in readers.keys() - docs.inputFiles()} == {1}
     own = {value // 50 for (value,) in tuples(first, "hash")}
     for number, path in enumerate(sorted(tmp_path.glob("docs/*.parquet"))):
         if number not in own:
