@@ -4,9 +4,10 @@ Every function takes ``files``: one row per document, with ``file_name``, ``xml_
 other columns, which are carried along. They work alike on batches and on streams.
 
 ``from_xml`` alone is too forgiving for files that carry money: it ignores the name of the root,
-stops reading where the root ends, and matches element names in any case. The private helpers below
-prepare the text to make up for each. A document that could be too deep, too long or too rich in
-attributes for it is first rearranged by :mod:`~fare_ledger.functions.xml_levels`.
+stops reading where the root ends, matches element names in any case, and overlooks a bare ``]]>``
+that lies across two of its buffers. The private helpers below make up for each. A document that
+could be too deep, too long or too rich in attributes for it is first rearranged by
+:mod:`~fare_ledger.functions.xml_levels`.
 """
 
 import re
@@ -33,6 +34,11 @@ _SHEAF = f"_{secrets.token_hex(4).upper()}"
 _ANNEX = f"_{secrets.token_hex(4).upper()}"
 _LESS_THAN = f"({secrets.token_hex(16)})"
 
+# So have the parser's own columns, which it would fill from any element of their name.
+_OTHER_ROOTS = f"_{secrets.token_hex(4).upper()}"
+_STRAY_TEXT = f"_{secrets.token_hex(4).upper()}"
+_UNPARSED = f"_{secrets.token_hex(4).upper()}"
+
 _COMMENT, _INSTRUCTION, _CDATA = ("<!--", "-->"), ("<?", "?>"), ("<![CDATA[", "]]>")
 _COMMENT_OR_INSTRUCTION = r"(?><!--.*?-->|<\?.*?\?>)"
 _NOT_A_TAG = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)|<\?.*?(?:\?>|\z)"
@@ -45,9 +51,9 @@ _PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
-    "wildcardColName": "_other_roots",
-    "valueTag": "_stray_text",
-    "columnNameOfCorruptRecord": "_unparsed",
+    "wildcardColName": _OTHER_ROOTS,
+    "valueTag": _STRAY_TEXT,
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 
 
@@ -110,19 +116,21 @@ def _parsing_steps(row: str, tags: tuple[str, ...]) -> dict[str, Column]:
     schema = f"""
         {ROOT_TAG} array<struct<{row}: array<struct<{record_type}, {bundle_type}>>>>,
         {_ANNEX} struct<{_ANNEX}: string>,
-        _other_roots array<string>, _stray_text string, _unparsed string
+        {_OTHER_ROOTS} array<string>, {_STRAY_TEXT} string, {_UNPARSED} string
     """
+    roots = " + ".join(f"zeroifnull(array_size(tree.{name}))" for name in (ROOT_TAG, _OTHER_ROOTS))
     is_not_one_root = rf"""
-        tree._stray_text IS NOT NULL
+        tree.{_STRAY_TEXT} IS NOT NULL
         OR contains(packed_text, '\U0000FFFE') OR contains(packed_text, '\U0000FFFF')
-        OR zeroifnull(array_size(tree.{ROOT_TAG})) + zeroifnull(array_size(tree._other_roots)) != 1
+        OR {roots} != 1
     """
     text = F.col("packed_text")
     status = (
         F.when(F.isnull("xml_text"), "absent")
         .when(F.col("xml_text") == "", "zero_length")
-        .when(F.isnotnull("tree._unparsed"), "malformed")
+        .when(F.isnotnull(f"tree.{_UNPARSED}"), "malformed")
         .when(F.expr(is_not_one_root) | _has_spelled_blank_beside_root(text), "malformed")
+        .when(_has_bare_cdata_end(text), "malformed")
         .when(F.isnull(f"tree.{ROOT_TAG}"), "wrong_root")
         .otherwise("readable")
     )
@@ -219,6 +227,13 @@ def _has_spelled_blank_beside_root(text: Column) -> Column:
     return before | (~ends_with_root & text.rlike(rf"(?s)(?:&#\w++;|\]\]>){ignored}\z"))
 
 
+def _has_bare_cdata_end(text: Column) -> Column:
+    """Whether ``]]>`` stands in plain text, and not in a section or an attribute's value."""
+    tag = r"""<(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+>"""
+    passed_over = rf"(?:[^<\]]++|\](?!\]>)|(?>{_NOT_A_TAG})|{tag})*+"
+    return text.contains(_CDATA[1]) & text.rlike(rf"(?s)\A{passed_over}\]\]>")
+
+
 def _hide_lower_case_tags(text: Column) -> Column:
     """Spell ``<docno>`` as ``<docnodocno>``, so that it cannot pass for an upper-case element."""
     pattern = rf"(?s)({_NOT_A_TAG})|(</?)([A-Z]*+[a-z][A-Za-z]*+)"

@@ -5,6 +5,7 @@ The damaged documents are made up for these tests.
 
 import random
 from collections import Counter
+from itertools import product
 from xml.etree import ElementTree
 
 import pytest
@@ -245,6 +246,40 @@ def test_damage_within_a_long_list_is_noticed(spark, damage):
     assert tuples(split_records(files), "file_status") == [("malformed",)]
 
 
+def test_no_name_in_a_document_is_taken_for_one_of_the_parsers_own(spark):
+    names = ["_other_roots", "_stray_text", "_unparsed", "_UNPARSED", "_VALUE", "_corrupt_record"]
+    names += ["xs_any"]
+    places = ["<{0}/>", "<{0}>x</{0}>", "<LIST/><{0}/>", "<LIST><{0}>x</{0}><OPER/></LIST>"]
+    places += ["<LIST><OPER>x<{0}><A/></{0}><DOCNO>1</DOCNO></OPER></LIST>"]
+    texts = [place.format(name) for place in places for name in names]
+    files = frame(spark, "feed_files", [document(str(n), text) for n, text in enumerate(texts)])
+    assert_read_like_a_standard_parser(files)
+
+
+def test_a_document_is_read_alike_wherever_the_parsers_buffer_ends(spark):
+    contents = ["]]>", "]]]>", "]] >", "<![CDATA[a]]]>", "<![CDATA[]]>]]>", "<!--]]>-->", "&amp;"]
+    contents += ["<!--a--b-->", "<?p ]]>?>", "\r\n", "<![CDATA[\r\n]]>", "😀", "&#x1F600;"]
+    fields = [
+        f"<DOCNO a=']]>'>{'x' * padding}{content}</DOCNO>"
+        for padding in range(3930, 4000)
+        for content in contents
+    ]
+    rows = [feed_file(str(number), f"<OPER>{field}</OPER>") for number, field in enumerate(fields)]
+    assert_read_like_a_standard_parser(frame(spark, "feed_files", rows))
+
+
+def test_every_short_sequence_of_text_and_sections_is_read_and_checked(spark):
+    pieces = ["<![CDATA[]]>", "<![CDATA[]]]>", "<![CDATA[<]]>", "<![CDATA[", "]]>", "]", ">"]
+    pieces += ["<!--", "-->", "<?p ", "?>", "&amp;", " ", ""]
+    contents = sorted({"".join(chosen) for chosen in product(pieces, repeat=3)})
+    contents += [f"{start}<![CDATA[]]>]]>{end}" for start, end in (("<!--", "-->"), ("<?p ", "?>"))]
+    places = ["<LIST><OPER><DOCNO>{}</DOCNO></OPER></LIST>", "<LIST><A>{}</A><OPER/></LIST>"]
+    places += ["<LIST>{}<OPER/></LIST>", "<BATCH>{}</BATCH>", "{}<LIST/>", "<LIST/>{}"]
+    texts = [place.format(content) for place in places for content in contents]
+    files = frame(spark, "feed_files", [document(str(n), text) for n, text in enumerate(texts)])
+    assert_read_like_a_standard_parser(files)
+
+
 @pytest.mark.parametrize("stray", ["a<!--c-->", "<DOCNO>1</DOCNO>"])
 def test_any_amount_of_stray_content_beside_the_root_is_malformed(spark, stray):
     files = frame(spark, "feed_files", [document("f", f"<LIST/>{stray * 200_000}\n")])
