@@ -18,7 +18,14 @@ from fare_ledger.operators.joins import narrow_to_ranges
 from fare_ledger.operators.messages import batch_messages, journaled_ids, unexported_rows
 from fare_ledger.schemas import CLIENT_FEED, HISTORY_FEED, TOTAL, WALLET_FEED, FeedLayout
 from fare_ledger.session import concurrently
-from fare_ledger.sources.feeds import deliver_feed, feed_figures, recover_feeds, write_feed
+from fare_ledger.sources.feeds import (
+    deliver_feed,
+    empty_feed,
+    feed_figures,
+    recover_feeds,
+    write_feed,
+)
+from fare_ledger.sources.filesystem import Folder
 from fare_ledger.sources.store import Change, Store
 from fare_ledger.sources.tables import (
     EXPORTED_IDS,
@@ -34,6 +41,7 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "manifest"
 
+_LAYOUTS = (CLIENT_FEED, WALLET_FEED, HISTORY_FEED)
 _MANIFEST_SCHEMA = (
     f"feed string, feed_name string, cutoff timestamp_ntz, records bigint, total {TOTAL}"
 )
@@ -85,8 +93,10 @@ class Export:
     """Exports from ``tables``, by way of ``report_dir``, to the receiver's ``target_dir``.
 
     Messages and manifest enter the store in one commit after the last delivery. A run that fails
-    earlier leaves the journal as it was, and the next run replaces whatever it had delivered.
-    That run first takes back any swap in which an earlier one was killed, whatever its cutoff.
+    earlier leaves the journal as it was, so the next run exports its messages. If that run has the
+    same cutoff, it replaces the feeds. If not, it first empties any history feed that the failed
+    one had delivered, so that the receiver's folder never offers a message twice.
+
     ``deliver`` takes a feed from one path to the other, and can be swapped for another transport.
     """
 
@@ -141,6 +151,7 @@ class Export:
                 (WALLET_FEED, wallet_entries(wallets, cutoff)),
                 (HISTORY_FEED, history_entries(messages)),
             ]
+            self._begin_attempt(change, cutoff)
             concurrently(
                 self.tables.spark,
                 lambda: change.append(MANIFEST, self._publish(feeds, cutoff)),
@@ -149,11 +160,31 @@ class Export:
         log.info("committed cutoff %s", cutoff)
         return True
 
+    def _begin_attempt(self, change: Change, cutoff: datetime) -> None:
+        """Clear up after the last attempt if it failed, and only then record this one."""
+        spark = self.tables.spark
+        for folder, layout in product((self.report_dir, self.target_dir), _LAYOUTS):
+            recover_feeds(spark, folder, layout)
+        attempts = Folder(spark, f"{self.store.root}/_attempts")
+        attempts.create()
+        earlier, own_feed = attempts.names(), feed_name_at(HISTORY_FEED, cutoff)
+        last_has_failed = len(earlier) > change.progress.get("committed_attempt", 0)
+        if last_has_failed and (failed_feed := attempts.read(earlier[-1])) != own_feed:
+            self._withdraw(failed_feed)
+        number = change.progress["committed_attempt"] = len(earlier) + 1
+        attempts.publish(f"{number:010d}", own_feed)
+
+    def _withdraw(self, name: str) -> None:
+        """Deliver an empty list in place of an uncommitted history feed, if that has arrived."""
+        spark, source = self.tables.spark, f"{self.report_dir}/{name}"
+        if name in Folder(spark, self.target_dir):
+            log.warning("withdrawing %s, which was delivered but never committed", name)
+            empty_feed(spark, source, HISTORY_FEED)
+            self.deliver(spark, source, f"{self.target_dir}/{name}", HISTORY_FEED)
+
     def _publish(self, feeds: list[tuple[FeedLayout, DataFrame]], cutoff: datetime) -> DataFrame:
         """Write all feeds, deliver them in turn, and return a manifest of the delivered files."""
         spark = self.tables.spark
-        for folder, (layout, _) in product((self.report_dir, self.target_dir), feeds):
-            recover_feeds(spark, folder, layout)
         named = [(feed_name_at(layout, cutoff), layout) for layout, _ in feeds]
         writes = (
             partial(write_feed, rows, f"{self.report_dir}/{name}", layout)

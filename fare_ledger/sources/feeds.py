@@ -53,10 +53,16 @@ def write_feed(entries: DataFrame, path: str, layout: FeedLayout) -> int:
     counted = entries.hint("rebalance").observe(written, F.count("*").alias("records"))
     if write_archive(counted.withColumn("feed_name", F.lit(name)), folder, layout):
         return written.get["records"]
-    empty_archived_feeds(spark.range(0, 1, 1, 1).select(F.lit(name).alias("feed_name")), folder)
+    empty_feed(spark, path, layout)
     return 0
 
 
+def empty_feed(spark: SparkSession, path: str, layout: FeedLayout) -> None:
+    """Make the feed at ``path`` an empty list."""
+    folder, name = _folder_and_name(path, layout)
+    empty_archived_feeds(spark.range(0, 1, 1, 1).select(F.lit(name).alias("feed_name")), folder)
+
+
 def write_archive(entries: DataFrame, folder: str, layout: FeedLayout) -> list[str]:
     """Write one feed per ``feed_name``, replacing these feeds and no others. Returns the names."""
     return _into_archive(entries.sparkSession, _xml_writer(entries, layout), folder)

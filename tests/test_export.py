@@ -1,6 +1,8 @@
 """The daily export commits everything or nothing. The failures are staged by the tests."""
 
 import re
+from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
@@ -121,6 +123,37 @@ def test_a_failed_run_is_replaced_and_a_committed_one_is_not(spark, settings):
     assert [note in text for note, text in zip(notes, logs, strict=True)] == [True] * 3
 
 
+def test_a_later_days_run_withdraws_history_that_was_delivered_but_not_committed(spark, settings):
+    held = []
+
+    def deliver(spark, source, target, layout):
+        deliver_feed(spark, source, target, layout)
+        numbers = fields_per_feed(settings.target_dir, "DOCNO")
+        held.append({name[20:24]: own for name, own in numbers.items() if name.startswith("03")})
+
+    def lose_the_answer(spark, source, target, layout):
+        deliver(spark, source, target, layout)
+        if fields_per_feed(settings.target_dir, "DOCNO")[Path(target).name]:
+            raise TimeoutError("the receiver took the feed but did not say so")
+
+    def run_after(days, transport):
+        later = replace(settings, run_time=settings.run_time + timedelta(days=days))
+        return export_command.run(spark, later, ["19"], transport)
+
+    assert [run_after(days, lose_the_answer) for days in (0, 1)] == [FAILED] * 2
+    assert [run_after(days, deliver) for days in (2, 3)] == [SUCCEEDED] * 2
+    assert held[-1] == {"3108": [], "0109": [], "0209": ["2", "3", "4"], "0309": []}
+    assert max(sum(numbers.count("2") for numbers in feeds.values()) for feeds in held) == 1
+    assert len(held) == 4 * len(FEEDS) + 2
+
+
+def test_history_that_never_arrived_is_not_withdrawn(spark, settings):
+    assert export_command.run(spark, settings, ["19"], failing_at(HISTORY)) == FAILED
+    next_day = replace(settings, run_time=settings.run_time + timedelta(days=1))
+    assert export_command.run(spark, next_day, ["19"]) == SUCCEEDED
+    assert not Path(settings.target_dir, HISTORY).exists()
+
+
 def test_the_delivered_history_reconciles_with_its_ledger(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
     manifest = daily_export(spark, sample_dir, out_dir=str(tmp_path))
