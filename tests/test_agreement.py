@@ -7,9 +7,11 @@ from decimal import Decimal
 from functools import reduce
 from operator import xor
 
+import pytest
+
 from fare_ledger import workspace
-from fare_ledger.models import agreement
-from fare_ledger.operators import distances
+from fare_ledger.models import agreement, linkage
+from fare_ledger.operators import distances, joins
 from tests.support import at, bag, table_of, tuples
 
 COMPARED = (
@@ -112,3 +114,52 @@ def test_one_busy_id_card_and_carrier_cost_no_more_than_their_rows(spark, monkey
         classes = classes_of(spark, probes, [(*ride, n, 0, 0) for n, ride in enumerate(rides)])
         assert tuples(counting(classes).selectExpr("sum(count)")) == [(size**2,)]
     assert stored[1] < 11 * stored[0]
+
+
+@pytest.mark.parametrize(
+    "comparison",
+    [test_tallies_equal_measuring_every_distance, test_classes_equal_comparing_all_pairs],
+)
+def test_cutting_busy_keys_into_stretches_changes_no_count(spark, monkeypatch, comparison):
+    monkeypatch.setattr(distances, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(distances, "ENTRIES_PER_STRETCH", 20)
+    comparison(spark)
+
+
+def test_a_row_travels_for_its_card_and_wallet_and_not_for_each_pattern(spark, monkeypatch):
+    travelling = []
+
+    def counting(points, marks, *arguments):
+        travelling.append(points.count() + marks.count())
+        return distances.tally_by_distance(points, marks, *arguments)
+
+    def ride(n):
+        moment, holder = at("2017-08-30") + timedelta(minutes=n), n % 100
+        return 1000 * n, moment, f"{holder:02}" * 5, f"W{holder}", "K", Decimal(19), "t"
+
+    monkeypatch.setattr(agreement, "tally_by_distance", counting)
+    rows = [(*ride(n), n, int(n >= 100), 0) for n in range(5000)]
+    classes = classes_of(spark, [(*ride(n), n, 0, *ride(n)[:3]) for n in range(100)], rows)
+    assert tuples(classes.selectExpr("sum(count)")) == [(100 * (100 + 49),)]
+    assert len(rows) < sum(travelling) < 2.5 * len(rows)
+
+
+@pytest.mark.parametrize("words", [1, joins.MAX_BROADCAST_KEYS])
+def test_matches_are_exact_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", words)
+    draw, schema = random.Random(2), "base_id bigint, value_date timestamp_ntz, card_num string"
+
+    def key():
+        values = draw.randrange(60), at("2017-08-30"), "C"
+        return tuple(value if draw.random() < 0.9 else None for value in values)
+
+    booked, delivered = ([key() for _ in range(90)] for _ in range(2))
+    found = [key for key in delivered if key in booked and None not in key]
+    rows, operations = table_of(spark, schema, booked), table_of(spark, schema, delivered)
+    labelled = table_of(spark, schema, found[:9])
+    uneven = workspace.materialize(linkage._uneven_keys(operations, rows))
+    matched, lost = linkage._matched_and_lost(operations, uneven)
+    assert bag(tuples(matched.union(lost))) == bag((*key, key in found) for key in delivered)
+    assert bag(tuples(linkage._with_matches(rows, uneven, labelled))) == bag(
+        (*key, found.count(key), found[:9].count(key)) for key in set(booked)
+    )
