@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from fare_ledger.plans.ledger import queries as ledger
 from fare_ledger.plans.routine import queries as routine
 from fare_ledger.sources import buckets
 from fare_ledger.sources.tables import LEDGER_KEYS
@@ -10,6 +11,7 @@ from tests.support import ledger_row, write_tables
 
 JOBS = [
     routine.correct_export_reconcile,
+    ledger.correction_history,
 ]
 
 
