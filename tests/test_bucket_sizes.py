@@ -12,6 +12,7 @@ from tests.support import ledger_row, write_tables
 JOBS = [
     routine.correct_export_reconcile,
     ledger.correction_history,
+    ledger.deactivate_card,
 ]
 
 
