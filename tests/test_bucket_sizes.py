@@ -13,6 +13,7 @@ JOBS = [
     routine.correct_export_reconcile,
     ledger.correction_history,
     ledger.deactivate_card,
+    ledger.deactivate_cards_bulk,
 ]
 
 
