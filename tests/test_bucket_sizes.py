@@ -5,6 +5,7 @@ import pytest
 
 from fare_ledger.plans.ledger import queries as ledger
 from fare_ledger.plans.routine import queries as routine
+from fare_ledger.plans.streams import queries as streams
 from fare_ledger.sources import buckets
 from fare_ledger.sources.tables import LEDGER_KEYS
 from tests.support import ledger_row, write_tables
@@ -14,6 +15,7 @@ JOBS = [
     ledger.correction_history,
     ledger.deactivate_card,
     ledger.deactivate_cards_bulk,
+    streams.stream_deactivations,
 ]
 
 
