@@ -15,6 +15,7 @@ JOBS = [
     ledger.correction_history,
     ledger.deactivate_card,
     ledger.deactivate_cards_bulk,
+    ledger.deactivation_undo,
     streams.stream_deactivations,
 ]
 
