@@ -24,7 +24,13 @@ from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
 from fare_ledger.schemas import TABLES, ddl
 from fare_ledger.session import concurrently
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger, require_changeable_ledger
+from fare_ledger.sources.tables import (
+    LEDGER,
+    add_to_ledger,
+    in_bounded_parts,
+    read_ledger,
+    require_changeable_ledger,
+)
 from fare_ledger.workspace import materialize
 
 REQUESTS = "requests"
@@ -204,12 +210,12 @@ def _write_run(
             rows = update(_rows_with_ids(ledger, ids)).hint("rebalance", "value_month")
             change.append(HISTORY, report(change.upsert(LEDGER, rows, ["id"], are_few=are_few)))
             return
-        write_all = partial(change.replace, LEDGER, update(ledger))
+        write_all = partial(change.replace, LEDGER)
     else:
-        write_all = partial(add_to_ledger, change, update(ledger), keys_of=ledger)
+        write_all = partial(add_to_ledger, change, keys_of=ledger)
     change.progress["patched_ids"] = 0
     concurrently(
         store.spark,
-        write_all,
+        lambda: write_all(in_bounded_parts(update(ledger), ledger.count())),
         lambda: change.append(HISTORY, report(update(_rows_with_ids(ledger, ids)))),
     )
