@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import DAY, HOUR, MINUTE, epoch_seconds, floor_to
-from fare_ledger.operators.joins import lookup
+from fare_ledger.operators.joins import lookup, shuffled_if_large
 from fare_ledger.workspace import materialize
 
 # Time is counted in ticks: one for each whole second, and one for all that lies between two.
@@ -27,7 +27,7 @@ def within_ranges(
     """The distinct rows inside some range of their key, with the smallest such ``range_id``."""
     cell = [key, "width", "cell"]
     tiles = _tiles(ranges, key, range_id)
-    first_per_cell = tiles.groupBy(*cell).agg(F.min(range_id).alias(range_id))
+    first_per_cell = shuffled_if_large(tiles).groupBy(*cell).agg(F.min(range_id).alias(range_id))
     return (
         lookup(_in_cells(rows, tiles, key, time), first_per_cell, cell, "inner")
         .groupBy(*rows.columns)
@@ -43,7 +43,7 @@ def sums_per_range(
     totals = [F.sum(column).alias(column) for column in sums]
     tiles = _tiles(ranges, key, range_id)
     per_cell = _in_cells(rows, tiles, key, time).groupBy(*cell).agg(*totals)
-    return lookup(tiles, per_cell, cell, "inner").groupBy(range_id).agg(*totals)
+    return lookup(shuffled_if_large(tiles), per_cell, cell, "inner").groupBy(range_id).agg(*totals)
 
 
 def _tick(time: str) -> Column:

@@ -1,12 +1,15 @@
 """What one task of a correction holds is bounded by rows, however well their files compress."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from fare_ledger.jobs import corrections
+from fare_ledger.operators import deactivation, joins
 from fare_ledger.plans.ledger import queries
 from fare_ledger.sources import tables
-from tests.support import assert_matches_sql, at, ledger_row, write_tables
+from tests.support import assert_matches_sql, at, final_plan, ledger_row, write_tables
 
 ROWS = 5000
 
@@ -38,3 +41,13 @@ def test_a_new_and_a_rewritten_ledger_are_sorted_in_parts(spark, data_dir, tmp_p
     assert_matches_sql(ledger, queries.deactivate_card, data_dir)
     queries.deactivate_card(spark, data_dir, card_num="C1", out_dir=f"{tmp_path}/out")
     assert_in_small_parts(tmp_path / "out/ledger/commit=2")
+
+
+def test_the_cells_of_many_requests_are_not_broadcast(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    given = tables.Tables(spark, data_dir)
+    hits = deactivation.request_hits(given.ledger, given.requests)
+    for result in (hits, queries.deactivation_preview(spark, data_dir)):
+        assert re.findall(r"(\w+Join).* \[card_num.*cell#", final_plan(result)) == ["SortMergeJoin"]
+    for query in (queries.deactivate_cards_bulk, queries.deactivation_preview):
+        assert_matches_sql(query(spark, data_dir), query, data_dir)
