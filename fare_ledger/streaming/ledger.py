@@ -15,7 +15,13 @@ from fare_ledger.operators.messages import journaled_ids, pending_messages, with
 from fare_ledger.operators.rides import active_rides
 from fare_ledger.schemas import OPERATION_TYPES, TOTAL, ddl
 from fare_ledger.sources.store import Change, Store
-from fare_ledger.sources.tables import LEDGER, add_to_ledger, read_ledger
+from fare_ledger.sources.tables import (
+    LEDGER,
+    LEDGER_ORDER,
+    add_to_ledger,
+    in_bounded_parts,
+    read_ledger,
+)
 from fare_ledger.streaming.sinks import merge_into_store
 
 OUTBOX = "outbox"
@@ -92,9 +98,9 @@ def apply_arriving_requests(
     """
     store = Store(ledger.sparkSession, folder)
     if LEDGER not in store:
-        in_order = in_stored_form(ledger).orderBy("value_month", "value_day", "id")
+        in_order = in_stored_form(ledger).orderBy(*LEDGER_ORDER)
         with store.commit() as change:
-            add_to_ledger(change, in_order, keys_of=ledger)
+            add_to_ledger(change, in_bounded_parts(in_order, ledger.count()), keys_of=ledger)
     return merge_into_store(requests, folder, partial(add_requests, ledger))
 
 

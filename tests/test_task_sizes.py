@@ -8,6 +8,7 @@ import pytest
 from fare_ledger.jobs import corrections
 from fare_ledger.operators import deactivation, joins
 from fare_ledger.plans.ledger import queries
+from fare_ledger.plans.streams.queries import stream_deactivations
 from fare_ledger.sources import tables
 from tests.support import assert_matches_sql, at, final_plan, ledger_row, write_tables
 
@@ -51,3 +52,10 @@ def test_the_cells_of_many_requests_are_not_broadcast(spark, data_dir, monkeypat
         assert re.findall(r"(\w+Join).* \[card_num.*cell#", final_plan(result)) == ["SortMergeJoin"]
     for query in (queries.deactivate_cards_bulk, queries.deactivation_preview):
         assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+
+def test_a_streams_copy_of_the_ledger_is_sorted_in_parts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 400)
+    cards = stream_deactivations(spark, data_dir, out_dir=f"{tmp_path}/out")
+    assert_in_small_parts(tmp_path / "out/ledger/commit=1")
+    assert_matches_sql(cards, stream_deactivations, data_dir)
