@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from fare_ledger.functions.times import parse_time_argument
 from fare_ledger.operators import deactivation
-from fare_ledger.operators.joins import MAX_BROADCAST_KEYS, absent_from, narrow_to_batch, present_in
+from fare_ledger.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    absent_from,
+    narrow_to_batch,
+    present_in,
+    shuffled_if_large,
+)
 from fare_ledger.operators.journal_repair import dropped_rows, repaired_journal
 from fare_ledger.schemas import TABLES, ddl
 from fare_ledger.session import concurrently
@@ -177,7 +183,8 @@ def _deactivate(
     def write_flags() -> None:
         stored_hits = change.append(HITS, hits.withColumn("run_no", F.lit(run_no)))
         update = partial(deactivation.deactivate, hits=stored_hits, run_no=run_no)
-        report = partial(deactivation.deactivated_rows, hits=stored_hits, run_no=run_no)
+        causes = shuffled_if_large(stored_hits)
+        report = partial(deactivation.deactivated_rows, hits=causes, run_no=run_no)
         _write_run(ledger, stored_hits, update, report, store, change)
 
     concurrently(store.spark, write_flags, lambda: change.append(REQUESTS, numbered))
@@ -186,7 +193,7 @@ def _deactivate(
 def _preview(ledger: DataFrame, hits: DataFrame, store: Store) -> DataFrame:
     hits, run_no = materialize(hits), _next_run(store)
     updated = deactivation.deactivate(_rows_with_ids(ledger, hits), hits, run_no)
-    return deactivation.deactivated_rows(updated, hits, run_no)
+    return deactivation.deactivated_rows(updated, shuffled_if_large(hits), run_no)
 
 
 def _rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:

@@ -59,3 +59,25 @@ def test_a_streams_copy_of_the_ledger_is_sorted_in_parts(spark, data_dir, tmp_pa
     cards = stream_deactivations(spark, data_dir, out_dir=f"{tmp_path}/out")
     assert_in_small_parts(tmp_path / "out/ledger/commit=1")
     assert_matches_sql(cards, stream_deactivations, data_dir)
+
+
+def results_of(monkeypatch, module, name):
+    """A list that gathers what a function returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments, **named):
+        results.append(function(*arguments, **named))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
+def test_many_hits_are_not_broadcast_to_explain_the_history(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    reports = results_of(monkeypatch, deactivation, "deactivated_rows")
+    history = queries.correction_history(spark, data_dir)
+    of_many_hits, of_one_hit, _ = reports
+    assert final_plan(of_many_hits).count("SortMergeJoin") == 2
+    assert "SortMergeJoin" not in final_plan(of_one_hit)
+    assert_matches_sql(history, queries.correction_history, data_dir)
