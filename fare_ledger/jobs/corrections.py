@@ -127,8 +127,8 @@ def revoke_requests(store: Store, revoked: Column) -> DataFrame:
         orders = change.replace(REQUESTS, _orders(store).withColumn("revoked_by", revoked_by))
         as_before = materialize(deactivation.before_deactivation(ledger))
         hits = deactivation.earliest_hits(as_before, orders.where("revoked_by IS NULL"))
-        freed = absent_from(as_before.select("id").distinct(), change.replace(HITS, hits), ["id"])
-        freed = materialize(freed)
+        held = shuffled_if_large(change.replace(HITS, hits))
+        freed = materialize(absent_from(as_before.select("id").distinct(), held, ["id"]))
         update = partial(deactivation.restore, ids=freed, run_no=run_no)
         report = partial(deactivation.restored_rows, run_no=run_no)
         _write_run(ledger, freed, update, report, store, change)

@@ -81,3 +81,12 @@ def test_many_hits_are_not_broadcast_to_explain_the_history(spark, data_dir, mon
     assert final_plan(of_many_hits).count("SortMergeJoin") == 2
     assert "SortMergeJoin" not in final_plan(of_one_hit)
     assert_matches_sql(history, queries.correction_history, data_dir)
+
+
+def test_many_remaining_hits_are_not_broadcast_to_free_ids(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    freed = results_of(monkeypatch, corrections, "absent_from")
+    ledger = queries.deactivation_undo(spark, data_dir)
+    assert re.findall(r"\w+Join", final_plan(*freed)) == ["SortMergeJoin"]
+    assert ledger.where("restored").count() > 0
+    assert_matches_sql(ledger, queries.deactivation_undo, data_dir)
